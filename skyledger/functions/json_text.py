@@ -1,8 +1,13 @@
 """Strict readings of JSON, where Spark's own readers are lenient."""
 
+import uuid
+
 # Reader options that switch off Spark's extensions to JSON.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A member name that no text can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 # How Spark describes a VARIANT value of each kind.
 _VARIANT_TYPES = {
     "struct": "OBJECT",
@@ -17,14 +22,12 @@ def is_json_object(text: str) -> str:
     """Whether the text is exactly one well-formed JSON object; false for null.
 
     Spark stops reading at an object's closing brace and ignores whatever follows. So the text is
-    put in a list in front of a seal that depends on it, and passes only if the seal comes second.
+    put in a list in front of a seal, and passes only if the seal is read as the second and last item.
     """
-    seal = f"CAST(xxhash64({text}) AS STRING)"
-    sealed = f"""concat('[', {text}, ',{{"__seal":"', {seal}, '"}}]')"""
+    sealed = f"""concat('[', {text}, ',{{"{_SEAL}":true}}]')"""
     options = ", ".join(f"'{name}', '{value}'" for name, value in STRICT.items())
-    items = f"from_json({sealed}, 'ARRAY<STRUCT<__seal: STRING>>', map({options}))"
-    expected = f"array(named_struct('__seal', NULL), named_struct('__seal', {seal}))"
-    return f"({items} <=> {expected})"
+    items = f"from_json({sealed}, 'ARRAY<STRUCT<{_SEAL}: BOOLEAN>>', map({options}))"
+    return f"({items} <=> array(struct(NULL AS {_SEAL}), struct(true AS {_SEAL})))"
 
 
 def variant_is(value: str, *kinds: str) -> str:

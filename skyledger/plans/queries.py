@@ -150,7 +150,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine after validating bronze: every bad row with the rules it broke."""
     warehouse = scratch_warehouse(spark, data_dir, bronze="bronze_observations")
-    silver.quarantine_rejects(warehouse.quarantine, silver.flatten_observations(warehouse.bronze.read()))
+    silver.quarantine_rejects(warehouse, silver.flatten_observations(warehouse.bronze.read()))
     return warehouse.quarantine.read()
 
 
@@ -193,7 +193,7 @@ def reprocess_batches(spark: SparkSession, data_dir: str, loads: int = 3) -> Dat
 
 def _load_and_publish(warehouse: Warehouse) -> None:
     before = warehouse.silver.listing().version
-    silver.merge_readings(warehouse.silver, silver.flatten_observations(warehouse.bronze.read()))
+    silver.merge_readings(warehouse, silver.flatten_observations(warehouse.bronze.read()))
     silver.publish_changes(warehouse, before)
 
 

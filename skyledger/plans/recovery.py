@@ -13,7 +13,7 @@ from skyledger.plans.gold import build_gold, merge_facts, to_facts
 from skyledger.plans.silver import flatten_observations, merge_readings, quarantine_rejects
 from skyledger.plans.warehouse import Warehouse
 from skyledger.session import broadcast_if_small, run_together
-from skyledger.weather import DELIVERY, RULES, SILVER_KEY, SILVER_VERSION
+from skyledger.weather import DELIVERY, RULES, SILVER_VERSION
 
 
 def pending_deliveries(warehouse: Warehouse, before: datetime | None = None) -> DataFrame:
@@ -48,9 +48,9 @@ def load_pending(
     observations = flatten_observations(delivered_rows(warehouse, deliveries))
     silver = warehouse.silver
     try:
-        quarantine_rejects(warehouse.quarantine, observations, rules)
+        quarantine_rejects(warehouse, observations, rules)
         on_written(warehouse.quarantine.name)
-        merge_readings(silver, observations, rules)
+        merge_readings(warehouse, observations, rules)
         on_written(silver.name)
         merge_facts(warehouse.facts, to_facts(silver.read(silver.parts_of(observations))))
         on_written(warehouse.facts.name)
@@ -67,6 +67,6 @@ def rebuild(warehouse: Warehouse, rules: Rules = RULES) -> None:
     run_together(
         warehouse.spark,
         lambda: warehouse.quarantine.replace(rejected(observations, rules)),
-        lambda: warehouse.silver.replace(newest_per_key(accepted(observations, rules), SILVER_KEY, SILVER_VERSION)),
+        lambda: warehouse.silver.replace(newest_per_key(accepted(observations, rules), warehouse.silver_key, SILVER_VERSION)),
     )
     build_gold(warehouse, keep_stored_facts=False)

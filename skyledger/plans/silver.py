@@ -11,7 +11,7 @@ from skyledger.operators.rules import Rules, accepted, rejected
 from skyledger.plans.warehouse import Warehouse
 from skyledger.session import run_together
 from skyledger.sources.table import Table
-from skyledger.weather import DELIVERY, LINEAGE, OBSERVATION_FIELDS, RULES, SILVER_COLUMNS, SILVER_KEY, SILVER_VERSION
+from skyledger.weather import DELIVERY, LINEAGE, OBSERVATION_FIELDS, RULES, SILVER_COLUMNS, SILVER_VERSION
 
 # The name under which downstream tables record the silver version they have caught up with.
 SILVER_FEED = "silver"
@@ -22,46 +22,34 @@ def flatten_observations(bronze: DataFrame) -> DataFrame:
     return flatten(bronze, OBSERVATION_FIELDS, after=tuple(LINEAGE))
 
 
-def quarantine_rejects(quarantine: Table, observations: DataFrame, rules: Rules = RULES) -> None:
+def quarantine_rejects(warehouse: Warehouse, observations: DataFrame, rules: Rules = RULES) -> None:
     """Store the rejects of whole deliveries in place of any that those deliveries had before.
 
     A rerun therefore adds nothing, and a rerun under looser rules clears the rows that now pass.
     """
     deliveries = observations.select(*DELIVERY).distinct()
-    quarantine.rewrite(
+    warehouse.quarantine.rewrite(
         lambda stored: replace_groups(stored, deliveries, rejected(observations, rules)),
-        quarantine.parts_of(observations),
+        warehouse.quarantine.parts_of(observations),
     )
 
 
-def merge_readings(
-    silver: Table,
-    observations: DataFrame,
-    rules: Rules = RULES,
-    key: Sequence[str] = SILVER_KEY,
-    keep_newer: bool = False,
-) -> None:
-    """Upsert the newest valid row of each key. Widen ``key`` to keep same-named cities apart."""
+def merge_readings(warehouse: Warehouse, observations: DataFrame, rules: Rules = RULES, keep_newer: bool = False) -> None:
+    """Upsert the newest valid row of each key. With ``keep_newer``, a newer stored row stays."""
     valid = accepted(observations, rules)
-    silver.rewrite(
-        lambda stored: upsert_unique(stored, valid, key, SILVER_VERSION, keep_newer=keep_newer),
-        silver.parts_of(observations),
+    warehouse.silver.rewrite(
+        lambda stored: upsert_unique(stored, valid, warehouse.silver_key, SILVER_VERSION, keep_newer=keep_newer),
+        warehouse.silver.parts_of(observations),
     )
 
 
-def load_silver(
-    warehouse: Warehouse,
-    bronze: DataFrame,
-    rules: Rules = RULES,
-    key: Sequence[str] = SILVER_KEY,
-    keep_newer: bool = False,
-) -> None:
+def load_silver(warehouse: Warehouse, bronze: DataFrame, rules: Rules = RULES, keep_newer: bool = False) -> None:
     """Validate bronze rows, quarantine the bad ones and upsert the rest. Safe to run again."""
     observations = flatten_observations(bronze)
     run_together(
         warehouse.spark,
-        lambda: quarantine_rejects(warehouse.quarantine, observations, rules),
-        lambda: merge_readings(warehouse.silver, observations, rules, key, keep_newer),
+        lambda: quarantine_rejects(warehouse, observations, rules),
+        lambda: merge_readings(warehouse, observations, rules, keep_newer),
     )
 
 
@@ -93,7 +81,7 @@ def publish_changes(warehouse: Warehouse, since_version: int | None = None) -> N
     old, new = silver.listing(since_version), silver.listing()
     before = silver.read_folders(new, sorted(set(old.folders).difference(new.folders)))
     after = silver.read_folders(new, sorted(set(new.folders).difference(old.folders)))
-    changes = row_changes(before, after, SILVER_KEY).select("*", *named(silver_version=f"{new.version}L"))
+    changes = row_changes(before, after, warehouse.silver_key).select("*", *named(silver_version=f"{new.version}L"))
     warehouse.changes.append(changes, {SILVER_FEED: new.version})
 
 
@@ -103,13 +91,14 @@ def release_quarantined(warehouse: Warehouse, rules: Rules) -> DataFrame:
     A key that silver already has keeps its row. The quarantine ends with each still failing row
     once. Returns each passing key's newest row, its ``outcome`` and its ``rows_cleared``.
     """
+    key = warehouse.silver_key
     quarantined = warehouse.quarantine.read().select(*SILVER_COLUMNS)
     passing = accepted(quarantined, rules)
-    present = warehouse.silver.read(warehouse.silver.parts_of(passing)).select(*SILVER_KEY, *named(present="true"))
+    present = warehouse.silver.read(warehouse.silver.parts_of(passing)).select(*key, *named(present="true"))
     outcomes = (
-        newest_per_key(passing, SILVER_KEY, SILVER_VERSION)
-        .join(passing.groupBy(*SILVER_KEY).agg(*named(rows_cleared="count(*)")), list(SILVER_KEY))
-        .join(present, list(SILVER_KEY), "left")
+        newest_per_key(passing, key, SILVER_VERSION)
+        .join(passing.groupBy(*key).agg(*named(rows_cleared="count(*)")), key)
+        .join(present, key, "left")
         .select(*SILVER_COLUMNS, *named(outcome="IF(present, 'already_present', 'released')"), "rows_cleared")
     )
     # Silver goes first: a stop in between leaves rows in both tables, which the next run tidies up.

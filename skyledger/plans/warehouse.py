@@ -1,5 +1,7 @@
 """The tables of one warehouse and how they are laid out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from skyledger import weather
@@ -24,12 +26,16 @@ class Warehouse:
     With ``by_day`` the large tables keep one folder per day, so a load rewrites only the days it
     touches. Silver and the facts go by the UTC day of the epoch, which is part of their key: an
     update never moves a row to another folder. The setting may change from run to run.
+
+    Cities that share a name overwrite each other's readings under the usual ``silver_key``. Add
+    ``region`` and ``country`` to it to keep them apart.
     """
 
-    def __init__(self, spark: SparkSession, root: str, by_day: bool = True):
+    def __init__(self, spark: SparkSession, root: str, by_day: bool = True, silver_key: Sequence[str] = weather.SILVER_KEY):
         self.spark = spark
         self.root = root
         self.by_day = by_day
+        self.silver_key = list(silver_key)
         table, landed = self.table, weather.INGESTION_DAY
 
         self.bronze = table("bronze/brz_weather_observations", f"{weather.BRONZE_SCHEMA}, {_ORIGIN}", landed)

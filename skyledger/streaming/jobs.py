@@ -92,7 +92,7 @@ class LiveWarehouse:
             run_together(
                 warehouse.spark,
                 lambda: warehouse.quarantine.append(rejected(observations, RULES), progress),
-                lambda: merge_readings(warehouse.silver, observations, keep_newer=True),
+                lambda: merge_readings(warehouse, observations, keep_newer=True),
             )
 
         return each_increment(flatten_observations(bronze), warehouse.silver, "bronze", load)

@@ -47,3 +47,10 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for row, other in zip(_in_order(actual), _in_order(expected)):
         assert row == other or all(map(_alike, row, other)), f"{row} is not {other}"
+
+
+def values(rows: DataFrame, *expressions: str) -> list:
+    """The sorted values of one expression, or the sorted tuples of several; nulls come first."""
+    columns = rows.selectExpr(*expressions).toArrow().columns
+    found = sorted(zip(*(c.to_pylist() for c in columns)), key=lambda row: [(v is not None, v) for v in row])
+    return found if len(columns) > 1 else [value for (value,) in found]
