@@ -1 +1,8 @@
 """A bronze, silver and gold weather warehouse on stock Apache Spark and Parquet."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

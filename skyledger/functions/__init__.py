@@ -1,4 +1 @@
-"""Scalar building blocks. Each takes and returns Spark SQL expression text.
-
-None depends on the session's time zone or ANSI setting.
-"""
+"""Column functions. None depends on the session's time zone or ANSI setting."""

@@ -1,53 +1,55 @@
 """Dates and times: strict readers for the service's text, and UTC arithmetic on epochs."""
 
-from datetime import UTC, datetime, timedelta
-
-from skyledger.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 HOUR = 3600
 DAY = 24 * HOUR
 
 # The service writes dates as yyyy-MM-dd and local times as yyyy-MM-dd H:mm.
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
-_DATE_TEXT = literal(_DATE + r"\z")
-_TIME_TEXT = literal(_DATE + r" (?:[01]?\d|2[0-3]):[0-5]\d\z")
+_DATE_TEXT = _DATE + r"\z"
+_TIME_TEXT = _DATE + r" (?:[01]?\d|2[0-3]):[0-5]\d\z"
 
 # First and last second of the years 1 to 9999.
-_CALENDAR = "-62135596800 AND 253402300799"
+_CALENDAR = (-62_135_596_800, 253_402_300_799)
 
 
-def calendar_date(text: str) -> str:
+def calendar_date(text: Column) -> Column:
     """The date in ``yyyy-MM-dd`` text; null for any other form or an impossible date."""
-    return f"IF({text} RLIKE {_DATE_TEXT}, try_cast({text} AS DATE), NULL)"
+    return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
+
+
+def is_time_text(text: Column) -> Column:
+    """Whether text has the form ``yyyy-MM-dd H:mm``. The date may still be an impossible one."""
+    return text.rlike(_TIME_TEXT)
 
 
-def local_day(text: str) -> str:
+def local_day(text: Column) -> Column:
     """The date in ``yyyy-MM-dd H:mm`` text; null if the text is unreadable."""
-    return f"IF({text} RLIKE {_TIME_TEXT}, try_cast({text} AS DATE), NULL)"
+    return F.when(is_time_text(text), text.try_cast("date"))
 
 
-def wall_clock(text: str) -> str:
+def wall_clock(text: Column) -> Column:
     """The zone-less time in ``yyyy-MM-dd H:mm`` text; null if the text is unreadable."""
-    return f"IF({text} RLIKE {_TIME_TEXT}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+    return F.when(is_time_text(text), text.try_cast("timestamp_ntz"))
 
 
-def period(epoch: str, seconds: int) -> str:
-    """The number of the period of that many seconds, counted from 1970, that holds the epoch."""
-    return f"floor(({epoch}) / {seconds})"
+def in_calendar(epoch: Column) -> Column:
+    """Whether an epoch lies in the years 1 to 9999, where date arithmetic cannot overflow."""
+    return epoch.between(*_CALENDAR)
 
 
-def epoch_of(timestamp: str) -> str:
-    """An instant in epoch seconds, rounded down."""
-    return f"unix_seconds({timestamp})"
+def period(epoch: Column, seconds: int) -> Column:
+    """The number of the period of that many seconds, counted from 1970, that holds the epoch."""
+    return F.floor(epoch / seconds)
 
 
-def utc_day(epoch: str) -> str:
-    """The UTC date of an epoch; null if it lies outside the years 1 to 9999."""
-    day = f"date_from_unix_date(CAST({period(epoch, DAY)} AS INT))"
-    return f"IF({epoch} BETWEEN {_CALENDAR}, {day}, NULL)"
+def utc_day(epoch: Column) -> Column:
+    """The UTC date of an epoch; null if it lies outside the calendar."""
+    return F.when(in_calendar(epoch), F.date_from_unix_date(period(epoch, DAY).cast("int")))
 
 
-def instant(moment: datetime) -> str:
-    """A zone-aware Python time as a TIMESTAMP literal."""
-    micros = (moment - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
-    return f"timestamp_micros({micros})"
+def utc_day_of(timestamp: Column | str) -> Column:
+    """The UTC date of an instant."""
+    return utc_day(F.unix_seconds(timestamp))

@@ -2,24 +2,40 @@
 
 A measurement means what its shortest written form says: 1.005 rounds to 1.01, and 0.1 + 0.2 is
 0.3. Values are therefore counted in whole billionths, which doubles add without error and in any
-order. A value with more than nine decimals keeps its remainder at double precision, and an absurdly
-large one cannot overflow and fail a job as it would in a DECIMAL column.
+order; for readings with two decimals that holds up to sums of a thousand million. Larger sums, and
+digits beyond the ninth decimal, are kept at double precision. So an absurd value cannot overflow
+and fail a job, as it would in a DECIMAL column.
 """
 
+import sys
 
-def billionths(value: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+BILLION = 1e9
+
+# ``rint`` takes halves to the even side. Growing a number by its last bit first sends them away from zero.
+_LAST_BIT_MORE = 1 + sys.float_info.epsilon
+
+
+def billionths(value: Column) -> Column:
     """The value in billionths: a whole number if it has at most nine decimals."""
-    scaled = f"({value}) * 1e9"
-    return f"IF(rint({scaled}) / 1e9 = {value}, rint({scaled}), {scaled})"
+    scaled = value * BILLION
+    whole = F.rint(scaled)
+    return F.when(whole / BILLION == value, whole).otherwise(scaled)
+
+
+def sum_billionths(column: str) -> Column:
+    """An aggregate: the sum of a column, in billionths."""
+    return F.sum(billionths(F.col(column)))
 
 
-def unscaled(amount: str) -> str:
-    """The double nearest to an amount given in billionths."""
-    return f"(({amount}) / 1e9)"
+def decimal_sum(column: str) -> Column:
+    """An aggregate: the double nearest to the decimal sum of a column."""
+    return sum_billionths(column) / BILLION
 
 
-def rounded(amount: str, count: str = "1") -> str:
-    """An amount in billionths divided by a count, to two places, halves away from zero."""
-    cents = f"(({amount}) / (1e7 * {count}))"
-    whole = f"IF(abs({cents} % 1) = 0.5D, {cents} + signum({amount}) / 2, rint({cents}) + 0D)"
-    return f"({whole} / 100)"
+def two_places(amount: Column, count: Column | int = 1) -> Column:
+    """An amount in billionths divided by a count, to two places, halves away from zero; never -0."""
+    hundredths = amount / (count * (BILLION / 100))
+    return F.rint(hundredths * _LAST_BIT_MORE) / 100 + 0.0

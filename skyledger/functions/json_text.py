@@ -1,7 +1,11 @@
-"""Strict readings of JSON, where Spark's own readers are lenient."""
+"""Strict readings of JSON, where Spark's and Python's own readers are lenient."""
 
+import json
 import uuid
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Reader options that switch off Spark's extensions to JSON.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -18,18 +22,30 @@ _VARIANT_TYPES = {
 }
 
 
-def is_json_object(text: str) -> str:
+def is_json_object(text: Column | str) -> Column:
     """Whether the text is exactly one well-formed JSON object; false for null.
 
     Spark stops reading at an object's closing brace and ignores whatever follows. So the text is
     put in a list in front of a seal, and passes only if the seal is read as the second and last item.
     """
-    sealed = f"""concat('[', {text}, ',{{"{_SEAL}":true}}]')"""
-    options = ", ".join(f"'{name}', '{value}'" for name, value in STRICT.items())
-    items = f"from_json({sealed}, 'ARRAY<STRUCT<{_SEAL}: BOOLEAN>>', map({options}))"
-    return f"({items} <=> array(struct(NULL AS {_SEAL}), struct(true AS {_SEAL})))"
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]'))
+    items = F.from_json(sealed, f"array<struct<{_SEAL}: boolean>>", STRICT)
+    return items.eqNullSafe(F.array(*(F.struct(F.lit(mark).alias(_SEAL)) for mark in (None, True))))
 
 
-def variant_is(value: str, *kinds: str) -> str:
+def variant_is(value: Column, *kinds: str) -> Column:
     """Whether a VARIANT holds one of the kinds. ``1.0`` is a double and ``"1"`` a string."""
-    return f"schema_of_variant({value}) RLIKE '^({'|'.join(_VARIANT_TYPES[k] for k in kinds)})'"
+    return F.schema_of_variant(value).rlike(f"^({'|'.join(_VARIANT_TYPES[kind] for kind in kinds)})")
+
+
+def _refuse_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def decode_object(text: str | None) -> dict | None:
+    """For code that runs inside tasks: the object in a text that ``is_json_object`` accepts, else None."""
+    try:
+        value = json.loads(text or "", parse_constant=_refuse_constant)
+    except (ValueError, RecursionError):
+        return None
+    return value if isinstance(value, dict) else None

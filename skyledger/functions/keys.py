@@ -1,18 +1,14 @@
-"""Keys, fingerprints and name matching."""
+"""Keys and name matching."""
 
-from skyledger.functions.sql import quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def surrogate_key(*parts: str) -> str:
+def surrogate_key(*parts: Column | str) -> Column:
     """Hex MD5 of the parts joined by two pipes. Nothing is trimmed or case-folded."""
-    return f"md5(concat_ws('||', {', '.join(parts)}))"
+    return F.md5(F.concat_ws("||", *parts))
 
 
-def cleaned(text: str) -> str:
+def cleaned(text: Column | str) -> Column:
     """Text without outer spaces and in lower case, for matching names as people type them."""
-    return f"lower(trim({text}))"
-
-
-def fingerprint(*columns: str) -> str:
-    """A 64-bit hash of a row's values. Spark's hash skips nulls, so their places are hashed too."""
-    return f"xxhash64({', '.join(f'{column}, isnull({column})' for column in map(quoted, columns))})"
+    return F.lower(F.trim(text))

@@ -1,13 +1,4 @@
-"""Quoting and naming for SQL expression text.
-
-Wide projections are written as text because one parsed expression costs a single call into the
-JVM, whereas the same tree built from ``Column`` operators costs dozens.
-"""
-
-from collections.abc import Iterable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Quoting for the two things that are configured as SQL text: validation rules and field paths."""
 
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
@@ -17,16 +8,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def listed(names: Iterable[str]) -> str:
-    """Column names as a comma-separated list of identifiers."""
-    return ", ".join(map(quoted, names))
-
-
 def literal(text: str) -> str:
     """Text as a string literal that is safe from quote and variable substitution."""
     return "'" + text.translate(_ESCAPES) + "'"
-
-
-def named(**expressions: str) -> list[Column]:
-    """One column per keyword, for use in ``select``, ``groupBy`` and ``agg``."""
-    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]

@@ -1,14 +1,13 @@
 """Groups of locations with similar weather."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.sql import named
 from skyledger.operators.summary import mean, summarise
-from skyledger.reports.readings import BY_LOCATION, located
 from skyledger.session import checkpointed
+from skyledger.weather import location_key
 
 _TRAITS = ("temp_celsius", "humidity", "precipitation_mm", "wind_speed")
 # K-means can settle badly. It starts afresh while it leaves more than this share of the spread.
@@ -16,33 +15,35 @@ _GOOD_ENOUGH = 0.5
 _STARTS = 8
 
 
-def _standardised(climates: DataFrame, columns: list[str]) -> list[str]:
-    """SQL for each column that varies, scaled to mean 0 and standard deviation 1."""
-    spreads = climates.selectExpr(*(f"struct(avg({c}), stddev_pop({c}), max({c}) - min({c}))" for c in columns)).first()
+def _standardised(climates: DataFrame, columns: list[str]) -> list[Column]:
+    """Each column that varies, scaled to mean 0 and standard deviation 1."""
+    spreads = (F.struct(F.avg(name), F.stddev_pop(name), F.max(name) - F.min(name)) for name in columns)
     return [
-        f"({column} - {centre}D) / {deviation}D"
-        for column, (centre, deviation, width) in zip(columns, spreads)
+        (F.col(name) - centre) / deviation
+        for name, (centre, deviation, width) in zip(columns, climates.agg(*spreads).first())
         if width is not None and width > 1e-9
     ]
 
 
-def climate_groups(silver: DataFrame, groups: int = 6) -> DataFrame:
-    """Each location's mean weather and its k-means group, numbered by the groups' smallest keys."""
-    means = {f"mean_{trait}": mean(trait) for trait in _TRAITS}
-    climates = checkpointed(summarise(located(silver, *_TRAITS), BY_LOCATION, means))
-    scaled = _standardised(climates, list(means))
-    if not scaled:
-        return climates.selectExpr("*", "1L AS group_no")
-
-    points = climates.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    spread = climates.count() * len(scaled)
+def _best_fit(points: DataFrame, groups: int, spread: float) -> KMeansModel:
     fits = []
     for seed in range(_STARTS):
         fits.append(KMeans(k=groups, seed=seed, maxIter=100, tol=5e-3).fit(points))
         if fits[-1].summary.trainingCost <= _GOOD_ENOUGH * spread:
             break
-    grouped = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
+def climate_groups(silver: DataFrame, groups: int = 6) -> DataFrame:
+    """Each location's mean weather and its k-means group, numbered by the groups' smallest keys."""
+    means = {f"mean_{trait}": mean(trait) for trait in _TRAITS}
+    climates = checkpointed(summarise(silver, [location_key()], means))
+    scaled = _standardised(climates, list(means))
+    if not scaled:
+        return climates.withColumn("group_no", F.lit(1).cast("bigint"))
 
-    firsts = grouped.groupBy("prediction").agg(*named(first="min(location_key)")).collect()
-    in_order = ", ".join(str(group.prediction) for group in sorted(firsts, key=lambda group: group.first))
-    return grouped.selectExpr(*climates.columns, f"array_position(array({in_order}), prediction) AS group_no")
+    points = climates.withColumn("features", array_to_vector(F.array(*scaled)))
+    grouped = _best_fit(points, groups, spread=climates.count() * len(scaled)).transform(points)
+    firsts = grouped.groupBy("prediction").agg(F.min("location_key").alias("first")).collect()
+    in_order = [group.prediction for group in sorted(firsts, key=lambda group: group.first)]
+    return grouped.select(*climates.columns, F.array_position(F.lit(in_order), F.col("prediction")).alias("group_no"))

@@ -6,23 +6,18 @@ Tasks add up these equations from the locations they hold, and each country's sy
 only the calendar sets, is solved directly. So there is no iteration, even for long chains of overlap.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.sql import named
 from skyledger.operators.components import least_connected
 from skyledger.operators.summary import mean
 from skyledger.reports.readings import location_days
 from skyledger.session import broadcast_if_small, checkpointed
 
-# Tasks receive this module's code with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _equation_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How strongly a batch's locations tie day to day, and on the diagonal each day's excess warmth."""
@@ -63,26 +58,27 @@ def _solve_levels(terms: pd.DataFrame) -> pd.DataFrame:
 def location_temperature_offsets(silver: DataFrame) -> DataFrame:
     """Each location's offset. Offsets average 0 among locations that chains of shared days connect."""
     means = checkpointed(
-        location_days(silver, "country", temp=mean("temp_celsius")).selectExpr(
-            "location_key", "country", "unix_date(observation_date) AS day", "temp"
+        location_days(silver, "country", temp=mean("temp_celsius")).select(
+            "location_key", "country", F.unix_date("observation_date").alias("day"), "temp"
         )
     )
+    # A location's list has one item per day, and a country's group one row per pair of days.
     levels = broadcast_if_small(
         means.groupBy("location_key", "country")
-        .agg(*named(series="collect_list(struct(day, temp))"))
-        .selectExpr("country", "series.day AS days", "series.temp AS temps")
+        .agg(F.collect_list(F.struct("day", "temp")).alias("series"))
+        .select("country", F.col("series.day").alias("days"), F.col("series.temp").alias("temps"))
         .mapInPandas(_equation_terms, "country string, day int, other int, tie double, excess double")
         .groupBy("country", "day", "other")
-        .agg(*named(tie="sum(tie)", excess="sum(excess)"))
+        .agg(F.sum("tie").alias("tie"), F.sum("excess").alias("excess"))
         .groupBy("country")
         .applyInPandas(_solve_levels, "country string, day int, level double, day_set bigint")
     )
     offsets = (
         means.join(levels, ["country", "day"])
         .groupBy("location_key", "country", "day_set")
-        .agg(*named(days="count(*)", uncentred="avg(temp - level)"))
+        .agg(F.count("*").alias("days"), F.avg(F.col("temp") - F.col("level")).alias("uncentred"))
     )
-    centres = broadcast_if_small(offsets.groupBy("country", "day_set").agg(*named(centre="avg(uncentred)")))
-    return offsets.join(centres, ["country", "day_set"]).selectExpr(
-        "location_key", "country", "days", "uncentred - centre AS offset_celsius"
+    centres = broadcast_if_small(offsets.groupBy("country", "day_set").agg(F.avg("uncentred").alias("centre")))
+    return offsets.join(centres, ["country", "day_set"]).select(
+        "location_key", "country", "days", (F.col("uncentred") - F.col("centre")).alias("offset_celsius")
     )

@@ -1,15 +1,16 @@
 """Forecasts and estimates. Each learns from cases before ``cutoff`` (UTC) and scores the later ones."""
 
+import math
 from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from skyledger.functions import exact
 from skyledger.functions.clock import DAY, HOUR
-from skyledger.functions.sql import named
+from skyledger.functions.exact import decimal_sum
 from skyledger.operators.merge import newest_per_key
 from skyledger.operators.regression import fit_linear, fit_logistic
 from skyledger.operators.series import with_window
@@ -23,7 +24,11 @@ from skyledger.weather import LOCATION_DAY
 _FAULT_CELSIUS = 15
 # A group's own mean error counts as much as its parent's once the group has this many cases.
 _CASES_TO_TRUST = 10
+_STANDARD_PRESSURE_MB = 1013
 
+# What the last reading of a day says about the next day's rain.
+_EVENING_MEASURES = ("chances_of_rain", "chances_of_snow", "cloud", "humidity", "pressure", "precipitation_mm")
+# What a reading's condition code is inferred from.
 _SKY_MEASURES = (
     "temp_celsius",
     "wet_bulb",
@@ -42,134 +47,132 @@ def _epoch(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY
 
 
-def _clamped(value: str, low: float, high: float) -> str:
-    return f"least(greatest({value}, {low}), {high})"
+def _clamped(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def predict_next_temperature(silver: DataFrame, cutoff: date, within: int = 13 * HOUR) -> DataFrame:
-    """Predict each reading's temperature from the readings before it and the sun's daily cycle.
+def _temperature_cases(silver: DataFrame, within: int) -> DataFrame:
+    """Each reading that closely follows another, with the temperature to ``start`` from and the sun's angles.
 
-    The prediction starts from the last reading, or the one before if the last looks like a spike,
-    and adds the learned change between the two times of the solar day.
+    The start is the last reading, or the one before if the last looks like a spike.
     """
-    in_order = "OVER ({series} ORDER BY epoch)"
-    reach = 3 * within
-
-    def earlier(column: str, steps: int) -> str:
-        return f"IF(epoch - lag(epoch, {steps}) {in_order} <= {reach}, lag({column}, {steps}) {in_order}, NULL)"
-
-    history = {
-        "previous_temp": earlier("temp_celsius", 1),
-        "previous_epoch": earlier("epoch", 1),
-        "meridian": earlier("longitude", 1),
-        "second_temp": earlier("temp_celsius", 2),
-        "second_epoch": earlier("epoch", 2),
-        "third_temp": earlier("temp_celsius", 3),
-    }
-    spike = f"least(abs(previous_temp - second_temp), abs(previous_temp - third_temp)) > {_FAULT_CELSIUS}"
-    cases = checkpointed(
+    epoch, reach = F.col("epoch"), 3 * within
+
+    def history(in_order: WindowSpec) -> dict[str, Column]:
+        reading = F.struct(epoch, F.col("temp_celsius").alias("temp"), "longitude")
+        return {f"back_{steps}": F.lag(reading, steps).over(in_order) for steps in (1, 2, 3)}
+
+    last, second, third = (F.col(f"back_{steps}") for steps in (1, 2, 3))
+    jumps = (F.when(epoch - other["epoch"] <= reach, F.abs(last["temp"] - other["temp"])) for other in (second, third))
+    start = F.when(F.least(*jumps) > _FAULT_CELSIUS, second).otherwise(last)
+
+    def sun(at: Column) -> Column:
+        return (at / DAY + last["longitude"] / 360) * math.tau
+
+    return (
         with_window(located(silver, "temp_celsius", "longitude"), BY_LOCATION, "epoch", history, behind=reach)
-        .where(f"epoch - previous_epoch <= {within}")
+        .where(epoch - last["epoch"] <= within)
         .select(
             "location_key",
-            "epoch",
+            epoch.alias("last_updated_epoch"),
             "temp_celsius",
-            "previous_temp",
-            *named(
-                start=f"IF({spike}, second_temp, previous_temp)",
-                sun_then=f"2 * pi() * (IF({spike}, second_epoch, previous_epoch) / {DAY} + meridian / 360)",
-                sun_now=f"2 * pi() * (epoch / {DAY} + meridian / 360)",
-            ),
+            last["temp"].alias("previous_temp"),
+            start["temp"].alias("start"),
+            sun(start["epoch"]).alias("sun_then"),
+            sun(epoch).alias("sun_now"),
         )
     )
-    cycle = [f"{wave}({n} * sun_now) - {wave}({n} * sun_then)" for n in (1, 2) for wave in ("sin", "cos")]
-    training = cases.where(f"epoch < {_epoch(cutoff)} AND abs(temp_celsius - start) <= {2 * _FAULT_CELSIUS}")
-    change = fit_linear(training, "temp_celsius - start", cycle)
-    prediction = "previous_temp" if change is None else f"start + {change}"
-    return cases.where(f"epoch >= {_epoch(cutoff)}").selectExpr(
-        "location_key", "epoch AS last_updated_epoch", "temp_celsius", "previous_temp", f"{prediction} AS predicted_temp"
+
+
+def predict_next_temperature(silver: DataFrame, cutoff: date, within: int = 13 * HOUR) -> DataFrame:
+    """Predict each reading's temperature: an earlier one, plus the learned change between two times of day."""
+    cases = checkpointed(_temperature_cases(silver, within))
+    is_training = F.col("last_updated_epoch") < _epoch(cutoff)
+    start, now, then = map(F.col, ("start", "sun_now", "sun_then"))
+    change = F.col("temp_celsius") - start
+    cycle = [wave(now * harmonic) - wave(then * harmonic) for harmonic in (1, 2) for wave in (F.sin, F.cos)]
+    training = cases.where(is_training & (F.abs(change) <= 2 * _FAULT_CELSIUS))
+    learned = fit_linear(training, change, cycle)
+    prediction = F.col("previous_temp") if learned is None else start + learned
+    return cases.where(~is_training).select(
+        "location_key", "last_updated_epoch", "temp_celsius", "previous_temp", prediction.alias("predicted_temp")
     )
 
 
 def predict_next_day_rain(silver: DataFrame, cutoff: date, wet_mm: float = 1) -> DataFrame:
     """The probability of a wet day, from how the day before ended and how wet the place has been."""
-    in_order = "OVER (PARTITION BY location_key ORDER BY observation_date)"
-    evening = {
-        column: f"max_by({column}, last_updated_epoch)"
-        for column in ("chances_of_rain", "chances_of_snow", "cloud", "humidity", "pressure", "precipitation_mm")
-    }
+    in_order = Window.partitionBy("location_key").orderBy("observation_date")
+    wet, pressure, tomorrow = F.col("rain") >= wet_mm, F.col("pressure"), F.col("tomorrow")
     cases = checkpointed(
         dated(silver)
         .groupBy(*LOCATION_DAY)
         .agg(
-            *named(
-                **evening,
-                rain=exact.unscaled(f"sum({exact.billionths('precipitation_mm')})"),
-                morning_pressure="min_by(pressure, last_updated_epoch)",
-                readings="count(*)",
-            )
+            *(F.max_by(name, "last_updated_epoch").alias(name) for name in _EVENING_MEASURES),
+            F.min_by("pressure", "last_updated_epoch").alias("morning_pressure"),
+            decimal_sum("precipitation_mm").alias("rain"),
+            F.count("*").alias("readings"),
         )
         .select(
             "*",
-            *named(
-                wet_share=f"(count_if(rain >= {wet_mm}) {in_order} + 1) / (count(*) {in_order} + 4)",
-                tomorrow=f"lead(observation_date) {in_order}",
-                wet=f"lead(rain >= {wet_mm}) {in_order}",
-            ),
+            ((F.count_if(wet).over(in_order) + 1) / (F.count("*").over(in_order) + 4)).alias("wet_share"),
+            F.lead("observation_date").over(in_order).alias("tomorrow"),
+            F.lead(wet).over(in_order).alias("wet"),
         )
-        .where("datediff(tomorrow, observation_date) = 1")
+        .where(F.datediff(tomorrow, "observation_date") == 1)
     )
     signs = (
-        "greatest(chances_of_rain, chances_of_snow)",
-        "cloud",
-        "humidity",
-        _clamped("pressure - 1013", -100, 100),
-        _clamped("pressure - morning_pressure", -100, 100),
-        "log1p(precipitation_mm)",
-        "log1p(rain)",
-        "ln(readings)",
-        "wet_share",
+        F.greatest("chances_of_rain", "chances_of_snow"),
+        F.col("cloud"),
+        F.col("humidity"),
+        _clamped(pressure - _STANDARD_PRESSURE_MB, -100, 100),
+        _clamped(pressure - F.col("morning_pressure"), -100, 100),
+        F.log1p("precipitation_mm"),
+        F.log1p("rain"),
+        F.ln("readings"),
+        F.col("wet_share"),
     )
-    probability = fit_logistic(cases.where(f"tomorrow < DATE'{cutoff}'"), "wet", signs) or "0.5D"
-    return cases.where(f"tomorrow >= DATE'{cutoff}'").selectExpr(
-        "location_key", "tomorrow AS observation_date", "wet", f"{probability} AS wet_probability"
+    learned = fit_logistic(cases.where(tomorrow < cutoff), F.col("wet"), signs)
+    probability = F.lit(0.5) if learned is None else learned
+    return cases.where(tomorrow >= cutoff).select(
+        "location_key", tomorrow.alias("observation_date"), "wet", probability.alias("wet_probability")
     )
 
 
 def impute_feels_like(silver: DataFrame, cutoff: date) -> DataFrame:
     """Estimate felt temperature for every reading outside the training set, from moisture and wind."""
-    air = _clamped("temp_celsius", -60, 55)
-    wind = "least(wind_speed, 200)"
+    temp, felt, humidity = map(F.col, ("temp_celsius", "feels_like_celsius", "humidity"))
+    air, wind = _clamped(temp, -60, 55), _clamped(F.col("wind_speed"), 0, 200)
     # Vapour pressure in millibars, by the Magnus formula.
-    vapour = f"humidity / 100 * 6.105 * exp(17.27 * {air} / (237.7 + {air}))"
-    causes = (vapour, "humidity", wind, air, f"{wind} * {air}", f"humidity * {air}")
-    known = f"feels_like_celsius IS NOT NULL AND last_updated_epoch < {_epoch(cutoff)}"
-    difference = "feels_like_celsius - temp_celsius"
-    felt = fit_linear(silver.where(f"{known} AND abs({difference}) <= {_FAULT_CELSIUS}"), difference, causes)
-    return silver.where(f"NOT ({known})").selectExpr(
-        "name",
-        "last_updated_epoch",
-        "feels_like_celsius IS NULL AS imputed",
-        "feels_like_celsius",
-        f"temp_celsius + {felt or 0} AS estimate",
+    vapour = humidity / 100 * 6.105 * F.exp(17.27 * air / (237.7 + air))
+    is_training = felt.isNotNull() & (F.col("last_updated_epoch") < _epoch(cutoff))
+    training = silver.where(is_training & (F.abs(felt - temp) <= _FAULT_CELSIUS))
+    learned = fit_linear(training, felt - temp, (vapour, humidity, wind, air, wind * air, humidity * air))
+    estimate = temp if learned is None else temp + learned
+    return silver.where(~is_training).select(
+        "name", "last_updated_epoch", felt.isNull().alias("imputed"), felt, estimate.alias("estimate")
     )
 
 
 def classify_condition(silver: DataFrame, cutoff: date) -> DataFrame:
     """Predict each later reading's condition code from its measurements, with a decision tree."""
     reading = ("name", "last_updated_epoch", "condition_code")
-    training = silver.where(f"last_updated_epoch < {_epoch(cutoff)}").select("condition_code", *_SKY_MEASURES)
-    later = silver.where(f"last_updated_epoch >= {_epoch(cutoff)}").select(*reading, *_SKY_MEASURES)
+    is_training = F.col("last_updated_epoch") < _epoch(cutoff)
+    training = silver.where(is_training).select("condition_code", *_SKY_MEASURES)
+    later = silver.where(~is_training).select(*reading, *_SKY_MEASURES)
     if training.isEmpty():
-        return later.selectExpr(*reading, "BIGINT(NULL) AS predicted_code")
+        return later.select(*reading, F.lit(None).cast("bigint").alias("predicted_code"))
     stages = [
         StringIndexer(inputCol="condition_code", outputCol="label"),
         VectorAssembler(inputCols=list(_SKY_MEASURES), outputCol="features"),
         DecisionTreeClassifier(maxDepth=8, maxBins=128, minInstancesPerNode=3, seed=1),
     ]
     indexer, assembler, tree = Pipeline(stages=stages).fit(training).stages
-    codes = ", ".join(f"{code}L" for code in indexer.labels)
-    return tree.transform(assembler.transform(later)).selectExpr(*reading, f"array({codes})[INT(prediction)] AS predicted_code")
+    code = F.lit(indexer.labels)[F.col("prediction").cast("int")].cast("bigint")
+    return tree.transform(assembler.transform(later)).select(*reading, code.alias("predicted_code"))
+
+
+def _damped_mean(error: Column) -> Column:
+    return F.sum(error) / (F.count("*") + _CASES_TO_TRUST)
 
 
 def correct_forecast_bias(reports: DataFrame, silver: DataFrame, cutoff: date) -> DataFrame:
@@ -178,33 +181,27 @@ def correct_forecast_bias(reports: DataFrame, silver: DataFrame, cutoff: date) -
     The error is learned overall, then per country, then per location. Each step explains only what
     the one before left, and is damped where it has few cases.
     """
-    forecasts = newest_per_key(
-        forecast_temperatures(reports).where("lead_days > 0"), LOCATION_DAY, ["ingestion_timestamp", "forecast_temp"]
-    )
+    ahead = forecast_temperatures(reports).where(F.col("lead_days") > 0)
+    forecasts = newest_per_key(ahead, LOCATION_DAY, ["ingestion_timestamp", "forecast_temp"])
     observed = location_days(silver, observed_temp=mean("temp_celsius", rounded=True))
     cases = checkpointed(forecasts.join(observed, list(LOCATION_DAY)))
 
-    error = _clamped("forecast_temp - observed_temp", -_FAULT_CELSIUS, _FAULT_CELSIUS)
-    training = cases.where(f"observation_date < DATE'{cutoff}'").select("location_key", "country", *named(error=error))
-    overall = f"{training.selectExpr('avg(error)').first()[0] or 0}D"
-    damped = f"(count(*) + {_CASES_TO_TRUST})"
+    day, forecast = F.col("observation_date"), F.col("forecast_temp")
+    training = cases.where(day < cutoff)
+    error = _clamped(forecast - F.col("observed_temp"), -_FAULT_CELSIUS, _FAULT_CELSIUS)
+    overall = F.lit(training.agg(F.avg(error)).first()[0] or 0.0)
     by_country = broadcast_if_small(
-        training.groupBy("country").agg(*named(country_bias=f"{overall} + sum(error - {overall}) / {damped}"))
+        training.groupBy("country").agg((overall + _damped_mean(error - overall)).alias("country_bias"))
     )
     by_location = (
         training.join(by_country, "country")
         .groupBy("location_key")
-        .agg(*named(location_bias=f"max(country_bias) + sum(error - country_bias) / {damped}"))
+        .agg((F.max("country_bias") + _damped_mean(error - F.col("country_bias"))).alias("location_bias"))
     )
+    corrected = (forecast - F.coalesce("location_bias", "country_bias", overall)).alias("corrected_temp")
     return (
-        cases.where(f"observation_date >= DATE'{cutoff}'")
+        cases.where(day >= cutoff)
         .join(by_country, "country", "left")
         .join(by_location, "location_key", "left")
-        .selectExpr(
-            "location_key",
-            "observation_date AS forecast_date",
-            "forecast_temp",
-            "observed_temp",
-            f"forecast_temp - coalesce(location_bias, country_bias, {overall}) AS corrected_temp",
-        )
+        .select("location_key", day.alias("forecast_date"), forecast, "observed_temp", corrected)
     )

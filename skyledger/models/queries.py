@@ -5,50 +5,47 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.models import climate, offsets, predictions, unusual
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import DAY_REPORTS, SILVER, read_input, read_inputs
 
 # The first day that is scored instead of learned from, unless the caller names another.
 CUTOFF = date(2024, 3, 31)
 
-_SILVER = "silver_observations"
-
 
 def predict_next_temperature(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each later reading's temperature as predicted from the readings before it."""
-    return predictions.predict_next_temperature(read_input(spark, data_dir, _SILVER), cutoff)
+    return predictions.predict_next_temperature(read_input(spark, data_dir, SILVER), cutoff)
 
 
 def predict_next_day_rain(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each later day's probability of being wet, as seen from the day before."""
-    return predictions.predict_next_day_rain(read_input(spark, data_dir, _SILVER), cutoff)
+    return predictions.predict_next_day_rain(read_input(spark, data_dir, SILVER), cutoff)
 
 
 def impute_feels_like(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Estimated felt temperature where it is missing, and for later readings as a test."""
-    return predictions.impute_feels_like(read_input(spark, data_dir, _SILVER), cutoff)
+    return predictions.impute_feels_like(read_input(spark, data_dir, SILVER), cutoff)
 
 
 def classify_condition(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each later reading's condition code as inferred from its measurements."""
-    return predictions.classify_condition(read_input(spark, data_dir, _SILVER), cutoff)
+    return predictions.classify_condition(read_input(spark, data_dir, SILVER), cutoff)
 
 
 def correct_forecast_bias(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Later temperature forecasts with the service's habitual error taken out."""
-    reports, silver = (read_input(spark, data_dir, table) for table in ("bronze_day_reports", _SILVER))
-    return predictions.correct_forecast_bias(reports, silver, cutoff)
+    return predictions.correct_forecast_bias(*read_inputs(spark, data_dir, DAY_REPORTS, SILVER), cutoff)
 
 
 def climate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations in up to six groups of similar weather."""
-    return climate.climate_groups(read_input(spark, data_dir, _SILVER))
+    return climate.climate_groups(read_input(spark, data_dir, SILVER))
 
 
 def location_temperature_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much warmer or colder each location runs than its country."""
-    return offsets.location_temperature_offsets(read_input(spark, data_dir, _SILVER))
+    return offsets.location_temperature_offsets(read_input(spark, data_dir, SILVER))
 
 
 def unusual_reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each reading's combination of measurements is for its place and time."""
-    return unusual.unusual_reading_scores(read_input(spark, data_dir, _SILVER))
+    return unusual.unusual_reading_scores(read_input(spark, data_dir, SILVER))

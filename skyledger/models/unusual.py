@@ -5,19 +5,23 @@ only one. So each measure is first compared with what is usual for the place, mo
 and the departures are then weighed together by how they normally vary with each other.
 """
 
+from collections.abc import Iterable
+from functools import reduce
 from itertools import combinations_with_replacement
+from operator import add
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, period
-from skyledger.functions.sql import named
-from skyledger.reports.readings import located
 from skyledger.session import checkpointed
+from skyledger.weather import location_key
 
 MEASURES = ("temp_celsius", "dew_point", "wet_bulb", "humidity", "cloud", "pressure", "wind_speed", "gust_speed")
 UNUSUAL_SCORE = 7
 
+_READING = ("location_key", "city", "last_updated_epoch")
 # The variance that rounding to one decimal adds. It also keeps the covariance invertible.
 _NOISE = 0.1**2 / 12
 # Departures beyond this are certainly faults, and would swamp the first estimate of the covariance.
@@ -26,36 +30,53 @@ _ABSURD = 1000
 
 def _departures(silver: DataFrame) -> DataFrame:
     """Each measure less its usual value: the mean, without the two extremes, of like readings."""
+    epoch, readings = F.col("last_updated_epoch"), F.col("readings")
     # A location has at most one reading per second, so a window holds at most 403,200 rows.
-    alike = f"OVER (PARTITION BY location_key, {period('epoch', 28 * DAY)}, pmod({period('epoch', 4 * HOUR)}, 6))"
-    departures = {
-        measure: f"""{measure} - IF(count(*) {alike} > 2,
-            (sum({measure}) {alike} - min({measure}) {alike} - max({measure}) {alike}) / (count(*) {alike} - 2),
-            sum({measure}) {alike} / count(*) {alike})"""
+    alike = Window.partitionBy("location_key", "weeks", "time_of_day")
+
+    def departure(measure: str) -> Column:
+        total, low, high = (F.col(f"{measure}_{part}") for part in ("sum", "min", "max"))
+        usual = F.when(readings > 2, (total - low - high) / (readings - 2)).otherwise(total / readings)
+        return (F.col(measure) - usual).alias(measure)
+
+    totals = {
+        f"{measure}_{part}": aggregate(measure).over(alike)
         for measure in MEASURES
+        for part, aggregate in (("sum", F.sum), ("min", F.min), ("max", F.max))
     }
-    return located(silver, "name", *MEASURES).select("location_key", "name", "epoch", *named(**departures))
+    return (
+        silver.select(location_key(), F.col("name").alias("city"), epoch, *MEASURES)
+        .withColumns({"weeks": period(epoch, 28 * DAY), "time_of_day": period(F.pmod(epoch, DAY), 4 * HOUR)})
+        .withColumns({"readings": F.count("*").over(alike), **totals})
+        .select(*_READING, *map(departure, MEASURES))
+    )
 
 
 def _precision(departures: DataFrame) -> np.ndarray:
     """The inverse of the departures' covariance."""
+    columns = [F.col(measure) for measure in MEASURES]
     pairs = list(combinations_with_replacement(range(len(MEASURES)), 2))
-    moments = departures.selectExpr(*(f"avg({MEASURES[i]} * {MEASURES[j]})" for i, j in pairs)).first()
+    moments = departures.agg(*(F.avg(columns[i] * columns[j]) for i, j in pairs)).first()
     covariance = np.zeros((len(MEASURES), len(MEASURES)))
     for (i, j), moment in zip(pairs, moments):
         covariance[i, j] = covariance[j, i] = moment or 0
     return np.linalg.inv(covariance + _NOISE * np.eye(len(MEASURES)))
 
 
+def _weighted_sum(columns: Iterable[Column], weights: np.ndarray) -> Column:
+    return reduce(add, (column * weight for column, weight in zip(columns, weights.tolist())))
+
+
 def _scored(departures: DataFrame, precision: np.ndarray) -> DataFrame:
     """Add the Mahalanobis distance, and per measure how surprising it is given all the others."""
-    scales = np.sqrt(np.diag(precision)).tolist()
+    columns = [F.col(measure) for measure in MEASURES]
+    scales = np.sqrt(np.diag(precision))
     surprises = {
-        f"{measure}_surprise": " + ".join(f"{weight / scale}D * {other}" for weight, other in zip(row, MEASURES))
-        for measure, row, scale in zip(MEASURES, precision.tolist(), scales)
+        f"{measure}_surprise": _weighted_sum(columns, weights)
+        for measure, weights in zip(MEASURES, precision / scales[:, None])
     }
-    squared = " + ".join(f"{scale}D * {measure} * {measure}_surprise" for measure, scale in zip(MEASURES, scales))
-    return departures.select("*", *named(**surprises)).select("*", *named(score=f"sqrt(abs({squared}))"))
+    squared = _weighted_sum((column * F.col(surprise) for column, surprise in zip(columns, surprises)), scales)
+    return departures.withColumns(surprises).withColumn("score", F.sqrt(F.abs(squared)))
 
 
 def unusual_reading_scores(silver: DataFrame) -> DataFrame:
@@ -65,14 +86,10 @@ def unusual_reading_scores(silver: DataFrame) -> DataFrame:
     that faults do not pass for normal variation.
     """
     departures = checkpointed(_departures(silver))
-    plausible = departures.where(f"greatest({', '.join(f'abs({measure})' for measure in MEASURES)}) < {_ABSURD}")
-    normal = _scored(plausible, _precision(plausible)).where(f"score < {UNUSUAL_SCORE}")
-    blame = ", ".join(f"struct(abs({measure}_surprise) AS size, '{measure}' AS name)" for measure in MEASURES)
-    return _scored(departures, _precision(normal)).selectExpr(
-        "location_key",
-        "name AS city",
-        "epoch AS last_updated_epoch",
-        "score",
-        f"score >= {UNUSUAL_SCORE} AS unusual",
-        f"greatest({blame}).name AS suspect_measure",
+    unusual = F.col("score") >= UNUSUAL_SCORE
+    plausible = departures.where(F.greatest(*map(F.abs, MEASURES)) < _ABSURD)
+    normal = _scored(plausible, _precision(plausible)).where(~unusual)
+    suspects = (F.struct(F.abs(f"{name}_surprise").alias("size"), F.lit(name).alias("name")) for name in MEASURES)
+    return _scored(departures, _precision(normal)).select(
+        *_READING, "score", unusual.alias("unusual"), F.greatest(*suspects)["name"].alias("suspect_measure")
     )

@@ -6,21 +6,16 @@ are the next pass's much smaller graph. Hashes are drawn anew for each pass, so
 shrinks by a constant factor, and a node with very many edges is contracted where its edges lie.
 """
 
-import sys
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.sql import named
 from skyledger.session import checkpointed
 
-# Tasks receive this module's code with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 EDGES_AT_A_TIME = 2_000_000
 
 
@@ -49,7 +44,7 @@ def _name_pieces(edges: pa.Table) -> pa.RecordBatch:
 
 
 def _contract(edges: DataFrame, seed: int, at_a_time: int) -> DataFrame:
-    """Each node with the ``names`` that the tasks gave it, least hash first."""
+    """Each node with its ``names``, least hash first: at most one from each load of edges that a task held."""
 
     def name_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -64,34 +59,33 @@ def _contract(edges: DataFrame, seed: int, at_a_time: int) -> DataFrame:
             yield _name_pieces(pa.Table.from_batches(held))
 
     return checkpointed(
-        edges.select(*named(a="least(a, b)", b="greatest(a, b)"))
+        edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
-        .select("*", *named(hash_a=f"xxhash64({seed}, a)", hash_b=f"xxhash64({seed}, b)"))
+        .withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
         .mapInArrow(name_pieces, "node string, hash bigint, name string")
         .groupBy("node")
-        .agg(*named(names="array_sort(collect_set(struct(hash, name))).name"))
+        .agg(F.sort_array(F.collect_set(F.struct("hash", "name")))["name"].alias("names"))
     )
 
 
 def connected_components(edges: DataFrame, at_a_time: int = EDGES_AT_A_TIME) -> DataFrame:
     """For edges between text ids ``a`` and ``b``, each ``node`` and an id of its ``component``."""
+    first_name = F.col("names")[0]
     passes = []
     for seed in count():
         contracted = _contract(edges, seed, at_a_time)
-        passes.append(contracted.selectExpr("node", "names[0] AS component"))
-        edges = contracted.selectExpr("names[0] AS a", "explode(slice(names, 2, size(names))) AS b")
+        passes.append(contracted.select("node", first_name.alias("component")))
+        edges = contracted.select(first_name.alias("a"), F.explode(F.slice("names", 2, F.size("names"))).alias("b"))
         if edges.isEmpty():
             break
     components = passes.pop()
     for earlier in reversed(passes):
-        final = components.selectExpr("node AS component", "component AS final")
-        components = checkpointed(
-            earlier.join(final, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
-        )
+        renamed = earlier.join(components.toDF("component", "final"), "component", "left")
+        components = checkpointed(renamed.select("node", F.coalesce("final", "component").alias("component")))
     return components
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's node. A node without edges is its own component."""
-    components = connected_components(edges).withColumnRenamed("node", node)
-    return rows.join(components, node, "left").select(*rows.columns, *named(component=f"coalesce(component, {node})"))
+    labelled = rows.join(connected_components(edges).withColumnRenamed("node", node), node, "left")
+    return labelled.select(*rows.columns, F.coalesce("component", node).alias("component"))

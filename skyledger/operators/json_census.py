@@ -1,103 +1,102 @@
 """Find every path in a column of JSON texts, and the kinds of value found there.
 
-Spark reduces the texts to their distinct shapes, so Python walks one example of each shape and not
-every text.
+Spark's schema inference neither counts paths nor says which kinds were mixed, so this one pass
+runs in Python. Each Arrow batch of texts shrinks to one row per path before anything is shuffled.
 """
 
-import json
-import sys
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.functions.json_text import is_json_object
-from skyledger.functions.sql import literal, named
+from skyledger.functions.json_text import decode_object
 from skyledger.session import checkpointed
 
-# Tasks receive this module's code with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# More paths than this cannot be meant as columns: the texts must be using data as member names.
+MOST_PATHS = 10_000
 
-_KINDS = {dict: "struct", list: "array", float: "double", int: "bigint", bool: "boolean", str: "string"}
+_SCALAR_KINDS = {float: "double", int: "bigint", bool: "boolean", str: "string", type(None): None}
 _NAMES = pa.list_(pa.string())
-_PATHS = pa.list_(pa.struct([("steps", _NAMES), ("kinds", _NAMES)]))
-
-
-def _whole_number(digits: str) -> int | float:
-    fits = len(digits) <= 20 and -(2**63) <= int(digits) < 2**63
-    return int(digits) if fits else float(digits)
-
-
-def _paths_in(text: str) -> list[tuple[tuple, list[str]]]:
-    """Each path below the root with its kinds. A step is a member name, or None for an element."""
-    found: dict[tuple, set[str]] = {}
-    pending = [((), json.loads(text, parse_int=_whole_number))]
-    while pending:
-        steps, value = pending.pop()
-        kinds = found.setdefault(steps, set())
-        if value is not None:
-            kinds.add(_KINDS[type(value)])
-        if isinstance(value, dict):
-            for name, member in value.items():
-                pending.append(((*steps, name.encode(errors="replace").decode()), member))
-        elif isinstance(value, list):
-            pending.extend(((*steps, None), element) for element in value)
-    return [(steps, sorted(kinds)) for steps, kinds in found.items() if steps]
-
-
-def _paths_in_each(texts: pa.Array) -> pa.Array:
-    return pa.array([_paths_in(text) for text in texts.to_pylist()], _PATHS)
-
-
-def _paths_by_shape(rows: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
-    """One row per group, shape and path: its ``steps``, ``kinds`` and the shape's ``texts``."""
-    described = f"schema_of_variant(try_parse_json({text}))"
-    outline = f"regexp_replace({described}, {literal(r'DECIMAL\(\d+,\d+\)')}, 'DOUBLE')"
-    # Spark cannot describe mixed lists or repeated member names; such a text is its own shape.
-    shape = f"md5(IF(NOT contains(_outline, 'VARIANT'), _outline, {text}))"
-    walk = F.arrow_udf(_paths_in_each, from_arrow_type(_PATHS))
-    return (
-        rows.where(is_json_object(text))
-        .select(*by, text, *named(_outline=outline))
-        .groupBy(*by, *named(shape=shape))
-        .agg(*named(texts="count(*)", example=f"any_value({text})"))
-        .select(*by, "shape", "texts", F.inline(walk("example")))
-    )
+_COUNTS = pa.schema({"group": pa.string(), "steps": _NAMES, "kinds": _NAMES, "texts": pa.int64()})
+
+
+def _outline(value) -> tuple:
+    """A value's kind and the outlines of its parts by step: a member's name, or None for an element."""
+    kind = type(value)
+    if kind is dict:
+        return "struct", frozenset(zip(value, map(_outline, value.values())))
+    if kind is list:
+        return "array", frozenset((None, _outline(element)) for element in value)
+    if kind is int and not -(2**63) <= value < 2**63:
+        kind = float
+    return _SCALAR_KINDS[kind], ()
+
+
+def _paths_below(outline: tuple, above: tuple = ()) -> Iterator[tuple[tuple, str | None]]:
+    for step, part in outline[1]:
+        steps = (*above, step and step.encode(errors="replace").decode())
+        yield steps, part[0]
+        yield from _paths_below(part, steps)
+
 
+def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        objects = zip(batch["group"].to_pylist(), map(decode_object, batch["text"].to_pylist()))
+        outlines = Counter((group, _outline(found)) for group, found in objects if found is not None)
+        kinds, texts = defaultdict(set), Counter()
+        for (group, outline), copies in outlines.items():
+            paths = list(_paths_below(outline))
+            for steps, kind in paths:
+                kinds[group, steps].add(kind)
+            texts.update({(group, steps): copies for steps, kind in paths if kind})
+        counts = [
+            {"group": group, "steps": steps, "kinds": sorted(found - {None}), "texts": texts[group, steps]}
+            for (group, steps), found in kinds.items()
+        ]
+        yield pa.RecordBatch.from_pylist(counts, _COUNTS)
 
-_ALL_KINDS = "array_sort(array_distinct(flatten(collect_set(kinds))))"
 
+def _counts(rows: DataFrame, text: str, by: str | None = None) -> DataFrame:
+    """Per batch, ``group`` and path: its ``steps``, its ``kinds`` and the number of ``texts`` with a value there."""
+    return rows.select(by or F.lit(""), text).toDF("group", "text").mapInArrow(_count_paths, from_arrow_schema(_COUNTS))
 
-def describe_paths(rows: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
-    """One schema that covers every well-formed object in ``text``, for each ``by`` group.
+
+def _all_kinds() -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set("kinds"))))
+
+
+def _spelled(steps: Column) -> Column:
+    members = F.transform(steps, lambda step: F.concat(F.lit("."), step))
+    return F.substr(F.array_join(members, "", null_replacement="[]"), F.lit(2))
+
+
+def describe_paths(rows: DataFrame, text: str, by: str | None = None) -> DataFrame:
+    """One schema that covers every well-formed object in ``text``, or one for each value of the text column ``by``.
 
     Returns ``path`` (names joined by dots, ``[]`` for a list's elements), ``data_type`` and
     ``texts``, the number of rows with a value there. Whole and fractional numbers mix to
     ``double``. Any other mix, or nothing but nulls, is ``string`` and hides the paths beneath it.
     """
-    parts = "transform(steps, step -> coalesce(concat('.', step), '[]'))"
-    data_type = """
-        CASE WHEN size(kinds) = 1 THEN kinds[0]
-             WHEN kinds = array('bigint', 'double') THEN 'double'
-             ELSE 'string' END"""
+    kinds = _all_kinds()
+    data_type = F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double")
     paths = checkpointed(
-        _paths_by_shape(rows, text, by)
-        .select("*", *named(parts=parts))
-        .groupBy(*by, *named(path="substr(array_join(parts, ''), 2)"))
-        .agg(*named(kinds=_ALL_KINDS, texts="sum(IF(size(kinds) > 0, texts, 0))", parts="min(parts)"))
-        .select("*", *named(data_type=data_type))
-    )
-    above = "transform(parts, (part, depth) -> substr(array_join(slice(parts, 1, depth), ''), 2))"
-    hidden = (
-        paths.select(*by, "path", *named(above=f"explode(slice({above}, 2, size(parts)))"))
-        .join(paths.where("data_type = 'string'").select(*by, *named(above="path")), [*by, "above"])
-        .select(*by, "path")
+        _counts(rows, text, by)
+        .groupBy("group", _spelled(F.col("steps")).alias("path"))
+        .agg(
+            data_type.otherwise("string").alias("data_type"),
+            F.sum("texts").alias("texts"),
+            F.min("steps").alias("steps"),
+        )
     )
-    return paths.join(hidden, [*by, "path"], "left_anti").select(*by, "path", "data_type", "texts")
+    opaque = paths.where(F.col("data_type") == "string").select("group", F.col("path").alias("above"))
+    above = F.transform(F.slice("steps", 2, F.size("steps")), lambda _, depth: _spelled(F.slice("steps", 1, depth + 1)))
+    hidden = paths.withColumn("above", F.explode(above)).join(opaque, ["group", "above"], "left_semi")
+    shown = paths.join(hidden, ["group", "path"], "left_anti").drop("steps")
+    return shown.withColumnRenamed("group", by) if by else shown.drop("group")
 
 
 @dataclass
@@ -122,8 +121,10 @@ class Seen:
 
 def take_census(rows: DataFrame, text: str) -> Seen:
     """Everything found in the well-formed objects of ``text``. Only the paths are collected."""
-    paths = _paths_by_shape(rows, text, ()).groupBy("steps").agg(*named(kinds=_ALL_KINDS))
+    paths = _counts(rows, text).groupBy("steps").agg(_all_kinds()).take(MOST_PATHS + 1)
+    if len(paths) > MOST_PATHS:
+        raise ValueError(f"{text} holds more than {MOST_PATHS} different paths, too many to store as columns")
     root = Seen({"struct"})
-    for steps, kinds in paths.collect():
+    for steps, kinds in paths:
         root.at(steps).kinds.update(kinds)
     return root

@@ -9,10 +9,11 @@ checksum suffix.
 
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.sql import quoted
@@ -28,6 +29,19 @@ class Field(NamedTuple):
     path: str
 
 
+def nested_schema(fields: Iterable[Field]) -> str:
+    """The DDL of the nested columns that hold the fields."""
+    beneath: dict[str, list[Field]] = {}
+    for field in fields:
+        member, _, rest = field.path.partition(".")
+        beneath.setdefault(member, []).append(field._replace(path=rest))
+    types = {
+        member: f"struct<{nested_schema(inner)}>" if inner[0].path else inner[0].type
+        for member, inner in beneath.items()
+    }
+    return ", ".join(f"{quoted(member)} {type_name}" for member, type_name in types.items())
+
+
 def form_of(data_type: T.DataType) -> str:
     """The form of JSON value that a column holds, such as ``double`` or ``array_of_struct``."""
     if isinstance(data_type, T.ArrayType):
@@ -70,24 +84,18 @@ def _columns_at(schema: T.StructType, path: str) -> list[tuple[str, str]]:
     return [(".".join(names), form_of(data_type)) for names, data_type in found]
 
 
-def value_at(schema: T.StructType, path: str, type_name: str) -> str:
-    """The value at a path if it is of the given type, else null, also if the path is unknown."""
-    holders = [name for name, form in _columns_at(schema, path) if fits(form, type_name)]
-    values = [f"CAST({name} AS {type_name})" for name in holders or ["NULL"]]
-    return values[0] if len(values) == 1 else f"coalesce({', '.join(values)})"
+def _field_column(schema: T.StructType, field: Field) -> Column:
+    holders = [name for name, form in _columns_at(schema, field.path) if fits(form, field.type)]
+    return F.expr(f"CAST(coalesce({', '.join(holders) or 'NULL'}) AS {field.type}) AS {quoted(field.name)}")
 
 
-def length_at(schema: T.StructType, path: str) -> str:
-    """The length of the list at a path; null if there is no list."""
-    lists = [name for name, form in _columns_at(schema, path) if form.startswith(LIST_OF)]
-    lengths = [f"array_size({name})" for name in lists] or ["NULL"]
-    return f"CAST(coalesce({', '.join(lengths)}) AS BIGINT)"
+def field_columns(nested: DataFrame, fields: Iterable[Field]) -> list[Column]:
+    """The fields as flat columns. A value is null if it is of another type or its path is unknown."""
+    schema = nested.schema
+    return [_field_column(schema, field) for field in fields]
 
 
-def flatten(
-    nested: DataFrame, fields: Sequence[Field], before: Sequence[str] = (), after: Sequence[str] = ()
-) -> DataFrame:
-    """Project nested columns to flat ones, between the SQL expressions ``before`` and ``after``."""
-    schema = nested.schema
-    flat = [f"{value_at(schema, f.path, f.type)} AS {quoted(f.name)}" for f in fields]
-    return nested.selectExpr(*before, *flat, *after)
+def length_at(nested: DataFrame, path: str) -> Column:
+    """The length of the list at a path; null if there is no list."""
+    lengths = [F.array_size(name) for name, form in _columns_at(nested.schema, path) if form.startswith(LIST_OF)]
+    return F.coalesce(*lengths, F.lit(None)).cast("bigint")

@@ -5,25 +5,17 @@ then sorted into typed columns, which is several times dearer per value.
 """
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.json_text import STRICT, is_json_object, variant_is
-from skyledger.functions.sql import literal, named, quoted
+from skyledger.functions.sql import quoted
 from skyledger.operators.json_census import Seen, take_census
-from skyledger.operators.json_columns import (
-    LIST_OF,
-    Field,
-    column_names,
-    columns_of,
-    fits,
-    flatten,
-    form_of,
-)
+from skyledger.operators.json_columns import LIST_OF, Field, column_names, columns_of, fits, form_of, nested_schema
 
 # Among the kinds of a new member, the first in this order gets the member's plain name.
 _TYPES = {
@@ -37,12 +29,20 @@ _TYPES = {
 _FILLER = {"_empty": Seen({"boolean"})}
 
 
+class _Member(NamedTuple):
+    """A member of an object, what was seen in it, and the stored or new columns that take its values."""
+
+    name: str
+    seen: Seen
+    columns: list[T.StructField]
+
+
 class _Reading(NamedTuple):
-    """A type with the members' names, the same with column names, and SQL for what is stored."""
+    """The type to read a value as, that type with column names, and how to sort any VARIANTs within it."""
 
     as_sent: T.DataType
     renamed: T.DataType
-    columns: dict[str, str]
+    sort_variants: Callable[[Column], Column] | None = None
 
 
 def _forms(seen: Seen | None) -> list[str]:
@@ -60,97 +60,84 @@ def _new_type(form: str) -> T.DataType:
     return _TYPES[form or "struct"]
 
 
-def _assign_columns(
-    seen: Seen | None, stored: T.StructType, reserved: Collection[str] = ()
-) -> list[tuple[str, Seen, list[T.StructField]]]:
-    """Each member that has values, with the stored or new columns that take them."""
-    members = {name: node for name, node in (seen.members if seen else {}).items() if node.kinds}
+def _members(seen: Seen | None, stored: T.StructType, reserved: Collection[str] = ()) -> list[_Member]:
+    """The members of an object that have values, each with a column for every form of them."""
+    filled = {name: node for name, node in (seen.members if seen else {}).items() if node.kinds}
     free = [column for column in stored.fields if column.name not in reserved]
     taken = {name.lower() for name in (*stored.names, *reserved)}
-    assigned = []
-    for member, node in sorted((members or _FILLER).items()):
-        columns, forms = columns_of(member, free), _forms(node)
+    members = []
+    for name, node in sorted((filled or _FILLER).items()):
+        columns, forms = columns_of(name, free), _forms(node)
         for form in forms:
             if not any(fits(form, form_of(column.dataType)) for column in columns):
-                name = next(n for n in column_names(member, form) if n.lower() not in taken)
-                taken.add(name.lower())
-                columns.append(T.StructField(name, _new_type(form)))
-        used = [c for c in columns if any(fits(form, form_of(c.dataType)) for form in forms)]
-        assigned.append((member, node, used))
-    return assigned
-
+                new_name = next(option for option in column_names(name, form) if option.lower() not in taken)
+                taken.add(new_name.lower())
+                columns.append(T.StructField(new_name, _new_type(form)))
+        used = [column for column in columns if any(fits(form, form_of(column.dataType)) for form in forms)]
+        members.append(_Member(name, node, used))
+    return members
 
-def _struct_if(condition: str, columns: dict[str, str]) -> str:
-    pairs = ", ".join(f"{literal(name)}, {value}" for name, value in columns.items())
-    return f"IF({condition}, named_struct({pairs}), NULL)"
 
+def _variant_member(value: Column, name: str) -> Column:
+    if re.fullmatch("[A-Za-z0-9_]+", name):
+        return F.variant_get(value, f"$.{name}", "variant")
+    return F.try_element_at(value.try_cast("map<string, variant>"), F.lit(name))
 
-def _variant_member(value: str, member: str) -> str:
-    if re.fullmatch("[A-Za-z0-9_]+", member):
-        return f"variant_get({value}, '$.{member}')"
-    return f"try_element_at(try_cast({value} AS MAP<STRING, VARIANT>), {literal(member)})"
 
-
-def _from_variant(value: str, seen: Seen | None, stored: T.DataType, whole_too: bool = True) -> str:
-    """SQL for a VARIANT as the stored type, or null if it is of another kind."""
+def _from_variant(value: Column, seen: Seen | None, stored: T.DataType, whole_too: bool = True) -> Column:
+    """A VARIANT as the stored type, or null if it is of another kind."""
     if isinstance(stored, T.ArrayType):
-        element = _from_variant("item", seen and seen.element, stored.elementType)
-        return f"transform(try_cast({value} AS ARRAY<VARIANT>), item -> {element})"
+        items = value.try_cast("array<variant>")
+        return F.transform(items, lambda item: _from_variant(item, seen and seen.element, stored.elementType))
     if isinstance(stored, T.StructType):
         columns = {}
-        for member, node, targets in _assign_columns(seen, stored):
-            columns |= _split_variant(_variant_member(value, member), node, targets)
-        return _struct_if(variant_is(value, "struct"), columns)
+        for member in _members(seen, stored):
+            columns |= _split_variant(_variant_member(value, member.name), member)
+        return F.when(variant_is(value, "struct"), F.struct(*(column.alias(name) for name, column in columns.items())))
     form = form_of(stored)
     kinds = (form, "bigint") if form == "double" and whole_too else (form,)
-    return f"IF({variant_is(value, *kinds)}, try_cast({value} AS {stored.simpleString()}), NULL)"
+    return F.when(variant_is(value, *kinds), value.try_cast(stored.simpleString()))
 
 
-def _split_variant(value: str, seen: Seen, targets: Sequence[T.StructField]) -> dict[str, str]:
-    whole_too = all(form_of(target.dataType) != "bigint" for target in targets)
-    return {t.name: _from_variant(value, seen, t.dataType, whole_too) for t in targets}
+def _split_variant(value: Column, member: _Member) -> dict[str, Column]:
+    """A member's columns by name. Whole numbers go to a double only if no column is meant for them."""
+    whole_too = all(form_of(column.dataType) != "bigint" for column in member.columns)
+    return {column.name: _from_variant(value, member.seen, column.dataType, whole_too) for column in member.columns}
 
 
-def _read_members(
-    source: str, seen: Seen | None, stored: T.StructType, reserved: Collection[str] = ()
-) -> _Reading:
-    """How to read an object whose renamed value is the SQL expression ``source``."""
-    as_sent, renamed, columns = T.StructType(), T.StructType(), {}
-    for member, node, targets in _assign_columns(seen, stored, reserved):
-        value = f"{source}.{quoted(targets[0].name)}"
-        if len(targets) == 1:
-            reading = _read_value(value, node, targets[0].dataType, targets[0].name)
-        else:
-            reading = _Reading(T.VariantType(), T.VariantType(), _split_variant(value, node, targets))
-        as_sent.add(member, reading.as_sent)
-        renamed.add(targets[0].name, reading.renamed)
-        columns |= reading.columns
-    return _Reading(as_sent, renamed, columns)
+def _read_object(members: Sequence[_Member]) -> _Reading:
+    as_sent, renamed = T.StructType(), T.StructType()
+    mixed, nested = {}, {}
+    for member in members:
+        first, *others = member.columns
+        reading = _Reading(T.VariantType(), T.VariantType()) if others else _read_value(member.seen, first.dataType)
+        as_sent.add(member.name, reading.as_sent)
+        renamed.add(first.name, reading.renamed)
+        if others:
+            mixed[first.name] = member
+        elif reading.sort_variants:
+            nested[first.name] = reading.sort_variants
 
+    def sort_variants(read: Column) -> Column:
+        columns = {name: sort_within(read[name]) for name, sort_within in nested.items()}
+        for name, member in mixed.items():
+            columns |= _split_variant(read[name], member)
+        for name, column in columns.items():
+            read = read.withField(quoted(name), column)
+        return read
 
-def _read_value(source: str, seen: Seen | None, stored: T.DataType, name: str) -> _Reading:
-    """How to read a member whose values all fit the one column ``name``."""
-    if isinstance(stored, T.ArrayType):
-        as_sent, renamed, columns = _read_value("item", seen and seen.element, stored.elementType, name)
-        sql = source if columns[name] == "item" else f"transform({source}, item -> {columns[name]})"
-        return _Reading(T.ArrayType(as_sent), T.ArrayType(renamed), {name: sql})
-    if isinstance(stored, T.StructType):
-        as_sent, renamed, columns = _read_members(source, seen, stored)
-        as_read = all(sql == f"{source}.{quoted(column)}" for column, sql in columns.items())
-        sql = source if as_read else _struct_if(f"{source} IS NOT NULL", columns)
-        return _Reading(as_sent, renamed, {name: sql})
-    return _Reading(stored, stored, {name: source})
+    return _Reading(as_sent, renamed, sort_variants if mixed or nested else None)
 
 
-def _parse(rows: DataFrame, text: str, seen: Seen, stored: T.StructType) -> DataFrame:
-    checked = rows.select("*", *named(parsed=is_json_object(text)))
-    if not any(member.kinds for member in seen.members.values()):
-        return checked
-    as_sent, renamed, columns = _read_members("_object", seen, stored, checked.columns)
-    read = F.from_json(F.expr(f"IF(parsed, {text}, NULL)"), as_sent, STRICT)
-    return checked.withColumn("_object", read.cast(renamed)).selectExpr(
-        *map(quoted, checked.columns), *(f"{sql} AS {quoted(name)}" for name, sql in columns.items())
-    )
+def _read_value(seen: Seen | None, stored: T.DataType) -> _Reading:
+    """How to read a member whose values all fit one column of the stored type."""
+    if isinstance(stored, T.StructType):
+        return _read_object(_members(seen, stored))
+    if isinstance(stored, T.ArrayType):
+        as_sent, renamed, sort_item = _read_value(seen and seen.element, stored.elementType)
+        sort_items = sort_item and (lambda items: F.transform(items, sort_item))
+        return _Reading(T.ArrayType(as_sent), T.ArrayType(renamed), sort_items)
+    return _Reading(stored, stored)
 
 
 def parse_objects(rows: DataFrame, text: str, stored: T.StructType | None = None) -> DataFrame:
@@ -159,24 +146,30 @@ def parse_objects(rows: DataFrame, text: str, stored: T.StructType | None = None
     The new columns agree in type with ``stored``, the schema of the table they are bound for. A row
     whose text is not a well-formed object stays, with ``parsed`` false and nulls.
     """
-    return _parse(rows, text, take_census(rows, text), stored or T.StructType())
+    seen = take_census(rows, text)
+    checked = rows.withColumn("parsed", is_json_object(text))
+    if not any(member.kinds for member in seen.members.values()):
+        return checked
+    members = _members(seen, stored or T.StructType(), checked.columns)
+    as_sent, renamed, sort_variants = _read_object(members)
+    well_formed = F.when(F.col("parsed"), F.col(text))
+    objects = checked.withColumn("_object", F.from_json(well_formed, as_sent, STRICT).cast(renamed))
+    if sort_variants:
+        objects = objects.withColumn("_object", sort_variants(F.col("_object")))
+    return objects.select(*checked.columns, "_object.*")
 
 
-def extract_fields(
-    rows: DataFrame, text: str, fields: Sequence[Field], keep: Sequence[str] = ()
-) -> DataFrame:
+def extract_fields(rows: DataFrame, text: str, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns and the given fields of ``text``, in one pass and without a shuffle.
 
-    A value that is absent or not of its field's type is null and leaves the others intact.
+    A value that is absent or not of its field's type is null and leaves the others intact. The
+    reader sees to that for numbers but would turn anything into text, so text is read as VARIANT.
     """
-    expected = Seen({"struct"})
-    for field in fields:
-        steps = field.path.split(".")
-        for depth in range(1, len(steps)):
-            expected.at(steps[:depth]).kinds.add("struct")
-        # The reader nulls a misfit number by itself, but would turn anything into text. Expecting
-        # a second kind beside text has the value's kind checked.
-        kinds = {"string", "boolean"} if field.type == "string" else {field.type}
-        expected.at(steps).kinds.update(kinds)
-    parsed = _parse(rows.select(*keep, text), text, expected, T.StructType())
-    return flatten(parsed, fields, before=keep)
+    schema = nested_schema(field._replace(type="variant") if field.type == "string" else field for field in fields)
+
+    def flat(field: Field) -> Column:
+        value = F.col(f"_object.{field.path}")
+        return (_from_variant(value, None, T.StringType()) if field.type == "string" else value).alias(field.name)
+
+    read = F.from_json(F.when(is_json_object(text), F.col(text)), schema, STRICT)
+    return rows.withColumn("_object", read).select(*keep, *map(flat, fields))

@@ -2,10 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.sql import listed, named, quoted
+# The kinds of row in a change feed.
+INSERT = "insert"
+DELETE = "delete"
+PREIMAGE = "update_preimage"
+POSTIMAGE = "update_postimage"
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -15,14 +19,13 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     each task's best row per key before the shuffle, which defuses keys with very many copies.
     """
     others = [column for column in rows.columns if column not in (*keys, *version)]
-    order = ", ".join(f"{quoted(column)} DESC" for column in (*version, *others) or keys)
-    place = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order})"
-    return rows.select("*", *named(_place=place)).where("_place = 1").drop("_place")
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, (*version, *others) or keys))
+    return rows.withColumn("_place", F.row_number().over(newest_first)).where(F.col("_place") == 1).drop("_place")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, each with its ``row_count``."""
-    return rows.groupBy(*keys).agg(*named(row_count="count(*)")).where("row_count > 1")
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,23 +35,18 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     has three rows, and null keys never match. A left join and an anti join are used because
     adaptive execution can split a heavily repeated stored key in those, but not in a full join.
     """
-    columns = stored.columns
-    row = f"struct({listed(columns)})"
-    kept = (
-        stored.join(incoming.select(*keys, *named(_new=row)), list(keys), "left")
-        .select(*named(_row=f"coalesce(_new, {row})"))
+    row = F.struct(*stored.columns)
+    updated = (
+        stored.join(incoming.select(*keys, row.alias("_new")), list(keys), "left")
+        .select(F.coalesce("_new", row).alias("_row"))
         .select("_row.*")
     )
-    return kept.unionByName(incoming.join(stored.select(*keys).distinct(), list(keys), "left_anti"))
+    inserted = incoming.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+    return updated.unionByName(inserted)
 
 
 def upsert_unique(
-    stored: DataFrame,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    version: Sequence[str],
-    *,
-    keep_newer: bool = False,
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str], *, keep_newer: bool = False
 ) -> DataFrame:
     """Deduplicate and upsert in one shuffle, for a table that has one row per key.
 
@@ -57,46 +55,54 @@ def upsert_unique(
     """
     if keep_newer:
         return newest_per_key(stored.unionByName(incoming), keys, version)
-    both = stored.selectExpr("*", "false AS _incoming").unionByName(
-        incoming.selectExpr("*", "true AS _incoming")
-    )
+    both = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
     return newest_per_key(both, keys, ["_incoming", *version]).drop("_incoming")
 
 
-def _match_groups(rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
-    same = " AND ".join(f"r.{quoted(key)} <=> g.{quoted(key)}" for key in groups.columns)
-    return rows.alias("r").join(groups.alias("g"), F.expr(same), how)
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    same = [F.col(f"rows.{key}").eqNullSafe(F.col(f"groups.{key}")) for key in keys]
+    return rows.alias("rows").join(groups.alias("groups"), same, how)
 
 
 def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows that equal a row of ``groups`` in all its columns; null matches null."""
-    return _match_groups(rows, groups, "left_semi")
+    return _join_groups(rows, groups, groups.columns, "left_semi")
+
+
+def mark_groups(rows: DataFrame, groups: DataFrame, flag: str) -> DataFrame:
+    """Add a column that says whether a row is in one of the distinct ``groups``."""
+    joined = _join_groups(rows, groups.withColumn(flag, F.lit(True)), groups.columns, "left")
+    return joined.select("rows.*", F.col(flag).isNotNull().alias(flag))
 
 
 def replace_groups(stored: DataFrame, groups: DataFrame, incoming: DataFrame) -> DataFrame:
     """Swap the stored rows of the given groups for ``incoming``. A group may end up empty."""
-    return _match_groups(stored, groups, "left_anti").unionByName(incoming)
+    return _join_groups(stored, groups, groups.columns, "left_anti").unionByName(incoming)
+
+
+def is_new_image() -> Column:
+    """Whether a row of a change feed shows the state after the change."""
+    return F.col("change_type").isin(INSERT, POSTIMAGE)
 
 
 def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What turns one state of a keyed table into another, as rows with a ``change_type``.
+    """What turns one state of a table with unique keys into another, as rows with a ``change_type``.
 
-    A key gives an ``insert``, a ``delete``, or an ``update_preimage`` and an ``update_postimage``.
-    Unchanged keys give nothing; null equals null.
+    A key gives an insert, a delete, or the images before and after an update. Unchanged keys give
+    nothing; null equals null.
     """
-    values = f"struct({listed(column for column in after.columns if column not in keys)})"
-    old = before.select(*keys, *named(_old=values))
-    new = after.select(*keys, *named(_new=values))
-    change_types = """
-        CASE WHEN _old IS NULL THEN array('insert')
-             WHEN _new IS NULL THEN array('delete')
-             ELSE array('update_preimage', 'update_postimage') END"""
-    image = "IF(change_type IN ('insert', 'update_postimage'), _new, _old)"
+    values = F.struct(*(column for column in after.columns if column not in keys))
+    old, new = F.col("_old"), F.col("_new")
+    change_types = (
+        F.when(old.isNull(), F.lit([INSERT]))
+        .when(new.isNull(), F.lit([DELETE]))
+        .when(old != new, F.lit([PREIMAGE, POSTIMAGE]))
+    )
     return (
-        old.join(new, list(keys), "full")
-        .where("NOT (_old <=> _new)")
-        .select("*", *named(change_type=f"explode({change_types})"))
-        .select("change_type", *keys, *named(_image=image))
+        before.select(*keys, values.alias("_old"))
+        .join(after.select(*keys, values.alias("_new")), list(keys), "full")
+        .withColumn("change_type", F.explode(change_types))
+        .withColumn("_image", F.when(is_new_image(), new).otherwise(old))
         .select("change_type", *keys, "_image.*")
-        .selectExpr("change_type", *map(quoted, after.columns))
+        .select("change_type", *after.columns)
     )

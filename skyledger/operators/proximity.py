@@ -1,76 +1,97 @@
 """Which points on the globe lie within a distance of each other, without listing all such pairs.
 
 Points become vectors in space, so the date line and the poles need no special care, and points at
-the same coordinates become one *site*. Sites are binned into cubes. Two cubes are judged as wholes
+the same coordinates become one *site*. Sites are binned into cubes. Two cubes are compared as wholes
 by the boxes around their sites: all pairs near, none near, or undecided. An undecided pair of cubes
-is compared site by site only if it holds few sites; otherwise both are halved and judged again. The
-answer is exact, and a crowded spot costs a few box comparisons instead of the square of its size.
+is compared site by site only if it holds few sites; otherwise both are halved and compared again.
+The answer is exact, and a crowded spot costs a few box comparisons instead of the square of its size.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import count
+from operator import add
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from skyledger.functions.sql import named
 from skyledger.session import checkpointed
 
 EARTH_RADIUS_KM = 6371.0
 FEW_PAIRS = 256
 
-_AXES = "xyz"
+_AXES = ("x", "y", "z")
+_SIDES = ("a", "b")
+# The largest cubes find each other on a coarser grid, whose cells are this many radii wide.
+_CELL_RADII = 4
 
+# The verdicts on two cubes that may have sites near each other.
+_ALL_NEAR = "all near"
+_COMPARE_SITES = "compare sites"
+_HALVE = "halve"
 
-def _cube(depth: int) -> str:
+
+def _cube(depth: int) -> Column:
     """A site's cube. At depth 0 its side is half the radius, so all its sites are near each other."""
-    corner = ", ".join(f"floor({axis} * {2 ** (depth + 1)}D)" for axis in _AXES)
-    return f"concat_ws(':', step, {depth}, {corner})"
+    corner = (F.floor(F.col(axis) * 2.0 ** (depth + 1)) for axis in _AXES)
+    return F.concat_ws(":", "step", F.lit(depth), *corner)
+
 
+def _within_radius(offsets: Iterable[Column]) -> Column:
+    return reduce(add, (offset**2 for offset in offsets)) <= 1
 
-def place(points: DataFrame, radius_km: float, step: str = "0") -> DataFrame:
+
+def place(points: DataFrame, radius_km: float, step: Column | int = 0) -> DataFrame:
     """Add to each row with a ``latitude`` and ``longitude`` its ``site`` and its largest ``cube``.
 
     ``step`` is an optional whole number such as a day: rows are near only if theirs differ by at
     most 1. The added ``x``, ``y`` and ``z`` are scaled so that the radius is a straight line of 1.
     """
     scale = 1 / (2 * math.sin(radius_km / (2 * EARTH_RADIUS_KM)))
-    return points.select(
-        "*",
-        *named(
-            step=step,
-            site=f"concat_ws(',', {step}, latitude + 0D, longitude + 0D)",
-            x=f"{scale}D * cos(radians(latitude)) * cos(radians(longitude))",
-            y=f"{scale}D * cos(radians(latitude)) * sin(radians(longitude))",
-            z=f"{scale}D * sin(radians(latitude))",
-        ),
-    ).select("*", *named(cube=_cube(0)))
+    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    in_space = {
+        "step": F.lit(step),
+        "x": F.cos(latitude) * F.cos(longitude) * scale,
+        "y": F.cos(latitude) * F.sin(longitude) * scale,
+        "z": F.sin(latitude) * scale,
+    }
+    site = F.concat_ws(",", "step", "latitude", "longitude")
+    return points.withColumns(in_space).withColumns({"site": site, "cube": _cube(0)})
 
 
 def _boxes(sites: DataFrame, *keep: str) -> DataFrame:
-    bounds = ", ".join(f"min({axis}) AS {axis}0, max({axis}) AS {axis}1" for axis in _AXES)
-    return sites.groupBy("cube", *keep).agg(*named(box=f"struct(cube, count(*) AS sites, {bounds})"))
+    """Each cube's ``box``: its number of sites and their least and greatest coordinates."""
+    lows = (F.min(axis).alias(f"{axis}_low") for axis in _AXES)
+    highs = (F.max(axis).alias(f"{axis}_high") for axis in _AXES)
+    return sites.groupBy("cube", *keep).agg(F.struct("cube", F.count("*").alias("sites"), *lows, *highs).alias("box"))
 
 
 def _adjacent_boxes(sites: DataFrame) -> DataFrame:
     """Pair each largest cube with the bounded number of others that its box could reach."""
     boxes = _boxes(sites, "step")
-    reaching = boxes.selectExpr("box AS a", "explode(sequence(step, step + 1)) AS step")
+    reaching = boxes.select(F.col("box").alias("a"), F.explode(F.sequence("step", F.col("step") + 1)).alias("step"))
     for axis in _AXES:
-        reach = f"sequence(floor((a.{axis}0 - 1) / 4), floor((a.{axis}1 + 1) / 4))"
-        reaching = reaching.selectExpr("*", f"explode({reach}) AS {axis}")
-    reached = boxes.selectExpr("box AS b", "step", *(f"floor(box.{axis}0 / 4) AS {axis}" for axis in _AXES))
-    return reaching.join(reached, ["step", *_AXES]).selectExpr("a.cube AS top_a", "b.cube AS top_b", "a", "b")
-
-
-def _judge(candidates: DataFrame, few: int) -> DataFrame:
-    nearest = " + ".join(f"pow(greatest(a.{x}0 - b.{x}1, b.{x}0 - a.{x}1, 0), 2)" for x in _AXES)
-    farthest = " + ".join(f"pow(greatest(a.{x}1 - b.{x}0, b.{x}1 - a.{x}0), 2)" for x in _AXES)
-    verdict = f"CASE WHEN {farthest} <= 1 THEN 'all' WHEN a.sites * 1D * b.sites <= {few} THEN 'few' ELSE 'halve' END"
-    return candidates.where(f"{nearest} <= 1").select(
-        "top_a", "top_b", *named(cube_a="a.cube", cube_b="b.cube", verdict=verdict)
+        low, high = F.col(f"a.{axis}_low") - 1, F.col(f"a.{axis}_high") + 1
+        cells = F.sequence(F.floor(low / _CELL_RADII), F.floor(high / _CELL_RADII))
+        reaching = reaching.withColumn(axis, F.explode(cells))
+    home = (F.floor(F.col(f"box.{axis}_low") / _CELL_RADII).alias(axis) for axis in _AXES)
+    pairs = reaching.join(boxes.select(F.col("box").alias("b"), "step", *home), ["step", *_AXES])
+    return pairs.select(F.col("a.cube").alias("top_a"), F.col("b.cube").alias("top_b"), *_SIDES)
+
+
+def _verdict(few: int) -> Column:
+    """What to do about the boxes ``a`` and ``b``; null if none of their sites can be near."""
+    gaps = [
+        (F.col(f"a.{axis}_low") - F.col(f"b.{axis}_high"), F.col(f"b.{axis}_low") - F.col(f"a.{axis}_high"))
+        for axis in _AXES
+    ]
+    return (
+        F.when(~_within_radius(F.greatest(*gap, F.lit(0)) for gap in gaps), None)
+        .when(_within_radius(F.least(*gap) for gap in gaps), _ALL_NEAR)
+        .when(F.col("a.sites") <= few / F.col("b.sites"), _COMPARE_SITES)
+        .otherwise(_HALVE)
     )
 
 
@@ -80,36 +101,40 @@ class _Level(NamedTuple):
     sites: DataFrame
     verdicts: DataFrame
 
-    def whole_pairs(self) -> DataFrame:
-        return self.verdicts.where("verdict = 'all'")
+    def cube_pairs(self, verdict: str) -> DataFrame:
+        return self.verdicts.where(F.col("verdict") == verdict)
 
     def site_pairs(self) -> DataFrame:
-        pairs = self.verdicts.where("verdict = 'few'")
-        for side in "ab":
-            sites = self.sites.selectExpr(f"cube AS cube_{side}", f"struct(site, x, y, z) AS {side}")
-            pairs = pairs.join(sites, f"cube_{side}")
-        return pairs.where(" + ".join(f"pow(a.{axis} - b.{axis}, 2)" for axis in _AXES) + " <= 1")
+        pairs = self.cube_pairs(_COMPARE_SITES)
+        sites = self.sites.select("cube", F.struct("site", *_AXES))
+        for side in _SIDES:
+            pairs = pairs.join(sites.toDF(f"cube_{side}", side), f"cube_{side}")
+        return pairs.where(_within_radius(F.col(f"a.{axis}") - F.col(f"b.{axis}") for axis in _AXES))
 
 
 def _descend(placed: DataFrame, few: int, any_link_will_do: bool) -> Iterator[_Level]:
+    """Compare ever smaller cubes until every pair is decided.
+
+    With ``any_link_will_do``, work on two largest cubes ends as soon as something links them.
+    """
+    outcome = (F.col("a.cube").alias("cube_a"), F.col("b.cube").alias("cube_b"), _verdict(few).alias("verdict"))
     sites = checkpointed(placed.select("site", "step", "cube", *_AXES).distinct())
     candidates = _adjacent_boxes(sites)
     for depth in count(1):
-        level = _Level(sites, checkpointed(_judge(candidates, few)))
+        level = _Level(sites, checkpointed(candidates.select("top_a", "top_b", *outcome).dropna(subset="verdict")))
         yield level
-        undecided = level.verdicts.where("verdict = 'halve'")
-        if undecided.isEmpty():
+        candidates = level.cube_pairs(_HALVE)
+        if candidates.isEmpty():
             return
         if any_link_will_do:
-            undecided = undecided.join(level.whole_pairs(), ["top_a", "top_b"], "left_anti")
-        crowded = undecided.selectExpr("explode(array(cube_a, cube_b)) AS cube").distinct()
+            candidates = candidates.join(level.cube_pairs(_ALL_NEAR), ["top_a", "top_b"], "left_anti")
+        crowded = candidates.select(F.explode(F.array("cube_a", "cube_b")).alias("cube")).distinct()
         sites = checkpointed(
-            sites.join(crowded, "cube", "left_semi").select("site", "step", *_AXES, *named(parent="cube", cube=_cube(depth)))
+            sites.join(crowded, "cube", "left_semi").withColumns({"parent": F.col("cube"), "cube": _cube(depth)})
         )
-        halves = _boxes(sites, "parent")
-        candidates = undecided
-        for side in "ab":
-            candidates = candidates.join(halves.selectExpr(f"parent AS cube_{side}", f"box AS {side}"), f"cube_{side}")
+        halves = _boxes(sites, "parent").select("parent", "box")
+        for side in _SIDES:
+            candidates = candidates.join(halves.toDF(f"cube_{side}", side), f"cube_{side}")
 
 
 def linked_cubes(placed: DataFrame, few: int = FEW_PAIRS) -> DataFrame:
@@ -118,11 +143,11 @@ def linked_cubes(placed: DataFrame, few: int = FEW_PAIRS) -> DataFrame:
     Chains of near points connect exactly the points whose cubes these links connect.
     """
     links = [
-        pairs.selectExpr("top_a AS a", "top_b AS b")
+        pairs.select("top_a", "top_b")
         for level in _descend(placed, few, any_link_will_do=True)
-        for pairs in (level.whole_pairs(), level.site_pairs())
+        for pairs in (level.cube_pairs(_ALL_NEAR), level.site_pairs())
     ]
-    return reduce(DataFrame.union, links).where("a <> b")
+    return reduce(DataFrame.union, links).toDF(*_SIDES).where(F.col("a") != F.col("b"))
 
 
 class Neighbourhoods(NamedTuple):
@@ -137,25 +162,25 @@ class Neighbourhoods(NamedTuple):
 
 
 def neighbourhoods(placed: DataFrame, few: int = FEW_PAIRS) -> Neighbourhoods:
-    """Describe every site's neighbourhood by groups, so that sums over it can be made from sums over groups."""
-    pairs, members = [], []
-    for depth, level in enumerate(_descend(placed, few, any_link_will_do=False)):
-        of_cubes = level.whole_pairs().selectExpr("cube_a AS group", "cube_b AS other")
-        of_sites = level.site_pairs().selectExpr("a.site AS group", "b.site AS other")
-        pairs += [of_cubes, of_sites]
-        members.append(level.sites.selectExpr("site", "cube AS group", f"{depth}D AS depth"))
-        if depth == 0:
-            members.append(level.sites.selectExpr("site", "site AS group", "DOUBLE('inf') AS depth"))
-    pairs = checkpointed(reduce(DataFrame.union, pairs))
-    paired = pairs.select("group").distinct()
+    """Describe every site's neighbourhood by groups, so that sums over it can be made from sums over groups.
+
+    A group is a cube of any depth or a single site.
+    """
+    levels = list(_descend(placed, few, any_link_will_do=False))
+    near, groups = [], [levels[0].sites.select("site", F.col("site").alias("group"), F.lit(len(levels)).alias("depth"))]
+    for depth, level in enumerate(levels):
+        near += [level.cube_pairs(_ALL_NEAR).select("cube_a", "cube_b"), level.site_pairs().select("a.site", "b.site")]
+        groups.append(level.sites.select("site", "cube", F.lit(depth)))
+    pairs = checkpointed(reduce(DataFrame.union, near).toDF("group", "other"))
     # Groups nest, so the smallest group of a site settles all its others.
     members = checkpointed(
-        reduce(DataFrame.union, members)
-        .join(paired, "group", "left_semi")
-        .select("site", "group", *named(zone="max_by(group, depth) OVER (PARTITION BY site)"))
+        reduce(DataFrame.union, groups)
+        .join(pairs.select("group").distinct(), "group", "left_semi")
+        .select("site", "group", F.max_by("group", "depth").over(Window.partitionBy("site")).alias("zone"))
     )
+    covers = members.select("zone", "group").distinct().join(pairs, "group")
     return Neighbourhoods(
-        zones=members.where("group = zone").select("site", "zone"),
-        covers=members.select("zone", "group").distinct().join(pairs, "group").selectExpr("zone", "other AS group"),
+        zones=members.where(F.col("group") == F.col("zone")).select("site", "zone"),
+        covers=covers.select("zone", F.col("other").alias("group")),
         members=members.select("site", "group"),
     )

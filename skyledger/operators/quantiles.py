@@ -2,38 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.sql import named
 from skyledger.operators.series import with_running_total
 from skyledger.session import checkpointed
 
 _VALUES_PER_BLOCK = 1 << 16
 
 
-def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: str, **counts: str) -> DataFrame:
+def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: str, *counts: Column) -> DataFrame:
     """One row per key and distinct value, with its ``frequency`` and any further aggregates.
 
     ``running_total`` is the rank of the value's last copy and ``grand_total`` the size of the
     group. Group the result by the keys and pick values with ``value_at_rank``. Unlike Spark's exact
     percentile, no task holds all the values of a group.
     """
-    histogram = rows.groupBy(*keys, value).agg(*named(frequency="count(*)", **counts))
-    return with_running_total(checkpointed(histogram), keys, value, "frequency", _VALUES_PER_BLOCK)
+    histogram = checkpointed(rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"), *counts))
+    return with_running_total(histogram, keys, value, F.col("frequency"), _VALUES_PER_BLOCK)
 
 
-def value_at_rank(value: str, rank: str) -> str:
-    """An aggregate over a ranked histogram: the value at a rank, counted from 1."""
-    return f"min(IF(running_total >= {rank}, {value}, NULL))"
+def value_at_rank(value: str, rank: Column) -> Column:
+    """An aggregate over a ranked histogram: the value at a rank, counted from 1 and rounded up."""
+    return F.min(F.when(F.col("running_total") >= rank, F.col(value)))
 
 
-def percentile(value: str, percent: int) -> str:
+def percentile(value: str, percent: int) -> Column:
     """The smallest value that at least this percentage of the group does not exceed."""
-    return value_at_rank(value, f"(grand_total * {percent} + 99) DIV 100")
+    return value_at_rank(value, F.col("grand_total") * percent / 100)
 
 
-def median(value: str) -> str:
+def median(value: str) -> Column:
     """The middle value, or the mean of the middle two."""
-    lower = value_at_rank(value, "(grand_total + 1) DIV 2")
-    upper = value_at_rank(value, "grand_total DIV 2 + 1")
-    return f"({lower} / 2 + {upper} / 2)"
+    half = F.col("grand_total") / 2
+    return value_at_rank(value, half) / 2 + value_at_rank(value, half + 0.5) / 2

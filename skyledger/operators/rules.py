@@ -1,13 +1,15 @@
 """Row validation by named rules.
 
-A rule is any SQL predicate. A row keeps it only if the predicate is true: null breaks it.
+A rule is any SQL predicate, so a rule set can live in a configuration file. A row keeps a rule only
+if the predicate is true: null breaks it.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.sql import literal, named, quoted
+from skyledger.functions.sql import literal, quoted
 
 Rules = Mapping[str, str]
 
@@ -43,28 +45,27 @@ def or_null(column: str, rule: str) -> str:
     return f"{quoted(column)} IS NULL OR ({rule})"
 
 
-def _all_of(rules: Rules) -> str:
-    return " AND ".join(f"({rule})" for rule in rules.values()) or "true"
+def _keeps_all(rules: Rules) -> Column:
+    return F.expr(" AND ".join(f"({rule})" for rule in rules.values()) or "true")
 
 
-def breaks_any(rules: Rules) -> str:
-    """A predicate, never null, that is true for rows that break at least one rule."""
-    return f"(({_all_of(rules)}) IS NOT TRUE)"
+def breaks_any(rules: Rules) -> Column:
+    """Whether a row breaks at least one rule; never null."""
+    return ~_keeps_all(rules).eqNullSafe(True)
 
 
-def broken_names(rules: Rules) -> str:
+def broken_names(rules: Rules) -> Column:
     """The names of the rules a row breaks, sorted and joined by commas; empty for a valid row."""
     if any(not name or "," in name for name in rules):
         raise ValueError("a rule's name must not be empty or contain a comma")
-    names = [f"IF({rules[name]}, NULL, {literal(name)})" for name in sorted(rules)]
-    return f"concat_ws({', '.join([literal(','), *names])})"
+    return F.concat_ws(",", *(F.expr(f"IF({rules[name]}, NULL, {literal(name)})") for name in sorted(rules)))
 
 
 def accepted(rows: DataFrame, rules: Rules) -> DataFrame:
     """The rows that keep every rule. The bare conjunction reaches the Parquet scan as filters."""
-    return rows.where(_all_of(rules))
+    return rows.where(_keeps_all(rules))
 
 
 def rejected(rows: DataFrame, rules: Rules) -> DataFrame:
     """Exactly the rows that ``accepted`` leaves out, each with its ``failed_rules``."""
-    return rows.where(breaks_any(rules)).select("*", *named(failed_rules=broken_names(rules)))
+    return rows.where(breaks_any(rules)).withColumn("failed_rules", broken_names(rules))

@@ -1,27 +1,32 @@
 """Ordered work on keyed series, without ever sorting a whole key in one task.
 
 A series has one row per key and position, where the position is a whole number such as an epoch.
-Every operator here cuts it into blocks of ``BLOCK`` positions, which bounds the rows of a window
-however busy one key is, and then mends the seams from one or two rows per block.
+The operators here cut it into blocks of ``BLOCK`` positions, which bounds the rows of a window
+however busy one key is, and then mend the seams between blocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, period
-from skyledger.functions.sql import listed, named
 
 BLOCK = 7 * DAY
 
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+# Gives the value that a column had in the row before.
+Before = Callable[[Column | str], Column]
+
+
+def _so_far(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def with_window(
     rows: DataFrame,
     keys: Sequence[str],
     position: str,
-    columns: dict[str, str],
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
     *,
     behind: int = 0,
     ahead: int = 0,
@@ -29,16 +34,15 @@ def with_window(
 ) -> DataFrame:
     """Add window columns that need to see only ``behind`` and ``ahead`` positions from a row.
 
-    In each expression ``{series}`` stands for the PARTITION BY clause. Rows near a seam are lent to
-    the block beside it, so one shuffle does it. Rows further away may or may not be visible.
+    ``columns`` gets the window, ordered by position. Rows near a seam are lent to the block beside
+    it, so one shuffle does it. Rows further away may or may not be visible.
     """
-    blocks = f"sequence({period(f'{position} - {ahead}', block)}, {period(f'{position} + {behind}', block)})"
-    series = f"PARTITION BY {listed(keys)}, _block"
-    windows = {name: sql.replace("{series}", series) for name, sql in columns.items()}
+    at = F.col(position)
+    in_block = Window.partitionBy(*keys, "_block").orderBy(position)
     return (
-        rows.select("*", *named(_block=f"explode({blocks})"))
-        .select("*", *named(**windows))
-        .where(f"_block = {period(position, block)}")
+        rows.withColumn("_block", F.explode(F.sequence(period(at - ahead, block), period(at + behind, block))))
+        .withColumns(dict(columns(in_block)))
+        .where(F.col("_block") == period(at, block))
         .drop("_block")
     )
 
@@ -51,67 +55,66 @@ def with_next(
     The first row of each block is lent to the key's block before it.
     """
     columns = (position, *values)
-    blocked = rows.select("*", *named(_block=period(position, block)))
+    own_block = period(F.col(position), block)
+    blocked = rows.withColumn("_block", own_block)
     lent = (
         blocked.groupBy(*keys, "_block")
-        .agg(*named(**{column: f"min_by({column}, {position})" for column in columns}))
-        .select(*keys, *columns, *named(_block=f"lag(_block) OVER (PARTITION BY {listed(keys)} ORDER BY _block)"))
-        .where("_block IS NOT NULL")
+        .agg(*(F.min_by(column, position).alias(column) for column in columns))
+        .withColumn("_block", F.lag("_block").over(Window.partitionBy(*keys).orderBy("_block")))
+        .dropna(subset="_block")
     )
-    in_block = f"OVER (PARTITION BY {listed(keys)}, _block ORDER BY {position})"
+    in_block = Window.partitionBy(*keys, "_block").orderBy(position)
     return (
         blocked.unionByName(lent, allowMissingColumns=True)
-        .select("*", *named(**{f"next_{column}": f"lead({column}) {in_block}" for column in columns}))
-        .where(f"_block = {period(position, block)}")
+        .withColumns({f"next_{column}": F.lead(column).over(in_block) for column in columns})
+        .where(F.col("_block") == own_block)
         .drop("_block")
     )
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], position: str, weight: str, block: int = BLOCK
+    rows: DataFrame, keys: Sequence[str], position: str, weight: Column, block: int = BLOCK
 ) -> DataFrame:
     """Add ``running_total``, the weight up to and including a row, and the key's ``grand_total``.
 
     Each block is opened by an extra row that carries the weight of the key's earlier blocks.
     """
-    key = f"PARTITION BY {listed(keys)}"
-    blocked = rows.select("*", *named(_block=period(position, block), _weight=weight))
+    blocked = rows.withColumns({"_block": period(F.col(position), block), "_weight": weight})
+    whole_key = Window.partitionBy(*keys)
     openings = (
         blocked.groupBy(*keys, "_block")
-        .agg(*named(_sum="sum(_weight)"))
+        .agg(F.sum("_weight").alias("_sum"))
         .select(
             *keys,
             "_block",
-            *named(
-                _weight=f"sum(_sum) OVER ({key} ORDER BY _block {_SO_FAR}) - _sum",
-                _total=f"sum(_sum) OVER ({key})",
-            ),
+            (F.sum("_sum").over(_so_far(whole_key.orderBy("_block"))) - F.col("_sum")).alias("_weight"),
+            F.sum("_sum").over(whole_key).alias("_total"),
         )
     )
-    in_block = f"OVER ({key}, _block ORDER BY {position} NULLS FIRST {_SO_FAR})"
+    in_block = _so_far(Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first(position)))
     return (
         blocked.unionByName(openings, allowMissingColumns=True)
-        .select("*", *named(running_total=f"sum(_weight) {in_block}", grand_total=f"max(_total) {in_block}"))
-        .where("_total IS NULL")
+        .withColumns({"running_total": F.sum("_weight").over(in_block), "grand_total": F.max("_total").over(in_block)})
+        .where(F.isnull("_total"))
         .drop("_block", "_weight", "_total")
     )
 
 
 def merge_stretches(
-    rows: DataFrame, keys: Sequence[str], position: str, continues: str, **aggregates: str
+    rows: DataFrame, keys: Sequence[str], position: str, continues: Callable[[Before], Column], *aggregates: Column
 ) -> DataFrame:
     """Aggregate each stretch of rows in which every row ``continues`` the one before.
 
-    In that predicate ``{before}`` stands for the OVER clause of a ``lag``. Each key is sorted in
-    one task, so this is for series that are short by construction, such as one row per day.
+    Each key is sorted in one task, so this is for series that are short by construction, such as
+    one block or one row per day.
     """
-    series = f"PARTITION BY {listed(keys)} ORDER BY {position}"
-    opens = f"IF({continues.replace('{before}', f'OVER ({series})')}, 0, 1)"
+    in_order = Window.partitionBy(*keys).orderBy(position)
+    opens = F.when(continues(lambda column: F.lag(column).over(in_order)), 0).otherwise(1)
     return (
-        rows.select("*", *named(_opens=opens))
-        .select("*", *named(_stretch=f"sum(_opens) OVER ({series} {_SO_FAR})"))
+        rows.withColumn("_opens", opens)
+        .withColumn("_stretch", F.sum("_opens").over(_so_far(in_order)))
         .groupBy(*keys, "_stretch")
-        .agg(*named(**aggregates))
+        .agg(*aggregates)
         .drop("_stretch")
     )
 
@@ -124,30 +127,33 @@ def equal_runs(
     Returns the keys, the values, ``run_start``, ``run_end`` and ``run_rows``. Only the first and
     last run of a block can go on in another block, so only those take part in the second pass.
     """
-    same = " AND ".join(f"{value} <=> lag({value}) {{before}}" for value in values)
-    carried = {value: f"first({value})" for value in values}
-    in_block = f"OVER (PARTITION BY {listed(keys)}, _block ORDER BY run_start)"
+    carried = [F.first(value).alias(value) for value in values]
+
+    def unchanged(before: Before) -> Column:
+        return F.struct(*values) == before(F.struct(*values))
+
+    in_block = Window.partitionBy(*keys, "_block").orderBy("run_start")
     pieces = merge_stretches(
-        rows.select(*keys, position, *values, *named(_block=period(position, block))),
+        rows.select(*keys, position, *values, period(F.col(position), block).alias("_block")),
         [*keys, "_block"],
         position,
-        same,
-        **carried,
-        run_start=f"min({position})",
-        run_end=f"max({position})",
-        run_rows="count(*)",
-    ).select(
-        "*",
-        *named(_first=f"lag(run_start) {in_block} IS NULL", _last=f"lead(run_start) {in_block} IS NULL"),
+        unchanged,
+        *carried,
+        F.min(position).alias("run_start"),
+        F.max(position).alias("run_end"),
+        F.count("*").alias("run_rows"),
+    ).withColumns(
+        {"_first": F.lag("run_start").over(in_block).isNull(), "_last": F.lead("run_start").over(in_block).isNull()}
     )
+    at_seam = F.col("_first") | F.col("_last")
     mended = merge_stretches(
-        pieces.where("_first OR _last"),
+        pieces.where(at_seam),
         keys,
         "run_start",
-        f"_first AND {same}",
-        **carried,
-        run_start="min(run_start)",
-        run_end="max(run_end)",
-        run_rows="sum(run_rows)",
+        lambda before: F.col("_first") & unchanged(before),
+        *carried,
+        F.min("run_start").alias("run_start"),
+        F.max("run_end").alias("run_end"),
+        F.sum("run_rows").alias("run_rows"),
     )
-    return pieces.where("NOT (_first OR _last)").select(*mended.columns).unionByName(mended)
+    return pieces.where(~at_seam).drop("_block", "_first", "_last").unionByName(mended)

@@ -4,21 +4,46 @@ A measure is split into totals (sums, counts and extremes) and a formula over th
 both at once. Streams store the totals and add to them, so rounding never builds up.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions import exact
-from skyledger.functions.sql import named
+from skyledger.functions.exact import BILLION, sum_billionths, two_places
 
+# For each kind of total, the aggregate over rows and the aggregate that merges such totals.
+_AGGREGATES = {
+    "count": (F.count, F.sum),
+    "sum": (sum_billionths, F.sum),
+    "max": (F.max, F.max),
+    "min": (F.min, F.min),
+}
 
-@dataclass(frozen=True)
-class Measure:
-    """``totals`` maps a column name to an aggregate function and its argument."""
 
-    totals: Mapping[str, tuple[str, str]]
-    formula: str
+class Total(NamedTuple):
+    """The count, sum, maximum or minimum of a column."""
+
+    kind: str
+    column: str
+
+    @property
+    def name(self) -> str:
+        """The name under which the total is stored."""
+        return "_rows" if self.column == "*" else f"_{self.kind}_{self.column}"
+
+    def of_rows(self) -> Column:
+        return _AGGREGATES[self.kind][0](self.column)
+
+    def of_totals(self) -> Column:
+        return _AGGREGATES[self.kind][1](self.name)
+
+
+class Measure(NamedTuple):
+    """Some totals, and the formula that takes their columns in that order."""
+
+    totals: tuple[Total, ...]
+    formula: Callable[..., Column] = lambda value: value
 
 
 Measures = Mapping[str, Measure]
@@ -26,65 +51,46 @@ Measures = Mapping[str, Measure]
 
 def row_count() -> Measure:
     """The number of rows."""
-    return Measure({"_rows": ("count", "*")}, "_rows")
+    return Measure((Total("count", "*"),))
 
 
 def total(column: str, *, rounded: bool = False) -> Measure:
     """The decimal sum, optionally to two places."""
-    name = f"_sum_{column}"
-    formula = exact.rounded(name) if rounded else exact.unscaled(name)
-    return Measure({name: ("sum", exact.billionths(column))}, formula)
+    return Measure((Total("sum", column),), two_places if rounded else lambda amount: amount / BILLION)
 
 
 def mean(column: str, *, rounded: bool = False) -> Measure:
     """The decimal mean of the non-null values, optionally to two places."""
-    amount, count = f"_sum_{column}", f"_count_{column}"
-    formula = exact.rounded(amount, count) if rounded else exact.unscaled(f"{amount} / {count}")
-    return Measure({**total(column).totals, count: ("count", column)}, formula)
+    totals = (Total("sum", column), Total("count", column))
+    return Measure(totals, two_places if rounded else lambda amount, count: amount / count / BILLION)
 
 
 def highest(column: str, *, rounded: bool = False) -> Measure:
     """The greatest value, optionally to two places."""
-    name = f"_max_{column}"
-    formula = exact.rounded(exact.billionths(name)) if rounded else name
-    return Measure({name: ("max", column)}, formula)
+    return Measure((Total("max", column),), lambda value: F.round(value, 2) if rounded else value)
 
 
 def lowest(column: str) -> Measure:
     """The least value."""
-    name = f"_min_{column}"
-    return Measure({name: ("min", column)}, name)
+    return Measure((Total("min", column),))
 
 
 def at_least(measure: Measure, threshold: float) -> Measure:
     """Whether a measure reaches a threshold."""
-    return Measure(measure.totals, f"{measure.formula} >= {threshold}")
-
-
-def _totals(measures: Measures) -> dict[str, tuple[str, str]]:
-    return {name: how for measure in measures.values() for name, how in measure.totals.items()}
-
-
-def running_totals(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
-    """The totals behind the measures, one row per key."""
-    totals = {name: f"{function}({of})" for name, (function, of) in _totals(measures).items()}
-    return rows.groupBy(*keys).agg(*named(**totals))
+    return Measure(measure.totals, lambda *totals: measure.formula(*totals) >= threshold)
 
 
-def combine_totals(totals: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
-    """Merge several rows of totals per key into one."""
-    merged = {
-        name: f"{'sum' if function == 'count' else function}({name})"
-        for name, (function, _) in _totals(measures).items()
-    }
-    return totals.groupBy(*keys).agg(*named(**merged))
+def measure_columns(measures: Measures, value_of: Callable[[Total], Column]) -> list[Column]:
+    """The named measures, worked out from whatever ``value_of`` gives for each of their totals."""
+    return [measure.formula(*map(value_of, measure.totals)).alias(name) for name, measure in measures.items()]
 
 
-def with_measures(totals: DataFrame, keep: Sequence[str], measures: Measures) -> DataFrame:
-    """The ``keep`` columns, followed by the measures worked out from their totals."""
-    return totals.select(*keep, *named(**{name: m.formula for name, m in measures.items()}))
+def total_columns(measures: Measures, value_of: Callable[[Total], Column] = Total.of_rows) -> list[Column]:
+    """The aggregates for the totals behind the measures, to be merged over windows, groups or increments."""
+    totals = dict.fromkeys(part for measure in measures.values() for part in measure.totals)
+    return [value_of(part).alias(part.name) for part in totals]
 
 
-def summarise(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+def summarise(rows: DataFrame, keys: Sequence[Column | str], measures: Measures) -> DataFrame:
     """The measures per key, in one hash aggregation with a map-side combine."""
-    return with_measures(running_totals(rows, keys, measures), keys, measures)
+    return rows.groupBy(*keys).agg(*measure_columns(measures, Total.of_rows))

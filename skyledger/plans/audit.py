@@ -2,107 +2,112 @@
 
 from datetime import UTC, datetime
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.clock import instant
-from skyledger.functions.sql import literal, named
 from skyledger.operators.merge import repeated_keys
 from skyledger.plans.warehouse import Warehouse
 from skyledger.session import run_together
 from skyledger.sources.table import Table
-from skyledger.weather import FACT_KEY
+from skyledger.weather import DELIVERY, FACT_KEY
 
-# The names of the checks and the statuses of a run, as they are logged.
+# The names of the checks and the statuses of checks and runs, as they are logged.
 QUARANTINE_CHECK = "quarantine_record_check"
 UNIQUENESS_CHECK = "fact_uniqueness_check"
+PASSED = "PASSED"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
 
-def check_status(failed_records: str) -> str:
-    """SQL for the status of a check that found this many faults."""
-    return f"IF({failed_records} = 0, 'PASSED', 'FAILED')"
+class Batches(NamedTuple):
+    """The batches to audit: a table with their ``batch_id``, and perhaps a filter that lets scans skip others."""
+
+    ids: DataFrame
+    among: Column | None = None
+
+    def rows_in(self, table: Table) -> DataFrame:
+        """At least the rows of a table that belong to these batches."""
+        return table.read() if self.among is None else table.read().where(self.among)
+
+
+def check_status(failed_records: Column) -> Column:
+    """The status of a check that found this many faults."""
+    return F.when(failed_records == 0, PASSED).otherwise(FAILED)
 
 
 def latest_batch(bronze: DataFrame) -> DataFrame:
     """The newest batch and its ingestion time; ties go to the greatest id. Empty if bronze is."""
-    deliveries = bronze.select("batch_id", "ingestion_timestamp")
-    return deliveries.orderBy("ingestion_timestamp", "batch_id", ascending=False).limit(1)
+    return bronze.select(*DELIVERY).orderBy(F.desc("ingestion_timestamp"), F.desc("batch_id")).limit(1)
 
 
-def count_by_batch(batches: DataFrame, **layers: DataFrame) -> DataFrame:
-    """For each ``batch_id`` of ``batches``, its rows in each named layer; 0 where there are none."""
-    tagged = (
-        rows.select("batch_id", *named(layer=str(number))) for number, rows in enumerate((batches, *layers.values()))
-    )
-    counts = {name: f"count_if(layer = {number})" for number, name in enumerate(("_asked", *layers))}
-    return reduce(DataFrame.union, tagged).groupBy("batch_id").agg(*named(**counts)).where("_asked > 0").drop("_asked")
+def one_batch(warehouse: Warehouse, batch_id: str | None = None) -> Batches:
+    """The named batch, or else the newest in bronze, or else none."""
+    if batch_id is None:
+        newest = latest_batch(warehouse.bronze.read()).first()
+        batch_id = newest and newest.batch_id
+    among = F.col("batch_id") == batch_id
+    ids = warehouse.spark.sql("SELECT CAST(:id AS STRING) AS batch_id", args={"id": batch_id})
+    return Batches(ids.where(among), among)
+
+
+def count_by_batch(**layers: DataFrame) -> DataFrame:
+    """For each ``batch_id`` in any of the named layers, its rows in each of them, from one aggregation."""
+    tagged = (rows.select("batch_id", F.lit(number).alias("layer")) for number, rows in enumerate(layers.values()))
+    counts = (F.count_if(F.col("layer") == number).alias(name) for number, name in enumerate(layers))
+    return reduce(DataFrame.union, tagged).groupBy("batch_id").agg(*counts)
+
+
+def _count_in_tables(batches: Batches, **tables: Table) -> DataFrame:
+    layers = {name: batches.rows_in(table) for name, table in tables.items()}
+    return count_by_batch(_asked=batches.ids, **layers).where(F.col("_asked") > 0).drop("_asked")
 
 
 def _log(log: Table, rows: DataFrame, at: datetime | None) -> DataFrame:
     """Stamp rows with the time, append them, and return them as the log now holds them."""
-    now = instant(at or datetime.now(UTC))
-    log.append(rows.select("*", *named(execution_timestamp=now)).select(*log.schema().names))
-    return log.read().where(f"execution_timestamp = {now}")
+    now = F.lit(at or datetime.now(UTC))
+    log.append(rows.withColumn("execution_timestamp", now).select(*log.schema().names))
+    return log.read().where(F.col("execution_timestamp") == now)
 
 
-def log_checks(warehouse: Warehouse, batches: DataFrame, at: datetime | None = None, among: str = "true") -> DataFrame:
+def log_checks(warehouse: Warehouse, batches: Batches, at: datetime | None = None) -> DataFrame:
     """Run both checks for each of the batches, log the results and return them.
 
     One counts the batch's quarantined rows. The other counts the keys that the whole fact table
-    holds more than once. ``among`` is a predicate that the batches meet, to let scans skip files.
+    holds more than once.
     """
-    repeated = repeated_keys(warehouse.facts.read(), FACT_KEY).count()
-    checks = f"""
-        stack(2, '{QUARANTINE_CHECK}', '{warehouse.quarantine.name}', quarantined,
-                 '{UNIQUENESS_CHECK}', '{warehouse.facts.name}', {repeated}L)
-        AS (check_name, target_table, failed_records)"""
-    results = (
-        count_by_batch(batches, quarantined=warehouse.quarantine.read().where(among))
-        .selectExpr("batch_id", checks)
-        .select("*", *named(status=check_status("failed_records")))
+
+    def check(name: str, table: Table, failed_records: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("check_name"),
+            F.lit(table.name).alias("target_table"),
+            check_status(failed_records).alias("status"),
+            failed_records.cast("bigint").alias("failed_records"),
+        )
+
+    checks = F.array(
+        check(QUARANTINE_CHECK, warehouse.quarantine, F.col("quarantined")),
+        check(UNIQUENESS_CHECK, warehouse.facts, F.lit(repeated_keys(warehouse.facts.read(), FACT_KEY).count())),
     )
+    results = _count_in_tables(batches, quarantined=warehouse.quarantine).select("batch_id", F.inline(checks))
     return _log(warehouse.quality_log, results, at)
 
 
-def log_run(
-    warehouse: Warehouse, batches: DataFrame, status: str, at: datetime | None = None, among: str = "true"
-) -> DataFrame:
+def log_run(warehouse: Warehouse, batches: Batches, status: str, at: datetime | None = None) -> DataFrame:
     """Log and return the rows that bear each batch's id now. Later batches may have taken some over."""
-    counts = count_by_batch(
-        batches,
-        bronze_count=warehouse.bronze.read().where(among),
-        silver_count=warehouse.silver.read().where(among),
-        gold_fact_count=warehouse.facts.read().where(among),
+    counts = _count_in_tables(
+        batches, bronze_count=warehouse.bronze, silver_count=warehouse.silver, gold_fact_count=warehouse.facts
     )
-    return _log(warehouse.run_log, counts.select("*", *named(status=literal(status))), at)
-
-
-def _one_batch(warehouse: Warehouse, batch_id: str | None) -> tuple[DataFrame, str]:
-    """A batch, by default the newest, as a table of at most one row and as a predicate."""
-    if batch_id is None:
-        newest = latest_batch(warehouse.bronze.read()).first()
-        batch_id = newest and newest.batch_id
-    value = "CAST(NULL AS STRING)" if batch_id is None else literal(batch_id)
-    among = f"batch_id = {value}"
-    return warehouse.spark.sql(f"SELECT {value} AS batch_id").where(among), among
-
-
-def log_failure(warehouse: Warehouse, batch_id: str | None = None) -> None:
-    """Log a run of one batch, by default the newest, as failed."""
-    batch, among = _one_batch(warehouse, batch_id)
-    log_run(warehouse, batch, FAILED, among=among)
+    return _log(warehouse.run_log, counts.withColumn("status", F.lit(status)), at)
 
 
 def audit_batch(warehouse: Warehouse, batch_id: str | None = None) -> DataFrame:
     """Check and count one batch, by default the newest. Returns each logged check beside the run."""
-    batch, among = _one_batch(warehouse, batch_id)
+    batch = one_batch(warehouse, batch_id)
     now = datetime.now(UTC)
     checks, run = run_together(
-        warehouse.spark,
-        lambda: log_checks(warehouse, batch, now, among),
-        lambda: log_run(warehouse, batch, SUCCESS, now, among),
+        warehouse.spark, lambda: log_checks(warehouse, batch, now), lambda: log_run(warehouse, batch, SUCCESS, now)
     )
     run = run.drop("execution_timestamp").withColumnRenamed("status", "run_status")
     return checks.join(run, "batch_id").select(*checks.columns, *run.drop("batch_id").columns)

@@ -1,33 +1,32 @@
 """Bronze: every answer as it came, parsed into nested columns beside its original text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.sql import literal, named
 from skyledger.operators.json_parse import parse_objects
+from skyledger.session import checkpointed
 from skyledger.sources.table import Progress, Table
 from skyledger.weather import SOURCE_SYSTEM
 
+_ORIGIN_IDS = ("payload_id", "request_id")
+_PAYLOAD_KEY = ["payload_id", "batch_id"]
 
-def with_lineage(
-    rows: DataFrame, text: str, ingested_at: str, *keep: str, payload_id: str = "NULL", request_id: str = "NULL"
-) -> DataFrame:
-    """Texts with what bronze records of their origin: ids, time, ``batch_id`` and source system."""
+
+def with_lineage(rows: DataFrame, text: str, ingested_at: Column, *keep: str) -> DataFrame:
+    """Texts with what bronze records of their origin: payload or request, time, batch and source system."""
     return rows.select(
         *keep,
-        *named(
-            payload_id=f"CAST({payload_id} AS BIGINT)",
-            request_id=f"CAST({request_id} AS BIGINT)",
-            raw_json=text,
-            ingestion_timestamp=ingested_at,
-            batch_id="batch_id",
-            source_system=literal(SOURCE_SYSTEM),
-        ),
+        *(name if name in rows.columns else F.lit(None).cast("bigint").alias(name) for name in _ORIGIN_IDS),
+        F.col(text).alias("raw_json"),
+        ingested_at.alias("ingestion_timestamp"),
+        "batch_id",
+        F.lit(SOURCE_SYSTEM).alias("source_system"),
     )
 
 
 def landed_texts(payloads: DataFrame) -> DataFrame:
     """Landed payloads with their lineage. They count as ingested when they landed."""
-    return with_lineage(payloads, "json_str", "landed_at", payload_id="payload_id")
+    return with_lineage(payloads, "json_str", F.col("landed_at"))
 
 
 def append_texts(bronze: Table, texts: DataFrame, progress: Progress = None) -> None:
@@ -37,9 +36,12 @@ def append_texts(bronze: Table, texts: DataFrame, progress: Progress = None) ->
 
 
 def ingest_payloads(bronze: Table, payloads: DataFrame) -> None:
-    """Append the landed payloads that bronze does not hold yet, so that a rerun adds nothing."""
+    """Append the landed payloads that bronze does not hold yet, so that a rerun adds nothing.
+
+    Ids alone show whether any are held already. Only then do the texts go through a join.
+    """
     texts = landed_texts(payloads)
-    held = bronze.read(bronze.parts_of(texts)).where("payload_id IS NOT NULL")
-    if not held.isEmpty():
-        texts = texts.join(held, ["payload_id", "batch_id"], "left_anti")
+    held = bronze.read(bronze.partitions_of(texts)).select(*_PAYLOAD_KEY)
+    if not held.join(texts, _PAYLOAD_KEY, "left_semi").isEmpty():
+        texts = checkpointed(texts.join(held.dropna(), _PAYLOAD_KEY, "left_anti"))
     append_texts(bronze, texts)

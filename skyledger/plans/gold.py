@@ -1,23 +1,18 @@
 """Gold: a star of two dimensions and a fact table, and a daily summary of the facts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.sql import literal, named
-from skyledger.operators.merge import in_groups, newest_per_key, repeated_keys, replace_groups, upsert
+from skyledger.functions.clock import local_day, wall_clock
+from skyledger.operators.merge import in_groups, is_new_image, newest_per_key, repeated_keys, replace_groups, upsert
 from skyledger.operators.summary import summarise
-from skyledger.plans.silver import SILVER_FEED
+from skyledger.plans.silver import SILVER_FEED, caught_up_with
 from skyledger.plans.warehouse import Warehouse
 from skyledger.session import checkpointed, run_together
-from skyledger.sources.table import NULL_PART, Parts, Table
-from skyledger.weather import (
-    DAILY_MEASURES,
-    DERIVED_FACTS,
-    FACT_COLUMNS,
-    FACT_KEY,
-    FACT_VERSION,
-    LOCATION_DAY,
-    LOCATION_KEY,
-)
+from skyledger.sources.table import NULL_PARTITION, Partitions, Table
+from skyledger.weather import DAILY_MEASURES, FACT_COLUMNS, FACT_KEY, FACT_VERSION, LOCATION_DAY, location_key
 
 
 def location_dimension(silver: DataFrame) -> DataFrame:
@@ -28,25 +23,33 @@ def location_dimension(silver: DataFrame) -> DataFrame:
     described = ("region", "country", "latitude", "longitude", "timezone_id")
     descriptions = (
         silver.groupBy("name", *described)
-        .agg(*named(epoch="max(last_updated_epoch)"))
-        .select(*named(location_key=LOCATION_KEY, city="name"), *described, "epoch")
+        .agg(F.max("last_updated_epoch").alias("epoch"))
+        .select(location_key(), F.col("name").alias("city"), *described, "epoch")
     )
     return newest_per_key(descriptions, ["location_key"], ["epoch"]).drop("epoch")
 
 
 def condition_dimension(silver: DataFrame) -> DataFrame:
     """One row per weather code, with the text of its latest reading; ties go to the first text."""
+    latest_first = F.struct(F.bitwise_not("epoch"), "condition")
     return (
         silver.groupBy("condition_code", "condition")
-        .agg(*named(epoch="max(last_updated_epoch)"))
+        .agg(F.max("last_updated_epoch").alias("epoch"))
         .groupBy("condition_code")
-        .agg(*named(condition_text="min_by(condition, struct(~epoch, condition))"))
+        .agg(F.min_by("condition", latest_first).alias("condition_text"))
     )
 
 
 def to_facts(silver: DataFrame, *keep: str) -> DataFrame:
     """One fact per reading. Keys are computed rather than looked up, so nothing is joined."""
-    return silver.select(*named(**{column: DERIVED_FACTS.get(column, column) for column in FACT_COLUMNS}), *keep)
+    written = F.col("last_updated")
+    derived = {
+        "location_key": location_key(),
+        "observation_epoch": F.col("last_updated_epoch"),
+        "observation_date": local_day(written),
+        "observation_timestamp": wall_clock(written),
+    }
+    return silver.withColumns(derived).select(*FACT_COLUMNS, *keep)
 
 
 def daily_metrics(facts: DataFrame) -> DataFrame:
@@ -56,14 +59,14 @@ def daily_metrics(facts: DataFrame) -> DataFrame:
 
 def merge_facts(facts: Table, incoming: DataFrame) -> None:
     """Upsert facts. None is ever deleted, even when its reading moves to another location."""
-    facts.rewrite(lambda stored: upsert(stored, incoming, FACT_KEY), facts.parts_of(incoming))
+    facts.rewrite(lambda stored: upsert(stored, incoming, FACT_KEY), facts.partitions_of(incoming))
 
 
 def deduplicate_facts(facts: Table) -> None:
     """Repair a fact table that fails its uniqueness check, keeping the newest row of each key."""
     facts.rewrite(
         lambda stored: newest_per_key(stored, FACT_KEY, FACT_VERSION),
-        facts.parts_of(repeated_keys(facts.read(), FACT_KEY)),
+        facts.partitions_of(repeated_keys(facts.read(), FACT_KEY)),
     )
 
 
@@ -78,26 +81,26 @@ def replace_dimensions(warehouse: Warehouse, silver: DataFrame) -> None:
 
 def build_gold(warehouse: Warehouse, keep_stored_facts: bool = True) -> None:
     """Build gold from all of silver. The facts are upserted, or else replaced like the rest."""
-    listing = warehouse.silver.listing()
-    silver = warehouse.silver.read_folders(listing, listing.folders)
+    manifest = warehouse.silver.manifest()
+    silver = warehouse.silver.read_folders(manifest, manifest.folders)
 
     def facts_and_summary() -> None:
         if keep_stored_facts:
             merge_facts(warehouse.facts, to_facts(silver))
         else:
             warehouse.facts.replace(to_facts(silver))
-        warehouse.daily.replace(daily_metrics(warehouse.facts.read()), {SILVER_FEED: listing.version})
+        warehouse.daily.replace(daily_metrics(warehouse.facts.read()), {SILVER_FEED: manifest.version})
 
     run_together(warehouse.spark, lambda: replace_dimensions(warehouse, silver), facts_and_summary)
 
 
-def _dated(facts: DataFrame, days: Parts) -> DataFrame:
+def _dated(facts: DataFrame, days: Partitions) -> DataFrame:
     """Only the facts of some local days, by a filter that lets Parquet skip the other files."""
     if days is None:
         return facts
-    dates = [f"DATE{literal(day)}" for day in sorted(days) if day != NULL_PART]
-    undated = " OR observation_date IS NULL" if NULL_PART in days else ""
-    return facts.where(f"observation_date IN ({', '.join(dates) or 'NULL'}){undated}")
+    day = F.col("observation_date")
+    wanted = day.isin([date.fromisoformat(text) for text in days if text != NULL_PARTITION])
+    return facts.where(wanted | day.isNull() if NULL_PARTITION in days else wanted)
 
 
 def refresh_gold(warehouse: Warehouse) -> DataFrame:
@@ -109,24 +112,24 @@ def refresh_gold(warehouse: Warehouse) -> DataFrame:
     facts, daily = warehouse.facts, warehouse.daily
     if not daily.exists():
         raise RuntimeError("there is no gold to refresh: build it first")
-    published = warehouse.changes.listing().progress.get(SILVER_FEED, 0)
-    applied = daily.listing().progress.get(SILVER_FEED, 0)
+    applied, published = caught_up_with(daily), caught_up_with(warehouse.changes)
     versions = {str(version) for version in range(applied + 1, published + 1)}
-    changes = warehouse.changes.read(versions).where(f"silver_version > {applied}")
+    changes = warehouse.changes.read(versions).where(F.col("silver_version") > applied)
 
     images = to_facts(changes, "change_type", "silver_version")
-    new_images = images.where("change_type IN ('insert', 'update_postimage')")
-    incoming = newest_per_key(new_images, FACT_KEY, ["silver_version"]).select(*FACT_COLUMNS)
+    new_images = images.where(is_new_image())
+    # One publication has one new image per key. Only a backlog of several needs sorting out.
+    latest = new_images if len(versions) == 1 else newest_per_key(new_images, FACT_KEY, ["silver_version"])
     # A reading that returns to an earlier location overwrites a fact that no preimage describes.
-    overwritten = facts.read(facts.parts_of(new_images)).join(new_images, list(FACT_KEY), "left_semi")
+    overwritten = facts.read(facts.partitions_of(new_images)).join(new_images, list(FACT_KEY), "left_semi")
     touched = checkpointed(images.select(*LOCATION_DAY).union(overwritten.select(*LOCATION_DAY)).distinct())
 
     run_together(
         warehouse.spark,
         lambda: replace_dimensions(warehouse, warehouse.silver.read()),
-        lambda: merge_facts(facts, incoming),
+        lambda: merge_facts(facts, latest.drop("change_type", "silver_version")),
     )
-    days = daily.parts_of(touched)
+    days = daily.partitions_of(touched)
     recomputed = daily_metrics(in_groups(_dated(facts.read(), days), touched))
     daily.rewrite(lambda stored: replace_groups(stored, touched, recomputed), days, {SILVER_FEED: published})
     return touched

@@ -4,18 +4,15 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.clock import instant
-from skyledger.functions.sql import named
-from skyledger.operators.rules import one_of
 from skyledger.plans.warehouse import Warehouse
 from skyledger.session import run_together
 from skyledger.sources.table import Table
 from skyledger.sources.upkeep import RETENTION_HOURS, TARGET_FILE_BYTES, Expiry, compact, expire
 
-# The tables that get upkeep.
-_MAINTAINED = one_of(
-    "table_name",
+# The tables that get upkeep, as a file register names them.
+_MAINTAINED = (
     "brz_weather_observations",
     "slv_weather_observations",
     "fact_weather_observations",
@@ -43,32 +40,30 @@ def maintain(
 
 def compaction_candidates(register: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """The day folders in a file register whose small files would fit into fewer."""
-    small = f"size_bytes < {target_bytes}"
+    small_size = F.when(F.col("size_bytes") < target_bytes, F.col("size_bytes"))
     return (
-        register.where(f"removed_at IS NULL AND {_MAINTAINED}")
+        register.where(F.isnull("removed_at") & F.col("table_name").isin(*_MAINTAINED))
         .groupBy("table_name", "folder_day", "path")
-        .agg(*named(size_bytes="max(size_bytes)"))
+        .agg(F.max("size_bytes").alias("size_bytes"))
         .groupBy("table_name", "folder_day")
         .agg(
-            *named(
-                live_files="count(*)",
-                small_files=f"count_if({small})",
-                small_bytes=f"sum(IF({small}, size_bytes, 0))",
-            )
+            F.count("*").alias("live_files"),
+            F.count(small_size).alias("small_files"),
+            F.sum(small_size).alias("small_bytes"),
         )
-        .select("*", *named(target_files=f"greatest(1, (small_bytes + {target_bytes - 1}) DIV {target_bytes})"))
-        .where("target_files < small_files")
+        .withColumn("target_files", F.greatest(F.ceil(F.col("small_bytes") / target_bytes), F.lit(1)))
+        .where(F.col("target_files") < F.col("small_files"))
     )
 
 
 def expired_files(register: DataFrame, as_of: datetime, retention_hours: float = RETENTION_HOURS) -> DataFrame:
     """The registered files that no table uses and that were retired before the retention began."""
-    in_use = register.where("removed_at IS NULL").select("path").distinct()
+    in_use = register.where(F.isnull("removed_at")).select("path").distinct()
     return (
-        register.where(f"removed_at IS NOT NULL AND {_MAINTAINED}")
+        register.where(F.isnotnull("removed_at") & F.col("table_name").isin(*_MAINTAINED))
         .groupBy("table_name", "path")
-        .agg(*named(retired_at="max(removed_at)", size_bytes="max(size_bytes)"))
-        .where(f"retired_at < {instant(as_of - timedelta(hours=retention_hours))}")
+        .agg(F.max("removed_at").alias("retired_at"), F.max("size_bytes").alias("size_bytes"))
+        .where(F.col("retired_at") < as_of - timedelta(hours=retention_hours))
         .join(in_use, "path", "left_anti")
         .select("table_name", "path", "retired_at", "size_bytes")
     )

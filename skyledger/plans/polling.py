@@ -3,25 +3,45 @@
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.clock import instant
-from skyledger.functions.sql import literal, named
+from skyledger.functions.keys import cleaned
 from skyledger.plans.bronze import append_texts, with_lineage
 from skyledger.plans.warehouse import Warehouse
 from skyledger.session import run_together
 from skyledger.sources.service import CURRENT, DEFAULT_FORECAST_DAYS, FORECAST, HISTORY, RetryPolicy, Service, fetch
 from skyledger.sources.table import Table
 
+_REQUEST_KEY = ["request_id", "batch_id"]
 
-def _requests(places: DataFrame, batch_id: str, endpoint: str, dt: str = "NULL", days: str = "NULL") -> DataFrame:
-    """A request's id follows from what it asks, so a batch that is planned again gets the same ids."""
-    asked = named(
-        batch_id=literal(batch_id), endpoint=literal(endpoint), dt=f"CAST({dt} AS DATE)", days=f"CAST({days} AS BIGINT)"
+
+def distinct_places(watch_list: DataFrame) -> DataFrame:
+    """Each place of a watch list once, however it was typed, under its least ``location_id``.
+
+    ``q`` is the cleaned text. ``added_on`` is the place's earliest date, or null if an entry has none.
+    """
+    added_on = F.when(F.every(F.isnotnull("added_on")), F.min("added_on"))
+    return (
+        watch_list.groupBy(cleaned("q").alias("q"))
+        .agg(F.min("location_id").alias("location_id"), added_on.alias("added_on"))
+        .where(F.col("q") != "")
     )
-    return places.select("location_id", "q", *asked).selectExpr(
-        "xxhash64(batch_id, endpoint, location_id, dt) AS request_id", "*"
+
+
+def _requests(
+    places: DataFrame, batch_id: str, endpoint: str, dt: Column | None = None, days: int | None = None
+) -> DataFrame:
+    """A request's id follows from what it asks, so a batch that is planned again gets the same ids."""
+    asked = places.select(
+        "location_id",
+        F.lit(batch_id).alias("batch_id"),
+        F.lit(endpoint).alias("endpoint"),
+        "q",
+        F.lit(dt).cast("date").alias("dt"),
+        F.lit(days).cast("bigint").alias("days"),
     )
+    return asked.select(F.xxhash64("batch_id", "endpoint", "location_id", "dt").alias("request_id"), "*")
 
 
 def current_requests(places: DataFrame, batch_id: str) -> DataFrame:
@@ -33,13 +53,13 @@ def history_requests(places: DataFrame, batch_id: str, first_day: date, last_day
     """One call for each place and each day of a period, both ends included."""
     if first_day > last_day:
         raise ValueError("the period ends before it starts")
-    days = places.select("*", *named(day=f"explode(sequence(DATE'{first_day}', DATE'{last_day}'))"))
-    return _requests(days, batch_id, HISTORY, dt="day")
+    days = places.withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+    return _requests(days, batch_id, HISTORY, dt=F.col("day"))
 
 
 def forecast_requests(places: DataFrame, batch_id: str, days: int = DEFAULT_FORECAST_DAYS) -> DataFrame:
     """One call for the forecast of each place."""
-    return _requests(places, batch_id, FORECAST, days=str(days))
+    return _requests(places, batch_id, FORECAST, days=days)
 
 
 @dataclass(frozen=True)
@@ -68,14 +88,13 @@ class Poller:
         return self._land(requests, FORECAST, self.warehouse.forecasts, "endpoint")
 
     def _land(self, requests: DataFrame, endpoint: str, bronze: Table, *keep: str) -> DataFrame:
-        wanted = requests.where(f"endpoint = {literal(endpoint)}")
-        still_open = wanted.join(bronze.read(), ["request_id", "batch_id"], "left_anti")
+        still_open = requests.where(F.col("endpoint") == endpoint).join(bronze.read(), _REQUEST_KEY, "left_anti")
         outcomes = fetch(still_open, self.service, self.key, self.policy)
 
-        now = instant(datetime.now(UTC))
-        answers = with_lineage(outcomes.where("succeeded"), "payload", now, *keep, request_id="request_id")
-        failures = outcomes.where("NOT succeeded").select(
-            "request_id", "batch_id", "endpoint", "attempts", "last_status", "error", *named(execution_timestamp=now)
+        now = F.lit(datetime.now(UTC))
+        answers = with_lineage(outcomes.where("succeeded"), "payload", now, *keep)
+        failures = outcomes.where(~F.col("succeeded")).select(
+            *_REQUEST_KEY, "endpoint", "attempts", "last_status", "error", now.alias("execution_timestamp")
         )
         bronze.create()
         run_together(

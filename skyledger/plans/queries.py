@@ -7,29 +7,37 @@ read back from it, so the data folder is never changed.
 import math
 from contextlib import suppress
 from datetime import UTC, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.functions.clock import calendar_date
-from skyledger.functions.sql import literal, named
-from skyledger.operators.json_columns import Field, flatten, length_at
+from skyledger.functions.clock import calendar_date, utc_day_of
+from skyledger.operators.json_columns import Field, field_columns, length_at
 from skyledger.operators.json_parse import extract_fields
-from skyledger.operators.merge import in_groups, replace_groups
-from skyledger.plans import audit, gold, maintenance, recovery, silver
-from skyledger.plans.bronze import ingest_payloads
-from skyledger.plans.polling import Poller
+from skyledger.operators.merge import mark_groups
+from skyledger.operators.rules import Rules
+from skyledger.plans import audit, gold, maintenance, polling, recovery, silver
+from skyledger.plans.bronze import append_texts, ingest_payloads, landed_texts
 from skyledger.plans.warehouse import Warehouse, scratch_warehouse
 from skyledger.plans.workflow import run_workflow
-from skyledger.sources.inputs import read_input
-from skyledger.sources.service import HISTORY, RecordedService, fetch
-from skyledger.weather import (
-    LANDING_DAY,
-    LINEAGE,
-    OBSERVATION_FIELDS,
-    READING_FIELDS,
-    RULES_SOLAR_OPTIONAL,
-    SILVER_COLUMNS,
+from skyledger.sources.inputs import (
+    BRONZE,
+    FACTS,
+    FILE_REGISTER,
+    PAYLOADS,
+    QUALITY_LOG,
+    QUARANTINE,
+    REPLIES,
+    REQUESTS,
+    RUN_LOG,
+    SILVER,
+    WATCH_LIST,
+    read_input,
+    read_inputs,
 )
+from skyledger.sources.service import HISTORY, RecordedService, fetch
+from skyledger.weather import LINEAGE, OBSERVATION_FIELDS, READING_FIELDS, RULES_SOLAR_OPTIONAL
 
 # Played-back replies check no key, but every call must still carry one.
 _PLAYBACK_KEY = "playback"
@@ -38,60 +46,70 @@ _SECOND_LOAD_FROM = datetime(2024, 4, 23, tzinfo=UTC)
 _PLAUSIBILITY_RULES = {"temperature": "`current`.temp_c > -80", "humidity": "`current`.humidity >= 0"}
 
 
-def _playback(spark: SparkSession, data_dir: str) -> Poller:
-    service = RecordedService(read_input(spark, data_dir, "api_replies"))
-    return Poller(scratch_warehouse(spark, data_dir, "api_replies"), service, _PLAYBACK_KEY)
+def plan_polls(spark: SparkSession, data_dir: str, batch_id: str = "next") -> DataFrame:
+    """The calls of the next batch: current weather and a forecast, once for each watched place."""
+    places = polling.distinct_places(read_input(spark, data_dir, WATCH_LIST))
+    return polling.current_requests(places, batch_id).union(polling.forecast_requests(places, batch_id))
 
 
 def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every request when it is tried up to three times against recorded replies."""
-    service = RecordedService(read_input(spark, data_dir, "api_replies"))
-    return fetch(read_input(spark, data_dir, "api_requests"), service, _PLAYBACK_KEY).drop("batch_id", "error")
+    requests, replies = read_inputs(spark, data_dir, REQUESTS, REPLIES)
+    return fetch(requests, RecordedService(replies), _PLAYBACK_KEY).drop("batch_id", "error")
+
+
+def _playback(spark: SparkSession, data_dir: str) -> polling.Poller:
+    service = RecordedService(read_input(spark, data_dir, REPLIES))
+    return polling.Poller(scratch_warehouse(spark, data_dir, REPLIES), service, _PLAYBACK_KEY)
 
 
 def poll_current_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after polling the current weather: one row per answered request."""
     poller = _playback(spark, data_dir)
-    poller.poll_current(read_input(spark, data_dir, "api_requests"))
-    return flatten(poller.warehouse.bronze.read(), READING_FIELDS, ["request_id"], tuple(LINEAGE))
+    poller.poll_current(read_input(spark, data_dir, REQUESTS))
+    bronze = poller.warehouse.bronze.read()
+    return bronze.select("request_id", *field_columns(bronze, READING_FIELDS), *LINEAGE)
 
 
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history request after a backfill: whether it landed, and the figures of its day."""
     poller = _playback(spark, data_dir)
-    requests = read_input(spark, data_dir, "api_requests").where(f"endpoint = '{HISTORY}'")
+    requests = read_input(spark, data_dir, REQUESTS).where(F.col("endpoint") == HISTORY)
     poller.backfill_history(requests)
     answers = poller.warehouse.history.read().select("request_id", "parsed", "forecast.forecastday")
-    days = requests.join(answers, "request_id", "left").select(
-        "*", *named(entry="get(filter(forecastday, entry -> entry.date = CAST(dt AS STRING)), 0)")
-    )
-    return flatten(
-        days,
-        [Field(name, "double", f"entry.day.{name}") for name in ("avgtemp_c", "totalprecip_mm")],
-        ["request_id", "q", "dt", "parsed IS NOT NULL AS landed"],
-        [f"{length_at(days.schema, 'entry.hour')} AS hour_count"],
+    of_that_day = F.filter("forecastday", lambda entry: entry["date"] == F.col("dt").cast("string"))
+    days = requests.join(answers, "request_id", "left").withColumn("entry", F.get(of_that_day, 0))
+    return days.select(
+        "request_id",
+        "q",
+        "dt",
+        F.isnotnull("parsed").alias("landed"),
+        "entry.day.avgtemp_c",
+        "entry.day.totalprecip_mm",
+        length_at(days, "entry.hour").alias("hour_count"),
     )
 
 
 def ingest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed forecasts, one row per answered request and forecast day."""
     poller = _playback(spark, data_dir)
-    poller.ingest_forecasts(read_input(spark, data_dir, "api_requests"))
-    days = poller.warehouse.forecasts.read().selectExpr("*", "posexplode(forecast.forecastday) AS (__index, __entry)")
-    return days.selectExpr(
+    poller.ingest_forecasts(read_input(spark, data_dir, REQUESTS))
+    entries = F.posexplode("forecast.forecastday").alias("position", "entry")
+    days = poller.warehouse.forecasts.read().select("request_id", "batch_id", "location.name", entries)
+    return days.select(
         "request_id",
-        "__index + 1L AS day_number",
+        (F.col("position") + 1).cast("bigint").alias("day_number"),
         "batch_id",
-        "location.name",
-        f"{calendar_date('__entry.date')} AS forecast_date",
-        *(f"__entry.day.{name}" for name in ("mintemp_c", "maxtemp_c", "totalprecip_mm", "daily_chance_of_rain")),
+        "name",
+        calendar_date(F.col("entry.date")).alias("forecast_date"),
+        *(f"entry.day.{name}" for name in ("mintemp_c", "maxtemp_c", "totalprecip_mm", "daily_chance_of_rain")),
     )
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new bronze table after ingesting all landed payloads, broken ones included."""
-    warehouse = scratch_warehouse(spark, data_dir, "raw_payloads")
-    ingest_payloads(warehouse.bronze, read_input(spark, data_dir, "raw_payloads"))
+    warehouse = scratch_warehouse(spark, data_dir, PAYLOADS)
+    ingest_payloads(warehouse.bronze, read_input(spark, data_dir, PAYLOADS))
     bronze = warehouse.bronze.read()
     fields = (
         *READING_FIELDS,
@@ -100,82 +118,83 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
         Field("condition_text", "string", "current.condition.text"),
         Field("pm2_5", "double", "current.air_quality.pm2_5"),
     )
-    alert_count = f"{length_at(bronze.schema, 'alerts')} AS alert_count"
-    return flatten(bronze, fields, ["payload_id", "parsed"], [alert_count, *LINEAGE])
+    alert_count = length_at(bronze, "alerts").alias("alert_count")
+    return bronze.select("payload_id", "parsed", *field_columns(bronze, fields), alert_count, *LINEAGE)
 
 
 def append_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full the drifting fields are per batch, after appending payloads to bronze day by day."""
-    warehouse = scratch_warehouse(spark, data_dir, "raw_payloads", bronze="bronze_observations")
-    payloads = read_input(spark, data_dir, "raw_payloads")
-    for (day,) in sorted(payloads.selectExpr(LANDING_DAY).distinct().collect()):
-        ingest_payloads(warehouse.bronze, payloads.where(f"{LANDING_DAY} = DATE'{day}'"))
+    warehouse = scratch_warehouse(spark, data_dir, PAYLOADS, bronze=BRONZE)
+    texts = landed_texts(read_input(spark, data_dir, PAYLOADS))
+    landing_day = utc_day_of("ingestion_timestamp")
+    for (day,) in sorted(texts.select(landing_day).distinct().collect()):
+        append_texts(warehouse.bronze, texts.where(landing_day == day))
+
     bronze = warehouse.bronze.read()
     paths = ("dni", "air_quality.pm2_5", "air_quality.o3", "uv", "cloud")
-    fields = [Field(path.rpartition(".")[2], "double", f"current.{path}") for path in paths]
+    fields = (Field(path.rpartition(".")[2], "double", f"current.{path}") for path in paths)
     return (
-        flatten(bronze, fields, ["batch_id", f"{length_at(bronze.schema, 'alerts')} AS alerts"])
+        bronze.select("batch_id", *field_columns(bronze, fields), length_at(bronze, "alerts").alias("alert"))
         .groupBy("batch_id")
         .agg(
-            *named(
-                row_count="count(*)",
-                dni_rows="count(dni)",
-                pm2_5_rows="count(pm2_5)",
-                o3_rows="count(o3)",
-                alert_rows="count(alerts)",
-                uv_total="sum(uv)",
-                cloud_total="sum(cloud)",
-            )
+            F.count("*").alias("row_count"),
+            *(F.count(name).alias(f"{name}_rows") for name in ("dni", "pm2_5", "o3", "alert")),
+            *(F.sum(name).alias(f"{name}_total") for name in ("uv", "cloud")),
         )
     )
 
 
 def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed payload as flat, typed observation columns, straight from its text."""
-    payloads = read_input(spark, data_dir, "raw_payloads")
+    payloads = read_input(spark, data_dir, PAYLOADS)
     return extract_fields(payloads, "json_str", OBSERVATION_FIELDS, ["payload_id", "batch_id"])
 
 
-def _loaded_silver(spark: SparkSession, data_dir: str, **copies: str) -> Warehouse:
-    warehouse = scratch_warehouse(spark, data_dir, bronze="bronze_observations", silver="silver_observations", **copies)
-    silver.load_silver(warehouse, warehouse.bronze.read())
-    return warehouse
+def flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bronze row as silver's 37 flat columns, before validation."""
+    return silver.flatten_observations(read_input(spark, data_dir, BRONZE))
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after loading all of bronze into it."""
-    return _loaded_silver(spark, data_dir).silver.read()
+    warehouse = scratch_warehouse(spark, data_dir, bronze=BRONZE, silver=SILVER)
+    silver.load_silver(warehouse, warehouse.bronze.read())
+    return warehouse.silver.read()
 
 
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine after validating bronze: every bad row with the rules it broke."""
-    warehouse = scratch_warehouse(spark, data_dir, bronze="bronze_observations")
-    silver.quarantine_rejects(warehouse, silver.flatten_observations(warehouse.bronze.read()))
+    warehouse = scratch_warehouse(spark, data_dir, BRONZE)
+    silver.quarantine_rejects(warehouse, flatten_observations(spark, data_dir))
     return warehouse.quarantine.read()
 
 
-def custom_rule_split(spark: SparkSession, data_dir: str, rules: dict[str, str] = _PLAUSIBILITY_RULES) -> DataFrame:
+def custom_rule_split(spark: SparkSession, data_dir: str, rules: Rules = _PLAUSIBILITY_RULES) -> DataFrame:
     """Per batch, what splitting bronze by the caller's own rules accepts and rejects, and why."""
     warehouse = scratch_warehouse(spark, data_dir)
     kept, refused = warehouse.table("silver/accepted"), warehouse.table("silver/rejected")
-    silver.split_by_rules(read_input(spark, data_dir, "bronze_observations"), rules, kept, refused)
-    failures = {f"{name}_failures": f"count_if(find_in_set({literal(name)}, failed_rules) > 0)" for name in rules}
+    silver.split_by_rules(read_input(spark, data_dir, BRONZE), rules, kept, refused)
+    broken = F.split("failed_rules", ",")
     return (
         kept.read()
-        .select("batch_id")
-        .unionByName(refused.read().select("batch_id", "failed_rules"), allowMissingColumns=True)
+        .unionByName(refused.read(), allowMissingColumns=True)
         .groupBy("batch_id")
-        .agg(*named(accepted_rows="count_if(failed_rules IS NULL)", rejected_rows="count(failed_rules)", **failures))
+        .agg(
+            F.count_if(F.isnull("failed_rules")).alias("accepted_rows"),
+            F.count("failed_rules").alias("rejected_rows"),
+            *(F.count_if(F.array_contains(broken, name)).alias(f"{name}_failures") for name in rules),
+        )
     )
 
 
 def reprocess_batches(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
     """Silver after loading bronze's batches in groups, newest first, and replaying the oldest."""
-    warehouse = scratch_warehouse(spark, data_dir, bronze="bronze_observations", silver="silver_observations")
-    batches = warehouse.bronze.read().groupBy("batch_id").agg(*named(newest="max(ingestion_timestamp)"))
+    warehouse = scratch_warehouse(spark, data_dir, bronze=BRONZE, silver=SILVER)
+    # One row per batch is collected. Their number follows the polling schedule, not the volume of data.
+    batches = warehouse.bronze.read().groupBy("batch_id").agg(F.max("ingestion_timestamp").alias("newest"))
     ids = [batch.batch_id for batch in sorted(batches.collect(), key=lambda batch: batch.newest, reverse=True)]
-    cuts = [math.ceil(len(ids) * number / loads) for number in range(loads + 1)]
-    groups = [ids[start:end] for start, end in zip(cuts, cuts[1:])]
+    cuts = (math.ceil(len(ids) * number / loads) for number in range(loads + 1))
+    groups = [ids[start:end] for start, end in pairwise(cuts)]
     for group in (*groups, groups[-1]):
         silver.load_batches(warehouse, group)
     return warehouse.silver.read().select(
@@ -192,21 +211,21 @@ def reprocess_batches(spark: SparkSession, data_dir: str, loads: int = 3) -> Dat
 
 
 def _load_and_publish(warehouse: Warehouse) -> None:
-    before = warehouse.silver.listing().version
+    before = warehouse.silver.manifest().version
     silver.merge_readings(warehouse, silver.flatten_observations(warehouse.bronze.read()))
     silver.publish_changes(warehouse, before)
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published row changes that loading bronze makes to silver."""
-    warehouse = scratch_warehouse(spark, data_dir, bronze="bronze_observations", silver="silver_observations")
+    warehouse = scratch_warehouse(spark, data_dir, bronze=BRONZE, silver=SILVER)
     _load_and_publish(warehouse)
-    return warehouse.changes.read().select("change_type", *SILVER_COLUMNS)
+    return warehouse.changes.read().drop("silver_version")
 
 
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined readings that pass once solar values may be missing, and what became of them."""
-    warehouse = scratch_warehouse(spark, data_dir, silver="silver_observations", quarantine="quarantined_observations")
+    warehouse = scratch_warehouse(spark, data_dir, silver=SILVER, quarantine=QUARANTINE)
     outcomes = silver.release_quarantined(warehouse, RULES_SOLAR_OPTIONAL)
     return outcomes.select("name", "last_updated_epoch", "batch_id", "temp_celsius", "outcome", "rows_cleared")
 
@@ -214,108 +233,117 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored location dimension after rebuilding it from silver."""
     table = scratch_warehouse(spark, data_dir).locations
-    table.replace(gold.location_dimension(read_input(spark, data_dir, "silver_observations")))
+    table.replace(gold.location_dimension(read_input(spark, data_dir, SILVER)))
     return table.read()
 
 
 def dim_weather_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored condition dimension after rebuilding it from silver."""
     table = scratch_warehouse(spark, data_dir).conditions
-    table.replace(gold.condition_dimension(read_input(spark, data_dir, "silver_observations")))
+    table.replace(gold.condition_dimension(read_input(spark, data_dir, SILVER)))
     return table.read()
 
 
+def fact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each silver reading as a fact, with its location key, local day and wall clock time."""
+    return gold.to_facts(read_input(spark, data_dir, SILVER))
+
+
 def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after merging silver's readings into it."""
-    facts = scratch_warehouse(spark, data_dir, "silver_observations", facts="stored_facts").facts
-    gold.merge_facts(facts, gold.to_facts(read_input(spark, data_dir, "silver_observations")))
+    facts = scratch_warehouse(spark, data_dir, SILVER, facts=FACTS).facts
+    gold.merge_facts(facts, fact_observations(spark, data_dir))
     return facts.read()
 
 
 def dedup_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after keeping only the newest row of each key."""
-    facts = scratch_warehouse(spark, data_dir, facts="stored_facts").facts
+    facts = scratch_warehouse(spark, data_dir, facts=FACTS).facts
     gold.deduplicate_facts(facts)
     return facts.read()
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 daily measures of silver, per location and local day."""
-    return gold.daily_metrics(gold.to_facts(read_input(spark, data_dir, "silver_observations")))
+    return gold.daily_metrics(fact_observations(spark, data_dir))
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily weather after building gold from silver and the stored facts."""
-    warehouse = scratch_warehouse(spark, data_dir, silver="silver_observations", facts="stored_facts")
+    warehouse = scratch_warehouse(spark, data_dir, silver=SILVER, facts=FACTS)
     gold.build_gold(warehouse)
     return gold.daily_by_city(warehouse)
 
 
 def refresh_gold_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after a load reached it through silver's changes, and which rows that touched."""
-    warehouse = scratch_warehouse(spark, data_dir, bronze="bronze_observations", silver="silver_observations")
+    warehouse = scratch_warehouse(spark, data_dir, bronze=BRONZE, silver=SILVER)
     gold.build_gold(warehouse)
     _load_and_publish(warehouse)
     touched = gold.refresh_gold(warehouse)
-    daily = warehouse.daily.read()
-    refreshed = in_groups(daily, touched).selectExpr("*", "true AS refreshed")
-    return replace_groups(daily.selectExpr("*", "false AS refreshed"), touched, refreshed)
+    return mark_groups(warehouse.daily.read(), touched, "refreshed")
+
+
+def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest batch in bronze, which is the one that an audit checks unless told otherwise."""
+    return audit.latest_batch(read_input(spark, data_dir, BRONZE))
+
+
+def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each batch has in bronze, silver, the quarantine and the facts."""
+    layers = {"bronze_count": BRONZE, "silver_count": SILVER, "quarantine_count": QUARANTINE, "gold_fact_count": FACTS}
+    return audit.count_by_batch(**{count: read_input(spark, data_dir, table) for count, table in layers.items()})
 
 
 def audit_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged checks and row counts of the newest batch, after loading silver and the facts."""
-    warehouse = _loaded_silver(
+    warehouse = scratch_warehouse(
         spark,
         data_dir,
-        quarantine="quarantined_observations",
-        facts="stored_facts",
-        quality_log="quality_log",
-        run_log="run_log",
+        bronze=BRONZE,
+        silver=SILVER,
+        quarantine=QUARANTINE,
+        facts=FACTS,
+        quality_log=QUALITY_LOG,
+        run_log=RUN_LOG,
     )
+    silver.load_silver(warehouse, warehouse.bronze.read())
     gold.merge_facts(warehouse.facts, gold.to_facts(warehouse.silver.read()))
     return audit.audit_batch(warehouse)
 
 
 def quality_results_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged results of both quality checks for every stored batch."""
-    warehouse = scratch_warehouse(
-        spark, data_dir, silver="silver_observations", quarantine="quarantined_observations", facts="stored_facts"
-    )
+    warehouse = scratch_warehouse(spark, data_dir, quarantine=QUARANTINE, facts=FACTS)
     in_silver, in_quarantine, in_facts = (
-        table.read().select("batch_id") for table in (warehouse.silver, warehouse.quarantine, warehouse.facts)
+        layer.select("batch_id") for layer in read_inputs(spark, data_dir, SILVER, QUARANTINE, FACTS)
     )
-    results = audit.log_checks(warehouse, in_silver.union(in_quarantine).union(in_facts))
+    results = audit.log_checks(warehouse, audit.Batches(in_silver.union(in_quarantine).union(in_facts)))
     return results.select("batch_id", "check_name", "target_table", "status", "failed_records", "execution_timestamp")
 
 
 def compaction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered folders where compaction would lower the file count."""
-    return maintenance.compaction_candidates(read_input(spark, data_dir, "table_files"))
+    return maintenance.compaction_candidates(read_input(spark, data_dir, FILE_REGISTER))
 
 
 def expire_files(spark: SparkSession, data_dir: str, as_of: datetime = _REGISTER_TAKEN_AT) -> DataFrame:
     """The registered files that are past retention and safe to delete. Nothing is deleted."""
-    return maintenance.expired_files(read_input(spark, data_dir, "table_files"), as_of)
+    return maintenance.expired_files(read_input(spark, data_dir, FILE_REGISTER), as_of)
 
 
 def full_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily weather after running all five tasks on the landed payloads."""
-    start = scratch_warehouse(
-        spark,
-        data_dir,
-        "raw_payloads",
-        bronze="bronze_observations",
-        silver="silver_observations",
-        quarantine="quarantined_observations",
-        facts="stored_facts",
+    warehouse = scratch_warehouse(
+        spark, data_dir, PAYLOADS, bronze=BRONZE, silver=SILVER, quarantine=QUARANTINE, facts=FACTS
     )
-    payloads = read_input(spark, data_dir, "raw_payloads")
-    return gold.daily_by_city(run_workflow(spark, start.root, payloads, by_day=start.by_day))
+    run_workflow(warehouse, read_input(spark, data_dir, PAYLOADS))
+    return gold.daily_by_city(warehouse)
 
 
 def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily weather after rebuilding every other layer from bronze."""
-    warehouse = scratch_warehouse(spark, data_dir, bronze="bronze_observations")
+    warehouse = scratch_warehouse(spark, data_dir, bronze=BRONZE)
     recovery.rebuild(warehouse)
     return gold.daily_by_city(warehouse, "country")
 
@@ -326,7 +354,7 @@ def _stop(table: str) -> None:
 
 def resume_stopped_load(spark: SparkSession, data_dir: str, second_from: datetime = _SECOND_LOAD_FROM) -> DataFrame:
     """A recovery drill: rows per batch and layer after the second of two loads was stopped and resumed."""
-    first = scratch_warehouse(spark, data_dir, bronze="bronze_observations")
+    first = scratch_warehouse(spark, data_dir, bronze=BRONZE)
     recovery.load_pending(first, before=second_from)
     with suppress(InterruptedError):
         recovery.load_pending(first, on_written=_stop)
@@ -334,7 +362,6 @@ def resume_stopped_load(spark: SparkSession, data_dir: str, second_from: datetim
     resumed = Warehouse(spark, first.root, first.by_day)
     recovery.load_pending(resumed)
     return audit.count_by_batch(
-        resumed.loaded.read(),
         bronze_count=resumed.bronze.read(),
         quarantine_count=resumed.quarantine.read(),
         silver_count=resumed.silver.read(),

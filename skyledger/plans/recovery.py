@@ -4,11 +4,11 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.clock import instant
 from skyledger.operators.merge import newest_per_key
 from skyledger.operators.rules import Rules, accepted, rejected
-from skyledger.plans.audit import FAILED, SUCCESS, log_run
+from skyledger.plans.audit import FAILED, SUCCESS, Batches, log_run
 from skyledger.plans.gold import build_gold, merge_facts, to_facts
 from skyledger.plans.silver import flatten_observations, merge_readings, quarantine_rejects
 from skyledger.plans.warehouse import Warehouse
@@ -20,13 +20,13 @@ def pending_deliveries(warehouse: Warehouse, before: datetime | None = None) ->
     """The deliveries in bronze, optionally up to a time, that no finished load has covered."""
     deliveries = warehouse.bronze.read().select(*DELIVERY).distinct()
     if before:
-        deliveries = deliveries.where(f"ingestion_timestamp < {instant(before)}")
+        deliveries = deliveries.where(F.col("ingestion_timestamp") < before)
     return broadcast_if_small(deliveries.join(warehouse.loaded.read(), list(DELIVERY), "left_anti"))
 
 
 def delivered_rows(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """The bronze rows of some deliveries, read from their days' folders only."""
-    bronze = warehouse.bronze.read(warehouse.bronze.parts_of(deliveries))
+    bronze = warehouse.bronze.read(warehouse.bronze.partitions_of(deliveries))
     return bronze.join(deliveries, list(DELIVERY), "left_semi")
 
 
@@ -52,21 +52,22 @@ def load_pending(
         on_written(warehouse.quarantine.name)
         merge_readings(warehouse, observations, rules)
         on_written(silver.name)
-        merge_facts(warehouse.facts, to_facts(silver.read(silver.parts_of(observations))))
+        merge_facts(warehouse.facts, to_facts(silver.read(silver.partitions_of(observations))))
         on_written(warehouse.facts.name)
     except Exception:
-        log_run(warehouse, deliveries, FAILED)
+        log_run(warehouse, Batches(deliveries), FAILED)
         raise
-    log_run(warehouse, deliveries, SUCCESS)
+    log_run(warehouse, Batches(deliveries), SUCCESS)
     warehouse.loaded.append(deliveries)
 
 
 def rebuild(warehouse: Warehouse, rules: Rules = RULES) -> None:
     """Replace quarantine, silver and all of gold by what bronze alone gives. Bronze is only read."""
     observations = flatten_observations(warehouse.bronze.read())
+    readings = newest_per_key(accepted(observations, rules), warehouse.silver_key, SILVER_VERSION)
     run_together(
         warehouse.spark,
         lambda: warehouse.quarantine.replace(rejected(observations, rules)),
-        lambda: warehouse.silver.replace(newest_per_key(accepted(observations, rules), warehouse.silver_key, SILVER_VERSION)),
+        lambda: warehouse.silver.replace(readings),
     )
     build_gold(warehouse, keep_stored_facts=False)

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.sql import literal, named
-from skyledger.operators.json_columns import flatten
+from skyledger.operators.json_columns import Field, field_columns
 from skyledger.operators.merge import newest_per_key, replace_groups, row_changes, upsert_unique
 from skyledger.operators.rules import Rules, accepted, rejected
 from skyledger.plans.warehouse import Warehouse
-from skyledger.session import run_together
+from skyledger.session import checkpointed, run_together
 from skyledger.sources.table import Table
 from skyledger.weather import DELIVERY, LINEAGE, OBSERVATION_FIELDS, RULES, SILVER_COLUMNS, SILVER_VERSION
 
@@ -17,9 +17,9 @@ from skyledger.weather import DELIVERY, LINEAGE, OBSERVATION_FIELDS, RULES, SILV
 SILVER_FEED = "silver"
 
 
-def flatten_observations(bronze: DataFrame) -> DataFrame:
-    """Bronze rows as silver's 37 columns. Values that are absent or of another type are null."""
-    return flatten(bronze, OBSERVATION_FIELDS, after=tuple(LINEAGE))
+def flatten_observations(bronze: DataFrame, *further: Field) -> DataFrame:
+    """Bronze rows as silver's 37 columns and any further fields. Values absent or of another type are null."""
+    return bronze.select(*field_columns(bronze, (*OBSERVATION_FIELDS, *further)), *LINEAGE)
 
 
 def quarantine_rejects(warehouse: Warehouse, observations: DataFrame, rules: Rules = RULES) -> None:
@@ -30,16 +30,18 @@ def quarantine_rejects(warehouse: Warehouse, observations: DataFrame, rules: Rul
     deliveries = observations.select(*DELIVERY).distinct()
     warehouse.quarantine.rewrite(
         lambda stored: replace_groups(stored, deliveries, rejected(observations, rules)),
-        warehouse.quarantine.parts_of(observations),
+        warehouse.quarantine.partitions_of(observations),
     )
 
 
-def merge_readings(warehouse: Warehouse, observations: DataFrame, rules: Rules = RULES, keep_newer: bool = False) -> None:
+def merge_readings(
+    warehouse: Warehouse, observations: DataFrame, rules: Rules = RULES, keep_newer: bool = False
+) -> None:
     """Upsert the newest valid row of each key. With ``keep_newer``, a newer stored row stays."""
     valid = accepted(observations, rules)
     warehouse.silver.rewrite(
         lambda stored: upsert_unique(stored, valid, warehouse.silver_key, SILVER_VERSION, keep_newer=keep_newer),
-        warehouse.silver.parts_of(observations),
+        warehouse.silver.partitions_of(observations),
     )
 
 
@@ -56,7 +58,7 @@ def load_silver(warehouse: Warehouse, bronze: DataFrame, rules: Rules = RULES, k
 def load_batches(warehouse: Warehouse, batch_ids: Sequence[str], rules: Rules = RULES) -> None:
     """Load or replay named batches, in any order: a stale reading never replaces a newer one."""
     if batch_ids:
-        bronze = warehouse.bronze.read().where(f"batch_id IN ({', '.join(map(literal, batch_ids))})")
+        bronze = warehouse.bronze.read().where(F.col("batch_id").isin(*batch_ids))
         load_silver(warehouse, bronze, rules, keep_newer=True)
 
 
@@ -69,6 +71,11 @@ def split_by_rules(rows: DataFrame, rules: Rules, accepted_to: Table, rejected_t
     )
 
 
+def caught_up_with(table: Table) -> int:
+    """The silver version that a downstream table reflects; 0 if it reflects none yet."""
+    return table.manifest().progress.get(SILVER_FEED, 0)
+
+
 def publish_changes(warehouse: Warehouse, since_version: int | None = None) -> None:
     """Append silver's net row changes to the change table, tagged with the current silver version.
 
@@ -76,13 +83,14 @@ def publish_changes(warehouse: Warehouse, since_version: int | None = None) -> N
     Only folders that were replaced or added in between are compared.
     """
     silver = warehouse.silver
-    if since_version is None:
-        since_version = warehouse.changes.listing().progress.get(SILVER_FEED, 0)
-    old, new = silver.listing(since_version), silver.listing()
+    old = silver.manifest(caught_up_with(warehouse.changes) if since_version is None else since_version)
+    new = silver.manifest()
     before = silver.read_folders(new, sorted(set(old.folders).difference(new.folders)))
     after = silver.read_folders(new, sorted(set(new.folders).difference(old.folders)))
-    changes = row_changes(before, after, warehouse.silver_key).select("*", *named(silver_version=f"{new.version}L"))
-    warehouse.changes.append(changes, {SILVER_FEED: new.version})
+    changes = row_changes(before, after, warehouse.silver_key)
+    warehouse.changes.append(
+        changes.withColumn("silver_version", F.lit(new.version).cast("bigint")), {SILVER_FEED: new.version}
+    )
 
 
 def release_quarantined(warehouse: Warehouse, rules: Rules) -> DataFrame:
@@ -94,14 +102,14 @@ def release_quarantined(warehouse: Warehouse, rules: Rules) -> DataFrame:
     key = warehouse.silver_key
     quarantined = warehouse.quarantine.read().select(*SILVER_COLUMNS)
     passing = accepted(quarantined, rules)
-    present = warehouse.silver.read(warehouse.silver.parts_of(passing)).select(*key, *named(present="true"))
-    outcomes = (
+    stored = warehouse.silver.read(warehouse.silver.partitions_of(passing))
+    outcomes = checkpointed(
         newest_per_key(passing, key, SILVER_VERSION)
-        .join(passing.groupBy(*key).agg(*named(rows_cleared="count(*)")), key)
-        .join(present, key, "left")
-        .select(*SILVER_COLUMNS, *named(outcome="IF(present, 'already_present', 'released')"), "rows_cleared")
+        .join(stored.select(*key, F.lit("already_present").alias("outcome")), key, "left")
+        .fillna("released", "outcome")
+        .join(passing.groupBy(*key).agg(F.count("*").alias("rows_cleared")), key)
     )
     # Silver goes first: a stop in between leaves rows in both tables, which the next run tidies up.
-    warehouse.silver.append(outcomes.where("outcome = 'released'").select(*SILVER_COLUMNS))
-    warehouse.quarantine.replace(rejected(quarantined, rules).distinct())
+    warehouse.silver.append(outcomes.where(F.col("outcome") == "released").select(*SILVER_COLUMNS))
+    warehouse.quarantine.replace(rejected(quarantined.distinct(), rules))
     return outcomes

@@ -4,6 +4,7 @@ SELECT batch_id, count(*) AS row_count, count(dni) AS dni_rows, count(pm2_5) AS
 FROM (
     FROM (${parsed_payloads})
     UNION ALL BY NAME
-    SELECT batch_id, b.current.dni, b.current.air_quality.pm2_5, b.current.uv, b.current.cloud FROM bronze_observations b
+    SELECT batch_id, b.current.dni, b.current.air_quality.pm2_5, b.current.uv, b.current.cloud
+    FROM bronze_observations b
 )
 GROUP BY batch_id

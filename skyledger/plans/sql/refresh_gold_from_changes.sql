@@ -5,4 +5,5 @@ WITH changes AS (${silver_change_feed}),
 SELECT daily.*, touched.location_key IS NOT NULL AS refreshed
 FROM (${summary_of_facts}) daily
 LEFT JOIN touched
-    ON touched.location_key = daily.location_key AND touched.observation_date IS NOT DISTINCT FROM daily.observation_date
+    ON touched.location_key = daily.location_key
+    AND touched.observation_date IS NOT DISTINCT FROM daily.observation_date

@@ -10,5 +10,6 @@ candidates AS (SELECT * EXCLUDE (broken) FROM (${rule_checks}) WHERE len(broken)
 SELECT name, last_updated_epoch, kept.batch_id, kept.temp_celsius,
     if(stored.batch_id IS NULL, 'released', 'already_present') AS outcome, rows_cleared
 FROM (${newest_readings}) kept
-JOIN (SELECT name, last_updated_epoch, count(*) AS rows_cleared FROM candidates GROUP BY ALL) USING (name, last_updated_epoch)
+JOIN (SELECT name, last_updated_epoch, count(*) AS rows_cleared FROM candidates GROUP BY ALL)
+    USING (name, last_updated_epoch)
 LEFT JOIN silver_observations stored USING (name, last_updated_epoch)

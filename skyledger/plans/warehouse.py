@@ -2,20 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import weather
-from skyledger.functions.clock import utc_day
+from skyledger.functions.clock import utc_day, utc_day_of
 from skyledger.session import scratch_path
 from skyledger.sources.files import Folder
 from skyledger.sources.inputs import input_path, read_input
 from skyledger.sources.table import Table
 
 # Below this size, day folders would hold little more than Parquet footers.
-SPLIT_BY_DAY_BYTES = 1 << 30
+DAY_FOLDERS_FROM_BYTES = 1 << 30
 
 _ORIGIN = "payload_id bigint, request_id bigint, raw_json string, parsed boolean"
-_FAILED_REQUEST = """
+_CHANGES = f"change_type string, {weather.SILVER_SCHEMA}, silver_version bigint"
+_DELIVERIES = "batch_id string, ingestion_timestamp timestamp"
+_FAILED_REQUESTS = """
     request_id bigint, batch_id string, endpoint string, attempts bigint, last_status bigint,
     error string, execution_timestamp timestamp"""
 
@@ -31,36 +34,46 @@ class Warehouse:
     ``region`` and ``country`` to it to keep them apart.
     """
 
-    def __init__(self, spark: SparkSession, root: str, by_day: bool = True, silver_key: Sequence[str] = weather.SILVER_KEY):
+    def __init__(
+        self, spark: SparkSession, root: str, by_day: bool = True, silver_key: Sequence[str] = weather.SILVER_KEY
+    ):
         self.spark = spark
         self.root = root
         self.by_day = by_day
         self.silver_key = list(silver_key)
-        table, landed = self.table, weather.INGESTION_DAY
+        self._tables: dict[str, Table] = {}
+        ingested = utc_day_of("ingestion_timestamp")
+        updated, observed = utc_day(F.col("last_updated_epoch")), utc_day(F.col("observation_epoch"))
 
-        self.bronze = table("bronze/brz_weather_observations", f"{weather.BRONZE_SCHEMA}, {_ORIGIN}", landed)
-        self.history = table("bronze/brz_weather_history", f"{weather.DAY_REPORT_SCHEMA}, {_ORIGIN}", landed)
-        self.forecasts = table("bronze/brz_weather_forecasts", f"{weather.DAY_REPORT_SCHEMA}, {_ORIGIN}", landed)
+        self.bronze = self.table("bronze/brz_weather_observations", f"{weather.BRONZE_SCHEMA}, {_ORIGIN}", ingested)
+        self.history = self.table("bronze/brz_weather_history", f"{weather.DAY_REPORT_SCHEMA}, {_ORIGIN}", ingested)
+        self.forecasts = self.table("bronze/brz_weather_forecasts", f"{weather.DAY_REPORT_SCHEMA}, {_ORIGIN}", ingested)
 
-        self.silver = table("silver/slv_weather_observations", weather.SILVER_SCHEMA, utc_day("last_updated_epoch"))
-        self.quarantine = table("silver/slv_invalid_records", weather.QUARANTINE_SCHEMA, landed)
-        self.changes = table(
-            "silver/slv_changes", f"change_type string, {weather.SILVER_SCHEMA}, silver_version bigint", "silver_version"
-        )
+        self.silver = self.table("silver/slv_weather_observations", weather.SILVER_SCHEMA, updated)
+        self.quarantine = self.table("silver/slv_invalid_records", weather.QUARANTINE_SCHEMA, ingested)
+        self.changes = self.table("silver/slv_changes", _CHANGES, F.col("silver_version"))
 
-        self.locations = table("gold/dim_location")
-        self.conditions = table("gold/dim_weather_condition")
-        self.facts = table("gold/fact_weather_observations", weather.FACT_SCHEMA, utc_day("observation_epoch"))
-        self.daily = table("gold/gld_daily_weather_metrics", split_by="observation_date")
+        self.locations = self.table("gold/dim_location")
+        self.conditions = self.table("gold/dim_weather_condition")
+        self.facts = self.table("gold/fact_weather_observations", weather.FACT_SCHEMA, observed)
+        self.daily = self.table("gold/gld_daily_weather_metrics", partition_by=F.col("observation_date"))
 
-        self.quality_log = table("observability/data_quality_results", weather.QUALITY_LOG_SCHEMA)
-        self.run_log = table("observability/pipeline_runs", weather.RUN_LOG_SCHEMA)
-        self.failed_requests = table("observability/failed_requests", _FAILED_REQUEST)
-        self.loaded = table("observability/loaded_deliveries", "batch_id string, ingestion_timestamp timestamp")
+        self.quality_log = self.table("observability/data_quality_results", weather.QUALITY_LOG_SCHEMA)
+        self.run_log = self.table("observability/pipeline_runs", weather.RUN_LOG_SCHEMA)
+        self.failed_requests = self.table("observability/failed_requests", _FAILED_REQUESTS)
+        self.loaded = self.table("observability/loaded_deliveries", _DELIVERIES)
 
-    def table(self, path: str, declared: str = "", split_by: str | None = None) -> Table:
-        """A table at a path below the root."""
-        return Table(self.spark, f"{self.root}/{path}", declared, split_by if self.by_day else None)
+    def table(self, path: str, declared: str = "", partition_by: Column | None = None) -> Table:
+        """Declare a table at a path below the root. Nothing is written until it is."""
+        table = Table(self.spark, f"{self.root}/{path}", declared, partition_by if self.by_day else None)
+        self._tables[table.name] = table
+        return table
+
+    def register_views(self) -> None:
+        """Make each existing table, as it stands now, available to ``spark.sql`` under its name."""
+        for name, table in self._tables.items():
+            if table.exists():
+                table.read().createOrReplaceTempView(name)
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str, *inputs: str, **copies: str) -> Warehouse:
@@ -70,7 +83,7 @@ def scratch_warehouse(spark: SparkSession, data_dir: str, *inputs: str, **copies
     the job's other ``inputs`` decide by their size whether day folders pay off.
     """
     size = sum(Folder(spark, input_path(data_dir, name)).size() for name in (*inputs, *copies.values()))
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), by_day=size >= SPLIT_BY_DAY_BYTES)
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), by_day=size >= DAY_FOLDERS_FROM_BYTES)
     for table, name in copies.items():
         getattr(warehouse, table).start_from(input_path(data_dir, name), read_input(spark, data_dir, name).schema)
     return warehouse

@@ -1,54 +1,70 @@
 """The five tasks in order: ingest, silver, gold, audit and upkeep."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
-from skyledger.plans.audit import audit_batch, log_failure
+from pyspark.sql import DataFrame
+
+from skyledger.operators.rules import Rules
+from skyledger.plans.audit import FAILED, audit_batch, log_run, one_batch
 from skyledger.plans.bronze import ingest_payloads
 from skyledger.plans.gold import build_gold, refresh_gold
 from skyledger.plans.maintenance import maintain
 from skyledger.plans.recovery import delivered_rows, pending_deliveries
-from skyledger.plans.silver import SILVER_FEED, load_silver, publish_changes
+from skyledger.plans.silver import caught_up_with, load_silver, publish_changes
 from skyledger.plans.warehouse import Warehouse
+from skyledger.sources.upkeep import RETENTION_HOURS
+from skyledger.weather import RULES
+
+logger = logging.getLogger(__name__)
 
 
-def update_silver(warehouse: Warehouse, incremental: bool) -> None:
+def update_silver(warehouse: Warehouse, rules: Rules = RULES, incremental: bool = False) -> None:
     """Load all of bronze into silver, or only the deliveries that no incremental load has covered."""
     if not incremental:
-        load_silver(warehouse, warehouse.bronze.read())
+        load_silver(warehouse, warehouse.bronze.read(), rules)
         return
     deliveries = pending_deliveries(warehouse)
     if not deliveries.isEmpty():
-        load_silver(warehouse, delivered_rows(warehouse, deliveries), keep_newer=True)
+        load_silver(warehouse, delivered_rows(warehouse, deliveries), rules, keep_newer=True)
         warehouse.loaded.append(deliveries)
 
 
-def update_gold(warehouse: Warehouse, incremental: bool) -> None:
+def update_gold(warehouse: Warehouse, incremental: bool = False) -> None:
     """Build gold from all of silver, or apply only what changed in silver since gold was built."""
-    built_from = warehouse.daily.listing().progress.get(SILVER_FEED)
-    if not incremental or built_from is None:
+    built_from = caught_up_with(warehouse.daily)
+    if not incremental or not built_from:
         build_gold(warehouse)
-    elif built_from < warehouse.silver.listing().version:
-        published = warehouse.changes.listing().progress.get(SILVER_FEED, 0)
-        publish_changes(warehouse, max(built_from, published))
+    elif built_from < warehouse.silver.manifest().version:
+        publish_changes(warehouse, max(built_from, caught_up_with(warehouse.changes)))
         refresh_gold(warehouse)
 
 
 def run_workflow(
-    spark: SparkSession, root: str, payloads: DataFrame, *, by_day: bool = True, incremental: bool = False
-) -> Warehouse:
-    """Take landed payloads to each city's daily weather in the warehouse at ``root``.
+    warehouse: Warehouse,
+    payloads: DataFrame | None = None,
+    *,
+    rules: Rules = RULES,
+    incremental: bool = False,
+    retention_hours: float = RETENTION_HOURS,
+) -> DataFrame:
+    """Take landed payloads, or what a poll put in bronze, to each city's daily weather. Returns the audit.
 
     A task that fails stops the later ones, and the run is logged as failed. Running again is safe.
-    ``incremental`` gives the same tables at a cost that follows the new data, not the history.
+    ``incremental`` gives the same tables, but validates and rewrites only what is new.
     """
-    warehouse = Warehouse(spark, root, by_day)
     try:
-        ingest_payloads(warehouse.bronze, payloads)
-        update_silver(warehouse, incremental)
+        if payloads is not None:
+            logger.info("ingesting payloads into %s", warehouse.root)
+            ingest_payloads(warehouse.bronze, payloads)
+        logger.info("loading silver")
+        update_silver(warehouse, rules, incremental)
+        logger.info("building gold")
         update_gold(warehouse, incremental)
     except Exception:
-        log_failure(warehouse)
+        log_run(warehouse, one_batch(warehouse), FAILED)
         raise
-    audit_batch(warehouse)
-    maintain(warehouse)
-    return warehouse
+    logger.info("auditing the newest batch")
+    audit = audit_batch(warehouse)
+    logger.info("compacting tables")
+    maintain(warehouse, retention_hours)
+    return audit

@@ -4,53 +4,74 @@ Each first reduces the readings to one row per location and day or month. Window
 those rows, so their length is bounded by the calendar however often a place reports.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from skyledger.functions import exact
-from skyledger.functions.sql import named
+from skyledger.functions.clock import local_day
+from skyledger.operators.json_columns import Field
+from skyledger.operators.merge import newest_per_key
+from skyledger.operators.rules import accepted, non_negative
 from skyledger.operators.series import merge_stretches
-from skyledger.operators.summary import highest, lowest, mean, row_count, summarise, total
+from skyledger.operators.summary import (
+    Total,
+    highest,
+    lowest,
+    mean,
+    measure_columns,
+    row_count,
+    summarise,
+    total,
+    total_columns,
+)
 from skyledger.plans.gold import condition_dimension
-from skyledger.reports.readings import dated, located, location_days
-from skyledger.weather import LOCAL_DAY, LOCATION_DAY, LOCATION_KEY
+from skyledger.plans.silver import flatten_observations
+from skyledger.reports.readings import dated, location_days
+from skyledger.weather import LOCATION_DAY, RULES, SILVER_VERSION, location_key
 
 HEAT_CELSIUS = 30
 FROST_CELSIUS = 0
 HEAVY_RAIN_MM = 10
 GALE_KPH = 62
 
-_COMPASS = "array('N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW')"
-_MONTH = "trunc(observation_date, 'month')"
-_DAYS_IN_ORDER = "PARTITION BY location_key ORDER BY unix_date(observation_date)"
-_WARMTH = f"sum({exact.billionths('temp_celsius')})"
-_RAIN = f"sum({exact.billionths('precipitation_mm')})"
+# The eight sectors of the wind rose, clockwise.
+_COMPASS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
+
+
+def _city() -> Column:
+    return F.col("name").alias("city")
+
+
+def _month() -> Column:
+    return F.trunc("observation_date", "month").alias("month_start")
+
+
+def _days_in_order() -> WindowSpec:
+    return Window.partitionBy("location_key").orderBy("day_number")
 
 
 def temperature_trends(silver: DataFrame) -> DataFrame:
     """Mean, lowest and highest temperature per city and local day."""
     return location_days(
         silver,
-        "name",
+        _city(),
         "country",
         avg_temp_celsius=mean("temp_celsius", rounded=True),
         min_temp_celsius=lowest("temp_celsius"),
         max_temp_celsius=highest("temp_celsius"),
-    ).withColumnRenamed("name", "city")
+    )
 
 
 def rain_and_wind_summary(silver: DataFrame) -> DataFrame:
     """Each city's rainfall and peak wind over all its readings, and the days it reported on."""
+    measures = {
+        "cumulative_rain_mm": total("precipitation_mm", rounded=True),
+        "peak_wind_kph": highest("wind_speed", rounded=True),
+    }
     return (
-        silver.groupBy(*named(location_key=LOCATION_KEY, city="name", country="country", day=LOCAL_DAY))
-        .agg(*named(rain=_RAIN, wind="max(wind_speed)"))
+        silver.groupBy(location_key(), _city(), "country", local_day(F.col("last_updated")).alias("day"))
+        .agg(*total_columns(measures))
         .groupBy("location_key", "city", "country")
-        .agg(
-            *named(
-                cumulative_rain_mm=exact.rounded("sum(rain)"),
-                peak_wind_kph="round(max(wind), 2)",
-                days="count(day)",
-            )
-        )
+        .agg(*measure_columns(measures, Total.of_totals), F.count("day").alias("days"))
     )
 
 
@@ -59,11 +80,11 @@ def condition_mix(silver: DataFrame) -> DataFrame:
     keys = ("country", "month_start", "condition_code")
     return (
         dated(silver)
-        .groupBy("location_key", "country", "condition_code", *named(month_start=_MONTH))
-        .agg(*named(readings="count(*)"))
+        .groupBy("location_key", "country", "condition_code", _month())
+        .agg(F.count("*").alias("readings"))
         .groupBy(*keys)
-        .agg(*named(readings="sum(readings)", locations="count(*)"))
-        .select("*", *named(share="readings / sum(readings) OVER (PARTITION BY country, month_start)"))
+        .agg(F.sum("readings").alias("readings"), F.count("*").alias("locations"))
+        .withColumn("share", F.col("readings") / F.sum("readings").over(Window.partitionBy("country", "month_start")))
         .join(condition_dimension(silver), "condition_code")
         .select(*keys, "condition_text", "readings", "locations", "share")
     )
@@ -74,65 +95,51 @@ def monthly_rollup(silver: DataFrame) -> DataFrame:
 
     A location's wet days are kept as one bit per day of the month, so nothing is counted distinctly.
     """
-    wet_day = "IF(precipitation_mm > 0, shiftleft(1L, day(observation_date)), 0)"
+    keys = ("month_start", "country", "region")
+    measures = {
+        "avg_temp_celsius": mean("temp_celsius", rounded=True),
+        "min_temp_celsius": lowest("temp_celsius"),
+        "max_temp_celsius": highest("temp_celsius"),
+        "peak_wind_kph": highest("wind_speed"),
+    }
+    wet_day = F.when(F.col("precipitation_mm") > 0, F.expr("shiftleft(1L, day(observation_date))")).otherwise(0)
+    level = F.when(F.grouping("country") == 1, "all").when(F.grouping("region") == 1, "country").otherwise("region")
     return (
         dated(silver)
-        .groupBy("location_key", "country", "region", *named(month_start=_MONTH))
-        .agg(
-            *named(
-                rows="count(*)",
-                wet=f"bit_count(bit_or({wet_day}))",
-                warmth=_WARMTH,
-                low="min(temp_celsius)",
-                high="max(temp_celsius)",
-                wind="max(wind_speed)",
-            )
-        )
-        .rollup("month_start", "country", "region")
+        .groupBy("location_key", "country", "region", _month())
+        .agg(*total_columns(measures), F.count("*").alias("readings"), F.bit_count(F.bit_or(wet_day)).alias("wet_days"))
+        .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(
-            *named(
-                level="CASE grouping_id() WHEN 0 THEN 'region' WHEN 1 THEN 'country' ELSE 'all' END",
-                readings="sum(rows)",
-                locations="count(*)",
-                wet_days="sum(wet)",
-                avg_temp_celsius=exact.rounded("sum(warmth)", "sum(rows)"),
-                min_temp_celsius="min(low)",
-                max_temp_celsius="max(high)",
-                peak_wind_kph="max(wind)",
-            )
+            level.alias("level"),
+            F.sum("readings").alias("readings"),
+            F.count("*").alias("locations"),
+            F.sum("wet_days").alias("wet_days"),
+            *measure_columns(measures, Total.of_totals),
         )
-        .where("month_start IS NOT NULL")
-        .selectExpr("month_start", "level", "* EXCEPT (month_start, level)")
+        .select("month_start", "level", "country", "region", "readings", "locations", "wet_days", *measures)
     )
 
 
 def rolling_week_trends(silver: DataFrame) -> DataFrame:
     """Temperature, rain and peak wind over each day's trailing week, and rainfall to date."""
-    week = f"OVER ({_DAYS_IN_ORDER} RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"
+    rain = total("precipitation_mm", rounded=True)
+    weekly = {
+        "week_avg_temp_celsius": mean("temp_celsius", rounded=True),
+        "week_rain_mm": rain,
+        "week_peak_wind_kph": highest("wind_speed", rounded=True),
+    }
+    to_date = _days_in_order()
+    week = to_date.rangeBetween(-6, Window.currentRow)
     return (
         dated(silver)
         .groupBy(*LOCATION_DAY)
-        .agg(*named(readings="count(*)", warmth=_WARMTH, rain=_RAIN, wind="max(wind_speed)"))
-        .select(
-            *LOCATION_DAY,
-            *named(
-                days_in_week=f"count(*) {week}",
-                week_readings=f"sum(readings) {week}",
-                week_warmth=f"sum(warmth) {week}",
-                week_rain=f"sum(rain) {week}",
-                week_wind=f"max(wind) {week}",
-                rain_to_date=f"sum(rain) OVER ({_DAYS_IN_ORDER})",
-            ),
-        )
+        .agg(*total_columns(weekly))
+        .withColumn("day_number", F.unix_date("observation_date"))
         .select(
             *LOCATION_DAY,
-            "days_in_week",
-            *named(
-                week_avg_temp_celsius=exact.rounded("week_warmth", "week_readings"),
-                week_rain_mm=exact.rounded("week_rain"),
-                week_peak_wind_kph="round(week_wind, 2)",
-                cumulative_rain_mm=exact.rounded("rain_to_date"),
-            ),
+            F.count("*").over(week).alias("days_in_week"),
+            *measure_columns(weekly, lambda part: part.of_totals().over(week)),
+            *measure_columns({"cumulative_rain_mm": rain}, lambda part: part.of_totals().over(to_date)),
         )
     )
 
@@ -141,25 +148,31 @@ def extreme_weather_spells(silver: DataFrame) -> DataFrame:
     """Each unbroken run of days of heat, frost, heavy rain or gale at a location."""
     days = location_days(
         silver,
-        high=highest("temp_celsius"),
-        low=lowest("temp_celsius"),
-        rain=total("precipitation_mm"),
-        gust=highest("gust_speed"),
+        heat=highest("temp_celsius"),
+        frost=lowest("temp_celsius"),
+        heavy_rain=total("precipitation_mm"),
+        gale=highest("gust_speed"),
+    )
+    extreme = {
+        "heat": F.col("heat") >= HEAT_CELSIUS,
+        "frost": F.col("frost") < FROST_CELSIUS,
+        "heavy_rain": F.col("heavy_rain") >= HEAVY_RAIN_MM,
+        "gale": F.col("gale") >= GALE_KPH,
+    }
+    extreme_days = (
+        days.withColumns({kind: F.when(reached, F.col(kind)) for kind, reached in extreme.items()})
+        .unpivot(list(LOCATION_DAY), list(extreme), "kind", "value")
+        .where(F.isnotnull("value"))
     )
-    tests = f"""
-        stack(4, 'heat', high, high >= {HEAT_CELSIUS},
-                 'frost', low, low < {FROST_CELSIUS},
-                 'heavy_rain', rain, rain >= {HEAVY_RAIN_MM},
-                 'gale', gust, gust >= {GALE_KPH}) AS (kind, value, extreme)"""
     return merge_stretches(
-        days.selectExpr(*LOCATION_DAY, tests).where("extreme"),
+        extreme_days,
         ["location_key", "kind"],
         "observation_date",
-        "datediff(observation_date, lag(observation_date) {before}) = 1",
-        start_date="min(observation_date)",
-        end_date="max(observation_date)",
-        days="count(*)",
-        peak_value="IF(kind = 'frost', min(value), max(value))",
+        lambda before: F.datediff("observation_date", before("observation_date")) == 1,
+        F.min("observation_date").alias("start_date"),
+        F.max("observation_date").alias("end_date"),
+        F.count("*").alias("days"),
+        F.when(F.col("kind") == "frost", F.min("value")).otherwise(F.max("value")).alias("peak_value"),
     )
 
 
@@ -168,52 +181,69 @@ def daily_extremes_ranking(silver: DataFrame, top: int = 3) -> DataFrame:
 
     Spark cuts each task's rows down to the top few before it shuffles them by country.
     """
-    days = location_days(
-        silver,
-        "name",
-        "country",
-        high=highest("temp_celsius"),
-        low=lowest("temp_celsius"),
-        rain=total("precipitation_mm"),
-        wind=highest("wind_speed"),
-    )
-    categories = """
-        stack(4, 'hottest', high, high, 'coldest', low, -low, 'wettest', rain, rain, 'windiest', wind, wind)
-        AS (category, measure, merit)"""
-    place = "row_number() OVER (PARTITION BY country, observation_date, category ORDER BY merit DESC, location_key)"
+    categories = {
+        "hottest": highest("temp_celsius"),
+        "coldest": lowest("temp_celsius"),
+        "wettest": total("precipitation_mm"),
+        "windiest": highest("wind_speed"),
+    }
+    contest = ("country", "observation_date", "category")
+    category, measure = F.col("category"), F.col("measure")
+    best_first = Window.partitionBy(*contest).orderBy(F.desc("merit"), "location_key")
     return (
-        days.selectExpr(*LOCATION_DAY, "name AS city", "country", categories)
-        .where("category <> 'wettest' OR measure > 0")
-        .select("*", *named(place=place))
-        .where(f"place <= {top}")
-        .selectExpr("country", "observation_date", "category", "BIGINT(place) AS rank_no", "location_key", "city", "measure")
+        location_days(silver, _city(), "country", **categories)
+        .unpivot([*LOCATION_DAY, "city", "country"], list(categories), "category", "measure")
+        .where((category != "wettest") | (measure > 0))
+        .withColumn("merit", F.when(category == "coldest", -measure).otherwise(measure))
+        .withColumn("rank_no", F.row_number().over(best_first))
+        .where(F.col("rank_no") <= top)
+        .select(*contest, F.col("rank_no").cast("bigint"), "location_key", "city", "measure")
     )
 
 
 def temperature_anomalies(silver: DataFrame, baseline_days: int = 14, least_days: int = 7) -> DataFrame:
     """How far each day's mean temperature lies from the location's own preceding days."""
-    before = f"OVER ({_DAYS_IN_ORDER} RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"
+    before = _days_in_order().rangeBetween(-baseline_days, -1)
+    temp = F.col("avg_temp_celsius")
     return (
         location_days(silver, avg_temp_celsius=mean("temp_celsius", rounded=True))
+        .withColumn("day_number", F.unix_date("observation_date"))
         .select(
-            "*",
-            *named(
-                baseline_days=f"count(*) {before}",
-                baseline_mean=f"avg(avg_temp_celsius) {before}",
-                baseline_stddev=f"stddev_samp(avg_temp_celsius) {before}",
-            ),
+            *LOCATION_DAY,
+            temp,
+            F.count("*").over(before).alias("baseline_days"),
+            F.avg(temp).over(before).alias("baseline_mean"),
+            F.stddev_samp(temp).over(before).alias("baseline_stddev"),
         )
-        .where(f"baseline_days >= {least_days}")
-        .select("*", *named(z_score="try_divide(avg_temp_celsius - baseline_mean, baseline_stddev)"))
+        .where(F.col("baseline_days") >= least_days)
+        .withColumn("z_score", F.try_divide(temp - F.col("baseline_mean"), "baseline_stddev"))
     )
 
 
 def wind_rose(silver: DataFrame) -> DataFrame:
     """How often, how strong and how gusty each location's wind is from eight directions, or calm."""
-    sector = f"IF(wind_speed = 0, 'calm', {_COMPASS}[INT((wind_degree * 2 + 45) DIV 90 % 8)])"
-    winds = located(silver, "wind_speed", "gust_speed", "wind_degree").select("*", *named(sector=sector))
+    nearest = F.rint(F.col("wind_degree") * len(_COMPASS) / 360).cast("int") % len(_COMPASS)
+    sector = F.when(F.col("wind_speed") == 0, "calm").otherwise(F.lit(_COMPASS)[nearest])
     measures = {"readings": row_count(), "avg_wind_kph": mean("wind_speed"), "max_gust_kph": highest("gust_speed")}
-    share = "readings / sum(readings) OVER (PARTITION BY location_key) AS share"
-    return summarise(winds, ["location_key", "sector"], measures).selectExpr(
-        "location_key", "sector", "readings", share, "avg_wind_kph", "max_gust_kph"
+    share = F.col("readings") / F.sum("readings").over(Window.partitionBy("location_key"))
+    return summarise(silver, [location_key(), sector.alias("sector")], measures).select(
+        "location_key", "sector", "readings", share.alias("share"), "avg_wind_kph", "max_gust_kph"
+    )
+
+
+def air_quality_daily(bronze: DataFrame) -> DataFrame:
+    """Mean and peak fine dust per location and local day, from a field that silver does not carry.
+
+    Each reading counts once, by its newest delivery that is valid and has the field.
+    """
+    dust = Field("pm2_5", "double", "current.air_quality.pm2_5")
+    deliveries = accepted(flatten_observations(bronze, dust), RULES | {dust.name: non_negative(dust.name)})
+    reading = ("last_updated_epoch", "name", "region", "country")
+    version = (*SILVER_VERSION, dust.name, "last_updated")
+    return location_days(
+        newest_per_key(deliveries.select(*reading, *version), reading, version),
+        _city(),
+        readings=row_count(),
+        avg_pm2_5=mean(dust.name, rounded=True),
+        max_pm2_5=highest(dust.name),
     )

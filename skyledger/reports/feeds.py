@@ -1,18 +1,21 @@
 """Faults in a location's feed that no validation rule can see in a single row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions import exact
-from skyledger.functions.clock import DAY, HOUR, period, utc_day, wall_clock
-from skyledger.functions.sql import literal, named
-from skyledger.operators.rules import one_of
+from skyledger.functions.clock import DAY, HOUR, in_calendar, period, wall_clock
+from skyledger.functions.exact import BILLION, billionths
+from skyledger.functions.keys import cleaned
 from skyledger.operators.series import equal_runs, with_window
+from skyledger.plans.polling import distinct_places
 from skyledger.reports.readings import BY_LOCATION, located
 
 # IANA names that Java does not list. Spark understands them all but ROC, an old name of Taipei's zone.
 _ZONES_JAVA_OMITS = ("EST", "GMT+0", "GMT-0", "HST", "MST", "ROC")
-_ZONE = "IF(timezone_id = 'ROC', 'Asia/Taipei', timezone_id)"
+
+
+def _newest_epoch(silver: DataFrame) -> Column:
+    return silver.agg(F.max("last_updated_epoch")).scalar()
 
 
 def observation_gaps(silver: DataFrame, longer_than: int = DAY) -> DataFrame:
@@ -20,20 +23,33 @@ def observation_gaps(silver: DataFrame, longer_than: int = DAY) -> DataFrame:
 
     No such gap fits inside a period of that length, so each period's first and last reading suffice.
     """
-    newest = silver.agg(F.max("last_updated_epoch")).scalar()
     return (
-        located(silver, "name")
-        .groupBy("location_key", "name", *named(period=period("epoch", longer_than)))
-        .agg(*named(first="min(epoch)", from_epoch="max(epoch)"))
-        .select("*", *named(resumed="lead(first) OVER (PARTITION BY location_key ORDER BY period)"))
-        .withColumn("to_epoch", F.coalesce("resumed", newest))
-        .select(
-            "location_key",
-            "from_epoch",
-            "to_epoch",
-            *named(city="name", gap_seconds="to_epoch - from_epoch", ongoing="resumed IS NULL"),
-        )
-        .where(f"gap_seconds > {longer_than}")
+        located(silver, F.col("name").alias("city"))
+        .groupBy("location_key", "city", period(F.col("epoch"), longer_than).alias("period"))
+        .agg(F.min("epoch").alias("first"), F.max("epoch").alias("from_epoch"))
+        .withColumn("resumed", F.lead("first").over(Window.partitionBy("location_key").orderBy("period")))
+        .withColumn("to_epoch", F.coalesce("resumed", _newest_epoch(silver)))
+        .withColumn("gap_seconds", F.col("to_epoch") - F.col("from_epoch"))
+        .where(F.col("gap_seconds") > longer_than)
+        .select("location_key", "from_epoch", "to_epoch", "city", "gap_seconds", F.isnull("resumed").alias("ongoing"))
+    )
+
+
+def watch_list_coverage(watch_list: DataFrame, silver: DataFrame, silent_after: int = DAY) -> DataFrame:
+    """For each watched place, whether readings under its name still come, have stopped or never came."""
+    seen = silver.groupBy(cleaned("name").alias("q")).agg(
+        F.count("*").alias("readings"), F.max("last_updated_epoch").alias("last_epoch")
+    )
+    status = (
+        F.when(F.isnull("last_epoch"), "never_seen")
+        .when(_newest_epoch(silver) - F.col("last_epoch") > silent_after, "silent")
+        .otherwise("reporting")
+    )
+    return (
+        distinct_places(watch_list)
+        .join(seen, "q", "left")
+        .fillna(0, "readings")
+        .select("location_id", "q", "readings", "last_epoch", status.alias("status"))
     )
 
 
@@ -44,33 +60,37 @@ def _zone_names(spark: SparkSession) -> list[str]:
     return sorted({*names, *_ZONES_JAVA_OMITS})
 
 
+def _clock_in_zone(epoch: Column, zone: Column, zone_names: list[str]) -> Column:
+    """The wall clock at an epoch; null for an unknown zone."""
+    in_utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=epoch)
+    understood = F.when(zone == "ROC", "Asia/Taipei").otherwise(zone)
+    return F.when(zone.isin(zone_names) & in_calendar(epoch), F.convert_timezone(F.lit("UTC"), understood, in_utc))
+
+
 def local_time_audit(silver: DataFrame) -> DataFrame:
     """The readings whose local time text is unreadable or disagrees with their epoch and zone."""
-    known = f"{one_of('timezone_id', *_zone_names(silver.sparkSession))} AND {utc_day('last_updated_epoch')} IS NOT NULL"
-    in_utc = "TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, last_updated_epoch)"
-    problem = """
-        CASE WHEN stated_time IS NULL THEN 'unreadable_time'
-             WHEN expected_time IS NULL THEN 'unknown_zone'
-             ELSE 'mismatch' END"""
-    times = f"""
-        inline(array(struct({wall_clock("last_updated")} AS stated_time,
-                            IF({known}, convert_timezone('UTC', {_ZONE}, {in_utc}), NULL) AS zoned)))"""
+    zoned = _clock_in_zone(F.col("last_updated_epoch"), F.col("timezone_id"), _zone_names(silver.sparkSession))
     # The one-row generator keeps the filter below from working out both times over and over.
+    times = F.inline(F.array(F.struct(wall_clock(F.col("last_updated")).alias("stated_time"), zoned.alias("zoned"))))
+    stated, expected = F.col("stated_time"), F.col("expected_time")
+    problem = (
+        F.when(stated.isNull(), "unreadable_time")
+        .when(expected.isNull(), "unknown_zone")
+        .when(stated != expected, "mismatch")
+    )
     return (
-        silver.selectExpr("name", "last_updated_epoch", times)
-        .select("*", *named(expected_time="zoned - make_dt_interval(0, 0, 0, second(zoned))"))
-        .where("(stated_time = expected_time) IS NOT TRUE")
+        silver.select("name", "last_updated_epoch", times)
+        .withColumn("expected_time", F.col("zoned") - F.make_dt_interval(secs=F.second("zoned")))
         .select(
             "name",
             "last_updated_epoch",
-            *named(problem=problem),
-            "stated_time",
-            "expected_time",
-            *named(
-                difference_minutes="BIGINT(stated_time - expected_time) DIV 60",
-                wrong_day="DATE(stated_time) <> DATE(expected_time)",
-            ),
+            problem.alias("problem"),
+            stated,
+            expected,
+            period((stated - expected).cast("bigint"), 60).alias("difference_minutes"),
+            (stated.cast("date") != expected.cast("date")).alias("wrong_day"),
         )
+        .where(F.isnotnull("problem"))
     )
 
 
@@ -78,25 +98,29 @@ def stuck_sensor_runs(silver: DataFrame, least_readings: int = 4, least_seconds:
     """Long runs of consecutive readings with exactly the same temperature."""
     return (
         equal_runs(located(silver, "temp_celsius"), BY_LOCATION, "epoch", ["temp_celsius"])
-        .selectExpr("location_key", "run_start AS from_epoch", "run_end AS to_epoch", "run_rows AS readings", "temp_celsius")
-        .where(f"readings >= {least_readings} AND to_epoch - from_epoch >= {least_seconds}")
+        .where((F.col("run_rows") >= least_readings) & (F.col("run_end") - F.col("run_start") >= least_seconds))
+        .withColumnsRenamed({"run_start": "from_epoch", "run_end": "to_epoch", "run_rows": "readings"})
+        .select("location_key", "from_epoch", "to_epoch", "readings", "temp_celsius")
     )
 
 
+def _adjacent_readings(in_order: WindowSpec) -> dict[str, Column]:
+    return {
+        "previous_temp": F.lag("temp_celsius").over(in_order),
+        "next_temp": F.lead("temp_celsius").over(in_order),
+        "previous_epoch": F.lag("epoch").over(in_order),
+        "next_epoch": F.lead("epoch").over(in_order),
+    }
+
+
 def temperature_spikes(silver: DataFrame, jump_celsius: int = 15, within: int = DAY) -> DataFrame:
     """The readings that lie far above, or far below, both the reading before and the one after."""
-    in_order = "OVER ({series} ORDER BY epoch)"
-    beside = {
-        "previous_temp": f"lag(temp_celsius) {in_order}",
-        "next_temp": f"lead(temp_celsius) {in_order}",
-        "previous_epoch": f"lag(epoch) {in_order}",
-        "next_epoch": f"lead(epoch) {in_order}",
-    }
-    here, before, after = map(exact.billionths, ("temp_celsius", "previous_temp", "next_temp"))
-    jump = exact.billionths(str(jump_celsius))
+    readings = located(silver, "temp_celsius")
+    here, before, after = (billionths(F.col(name)) for name in ("temp_celsius", "previous_temp", "next_temp"))
+    epoch, jump = F.col("epoch"), jump_celsius * BILLION
     return (
-        with_window(located(silver, "temp_celsius"), BY_LOCATION, "epoch", beside, behind=within, ahead=within)
-        .where(f"epoch - previous_epoch <= {within} AND next_epoch - epoch <= {within}")
-        .where(f"{here} - greatest({before}, {after}) > {jump} OR least({before}, {after}) - {here} > {jump}")
-        .selectExpr("location_key", "epoch AS last_updated_epoch", "temp_celsius", "previous_temp", "next_temp")
+        with_window(readings, BY_LOCATION, "epoch", _adjacent_readings, behind=within, ahead=within)
+        .where((epoch - F.col("previous_epoch") <= within) & (F.col("next_epoch") - epoch <= within))
+        .where((here - F.greatest(before, after) > jump) | (F.least(before, after) - here > jump))
+        .select("location_key", epoch.alias("last_updated_epoch"), "temp_celsius", "previous_temp", "next_temp")
     )

@@ -1,46 +1,67 @@
 """Checks on the soundness of the star schema."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.keys import fingerprint
-from skyledger.functions.sql import literal, named
-from skyledger.weather import FACT_COLUMNS, FACT_KEY, LOCATION_KEY
+from skyledger.operators.merge import repeated_keys
+from skyledger.plans.gold import to_facts
+from skyledger.session import broadcast_if_small
+from skyledger.weather import FACT_COLUMNS, FACT_KEY, location_key
 
 
 def duplicate_fact_keys(facts: DataFrame) -> DataFrame:
     """The fact keys stored more than once, and how many different ``versions`` each has.
 
-    Rows are told apart by a fingerprint, so four columns are shuffled instead of all 29.
+    The keys alone show which are repeated, so only those rows are compared in all their columns.
     """
+    repeated = broadcast_if_small(repeated_keys(facts, FACT_KEY))
     return (
-        facts.groupBy(*FACT_KEY, "ingestion_timestamp", *named(version=fingerprint(*FACT_COLUMNS)))
-        .agg(*named(copies="count(*)"))
+        facts.join(repeated, list(FACT_KEY), "left_semi")
+        .groupBy(*FACT_COLUMNS)
+        .agg(F.count("*").alias("copies"))
         .groupBy(*FACT_KEY)
         .agg(
-            *named(
-                row_count="sum(copies)",
-                versions="count(*)",
-                first_ingested="min(ingestion_timestamp)",
-                last_ingested="max(ingestion_timestamp)",
-            )
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("versions"),
+            F.min("ingestion_timestamp").alias("first_ingested"),
+            F.max("ingestion_timestamp").alias("last_ingested"),
         )
-        .where("row_count > 1")
     )
 
 
 def _orphans(facts: DataFrame, dimension: DataFrame, dimension_name: str) -> DataFrame:
     (key,) = dimension.columns
-    usage = named(fact_rows="count(*)", first_epoch="min(observation_epoch)", last_epoch="max(observation_epoch)")
     return (
         facts.groupBy(key)
-        .agg(*usage)
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.min("observation_epoch").alias("first_epoch"),
+            F.max("observation_epoch").alias("last_epoch"),
+        )
         .join(dimension, key, "left_anti")
-        .selectExpr(f"{literal(dimension_name)} AS dimension_name", f"STRING({key}) AS missing_key", f"* EXCEPT ({key})")
+        .select(F.lit(dimension_name).alias("dimension_name"), F.col(key).cast("string").alias("missing_key"), "*")
+        .drop(key)
     )
 
 
 def orphan_facts(facts: DataFrame, silver: DataFrame) -> DataFrame:
     """The locations and conditions that stored facts use but dimensions rebuilt from silver lack."""
-    locations = silver.select("name", "region", "country").distinct().select(*named(location_key=LOCATION_KEY))
+    locations = silver.select("name", "region", "country").distinct().select(location_key())
     conditions = silver.select("condition_code").distinct()
     return _orphans(facts, locations, "dim_location").union(_orphans(facts, conditions, "dim_weather_condition"))
+
+
+def gold_backlog(silver: DataFrame, facts: DataFrame) -> DataFrame:
+    """The batches with silver readings that the facts lack, or hold only in an older version."""
+    stored = facts.groupBy(*FACT_KEY).agg(F.max("ingestion_timestamp").alias("stored_version"))
+    return (
+        to_facts(silver)
+        .join(stored, list(FACT_KEY), "left")
+        .groupBy("batch_id")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(F.isnull("stored_version")).alias("missing_facts"),
+            F.count_if(F.col("stored_version") < F.col("ingestion_timestamp")).alias("outdated_facts"),
+        )
+        .where(F.col("missing_facts") + F.col("outdated_facts") > 0)
+    )

@@ -1,59 +1,34 @@
 """What happened to the rows of each load: rejects, repeats, revisions, delays and collisions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DAY, epoch_of, utc_day
-from skyledger.functions.keys import fingerprint
-from skyledger.functions.sql import named
+from skyledger.functions.clock import DAY, utc_day, utc_day_of
 from skyledger.operators.merge import newest_per_key
 from skyledger.operators.quantiles import median, ranked_histogram
 from skyledger.operators.rules import accepted, breaks_any, broken_names, not_null, rejected
-from skyledger.plans.audit import QUARANTINE_CHECK
 from skyledger.plans.silver import flatten_observations
-from skyledger.weather import DELIVERY, INGESTION_DAY, LOCATION_KEY, RULES, SILVER_COLUMNS, SILVER_KEY
-
-
-def batch_health(runs: DataFrame, checks: DataFrame, *layers: DataFrame) -> DataFrame:
-    """Each logged batch's latest run and quarantine count, and its latency since it was ingested."""
-    logged = ("status", "bronze_count", "silver_count", "gold_fact_count")
-    latest_runs = (
-        runs.groupBy("batch_id")
-        .agg(*named(runs="count(*)", latest=f"max(struct(execution_timestamp, {', '.join(logged)}))"))
-        .select("batch_id", "runs", *(f"latest.{column}" for column in (*logged, "execution_timestamp")))
-    )
-    latest_checks = (
-        checks.where(f"check_name = '{QUARANTINE_CHECK}'")
-        .groupBy("batch_id")
-        .agg(*named(quarantine_count="max(struct(execution_timestamp, failed_records)).failed_records"))
-    )
-    deliveries, *others = (layer.select(*DELIVERY) for layer in layers)
-    for other in others:
-        deliveries = deliveries.union(other)
-    return (
-        latest_runs.join(latest_checks, "batch_id", "left")
-        .join(deliveries.groupBy("batch_id").agg(*named(ingested_at="max(ingestion_timestamp)")), "batch_id", "left")
-        .select("*", *named(latency_seconds="(unix_micros(execution_timestamp) - unix_micros(ingested_at)) / 1e6"))
-    )
+from skyledger.weather import DELIVERY, RULES, SILVER_COLUMNS, SILVER_KEY, location_key
 
 
 def batch_reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per batch, how many bronze rows a load would quarantine, supersede, update with or insert."""
     observations = flatten_observations(bronze)
     volumes = observations.groupBy("batch_id").agg(
-        *named(bronze_rows="count(*)", quarantined=f"count_if({breaks_any(RULES)})")
+        F.count("*").alias("bronze_rows"), F.count_if(breaks_any(RULES)).alias("quarantined")
     )
     contenders = accepted(observations, RULES).select(*SILVER_KEY, *DELIVERY)
     winners = (
         newest_per_key(contenders, SILVER_KEY, ["ingestion_timestamp", "batch_id"])
-        .join(silver.select(*SILVER_KEY, *named(stored="true")), list(SILVER_KEY), "left")
+        .join(silver.select(*SILVER_KEY, F.lit(True).alias("stored")), list(SILVER_KEY), "left")
         .groupBy("batch_id")
-        .agg(*named(updated="count(stored)", inserted="count(*) - count(stored)"))
+        .agg(F.count("stored").alias("updated"), F.count_if(F.isnull("stored")).alias("inserted"))
     )
-    superseded = "bronze_rows - quarantined - updated - inserted AS superseded"
+    superseded = F.col("bronze_rows") - F.col("quarantined") - F.col("updated") - F.col("inserted")
     return (
         volumes.join(winners, "batch_id", "left")
         .fillna(0, ["updated", "inserted"])
-        .selectExpr("batch_id", "bronze_rows", "quarantined", superseded, "updated", "inserted")
+        .select("batch_id", "bronze_rows", "quarantined", superseded.alias("superseded"), "updated", "inserted")
     )
 
 
@@ -62,129 +37,113 @@ def rule_failure_counts(bronze: DataFrame) -> DataFrame:
 
     Rows are first counted by their pattern of failures, so only the few patterns are unrolled.
     """
-    missing = {column: not_null(column) for column in RULES}
-    patterns = (
-        flatten_observations(bronze)
-        .select("*", *named(invalid=breaks_any(RULES)))
-        .groupBy(
-            *named(
-                ingestion_date=INGESTION_DAY,
-                broken=f"IF(invalid, {broken_names(RULES)}, NULL)",
-                missing=f"IF(invalid, {broken_names(missing)}, NULL)",
-            )
-        )
-        .agg(*named(rows="count(*)"))
-    )
-    # Every pattern is also counted under an empty name, which gives the day's total.
-    return (
-        patterns.select("*", *named(rule_name="explode(split(concat_ws(',', '', broken), ','))"))
+    observations = flatten_observations(bronze).withColumn("ingestion_date", utc_day_of("ingestion_timestamp"))
+    missing = broken_names({column: not_null(column) for column in RULES})
+    rule, rows = F.col("rule_name"), F.col("rows")
+    is_null = F.array_contains(F.split("missing", ","), rule)
+    failures = (
+        rejected(observations, RULES)
+        .groupBy("ingestion_date", "failed_rules", missing.alias("missing"))
+        .agg(F.count("*").alias("rows"))
+        .withColumn("rule_name", F.explode(F.split("failed_rules", ",")))
         .groupBy("ingestion_date", "rule_name")
         .agg(
-            *named(
-                failing="sum(rows)",
-                null_rows="sum(IF(find_in_set(rule_name, missing) > 0, rows, 0))",
-                only_cause_rows="sum(IF(rule_name = broken, rows, 0))",
-            )
-        )
-        .selectExpr(
-            "ingestion_date",
-            "rule_name",
-            "null_rows",
-            "failing - null_rows AS out_of_range_rows",
-            "only_cause_rows",
-            "failing / max(failing) OVER (PARTITION BY ingestion_date) AS failure_share",
+            F.sum(F.when(is_null, rows).otherwise(0)).alias("null_rows"),
+            F.sum(F.when(is_null, 0).otherwise(rows)).alias("out_of_range_rows"),
+            F.sum(F.when(F.col("failed_rules") == rule, rows).otherwise(0)).alias("only_cause_rows"),
         )
-        .where("rule_name <> ''")
+    )
+    return (
+        failures.join(observations.groupBy("ingestion_date").count(), "ingestion_date")
+        .withColumn("failure_share", (F.col("null_rows") + F.col("out_of_range_rows")) / F.col("count"))
+        .drop("count")
     )
 
 
 def quarantine_review_sample(quarantined: DataFrame, size: int = 20) -> DataFrame:
     """A repeatable random sample of the distinct rejected rows for each broken rule.
 
-    Rows are drawn by a hash of their values and the rule, so order and copies do not matter.
+    Rows are drawn by a hash of their values and the rule, so order and copies do not matter. Each
+    task keeps only its own best draws before the shuffle by rule.
     """
     cases = (
         rejected(quarantined.select(*SILVER_COLUMNS).distinct(), RULES)
-        .select("*", *named(rule_name="explode(split(failed_rules, ','))"))
-        .select("*", *named(lot=f"xxhash64(rule_name, {fingerprint(*SILVER_COLUMNS)})"))
+        .withColumn("rule_name", F.explode(F.split("failed_rules", ",")))
+        .withColumn("lot", F.xxhash64("rule_name", *SILVER_COLUMNS))
     )
-    populations = cases.groupBy("rule_name").agg(*named(population="count(*)"))
+    by_lot = Window.partitionBy("rule_name").orderBy("lot", *SILVER_COLUMNS)
     return (
-        cases.select("*", *named(drawn="row_number() OVER (PARTITION BY rule_name ORDER BY lot)"))
-        .where(f"drawn <= {size}")
-        .join(populations, "rule_name")
-        .select("rule_name", *named(sample_no="BIGINT(drawn)"), "population", *SILVER_COLUMNS)
+        cases.withColumn("sample_no", F.row_number().over(by_lot))
+        .where(F.col("sample_no") <= size)
+        .join(cases.groupBy("rule_name").agg(F.count("*").alias("population")), "rule_name")
+        .select("rule_name", F.col("sample_no").cast("bigint"), "population", *SILVER_COLUMNS)
     )
 
 
 def name_collision_audit(bronze: DataFrame) -> DataFrame:
     """The names that several places share, and the readings that silver's key loses to that."""
     valid = accepted(flatten_observations(bronze), RULES)
-    readings = valid.select(*SILVER_KEY, "region", "country").distinct()
     collisions = (
-        readings.groupBy(*SILVER_KEY)
-        .agg(*named(places="count(*)"))
-        .where("places > 1")
+        valid.groupBy(*SILVER_KEY)
+        .agg(F.count_distinct("region", "country").alias("places"))
+        .where(F.col("places") > 1)
         .groupBy("name")
-        .agg(*named(colliding_keys="count(*)", lost_readings="sum(places - 1)"))
+        .agg(F.count("*").alias("colliding_keys"), F.sum(F.col("places") - 1).alias("lost_readings"))
     )
     places = (
         valid.groupBy("name", "country")
-        .agg(*named(regions="count(DISTINCT region)"))
+        .agg(F.count_distinct("region").alias("regions"))
         .groupBy("name")
-        .agg(*named(places="sum(regions)", countries="count(*)"))
+        .agg(F.sum("regions").alias("places"), F.count("*").alias("countries"))
     )
     return places.join(collisions, "name")
 
 
 def revised_readings(bronze: DataFrame) -> DataFrame:
     """The readings delivered with more than one temperature or rainfall, with first and final values."""
-    delivery = "struct(ingestion_timestamp, batch_id, temp_celsius, precipitation_mm)"
+    values = ("temp_celsius", "precipitation_mm")
+    delivery = F.struct("ingestion_timestamp", "batch_id", *values)
+    ends = ("first", "final")
     return (
         accepted(flatten_observations(bronze), RULES)
-        .groupBy(*named(location_key=LOCATION_KEY), "last_updated_epoch", "temp_celsius", "precipitation_mm")
-        .agg(*named(deliveries="count(*)", first=f"min({delivery})", final=f"max({delivery})"))
+        .groupBy("last_updated_epoch", location_key(), *values)
+        .agg(F.count("*").alias("deliveries"), F.min(delivery).alias("first"), F.max(delivery).alias("final"))
         .groupBy("location_key", "last_updated_epoch")
-        .agg(*named(deliveries="sum(deliveries)", versions="count(*)", first="min(first)", final="max(final)"))
-        .where("versions > 1")
-        .selectExpr(
-            "* EXCEPT (first, final)",
-            "first.temp_celsius AS first_temp_celsius",
-            "final.temp_celsius AS final_temp_celsius",
-            "first.precipitation_mm AS first_precipitation_mm",
-            "final.precipitation_mm AS final_precipitation_mm",
-            "first.ingestion_timestamp AS first_ingested",
-            "final.ingestion_timestamp AS final_ingested",
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("versions"),
+            F.min("first").alias("first"),
+            F.max("final").alias("final"),
         )
+        .where(F.col("versions") > 1)
+        .withColumns({f"{end}_{value}": F.col(f"{end}.{value}") for value in values for end in ends})
+        .withColumns({f"{end}_ingested": F.col(f"{end}.ingestion_timestamp") for end in ends})
+        .drop(*ends)
     )
 
 
 def late_arrivals(bronze: DataFrame, late_after: int = DAY) -> DataFrame:
     """How long readings took to reach bronze and how many came again, by country and UTC day."""
-    keys = ("country", "reading_date")
+    reading, keys = ("last_updated_epoch", "name", "country"), ("country", "reading_date")
+    epoch = F.col("last_updated_epoch")
     readings = (
         flatten_observations(bronze)
-        .dropna(subset=["name", "country", "last_updated_epoch"])
-        .groupBy("name", "country", "last_updated_epoch")
+        .dropna(subset=reading)
+        .groupBy(*reading)
         .agg(
-            *named(
-                lag=f"min({epoch_of('ingestion_timestamp')}) - last_updated_epoch",
-                # Comparing hashes instead of text keeps this a hash aggregation.
-                redelivered="min(xxhash64(batch_id)) <> max(xxhash64(batch_id))",
-            )
+            (F.unix_seconds(F.min("ingestion_timestamp")) - epoch).alias("lag"),
+            (F.min("batch_id") != F.max("batch_id")).alias("redelivered"),
         )
-        .select("*", *named(reading_date=utc_day("last_updated_epoch")))
+        .withColumn("reading_date", utc_day(epoch))
     )
     return (
-        ranked_histogram(readings, keys, "lag", redelivered="count_if(redelivered)")
+        ranked_histogram(readings, keys, "lag", F.count_if("redelivered").alias("redelivered"))
         .groupBy(*keys)
         .agg(
-            *named(
-                readings="sum(frequency)",
-                late_readings=f"sum(IF(lag > {late_after}, frequency, 0))",
-                redelivered_readings="sum(redelivered)",
-                median_lag_seconds=median("lag"),
-                max_lag_seconds="max(lag)",
-            )
+            F.sum("frequency").alias("readings"),
+            F.sum(F.when(F.col("lag") > late_after, F.col("frequency")).otherwise(0)).alias("late_readings"),
+            F.sum("redelivered").alias("redelivered_readings"),
+            median("lag").alias("median_lag_seconds"),
+            F.max("lag").alias("max_lag_seconds"),
         )
     )

@@ -1,12 +1,12 @@
 """Locations over time and space: their history, aliases and neighbours, and the rain they share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from skyledger.functions import exact
+from skyledger.functions.exact import BILLION, sum_billionths
 from skyledger.functions.keys import cleaned
-from skyledger.functions.sql import named
 from skyledger.operators.components import with_component
-from skyledger.operators.proximity import linked_cubes, neighbourhoods, place
+from skyledger.operators.proximity import Neighbourhoods, linked_cubes, neighbourhoods, place
 from skyledger.operators.quantiles import value_at_rank
 from skyledger.operators.series import equal_runs, with_next, with_running_total
 from skyledger.operators.summary import mean, total
@@ -15,22 +15,22 @@ from skyledger.reports.readings import location_days
 from skyledger.session import checkpointed
 from skyledger.weather import LOCATION_DAY
 
+_ZONE_DAY = ["zone", "observation_date"]
+
 
 def location_history(silver: DataFrame) -> DataFrame:
     """Each period in which a city's region, coordinates and zone stayed the same, numbered from 1."""
     city, described = ("name", "country"), ("region", "latitude", "longitude", "timezone_id")
     periods = checkpointed(equal_runs(silver, city, "last_updated_epoch", described))
-    numbered = with_running_total(periods, city, "run_start", "1")
+    numbered = with_running_total(periods, city, "run_start", F.lit(1))
     return with_next(numbered, city, "run_start").select(
         *city,
-        *named(version="running_total"),
+        F.col("running_total").alias("version"),
         *described,
-        *named(
-            valid_from_epoch="run_start",
-            valid_to_epoch="next_run_start",
-            is_current="next_run_start IS NULL",
-            readings="run_rows",
-        ),
+        F.col("run_start").alias("valid_from_epoch"),
+        F.col("next_run_start").alias("valid_to_epoch"),
+        F.isnull("next_run_start").alias("is_current"),
+        F.col("run_rows").alias("readings"),
     )
 
 
@@ -40,11 +40,13 @@ def location_alias_groups(silver: DataFrame, radius_km: float = 1) -> DataFrame:
     The graph joins map cubes to each other and to spellings, never one location to another.
     """
     locations = checkpointed(place(location_dimension(silver), radius_km))
-    spelling = f"to_json(array(country, {cleaned('city')}))"
-    links = linked_cubes(locations).union(locations.select(*named(a="cube", b=spelling)))
+    spelling = F.to_json(F.array("country", cleaned("city")))
+    links = linked_cubes(locations).union(locations.select("cube", spelling))
     grouped = with_component(locations.select("location_key", "city", "cube"), "cube", links)
     # Being stored makes the groups a plain join input, which lets Spark split a huge one.
-    groups = checkpointed(grouped.groupBy("component").agg(*named(group_key="min(location_key)", group_size="count(*)")))
+    groups = checkpointed(
+        grouped.groupBy("component").agg(F.min("location_key").alias("group_key"), F.count("*").alias("group_size"))
+    )
     return grouped.join(groups, "component").select("location_key", "city", "group_key", "group_size")
 
 
@@ -54,88 +56,81 @@ def _coordinates(silver: DataFrame) -> DataFrame:
 
 def rain_systems(silver: DataFrame, wet_mm: float = 5, radius_km: float = 30) -> DataFrame:
     """The extent, duration and rainfall of each set of wet days connected in space and time."""
-    wet_days = location_days(silver, rain=total("precipitation_mm")).where(f"rain >= {wet_mm}")
+    wet_days = location_days(silver, rain=total("precipitation_mm")).where(F.col("rain") >= wet_mm)
     placed = checkpointed(
-        place(wet_days.join(_coordinates(silver), "location_key"), radius_km, step="unix_date(observation_date)")
+        place(wet_days.join(_coordinates(silver), "location_key"), radius_km, step=F.unix_date("observation_date"))
     )
     return (
         with_component(placed, "cube", linked_cubes(placed))
         .groupBy("component", "location_key")
         .agg(
-            *named(
-                first="min(observation_date)",
-                last="max(observation_date)",
-                days="count(*)",
-                rain=f"sum({exact.billionths('rain')})",
-            )
+            F.min("observation_date").alias("first"),
+            F.max("observation_date").alias("last"),
+            F.count("*").alias("days"),
+            sum_billionths("rain").alias("rain"),
         )
         .groupBy("component")
         .agg(
-            *named(
-                start_date="min(first)",
-                first_location_key="min(struct(first, location_key)).location_key",
-                end_date="max(last)",
-                wet_days="sum(days)",
-                locations="count(*)",
-                total_rain_mm=exact.unscaled("sum(rain)"),
-            )
+            F.min("first").alias("start_date"),
+            F.min_by("location_key", F.struct("first", "location_key")).alias("first_location_key"),
+            F.max("last").alias("end_date"),
+            F.sum("days").alias("wet_days"),
+            F.count("*").alias("locations"),
+            (F.sum("rain") / BILLION).alias("total_rain_mm"),
         )
         .drop("component")
     )
 
 
+def _middle_values(days: DataFrame, around: Neighbourhoods) -> DataFrame:
+    """Per zone and day with at least three values: the three in the middle, and how many ``neighbours`` each has.
+
+    Values are counted per group of sites, and a zone adds up its groups' counts. So a window holds
+    one row per distinct value, however crowded the zone is.
+    """
+    zone_day = Window.partitionBy(*_ZONE_DAY)
+    half = F.floor(F.col("everyone") / 2)
+    return (
+        days.join(around.members, "site")
+        .groupBy("group", "observation_date", "value")
+        .agg(F.count("*").alias("places"))
+        .join(around.covers, "group")
+        .groupBy(*_ZONE_DAY, "value")
+        .agg(F.sum("places").alias("places"))
+        .withColumn("running_total", F.sum("places").over(zone_day.orderBy("value")))
+        .withColumn("everyone", F.sum("places").over(zone_day))
+        .where(F.col("everyone") > 2)
+        .groupBy(*_ZONE_DAY, (F.col("everyone") - 1).alias("neighbours"))
+        .agg(*(value_at_rank("value", half + step).alias(name) for step, name in enumerate(("low", "middle", "high"))))
+    )
+
+
 def neighbour_check(silver: DataFrame, radius_km: float = 30, suspect_celsius: float = 5) -> DataFrame:
     """Each location's daily mean temperature beside the median of its neighbours' means.
 
-    Means are counted per group of sites in whole hundredths. A zone adds up its groups' counts and
-    keeps the three middle values, which give each of its locations the median of all the others.
+    Means are handled in whole hundredths. The three middle ones of a neighbourhood give each of its
+    locations the median of all the others.
     """
     locations = checkpointed(place(_coordinates(silver), radius_km))
-    zones, covers, members = neighbourhoods(locations)
+    around = neighbourhoods(locations)
     days = checkpointed(
         location_days(silver, avg_temp_celsius=mean("temp_celsius", rounded=True))
         .join(locations.select("location_key", "site"), "location_key")
-        .select("*", *named(value="rint(avg_temp_celsius * 100)"))
-    )
-    zone_day = ["zone", "observation_date"]
-    histogram = f"PARTITION BY {', '.join(zone_day)}"
-    middles = (
-        days.groupBy("site", "observation_date", "value")
-        .agg(*named(places="count(*)"))
-        .join(members, "site")
-        .groupBy("group", "observation_date", "value")
-        .agg(*named(places="sum(places)"))
-        .join(covers, "group")
-        .groupBy(*zone_day, "value")
-        .agg(*named(places="sum(places)"))
-        .select(
-            "*",
-            *named(
-                running_total=f"sum(places) OVER ({histogram} ORDER BY value)",
-                everyone=f"sum(places) OVER ({histogram})",
-            ),
-        )
-        .where("everyone > 2")
-        .groupBy(*zone_day, *named(neighbours="everyone - 1"))
-        .agg(
-            *named(
-                low=value_at_rank("value", "everyone DIV 2"),
-                middle=value_at_rank("value", "everyone DIV 2 + 1"),
-                high=value_at_rank("value", "everyone DIV 2 + 2"),
-            )
-        )
+        .withColumn("value", F.rint(F.col("avg_temp_celsius") * 100))
     )
     # Taking a location's own value out moves every value above it down by one rank.
-    lower = "IF(value > low, low, middle)"
-    upper = f"IF(neighbours % 2 = 1, {lower}, IF(value > middle, middle, high))"
+    value, low, middle, high = map(F.col, ("value", "low", "middle", "high"))
+    lower = F.when(value > low, low).otherwise(middle)
+    upper = F.when(F.col("neighbours") % 2 == 1, lower).when(value > middle, middle).otherwise(high)
+    median = (lower + upper) / 2
     return (
-        days.join(zones, "site")
-        .join(middles, zone_day)
-        .select("*", *named(median=f"({lower} + {upper}) / 2"))
+        days.join(around.zones, "site")
+        .join(checkpointed(_middle_values(days, around)), _ZONE_DAY)
         .select(
             *LOCATION_DAY,
             "avg_temp_celsius",
             "neighbours",
-            *named(neighbour_median="median / 100", suspect=f"abs(value - median) > 100 * {suspect_celsius}"),
+            (median / 100).alias("neighbour_median"),
+            (F.abs(value - median) > 100 * suspect_celsius).alias("suspect"),
         )
     )

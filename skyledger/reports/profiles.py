@@ -1,13 +1,13 @@
 """What the raw data looks like: its schema, its drift and the spread of its values."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from skyledger.functions.sql import literal, named, quoted
-from skyledger.operators.json_census import describe_paths
+from skyledger.functions.clock import utc_day_of
 from skyledger.functions.json_text import is_json_object
+from skyledger.operators.json_census import describe_paths
 from skyledger.plans.silver import flatten_observations
-from skyledger.sources.table import Table
-from skyledger.weather import INGESTION_DAY, OBSERVATION_FIELDS
+from skyledger.weather import OBSERVATION_FIELDS
 
 # 2 ** 14 registers: a standard error of 0.8 percent, in at most 16 KiB per sketch.
 _SKETCH_BITS = 14
@@ -25,121 +25,112 @@ def payload_schema(payloads: DataFrame) -> DataFrame:
 
 def schema_drift(payloads: DataFrame) -> DataFrame:
     """The paths that appear, vanish or change type from one batch of payloads to the next."""
-    schemas = describe_paths(payloads, "json_str", ["batch_id"])
+    schemas = describe_paths(payloads, "json_str", by="batch_id").drop("texts")
+    # The window orders one row per batch. Their number follows the polling schedule, not the volume of data.
     successions = (
         payloads.where(is_json_object("json_str"))
         .groupBy("batch_id")
-        .agg(*named(first_landed="min(landed_at)"))
-        .select("batch_id", *named(before="lag(batch_id) OVER (ORDER BY first_landed, batch_id)"))
-        .where("before IS NOT NULL")
+        .agg(F.min("landed_at").alias("first_landed"))
+        .select("batch_id", F.lag("batch_id").over(Window.orderBy("first_landed", "batch_id")).alias("before"))
+        .where(F.isnotnull("batch_id") & F.isnotnull("before"))
     )
-    old = successions.join(schemas.selectExpr("batch_id AS before", "path", "data_type AS old_type"), "before")
-    new = successions.join(schemas.selectExpr("batch_id", "path", "data_type AS new_type"), "batch_id")
-    change = "CASE WHEN old_type IS NULL THEN 'added' WHEN new_type IS NULL THEN 'removed' ELSE 'retyped' END"
+    old = successions.join(schemas.toDF("before", "path", "old_type"), "before")
+    new = successions.join(schemas.toDF("batch_id", "path", "new_type"), "batch_id")
+    change = F.when(F.isnull("old_type"), "added").when(F.isnull("new_type"), "removed").otherwise("retyped")
     return (
         old.join(new, ["batch_id", "path"], "full")
-        .where("NOT (old_type <=> new_type)")
-        .select("batch_id", "path", *named(change_type=change), "old_type", "new_type")
+        .where(~F.equal_null("old_type", "new_type"))
+        .select("batch_id", "path", change.alias("change_type"), "old_type", "new_type")
+    )
+
+
+def _value_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """For columns of one numeric type, the ``rows`` that hold each ``value`` of each ``column_name``."""
+    return (
+        rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+        .groupBy("position", "value")
+        .agg(F.count("*").alias("rows"))
+        .select(F.lit(columns)[F.col("position")].alias("column_name"), F.col("value").cast("double"), "rows")
     )
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:
     """Nulls, exact distinct values, range, mean and spread of every numeric field, before validation.
 
-    Everything follows from how often each value occurs, which one scan and one shuffle give.
+    Everything follows from how often each value occurs, so each column is read and shuffled once.
+    Whole numbers are counted as such, because distinct large ones can be the same double.
     """
-    numeric = [field for field in OBSERVATION_FIELDS if field.type != "string"]
-    # Whole numbers are also kept as such, because distinct large ones can be the same double.
-    cells = ", ".join(
-        f"{literal(name)}, DOUBLE({quoted(name)}), {quoted(name) if kind == 'bigint' else 'BIGINT(NULL)'}"
-        for name, kind, _ in numeric
-    )
-    histogram = (
-        flatten_observations(bronze)
-        .selectExpr(f"stack({len(numeric)}, {cells}) AS (column_name, value, whole)")
-        .groupBy("column_name", "value", "whole")
-        .agg(*named(rows="count(*)"))
-    )
-    summary = histogram.groupBy("column_name").agg(
-        *named(
-            row_count="sum(rows)",
-            null_count="sum(IF(value IS NULL, rows, 0))",
-            distinct_count="count(value)",
-            min_value="min(value)",
-            max_value="max(value)",
-            mean_value="sum(value * rows) / sum(IF(value IS NULL, NULL, rows))",
-        )
+    observations = flatten_observations(bronze)
+    doubles, wholes = ([f.name for f in OBSERVATION_FIELDS if f.type == kind] for kind in ("double", "bigint"))
+    counts = _value_counts(observations, doubles).union(_value_counts(observations, wholes))
+    value, rows = F.col("value"), F.col("rows")
+    filled = F.sum(F.when(value.isNotNull(), rows))
+    summary = counts.groupBy("column_name").agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.when(value.isNull(), rows)).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        (F.sum(value * rows) / filled).alias("mean_value"),
     )
+    variance = F.try_divide(F.sum(rows * (value - F.col("mean_value")) ** 2), filled - 1)
     # The summary has one row per field.
     spread = (
-        histogram.join(summary.hint("broadcast"), "column_name")
+        counts.join(F.broadcast(summary), "column_name")
         .groupBy("column_name")
-        .agg(*named(squares="sum(rows * pow(value - mean_value, 2))"))
+        .agg(F.sqrt(variance).alias("stddev_value"))
     )
-    names = ", ".join(literal(field.name) for field in numeric)
     return (
-        bronze.sparkSession.sql(f"SELECT explode(array({names})) AS column_name")
+        bronze.sparkSession.tvf.explode(F.lit(doubles + wholes))
+        .toDF("column_name")
         .join(summary.join(spread, "column_name"), "column_name", "left")
         .fillna(0, ["row_count", "null_count", "distinct_count"])
-        .selectExpr("* EXCEPT (squares)", "sqrt(try_divide(squares, row_count - null_count - 1)) AS stddev_value")
     )
 
 
 def weather_quantiles(bronze: DataFrame) -> DataFrame:
     """Estimated typical and extreme temperature, gust and rainfall per country, from one pass."""
     columns = {"temp_c": "temp_celsius", "gust_kph": "gust_speed", "precip_mm": "precipitation_mm"}
-    levels = f"array({', '.join(map(str, _QUANTILES.values()))})"
-    summaries = {
-        measure: f"struct(count({column}) AS values, percentile_approx({column}, {levels}, {_QUANTILE_ACCURACY}) AS at)"
-        for measure, column in columns.items()
-    }
+
+    def summary(column: str) -> Column:
+        estimates = F.percentile_approx(column, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+        quantiles = (estimates[position].alias(name) for position, name in enumerate(_QUANTILES))
+        return F.struct(F.count(column).alias("value_count"), *quantiles)
+
     return (
         flatten_observations(bronze)
-        .where("country IS NOT NULL")
+        .where(F.isnotnull("country"))
         .groupBy("country")
-        .agg(*named(**summaries))
+        .agg(*(summary(column).alias(measure) for measure, column in columns.items()))
         .unpivot("country", list(columns), "measure", "summary")
-        .select(
-            "country",
-            "measure",
-            *named(value_count="summary.values", **{name: f"summary.at[{i}]" for i, name in enumerate(_QUANTILES)}),
-        )
-        .where("value_count > 0")
+        .select("country", "measure", "summary.*")
+        .where(F.col("value_count") > 0)
     )
 
 
-def store_daily_sketches(bronze: DataFrame, sketches: Table) -> None:
-    """Store, per UTC day of ingestion, its row count and small sketches of its cities and readings."""
-    sketches.replace(
+def daily_sketches(bronze: DataFrame) -> DataFrame:
+    """Per UTC day of ingestion, its row count and small sketches of its cities and readings."""
+    return (
         flatten_observations(bronze)
         .dropna(subset=["name", "last_updated_epoch"])
-        .groupBy(*named(ingestion_date=INGESTION_DAY))
+        .groupBy(utc_day_of("ingestion_timestamp").alias("ingestion_date"))
         .agg(
-            *named(
-                row_count="count(*)",
-                cities=f"hll_sketch_agg(xxhash64(name), {_SKETCH_BITS})",
-                readings=f"hll_sketch_agg(xxhash64(name, last_updated_epoch), {_SKETCH_BITS})",
-            )
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg(F.xxhash64("name"), _SKETCH_BITS).alias("cities"),
+            F.hll_sketch_agg(F.xxhash64("name", "last_updated_epoch"), _SKETCH_BITS).alias("readings"),
         )
     )
 
 
 def distinct_readings(sketches: DataFrame) -> DataFrame:
     """Estimated distinct cities and readings per day and per trailing week, from the sketches alone."""
-    return (
-        sketches.select("*", *named(days_back="explode(sequence(0, 6))"))
-        .groupBy(*named(ingestion_date="date_add(ingestion_date, days_back)"))
-        .agg(
-            *named(
-                row_count="sum(row_count) FILTER (WHERE days_back = 0)",
-                cities="hll_sketch_estimate(hll_union_agg(cities) FILTER (WHERE days_back = 0))",
-                readings="hll_sketch_estimate(hll_union_agg(readings) FILTER (WHERE days_back = 0))",
-                week_cities="hll_sketch_estimate(hll_union_agg(cities))",
-                week_readings="hll_sketch_estimate(hll_union_agg(readings))",
-            )
-        )
-        .where("row_count IS NOT NULL")
+    counted = ("cities", "readings")
+    weeks = (
+        sketches.withColumn("ingestion_date", F.explode(F.sequence("ingestion_date", F.date_add("ingestion_date", 6))))
+        .groupBy("ingestion_date")
+        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"week_{name}") for name in counted))
     )
+    return sketches.withColumns({name: F.hll_sketch_estimate(name) for name in counted}).join(weeks, "ingestion_date")
 
 
 def most_polled(bronze: DataFrame, share: float = 0.01) -> DataFrame:
@@ -147,11 +138,11 @@ def most_polled(bronze: DataFrame, share: float = 0.01) -> DataFrame:
 
     The bar is set a quarter lower, so that the sketch's error cannot hide a name that reaches it.
     """
-    bar = 0.75 * share
+    top = F.call_function("approx_top_k", F.col("name"), F.lit(int(2 / share)), F.lit(_NAMES_TRACKED))
     return (
         flatten_observations(bronze)
-        .where("name IS NOT NULL")
-        .agg(*named(total_polls="count(*)", top=f"approx_top_k(name, {int(2 / share)}, {_NAMES_TRACKED})"))
-        .selectExpr("inline(top) AS (name, polls)", "total_polls")
-        .where(f"polls >= {bar}D * total_polls")
+        .where(F.isnotnull("name"))
+        .agg(F.count("*").alias("total_polls"), top.alias("top"))
+        .select(F.inline("top").alias("name", "polls"), "total_polls")
+        .where(F.col("polls") >= F.col("total_polls") * 0.75 * share)
     )

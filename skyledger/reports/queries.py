@@ -4,215 +4,252 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.reports import dashboards, feeds, integrity, loads, places, profiles, series, service
+from skyledger.reports import dashboards, feeds, integrity, loads, operations, places, profiles, series, service
 from skyledger.session import scratch_path
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import (
+    BRONZE,
+    DAY_REPORTS,
+    FACTS,
+    FILE_REGISTER,
+    PAYLOADS,
+    QUALITY_LOG,
+    QUARANTINE,
+    REPLIES,
+    REQUESTS,
+    RUN_LOG,
+    SILVER,
+    WATCH_LIST,
+    read_input,
+    read_inputs,
+)
 from skyledger.sources.table import Table
 
-_BRONZE = "bronze_observations"
-_SILVER = "silver_observations"
-_QUARANTINE = "quarantined_observations"
-_FACTS = "stored_facts"
-_REPORTS = "bronze_day_reports"
-
 
 def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, lowest and highest temperature per city and day."""
-    return dashboards.temperature_trends(read_input(spark, data_dir, _SILVER))
+    return dashboards.temperature_trends(read_input(spark, data_dir, SILVER))
 
 
 def rain_and_wind_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rainfall and peak wind per city over the whole period."""
-    return dashboards.rain_and_wind_summary(read_input(spark, data_dir, _SILVER))
+    return dashboards.rain_and_wind_summary(read_input(spark, data_dir, SILVER))
 
 
 def condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each weather condition per country and month."""
-    return dashboards.condition_mix(read_input(spark, data_dir, _SILVER))
+    return dashboards.condition_mix(read_input(spark, data_dir, SILVER))
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly weather by region, by country and overall."""
-    return dashboards.monthly_rollup(read_input(spark, data_dir, _SILVER))
+    return dashboards.monthly_rollup(read_input(spark, data_dir, SILVER))
 
 
 def rolling_week_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day temperature, rain and wind, and rainfall to date."""
-    return dashboards.rolling_week_trends(read_input(spark, data_dir, _SILVER))
+    return dashboards.rolling_week_trends(read_input(spark, data_dir, SILVER))
 
 
 def extreme_weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of heat, frost, heavy rain and gale."""
-    return dashboards.extreme_weather_spells(read_input(spark, data_dir, _SILVER))
+    return dashboards.extreme_weather_spells(read_input(spark, data_dir, SILVER))
 
 
 def daily_extremes_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three hottest, coldest, wettest and windiest locations per country and day."""
-    return dashboards.daily_extremes_ranking(read_input(spark, data_dir, _SILVER))
+    return dashboards.daily_extremes_ranking(read_input(spark, data_dir, SILVER))
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's temperature scored against the location's previous two weeks."""
-    return dashboards.temperature_anomalies(read_input(spark, data_dir, _SILVER))
+    return dashboards.temperature_anomalies(read_input(spark, data_dir, SILVER))
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's wind by direction."""
-    return dashboards.wind_rose(read_input(spark, data_dir, _SILVER))
+    return dashboards.wind_rose(read_input(spark, data_dir, SILVER))
+
+
+def air_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and peak fine dust per city and day, from a field that only bronze holds."""
+    return dashboards.air_quality_daily(read_input(spark, data_dir, BRONZE))
+
+
+def watch_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which watched places still report, have fallen silent or were never seen."""
+    return feeds.watch_list_coverage(*read_inputs(spark, data_dir, WATCH_LIST, SILVER))
 
 
 def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages of more than a day."""
-    return feeds.observation_gaps(read_input(spark, data_dir, _SILVER))
+    return feeds.observation_gaps(read_input(spark, data_dir, SILVER))
 
 
 def local_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose local time text does not match their epoch and zone."""
-    return feeds.local_time_audit(read_input(spark, data_dir, _SILVER))
+    return feeds.local_time_audit(read_input(spark, data_dir, SILVER))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feeds frozen at one temperature."""
-    return feeds.stuck_sensor_runs(read_input(spark, data_dir, _SILVER))
+    return feeds.stuck_sensor_runs(read_input(spark, data_dir, SILVER))
 
 
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures far from both adjacent readings."""
-    return feeds.temperature_spikes(read_input(spark, data_dir, _SILVER))
+    return feeds.temperature_spikes(read_input(spark, data_dir, SILVER))
 
 
 def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and pressure on an hourly grid."""
-    return series.hourly_resample(read_input(spark, data_dir, _SILVER))
+    return series.hourly_resample(read_input(spark, data_dir, SILVER))
 
 
 def time_weighted_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperature and solar energy, unbiased by uneven polling."""
-    return series.time_weighted_daily(read_input(spark, data_dir, _SILVER))
+    return series.time_weighted_daily(read_input(spark, data_dir, SILVER))
 
 
 def fill_gaps_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily series from readings, completed by fetched history."""
-    return series.fill_gaps_from_history(read_input(spark, data_dir, _SILVER), read_input(spark, data_dir, _REPORTS))
+    return series.fill_gaps_from_history(*read_inputs(spark, data_dir, SILVER, DAY_REPORTS))
 
 
 def api_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throttling, errors and response times by endpoint and hour."""
-    requests, replies = (read_input(spark, data_dir, table) for table in ("api_requests", "api_replies"))
-    return service.api_reliability(requests, replies)
+    return service.api_reliability(*read_inputs(spark, data_dir, REQUESTS, REPLIES))
+
+
+def repeated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places and endpoints that make the same call more than once in a batch."""
+    return service.repeated_requests(read_input(spark, data_dir, REQUESTS))
 
 
 def history_request_plan(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 3, 9), last_day: date = date(2024, 4, 7)
 ) -> DataFrame:
     """The history calls still needed to cover a period for every watched place."""
-    watched, silver, reports = (read_input(spark, data_dir, table) for table in ("watched_locations", _SILVER, _REPORTS))
-    return service.history_request_plan(watched, silver, reports, first_day, last_day)
+    watch_list, silver, reports = read_inputs(spark, data_dir, WATCH_LIST, SILVER, DAY_REPORTS)
+    return service.history_request_plan(watch_list, silver, reports, first_day, last_day)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast errors by country and days of lead."""
-    return service.forecast_accuracy(read_input(spark, data_dir, _REPORTS), read_input(spark, data_dir, _SILVER))
+    return service.forecast_accuracy(*read_inputs(spark, data_dir, DAY_REPORTS, SILVER))
 
 
 def rain_chance_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stated chance of rain against the rain that followed."""
-    return service.rain_chance_calibration(read_input(spark, data_dir, _SILVER))
+    return service.rain_chance_calibration(read_input(spark, data_dir, SILVER))
 
 
 def batch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes, quarantine count and latency of every logged batch."""
-    tables = ("run_log", "quality_log", _SILVER, _QUARANTINE, _FACTS)
-    return loads.batch_health(*(read_input(spark, data_dir, table) for table in tables))
+    return operations.batch_health(*read_inputs(spark, data_dir, RUN_LOG, QUALITY_LOG, SILVER, QUARANTINE, FACTS))
+
+
+def unaudited_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored batches that lack a successful run or a check in the logs."""
+    return operations.unaudited_batches(*read_inputs(spark, data_dir, RUN_LOG, QUALITY_LOG, SILVER, QUARANTINE, FACTS))
+
+
+def storage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each table's files and bytes in use develop from day to day."""
+    return operations.storage_by_day(read_input(spark, data_dir, FILE_REGISTER))
 
 
 def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every bronze row of each batch goes in a load."""
-    return loads.batch_reconciliation(read_input(spark, data_dir, _BRONZE), read_input(spark, data_dir, _SILVER))
+    return loads.batch_reconciliation(*read_inputs(spark, data_dir, BRONZE, SILVER))
 
 
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rules reject rows each day."""
-    return loads.rule_failure_counts(read_input(spark, data_dir, _BRONZE))
+    return loads.rule_failure_counts(read_input(spark, data_dir, BRONZE))
 
 
 def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty rejected rows for each broken rule."""
-    return loads.quarantine_review_sample(read_input(spark, data_dir, _QUARANTINE))
+    return loads.quarantine_review_sample(read_input(spark, data_dir, QUARANTINE))
 
 
 def name_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities that overwrite each other's readings by sharing a name."""
-    return loads.name_collision_audit(read_input(spark, data_dir, _BRONZE))
+    return loads.name_collision_audit(read_input(spark, data_dir, BRONZE))
 
 
 def revised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that came again with other values."""
-    return loads.revised_readings(read_input(spark, data_dir, _BRONZE))
+    return loads.revised_readings(read_input(spark, data_dir, BRONZE))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery lag and redeliveries by country and day."""
-    return loads.late_arrivals(read_input(spark, data_dir, _BRONZE))
+    return loads.late_arrivals(read_input(spark, data_dir, BRONZE))
 
 
 def duplicate_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact keys that are stored more than once."""
-    return integrity.duplicate_fact_keys(read_input(spark, data_dir, _FACTS))
+    return integrity.duplicate_fact_keys(read_input(spark, data_dir, FACTS))
 
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts whose location or condition the dimensions lack."""
-    return integrity.orphan_facts(read_input(spark, data_dir, _FACTS), read_input(spark, data_dir, _SILVER))
+    return integrity.orphan_facts(*read_inputs(spark, data_dir, FACTS, SILVER))
+
+
+def gold_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the silver readings that the facts lack or hold in an older version."""
+    return integrity.gold_backlog(*read_inputs(spark, data_dir, SILVER, FACTS))
 
 
 def infer_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """One schema that covers every landed payload."""
-    return profiles.payload_schema(read_input(spark, data_dir, "raw_payloads"))
+    return profiles.payload_schema(read_input(spark, data_dir, PAYLOADS))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the payloads' schema changes from batch to batch."""
-    return profiles.schema_drift(read_input(spark, data_dir, "raw_payloads"))
+    return profiles.schema_drift(read_input(spark, data_dir, PAYLOADS))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every numeric bronze field."""
-    return profiles.column_profile(read_input(spark, data_dir, _BRONZE))
+    return profiles.column_profile(read_input(spark, data_dir, BRONZE))
 
 
 def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of temperature, gusts and rainfall per country."""
-    return profiles.weather_quantiles(read_input(spark, data_dir, _BRONZE))
+    return profiles.weather_quantiles(read_input(spark, data_dir, BRONZE))
 
 
 def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cities and readings per day and week, by way of stored daily sketches."""
     sketches = Table(spark, scratch_path(spark, "daily-sketches"))
-    profiles.store_daily_sketches(read_input(spark, data_dir, _BRONZE), sketches)
+    sketches.replace(profiles.daily_sketches(read_input(spark, data_dir, BRONZE)))
     return profiles.distinct_readings(sketches.read())
 
 
 def approx_most_polled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that take about a hundredth of all polls or more."""
-    return profiles.most_polled(read_input(spark, data_dir, _BRONZE))
+    return profiles.most_polled(read_input(spark, data_dir, BRONZE))
 
 
 def location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each city's description over time."""
-    return places.location_history(read_input(spark, data_dir, _SILVER))
+    return places.location_history(read_input(spark, data_dir, SILVER))
 
 
 def location_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location keys that stand for one place."""
-    return places.location_alias_groups(read_input(spark, data_dir, _SILVER))
+    return places.location_alias_groups(read_input(spark, data_dir, SILVER))
 
 
 def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain traced across neighbouring locations and consecutive days."""
-    return places.rain_systems(read_input(spark, data_dir, _SILVER))
+    return places.rain_systems(read_input(spark, data_dir, SILVER))
 
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperatures compared with those within 30 km."""
-    return places.neighbour_check(read_input(spark, data_dir, _SILVER))
+    return places.neighbour_check(read_input(spark, data_dir, SILVER))

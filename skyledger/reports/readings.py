@@ -1,27 +1,29 @@
 """The views of silver readings and day reports that the analyses share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.clock import calendar_date
-from skyledger.functions.sql import literal, named
+from skyledger.functions.clock import calendar_date, is_time_text, utc_day_of
 from skyledger.operators.summary import Measure, summarise
-from skyledger.weather import INGESTION_DAY, LOCAL_DAY, LOCATION_DAY, LOCATION_KEY
+from skyledger.weather import LOCATION_DAY, location_key
 
 BY_LOCATION = ("location_key",)
 
 
-def located(silver: DataFrame, *columns: str) -> DataFrame:
+def located(silver: DataFrame, *columns: Column | str) -> DataFrame:
     """Each reading's ``location_key`` and ``epoch``, with the given columns."""
-    return silver.select(*named(location_key=LOCATION_KEY, epoch="last_updated_epoch"), *columns)
+    return silver.select(location_key(), F.col("last_updated_epoch").alias("epoch"), *columns)
 
 
 def dated(silver: DataFrame) -> DataFrame:
     """The readings whose local time is readable, with ``location_key`` and ``observation_date``."""
-    keyed = silver.select("*", *named(location_key=LOCATION_KEY, observation_date=LOCAL_DAY))
-    return keyed.where("observation_date IS NOT NULL")
+    written = F.col("last_updated")
+    day = written.try_cast("date")
+    readable = silver.where(is_time_text(written) & day.isNotNull())
+    return readable.select("*", location_key(), day.alias("observation_date"))
 
 
-def location_days(silver: DataFrame, *described: str, **measures: Measure) -> DataFrame:
+def location_days(silver: DataFrame, *described: Column | str, **measures: Measure) -> DataFrame:
     """Measures per location and local day. ``described`` are columns that a location's rows share."""
     return summarise(dated(silver), [*LOCATION_DAY, *described], measures)
 
@@ -31,13 +33,12 @@ def reported_days(reports: DataFrame, endpoint: str) -> DataFrame:
 
     ``day`` holds the day's figures, and ``lead_days`` says how far ahead of its report it lay.
     """
-    named_place = " AND ".join(f"location.{part} IS NOT NULL" for part in ("name", "region", "country"))
     # Zipping two members of the entries keeps the long hourly lists from being read.
-    entries = "inline(arrays_zip(forecast.forecastday.date, forecast.forecastday.day))"
+    entries = F.inline(F.arrays_zip("forecast.forecastday.date", "forecast.forecastday.day")).alias("date", "day")
     return (
-        reports.where(f"endpoint = {literal(endpoint)} AND {named_place}")
-        .selectExpr("location.name", "location.region", "location.country", "ingestion_timestamp", entries)
-        .select("*", *named(location_key=LOCATION_KEY, observation_date=calendar_date("`date`")))
-        .where("observation_date IS NOT NULL AND `day` IS NOT NULL")
-        .select("*", *named(lead_days=f"CAST(datediff(observation_date, {INGESTION_DAY}) AS BIGINT)"))
+        reports.where(F.col("endpoint") == endpoint)
+        .select("location.name", "location.region", "location.country", "ingestion_timestamp", entries)
+        .select("*", location_key(), calendar_date(F.col("date")).alias("observation_date"))
+        .dropna(subset=["name", "region", "country", "observation_date", "day"])
+        .withColumn("lead_days", F.datediff("observation_date", utc_day_of("ingestion_timestamp")).cast("bigint"))
     )

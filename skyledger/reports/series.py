@@ -1,9 +1,9 @@
 """Regular series made from irregular readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, period, utc_day
-from skyledger.functions.sql import named
 from skyledger.operators.merge import newest_per_key
 from skyledger.operators.series import with_next, with_window
 from skyledger.operators.summary import highest, lowest, total
@@ -18,43 +18,41 @@ def hourly_resample(silver: DataFrame, longest_gap: int = 13 * HOUR) -> DataFram
     Each reading gives the hours from itself up to the next reading, so no grid is joined.
     """
     values = ("temp_celsius", "pressure")
-    first = f"ceil(epoch / {HOUR}) * {HOUR}"
-    last = "coalesce(next_epoch - 1, epoch)"
-    method = f"""
-        CASE WHEN hour_epoch = epoch THEN 'observed'
-             WHEN next_epoch - epoch <= {longest_gap} THEN 'interpolated'
-             ELSE 'gap' END"""
-    resampled = {
-        value: f"""
-            CASE method WHEN 'observed' THEN {value}
-                        WHEN 'interpolated' THEN {value} + (next_{value} - {value}) * progress END"""
-        for value in values
-    }
+    epoch, next_epoch, hour = map(F.col, ("epoch", "next_epoch", "hour_epoch"))
+    first, last = F.ceil(epoch / HOUR) * HOUR, F.coalesce(next_epoch - 1, epoch)
+    observed, bridged = hour == epoch, next_epoch - epoch <= longest_gap
+    method = F.when(observed, "observed").when(bridged, "interpolated").otherwise("gap")
+
+    def resampled(name: str) -> Column:
+        value = F.col(name)
+        on_line = value + (F.col(f"next_{name}") - value) * ((hour - epoch) / (next_epoch - epoch))
+        return F.when(observed, value).when(bridged, on_line).alias(name)
+
     return (
         with_next(located(silver, *values), BY_LOCATION, "epoch", values)
-        .where(f"{first} <= {last}")
-        .select("*", *named(hour_epoch=f"explode(sequence({first}, {last}, {HOUR}))"))
-        .select("*", *named(method=method, progress="try_divide(hour_epoch - epoch, next_epoch - epoch)"))
-        .select("location_key", "hour_epoch", "method", *named(**resampled))
+        .where(first <= last)
+        .withColumn("hour_epoch", F.explode(F.sequence(first, last, F.lit(HOUR))))
+        .select("location_key", hour, method.alias("method"), *map(resampled, values))
     )
 
 
 def time_weighted_daily(silver: DataFrame, holds_for: int = 6 * HOUR) -> DataFrame:
     """Mean temperature and solar energy per UTC day, each reading weighted by how long it held."""
+    epoch, until, midnight, seconds = map(F.col, ("epoch", "until", "midnight", "seconds"))
+
+    def held(in_order: WindowSpec) -> dict[str, Column]:
+        return {"until": F.least(F.lead(epoch).over(in_order), epoch + holds_for)}
+
     readings = located(silver, "temp_celsius", "solar_shortwave_radiation")
-    until = {"until": f"least(lead(epoch) OVER ({{series}} ORDER BY epoch), epoch + {holds_for})"}
-    midnights = f"sequence({period('epoch', DAY)} * {DAY}, until - 1, {DAY})"
     return (
-        with_window(readings, BY_LOCATION, "epoch", until, ahead=holds_for)
-        .select("*", *named(midnight=f"explode({midnights})"))
-        .select("*", *named(seconds=f"least(until, midnight + {DAY}) - greatest(epoch, midnight)"))
-        .groupBy("location_key", *named(utc_date=utc_day("midnight")))
+        with_window(readings, BY_LOCATION, "epoch", held, ahead=holds_for)
+        .withColumn("midnight", F.explode(F.sequence(period(epoch, DAY) * DAY, until - 1, F.lit(DAY))))
+        .withColumn("seconds", F.least(until, midnight + DAY) - F.greatest(epoch, midnight))
+        .groupBy("location_key", utc_day(midnight).alias("utc_date"))
         .agg(
-            *named(
-                covered_seconds="sum(seconds)",
-                mean_temp_celsius="sum(temp_celsius * seconds) / sum(seconds)",
-                solar_wh_m2=f"sum(solar_shortwave_radiation * seconds) / {HOUR}",
-            )
+            F.sum(seconds).alias("covered_seconds"),
+            (F.sum(F.col("temp_celsius") * seconds) / F.sum(seconds)).alias("mean_temp_celsius"),
+            (F.sum(F.col("solar_shortwave_radiation") * seconds) / HOUR).alias("solar_wh_m2"),
         )
     )
 
@@ -66,18 +64,16 @@ def fill_gaps_from_history(silver: DataFrame, reports: DataFrame) -> DataFrame:
         "max_temp_celsius": highest("temp_celsius"),
         "total_precipitation_mm": total("precipitation_mm"),
     }
-    observed = location_days(silver, **measures).selectExpr("*", "true AS observed")
+    observed = location_days(silver, **measures).withColumn("observed", F.lit(True))
     reported = reported_days(reports, HISTORY).select(
         *LOCATION_DAY,
         "ingestion_timestamp",
-        *named(
-            observed="false",
-            min_temp_celsius="`day`.mintemp_c",
-            max_temp_celsius="`day`.maxtemp_c",
-            total_precipitation_mm="`day`.totalprecip_mm",
-        ),
+        F.lit(False).alias("observed"),
+        F.col("day.mintemp_c").alias("min_temp_celsius"),
+        F.col("day.maxtemp_c").alias("max_temp_celsius"),
+        F.col("day.totalprecip_mm").alias("total_precipitation_mm"),
     )
     candidates = observed.unionByName(reported, allowMissingColumns=True)
-    return newest_per_key(candidates, LOCATION_DAY, ["observed", "ingestion_timestamp", *measures]).selectExpr(
-        *LOCATION_DAY, "IF(observed, 'observed', 'history') AS source", *measures
-    )
+    best = newest_per_key(candidates, LOCATION_DAY, ["observed", "ingestion_timestamp", *measures])
+    source = F.when(F.col("observed"), "observed").otherwise("history")
+    return best.select(*LOCATION_DAY, source.alias("source"), *measures)

@@ -2,76 +2,92 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOUR, calendar_date, epoch_of, period
+from skyledger.functions.clock import HOUR, calendar_date, local_day, period
 from skyledger.functions.keys import cleaned
-from skyledger.functions.sql import named
 from skyledger.operators.merge import newest_per_key
 from skyledger.operators.quantiles import percentile, ranked_histogram
 from skyledger.operators.series import with_window
 from skyledger.operators.summary import mean
+from skyledger.plans.polling import distinct_places
 from skyledger.reports.readings import BY_LOCATION, located, location_days, reported_days
 from skyledger.sources.service import FORECAST, HISTORY
-from skyledger.weather import LOCAL_DAY, LOCATION_DAY
+from skyledger.weather import LOCATION_DAY
 
-_OUTCOMES = {
-    "ok": "status = 200",
-    "throttled": "status = 429",
-    "server_errors": "status IN (500, 502, 503, 504)",
-    "network_errors": "status IS NULL",
-    "other_errors": "status NOT IN (200, 429, 500, 502, 503, 504)",
-}
+# HTTP statuses.
+_OK = 200
+_THROTTLED = 429
+_SERVER_ERRORS = (500, 502, 503, 504)
 
 
 def api_reliability(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Tries by outcome, and exact response time percentiles, per endpoint and UTC hour."""
-    keys = ("endpoint", "hour_start")
+    keys, status = ("endpoint", "hour_start"), F.col("status")
+    outcomes = {
+        "ok": status == _OK,
+        "throttled": status == _THROTTLED,
+        "server_errors": status.isin(*_SERVER_ERRORS),
+        "network_errors": status.isNull(),
+        "other_errors": ~status.isin(_OK, _THROTTLED, *_SERVER_ERRORS),
+    }
     tries = (
         replies.select("request_id", "attempt", "status", "elapsed_ms", "received_at")
         .distinct()
         .join(requests.select("request_id", "endpoint"), "request_id")
-        .select("*", *named(hour_start=f"timestamp_seconds({period(epoch_of('received_at'), HOUR)} * {HOUR})"))
+        .withColumn("hour_start", F.timestamp_seconds(period(F.unix_seconds("received_at"), HOUR) * HOUR))
     )
     return (
-        ranked_histogram(tries, keys, "elapsed_ms", **{name: f"count_if({test})" for name, test in _OUTCOMES.items()})
+        ranked_histogram(tries, keys, "elapsed_ms", *(F.count_if(test).alias(name) for name, test in outcomes.items()))
         .groupBy(*keys)
         .agg(
-            *named(
-                tries="sum(frequency)",
-                **{name: f"sum({name})" for name in _OUTCOMES},
-                p50_ms=percentile("elapsed_ms", 50),
-                p95_ms=percentile("elapsed_ms", 95),
-            )
+            F.sum("frequency").alias("tries"),
+            *(F.sum(name).alias(name) for name in outcomes),
+            percentile("elapsed_ms", 50).alias("p50_ms"),
+            percentile("elapsed_ms", 95).alias("p95_ms"),
         )
     )
 
 
+def repeated_requests(requests: DataFrame) -> DataFrame:
+    """The places and endpoints that waste quota by making the same call more than once in a batch."""
+    return (
+        requests.groupBy("endpoint", cleaned("q").alias("q"), "batch_id", "dt", "days")
+        .agg(F.count("*").alias("calls"))
+        .groupBy("endpoint", "q")
+        .agg(F.sum("calls").alias("calls"), F.sum(F.col("calls") - 1).alias("wasted_calls"))
+        .where(F.col("wasted_calls") > 0)
+    )
+
+
 def history_request_plan(
-    watched: DataFrame, silver: DataFrame, reports: DataFrame, first_day: date, last_day: date
+    watch_list: DataFrame, silver: DataFrame, reports: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
     """The history calls that would fill each watched place's days without readings or a report."""
+    since = F.greatest("added_on", F.lit(first_day))
     wanted = (
-        watched.groupBy(*named(q=cleaned("q")))
-        .agg(*named(location_id="min(location_id)", since=f"min(greatest(added_on, DATE'{first_day}'))"))
-        .where(f"q <> '' AND since <= DATE'{last_day}'")
-        .select("location_id", "q", *named(dt=f"explode(sequence(since, DATE'{last_day}'))"))
+        distinct_places(watch_list)
+        .where(since <= last_day)
+        .select("location_id", "q", F.explode(F.sequence(since, F.lit(last_day))).alias("dt"))
     )
+    observed = silver.select("name", local_day(F.col("last_updated")).alias("dt"))
     reported = (
-        reports.where(f"endpoint = '{HISTORY}'")
-        .selectExpr("location.name", "explode(forecast.forecastday.date) AS written")
-        .select("name", *named(dt=calendar_date("written")))
+        reports.where(F.col("endpoint") == HISTORY)
+        .select("location.name", F.explode("forecast.forecastday.date").alias("written"))
+        .select("name", calendar_date(F.col("written")).alias("dt"))
     )
-    covered = silver.select("name", *named(dt=LOCAL_DAY)).union(reported).select(*named(q=cleaned("name")), "dt")
-    return wanted.join(covered.distinct(), ["q", "dt"], "left_anti").select("location_id", "q", "dt")
+    covered = observed.union(reported).select(cleaned("name").alias("q"), "dt").distinct()
+    return wanted.join(covered, ["q", "dt"], "left_anti").select("location_id", "q", "dt")
 
 
 def forecast_temperatures(reports: DataFrame) -> DataFrame:
     """Each forecast of a day's mean temperature, as ``forecast_temp``."""
     return (
         reported_days(reports, FORECAST)
-        .select(*LOCATION_DAY, "country", "lead_days", "ingestion_timestamp", *named(forecast_temp="`day`.avgtemp_c"))
-        .where("forecast_temp IS NOT NULL")
+        .withColumn("forecast_temp", F.col("day.avgtemp_c"))
+        .where(F.isnotnull("forecast_temp"))
+        .select(*LOCATION_DAY, "country", "lead_days", "ingestion_timestamp", "forecast_temp")
     )
 
 
@@ -80,34 +96,43 @@ def forecast_accuracy(reports: DataFrame, silver: DataFrame) -> DataFrame:
     forecasts = newest_per_key(
         forecast_temperatures(reports), [*LOCATION_DAY, "lead_days"], ["ingestion_timestamp", "forecast_temp"]
     )
+    error = F.col("forecast_temp") - F.col("observed_temp")
     return (
         forecasts.join(location_days(silver, observed_temp=mean("temp_celsius")), list(LOCATION_DAY))
-        .select("country", "lead_days", *named(error="forecast_temp - observed_temp"))
         .groupBy("country", "lead_days")
-        .agg(*named(forecasts="count(*)", bias="avg(error)", mae="avg(abs(error))", rmse="sqrt(avg(error * error))"))
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.avg(error).alias("bias"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+        )
     )
 
 
-def rain_chance_calibration(silver: DataFrame, within: int = 6 * HOUR) -> DataFrame:
-    """The stated chance of rain against whether rain followed, by country and band of ten percent.
+def _what_follows(series: WindowSpec) -> dict[str, Column]:
+    """The epochs of the next reading and of the next wet one.
 
-    Going back in time with a running minimum finds the next wet reading in one step per row, where
-    a sliding frame would rescan every reading within reach.
+    Going back in time with a running minimum takes one step per row, where a sliding frame would
+    rescan every reading within reach.
     """
-    later = "OVER ({series} ORDER BY epoch DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    following = {"next_reading": f"min(epoch) {later}", "next_rain": f"min(IF(precipitation_mm > 0, epoch, NULL)) {later}"}
-    readings = located(silver, "country", "chances_of_rain", "precipitation_mm")
+    later = series.orderBy(F.desc("epoch")).rowsBetween(Window.unboundedPreceding, -1)
+    wet_epoch = F.when(F.col("precipitation_mm") > 0, F.col("epoch"))
+    return {"next_reading": F.min("epoch").over(later), "next_rain": F.min(wet_epoch).over(later)}
+
+
+def rain_chance_calibration(silver: DataFrame, within: int = 6 * HOUR) -> DataFrame:
+    """The stated chance of rain against whether rain followed, by country and band of ten percent."""
+    percent, deadline = F.col("chances_of_rain"), F.col("epoch") + within
+    wet = F.when(F.col("next_rain") <= deadline, 1).otherwise(0)
+    readings = located(silver, "country", percent, "precipitation_mm")
     return (
-        with_window(readings, BY_LOCATION, "epoch", following, ahead=within)
-        .where(f"next_reading - epoch <= {within}")
-        .select("*", *named(wet=f"IF(next_rain - epoch <= {within}, 1, 0)"))
-        .groupBy("country", *named(chance_band="least(chances_of_rain DIV 10 * 10, 90)"))
+        with_window(readings, BY_LOCATION, "epoch", _what_follows, ahead=within)
+        .where(F.col("next_reading") <= deadline)
+        .groupBy("country", F.least(percent - percent % 10, F.lit(90)).alias("chance_band"))
         .agg(
-            *named(
-                cases="count(*)",
-                wet_cases="sum(wet)",
-                mean_chance="avg(chances_of_rain) / 100",
-                brier_score="avg(pow(chances_of_rain - 100 * wet, 2)) / 10000",
-            )
+            F.count("*").alias("cases"),
+            F.sum(wet).alias("wet_cases"),
+            (F.avg(percent) / 100).alias("mean_chance"),
+            (F.avg((percent - wet * 100) ** 2) / 100**2).alias("brier_score"),
         )
     )

@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT batch_id, name, last_updated_epoch, len(broken) = 0 AS valid,
-        row_number() OVER (PARTITION BY name, last_updated_epoch, valid ORDER BY ingestion_timestamp DESC, batch_id DESC) AS place
+        row_number() OVER (PARTITION BY name, last_updated_epoch, valid
+                           ORDER BY ingestion_timestamp DESC, batch_id DESC) AS place
     FROM (${checked_bronze})
 )
 SELECT ranked.batch_id, count(*) AS bronze_rows,

@@ -8,7 +8,8 @@ extreme AS (
 SELECT location_key, kind, min(observation_date) AS start_date, max(observation_date) AS end_date, count(*) AS days,
     if(kind = 'frost', min(figure), max(figure)) AS peak_value
 FROM (
-    SELECT *, observation_date - (row_number() OVER (PARTITION BY location_key, kind ORDER BY observation_date))::INT AS spell
+    SELECT *,
+        observation_date - (row_number() OVER (PARTITION BY location_key, kind ORDER BY observation_date))::INT AS spell
     FROM extreme
 )
 GROUP BY location_key, kind, spell

@@ -1,5 +1,6 @@
 WITH watched AS (
-    SELECT lower(trim(q, ' ')) AS place, min(location_id) OVER (PARTITION BY lower(trim(q, ' '))) AS location_id, added_on,
+    SELECT lower(trim(q, ' ')) AS place,
+        min(location_id) OVER (PARTITION BY lower(trim(q, ' '))) AS location_id, added_on,
         DATE '2024-03-09' + unnest(range(30))::INT AS dt
     FROM watched_locations
 ),

@@ -6,5 +6,6 @@ SELECT month_start, ['region', 'country', 'all'][1 + grouping(country) + groupin
     min(temp_celsius) AS min_temp_celsius,
     max(temp_celsius) AS max_temp_celsius,
     max(wind_speed) AS peak_wind_kph
-FROM (SELECT *, date_trunc('month', observation_date)::DATE AS month_start FROM (${readings}) WHERE observation_date IS NOT NULL)
+FROM (SELECT *, date_trunc('month', observation_date)::DATE AS month_start
+      FROM (${readings}) WHERE observation_date IS NOT NULL)
 GROUP BY month_start, ROLLUP (country, region)

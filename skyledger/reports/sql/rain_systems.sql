@@ -13,7 +13,8 @@ reach AS (
     UNION
     SELECT b, origin FROM reach JOIN links ON a = id AND b > origin
 )
-SELECT min(observation_date) AS start_date, arg_min(location_key, id) AS first_location_key, max(observation_date) AS end_date,
+SELECT min(observation_date) AS start_date, arg_min(location_key, id) AS first_location_key,
+    max(observation_date) AS end_date,
     count(*) AS wet_days, count(DISTINCT location_key) AS locations, sum(rain)::DOUBLE AS total_rain_mm
 FROM wet JOIN (SELECT id, min(origin) AS origin FROM reach GROUP BY id) USING (id)
 GROUP BY origin

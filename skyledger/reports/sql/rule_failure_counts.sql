@@ -1,5 +1,6 @@
 WITH checked AS (
-    SELECT make_timestamp(epoch_us(ingestion_timestamp))::DATE AS ingestion_date, count(*) OVER (PARTITION BY ingestion_date) AS day_rows,
+    SELECT make_timestamp(epoch_us(ingestion_timestamp))::DATE AS ingestion_date,
+        count(*) OVER (PARTITION BY ingestion_date) AS day_rows,
         broken, if(len(broken) > 0, to_json(c), NULL) AS fields
     FROM (${checked_bronze}) c
 )

@@ -1,20 +1,37 @@
 """Readers for input data: a folder of Parquet tables, and JSON answers landed as files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import weather
-from skyledger.functions.sql import literal, named
 
-# Declaring a schema spares Spark a job to read it. Bronze tables drift, so theirs are read.
+# The tables of a data folder.
+WATCH_LIST = "watched_locations"
+REQUESTS = "api_requests"
+REPLIES = "api_replies"
+PAYLOADS = "raw_payloads"
+BRONZE = "bronze_observations"
+DAY_REPORTS = "bronze_day_reports"
+SILVER = "silver_observations"
+QUARANTINE = "quarantined_observations"
+FACTS = "stored_facts"
+RUN_LOG = "run_log"
+QUALITY_LOG = "quality_log"
+FILE_REGISTER = "table_files"
+
+# Declaring a schema spares Spark a job to read it. Bronze observations drift, so theirs is read.
 _SCHEMAS = {
-    "silver_observations": weather.SILVER_SCHEMA,
-    "quarantined_observations": weather.SILVER_SCHEMA,
-    "stored_facts": weather.FACT_SCHEMA,
-    "raw_payloads": weather.PAYLOAD_SCHEMA,
-    "api_requests": weather.REQUEST_SCHEMA,
-    "api_replies": weather.REPLY_SCHEMA,
-    "run_log": weather.RUN_LOG_SCHEMA,
-    "quality_log": weather.QUALITY_LOG_SCHEMA,
+    WATCH_LIST: weather.WATCH_LIST_SCHEMA,
+    REQUESTS: weather.REQUEST_SCHEMA,
+    REPLIES: weather.REPLY_SCHEMA,
+    PAYLOADS: weather.PAYLOAD_SCHEMA,
+    DAY_REPORTS: weather.DAY_REPORT_SCHEMA,
+    SILVER: weather.SILVER_SCHEMA,
+    QUARANTINE: weather.SILVER_SCHEMA,
+    FACTS: weather.FACT_SCHEMA,
+    RUN_LOG: weather.RUN_LOG_SCHEMA,
+    QUALITY_LOG: weather.QUALITY_LOG_SCHEMA,
+    FILE_REGISTER: weather.FILE_REGISTER_SCHEMA,
 }
 
 
@@ -29,13 +46,16 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return reader.parquet(input_path(data_dir, table))
 
 
+def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Several tables of a data folder, in the order asked for."""
+    return [read_input(spark, data_dir, table) for table in tables]
+
+
 def read_payload_files(spark: SparkSession, path: str, batch_id: str) -> DataFrame:
     """Answers saved one per file, as the landed payloads of one batch."""
     return spark.read.text(path, wholetext=True).select(
-        *named(
-            payload_id="xxhash64(_metadata.file_path)",
-            batch_id=literal(batch_id),
-            landed_at="_metadata.file_modification_time",
-            json_str="value",
-        )
+        F.xxhash64("_metadata.file_path").alias("payload_id"),
+        F.lit(batch_id).alias("batch_id"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("json_str"),
     )

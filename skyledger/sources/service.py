@@ -4,8 +4,6 @@ A failed call is a row like any other, so it never stops the rest. The service k
 and into each call, and nowhere else.
 """
 
-import json
-import sys
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -17,16 +15,13 @@ from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from skyledger.functions.json_text import decode_object
 from skyledger.session import checkpointed
 
-# Tasks receive this module's code with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The service's endpoints.
 CURRENT = "current.json"
 HISTORY = "history.json"
@@ -111,20 +106,19 @@ class HttpService(Service):
 class RecordedService(Service):
     """Plays back a table of replies (``request_id``, ``attempt``, ``status``, ``body``).
 
-    The replies are joined to their requests, so no task sees more than its own share of them.
+    Each request is joined to its own replies, one per try however often that was recorded.
     """
 
     def __init__(self, replies: DataFrame, tries: int = RetryPolicy.tries):
-        self._replies = replies.where(f"attempt BETWEEN 1 AND {tries}")
+        self._replies = replies.where(F.col("attempt").between(1, tries))
 
     def __getstate__(self) -> dict:
+        """Tasks find the replies in their rows, so the DataFrame stays behind."""
         return {}
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        recorded = self._replies.groupBy("request_id").agg(
-            F.expr("collect_set(struct(attempt, status, body)) AS recorded")
-        )
-        return requests.join(recorded, "request_id", "left")
+        recorded = F.collect_set(F.struct("attempt", "status", "body")).alias("recorded")
+        return requests.join(self._replies.groupBy("request_id").agg(recorded), "request_id", "left")
 
     def get(self, call: Call) -> tuple[int, str | None]:
         for reply in call.request["recorded"] or ():
@@ -145,19 +139,11 @@ def _parameters(request: dict, key: str) -> dict:
     return params
 
 
-def _refuse_constant(name: str):
-    raise ValueError(f"{name} is not JSON")
-
-
 def _fault(status: int, body: str | None) -> str | None:
     """Why a reply is no answer, or None if it is one."""
     if status != 200:
         return f"status {status}"
-    try:
-        answer = json.loads(body or "", parse_int=str, parse_float=str, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        answer = None
-    return None if isinstance(answer, dict) else "body is not a JSON object"
+    return "body is not a JSON object" if decode_object(body) is None else None
 
 
 def call_with_retries(request: dict, service: Service, key: str, policy: RetryPolicy) -> dict:

@@ -1,11 +1,11 @@
 """A table made of plain Parquet folders that are written once and never changed.
 
 Overwriting Parquet in place loses rows if the job dies halfway. Here every write is an ordinary
-Spark write to a new folder, followed by one small JSON listing that names the folders now in use.
-Until the listing appears, readers see the table as it was. One writer per table is assumed.
+Spark write to a new folder, followed by one small JSON manifest that names the folders now in use.
+Until the manifest appears, readers see the table as it was. One writer per table is assumed.
 
     <table>/data/<write id>/__part=2024-04-08/*.parquet
-    <table>/listings/0000000007.json
+    <table>/manifests/0000000007.json
 """
 
 import json
@@ -14,44 +14,55 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from skyledger.sources.files import Folder
 
+PARTITION_COLUMN = "__part"
 # Spark's folder name for a null partition value.
-NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Parts = Collection[str] | None
+# Partition values as they appear in folder names. None stands for all of them.
+Partitions = Collection[str] | None
+# For each named feed, the last of its numbered steps that a write covers.
 Progress = Mapping[str, int] | None
 
 
+def is_own(folder: str) -> bool:
+    """Whether the table wrote the folder, as opposed to having started from it."""
+    return folder.startswith("data/")
+
+
+def partition_of(folder: str) -> str | None:
+    """The one partition that a folder holds, or None if it may hold any."""
+    return (folder.partition(f"/{PARTITION_COLUMN}=")[2] or None) if is_own(folder) else None
+
+
 @dataclass(frozen=True)
-class Listing:
+class Manifest:
     """The folders in use, when the others were retired, and how far each feed has been applied."""
 
     version: int
-    schema: dict
+    columns: dict
     folders: list[str] = field(default_factory=list)
     retired: dict[str, float] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def schema(self) -> T.StructType:
+        return T.StructType.fromJson(self.columns)
+
     def has_applied(self, progress: Progress) -> bool:
+        """Whether an earlier write already covered this step."""
         return any(self.progress.get(feed, -1) >= step for feed, step in (progress or {}).items())
 
-    def holding(self, parts: Parts) -> list[str]:
-        """The folders that may hold rows of these parts; all of them for None."""
-        return [f for f in self.folders if parts is None or part_of(f) is None or part_of(f) in parts]
-
-
-def is_own(folder: str) -> bool:
-    """Whether the table wrote the folder, as opposed to having started from it."""
-    return folder.startswith("data/")
-
-
-def part_of(folder: str) -> str | None:
-    """The one part that a folder holds, or None if it may hold any."""
-    return (folder.partition("/__part=")[2] or None) if is_own(folder) else None
+    def holding(self, partitions: Partitions) -> list[str]:
+        """The folders that may hold rows of these partitions."""
+        if partitions is None:
+            return self.folders
+        wanted = {None, *partitions}
+        return [folder for folder in self.folders if partition_of(folder) in wanted]
 
 
 def grown(stored: T.DataType, added: T.DataType, where: str = "") -> T.DataType:
@@ -72,107 +83,108 @@ def grown(stored: T.DataType, added: T.DataType, where: str = "") -> T.DataType:
 class Table:
     """A stored table. While absent it reads as empty, and its first write creates it.
 
-    ``declared`` is its initial schema as DDL. ``split_by`` is a SQL expression, usually a day, that
-    sorts rows into *parts*, so that a change rewrites only the parts it touches. It must give dates
-    or whole numbers, and the same value for rows that are to be matched with each other.
+    ``declared`` is its initial schema as DDL. ``partition_by`` is an expression, usually a day, that
+    sorts rows into folders, so that a change rewrites only the partitions it touches. It must give
+    dates or whole numbers, and the same value for rows that are to be matched with each other.
 
     A write that names its ``progress``, such as ``{"payloads": 7}``, is skipped if the table has
     already got that far. This makes a repeated step of a stream harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, declared: str = "", split_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, declared: str = "", partition_by: Column | None = None):
         self.spark = spark
         self.name = path.rstrip("/").rpartition("/")[2]
         self.folder = Folder(spark, path)
-        self.split_by = split_by
-        self._declared = T.StructType.fromDDL(declared) if declared else T.StructType()
+        self.partition_by = partition_by
+        self._declared = declared or "struct<>"
         self._written: set[str] = set()
 
-    def listing(self, version: int | None = None) -> Listing:
-        """The newest listing, or an earlier one. Version 0 is the table before its first write."""
-        name = self.folder.last_matching("listings/*.json") if version is None else f"{version:010d}.json"
+    def manifest(self, version: int | None = None) -> Manifest:
+        """The newest manifest, or an earlier one. Version 0 is the table before its first write."""
+        name = self.folder.last_matching("manifests/*.json") if version is None else f"{version:010d}.json"
         if name is None or version == 0:
-            return Listing(0, self._declared.jsonValue())
-        return Listing(**json.loads(self.folder.read_text(f"listings/{name}")))
+            return Manifest(0, T.StructType.fromDDL(self._declared).jsonValue())
+        return Manifest(**json.loads(self.folder.read_text(f"manifests/{name}")))
 
     def exists(self) -> bool:
-        return self.listing().version > 0
+        """Whether the table has been created."""
+        return self.manifest().version > 0
 
     def schema(self) -> T.StructType:
-        return T.StructType.fromJson(self.listing().schema)
+        """The schema that covers all stored rows."""
+        return self.manifest().schema
 
     def locate(self, folders: Sequence[str]) -> list[str]:
-        """The full paths of folders named in a listing."""
+        """The full paths of folders named in a manifest."""
         return [f"{self.folder.path}/{folder}" if is_own(folder) else folder for folder in folders]
 
-    def read_folders(self, listing: Listing, folders: Sequence[str]) -> DataFrame:
-        schema = T.StructType.fromJson(listing.schema)
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*self.locate(folders))
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """All rows, or at least those of the given partitions. Later writes do not affect the result."""
+        manifest = self.manifest()
+        return self.read_folders(manifest, manifest.holding(partitions))
 
-    def read(self, parts: Parts = None) -> DataFrame:
-        """All rows, or at least those of the given parts. Later writes do not affect the result."""
-        listing = self.listing()
-        return self.read_folders(listing, listing.holding(parts))
+    def read_folders(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
+        """The rows of some folders, under a manifest's schema."""
+        if not folders:
+            # The limit tells the optimizer that there are no rows, so it drops joins with them.
+            return self.spark.createDataFrame([], manifest.schema).limit(0)
+        return self.spark.read.schema(manifest.schema).parquet(*self.locate(folders))
 
-    def parts_of(self, rows: DataFrame) -> Parts:
-        """The parts that these rows belong to, or None if knowing them would spare no folder."""
-        if not self.split_by or not any(map(part_of, self.listing().folders)):
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions that these rows belong to, or None if knowing them would spare no folder."""
+        if self.partition_by is None or not any(map(partition_of, self.manifest().folders)):
             return None
-        parts = rows.selectExpr(f"{self.split_by} AS part").distinct().selectExpr("CAST(part AS STRING)")
-        return {part or NULL_PART for (part,) in parts.collect()}
+        values = rows.select(self.partition_by.alias("value")).distinct()
+        return {value or NULL_PARTITION for (value,) in values.select(values.value.cast("string")).collect()}
 
     def create(self, schema: T.StructType | None = None) -> None:
         """Create the table, empty and with its declared or the given schema, unless it exists."""
-        listing = self.listing()
-        if listing.version == 0:
-            self.publish(listing, schema or self._declared)
+        manifest = self.manifest()
+        if manifest.version == 0:
+            self.publish(manifest, schema or manifest.schema)
 
     def start_from(self, path: str, schema: T.StructType | None = None) -> None:
         """Create the table as a copy of existing Parquet data, which is read in place and never changed."""
-        listing = self.listing()
-        if listing.version:
+        manifest = self.manifest()
+        if manifest.version:
             raise FileExistsError(f"{self.name} already exists")
-        schema = grown(self._declared, schema or self.spark.read.parquet(path).schema)
-        self.publish(listing, schema, added=[Folder(self.spark, path).path])
+        schema = grown(manifest.schema, schema or self.spark.read.parquet(path).schema)
+        self.publish(manifest, schema, added=[Folder(self.spark, path).path])
 
     def append(self, rows: DataFrame, progress: Progress = None) -> None:
         """Add rows. New fields join the schema and are null for the earlier rows."""
-        listing = self.listing()
-        if not listing.has_applied(progress):
-            schema = grown(T.StructType.fromJson(listing.schema), rows.schema)
-            self.publish(listing, schema, self._write(rows), progress=progress)
+        manifest = self.manifest()
+        if not manifest.has_applied(progress):
+            self.publish(manifest, grown(manifest.schema, rows.schema), self._write(rows), progress=progress)
 
     def replace(self, rows: DataFrame, progress: Progress = None) -> None:
         """Replace all rows and the schema. This always takes effect; ``progress`` is only recorded."""
-        listing = self.listing()
-        self.publish(listing, rows.schema, self._write(rows), listing.folders, progress)
+        manifest = self.manifest()
+        self.publish(manifest, rows.schema, self._write(rows), manifest.folders, progress)
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], parts: Parts = None, progress: Progress = None
+        self, change: Callable[[DataFrame], DataFrame], partitions: Partitions = None, progress: Progress = None
     ) -> None:
-        """Replace what ``read(parts)`` gives by ``change`` of it, leaving other folders alone."""
-        listing = self.listing()
-        if not listing.has_applied(progress):
-            folders = listing.holding(parts)
-            rows = change(self.read_folders(listing, folders))
-            schema = grown(T.StructType.fromJson(listing.schema), rows.schema)
-            self.publish(listing, schema, self._write(rows), folders, progress)
+        """Replace what ``read(partitions)`` gives by ``change`` of it, leaving other folders alone."""
+        manifest = self.manifest()
+        if not manifest.has_applied(progress):
+            folders = manifest.holding(partitions)
+            rows = change(self.read_folders(manifest, folders))
+            self.publish(manifest, grown(manifest.schema, rows.schema), self._write(rows), folders, progress)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        if not self.split_by:
+        if self.partition_by is None:
             return self.write_folders(rows)
-        # Rebalancing gathers each part into few files and still spreads a huge one over many tasks.
-        parted = rows.selectExpr("*", f"{self.split_by} AS __part").hint("rebalance", "__part")
-        return self.write_folders(parted)
+        # Rebalancing gathers each partition into few files and still spreads a huge one over many tasks.
+        partitioned = rows.withColumn(PARTITION_COLUMN, self.partition_by).hint("rebalance", PARTITION_COLUMN)
+        return self.write_folders(partitioned)
 
     def write_folders(self, rows: DataFrame) -> list[str]:
-        """Write rows to new folders, one per ``__part`` if they have that column. See ``publish``."""
+        """Write rows to new folders, one per partition if they have that column. See ``publish``."""
         name = f"data/{uuid.uuid4().hex}"
-        if "__part" in rows.columns:
-            rows.write.partitionBy("__part").parquet(f"{self.folder.path}/{name}")
-            folders = [f"{name}/{part}" for part in self.folder.matching(f"{name}/__part=*")]
+        if PARTITION_COLUMN in rows.columns:
+            rows.write.partitionBy(PARTITION_COLUMN).parquet(f"{self.folder.path}/{name}")
+            folders = [f"{name}/{child}" for child in self.folder.matching(f"{name}/{PARTITION_COLUMN}=*")]
         else:
             rows.write.parquet(f"{self.folder.path}/{name}")
             folders = [name]
@@ -181,21 +193,21 @@ class Table:
 
     def publish(
         self,
-        after: Listing,
+        after: Manifest,
         schema: T.StructType,
         added: Sequence[str] = (),
         replaced: Sequence[str] = (),
         progress: Progress = None,
     ) -> None:
         """Switch readers to the added folders at once. Fails if another write came in between."""
-        listing = Listing(
+        manifest = Manifest(
             version=after.version + 1,
-            schema=schema.jsonValue(),
+            columns=schema.jsonValue(),
             folders=sorted(set(after.folders).difference(replaced).union(added)),
             retired=after.retired | dict.fromkeys(filter(is_own, replaced), time.time()),
             progress=after.progress | dict(progress or {}),
         )
-        self.folder.write_new_text(f"listings/{listing.version:010d}.json", json.dumps(asdict(listing)))
+        self.folder.write_new_text(f"manifests/{manifest.version:010d}.json", json.dumps(asdict(manifest)))
 
     def wrote(self, folder: str) -> bool:
         """Whether this very object wrote the folder, and so may remove it."""

@@ -10,18 +10,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skyledger.functions.clock import HOUR
-from skyledger.functions.sql import literal, named
-from skyledger.sources.table import Listing, Table, is_own, part_of
+from skyledger.sources.table import PARTITION_COLUMN, Manifest, Table, is_own, partition_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 RETENTION_HOURS = 168
 
+# In the path of a data file, group 1 is its folder and group 2 its partition.
+_DATA_FILE = f"(data/[0-9a-f]+(?:/{PARTITION_COLUMN}=([^/]+))?)/[^/]+$"
+
 
 def _data_files(table: Table, folders: Sequence[str]) -> DataFrame:
-    """Executors list the folders; the files' content is never read."""
+    """The path and length of each file; their content is never read."""
     return table.spark.read.format("binaryFile").load(table.locate(folders)).select("path", "length")
 
 
@@ -35,63 +36,63 @@ class _Rewrite(NamedTuple):
     files: int
 
 
-def _plan_compaction(table: Table, listing: Listing, target_bytes: int) -> dict[str | None, _Rewrite]:
-    """For each part worth compacting, its folders of small files and how many files to make."""
-    own = list(filter(is_own, listing.folders))
+def _plan_compaction(table: Table, manifest: Manifest, target_bytes: int) -> dict[str | None, _Rewrite]:
+    """For each partition worth compacting, its folders of small files and how many files to make."""
+    own = list(filter(is_own, manifest.folders))
     if not own:
         return {}
     small = (
         _data_files(table, own)
-        .groupBy(*named(folder="regexp_extract(path, '(data/[0-9a-f]+(/__part=[^/]+)?)/[^/]+$', 1)"))
-        .agg(*named(files="count(*)", bytes="sum(length)"))
-        .where(f"bytes < files * {target_bytes // 2}L")
+        .groupBy(F.regexp_extract("path", _DATA_FILE, 1).alias("folder"))
+        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        .where(F.col("bytes") / F.col("files") < target_bytes / 2)
     )
-    by_part = defaultdict(list)
+    by_partition = defaultdict(list)
     for size in small.collect():
-        by_part[part_of(size.folder)].append(size)
+        by_partition[partition_of(size.folder)].append(size)
     plan = {}
-    for part, sizes in by_part.items():
+    for partition, sizes in by_partition.items():
         files = max(1, math.ceil(sum(size.bytes for size in sizes) / target_bytes))
         if files < sum(size.files for size in sizes):
-            plan[part] = _Rewrite([size.folder for size in sizes], files)
+            plan[partition] = _Rewrite([size.folder for size in sizes], files)
     return plan
 
 
 def _packed(rows: DataFrame, plan: dict[str, _Rewrite]) -> DataFrame:
-    """Give each part its own range of tasks, and deal its files out among them whole."""
-    firsts = accumulate((rewrite.files for rewrite in plan.values()), initial=0)
-    ranges = ", ".join(
-        f"{literal(part)}, array({first}, {rewrite.files})" for (part, rewrite), first in zip(plan.items(), firsts)
+    """Give each partition one task per file it is to have, and deal its old files out among them whole."""
+    files = [rewrite.files for rewrite in plan.values()]
+    *firsts, tasks = accumulate(files, initial=0)
+    partitions, source = F.lit(list(plan)), F.col("_metadata.file_path")
+    first_task, own_tasks = (
+        F.map_from_arrays(partitions, F.lit(numbers))[F.col(PARTITION_COLUMN)] for numbers in (firsts, files)
     )
     return (
-        rows.select("*", *named(__file="_metadata.file_path"))
-        .select("*", *named(__part="substring_index(substring_index(__file, '/__part=', -1), '/', 1)"))
-        .select("*", *named(__tasks=f"map({ranges})[__part]"))
-        .select("*", *named(__task="CAST(__tasks[0] + pmod(xxhash64(__file), __tasks[1]) AS INT)"))
-        .drop("__file", "__tasks")
-        .repartitionById(sum(rewrite.files for rewrite in plan.values()), F.col("__task"))
+        rows.withColumn(PARTITION_COLUMN, F.regexp_extract(source, _DATA_FILE, 2))
+        .withColumn("__task", (first_task + F.pmod(F.xxhash64(source), own_tasks)).cast("int"))
+        .repartitionById(tasks, F.col("__task"))
         .drop("__task")
     )
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite small files into fewer, wherever that lowers a part's file count.
+    """Rewrite small files into fewer, wherever that lowers a partition's file count.
 
     Readers switch to the new files in one step, so a stop at any point loses and doubles no row.
     The replaced folders stay on disk until ``expire`` finds them old enough.
     """
-    listing = table.listing()
-    plan = _plan_compaction(table, listing, target_bytes)
+    manifest = table.manifest()
+    plan = _plan_compaction(table, manifest, target_bytes)
     added, replaced = [], []
-    if unsplit := plan.pop(None, None):
-        added += table.write_folders(table.read_folders(listing, unsplit.folders).coalesce(unsplit.files))
-        replaced += unsplit.folders
+    if unpartitioned := plan.pop(None, None):
+        rows = table.read_folders(manifest, unpartitioned.folders)
+        added += table.write_folders(rows.coalesce(unpartitioned.files))
+        replaced += unpartitioned.folders
     if plan:
         folders = [folder for rewrite in plan.values() for folder in rewrite.folders]
-        added += table.write_folders(_packed(table.read_folders(listing, folders), plan))
+        added += table.write_folders(_packed(table.read_folders(manifest, folders), plan))
         replaced += folders
     if replaced:
-        table.publish(listing, T.StructType.fromJson(listing.schema), added, replaced)
+        table.publish(manifest, manifest.schema, added, replaced)
 
 
 class Expiry(NamedTuple):
@@ -107,10 +108,9 @@ def expire(table: Table, retention_hours: float = RETENTION_HOURS, as_of: float
     The library removes only what it wrote in the same run, so it deletes the expired folders that
     this ``Table`` object wrote. It reports the others until they are gone. Neither kind is in use.
     """
-    listing = table.listing()
+    manifest = table.manifest()
     cutoff = (time.time() if as_of is None else as_of) - retention_hours * HOUR
-    in_use = set(listing.folders)
-    expired = {folder for folder, since in listing.retired.items() if since < cutoff and folder not in in_use}
+    expired = {folder for folder, since in manifest.retired.items() if since < cutoff}.difference(manifest.folders)
     present = sorted(filter(table.folder.exists, expired))
     ours = [folder for folder in present if table.wrote(folder)]
     others = [folder for folder in present if not table.wrote(folder)]
@@ -118,6 +118,6 @@ def expire(table: Table, retention_hours: float = RETENTION_HOURS, as_of: float
     for folder in ours:
         table.folder.remove(folder)
     if gone := expired.difference(others):
-        retired = {folder: since for folder, since in listing.retired.items() if folder not in gone}
-        table.publish(replace(listing, retired=retired), T.StructType.fromJson(listing.schema))
+        retired = {folder: since for folder, since in manifest.retired.items() if folder not in gone}
+        table.publish(replace(manifest, retired=retired), manifest.schema)
     return Expiry(deleted_files, table.locate(others))

@@ -1,14 +1,15 @@
 """The streaming jobs. Each takes streaming DataFrames and returns a writer: pick a trigger and start it."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.functions import exact
-from skyledger.functions.clock import HOUR, epoch_of, period, utc_day
-from skyledger.functions.sql import named
+from skyledger.functions.clock import HOUR, period, utc_day, utc_day_of
+from skyledger.functions.exact import decimal_sum
 from skyledger.operators.merge import upsert_unique
-from skyledger.operators.rules import accepted, breaks_any, rejected
+from skyledger.operators.rules import Rules, accepted, breaks_any, rejected
 from skyledger.operators.series import merge_stretches
 from skyledger.operators.summary import at_least, highest, lowest, row_count, total
 from skyledger.plans.audit import check_status
@@ -21,11 +22,11 @@ from skyledger.reports.readings import BY_LOCATION, located
 from skyledger.session import run_together
 from skyledger.sources.table import Progress
 from skyledger.streaming.sinks import LiveSummary, each_increment
-from skyledger.weather import DAILY_MEASURES, LOCATION_DAY, LOCATION_KEY, RULES, SILVER_VERSION
+from skyledger.weather import DAILY_MEASURES, LOCATION_DAY, RULES, SILVER_VERSION, location_key
 
 ALERT_RAIN_MM = 20
 RAIN_PAUSE_SECONDS = 7 * HOUR
-ANSWER_WITHIN = "INTERVAL 60 SECONDS"
+ANSWER_WITHIN = timedelta(seconds=60)
 
 _HEALTH = """
     batch_id string, bronze_count bigint, quarantine_count bigint, status string,
@@ -35,6 +36,8 @@ _CONDITIONS = """
     wind_speed double, precipitation_mm double, condition string, batch_id string,
     ingestion_timestamp timestamp, localtime_epoch bigint"""
 _OUTCOMES = "request_id bigint, endpoint string, requested_at timestamp, answered_at timestamp, overdue boolean"
+_ANSWERS = "request_id bigint, received_at timestamp"
+_REQUEST = ("request_id", "endpoint", "requested_at")
 _ALERT_MEASURES = {
     "readings": row_count(),
     "rain_mm": total("precipitation_mm"),
@@ -54,28 +57,21 @@ _SHOWER_MEASURES = {
 class LiveWarehouse:
     """The streaming jobs of one warehouse, and the live tables that they keep."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, rules: Rules = RULES):
         self.warehouse = warehouse
+        self.rules = rules
         table = warehouse.table
         self.health = table("observability/live_batch_health", _HEALTH)
         self.conditions = table("gold/live_current_conditions", _CONDITIONS)
-        self.outcomes = table("observability/live_request_outcomes", _OUTCOMES, utc_day(epoch_of("requested_at")))
-        self.answers = table(
-            "observability/live_answers", "request_id bigint, received_at timestamp", utc_day(epoch_of("received_at"))
-        )
-        self.daily = LiveSummary(
-            table("gold/live_daily_weather_metrics", split_by="observation_date"), LOCATION_DAY, DAILY_MEASURES
-        )
-        self.windows = LiveSummary(
-            table("gold/live_weather_alerts", split_by=utc_day(epoch_of("window_start"))),
-            ("location_key", "window_start"),
-            _ALERT_MEASURES,
-        )
-        self.showers = LiveSummary(
-            table("gold/live_showers", split_by=utc_day(f"slot * {RAIN_PAUSE_SECONDS}")),
-            ("location_key", "slot"),
-            _SHOWER_MEASURES,
-        )
+        self.outcomes = table("observability/live_request_outcomes", _OUTCOMES, utc_day_of("requested_at"))
+        self.answers = table("observability/live_answers", _ANSWERS, utc_day_of("received_at"))
+
+        daily = table("gold/live_daily_weather_metrics", partition_by=F.col("observation_date"))
+        windows = table("gold/live_weather_alerts", partition_by=utc_day_of("window_start"))
+        showers = table("gold/live_showers", partition_by=utc_day(F.col("slot") * RAIN_PAUSE_SECONDS))
+        self.daily = LiveSummary(daily, LOCATION_DAY, DAILY_MEASURES)
+        self.windows = LiveSummary(windows, ("location_key", "window_start"), _ALERT_MEASURES)
+        self.showers = LiveSummary(showers, ("location_key", "slot"), _SHOWER_MEASURES)
 
     def ingest_payloads(self, payloads: DataFrame) -> DataStreamWriter:
         """Append landing payloads to bronze. Each increment may bring new fields."""
@@ -91,26 +87,24 @@ class LiveWarehouse:
         def load(observations: DataFrame, progress: Progress) -> None:
             run_together(
                 warehouse.spark,
-                lambda: warehouse.quarantine.append(rejected(observations, RULES), progress),
-                lambda: merge_readings(warehouse, observations, keep_newer=True),
+                lambda: warehouse.quarantine.append(rejected(observations, self.rules), progress),
+                lambda: merge_readings(warehouse, observations, self.rules, keep_newer=True),
             )
 
         return each_increment(flatten_observations(bronze), warehouse.silver, "bronze", load)
 
     def track_health(self, bronze: DataFrame) -> DataStreamWriter:
         """Keep ``health`` current. One row per batch is little enough for Spark's own state store."""
-        invalid = f"count_if({breaks_any(RULES)})"
+        invalid = F.count_if(breaks_any(self.rules))
         changed = (
             flatten_observations(bronze)
             .groupBy("batch_id")
             .agg(
-                *named(
-                    bronze_count="count(*)",
-                    quarantine_count=invalid,
-                    status=check_status(invalid),
-                    last_ingested="max(ingestion_timestamp)",
-                    max_lag_seconds=f"max({epoch_of('ingestion_timestamp')} - last_updated_epoch)",
-                )
+                F.count("*").alias("bronze_count"),
+                invalid.alias("quarantine_count"),
+                check_status(invalid).alias("status"),
+                F.max("ingestion_timestamp").alias("last_ingested"),
+                F.max(F.unix_seconds("ingestion_timestamp") - F.col("last_updated_epoch")).alias("max_lag_seconds"),
             )
         )
 
@@ -122,8 +116,8 @@ class LiveWarehouse:
     def track_conditions(self, bronze: DataFrame) -> DataStreamWriter:
         """Keep in ``conditions`` the latest valid reading of every location."""
         readings = (
-            accepted(flatten_observations(bronze), RULES)
-            .select("*", *named(location_key=LOCATION_KEY, city="name"))
+            accepted(flatten_observations(bronze), self.rules)
+            .select("*", location_key(), F.col("name").alias("city"))
             .select(*self.conditions.schema().names)
         )
         version = ("last_updated_epoch", *SILVER_VERSION)
@@ -139,19 +133,18 @@ class LiveWarehouse:
 
     def track_alerts(self, silver: DataFrame) -> DataStreamWriter:
         """Keep rain, gusts and alert flags for 24-hour windows that start every six hours."""
-        readings = located(silver, "precipitation_mm", "gust_speed").withColumn(
-            "window", F.window(F.timestamp_seconds("epoch"), "24 hours", "6 hours")
-        )
-        return self.windows.follow(readings.selectExpr("* EXCEPT (window)", "window.start AS window_start"))
+        window = F.window(F.timestamp_seconds("last_updated_epoch"), "24 hours", "6 hours")
+        readings = located(silver, "precipitation_mm", "gust_speed", window["start"].alias("window_start"))
+        return self.windows.follow(readings)
 
     def alerts(self) -> DataFrame:
         """The windows so far with heavy rain or a gale."""
-        return self.windows.read().where("rain_alert OR wind_alert")
+        return self.windows.read().where(F.col("rain_alert") | F.col("wind_alert"))
 
     def track_rain(self, silver: DataFrame) -> DataStreamWriter:
         """Keep totals of wet readings per slot of time. A slot is too short to hold two events."""
-        wet = located(silver, "precipitation_mm").where("precipitation_mm > 0")
-        return self.showers.follow(wet.select("*", *named(slot=period("epoch", RAIN_PAUSE_SECONDS))))
+        wet = located(silver, "precipitation_mm").where(F.col("precipitation_mm") > 0)
+        return self.showers.follow(wet.withColumn("slot", period(F.col("epoch"), RAIN_PAUSE_SECONDS)))
 
     def rain_events(self) -> DataFrame:
         """The rain events so far. Slots are joined up only here, so a late reading can bridge two events."""
@@ -159,41 +152,37 @@ class LiveWarehouse:
             self.showers.read(),
             BY_LOCATION,
             "slot",
-            f"start_epoch - lag(end_epoch) {{before}} <= {RAIN_PAUSE_SECONDS}",
-            start_epoch="min(start_epoch)",
-            end_epoch="max(end_epoch)",
-            readings="sum(readings)",
-            total_mm=exact.unscaled(f"sum({exact.billionths('total_mm')})"),
-            peak_mm="max(peak_mm)",
+            lambda before: F.col("start_epoch") - before("end_epoch") <= RAIN_PAUSE_SECONDS,
+            F.min("start_epoch").alias("start_epoch"),
+            F.max("end_epoch").alias("end_epoch"),
+            F.sum("readings").alias("readings"),
+            decimal_sum("total_mm").alias("total_mm"),
+            F.max("peak_mm").alias("peak_mm"),
         )
 
     def track_requests(self, requests: DataFrame, replies: DataFrame) -> DataStreamWriter:
         """Keep in ``outcomes`` when each request was answered, if that was within a minute.
 
-        Good replies are kept in ``answers``, as either side may be read first. An answer falls on
-        its request's day or the next, so an increment revisits only those days of the two tables.
+        Good replies are kept in ``answers``, as either side may be read first.
         """
-        events = requests.select("request_id", "endpoint", "requested_at").unionByName(
-            replies.where("status = 200").select("request_id", "received_at"), allowMissingColumns=True
-        )
-        request = ("request_id", "endpoint", "requested_at")
-        in_time = f"IF(received_at BETWEEN requested_at AND requested_at + {ANSWER_WITHIN}, received_at, NULL)"
-
-        def match(rows: DataFrame, progress: Progress) -> None:
-            self.answers.append(rows.where("received_at IS NOT NULL").select("request_id", "received_at").distinct(), progress)
-
-            def matched(stored: DataFrame) -> DataFrame:
-                asked = stored.select(*request).union(rows.where("requested_at IS NOT NULL").select(*request))
-                reach = asked.selectExpr(f"explode(array(requested_at, requested_at + {ANSWER_WITHIN})) AS received_at")
-                return (
-                    asked.join(self.answers.read(self.answers.parts_of(reach)), "request_id", "left")
-                    .groupBy(*request)
-                    .agg(*named(answered_at=f"min({in_time})", overdue=f"min({in_time}) IS NULL"))
-                )
-
-            touched = rows.selectExpr(
-                f"explode(array(requested_at, received_at, received_at - {ANSWER_WITHIN})) AS requested_at"
+        good_replies = replies.where(F.col("status") == 200).select("request_id", "received_at")
+        events = requests.select(*_REQUEST).unionByName(good_replies, allowMissingColumns=True)
+        return each_increment(events, self.outcomes, "calls", self._match_calls)
+
+    def _match_calls(self, events: DataFrame, progress: Progress) -> None:
+        """An answer falls on its request's day or the next, so only those days of the two tables are revisited."""
+        requested, received = F.col("requested_at"), F.col("received_at")
+        answered = F.min(F.when(received.between(requested, requested + ANSWER_WITHIN), received))
+        self.answers.append(events.where(received.isNotNull()).select("request_id", received).distinct(), progress)
+
+        def matched(stored: DataFrame) -> DataFrame:
+            asked = stored.select(*_REQUEST).union(events.where(requested.isNotNull()).select(*_REQUEST))
+            reach = asked.select(F.explode(F.array(requested, requested + ANSWER_WITHIN)).alias("received_at"))
+            return (
+                asked.join(self.answers.read(self.answers.partitions_of(reach)), "request_id", "left")
+                .groupBy(*_REQUEST)
+                .agg(answered.alias("answered_at"), answered.isNull().alias("overdue"))
             )
-            self.outcomes.rewrite(matched, self.outcomes.parts_of(touched), progress)
 
-        return each_increment(events, self.outcomes, "calls", match)
+        touched = events.select(F.explode(F.array(requested, received, received - ANSWER_WITHIN)).alias("requested_at"))
+        self.outcomes.rewrite(matched, self.outcomes.partitions_of(touched), progress)

@@ -6,74 +6,72 @@ restart after every increment, and returns the resulting table.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.json_columns import Field, flatten
+from skyledger.operators.json_columns import Field, field_columns
 from skyledger.plans.warehouse import scratch_warehouse
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import BRONZE, PAYLOADS, REPLIES, REQUESTS, SILVER, read_input
 from skyledger.streaming.jobs import LiveWarehouse
-from skyledger.streaming.replay import Replay, play
+from skyledger.streaming.replay import Replay, in_arrival_order, play
 from skyledger.weather import LINEAGE, READING_FIELDS
 
-_BRONZE = "bronze_observations"
-_SILVER = "silver_observations"
-
 
 def _replay(spark: SparkSession, data_dir: str, table: str, arrived_at: str = "ingestion_timestamp") -> Replay:
-    return Replay.in_arrival_order(read_input(spark, data_dir, table), arrived_at)
+    return Replay(in_arrival_order(read_input(spark, data_dir, table), arrived_at))
 
 
 def stream_payloads_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after streaming the landed payloads into it: each exactly once."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, "raw_payloads"))
-    play(live.ingest_payloads, _replay(spark, data_dir, "raw_payloads", "landed_at"))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir, PAYLOADS))
+    play(live.ingest_payloads, _replay(spark, data_dir, PAYLOADS, "landed_at"))
     fields = (*READING_FIELDS, Field("o3", "double", "current.air_quality.o3"))
-    return flatten(live.warehouse.bronze.read(), fields, ["payload_id", "parsed"], tuple(LINEAGE))
+    bronze = live.warehouse.bronze.read()
+    return bronze.select("payload_id", "parsed", *field_columns(bronze, fields), *LINEAGE)
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after streaming bronze into it."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, _BRONZE, silver=_SILVER))
-    play(live.load_silver, _replay(spark, data_dir, _BRONZE))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir, BRONZE, silver=SILVER))
+    play(live.load_silver, _replay(spark, data_dir, BRONZE))
     return live.warehouse.silver.read()
 
 
 def stream_batch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's volume, rejects and check status, kept live from bronze."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, _BRONZE))
-    play(live.track_health, _replay(spark, data_dir, _BRONZE))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir, BRONZE))
+    play(live.track_health, _replay(spark, data_dir, BRONZE))
     return live.health.read()
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid weather at every location, kept live from bronze."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, _BRONZE))
-    play(live.track_conditions, _replay(spark, data_dir, _BRONZE))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir, BRONZE))
+    play(live.track_conditions, _replay(spark, data_dir, BRONZE))
     return live.conditions.read().drop("ingestion_timestamp", "localtime_epoch")
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily measures, kept live from silver."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, _SILVER))
-    play(live.track_daily_metrics, _replay(spark, data_dir, _SILVER))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir, SILVER))
+    play(live.track_daily_metrics, _replay(spark, data_dir, SILVER))
     return live.daily.read()
 
 
 def stream_weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding 24-hour windows with heavy rain or a gale, kept live from silver."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, _SILVER))
-    play(live.track_alerts, _replay(spark, data_dir, _SILVER))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir, SILVER))
+    play(live.track_alerts, _replay(spark, data_dir, SILVER))
     return live.alerts()
 
 
 def stream_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wet readings grouped into rain events, kept live from silver."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, _SILVER))
-    play(live.track_rain, _replay(spark, data_dir, _SILVER))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir, SILVER))
+    play(live.track_rain, _replay(spark, data_dir, SILVER))
     return live.rain_events()
 
 
 def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request was answered within a minute, kept live from calls and replies."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, "api_requests"))
-    requests = _replay(spark, data_dir, "api_requests", "requested_at")
-    play(live.track_requests, requests, _replay(spark, data_dir, "api_replies", "received_at"))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir, REQUESTS))
+    requests = _replay(spark, data_dir, REQUESTS, "requested_at")
+    play(live.track_requests, requests, _replay(spark, data_dir, REPLIES, "received_at"))
     return live.outcomes.read().drop("requested_at")

@@ -1,43 +1,51 @@
 """Replay stored tables through a streaming job, to backfill it or to try it before going live."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.session import scratch_path
+from skyledger.session import run_together, scratch_path
 from skyledger.sources.files import Folder
 
 
+def watch_folder(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stream of the Parquet files that appear at any depth of a folder."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+def in_arrival_order(rows: DataFrame, arrived_at: str, increments: int = 3) -> list[DataFrame]:
+    """Cut rows into two or more increments of about equal size by a timestamp. Rows without one go first."""
+    shares = [number / increments for number in range(1, increments)]
+    (micros,) = rows.agg(F.percentile_approx(F.unix_micros(arrived_at), shares, 100)).first()
+    cuts = [F.timestamp_micros(F.lit(cut)) for cut in micros or [0] * len(shares)]
+    arrival = F.col(arrived_at)
+    middle = ((arrival > start) & (arrival <= end) for start, end in pairwise(cuts))
+    return [rows.where(span) for span in (arrival.isNull() | (arrival <= cuts[0]), *middle, arrival > cuts[-1])]
+
+
 class Replay:
-    """Rows staged as numbered increments of files, which land one at a time in a watched folder."""
+    """Increments of rows staged as files, which land one at a time in the folder that ``stream`` watches."""
 
-    def __init__(self, rows: DataFrame, increment: str):
-        """``increment`` is a SQL expression for the number, from 0, of the increment a row is in."""
-        spark = rows.sparkSession
+    def __init__(self, increments: Sequence[DataFrame]):
+        spark = increments[0].sparkSession
         self._folder = Folder(spark, scratch_path(spark, "replay"))
-        staged = rows.selectExpr("*", f"{increment} AS __increment")
-        staged.write.partitionBy("__increment").parquet(f"{self._folder.path}/staged")
-        names = self._folder.matching("staged/__increment=*")
-        self._waiting = sorted(int(name.partition("=")[2]) for name in names)
+        self._waiting = list(range(len(increments)))
+        staged = f"{self._folder.path}/staged"
+        run_together(spark, *(partial(rows.write.parquet, f"{staged}/{n}") for n, rows in enumerate(increments)))
         self._folder.make("landed")
-        watching = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-        self.stream = watching.parquet(f"{self._folder.path}/landed")
-
-    @classmethod
-    def in_arrival_order(cls, rows: DataFrame, arrived_at: str, increments: int = 3) -> "Replay":
-        """Cut the rows into increments of about equal size by a timestamp column."""
-        micros = f"unix_micros({arrived_at})"
-        shares = ", ".join(f"{number / increments}D" for number in range(1, increments))
-        cuts = rows.selectExpr(f"percentile_approx({micros}, array({shares}), 100)").first()[0] or [0]
-        return cls(rows, " + ".join(f"IF({micros} > {cut}, 1, 0)" for cut in cuts))
+        self.stream = watch_folder(spark, f"{self._folder.path}/landed", increments[0].schema)
 
     def land_next(self) -> bool:
         """Move the next increment into the watched folder; false if none is left."""
         if not self._waiting:
             return False
         number = self._waiting.pop(0)
-        self._folder.move(f"staged/__increment={number}", f"landed/{number}")
+        self._folder.move(f"staged/{number}", f"landed/{number}")
         return True
 
 

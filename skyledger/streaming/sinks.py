@@ -4,9 +4,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.operators.summary import Measures, combine_totals, running_totals, with_measures
+from skyledger.operators.summary import Measures, Total, measure_columns, total_columns
 from skyledger.sources.table import Progress, Table
 
 
@@ -18,9 +19,8 @@ def each_increment(
     Spark may repeat the last increment after a stop. A table skips a write whose mark it has seen,
     and the stream's checkpoint lies in the table's folder so that the two cannot drift apart.
     """
-    return stream.writeStream.option("checkpointLocation", f"{table.folder.path}/streams/{feed}").foreachBatch(
-        lambda rows, number: write(rows, {feed: number})
-    )
+    writer = stream.writeStream.option("checkpointLocation", f"{table.folder.path}/streams/{feed}")
+    return writer.foreachBatch(lambda rows, number: write(rows, {feed: number}))
 
 
 @dataclass(frozen=True)
@@ -34,22 +34,22 @@ class LiveSummary:
     keys: Sequence[str]
     measures: Measures
 
-    def _with_measures(self, totals: DataFrame) -> DataFrame:
-        return with_measures(totals, totals.columns, self.measures)
+    def follow(self, stream: DataFrame) -> DataStreamWriter:
+        """Create the table if it is absent, and return the writer that updates it."""
+        new_totals, merged_totals = total_columns(self.measures), total_columns(self.measures, Total.of_totals)
+        measures = measure_columns(self.measures, lambda total: F.col(total.name))
 
-    def _add(self, rows: DataFrame, progress: Progress) -> None:
-        totals = running_totals(rows, self.keys, self.measures)
+        def add(rows: DataFrame, progress: Progress) -> None:
+            totals = rows.groupBy(*self.keys).agg(*new_totals)
 
-        def combined(stored: DataFrame) -> DataFrame:
-            both = stored.select(*totals.columns).union(totals)
-            return self._with_measures(combine_totals(both, self.keys, self.measures))
+            def merged(stored: DataFrame) -> DataFrame:
+                both = stored.drop(*self.measures).unionByName(totals)
+                return both.groupBy(*self.keys).agg(*merged_totals).select("*", *measures)
 
-        self.table.rewrite(combined, self.table.parts_of(rows), progress)
+            self.table.rewrite(merged, self.table.partitions_of(rows), progress)
 
-    def follow(self, stream: DataFrame) -> DataStreamWriter:
-        """Create the table if it is absent, and return the writer that updates it."""
-        self.table.create(self._with_measures(running_totals(stream, self.keys, self.measures)).schema)
-        return each_increment(stream, self.table, "readings", self._add)
+        self.table.create(stream.groupBy(*self.keys).agg(*new_totals).select("*", *measures).schema)
+        return each_increment(stream, self.table, "readings", add)
 
     def read(self) -> DataFrame:
         """The keys and measures as they stand."""

@@ -1,8 +1,9 @@
 """The weather data model: fields, validation rules, keys, measures and table schemas."""
 
-from skyledger.functions.clock import epoch_of, local_day, utc_day, wall_clock
+from pyspark.sql import Column
+
 from skyledger.functions.keys import surrogate_key
-from skyledger.operators.json_columns import Field
+from skyledger.operators.json_columns import Field, nested_schema
 from skyledger.operators.rules import between, non_negative, not_null, one_of, or_null, positive
 from skyledger.operators.summary import highest, lowest, mean, row_count, total
 
@@ -100,12 +101,7 @@ LOCATION_DAY = ("location_key", "observation_date")
 # The rows of a batch that reached bronze together.
 DELIVERY = ("batch_id", "ingestion_timestamp")
 
-LOCATION_KEY = surrogate_key("name", "region", "country")
-LOCAL_DAY = local_day("last_updated")
-INGESTION_DAY = utc_day(epoch_of("ingestion_timestamp"))
-LANDING_DAY = utc_day(epoch_of("landed_at"))
-
-# The fact columns in order. Those in DERIVED_FACTS are computed; the others are copied from silver.
+# The fact columns in order.
 FACT_COLUMNS = (
     "location_key",
     "condition_code",
@@ -137,12 +133,6 @@ FACT_COLUMNS = (
     "batch_id",
     "ingestion_timestamp",
 )
-DERIVED_FACTS = {
-    "location_key": LOCATION_KEY,
-    "observation_epoch": "last_updated_epoch",
-    "observation_date": LOCAL_DAY,
-    "observation_timestamp": wall_clock("last_updated"),
-}
 
 # The daily measures in order.
 DAILY_MEASURES = {
@@ -166,21 +156,13 @@ DAILY_MEASURES = {
 }
 
 
-def _ddl(types: dict[str, str | dict]) -> str:
-    return ", ".join(
-        f"`{name}` {f'struct<{_ddl(kind)}>' if isinstance(kind, dict) else kind}" for name, kind in types.items()
-    )
+def location_key() -> Column:
+    """The key of a row's location. Each spelling of its name, region and country is a location of its own."""
+    return surrogate_key("name", "region", "country").alias("location_key")
 
 
-def _nested(fields: tuple[Field, ...]) -> dict[str, str | dict]:
-    root: dict = {}
-    for field in fields:
-        *parents, leaf = field.path.split(".")
-        node = root
-        for parent in parents:
-            node = node.setdefault(parent, {})
-        node[leaf] = field.type
-    return root
+def _ddl(types: dict[str, str]) -> str:
+    return ", ".join(f"`{name}` {type_name}" for name, type_name in types.items())
 
 
 _SILVER_TYPES = {field.name: field.type for field in OBSERVATION_FIELDS} | LINEAGE
@@ -195,7 +177,7 @@ SILVER_COLUMNS = tuple(_SILVER_TYPES)
 SILVER_SCHEMA = _ddl(_SILVER_TYPES)
 QUARANTINE_SCHEMA = f"{SILVER_SCHEMA}, failed_rules string"
 FACT_SCHEMA = _ddl({column: _FACT_TYPES[column] for column in FACT_COLUMNS})
-BRONZE_SCHEMA = _ddl(_nested(OBSERVATION_FIELDS) | LINEAGE)
+BRONZE_SCHEMA = f"{nested_schema(OBSERVATION_FIELDS)}, {_ddl(LINEAGE)}"
 DAY_REPORT_SCHEMA = f"""
     endpoint string,
     location struct<name string, region string, country string, lat double, lon double, tz_id string>,
@@ -206,12 +188,16 @@ DAY_REPORT_SCHEMA = f"""
         `hour` array<struct<time_epoch bigint, temp_c double, precip_mm double>>>>>,
     {_ddl(LINEAGE)}"""
 PAYLOAD_SCHEMA = "payload_id bigint, batch_id string, landed_at timestamp, json_str string"
+WATCH_LIST_SCHEMA = "location_id bigint, q string, added_on date"
 REQUEST_SCHEMA = """
     request_id bigint, location_id bigint, batch_id string, endpoint string, q string, dt date,
     days bigint, requested_at timestamp"""
 REPLY_SCHEMA = """
     request_id bigint, attempt bigint, status bigint, elapsed_ms bigint, received_at timestamp,
     body string"""
+FILE_REGISTER_SCHEMA = """
+    path string, table_name string, folder_day date, size_bytes bigint, added_at timestamp,
+    removed_at timestamp"""
 RUN_LOG_SCHEMA = """
     batch_id string, bronze_count bigint, silver_count bigint, gold_fact_count bigint, status string,
     execution_timestamp timestamp"""

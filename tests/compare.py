@@ -1,11 +1,14 @@
 """Comparing Spark results with DuckDB's, and reading them into plain Python."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
@@ -49,8 +52,15 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert row == other or all(map(_alike, row, other)), f"{row} is not {other}"
 
 
-def values(rows: DataFrame, *expressions: str) -> list:
+def values(rows: DataFrame, *expressions: Column | str) -> list:
     """The sorted values of one expression, or the sorted tuples of several; nulls come first."""
-    columns = rows.selectExpr(*expressions).toArrow().columns
+    columns = rows.select(*(F.expr(e) if isinstance(e, str) else e for e in expressions)).toArrow().columns
     found = sorted(zip(*(c.to_pylist() for c in columns)), key=lambda row: [(v is not None, v) for v in row])
     return found if len(columns) > 1 else [value for (value,) in found]
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()

@@ -5,9 +5,12 @@ from collections import defaultdict
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from skyledger.functions import clock
-from skyledger.functions.json_text import is_json_object
-from skyledger.functions.keys import cleaned, fingerprint, surrogate_key
+from skyledger.functions.json_text import decode_object, is_json_object
+from skyledger.functions.keys import cleaned, surrogate_key
 from skyledger.functions.sql import literal
 from skyledger.operators.summary import highest, mean, summarise, total
 from tests.builders import key_of, table_of
@@ -16,7 +19,7 @@ from tests.compare import values
 MEASURES = {"mean": mean("x", rounded=True), "sum": total("x", rounded=True), "top": highest("x", rounded=True)}
 
 
-def _each(spark, sql_type: str, cases: dict, expression: str) -> dict:
+def _each(spark, sql_type: str, cases: dict, expression: Column) -> dict:
     return dict(values(table_of(spark, f"x {sql_type}", *((case,) for case in cases)), "x", expression))
 
 
@@ -49,20 +52,21 @@ def test_only_exact_time_text_is_readable(spark):
     cases["2024-10-06 02:30"] = datetime(2024, 10, 6, 2, 30)
     cases["2024-02-29 23:59"] = datetime(2024, 2, 29, 23, 59)
     unreadable = ["", "n/a", "2023-02-29 10:00", "2024-01-02 24:00", "2024-01-02 9:5", "2024-1-02 09:05", "2024-01-02"]
-    unreadable += [" 2024-01-02 09:05", "2024-01-02 09:05\n", "2024-01-02 09:05:00", "2024-01-02T09:05", "0000-01-01 00:00"]
+    unreadable += [" 2024-01-02 09:05", "2024-01-02 09:05\n", "2024-01-02 09:05:00", "2024-01-02T09:05"]
+    unreadable += ["0000-01-01 00:00"]
     cases |= dict.fromkeys(unreadable)
-    assert _each(spark, "string", cases, clock.wall_clock("x")) == cases
-    assert _each(spark, "string", cases, clock.local_day("x")) == {k: v and v.date() for k, v in cases.items()}
+    assert _each(spark, "string", cases, clock.wall_clock(F.col("x"))) == cases
+    assert _each(spark, "string", cases, clock.local_day(F.col("x"))) == {k: v and v.date() for k, v in cases.items()}
 
 
 def test_only_exact_date_text_is_a_date(spark):
     cases = {"2024-02-29": date(2024, 2, 29), "2024-02-30": None, "2024-2-3": None, "2024-02-03 ": None, "2024": None}
-    assert _each(spark, "string", cases, clock.calendar_date("x")) == cases
+    assert _each(spark, "string", cases, clock.calendar_date(F.col("x"))) == cases
 
 
 def test_utc_day_rounds_down_and_tolerates_any_epoch(spark):
     cases = {-1: date(1969, 12, 31), 86399: date(1970, 1, 1), 86400: date(1970, 1, 2), 2**62: None}
-    assert _each(spark, "bigint", cases, clock.utc_day("x")) == cases
+    assert _each(spark, "bigint", cases, clock.utc_day(F.col("x"))) == cases
 
 
 def test_surrogate_key_hashes_the_text_as_it_is(spark):
@@ -76,11 +80,6 @@ def test_cleaning_trims_spaces_only_and_does_not_normalise(spark):
     assert _each(spark, "string", cases, cleaned("x")) == cases
 
 
-def test_fingerprint_sees_where_the_nulls_are(spark):
-    rows = table_of(spark, "a int, b int", (1, None), (None, 1), (1, None))
-    assert len(set(values(rows, fingerprint("a", "b")))) == 2
-
-
 def test_literals_come_back_unchanged(spark):
     text = "it's a \\ \"test\" of ${env:HOME} and ${spark.app.name}\n"
     assert spark.sql(f"SELECT {literal(text)}").first()[0] == text
@@ -89,7 +88,9 @@ def test_literals_come_back_unchanged(spark):
 def test_only_one_whole_object_is_a_json_object(spark):
     good = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"__seal": 1}', '{"a": "\\u00e4"}']
     # Deliberately corrupted texts, made up for the test.
-    bad = [None, "", " ", "null", "1", '"{}"', "[]", "[{}]", "{", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{'a': 1}"]
-    bad += ['{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}', '{"a": "\\x"}', "<html></html>", '{},{"__seal": "1"}]']
+    bad = [None, "", " ", "null", "1", '"{}"', "[]", "[{}]", "{", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}"]
+    bad += ["{}]", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}', '{"a": "\\x"}']
+    bad += ["<html></html>", '{},{"__seal": "1"}]']
     cases = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
     assert _each(spark, "string", cases, is_json_object("x")) == cases
+    assert {text: decode_object(text) is not None for text in cases} == cases

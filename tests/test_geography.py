@@ -6,6 +6,7 @@ import statistics
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.operators.components import connected_components, with_component
 from skyledger.operators.proximity import linked_cubes, neighbourhoods, place
@@ -25,7 +26,8 @@ def _points() -> list[tuple[float, float, int]]:
     draw = random.Random(5)
     spots = [(draw.gauss(48, 0.12), draw.gauss(11, 0.2)) for _ in range(120)] + [(48.2, 11.3)] * 40
     spots += [(draw.uniform(-1.5, 1.5), draw.choice([-1, 1]) * draw.uniform(179.3, 180)) for _ in range(60)]
-    spots += [(draw.uniform(89.2, 90), draw.uniform(-180, 180)) for _ in range(40)] + [(90.0, 0.0), (90.0, 180.0), (-90.0, 3.0)]
+    spots += [(draw.uniform(89.2, 90), draw.uniform(-180, 180)) for _ in range(40)]
+    spots += [(90.0, 0.0), (90.0, 180.0), (-90.0, 3.0)]
     return [(*spot, draw.choice([0, 1, 2, 4])) for spot in spots]
 
 
@@ -51,7 +53,8 @@ NEAR = [(i, j) for i, a in enumerate(POINTS) for j, b in enumerate(POINTS) if _k
 
 @pytest.fixture(scope="module")
 def points(spark):
-    return table_of(spark, "id int, latitude double, longitude double, day int", *((i, *p) for i, p in enumerate(POINTS)))
+    numbered = ((number, *point) for number, point in enumerate(POINTS))
+    return table_of(spark, "id int, latitude double, longitude double, day int", *numbered)
 
 
 @pytest.mark.parametrize("few", [12, 10**6])
@@ -64,7 +67,7 @@ def test_neighbourhoods_hold_each_near_point_exactly_once(points, few):
 
 @pytest.mark.parametrize("few", [2, 10**6])
 def test_linked_cubes_connect_what_chains_of_near_points_connect(points, few):
-    placed = place(points, 30, step="day")
+    placed = place(points, 30, step=F.col("day"))
     links = [(i, j) for i, j in NEAR if abs(POINTS[i][2] - POINTS[j][2]) <= 1]
     found = with_component(placed, "cube", linked_cubes(placed, few))
     assert _sets(values(found, "id", "component")) == _chains(range(len(POINTS)), links)
@@ -73,8 +76,8 @@ def test_linked_cubes_connect_what_chains_of_near_points_connect(points, few):
 @pytest.mark.parametrize("at_a_time", [60, 10**6])
 def test_components_of_a_long_chain_a_hub_and_scraps(spark, at_a_time):
     draw = random.Random(6)
-    links = [(f"c{i:03}", f"c{i + 1:03}") for i in range(300)] + [("hub", f"s{i}") for i in range(200)] + [("self", "self")]
-    links += [(f"r{draw.randrange(200)}", f"r{draw.randrange(200)}") for _ in range(90)]
+    links = [(f"c{i:03}", f"c{i + 1:03}") for i in range(300)] + [("hub", f"s{i}") for i in range(200)]
+    links += [(f"r{draw.randrange(200)}", f"r{draw.randrange(200)}") for _ in range(90)] + [("self", "self")]
     found = connected_components(table_of(spark, "a string, b string", *links, *links[:9]), at_a_time)
     assert _sets(values(found, "node", "component")) == _chains({node for link in links for node in link}, links)
 
@@ -115,7 +118,8 @@ def test_rain_moves_to_a_neighbour_overnight_but_not_across_a_dry_day(spark):
         reading("Brig", 48, latitude=1.2, precipitation_mm=4.99),
         reading("Brig", 72, latitude=1.2, precipitation_mm=7.0),
     )
-    assert values(rain_systems(silver), "day(start_date)", "first_location_key", "wet_days", "locations", "total_rain_mm") == [
+    systems = rain_systems(silver)
+    assert values(systems, "day(start_date)", "first_location_key", "wet_days", "locations", "total_rain_mm") == [
         (1, key_of("Alba"), 2, 2, 11.0),
         (4, key_of("Brig"), 1, 1, 7.0),
     ]

@@ -3,7 +3,7 @@
 import json
 import random
 
-from skyledger.operators.json_columns import Field, flatten, length_at
+from skyledger.operators.json_columns import Field, field_columns, length_at
 from skyledger.operators.json_parse import extract_fields
 from skyledger.plans.bronze import ingest_payloads
 from skyledger.reports.profiles import payload_schema, schema_drift
@@ -11,8 +11,13 @@ from skyledger.sources.inputs import read_payload_files
 from tests.builders import texts_of
 from tests.compare import records, values
 
-FIELDS = [Field("whole", "bigint", "a.whole"), Field("number", "double", "a.number"), Field("text", "string", "a.b.text")]
-ODD_VALUES = [7, -0, 7.0, 7.5, 1e300, 2**63 - 1, 2**63, "7", "", "NaN", "ä\n", True, None, [], [1], {}, {"text": "x"}, [{}]]
+FIELDS = [
+    Field("whole", "bigint", "a.whole"),
+    Field("number", "double", "a.number"),
+    Field("text", "string", "a.b.text"),
+]
+ODD_NUMBERS = [7, -0, 7.0, 7.5, 1e300, 2**63 - 1, 2**63]
+ODD_VALUES = [*ODD_NUMBERS, "7", "", "NaN", "ä\n", True, None, [], [1], {}, {"text": "x"}, [{}]]
 
 
 def _strictly(document, field: Field):
@@ -44,7 +49,8 @@ def test_a_misfit_value_is_null_and_leaves_the_others_intact(spark):
 
 def test_broken_text_gives_no_value_even_before_the_break(spark):
     # Deliberately corrupted texts, made up for the test.
-    texts = texts_of(spark, '{"a": {"whole": 1, "number": 2', '{"a": {"whole": 1}} and more', '[{"a": {"whole": 1}}]', None)
+    broken = ['{"a": {"whole": 1, "number": 2', '{"a": {"whole": 1}} and more', '[{"a": {"whole": 1}}]', None]
+    texts = texts_of(spark, *broken)
     assert set(values(extract_fields(texts, "json_str", FIELDS), "*")) == {(None, None, None)}
 
 
@@ -52,22 +58,24 @@ def test_every_value_keeps_its_type_in_bronze_whatever_came_first(spark, warehou
     first, later = {"a": {"whole": 1, "number": "n/a", "b": 3}}, _odd_documents()
     ingest_payloads(warehouse.bronze, texts_of(spark, json.dumps(first), batch=1))
     ingest_payloads(warehouse.bronze, texts_of(spark, *map(json.dumps, later), batch=2))
-    found = values(flatten(warehouse.bronze.read(), FIELDS, ["batch_id", "payload_id"]), "*")
+    bronze = warehouse.bronze.read()
+    found = values(bronze, "batch_id", "payload_id", *field_columns(bronze, FIELDS))
     assert [row[2:] for row in found] == [tuple(_strictly(d, field) for field in FIELDS) for d in (first, *later)]
 
 
 def test_new_fields_join_the_schema_and_old_rows_keep_their_values(spark, warehouse):
     batches = [
         '{"current": {"uv": 1, "cloud": 40}, "alerts": []}',
-        '{"current": {"uv": 1.5, "cloud": 40.5, "air": {"o3": 2}}, "alerts": [{"level": 1}, {"note": "x"}], "tags": ["a"]}',
+        '{"current": {"uv": 1.5, "cloud": 40.5, "air": {"o3": 2}},'
+        ' "alerts": [{"level": 1}, {"note": "x"}], "tags": ["a"]}',
         '{"current": {"cloud": "n/a", "air": {"o3": 2.5}}, "alerts": [7, {"level": 2}], "tags": []}',
     ]
     for number, text in enumerate(batches):
         ingest_payloads(warehouse.bronze, texts_of(spark, text, batch=number))
     bronze = warehouse.bronze.read()
     fields = [Field(path, "double", f"current.{path}") for path in ("uv", "cloud", "air.o3")]
-    lists = ["alerts.level", length_at(bronze.schema, "alerts"), "tags", "current.cloud__string"]
-    assert values(flatten(bronze, fields, ["batch_id"], lists), "*") == [
+    lists = ["alerts.level", length_at(bronze, "alerts"), "tags", "current.cloud__string"]
+    assert values(bronze, "batch_id", *field_columns(bronze, fields), *lists) == [
         ("b0", 1.0, 40.0, None, [], 0, None, None),
         ("b1", 1.5, 40.5, 2.0, [1, None], 2, ["a"], None),
         ("b2", None, None, 2.5, [None, 2], 2, [], "n/a"),
@@ -75,7 +83,8 @@ def test_new_fields_join_the_schema_and_old_rows_keep_their_values(spark, wareho
 
 
 def test_members_that_cannot_be_column_names_are_still_stored(spark, warehouse):
-    names = ["temp", "Temp", "batch_id", "RAW_JSON", "a.b", "it's `odd` ${x}", "", "temp__double", "_metadata", "_object", "__part"]
+    names = ["temp", "Temp", "batch_id", "RAW_JSON", "a.b", "it's `odd` ${x}", "", "temp__double"]
+    names += ["_metadata", "_object", "__part"]
     document = {name: number for number, name in enumerate(names, 100)}
     mixed = [json.dumps(document | {"inner": inner}) for inner in (document, "text")]
     ingest_payloads(warehouse.bronze, texts_of(spark, *mixed))

@@ -22,7 +22,8 @@ def _rows(spark, pairs):
 @some_examples
 @given(stored=st.lists(st.tuples(KEYS, VALUES), min_size=4), incoming=KEYED)
 def test_upsert_updates_every_match_and_inserts_the_rest(spark, stored, incoming):
-    expected = [(k, incoming.get(k, v)) for k, v in stored] + [kv for kv in incoming.items() if kv[0] not in dict(stored)]
+    expected = [(k, incoming.get(k, v)) for k, v in stored]
+    expected += [kv for kv in incoming.items() if kv[0] not in dict(stored)]
     merged = upsert(_rows(spark, stored), _rows(spark, incoming.items()), ["k"])
     assert Counter(values(merged, "*")) == Counter(expected)
 
@@ -45,7 +46,8 @@ def test_null_keys_never_match(spark):
 
 
 def test_the_newest_row_is_kept_whole_and_ties_always_fall_the_same_way(spark):
-    rows = [(1, 2, None, "new"), (1, 1, 5, "old"), (1, None, 9, "unknown"), (2, 1, 1, "z"), (2, 1, 2, "a"), (2, 1, 2, "a")]
+    rows = [(1, 2, None, "new"), (1, 1, 5, "old"), (1, None, 9, "unknown")]
+    rows += [(2, 1, 1, "z"), (2, 1, 2, "a"), (2, 1, 2, "a")]
     for order in (rows, rows[::-1]):
         table = table_of(spark, "k int, version int, a int, b string", *order)
         assert values(newest_per_key(table, ["k"], ["version"]), "*") == [(1, 2, None, "new"), (2, 1, 2, "a")]

@@ -67,7 +67,8 @@ def test_waits_grow_between_tries_and_a_success_ends_them():
 @pytest.mark.parametrize("body", [None, "", "[]", '{"a": 1', '{"a": NaN}', "{} {}"])
 def test_status_200_without_a_json_object_is_retried(body):
     outcome = call_with_retries(REQUEST, Scripted(*[(200, body)] * 3), KEY, RetryPolicy())
-    assert (outcome["succeeded"], outcome["attempts"], outcome["last_status"], outcome["payload"]) == (False, 3, 200, None)
+    assert (outcome["succeeded"], outcome["attempts"], outcome["last_status"]) == (False, 3, 200)
+    assert outcome["payload"] is None
 
 
 def test_errors_do_not_leak_the_key():
@@ -111,8 +112,10 @@ def test_nothing_starts_without_a_key(warehouse, places, key, tmp_path):
 
 
 def test_recorded_replies_may_be_missing_repeated_or_too_late(spark):
-    requests = table_of(spark, weather.REQUEST_SCHEMA, *((n, n, "b", calls.CURRENT, "q", None, None, at(0)) for n in (1, 2, 3)))
-    recorded = [(1, 2, 200, "{}"), (1, 2, 200, "{}"), (2, 1, None, None), (2, 3, 500, None), (2, 4, 200, "{}"), (9, 1, 200, "{}")]
+    asked = [(n, n, "b", calls.CURRENT, "q", None, None, at(0)) for n in (1, 2, 3)]
+    requests = table_of(spark, weather.REQUEST_SCHEMA, *asked)
+    recorded = [(1, 2, 200, "{}"), (1, 2, 200, "{}"), (2, 1, None, None), (2, 3, 500, None)]
+    recorded += [(2, 4, 200, "{}"), (9, 1, 200, "{}")]
     replies = table_of(spark, "request_id bigint, attempt bigint, status bigint, body string", *recorded)
     outcomes = fetch(requests, RecordedService(replies), KEY)
     assert values(outcomes, "request_id", "succeeded", "attempts", "last_status", "backoff_seconds") == [
@@ -126,7 +129,8 @@ def test_a_failed_place_is_reported_and_does_not_stop_the_others(warehouse, plac
     poller = Poller(warehouse, _echo(down="Brig"), KEY)
     failed = poller.poll_current(current_requests(places, "b"))
     assert values(warehouse.bronze.read(), "asked.q", "batch_id", "source_system") == [("Alba", "b", "weather_api")]
-    assert values(failed, "attempts", "error") == values(warehouse.failed_requests.read(), "attempts", "error") == [(3, "status 503")]
+    assert values(failed, "attempts", "error") == [(3, "status 503")]
+    assert values(warehouse.failed_requests.read(), "attempts", "error") == [(3, "status 503")]
     assert KEY not in repr((poller, records(warehouse.bronze.read()), records(failed)))
 
 

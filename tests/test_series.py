@@ -6,8 +6,8 @@ import statistics
 from itertools import accumulate, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.functions.sql import named
 from skyledger.operators.quantiles import median, percentile, ranked_histogram
 from skyledger.operators.series import equal_runs, with_next, with_running_total, with_window
 from tests.builders import table_of
@@ -37,14 +37,19 @@ def test_next_row(rows, block):
 @BLOCKS
 def test_running_total(rows, block):
     expected = [
-        (k, t, so_far, sum(v for _, v in s)) for k, s in SERIES.items() for (t, _), so_far in zip(s, accumulate(v for _, v in s))
+        (k, t, so_far, sum(v for _, v in s))
+        for k, s in SERIES.items()
+        for (t, _), so_far in zip(s, accumulate(v for _, v in s))
     ]
-    assert values(with_running_total(rows, ["k"], "t", "v", block), "k", "t", "running_total", "grand_total") == expected
+    found = with_running_total(rows, ["k"], "t", F.col("v"), block)
+    assert values(found, "k", "t", "running_total", "grand_total") == expected
 
 
 @BLOCKS
 def test_window_within_reach(rows, block):
-    nearby = {"n": "count(*) OVER ({series} ORDER BY t RANGE BETWEEN 25 PRECEDING AND 4 FOLLOWING)"}
+    def nearby(in_order):
+        return {"n": F.count("*").over(in_order.rangeBetween(-25, 4))}
+
     expected = [(k, t, sum(t - 25 <= u <= t + 4 for u, _ in s)) for k, s in SERIES.items() for t, _ in s]
     assert values(with_window(rows, ["k"], "t", nearby, behind=25, ahead=4, block=block), "k", "t", "n") == expected
 
@@ -53,13 +58,14 @@ def test_window_within_reach(rows, block):
 def test_equal_runs(rows, block):
     runs = [(k, v, [t for t, _ in run]) for k, s in SERIES.items() for v, run in groupby(s, key=lambda row: row[1])]
     found = equal_runs(rows, ["k"], "t", ["v"], block)
-    assert values(found, "k", "run_start", "run_end", "run_rows", "v") == [(k, ts[0], ts[-1], len(ts), v) for k, v, ts in runs]
+    expected = [(k, ts[0], ts[-1], len(ts), v) for k, v, ts in runs]
+    assert values(found, "k", "run_start", "run_end", "run_rows", "v") == expected
 
 
 def test_order_statistics_are_exact_across_blocks_and_for_null_keys(spark):
     draw = random.Random(4)
     groups = {None: [3, 3, 8, -1], 1: [5], 2: [draw.randrange(-400_000, 400_000) for _ in range(999)] + [7] * 501}
     rows = table_of(spark, "k int, v bigint", *((k, v) for k, group in groups.items() for v in group))
-    found = ranked_histogram(rows, ["k"], "v").groupBy("k").agg(*named(median=median("v"), p95=percentile("v", 95)))
+    found = ranked_histogram(rows, ["k"], "v").groupBy("k").agg(median("v"), percentile("v", 95))
     expected = [(k, statistics.median(g), sorted(g)[math.ceil(len(g) * 95 / 100) - 1]) for k, g in groups.items()]
     assert values(found, "*") == expected

@@ -47,3 +47,9 @@ def test_query_equals_its_sql_and_is_stamped_with_the_time_of_the_run(spark, dat
     assert_same(result.drop_columns(stamp), run_sql(data_dir, sql_definition(definition)))
     (stamped,) = set(result[stamp].to_pylist())
     assert started <= stamped <= datetime.now(UTC)
+
+
+def test_planned_calls_equal_their_sql_and_have_distinct_ids(spark, data_dir):
+    calls = plans.plan_polls(spark, data_dir).toArrow()
+    assert_same(calls.drop_columns("request_id"), run_sql(data_dir, sql_definition("planned_calls")))
+    assert len(calls["request_id"].unique()) == calls.num_rows

@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from skyledger.sources.table import Table, part_of
+from skyledger.sources.table import Table, partition_of
 from skyledger.sources.upkeep import compact, count_files, expire
 from tests.builders import HOUR, table_of
 from tests.compare import values
@@ -15,9 +16,9 @@ SCHEMA = "day bigint, text string"
 ROWS = [(None, "d"), (1, "007"), (1, "007"), (2, "b")]
 
 
-@pytest.fixture(params=[None, "day"], ids=["whole", "split"])
+@pytest.fixture(params=[None, "day"], ids=["whole", "partitioned"])
 def table(spark, tmp_path, request) -> Table:
-    return Table(spark, str(tmp_path / "my tables" / "t"), SCHEMA, request.param)
+    return Table(spark, str(tmp_path / "my tables" / "t"), SCHEMA, request.param and F.col(request.param))
 
 
 def _fragment(table: Table, times: int = 3) -> None:
@@ -34,7 +35,7 @@ def test_an_absent_or_new_table_is_empty_and_has_its_schema(table):
     assert table.read().dtypes == [("day", "bigint"), ("text", "string")]
     table.create()
     table.create()
-    assert table.listing().version == 1
+    assert table.manifest().version == 1
     assert table.read().isEmpty()
 
 
@@ -77,14 +78,14 @@ def test_a_step_is_applied_once(spark, table):
     assert values(table.read(), "day") == [0, 1]
 
 
-def test_a_rewrite_leaves_untouched_parts_alone(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "t"), SCHEMA, "day")
+def test_a_rewrite_leaves_untouched_partitions_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"), SCHEMA, F.col("day"))
     _fragment(table, 1)
-    before = table.listing().folders
-    parts = table.parts_of(table_of(spark, SCHEMA, (None, ""), (2, ""), (9, "")))
+    before = table.manifest().folders
+    parts = table.partitions_of(table_of(spark, SCHEMA, (None, ""), (2, ""), (9, "")))
     table.rewrite(lambda stored: stored.where("day = 2").selectExpr("day", "upper(text) AS text"), parts)
     assert values(table.read(), "*") == [(1, "007"), (1, "007"), (2, "B")]
-    assert [part_of(folder) for folder in table.listing().folders if folder in before] == ["1"]
+    assert [partition_of(folder) for folder in table.manifest().folders if folder in before] == ["1"]
 
 
 def test_data_that_a_table_starts_from_is_never_changed(spark, table, tmp_path):
@@ -93,7 +94,7 @@ def test_data_that_a_table_starts_from_is_never_changed(spark, table, tmp_path):
     files = sorted(source.iterdir())
     table.start_from(str(source))
     table.append(table_of(spark, SCHEMA, (1, "late")))
-    table.rewrite(lambda stored: stored.where("text <> 'b'"), table.parts_of(table_of(spark, SCHEMA, (2, ""))))
+    table.rewrite(lambda stored: stored.where("text <> 'b'"), table.partitions_of(table_of(spark, SCHEMA, (2, ""))))
     compact(table)
     assert expire(table, as_of=_in(1000)).safe_to_delete == []
     assert values(table.read(), "text") == ["007", "007", "d", "late"]
@@ -103,11 +104,11 @@ def test_data_that_a_table_starts_from_is_never_changed(spark, table, tmp_path):
 def test_compaction_keeps_every_row_in_fewer_files_and_then_rests(table):
     _fragment(table)
     compact(table)
-    compacted = table.listing()
-    assert count_files(table, compacted.folders) == (3 if table.split_by else 1)
+    compacted = table.manifest()
+    assert count_files(table, compacted.folders) == (1 if table.partition_by is None else 3)
     assert values(table.read(), "*") == [row for row in ROWS for _ in range(3)]
     compact(table)
-    assert table.listing() == compacted
+    assert table.manifest() == compacted
 
 
 def test_compaction_spreads_a_large_part_over_several_files(spark, table):
@@ -115,7 +116,7 @@ def test_compaction_spreads_a_large_part_over_several_files(spark, table):
     for _ in range(8):
         table.append(rows)
     compact(table, target_bytes=table.folder.size() // 3)
-    assert 1 < count_files(table, table.listing().folders) <= 4
+    assert 1 < count_files(table, table.manifest().folders) <= 4
     assert table.read().count() == 16_000
 
 
@@ -134,20 +135,20 @@ def test_a_stop_during_compaction_loses_and_doubles_nothing(table, monkeypatch):
 
 def test_replaced_files_are_kept_for_168_hours_and_live_ones_for_ever(table):
     _fragment(table, 2)
-    replaced = table.listing().folders
+    replaced = table.manifest().folders
     files = count_files(table, replaced)
     assert expire(table, as_of=_in(1000)) == (0, [])
     compact(table)
     assert expire(table, as_of=_in(167)) == (0, [])
     assert expire(table, as_of=_in(169)) == (files, [])
     assert not any(map(table.folder.exists, replaced))
-    assert (table.listing().retired, table.read().count()) == ({}, 8)
+    assert (table.manifest().retired, table.read().count()) == ({}, 8)
 
 
 def test_folders_of_an_earlier_run_are_reported_but_not_deleted(spark, table):
     _fragment(table, 2)
-    replaced = table.listing().folders
-    later_run = Table(spark, table.folder.path, SCHEMA, table.split_by)
+    replaced = table.manifest().folders
+    later_run = Table(spark, table.folder.path, SCHEMA, table.partition_by)
     compact(later_run)
     deleted, reported = expire(later_run, as_of=_in(169))
     assert (deleted, reported) == (0, table.locate(replaced))

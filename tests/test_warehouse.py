@@ -5,7 +5,7 @@ import pytest
 from skyledger import weather
 from skyledger.plans import audit, gold, recovery, silver, workflow
 from skyledger.plans.warehouse import Warehouse
-from skyledger.sources.table import part_of
+from skyledger.sources.table import partition_of
 from tests.builders import at, bronze_of, key_of, payloads_of, reading, silver_of
 from tests.compare import assert_same, values
 
@@ -29,18 +29,19 @@ SECOND = [
 TABLES = ("quarantine", "silver", "locations", "conditions", "facts", "daily")
 
 
-def _kept_parts(before, after) -> set[str]:
-    return {part_of(folder) for folder in set(before.folders) & set(after.folders)}
+def _kept_days(before, after) -> set[str]:
+    return {partition_of(folder) for folder in set(before.folders) & set(after.folders)}
 
 
 def test_a_load_replaces_inserts_and_keeps_and_can_be_repeated(spark, warehouse):
     silver.load_silver(warehouse, bronze_of(spark, *FIRST))
-    before = warehouse.silver.listing()
+    before = warehouse.silver.manifest()
     for _ in range(2):
         silver.load_silver(warehouse, bronze_of(spark, *SECOND))
     assert_same(warehouse.silver.read(), silver_of(spark, FIRST[0], FIRST[5], SECOND[0], *SECOND[2:]))
-    assert values(warehouse.quarantine.read(), "batch_id", "failed_rules") == [("b1", "humidity")] * 2 + [("b2", "temp_celsius")]
-    assert _kept_parts(before, warehouse.silver.listing()) == {"2024-03-30"}
+    rejects = values(warehouse.quarantine.read(), "batch_id", "failed_rules")
+    assert rejects == [("b1", "humidity")] * 2 + [("b2", "temp_celsius")]
+    assert _kept_days(before, warehouse.silver.manifest()) == {"2024-03-30"}
 
 
 def test_same_named_cities_collide_unless_the_key_is_widened(spark, warehouse, tmp_path):
@@ -66,17 +67,20 @@ def test_released_rows_join_silver_and_the_rest_stay_once(spark, warehouse):
     warehouse.quarantine.append(silver_of(spark, *rejects, *[reading("Cove", solar_radiation=-1.0)] * 3))
     outcomes = silver.release_quarantined(warehouse, weather.RULES_SOLAR_OPTIONAL)
     assert silver.release_quarantined(warehouse, weather.RULES_SOLAR_OPTIONAL).isEmpty()
-    assert values(outcomes, "name", "outcome", "rows_cleared") == [("Alba", "already_present", 1), ("Brig", "released", 2)]
+    cleared = values(outcomes, "name", "outcome", "rows_cleared")
+    assert cleared == [("Alba", "already_present", 1), ("Brig", "released", 2)]
     assert_same(warehouse.silver.read(), silver_of(spark, reading("Alba", 1), rejects[2]))
     assert values(warehouse.quarantine.read(), "name", "failed_rules") == [("Cove", "solar_radiation")]
 
 
 def test_incremental_runs_give_the_tables_of_full_runs(spark, tmp_path):
     third = [reading("Cove", 4, batch=3, last_updated="2024-04-03 1:00"), reading("Alba", 30, batch=3)]
+    full = Warehouse(spark, str(tmp_path / "full"), by_day=False)
+    stepwise = Warehouse(spark, str(tmp_path / "stepwise"))
     for batch in (FIRST, SECOND, third):
         payloads = payloads_of(spark, *batch)
-        full = workflow.run_workflow(spark, str(tmp_path / "full"), payloads, by_day=False)
-        stepwise = workflow.run_workflow(spark, str(tmp_path / "stepwise"), payloads, incremental=True)
+        workflow.run_workflow(full, payloads)
+        workflow.run_workflow(stepwise, payloads, incremental=True)
         for table in TABLES:
             assert_same(getattr(stepwise, table).read(), getattr(full, table).read())
     assert values(stepwise.run_log.read(), "batch_id", "bronze_count", "silver_count", "gold_fact_count", "status") == [
@@ -84,17 +88,18 @@ def test_incremental_runs_give_the_tables_of_full_runs(spark, tmp_path):
         ("b2", 5, 4, 4, "SUCCESS"),
         ("b3", 2, 2, 2, "SUCCESS"),
     ]
-    assert values(stepwise.quality_log.read().where("status = 'FAILED'"), "batch_id", "failed_records") == [("b1", 2), ("b2", 1)]
+    failed_checks = stepwise.quality_log.read().where("status = 'FAILED'")
+    assert values(failed_checks, "batch_id", "failed_records") == [("b1", 2), ("b2", 1)]
 
-    again = workflow.run_workflow(spark, full.root, payloads, by_day=False)
+    workflow.run_workflow(full, payloads)
     for table in ("bronze", *TABLES):
-        assert_same(getattr(again, table).read(), getattr(stepwise, table).read())
+        assert_same(getattr(full, table).read(), getattr(stepwise, table).read())
 
 
 def test_a_refresh_touches_only_changed_days_and_drops_emptied_ones(spark, warehouse):
     silver.load_silver(warehouse, bronze_of(spark, *FIRST))
     gold.build_gold(warehouse)
-    built_from, facts, daily = (table.listing() for table in (warehouse.silver, warehouse.facts, warehouse.daily))
+    built_from, facts, daily = (table.manifest() for table in (warehouse.silver, warehouse.facts, warehouse.daily))
     silver.load_silver(warehouse, bronze_of(spark, *SECOND))
     silver.publish_changes(warehouse, built_from.version)
     touched = gold.refresh_gold(warehouse)
@@ -104,7 +109,8 @@ def test_a_refresh_touches_only_changed_days_and_drops_emptied_ones(spark, wareh
     assert values(touched.where(brig), "day(observation_date)") == [1, 2]
     assert values(warehouse.daily.read().where(brig), "day(observation_date)") == [2]
     assert {key_of("Cove"), key_of("Cove", "South")} <= set(values(warehouse.facts.read(), "location_key"))
-    assert _kept_parts(facts, warehouse.facts.listing()) == _kept_parts(daily, warehouse.daily.listing()) == {"2024-03-30"}
+    assert _kept_days(facts, warehouse.facts.manifest()) == {"2024-03-30"}
+    assert _kept_days(daily, warehouse.daily.manifest()) == {"2024-03-30"}
     assert_same(warehouse.daily.read(), gold.daily_metrics(warehouse.facts.read()))
 
 
@@ -114,7 +120,7 @@ def test_a_failed_task_stops_the_later_ones_and_is_logged(spark, warehouse, monk
 
     monkeypatch.setattr(workflow, "load_silver", fail)
     with pytest.raises(OSError, match="storage is full"):
-        workflow.run_workflow(spark, warehouse.root, payloads_of(spark, *FIRST))
+        workflow.run_workflow(warehouse, payloads_of(spark, *FIRST))
     assert values(warehouse.run_log.read(), "batch_id", "status", "bronze_count") == [("b1", "FAILED", 8)]
     assert not warehouse.daily.exists()
     assert not warehouse.quality_log.exists()
@@ -128,7 +134,7 @@ def test_a_stopped_load_is_finished_from_stored_state(spark, warehouse, stop_aft
 
     warehouse.bronze.append(bronze_of(spark, *FIRST, *SECOND))
     recovery.load_pending(warehouse, before=at(48))
-    after_first = warehouse.quarantine.listing()
+    after_first = warehouse.quarantine.manifest()
     with pytest.raises(InterruptedError):
         recovery.load_pending(warehouse, on_written=stop)
     for _ in range(2):
@@ -137,19 +143,21 @@ def test_a_stopped_load_is_finished_from_stored_state(spark, warehouse, stop_aft
     assert values(warehouse.quarantine.read(), "batch_id") == ["b1", "b1", "b2"]
     assert values(warehouse.silver.read(), "batch_id") == ["b1"] * 2 + ["b2"] * 4
     assert values(warehouse.facts.read(), "batch_id") == ["b1"] * 3 + ["b2"] * 4
-    assert values(warehouse.run_log.read(), "batch_id", "status") == [("b1", "SUCCESS"), ("b2", "FAILED"), ("b2", "SUCCESS")]
-    assert _kept_parts(after_first, warehouse.quarantine.listing()) == {"2024-04-02"}
+    runs = values(warehouse.run_log.read(), "batch_id", "status")
+    assert runs == [("b1", "SUCCESS"), ("b2", "FAILED"), ("b2", "SUCCESS")]
+    assert _kept_days(after_first, warehouse.quarantine.manifest()) == {"2024-04-02"}
 
 
 def test_a_rebuild_discards_what_the_tables_held_and_only_reads_bronze(spark, warehouse):
     warehouse.bronze.append(bronze_of(spark, *FIRST, *SECOND))
-    bronze = warehouse.bronze.listing()
+    bronze = warehouse.bronze.manifest()
     stale = silver_of(spark, reading("Gone")).selectExpr("*", "1 AS stray")
     warehouse.silver.append(stale)
     warehouse.facts.append(gold.to_facts(stale, "stray"))
     recovery.rebuild(warehouse)
-    assert warehouse.bronze.listing() == bronze
-    assert (warehouse.silver.schema().names, warehouse.facts.schema().names) == (list(weather.SILVER_COLUMNS), list(weather.FACT_COLUMNS))
+    assert warehouse.bronze.manifest() == bronze
+    assert warehouse.silver.schema().names == list(weather.SILVER_COLUMNS)
+    assert warehouse.facts.schema().names == list(weather.FACT_COLUMNS)
     assert values(warehouse.locations.read(), "city") == ["Alba", "Brig", "Cove", "Dale"]
     assert values(warehouse.daily.read(), "sum(total_observations)") == [6]
 
@@ -158,7 +166,7 @@ def test_repeated_facts_fail_the_audit_until_they_are_repaired(spark, warehouse)
     rows = [reading(batch=1), reading(batch=1), reading(batch=2, feels_like_celsius=None), reading("Brig", 30, batch=2)]
     warehouse.bronze.append(bronze_of(spark, *rows))
     warehouse.facts.append(gold.to_facts(silver_of(spark, *rows)))
-    before = warehouse.facts.listing()
+    before = warehouse.facts.manifest()
     shown = ("check_name", "status", "failed_records", "batch_id", "gold_fact_count", "run_status")
     assert values(audit.audit_batch(warehouse), *shown) == [
         ("fact_uniqueness_check", "FAILED", 1, "b2", 2, "SUCCESS"),
@@ -166,7 +174,7 @@ def test_repeated_facts_fail_the_audit_until_they_are_repaired(spark, warehouse)
     ]
     gold.deduplicate_facts(warehouse.facts)
     assert_same(warehouse.facts.read(), gold.to_facts(silver_of(spark, *rows[2:])))
-    assert _kept_parts(before, warehouse.facts.listing()) == {"2024-04-02"}
+    assert _kept_days(before, warehouse.facts.manifest()) == {"2024-04-02"}
     assert values(audit.audit_batch(warehouse, "b1"), "status", "gold_fact_count") == [("PASSED", 0)] * 2
     assert (warehouse.quality_log.read().count(), warehouse.run_log.read().count()) == (4, 2)
 
