@@ -3,9 +3,9 @@
 import math
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -157,18 +157,14 @@ def classify_condition(silver: DataFrame, cutoff: date) -> DataFrame:
     """Predict each later reading's condition code from its measurements, with a decision tree."""
     reading = ("name", "last_updated_epoch", "condition_code")
     is_training = F.col("last_updated_epoch") < _epoch(cutoff)
-    training = silver.where(is_training).select("condition_code", *_SKY_MEASURES)
-    later = silver.where(~is_training).select(*reading, *_SKY_MEASURES)
+    cases = silver.select(*reading, array_to_vector(F.array(*_SKY_MEASURES)).alias("features"))
+    training, later = cases.where(is_training), cases.where(~is_training)
     if training.isEmpty():
         return later.select(*reading, F.lit(None).cast("bigint").alias("predicted_code"))
-    stages = [
-        StringIndexer(inputCol="condition_code", outputCol="label"),
-        VectorAssembler(inputCols=list(_SKY_MEASURES), outputCol="features"),
-        DecisionTreeClassifier(maxDepth=8, maxBins=128, minInstancesPerNode=3, seed=1),
-    ]
-    indexer, assembler, tree = Pipeline(stages=stages).fit(training).stages
-    code = F.lit(indexer.labels)[F.col("prediction").cast("int")].cast("bigint")
-    return tree.transform(assembler.transform(later)).select(*reading, code.alias("predicted_code"))
+    codes = StringIndexer(inputCol="condition_code", outputCol="label").fit(training)
+    tree = DecisionTreeClassifier(maxDepth=8, maxBins=128, minInstancesPerNode=3, seed=1).fit(codes.transform(training))
+    code = F.lit(codes.labels)[F.col("prediction").cast("int")].cast("bigint")
+    return tree.transform(later).select(*reading, code.alias("predicted_code"))
 
 
 def _damped_mean(error: Column) -> Column:

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.session import broadcast_if_small
+
+COPIES_PER_LOT = 100_000
+
 # The kinds of row in a change feed.
 INSERT = "insert"
 DELETE = "delete"
@@ -28,21 +32,25 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
+def _copies(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row a positive number of times, made in lots so that no task makes all copies of one row."""
+    lots = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-COPIES_PER_LOT))))
+    lot = F.sequence(F.lit(1), F.least("_left", F.lit(COPIES_PER_LOT)))
+    dealt_out = lots.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return dealt_out.withColumn("_left", F.explode(lot)).drop("_left")
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every stored row with an incoming key the incoming values, and insert new keys.
 
-    ``incoming`` must have one row per key. Nothing is deleted, so a key stored three times still
-    has three rows, and null keys never match. A left join and an anti join are used because
-    adaptive execution can split a heavily repeated stored key in those, but not in a full join.
+    ``incoming`` must have one row per key, and null keys never match. Nothing is deleted, so a key
+    stored three times still has three rows. Such keys are counted first: while they are few, only
+    the keys of the incoming rows are shuffled.
     """
-    row = F.struct(*stored.columns)
-    updated = (
-        stored.join(incoming.select(*keys, row.alias("_new")), list(keys), "left")
-        .select(F.coalesce("_new", row).alias("_row"))
-        .select("_row.*")
-    )
-    inserted = incoming.join(stored.select(*keys).distinct(), list(keys), "left_anti")
-    return updated.unionByName(inserted)
+    untouched = stored.join(incoming.select(*keys), list(keys), "left_anti")
+    repeated = incoming.join(broadcast_if_small(repeated_keys(stored, keys)), list(keys))
+    surplus = _copies(repeated, F.col("row_count") - 1).drop("row_count")
+    return incoming.unionByName(untouched).unionByName(surplus)
 
 
 def upsert_unique(

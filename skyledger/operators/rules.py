@@ -58,7 +58,9 @@ def broken_names(rules: Rules) -> Column:
     """The names of the rules a row breaks, sorted and joined by commas; empty for a valid row."""
     if any(not name or "," in name for name in rules):
         raise ValueError("a rule's name must not be empty or contain a comma")
-    return F.concat_ws(",", *(F.expr(f"IF({rules[name]}, NULL, {literal(name)})") for name in sorted(rules)))
+    names = F.array(*(F.expr(f"IF({rules[name]}, NULL, {literal(name)})") for name in sorted(rules)))
+    # array_compact also keeps these tests out of the scan's generated method, which would grow too long to compile.
+    return F.concat_ws(",", F.array_compact(names.cast("array<string>")))
 
 
 def accepted(rows: DataFrame, rules: Rules) -> DataFrame:

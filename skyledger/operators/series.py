@@ -120,14 +120,15 @@ def merge_stretches(
 
 
 def equal_runs(
-    rows: DataFrame, keys: Sequence[str], position: str, values: Sequence[str], block: int = BLOCK
+    rows: DataFrame, keys: Sequence[str], position: str, values: Sequence[str], block: int = BLOCK, least_rows: int = 1
 ) -> DataFrame:
-    """The longest runs of consecutive rows with equal values.
+    """The longest runs of consecutive rows with equal values, if they have ``least_rows`` or more.
 
     Returns the keys, the values, ``run_start``, ``run_end`` and ``run_rows``. Only the first and
-    last run of a block can go on in another block, so only those take part in the second pass.
+    last run of a block can go on in another block, so only those leave their block in the second pass.
     """
     carried = [F.first(value).alias(value) for value in values]
+    long_enough = F.col("run_rows") >= least_rows
 
     def unchanged(before: Before) -> Column:
         return F.struct(*values) == before(F.struct(*values))
@@ -146,9 +147,9 @@ def equal_runs(
         {"_first": F.lag("run_start").over(in_block).isNull(), "_last": F.lead("run_start").over(in_block).isNull()}
     )
     at_seam = F.col("_first") | F.col("_last")
-    mended = merge_stretches(
-        pieces.where(at_seam),
-        keys,
+    runs = merge_stretches(
+        pieces.where(at_seam | long_enough).withColumn("_block", F.when(~at_seam, F.col("_block"))),
+        [*keys, "_block"],
         "run_start",
         lambda before: F.col("_first") & unchanged(before),
         *carried,
@@ -156,4 +157,4 @@ def equal_runs(
         F.max("run_end").alias("run_end"),
         F.sum("run_rows").alias("run_rows"),
     )
-    return pieces.where(~at_seam).drop("_block", "_first", "_last").unionByName(mended)
+    return runs.where(long_enough).drop("_block")

@@ -12,7 +12,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import calendar_date, utc_day_of
+from skyledger.functions.clock import DAY, calendar_date, period
 from skyledger.operators.json_columns import Field, field_columns, length_at
 from skyledger.operators.json_parse import extract_fields
 from skyledger.operators.merge import mark_groups
@@ -126,9 +126,10 @@ def append_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full the drifting fields are per batch, after appending payloads to bronze day by day."""
     warehouse = scratch_warehouse(spark, data_dir, PAYLOADS, bronze=BRONZE)
     texts = landed_texts(read_input(spark, data_dir, PAYLOADS))
-    landing_day = utc_day_of("ingestion_timestamp")
-    for (day,) in sorted(texts.select(landing_day).distinct().collect()):
-        append_texts(warehouse.bronze, texts.where(landing_day == day))
+    landed = F.col("ingestion_timestamp")
+    for (day,) in sorted(texts.select(period(F.unix_seconds(landed), DAY)).distinct().collect()):
+        start, end = (datetime.fromtimestamp(number * DAY, UTC) for number in (day, day + 1))
+        append_texts(warehouse.bronze, texts.where((landed >= start) & (landed < end)))
 
     bronze = warehouse.bronze.read()
     paths = ("dni", "air_quality.pm2_5", "air_quality.o3", "uv", "cloud")

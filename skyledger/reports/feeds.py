@@ -97,8 +97,8 @@ def local_time_audit(silver: DataFrame) -> DataFrame:
 def stuck_sensor_runs(silver: DataFrame, least_readings: int = 4, least_seconds: int = 6 * HOUR) -> DataFrame:
     """Long runs of consecutive readings with exactly the same temperature."""
     return (
-        equal_runs(located(silver, "temp_celsius"), BY_LOCATION, "epoch", ["temp_celsius"])
-        .where((F.col("run_rows") >= least_readings) & (F.col("run_end") - F.col("run_start") >= least_seconds))
+        equal_runs(located(silver, "temp_celsius"), BY_LOCATION, "epoch", ["temp_celsius"], least_rows=least_readings)
+        .where(F.col("run_end") - F.col("run_start") >= least_seconds)
         .withColumnsRenamed({"run_start": "from_epoch", "run_end": "to_epoch", "run_rows": "readings"})
         .select("location_key", "from_epoch", "to_epoch", "readings", "temp_celsius")
     )

@@ -5,7 +5,8 @@ WITH marked AS (
     FROM silver_observations
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY name, country ORDER BY last_updated_epoch) AS version FROM marked
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY name, country ORDER BY last_updated_epoch) AS version
+    FROM marked
 )
 SELECT name, country, version, region, latitude, longitude, timezone_id, min(last_updated_epoch) AS valid_from_epoch,
     lead(min(last_updated_epoch)) OVER (PARTITION BY name, country ORDER BY version) AS valid_to_epoch,

@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression triples the time to build wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run of the workflow generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 BROADCAST_ROWS = 100_000

@@ -16,6 +16,8 @@ from skyledger.sources.table import PARTITION_COLUMN, Manifest, Table, is_own, p
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 RETENTION_HOURS = 168
+# What Spark reckons that opening a file costs. Smaller files are not worth a task each.
+_LEAST_FILE_BYTES = 4 * 1024 * 1024
 
 # In the path of a data file, group 1 is its folder and group 2 its partition.
 _DATA_FILE = f"(data/[0-9a-f]+(?:/{PARTITION_COLUMN}=([^/]+))?)/[^/]+$"
@@ -37,24 +39,33 @@ class _Rewrite(NamedTuple):
 
 
 def _plan_compaction(table: Table, manifest: Manifest, target_bytes: int) -> dict[str | None, _Rewrite]:
-    """For each partition worth compacting, its folders of small files and how many files to make."""
+    """For each partition worth compacting, its folders of small files and how many files to make.
+
+    With little to rewrite, full-sized files would leave most cores idle, so each core makes a smaller
+    one. A partition is worth it if several writes left it small files, or one write twice too many.
+    """
     own = list(filter(is_own, manifest.folders))
     if not own:
         return {}
-    small = (
+    small_folders = (
         _data_files(table, own)
-        .groupBy(F.regexp_extract("path", _DATA_FILE, 1).alias("folder"))
+        .groupBy(F.regexp_extract("path", _DATA_FILE, 1).alias("name"))
         .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         .where(F.col("bytes") / F.col("files") < target_bytes / 2)
+        .collect()
     )
+    per_core = sum(folder.bytes for folder in small_folders) / table.spark.sparkContext.defaultParallelism
+    file_bytes = min(target_bytes, max(per_core, _LEAST_FILE_BYTES))
     by_partition = defaultdict(list)
-    for size in small.collect():
-        by_partition[partition_of(size.folder)].append(size)
+    for folder in small_folders:
+        by_partition[partition_of(folder.name)].append(folder)
+
     plan = {}
-    for partition, sizes in by_partition.items():
-        files = max(1, math.ceil(sum(size.bytes for size in sizes) / target_bytes))
-        if files < sum(size.files for size in sizes):
-            plan[partition] = _Rewrite([size.folder for size in sizes], files)
+    for partition, folders in by_partition.items():
+        files, size = sum(folder.files for folder in folders), sum(folder.bytes for folder in folders)
+        wanted = math.ceil(size / file_bytes)
+        if len(folders) > 1 or files >= 2 * wanted:
+            plan[partition] = _Rewrite([folder.name for folder in folders], min(wanted, math.ceil(files / 2)))
     return plan
 
 

@@ -1,6 +1,7 @@
 WITH wet AS (
     SELECT *,
-        last_updated_epoch - lag(last_updated_epoch) OVER (PARTITION BY location_key ORDER BY last_updated_epoch) AS pause
+        last_updated_epoch - lag(last_updated_epoch) OVER (PARTITION BY location_key ORDER BY last_updated_epoch)
+            AS pause
     FROM (${readings})
     WHERE precipitation_mm > 0
 )

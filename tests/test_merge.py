@@ -5,6 +5,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skyledger.operators import merge
 from skyledger.operators.merge import newest_per_key, repeated_keys, replace_groups, row_changes, upsert, upsert_unique
 from tests.builders import table_of
 from tests.compare import values
@@ -41,6 +42,13 @@ def test_applying_the_changes_gives_the_new_table(spark, before, after):
     assert state == after
 
 
+def test_a_key_with_many_lots_of_copies_keeps_them_all(spark, monkeypatch):
+    monkeypatch.setattr(merge, "COPIES_PER_LOT", 3)
+    stored = _rows(spark, [(k, 0) for k in range(1, 12) for _ in range(k)])
+    merged = upsert(stored, _rows(spark, [(k, 1) for k in range(1, 12)]), ["k"])
+    assert Counter(values(merged, "*")) == {(k, 1): k for k in range(1, 12)}
+
+
 def test_null_keys_never_match(spark):
     assert values(upsert(_rows(spark, [(None, 1)]), _rows(spark, [(None, 2)]), ["k"]), "v") == [1, 2]
 

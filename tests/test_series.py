@@ -55,10 +55,11 @@ def test_window_within_reach(rows, block):
 
 
 @BLOCKS
-def test_equal_runs(rows, block):
+@pytest.mark.parametrize("least_rows", [1, 4])
+def test_equal_runs(rows, block, least_rows):
     runs = [(k, v, [t for t, _ in run]) for k, s in SERIES.items() for v, run in groupby(s, key=lambda row: row[1])]
-    found = equal_runs(rows, ["k"], "t", ["v"], block)
-    expected = [(k, ts[0], ts[-1], len(ts), v) for k, v, ts in runs]
+    found = equal_runs(rows, ["k"], "t", ["v"], block, least_rows)
+    expected = [(k, ts[0], ts[-1], len(ts), v) for k, v, ts in runs if len(ts) >= least_rows]
     assert values(found, "k", "run_start", "run_end", "run_rows", "v") == expected
 
 
