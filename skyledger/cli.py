@@ -38,6 +38,7 @@ _DASHBOARDS: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 # Each streaming job, with the schemas of the folders that it watches.
 _STREAMS = {
+    "layers": (LiveWarehouse.load_all_layers, [weather.PAYLOAD_SCHEMA]),
     "bronze": (LiveWarehouse.ingest_payloads, [weather.PAYLOAD_SCHEMA]),
     "silver": (LiveWarehouse.load_silver, [weather.BRONZE_SCHEMA]),
     "health": (LiveWarehouse.track_health, [weather.BRONZE_SCHEMA]),
@@ -66,8 +67,12 @@ class Commands:
         return Settings.load(self.options.settings)
 
     @cached_property
+    def _live(self) -> LiveWarehouse:
+        return LiveWarehouse(self._settings.open_warehouse(self._spark), self._settings.rules)
+
+    @property
     def _warehouse(self) -> Warehouse:
-        return self._settings.open_warehouse(self._spark)
+        return self._live.warehouse
 
     def _output(self, rows: DataFrame) -> None:
         if self.options.output:
@@ -137,7 +142,7 @@ class Commands:
         self._output(audit.audit_batch(self._warehouse, self.options.batch_id))
 
     def maintain(self) -> None:
-        """Compact small files, and print the replaced folders that are past retention."""
+        """Compact small files, and print the unused folders that are past retention."""
         for expiry in maintenance.maintain(self._warehouse, self._settings.retention_hours).values():
             for path in expiry.safe_to_delete:
                 print(path)
@@ -166,7 +171,7 @@ class Commands:
         if len(self.options.folders) != len(schemas):
             raise ValueError(f"the {self.options.job} job watches {len(schemas)} folder(s)")
         streams = (watch_folder(self._spark, *source) for source in zip(self.options.folders, schemas))
-        writer = job(LiveWarehouse(self._warehouse, self._settings.rules), *streams)
+        writer = job(self._live, *streams)
         if self.options.every:
             writer.trigger(processingTime=self.options.every).start().awaitTermination()
         else:
@@ -178,7 +183,7 @@ class Commands:
 
     def sql(self) -> None:
         """Run Spark SQL over the warehouse's tables, the live ones included."""
-        LiveWarehouse(self._warehouse).warehouse.register_views()
+        self._warehouse.register_views()
         self._output(self._spark.sql(self.options.statement))
 
     def query(self) -> None:

@@ -61,6 +61,8 @@ def _contract(edges: DataFrame, seed: int, at_a_time: int) -> DataFrame:
     return checkpointed(
         edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
+        # A fixed order makes a task that is run again after a loss give the same names.
+        .sortWithinPartitions("a", "b")
         .withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
         .mapInArrow(name_pieces, "node string, hash bigint, name string")
         .groupBy("node")

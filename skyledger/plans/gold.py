@@ -14,6 +14,9 @@ from skyledger.session import checkpointed, run_together
 from skyledger.sources.table import NULL_PARTITION, Partitions, Table
 from skyledger.weather import DAILY_MEASURES, FACT_COLUMNS, FACT_KEY, FACT_VERSION, LOCATION_DAY, location_key
 
+# The name under which the daily table records the version of the facts that it summarises.
+_FACTS_FEED = "facts"
+
 
 def location_dimension(silver: DataFrame) -> DataFrame:
     """One row per location, described by its latest reading.
@@ -89,7 +92,8 @@ def build_gold(warehouse: Warehouse, keep_stored_facts: bool = True) -> None:
             merge_facts(warehouse.facts, to_facts(silver))
         else:
             warehouse.facts.replace(to_facts(silver))
-        warehouse.daily.replace(daily_metrics(warehouse.facts.read()), {SILVER_FEED: manifest.version})
+        progress = {SILVER_FEED: manifest.version, _FACTS_FEED: warehouse.facts.manifest().version}
+        warehouse.daily.replace(daily_metrics(warehouse.facts.read()), progress)
 
     run_together(warehouse.spark, lambda: replace_dimensions(warehouse, silver), facts_and_summary)
 
@@ -121,7 +125,10 @@ def refresh_gold(warehouse: Warehouse) -> DataFrame:
     # One publication has one new image per key. Only a backlog of several needs sorting out.
     latest = new_images if len(versions) == 1 else newest_per_key(new_images, FACT_KEY, ["silver_version"])
     # A reading that returns to an earlier location overwrites a fact that no preimage describes.
-    overwritten = facts.read(facts.partitions_of(new_images)).join(new_images, list(FACT_KEY), "left_semi")
+    # It is looked up in the facts as last summarised, since a stopped refresh may have merged already.
+    summarised = facts.manifest(daily.manifest().progress.get(_FACTS_FEED))
+    earlier = facts.read_folders(summarised, summarised.holding(facts.partitions_of(new_images)))
+    overwritten = earlier.join(new_images, list(FACT_KEY), "left_semi")
     touched = checkpointed(images.select(*LOCATION_DAY).union(overwritten.select(*LOCATION_DAY)).distinct())
 
     run_together(
@@ -131,7 +138,8 @@ def refresh_gold(warehouse: Warehouse) -> DataFrame:
     )
     days = daily.partitions_of(touched)
     recomputed = daily_metrics(in_groups(_dated(facts.read(), days), touched))
-    daily.rewrite(lambda stored: replace_groups(stored, touched, recomputed), days, {SILVER_FEED: published})
+    progress = {SILVER_FEED: published, _FACTS_FEED: facts.manifest().version}
+    daily.rewrite(lambda stored: replace_groups(stored, touched, recomputed), days, progress)
     return touched
 
 

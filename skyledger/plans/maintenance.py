@@ -28,14 +28,9 @@ def maintained_tables(warehouse: Warehouse) -> tuple[Table, ...]:
 def maintain(
     warehouse: Warehouse, retention_hours: float = RETENTION_HOURS, target_bytes: int = TARGET_FILE_BYTES
 ) -> dict[str, Expiry]:
-    """Compact each maintained table, then expire its old folders. Returns the outcome by table."""
-
-    def look_after(table: Table) -> tuple[str, Expiry]:
-        compact(table, target_bytes)
-        return table.name, expire(table, retention_hours)
-
-    jobs = (partial(look_after, table) for table in maintained_tables(warehouse))
-    return dict(run_together(warehouse.spark, *jobs))
+    """Compact the four large tables, then expire the old folders of every table. Returns that outcome by table."""
+    run_together(warehouse.spark, *(partial(compact, table, target_bytes) for table in maintained_tables(warehouse)))
+    return {name: expire(table, retention_hours) for name, table in warehouse.tables.items()}
 
 
 def compaction_candidates(register: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

@@ -62,6 +62,14 @@ def forecast_requests(places: DataFrame, batch_id: str, days: int = DEFAULT_FORE
     return _requests(places, batch_id, FORECAST, days=days)
 
 
+def _still_open(requests: DataFrame, bronze: Table) -> DataFrame:
+    """The requests whose answer is not landed. Naming their few batches lets the scan skip all others."""
+    if not bronze.exists():
+        return requests
+    batch_ids = [batch_id for (batch_id,) in requests.select("batch_id").distinct().collect()]
+    return requests.join(bronze.read().where(F.col("batch_id").isin(batch_ids)), _REQUEST_KEY, "left_anti")
+
+
 @dataclass(frozen=True)
 class Poller:
     """Makes requests and lands the answers in a warehouse.
@@ -88,8 +96,8 @@ class Poller:
         return self._land(requests, FORECAST, self.warehouse.forecasts, "endpoint")
 
     def _land(self, requests: DataFrame, endpoint: str, bronze: Table, *keep: str) -> DataFrame:
-        still_open = requests.where(F.col("endpoint") == endpoint).join(bronze.read(), _REQUEST_KEY, "left_anti")
-        outcomes = fetch(still_open, self.service, self.key, self.policy)
+        wanted = _still_open(requests.where(F.col("endpoint") == endpoint), bronze)
+        outcomes = fetch(wanted, self.service, self.key, self.policy)
 
         now = F.lit(datetime.now(UTC))
         answers = with_lineage(outcomes.where("succeeded"), "payload", now, *keep)

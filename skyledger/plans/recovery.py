@@ -17,11 +17,14 @@ from skyledger.weather import DELIVERY, RULES, SILVER_VERSION
 
 
 def pending_deliveries(warehouse: Warehouse, before: datetime | None = None) -> DataFrame:
-    """The deliveries in bronze, optionally up to a time, that no finished load has covered."""
-    deliveries = warehouse.bronze.read().select(*DELIVERY).distinct()
+    """The deliveries in bronze, optionally up to a time, that no finished load has covered.
+
+    A delivery that has gained rows since it was loaded is pending again.
+    """
+    deliveries = warehouse.bronze.read().groupBy(*DELIVERY).agg(F.count("*").alias("row_count"))
     if before:
         deliveries = deliveries.where(F.col("ingestion_timestamp") < before)
-    return broadcast_if_small(deliveries.join(warehouse.loaded.read(), list(DELIVERY), "left_anti"))
+    return broadcast_if_small(deliveries.join(warehouse.loaded.read(), deliveries.columns, "left_anti"))
 
 
 def delivered_rows(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ DAY_FOLDERS_FROM_BYTES = 1 << 30
 
 _ORIGIN = "payload_id bigint, request_id bigint, raw_json string, parsed boolean"
 _CHANGES = f"change_type string, {weather.SILVER_SCHEMA}, silver_version bigint"
-_DELIVERIES = "batch_id string, ingestion_timestamp timestamp"
+_DELIVERIES = "batch_id string, ingestion_timestamp timestamp, row_count bigint"
 _FAILED_REQUESTS = """
     request_id bigint, batch_id string, endpoint string, attempts bigint, last_status bigint,
     error string, execution_timestamp timestamp"""
@@ -41,7 +41,7 @@ class Warehouse:
         self.root = root
         self.by_day = by_day
         self.silver_key = list(silver_key)
-        self._tables: dict[str, Table] = {}
+        self.tables: dict[str, Table] = {}
         ingested = utc_day_of("ingestion_timestamp")
         updated, observed = utc_day(F.col("last_updated_epoch")), utc_day(F.col("observation_epoch"))
 
@@ -66,12 +66,12 @@ class Warehouse:
     def table(self, path: str, declared: str = "", partition_by: Column | None = None) -> Table:
         """Declare a table at a path below the root. Nothing is written until it is."""
         table = Table(self.spark, f"{self.root}/{path}", declared, partition_by if self.by_day else None)
-        self._tables[table.name] = table
+        self.tables[table.name] = table
         return table
 
     def register_views(self) -> None:
         """Make each existing table, as it stands now, available to ``spark.sql`` under its name."""
-        for name, table in self._tables.items():
+        for name, table in self.tables.items():
             if table.exists():
                 table.read().createOrReplaceTempView(name)
 

@@ -1,5 +1,6 @@
 """The few file system calls the library needs, on whatever storage Spark is set up to reach."""
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,14 +25,16 @@ class Folder:
         """The bytes in all files at or below this path."""
         return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
 
-    def matching(self, pattern: str) -> list[str]:
-        """The last name component of everything that matches a glob pattern, sorted."""
-        return [status.getPath().getName() for status in self._fs.globStatus(self._at(pattern))]
+    def children(self, name: str, pattern: str = "*", changed_before: float = math.inf) -> list[str]:
+        """The sorted names of a folder's entries that match a glob pattern and last changed before an epoch."""
+        found = self._fs.globStatus(self._at(f"{name}/{pattern}"))
+        older = (entry for entry in found if entry.getModificationTime() < changed_before * 1000)
+        return [f"{name}/{entry.getPath().getName()}" for entry in older]
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The last of ``matching``, without fetching the others from the JVM."""
-        found = self._fs.globStatus(self._at(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
+    def last_child(self, name: str, pattern: str) -> str | None:
+        """The last of ``children``, without fetching the others from the JVM."""
+        found = self._fs.globStatus(self._at(f"{name}/{pattern}"))
+        return f"{name}/{found[len(found) - 1].getPath().getName()}" if found else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

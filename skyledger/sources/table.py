@@ -9,9 +9,8 @@ Until the manifest appears, readers see the table as it was. One writer per tabl
 """
 
 import json
-import time
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +18,8 @@ from pyspark.sql import types as T
 
 from skyledger.sources.files import Folder
 
+_MANIFEST = "manifests/{:010d}.json"
+
 PARTITION_COLUMN = "__part"
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -34,6 +35,11 @@ def is_own(folder: str) -> bool:
     return folder.startswith("data/")
 
 
+def write_of(folder: str) -> str:
+    """The folder of the whole write that a folder belongs to."""
+    return folder.partition(f"/{PARTITION_COLUMN}=")[0]
+
+
 def partition_of(folder: str) -> str | None:
     """The one partition that a folder holds, or None if it may hold any."""
     return (folder.partition(f"/{PARTITION_COLUMN}=")[2] or None) if is_own(folder) else None
@@ -41,12 +47,11 @@ def partition_of(folder: str) -> str | None:
 
 @dataclass(frozen=True)
 class Manifest:
-    """The folders in use, when the others were retired, and how far each feed has been applied."""
+    """The schema, the folders in use, and how far each feed has been applied."""
 
     version: int
     columns: dict
     folders: list[str] = field(default_factory=list)
-    retired: dict[str, float] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
     @property
@@ -97,14 +102,19 @@ class Table:
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
         self._declared = declared or "struct<>"
-        self._written: set[str] = set()
+        self._writes: set[str] = set()
 
     def manifest(self, version: int | None = None) -> Manifest:
         """The newest manifest, or an earlier one. Version 0 is the table before its first write."""
-        name = self.folder.last_matching("manifests/*.json") if version is None else f"{version:010d}.json"
+        name = self.folder.last_child("manifests", "*.json") if version is None else _MANIFEST.format(version)
         if name is None or version == 0:
             return Manifest(0, T.StructType.fromDDL(self._declared).jsonValue())
-        return Manifest(**json.loads(self.folder.read_text(f"manifests/{name}")))
+        return Manifest(**json.loads(self.folder.read_text(name)))
+
+    def manifests_since(self, epoch: float) -> Iterator[Manifest]:
+        """The manifest that was the newest at that time, and all later ones."""
+        newest_then = len(self.folder.children("manifests", "*.json", changed_before=epoch))
+        return map(self.manifest, range(newest_then, self.manifest().version + 1))
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -184,11 +194,11 @@ class Table:
         name = f"data/{uuid.uuid4().hex}"
         if PARTITION_COLUMN in rows.columns:
             rows.write.partitionBy(PARTITION_COLUMN).parquet(f"{self.folder.path}/{name}")
-            folders = [f"{name}/{child}" for child in self.folder.matching(f"{name}/{PARTITION_COLUMN}=*")]
+            folders = self.folder.children(name, f"{PARTITION_COLUMN}=*")
         else:
             rows.write.parquet(f"{self.folder.path}/{name}")
             folders = [name]
-        self._written.update(folders)
+        self._writes.add(name)
         return folders
 
     def publish(
@@ -204,11 +214,10 @@ class Table:
             version=after.version + 1,
             columns=schema.jsonValue(),
             folders=sorted(set(after.folders).difference(replaced).union(added)),
-            retired=after.retired | dict.fromkeys(filter(is_own, replaced), time.time()),
             progress=after.progress | dict(progress or {}),
         )
-        self.folder.write_new_text(f"manifests/{manifest.version:010d}.json", json.dumps(asdict(manifest)))
+        self.folder.write_new_text(_MANIFEST.format(manifest.version), json.dumps(asdict(manifest)))
 
     def wrote(self, folder: str) -> bool:
         """Whether this very object wrote the folder, and so may remove it."""
-        return folder in self._written
+        return write_of(folder) in self._writes

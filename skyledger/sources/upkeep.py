@@ -4,7 +4,6 @@ import math
 import time
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import replace
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR
-from skyledger.sources.table import PARTITION_COLUMN, Manifest, Table, is_own, partition_of
+from skyledger.sources.table import PARTITION_COLUMN, Manifest, Table, is_own, partition_of, write_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 RETENTION_HOURS = 168
@@ -25,7 +24,8 @@ _DATA_FILE = f"(data/[0-9a-f]+(?:/{PARTITION_COLUMN}=([^/]+))?)/[^/]+$"
 
 def _data_files(table: Table, folders: Sequence[str]) -> DataFrame:
     """The path and length of each file; their content is never read."""
-    return table.spark.read.format("binaryFile").load(table.locate(folders)).select("path", "length")
+    files = table.spark.read.load(table.locate(folders), "binaryFile", recursiveFileLookup=True)
+    return files.select("path", "length")
 
 
 def count_files(table: Table, folders: Sequence[str]) -> int:
@@ -113,22 +113,30 @@ class Expiry(NamedTuple):
     safe_to_delete: list[str]
 
 
+def _unused_since(table: Table, epoch: float) -> list[str]:
+    """The folders written before an epoch that no manifest has named since: replaced or abandoned ones."""
+    old_writes = table.folder.children("data", changed_before=epoch)
+    if not old_writes:
+        return []
+    needed = {folder for manifest in table.manifests_since(epoch) for folder in manifest.folders}
+    needed_writes = set(map(write_of, needed))
+    unused = []
+    for write in old_writes:
+        parts = table.folder.children(write, f"{PARTITION_COLUMN}=*") if write in needed_writes else [write]
+        unused += [folder for folder in parts if folder not in needed]
+    return unused
+
+
 def expire(table: Table, retention_hours: float = RETENTION_HOURS, as_of: float | None = None) -> Expiry:
-    """Deal with the folders that were replaced more than the retention before the epoch ``as_of``.
+    """Deal with the folders that were out of use for all of the retention before the epoch ``as_of``.
 
     The library removes only what it wrote in the same run, so it deletes the expired folders that
-    this ``Table`` object wrote. It reports the others until they are gone. Neither kind is in use.
+    this ``Table`` object wrote and reports the others. The retention must outlast the longest job.
     """
-    manifest = table.manifest()
-    cutoff = (time.time() if as_of is None else as_of) - retention_hours * HOUR
-    expired = {folder for folder, since in manifest.retired.items() if since < cutoff}.difference(manifest.folders)
-    present = sorted(filter(table.folder.exists, expired))
-    ours = [folder for folder in present if table.wrote(folder)]
-    others = [folder for folder in present if not table.wrote(folder)]
+    expired = _unused_since(table, (time.time() if as_of is None else as_of) - retention_hours * HOUR)
+    ours = [folder for folder in expired if table.wrote(folder)]
+    others = [folder for folder in expired if not table.wrote(folder)]
     deleted_files = count_files(table, ours)
     for folder in ours:
         table.folder.remove(folder)
-    if gone := expired.difference(others):
-        retired = {folder: since for folder, since in manifest.retired.items() if folder not in gone}
-        table.publish(replace(manifest, retired=retired), manifest.schema)
     return Expiry(deleted_files, table.locate(others))

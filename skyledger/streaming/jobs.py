@@ -17,6 +17,7 @@ from skyledger.plans.bronze import append_texts, landed_texts
 from skyledger.plans.gold import to_facts
 from skyledger.plans.silver import flatten_observations, merge_readings
 from skyledger.plans.warehouse import Warehouse
+from skyledger.plans.workflow import update_gold, update_silver
 from skyledger.reports.dashboards import GALE_KPH
 from skyledger.reports.readings import BY_LOCATION, located
 from skyledger.session import run_together
@@ -80,6 +81,17 @@ class LiveWarehouse:
             landed_texts(payloads), bronze, "payloads", lambda texts, progress: append_texts(bronze, texts, progress)
         )
 
+    def load_all_layers(self, payloads: DataFrame) -> DataStreamWriter:
+        """Like ``ingest_payloads``, but take each increment on through silver and gold."""
+        warehouse = self.warehouse
+
+        def load(texts: DataFrame, progress: Progress) -> None:
+            append_texts(warehouse.bronze, texts, progress)
+            update_silver(warehouse, self.rules, incremental=True)
+            update_gold(warehouse, incremental=True)
+
+        return each_increment(landed_texts(payloads), warehouse.bronze, "payloads", load)
+
     def load_silver(self, bronze: DataFrame) -> DataStreamWriter:
         """Quarantine bad bronze rows and upsert the rest. An older delivery never replaces a newer."""
         warehouse = self.warehouse

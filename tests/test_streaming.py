@@ -7,7 +7,7 @@ from skyledger import weather
 from skyledger.plans.gold import daily_metrics, to_facts
 from skyledger.streaming.jobs import LiveWarehouse
 from skyledger.streaming.replay import Replay, catch_up, in_arrival_order, play
-from tests.builders import T0, at, bronze_of, key_of, reading, silver_of, table_of, texts_of
+from tests.builders import T0, at, bronze_of, key_of, payloads_of, reading, silver_of, table_of, texts_of
 from tests.compare import assert_same, values
 
 
@@ -54,6 +54,14 @@ def test_payloads_land_once_and_later_fields_are_kept(spark, live, monkeypatch):
     ]
 
 
+def test_a_delivery_that_comes_in_parts_reaches_gold_whole(spark, live, monkeypatch):
+    parts = [[reading(hours=1), reading(cloud=-1)], [reading(hours=2)], [reading(hours=3), reading(cloud=-1)]]
+    replay = Replay([payloads_of(spark, *rows) for rows in parts])
+    _play_with_a_stop(live.load_all_layers, replay, live.warehouse.facts, monkeypatch)
+    assert values(live.warehouse.daily.read(), "total_observations") == [3]
+    assert live.warehouse.quarantine.read().count() == 2
+
+
 def test_rejects_are_quarantined_once_and_an_older_delivery_loses(spark, live, monkeypatch):
     newer, bad = reading(batch=3, temp_celsius=20.0), reading("Brig", cloud=101)
     replay = Replay([bronze_of(spark, newer, bad), bronze_of(spark, bad, bad), bronze_of(spark, reading(batch=2))])

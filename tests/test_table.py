@@ -1,5 +1,6 @@
 """Stored tables: safe writes, day folders, compaction and expiry."""
 
+import os
 import time
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from skyledger.sources.table import Table, partition_of
+from skyledger.sources.table import Table, partition_of, write_of
 from skyledger.sources.upkeep import compact, count_files, expire
 from tests.builders import HOUR, table_of
 from tests.compare import values
@@ -142,7 +143,27 @@ def test_replaced_files_are_kept_for_168_hours_and_live_ones_for_ever(table):
     assert expire(table, as_of=_in(167)) == (0, [])
     assert expire(table, as_of=_in(169)) == (files, [])
     assert not any(map(table.folder.exists, replaced))
-    assert (table.manifest().retired, table.read().count()) == ({}, 8)
+    assert expire(table, as_of=_in(1000)) == (0, [])
+    assert table.read().count() == 8
+
+
+def test_retention_runs_from_the_replacement_however_old_the_files_are(table):
+    _fragment(table, 2)
+    for path in Path(table.folder.path.removeprefix("file:")).rglob("*"):
+        os.utime(path, (_in(-5000), _in(-5000)))
+    compact(table)
+    assert expire(table, as_of=_in(167)) == (0, [])
+    assert expire(table, as_of=_in(169)).deleted_files > 0
+
+
+def test_an_abandoned_write_and_a_replaced_day_expire_but_not_the_days_beside_it(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"), SCHEMA, F.col("day"))
+    _fragment(table, 1)
+    table.rewrite(lambda stored: stored, {"2"})
+    table.write_folders(table.read().coalesce(1))
+    assert expire(table, as_of=_in(167)) == (0, [])
+    assert expire(table, as_of=_in(169)) == (2, [])
+    assert values(table.read(), "*") == ROWS
 
 
 def test_folders_of_an_earlier_run_are_reported_but_not_deleted(spark, table):
@@ -151,5 +172,5 @@ def test_folders_of_an_earlier_run_are_reported_but_not_deleted(spark, table):
     later_run = Table(spark, table.folder.path, SCHEMA, table.partition_by)
     compact(later_run)
     deleted, reported = expire(later_run, as_of=_in(169))
-    assert (deleted, reported) == (0, table.locate(replaced))
+    assert (deleted, reported) == (0, table.locate(sorted(set(map(write_of, replaced)))))
     assert all(Path(path.removeprefix("file:")).is_dir() for path in reported)

@@ -114,6 +114,21 @@ def test_a_refresh_touches_only_changed_days_and_drops_emptied_ones(spark, wareh
     assert_same(warehouse.daily.read(), gold.daily_metrics(warehouse.facts.read()))
 
 
+def test_a_refresh_that_stopped_after_the_facts_still_clears_the_day_they_left(spark, warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    for row in (reading(), reading(batch=2, region="South")):
+        warehouse.silver.replace(silver_of(spark, row))
+        gold.build_gold(warehouse)
+    warehouse.silver.replace(silver_of(spark, reading(batch=3, last_updated="2024-04-05 0:00")))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse.daily, "rewrite", stop)
+        workflow.update_gold(warehouse, incremental=True)
+    workflow.update_gold(warehouse, incremental=True)
+    assert_same(warehouse.daily.read(), gold.daily_metrics(warehouse.facts.read()))
+
+
 def test_a_failed_task_stops_the_later_ones_and_is_logged(spark, warehouse, monkeypatch):
     def fail(*_):
         raise OSError("storage is full")
