@@ -67,6 +67,7 @@ def location_temperature_offsets(silver: DataFrame) -> DataFrame:
         means.groupBy("location_key", "country")
         .agg(F.collect_list(F.struct("day", "temp")).alias("series"))
         .select("country", F.col("series.day").alias("days"), F.col("series.temp").alias("temps"))
+        .sortWithinPartitions("country")
         .mapInPandas(_equation_terms, "country string, day int, other int, tie double, excess double")
         .groupBy("country", "day", "other")
         .agg(F.sum("tie").alias("tie"), F.sum("excess").alias("excess"))

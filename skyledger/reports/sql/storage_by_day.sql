@@ -1,4 +1,8 @@
-WITH files AS (SELECT DISTINCT *, added_at::DATE AS added, removed_at::DATE AS retired FROM table_files),
+WITH files AS (
+    SELECT DISTINCT *, make_timestamp(epoch_us(added_at))::DATE AS added,
+        make_timestamp(epoch_us(removed_at))::DATE AS retired
+    FROM table_files
+),
 days AS (SELECT DISTINCT table_name, unnest([added, retired]) AS day FROM files)
 SELECT table_name, day,
     count(*) FILTER (added = day) AS files_added,

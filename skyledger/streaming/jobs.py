@@ -106,7 +106,10 @@ class LiveWarehouse:
         return each_increment(flatten_observations(bronze), warehouse.silver, "bronze", load)
 
     def track_health(self, bronze: DataFrame) -> DataStreamWriter:
-        """Keep ``health`` current. One row per batch is little enough for Spark's own state store."""
+        """Keep ``health`` current. One row per batch is little enough for Spark's own state store.
+
+        Each shuffle partition costs a state file per increment, so start this job with few of them.
+        """
         invalid = F.count_if(breaks_any(self.rules))
         changed = (
             flatten_observations(bronze)

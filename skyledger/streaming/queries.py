@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.json_columns import Field, field_columns
 from skyledger.plans.warehouse import scratch_warehouse
+from skyledger.session import shuffle_partitions
 from skyledger.sources.inputs import BRONZE, PAYLOADS, REPLIES, REQUESTS, SILVER, read_input
 from skyledger.streaming.jobs import LiveWarehouse
 from skyledger.streaming.replay import Replay, in_arrival_order, play
 from skyledger.weather import LINEAGE, READING_FIELDS
 
+# Tasks reduce their rows to one per batch before the shuffle, so this is plenty at any volume.
+_HEALTH_PARTITIONS = 4
+
 
 def _replay(spark: SparkSession, data_dir: str, table: str, arrived_at: str = "ingestion_timestamp") -> Replay:
     return Replay(in_arrival_order(read_input(spark, data_dir, table), arrived_at))
@@ -37,7 +41,8 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's volume, rejects and check status, kept live from bronze."""
     live = LiveWarehouse(scratch_warehouse(spark, data_dir, BRONZE))
-    play(live.track_health, _replay(spark, data_dir, BRONZE))
+    with shuffle_partitions(spark, _HEALTH_PARTITIONS):
+        play(live.track_health, _replay(spark, data_dir, BRONZE))
     return live.health.read()
 
 

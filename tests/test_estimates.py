@@ -4,6 +4,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+from skyledger.definitions import sql_definition
 from skyledger.reports import queries
 from skyledger.reports.loads import quarantine_review_sample
 from skyledger.reports.profiles import daily_sketches, distinct_readings, most_polled, weather_quantiles
@@ -27,15 +28,7 @@ def test_quantiles_are_values_within_two_thousandths_of_their_rank(spark):
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
-    exact = """
-        WITH seen AS (
-            SELECT ingestion_timestamp::DATE AS day, b.location.name AS name, b.current.last_updated_epoch AS epoch
-            FROM bronze_observations b WHERE name IS NOT NULL AND epoch IS NOT NULL)
-        SELECT today, count(*) FILTER (day = today),
-            count(DISTINCT name) FILTER (day = today), count(DISTINCT (name, epoch)) FILTER (day = today),
-            count(DISTINCT name), count(DISTINCT (name, epoch))
-        FROM (SELECT DISTINCT day AS today FROM seen) JOIN seen ON day BETWEEN today - 6 AND today
-        GROUP BY today ORDER BY today"""
+    exact = sql_definition("exact_distinct_readings")
     expected = [tuple(row.values()) for row in run_sql(data_dir, exact).to_pylist()]
     for found, truth in zip(values(queries.approx_distinct_readings(spark, data_dir), "*"), expected, strict=True):
         assert found[:2] == truth[:2]
