@@ -60,7 +60,8 @@ class Commands:
 
     @cached_property
     def _spark(self) -> SparkSession:
-        return self._given_spark or build_session(self.options.master)
+        chosen = dict(setting.split("=", 1) for setting in self.options.conf)
+        return self._given_spark or build_session(self.options.master, chosen)
 
     @cached_property
     def _settings(self) -> Settings:
@@ -90,6 +91,7 @@ class Commands:
 
     def _landed(self) -> DataFrame | None:
         if self.options.files:
+            logger.info("reading %s as batch %s", self.options.files, self.options.batch_id)
             return read_payload_files(self._spark, self.options.files, self.options.batch_id)
         if self.options.payloads:
             return self._spark.read.schema(weather.PAYLOAD_SCHEMA).parquet(self.options.payloads)
@@ -200,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     parser.add_argument("--settings", default="skyledger.json", help="the settings file (default: %(default)s)")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to show (default: %(default)s)")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

@@ -6,12 +6,12 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reader options that switch off Spark's extensions to JSON.
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 # A member name that no text can know.
 _SEAL = f"seal_{uuid.uuid4().hex}"
 
+# Reader options that switch off Spark's extensions to JSON, including its one reserved member name.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": f"no_{_SEAL}"}
+
 # How Spark describes a VARIANT value of each kind.
 _VARIANT_TYPES = {
     "struct": "OBJECT",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.json_parse import parse_objects
-from skyledger.session import checkpointed
+from skyledger.session import checkpointed, spread
 from skyledger.sources.table import Progress, Table
 from skyledger.weather import SOURCE_SYSTEM
 
@@ -32,7 +32,7 @@ def landed_texts(payloads: DataFrame) -> DataFrame:
 def append_texts(bronze: Table, texts: DataFrame, progress: Progress = None) -> None:
     """Parse ``raw_json``, whatever fields it brings, and append the rows. No rows, no write."""
     if not texts.isEmpty():
-        bronze.append(parse_objects(texts, "raw_json", bronze.schema()), progress)
+        bronze.append(parse_objects(spread(texts), "raw_json", bronze.schema()), progress)
 
 
 def ingest_payloads(bronze: Table, payloads: DataFrame) -> None:

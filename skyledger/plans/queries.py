@@ -21,6 +21,7 @@ from skyledger.plans import audit, gold, maintenance, polling, recovery, silver
 from skyledger.plans.bronze import append_texts, ingest_payloads, landed_texts
 from skyledger.plans.warehouse import Warehouse, scratch_warehouse
 from skyledger.plans.workflow import run_workflow
+from skyledger.session import spread
 from skyledger.sources.inputs import (
     BRONZE,
     FACTS,
@@ -147,7 +148,7 @@ def append_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed payload as flat, typed observation columns, straight from its text."""
-    payloads = read_input(spark, data_dir, PAYLOADS)
+    payloads = spread(read_input(spark, data_dir, PAYLOADS))
     return extract_fields(payloads, "json_str", OBSERVATION_FIELDS, ["payload_id", "batch_id"])
 
 

@@ -28,9 +28,9 @@ def schema_drift(payloads: DataFrame) -> DataFrame:
     schemas = describe_paths(payloads, "json_str", by="batch_id").drop("texts")
     # The window orders one row per batch. Their number follows the polling schedule, not the volume of data.
     successions = (
-        payloads.where(is_json_object("json_str"))
-        .groupBy("batch_id")
-        .agg(F.min("landed_at").alias("first_landed"))
+        payloads.groupBy("batch_id")
+        .agg(F.min(F.when(is_json_object("json_str"), F.col("landed_at"))).alias("first_landed"))
+        .where(F.isnotnull("first_landed"))
         .select("batch_id", F.lag("batch_id").over(Window.orderBy("first_landed", "batch_id")).alias("before"))
         .where(F.isnotnull("batch_id") & F.isnotnull("before"))
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.reports import dashboards, feeds, integrity, loads, operations, places, profiles, series, service
-from skyledger.session import scratch_path
+from skyledger.session import scratch_path, spread
 from skyledger.sources.inputs import (
     BRONZE,
     DAY_REPORTS,
@@ -205,12 +205,12 @@ def gold_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """One schema that covers every landed payload."""
-    return profiles.payload_schema(read_input(spark, data_dir, PAYLOADS))
+    return profiles.payload_schema(spread(read_input(spark, data_dir, PAYLOADS)))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the payloads' schema changes from batch to batch."""
-    return profiles.schema_drift(read_input(spark, data_dir, PAYLOADS))
+    return profiles.schema_drift(spread(read_input(spark, data_dir, PAYLOADS)))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

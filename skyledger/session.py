@@ -80,6 +80,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if rows.count() <= BROADCAST_ROWS else rows
 
 
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal a small stored input out to all cores, ahead of work that costs far more per row than a shuffle.
+
+    Such an input is often one Parquet row group, which one task reads. A large one is left as it is.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() <= cores else stored
+
+
 def run_together(spark: SparkSession, *jobs: Callable) -> list:
     """Run independent Spark jobs at once, so that one's last tasks do not leave the cluster idle.
 

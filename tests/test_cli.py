@@ -8,7 +8,8 @@ from skyledger import cli, settings
 from skyledger.catalog import QUERIES
 from skyledger.settings import Settings
 from skyledger.sources.service import Service
-from tests.builders import answer, reading, silver_of
+from skyledger.weather import WATCH_LIST_SCHEMA
+from tests.builders import answer, bronze_of, reading, silver_of, table_of
 from tests.compare import values
 
 
@@ -65,6 +66,29 @@ def test_files_go_through_the_single_tasks_under_changed_rules(spark, command, w
     assert values(spark.read.parquet(str(tmp_path / "trends")), "city") == ["Alba", "Brig"]
 
 
+def test_past_days_and_forecasts_are_fetched_for_a_stored_watch_list(spark, command, warehouse, monkeypatch, tmp_path):
+    # Not a real credential: made up for the test.
+    monkeypatch.setenv(cli.KEY_VARIABLE, "made-up-key")
+    monkeypatch.setattr(settings, "HttpService", lambda *_: _service_knowing(reading("Alba")))
+    polling = {"base_url": "https://weather.example", "watch_list": str(tmp_path / "watched")}
+    table_of(spark, WATCH_LIST_SCHEMA, (1, "Alba", None)).write.parquet(polling["watch_list"])
+    assert command("backfill", "2024-04-01", "2024-04-03", **polling) == command("forecast", **polling) == 0
+    assert (warehouse.history.read().count(), warehouse.forecasts.read().count()) == (3, 1)
+
+
+def test_the_repair_commands_leave_a_sound_warehouse_as_it_is(spark, command, warehouse):
+    warehouse.bronze.append(bronze_of(spark, reading()))
+    for name in ("resume", "gold", "dedup", "rebuild", "maintain", "audit"):
+        assert command(name) == 0
+    assert values(warehouse.daily.read(), "total_observations") == [1]
+    assert values(warehouse.quality_log.read(), "status") == ["PASSED", "PASSED"]
+
+
+def test_a_named_query_needs_no_settings(spark, data_dir, capsys):
+    assert cli.main(["--show", "1", "query", "wind_rose", data_dir], spark) == 0
+    assert "max_gust_kph" in capsys.readouterr().out
+
+
 def test_a_stream_takes_each_file_once(spark, command, tmp_path, capsys):
     for hours in (1, 2):
         silver_of(spark, reading(hours=hours)).write.parquet(str(tmp_path / "arriving" / str(hours)))

@@ -84,7 +84,7 @@ def test_new_fields_join_the_schema_and_old_rows_keep_their_values(spark, wareho
 
 def test_members_that_cannot_be_column_names_are_still_stored(spark, warehouse):
     names = ["temp", "Temp", "batch_id", "RAW_JSON", "a.b", "it's `odd` ${x}", "", "temp__double"]
-    names += ["_metadata", "_object", "__part"]
+    names += ["_metadata", "_corrupt_record", "_object", "__part"]
     document = {name: number for number, name in enumerate(names, 100)}
     mixed = [json.dumps(document | {"inner": inner}) for inner in (document, "text")]
     ingest_payloads(warehouse.bronze, texts_of(spark, *mixed))

@@ -5,11 +5,12 @@ import re
 import pytest
 
 from skyledger import session, weather
+from skyledger.operators.json_parse import extract_fields
 from skyledger.operators.merge import upsert_unique
 from skyledger.operators.rules import accepted
 from skyledger.plans import queries as plans
 from skyledger.reports import queries as reports
-from skyledger.sources.inputs import SILVER, read_input
+from skyledger.sources.inputs import PAYLOADS, SILVER, read_input
 from tests.compare import plan_of
 
 
@@ -20,7 +21,6 @@ def _columns_read(plan: str) -> str:
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
-        (plans.flatten_payloads, 0),
         (plans.flatten_observations, 0),
         (plans.fact_observations, 0),
         (plans.latest_batch, 0),
@@ -38,6 +38,17 @@ def test_no_more_shuffles_than_needed_and_no_python(spark, data_dir, query, shuf
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_json_is_flattened_in_the_jvm_without_a_shuffle(spark, data_dir):
+    flat = extract_fields(read_input(spark, data_dir, PAYLOADS), "json_str", weather.OBSERVATION_FIELDS)
+    assert not re.search("Exchange|Python|Arrow|Pandas", plan_of(flat))
+
+
+def test_only_an_input_too_small_for_all_cores_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    inputs = (spark.range(100, numPartitions=pieces) for pieces in (1, cores + 1))
+    assert ["Repartition" in plan_of(session.spread(rows), "extended") for rows in inputs] == [True, False]
+
+
 def test_a_dashboard_reads_only_its_columns(spark, data_dir):
     read = re.findall(r"(\w+):", _columns_read(plan_of(reports.temperature_trends(spark, data_dir))))
     assert sorted(read) == ["country", "last_updated", "name", "region", "temp_celsius"]
