@@ -2,8 +2,8 @@
 
 In each pass every task joins up the edges it happens to hold and names each piece after its node of
 least hash. A node that got different names in different tasks links those names, and these links
-are the next pass's much smaller graph. Hashes are drawn anew for each pass, so even one long chain
-shrinks by a constant factor, and a node with very many edges is contracted where its edges lie.
+are the next pass's much smaller graph. A node with very many edges is contracted where its edges lie.
+Hashes are drawn anew every few passes, so even one long chain shrinks by a constant factor.
 """
 
 from collections.abc import Iterator
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from skyledger.session import checkpointed
 
 EDGES_AT_A_TIME = 2_000_000
+# A pass leaves stars around nodes of low hash, which the next one absorbs whole if the hashes stay.
+_PASSES_PER_SEED = 3
 
 
 def least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
@@ -74,8 +76,8 @@ def connected_components(edges: DataFrame, at_a_time: int = EDGES_AT_A_TIME) ->
     """For edges between text ids ``a`` and ``b``, each ``node`` and an id of its ``component``."""
     first_name = F.col("names")[0]
     passes = []
-    for seed in count():
-        contracted = _contract(edges, seed, at_a_time)
+    for number in count():
+        contracted = _contract(edges, number // _PASSES_PER_SEED, at_a_time)
         passes.append(contracted.select("node", first_name.alias("component")))
         edges = contracted.select(first_name.alias("a"), F.explode(F.slice("names", 2, F.size("names"))).alias("b"))
         if edges.isEmpty():

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.session import checkpointed
+from skyledger.session import checkpointed, spread
 
 EARTH_RADIUS_KM = 6371.0
 FEW_PAIRS = 256
@@ -105,7 +105,7 @@ class _Level(NamedTuple):
         return self.verdicts.where(F.col("verdict") == verdict)
 
     def site_pairs(self) -> DataFrame:
-        pairs = self.cube_pairs(_COMPARE_SITES)
+        pairs = spread(self.cube_pairs(_COMPARE_SITES))
         sites = self.sites.select("cube", F.struct("site", *_AXES))
         for side in _SIDES:
             pairs = pairs.join(sites.toDF(f"cube_{side}", side), f"cube_{side}")
@@ -159,6 +159,7 @@ class Neighbourhoods(NamedTuple):
     zones: DataFrame  # site, zone
     covers: DataFrame  # zone, group
     members: DataFrame  # site, group
+    crowded: bool  # whether any cubes held too many sites to compare one by one
 
 
 def neighbourhoods(placed: DataFrame, few: int = FEW_PAIRS) -> Neighbourhoods:
@@ -183,4 +184,5 @@ def neighbourhoods(placed: DataFrame, few: int = FEW_PAIRS) -> Neighbourhoods:
         zones=members.where(F.col("group") == F.col("zone")).select("site", "zone"),
         covers=covers.select("zone", F.col("other").alias("group")),
         members=members.select("site", "group"),
+        crowded=len(levels) > 1,
     )

@@ -12,13 +12,14 @@ from skyledger.weather import FACT_COLUMNS, FACT_KEY, location_key
 def duplicate_fact_keys(facts: DataFrame) -> DataFrame:
     """The fact keys stored more than once, and how many different ``versions`` each has.
 
-    The keys alone show which are repeated, so only those rows are compared in all their columns.
+    The keys alone show which are repeated. If those are few, Spark applies them right after the scan
+    and shuffles only their rows; otherwise plain copies collapse before any shuffle.
     """
     repeated = broadcast_if_small(repeated_keys(facts, FACT_KEY))
     return (
-        facts.join(repeated, list(FACT_KEY), "left_semi")
-        .groupBy(*FACT_COLUMNS)
+        facts.groupBy(*FACT_COLUMNS)
         .agg(F.count("*").alias("copies"))
+        .join(repeated, list(FACT_KEY), "left_semi")
         .groupBy(*FACT_KEY)
         .agg(
             F.sum("copies").alias("row_count"),

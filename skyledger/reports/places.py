@@ -1,6 +1,6 @@
 """Locations over time and space: their history, aliases and neighbours, and the rain they share."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import BILLION, sum_billionths
@@ -12,10 +12,12 @@ from skyledger.operators.series import equal_runs, with_next, with_running_total
 from skyledger.operators.summary import mean, total
 from skyledger.plans.gold import location_dimension
 from skyledger.reports.readings import location_days
-from skyledger.session import checkpointed
+from skyledger.session import checkpointed, spread
 from skyledger.weather import LOCATION_DAY
 
 _ZONE_DAY = ["zone", "observation_date"]
+_GROUP_DAY = ["group", "observation_date"]
+_HUNDREDTHS_PER_BAND = 100
 
 
 def location_history(silver: DataFrame) -> DataFrame:
@@ -82,26 +84,48 @@ def rain_systems(silver: DataFrame, wet_mm: float = 5, radius_km: float = 30) ->
     )
 
 
-def _middle_values(days: DataFrame, around: Neighbourhoods) -> DataFrame:
-    """Per zone and day with at least three values: the three in the middle, and how many ``neighbours`` each has.
+def _places_by_value(counts: DataFrame, keys: list[str]) -> DataFrame:
+    return counts.groupBy(*keys, "value").agg(F.sum("places").alias("places"))
 
-    Values are counted per group of sites, and a zone adds up its groups' counts. So a window holds
-    one row per distinct value, however crowded the zone is.
-    """
+
+def _ranked(zone_counts: DataFrame) -> DataFrame:
+    """Rank each zone's values of a day. A window holds one row per distinct value, however many places share it."""
     zone_day = Window.partitionBy(*_ZONE_DAY)
-    half = F.floor(F.col("everyone") / 2)
     return (
-        days.join(around.members, "site")
-        .groupBy("group", "observation_date", "value")
-        .agg(F.count("*").alias("places"))
-        .join(around.covers, "group")
-        .groupBy(*_ZONE_DAY, "value")
-        .agg(F.sum("places").alias("places"))
+        _places_by_value(zone_counts, _ZONE_DAY)
         .withColumn("running_total", F.sum("places").over(zone_day.orderBy("value")))
         .withColumn("everyone", F.sum("places").over(zone_day))
+    )
+
+
+def _middle_ranks() -> dict[str, Column]:
+    return {name: F.floor(F.col("everyone") / 2) + step for step, name in enumerate(("low", "middle", "high"))}
+
+
+def _exact_in_the_middle(counts: DataFrame, covers: DataFrame) -> DataFrame:
+    """Each zone's counts by band of values, and by single value only in the bands that hold its middle ranks."""
+    band = F.col("value") - F.pmod("value", _HUNDREDTHS_PER_BAND)
+    by_band = _places_by_value(counts.withColumn("value", band), _GROUP_DAY)
+    bands = checkpointed(_ranked(by_band.join(covers, "group")))
+    ranks, last_rank = _middle_ranks(), F.col("running_total")
+    in_middle = (last_rank >= ranks["low"]) & (last_rank - F.col("places") < ranks["high"])
+    wanted = spread(bands.where(in_middle)).select(*_ZONE_DAY, band.alias("band")).join(covers, "zone")
+    exact = counts.withColumn("band", band).join(wanted, [*_GROUP_DAY, "band"])
+    return exact.unionByName(bands.where(~in_middle), allowMissingColumns=True)
+
+
+def _middle_values(days: DataFrame, around: Neighbourhoods) -> DataFrame:
+    """Per zone and day with at least three values: the three in the middle, and how many ``neighbours`` each has.
+
+    Values are counted per group of sites, and a zone adds up its groups' counts.
+    """
+    counts = _places_by_value(days.join(around.members, "site").withColumn("places", F.lit(1)), _GROUP_DAY)
+    zone_counts = _exact_in_the_middle(counts, around.covers) if around.crowded else counts.join(around.covers, "group")
+    return (
+        _ranked(zone_counts)
         .where(F.col("everyone") > 2)
         .groupBy(*_ZONE_DAY, (F.col("everyone") - 1).alias("neighbours"))
-        .agg(*(value_at_rank("value", half + step).alias(name) for step, name in enumerate(("low", "middle", "high"))))
+        .agg(*(value_at_rank("value", rank).alias(name) for name, rank in _middle_ranks().items()))
     )
 
 

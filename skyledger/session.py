@@ -16,11 +16,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Shuffle partitions of this size make Parquet files that need no compaction.
+    # Shuffle partitions of this size make Parquet files of about the size that compaction aims for.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Unlike the default encoding, this one has statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column expression triples the time to build wide plans.
+    # Recording the Python call site of every column expression costs several more calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run of the workflow generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -83,7 +83,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def spread(stored: DataFrame) -> DataFrame:
     """Deal a small stored input out to all cores, ahead of work that costs far more per row than a shuffle.
 
-    Such an input is often one Parquet row group, which one task reads. A large one is left as it is.
+    Such an input is often one Parquet row group or checkpoint file, which one task reads. A large one stays as it is.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
     return stored.repartition(cores) if stored.rdd.getNumPartitions() <= cores else stored

@@ -42,7 +42,8 @@ def _plan_compaction(table: Table, manifest: Manifest, target_bytes: int) -> dic
     """For each partition worth compacting, its folders of small files and how many files to make.
 
     With little to rewrite, full-sized files would leave most cores idle, so each core makes a smaller
-    one. A partition is worth it if several writes left it small files, or one write twice too many.
+    one. A partition is worth it if several writes left it small files, or one write left its typical
+    byte in a small file: a few crumbs beside large files are no reason to rewrite those.
     """
     own = list(filter(is_own, manifest.folders))
     if not own:
@@ -50,7 +51,11 @@ def _plan_compaction(table: Table, manifest: Manifest, target_bytes: int) -> dic
     small_folders = (
         _data_files(table, own)
         .groupBy(F.regexp_extract("path", _DATA_FILE, 1).alias("name"))
-        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("length").alias("bytes"),
+            (F.sum(F.col("length") ** 2) / F.sum("length")).alias("typical_file_bytes"),
+        )
         .where(F.col("bytes") / F.col("files") < target_bytes / 2)
         .collect()
     )
@@ -63,9 +68,9 @@ def _plan_compaction(table: Table, manifest: Manifest, target_bytes: int) -> dic
     plan = {}
     for partition, folders in by_partition.items():
         files, size = sum(folder.files for folder in folders), sum(folder.bytes for folder in folders)
-        wanted = math.ceil(size / file_bytes)
-        if len(folders) > 1 or files >= 2 * wanted:
-            plan[partition] = _Rewrite([folder.name for folder in folders], min(wanted, math.ceil(files / 2)))
+        wanted = math.ceil(min(size / file_bytes, files / 2))
+        if wanted < files and (len(folders) > 1 or folders[0].typical_file_bytes < file_bytes / 2):
+            plan[partition] = _Rewrite([folder.name for folder in folders], wanted)
     return plan
 
 

@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,7 +61,8 @@ def points(spark):
 @pytest.mark.parametrize("few", [12, 10**6])
 def test_neighbourhoods_hold_each_near_point_exactly_once(points, few):
     placed = place(points, 30)
-    zones, covers, members = neighbourhoods(placed, few)
+    zones, covers, members, crowded = neighbourhoods(placed, few)
+    assert crowded == (few == 12)
     others = placed.selectExpr("id AS other", "site").join(members, "site")
     assert values(placed.join(zones, "site").join(covers, "zone").join(others, "group"), "id", "other") == NEAR
 
@@ -82,7 +84,9 @@ def test_components_of_a_long_chain_a_hub_and_scraps(spark, at_a_time):
     assert _sets(values(found, "node", "component")) == _chains({node for link in links for node in link}, links)
 
 
-def test_neighbour_median_leaves_out_only_the_location_itself(spark):
+@pytest.mark.parametrize("few", [12, 10**6])
+def test_neighbour_median_leaves_out_only_the_location_itself(spark, few, monkeypatch):
+    monkeypatch.setattr("skyledger.reports.places.neighbourhoods", partial(neighbourhoods, few=few))
     draw = random.Random(7)
     temps = [draw.randrange(-20, 120) / 10 for _ in POINTS]
     rows = [reading(f"P{i}", latitude=p[0], longitude=p[1], temp_celsius=temps[i]) for i, p in enumerate(POINTS)]

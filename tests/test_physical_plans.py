@@ -68,6 +68,11 @@ def test_a_load_filters_in_the_scan_and_drops_copies_before_its_one_shuffle(spar
     assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
 
 
+def test_few_repeated_keys_are_picked_out_before_whole_facts_are_compared(spark, data_dir):
+    steps = re.findall(r"\(\d+\) (\w+Join|HashAggregate)", plan_of(reports.duplicate_fact_keys(spark, data_dir)))
+    assert steps[0] == "BroadcastHashJoin"
+
+
 def test_a_table_is_broadcast_only_below_the_counted_bound(spark, monkeypatch):
     monkeypatch.setattr(session, "BROADCAST_ROWS", 10)
     hinted = ["ResolvedHint" in plan_of(session.broadcast_if_small(spark.range(n)), "extended") for n in (10, 11)]

@@ -121,6 +121,18 @@ def test_compaction_spreads_a_large_part_over_several_files(spark, table):
     assert table.read().count() == 16_000
 
 
+def test_one_write_is_compacted_only_if_its_bulk_lies_in_small_files(spark, tmp_path):
+    def rows(count, files):
+        return spark.range(0, count, 1, files).selectExpr("1L AS day", "md5(string(id)) AS text")
+
+    scattered, with_crumbs = (Table(spark, str(tmp_path / name), SCHEMA) for name in ("scattered", "with_crumbs"))
+    scattered.append(rows(8000, 8))
+    with_crumbs.append(rows(8000, 1).union(rows(7, 7)))
+    for table in (scattered, with_crumbs):
+        compact(table, target_bytes=table.folder.size())
+    assert [count_files(table, table.manifest().folders) for table in (scattered, with_crumbs)] == [1, 8]
+
+
 def test_a_stop_during_compaction_loses_and_doubles_nothing(table, monkeypatch):
     def stop(*_):
         raise InterruptedError
