@@ -16,7 +16,7 @@ from skyledger.operators.regression import fit_linear, fit_logistic
 from skyledger.operators.series import with_window
 from skyledger.operators.summary import mean
 from skyledger.reports.readings import BY_LOCATION, dated, located, location_days
-from skyledger.reports.service import forecast_temperatures
+from skyledger.reports.service import FORECAST_VERSION, forecast_temperatures
 from skyledger.session import broadcast_if_small, checkpointed
 from skyledger.weather import LOCATION_DAY
 
@@ -178,7 +178,7 @@ def correct_forecast_bias(reports: DataFrame, silver: DataFrame, cutoff: date) -
     the one before left, and is damped where it has few cases.
     """
     ahead = forecast_temperatures(reports).where(F.col("lead_days") > 0)
-    forecasts = newest_per_key(ahead, LOCATION_DAY, ["ingestion_timestamp", "forecast_temp"])
+    forecasts = newest_per_key(ahead, LOCATION_DAY, FORECAST_VERSION)
     observed = location_days(silver, observed_temp=mean("temp_celsius", rounded=True))
     cases = checkpointed(forecasts.join(observed, list(LOCATION_DAY)))
 

@@ -138,6 +138,11 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.forecast_accuracy(*read_inputs(spark, data_dir, DAY_REPORTS, SILVER))
 
 
+def hourly_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the hourly forecasts by country and hours of lead."""
+    return service.hourly_forecast_accuracy(*read_inputs(spark, data_dir, DAY_REPORTS, SILVER))
+
+
 def rain_chance_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stated chance of rain against the rain that followed."""
     return service.rain_chance_calibration(read_input(spark, data_dir, SILVER))

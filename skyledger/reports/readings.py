@@ -28,17 +28,32 @@ def location_days(silver: DataFrame, *described: Column | str, **measures: Measu
     return summarise(dated(silver), [*LOCATION_DAY, *described], measures)
 
 
+def _reports_of_places(reports: DataFrame, endpoint: str, entries: Column) -> DataFrame:
+    """The ``entries`` of one endpoint's reports on fully named places."""
+    return (
+        reports.where(F.col("endpoint") == endpoint)
+        .select("location.name", "location.region", "location.country", "ingestion_timestamp", entries)
+        .dropna(subset=["name", "region", "country"])
+        .select("*", location_key())
+    )
+
+
 def reported_days(reports: DataFrame, endpoint: str) -> DataFrame:
-    """One row per day in the forecast or history reports of fully named places.
+    """One row per day in the forecast or history reports.
 
     ``day`` holds the day's figures, and ``lead_days`` says how far ahead of its report it lay.
     """
     # Zipping two members of the entries keeps the long hourly lists from being read.
     entries = F.inline(F.arrays_zip("forecast.forecastday.date", "forecast.forecastday.day")).alias("date", "day")
     return (
-        reports.where(F.col("endpoint") == endpoint)
-        .select("location.name", "location.region", "location.country", "ingestion_timestamp", entries)
-        .select("*", location_key(), calendar_date(F.col("date")).alias("observation_date"))
-        .dropna(subset=["name", "region", "country", "observation_date", "day"])
+        _reports_of_places(reports, endpoint, entries)
+        .withColumn("observation_date", calendar_date(F.col("date")))
+        .dropna(subset=["observation_date", "day"])
         .withColumn("lead_days", F.datediff("observation_date", utc_day_of("ingestion_timestamp")).cast("bigint"))
     )
+
+
+def reported_hours(reports: DataFrame, endpoint: str) -> DataFrame:
+    """One row per hour in the forecast or history reports, with its ``time_epoch``, ``temp_c`` and ``precip_mm``."""
+    days = _reports_of_places(reports, endpoint, F.explode("forecast.forecastday.hour").alias("hours"))
+    return days.select("location_key", "country", "ingestion_timestamp", F.inline("hours"))

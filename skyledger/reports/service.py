@@ -12,10 +12,14 @@ from skyledger.operators.quantiles import percentile, ranked_histogram
 from skyledger.operators.series import with_window
 from skyledger.operators.summary import mean
 from skyledger.plans.polling import distinct_places
-from skyledger.reports.readings import BY_LOCATION, located, location_days, reported_days
+from skyledger.reports.readings import BY_LOCATION, located, location_days, reported_days, reported_hours
+from skyledger.reports.series import hourly_resample
 from skyledger.sources.service import FORECAST, HISTORY
 from skyledger.weather import LOCATION_DAY
 
+# Among forecasts for the same thing, the latest counts, and then the warmest.
+FORECAST_VERSION = ("ingestion_timestamp", "forecast_temp")
+
 # HTTP statuses.
 _OK = 200
 _THROTTLED = 429
@@ -91,22 +95,39 @@ def forecast_temperatures(reports: DataFrame) -> DataFrame:
     )
 
 
+def _errors_by(verified: DataFrame, *keys: str) -> DataFrame:
+    error = F.col("forecast_temp") - F.col("observed_temp")
+    return verified.groupBy(*keys).agg(
+        F.count("*").alias("forecasts"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+    )
+
+
 def forecast_accuracy(reports: DataFrame, silver: DataFrame) -> DataFrame:
     """The error of forecast against observed mean temperatures, by country and days of lead."""
-    forecasts = newest_per_key(
-        forecast_temperatures(reports), [*LOCATION_DAY, "lead_days"], ["ingestion_timestamp", "forecast_temp"]
-    )
-    error = F.col("forecast_temp") - F.col("observed_temp")
-    return (
-        forecasts.join(location_days(silver, observed_temp=mean("temp_celsius")), list(LOCATION_DAY))
-        .groupBy("country", "lead_days")
-        .agg(
-            F.count("*").alias("forecasts"),
-            F.avg(error).alias("bias"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
-        )
+    forecasts = newest_per_key(forecast_temperatures(reports), [*LOCATION_DAY, "lead_days"], FORECAST_VERSION)
+    observed = location_days(silver, observed_temp=mean("temp_celsius"))
+    return _errors_by(forecasts.join(observed, list(LOCATION_DAY)), "country", "lead_days")
+
+
+def hourly_forecast_accuracy(reports: DataFrame, silver: DataFrame, band_hours: int = 6) -> DataFrame:
+    """The error of hourly forecast temperatures, by country and band of hours of lead.
+
+    They are compared with the resampled readings, so only full UTC hours outside gaps are verified.
+    """
+    hour = ["location_key", "hour_epoch"]
+    lead = F.col("hour_epoch") - F.unix_seconds("ingestion_timestamp")
+    forecasts = (
+        reported_hours(reports, FORECAST)
+        .withColumnsRenamed({"time_epoch": "hour_epoch", "temp_c": "forecast_temp"})
+        .dropna(subset=["hour_epoch", "forecast_temp"])
+        .select(*hour, "country", *FORECAST_VERSION, (period(lead, band_hours * HOUR) * band_hours).alias("lead_hours"))
     )
+    observed = hourly_resample(silver).select(*hour, F.col("temp_celsius").alias("observed_temp")).dropna()
+    verified = newest_per_key(forecasts, [*hour, "lead_hours"], FORECAST_VERSION).join(observed, hour)
+    return _errors_by(verified, "country", "lead_hours")
 
 
 def _what_follows(series: WindowSpec) -> dict[str, Column]:
