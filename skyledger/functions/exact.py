@@ -1,41 +1,75 @@
-"""Decimal arithmetic on DOUBLE columns, at the speed of doubles.
+"""Decimal arithmetic on DOUBLE columns.
 
-A measurement means what its shortest written form says: 1.005 rounds to 1.01, and 0.1 + 0.2 is
-0.3. Values are therefore counted in whole billionths, which doubles add without error and in any
-order; for readings with two decimals that holds up to sums of a thousand million. Larger sums, and
-digits beyond the ninth decimal, are kept at double precision. So an absurd value cannot overflow
-and fail a job, as it would in a DECIMAL column.
+A measurement means what its shortest written form says: 1.005 rounds to 1.01, and 0.1 + 0.2 is 0.3. Casting every value
+to DECIMAL would be slow, and an absurd value would become null or fail the job. So a sum has three parts. Values of
+whole thousandths, which are nearly all, are added as integers, and only the rest as DECIMAL with 20 places. A plain
+floating-point sum stands in from 1e15, where a double has no hundredths any more.
 """
 
-import sys
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BILLION = 1e9
+from skyledger.functions.sql import quoted
 
-# ``rint`` takes halves to the even side. Growing a number by its last bit first sends them away from zero.
-_LAST_BIT_MORE = 1 + sys.float_info.epsilon
+_DECIMAL = "decimal(37, 20)"
+_EXACT_BELOW = 1e15
 
 
-def billionths(value: Column) -> Column:
-    """The value in billionths: a whole number if it has at most nine decimals."""
-    scaled = value * BILLION
-    whole = F.rint(scaled)
-    return F.when(whole / BILLION == value, whole).otherwise(scaled)
+def _as_decimal(value: Column) -> Column:
+    """A double's decimal value, or null beyond 1e17."""
+    return value.try_cast(_DECIMAL)
 
 
-def sum_billionths(column: str) -> Column:
-    """An aggregate: the sum of a column, in billionths."""
-    return F.sum(billionths(F.col(column)))
+def exceeds_by(value: Column, other: Column, margin: int) -> Column:
+    """Whether one value lies more than a margin above another in decimal. Doubles decide unless it is close."""
+    excess = value - other - margin
+    return F.when(F.abs(excess) < 1e-6, _as_decimal(value) - _as_decimal(other) > margin).otherwise(excess > 0)
 
 
-def decimal_sum(column: str) -> Column:
-    """An aggregate: the double nearest to the decimal sum of a column."""
-    return sum_billionths(column) / BILLION
+def _in_thousandths(column: str) -> str:
+    return f"abs(double({column})) < 1e9 AND rint({column} * 1e3) / 1e3 = {column}"
+
+
+def sum_thousandths(column: str) -> Column:
+    """An aggregate: the sum of the values that are whole thousandths, in thousandths. Null only if it overflows."""
+    value = quoted(column)
+    return F.expr(f"try_sum(if({_in_thousandths(value)}, bigint(rint({value} * 1e3)), 0))")
+
+
+def sum_rest(column: str) -> Column:
+    """An aggregate: the decimal sum of the other values, or null without any."""
+    value = quoted(column)
+    return F.expr(f"try_sum(if({_in_thousandths(value)}, NULL, try_cast({value} AS {_DECIMAL})))")
+
+
+class Sum(NamedTuple):
+    """The three parts of a sum. Each can be added up further by itself."""
 
+    thousandths: Column
+    rest: Column
+    rough: Column
 
-def two_places(amount: Column, count: Column | int = 1) -> Column:
-    """An amount in billionths divided by a count, to two places, halves away from zero; never -0."""
-    hundredths = amount / (count * (BILLION / 100))
-    return F.rint(hundredths * _LAST_BIT_MORE) / 100 + 0.0
+    def nearest(self) -> Column:
+        """The double nearest to the decimal sum; null without values."""
+        return self._exactly(lambda exact: exact.cast("double"), self.rough)
+
+    def two_places(self, count: Column | int = 1) -> Column:
+        """The sum divided by a count, to two places, halves away from zero; never -0."""
+
+        def rounded(exact: Column) -> Column:
+            halves = F.call_function("div", exact, F.expr("0.005"))
+            return F.call_function("div", halves + F.signum(halves).cast("bigint") * count, F.lit(2 * count)) / 100
+
+        return self._exactly(rounded, F.round(self.rough / count, 2))
+
+    def _exactly(self, result: Callable[[Column], Column], otherwise: Column) -> Column:
+        exact = _as_decimal(self.thousandths * F.expr("0.001")) + _as_decimal(F.coalesce(self.rest, F.lit(0)))
+        return F.coalesce(F.when(F.abs(self.rough) < _EXACT_BELOW, result(exact)), otherwise)
+
+
+def decimal_sum(column: str) -> Column:
+    """An aggregate: the double nearest to the decimal sum of a column."""
+    return Sum(sum_thousandths(column), sum_rest(column), F.sum(column)).nearest()

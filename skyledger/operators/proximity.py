@@ -151,38 +151,40 @@ def linked_cubes(placed: DataFrame, few: int = FEW_PAIRS) -> DataFrame:
 
 
 class Neighbourhoods(NamedTuple):
-    """A site's neighbourhood, itself included, is the members of the groups that its zone covers.
+    """A site's neighbours, itself included, lie in the ``other`` cubes that the cubes around its zone cover.
 
-    Those groups do not overlap. Sites that share a zone have the same neighbourhood.
+    Those do not overlap. All members of a ``whole`` one are near, and those of the rest have to be measured.
+    Sites that share a ``spot`` have the same neighbours: a zone with nothing to measure is one spot.
     """
 
-    zones: DataFrame  # site, zone
-    covers: DataFrame  # zone, group
-    members: DataFrame  # site, group
-    crowded: bool  # whether any cubes held too many sites to compare one by one
+    spots: DataFrame  # site, zone, spot, point
+    nesting: DataFrame  # zone, cube
+    covers: DataFrame  # cube, other, whole
+    members: DataFrame  # site, other, point
 
 
-def neighbourhoods(placed: DataFrame, few: int = FEW_PAIRS) -> Neighbourhoods:
-    """Describe every site's neighbourhood by groups, so that sums over it can be made from sums over groups.
-
-    A group is a cube of any depth or a single site.
-    """
+def neighbourhoods(placed: DataFrame, few: int) -> Neighbourhoods:
+    """Describe every site's neighbourhood by cubes, so that sums over it can mostly be made from sums over cubes."""
     levels = list(_descend(placed, few, any_link_will_do=False))
-    near, groups = [], [levels[0].sites.select("site", F.col("site").alias("group"), F.lit(len(levels)).alias("depth"))]
-    for depth, level in enumerate(levels):
-        near += [level.cube_pairs(_ALL_NEAR).select("cube_a", "cube_b"), level.site_pairs().select("a.site", "b.site")]
-        groups.append(level.sites.select("site", "cube", F.lit(depth)))
-    pairs = checkpointed(reduce(DataFrame.union, near).toDF("group", "other"))
-    # Groups nest, so the smallest group of a site settles all its others.
+    verdict, point = F.col("verdict"), F.struct(*_AXES).alias("point")
+    covers = (
+        reduce(DataFrame.union, (level.verdicts for level in levels))
+        .where(verdict != _HALVE)
+        .select("cube_a", "cube_b", verdict == _ALL_NEAR)
+        .toDF("cube", "other", "whole")
+    )
+    in_cubes = (level.sites.select("site", "cube", point, F.lit(n).alias("depth")) for n, level in enumerate(levels))
+    of_site = Window.partitionBy("site")
+    # Cubes nest, so the smallest cube of a site settles all its others.
     members = checkpointed(
-        reduce(DataFrame.union, groups)
-        .join(pairs.select("group").distinct(), "group", "left_semi")
-        .select("site", "group", F.max_by("group", "depth").over(Window.partitionBy("site")).alias("zone"))
+        reduce(DataFrame.union, in_cubes)
+        .join(covers.groupBy("cube").agg(F.every("whole").alias("whole")), "cube")
+        .withColumn("zone", F.max_by("cube", "depth").over(of_site))
+        .withColumn("spot", F.when(F.every("whole").over(of_site), F.col("zone")).otherwise(F.col("site")))
     )
-    covers = members.select("zone", "group").distinct().join(pairs, "group")
     return Neighbourhoods(
-        zones=members.where(F.col("group") == F.col("zone")).select("site", "zone"),
-        covers=covers.select("zone", F.col("other").alias("group")),
-        members=members.select("site", "group"),
-        crowded=len(levels) > 1,
+        spots=members.where(F.col("cube") == F.col("zone")).select("site", "zone", "spot", "point"),
+        nesting=members.select("zone", "cube").distinct(),
+        covers=covers,
+        members=members.select("site", F.col("cube").alias("other"), "point"),
     )

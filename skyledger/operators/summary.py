@@ -10,19 +10,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.exact import BILLION, sum_billionths, two_places
+from skyledger.functions.exact import Sum, sum_rest, sum_thousandths
 
 # For each kind of total, the aggregate over rows and the aggregate that merges such totals.
 _AGGREGATES = {
     "count": (F.count, F.sum),
-    "sum": (sum_billionths, F.sum),
+    "thousandths": (sum_thousandths, F.try_sum),
+    "rest": (sum_rest, F.try_sum),
+    "rough": (lambda column: F.sum(F.col(column).cast("double")), F.sum),
     "max": (F.max, F.max),
     "min": (F.min, F.min),
 }
 
 
 class Total(NamedTuple):
-    """The count, sum, maximum or minimum of a column."""
+    """The count, maximum or minimum of a column, or one part of its ``Sum``."""
 
     kind: str
     column: str
@@ -54,15 +56,22 @@ def row_count() -> Measure:
     return Measure((Total("count", "*"),))
 
 
+def _sum_of(column: str) -> tuple[Total, ...]:
+    return tuple(Total(part, column) for part in Sum._fields)
+
+
 def total(column: str, *, rounded: bool = False) -> Measure:
     """The decimal sum, optionally to two places."""
-    return Measure((Total("sum", column),), two_places if rounded else lambda amount: amount / BILLION)
+    return Measure(_sum_of(column), lambda *parts: Sum(*parts).two_places() if rounded else Sum(*parts).nearest())
 
 
 def mean(column: str, *, rounded: bool = False) -> Measure:
     """The decimal mean of the non-null values, optionally to two places."""
-    totals = (Total("sum", column), Total("count", column))
-    return Measure(totals, two_places if rounded else lambda amount, count: amount / count / BILLION)
+
+    def formula(count: Column, *parts: Column) -> Column:
+        return Sum(*parts).two_places(count) if rounded else Sum(*parts).nearest() / count
+
+    return Measure((Total("count", column), *_sum_of(column)), formula)
 
 
 def highest(column: str, *, rounded: bool = False) -> Measure:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, in_calendar, period, wall_clock
-from skyledger.functions.exact import BILLION, billionths
+from skyledger.functions.exact import exceeds_by
 from skyledger.functions.keys import cleaned
 from skyledger.operators.series import equal_runs, with_window
 from skyledger.plans.polling import distinct_places
@@ -12,6 +12,7 @@ from skyledger.reports.readings import BY_LOCATION, located
 
 # IANA names that Java does not list. Spark understands them all but ROC, an old name of Taipei's zone.
 _ZONES_JAVA_OMITS = ("EST", "GMT+0", "GMT-0", "HST", "MST", "ROC")
+_COORDINATES = r"\A([-+]?\d+(?:\.\d+)?) *, *([-+]?\d+(?:\.\d+)?)\z"
 
 
 def _newest_epoch(silver: DataFrame) -> Column:
@@ -35,10 +36,25 @@ def observation_gaps(silver: DataFrame, longer_than: int = DAY) -> DataFrame:
     )
 
 
+def _place_named(text: Column) -> Column:
+    """What a watch list entry asks for: coordinates if it is "lat,lon" text, and otherwise a name."""
+    latitude, longitude = (F.regexp_extract(text, _COORDINATES, part).try_cast("double") for part in (1, 2))
+    return _place(F.when(latitude.isNull(), text), latitude, longitude)
+
+
+def _place(name: Column | None = None, latitude: Column | None = None, longitude: Column | None = None) -> Column:
+    return F.struct(F.lit(name), F.lit(latitude), F.lit(longitude)).cast("struct<name string, lat double, lon double>")
+
+
 def watch_list_coverage(watch_list: DataFrame, silver: DataFrame, silent_after: int = DAY) -> DataFrame:
-    """For each watched place, whether readings under its name still come, have stopped or never came."""
-    seen = silver.groupBy(cleaned("name").alias("q")).agg(
-        F.count("*").alias("readings"), F.max("last_updated_epoch").alias("last_epoch")
+    """For each watched place, whether readings under its name or coordinates still come, stopped or never came."""
+    places = F.array(_place(name=cleaned("name")), _place(latitude=F.col("latitude"), longitude=F.col("longitude")))
+    seen = (
+        silver.groupBy("name", "latitude", "longitude")
+        .agg(F.count("*").alias("readings"), F.max("last_updated_epoch").alias("last_epoch"))
+        .withColumn("place", F.explode(places))
+        .groupBy("place")
+        .agg(F.sum("readings").alias("readings"), F.max("last_epoch").alias("last_epoch"))
     )
     status = (
         F.when(F.isnull("last_epoch"), "never_seen")
@@ -47,7 +63,8 @@ def watch_list_coverage(watch_list: DataFrame, silver: DataFrame, silent_after:
     )
     return (
         distinct_places(watch_list)
-        .join(seen, "q", "left")
+        .withColumn("place", _place_named(F.col("q")))
+        .join(seen, "place", "left")
         .fillna(0, "readings")
         .select("location_id", "q", "readings", "last_epoch", status.alias("status"))
     )
@@ -116,11 +133,10 @@ def _adjacent_readings(in_order: WindowSpec) -> dict[str, Column]:
 def temperature_spikes(silver: DataFrame, jump_celsius: int = 15, within: int = DAY) -> DataFrame:
     """The readings that lie far above, or far below, both the reading before and the one after."""
     readings = located(silver, "temp_celsius")
-    here, before, after = (billionths(F.col(name)) for name in ("temp_celsius", "previous_temp", "next_temp"))
-    epoch, jump = F.col("epoch"), jump_celsius * BILLION
+    epoch, here, sides = F.col("epoch"), F.col("temp_celsius"), ("previous_temp", "next_temp")
     return (
         with_window(readings, BY_LOCATION, "epoch", _adjacent_readings, behind=within, ahead=within)
         .where((epoch - F.col("previous_epoch") <= within) & (F.col("next_epoch") - epoch <= within))
-        .where((here - F.greatest(before, after) > jump) | (F.least(before, after) - here > jump))
+        .where(exceeds_by(here, F.greatest(*sides), jump_celsius) | exceeds_by(F.least(*sides), here, jump_celsius))
         .select("location_key", epoch.alias("last_updated_epoch"), "temp_celsius", "previous_temp", "next_temp")
     )

@@ -1,24 +1,20 @@
 """Locations over time and space: their history, aliases and neighbours, and the rain they share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.exact import BILLION, sum_billionths
+from skyledger.functions.exact import decimal_sum
 from skyledger.functions.keys import cleaned
 from skyledger.operators.components import with_component
-from skyledger.operators.proximity import Neighbourhoods, linked_cubes, neighbourhoods, place
-from skyledger.operators.quantiles import value_at_rank
+from skyledger.operators.nearby import with_middle_values
+from skyledger.operators.proximity import linked_cubes, place
 from skyledger.operators.series import equal_runs, with_next, with_running_total
 from skyledger.operators.summary import mean, total
 from skyledger.plans.gold import location_dimension
 from skyledger.reports.readings import location_days
-from skyledger.session import checkpointed, spread
+from skyledger.session import checkpointed
 from skyledger.weather import LOCATION_DAY
 
-_ZONE_DAY = ["zone", "observation_date"]
-_GROUP_DAY = ["group", "observation_date"]
-_HUNDREDTHS_PER_BAND = 100
-
 
 def location_history(silver: DataFrame) -> DataFrame:
     """Each period in which a city's region, coordinates and zone stayed the same, numbered from 1."""
@@ -69,7 +65,7 @@ def rain_systems(silver: DataFrame, wet_mm: float = 5, radius_km: float = 30) ->
             F.min("observation_date").alias("first"),
             F.max("observation_date").alias("last"),
             F.count("*").alias("days"),
-            sum_billionths("rain").alias("rain"),
+            decimal_sum("rain").alias("rain"),
         )
         .groupBy("component")
         .agg(
@@ -78,57 +74,12 @@ def rain_systems(silver: DataFrame, wet_mm: float = 5, radius_km: float = 30) ->
             F.max("last").alias("end_date"),
             F.sum("days").alias("wet_days"),
             F.count("*").alias("locations"),
-            (F.sum("rain") / BILLION).alias("total_rain_mm"),
+            decimal_sum("rain").alias("total_rain_mm"),
         )
         .drop("component")
     )
 
 
-def _places_by_value(counts: DataFrame, keys: list[str]) -> DataFrame:
-    return counts.groupBy(*keys, "value").agg(F.sum("places").alias("places"))
-
-
-def _ranked(zone_counts: DataFrame) -> DataFrame:
-    """Rank each zone's values of a day. A window holds one row per distinct value, however many places share it."""
-    zone_day = Window.partitionBy(*_ZONE_DAY)
-    return (
-        _places_by_value(zone_counts, _ZONE_DAY)
-        .withColumn("running_total", F.sum("places").over(zone_day.orderBy("value")))
-        .withColumn("everyone", F.sum("places").over(zone_day))
-    )
-
-
-def _middle_ranks() -> dict[str, Column]:
-    return {name: F.floor(F.col("everyone") / 2) + step for step, name in enumerate(("low", "middle", "high"))}
-
-
-def _exact_in_the_middle(counts: DataFrame, covers: DataFrame) -> DataFrame:
-    """Each zone's counts by band of values, and by single value only in the bands that hold its middle ranks."""
-    band = F.col("value") - F.pmod("value", _HUNDREDTHS_PER_BAND)
-    by_band = _places_by_value(counts.withColumn("value", band), _GROUP_DAY)
-    bands = checkpointed(_ranked(by_band.join(covers, "group")))
-    ranks, last_rank = _middle_ranks(), F.col("running_total")
-    in_middle = (last_rank >= ranks["low"]) & (last_rank - F.col("places") < ranks["high"])
-    wanted = spread(bands.where(in_middle)).select(*_ZONE_DAY, band.alias("band")).join(covers, "zone")
-    exact = counts.withColumn("band", band).join(wanted, [*_GROUP_DAY, "band"])
-    return exact.unionByName(bands.where(~in_middle), allowMissingColumns=True)
-
-
-def _middle_values(days: DataFrame, around: Neighbourhoods) -> DataFrame:
-    """Per zone and day with at least three values: the three in the middle, and how many ``neighbours`` each has.
-
-    Values are counted per group of sites, and a zone adds up its groups' counts.
-    """
-    counts = _places_by_value(days.join(around.members, "site").withColumn("places", F.lit(1)), _GROUP_DAY)
-    zone_counts = _exact_in_the_middle(counts, around.covers) if around.crowded else counts.join(around.covers, "group")
-    return (
-        _ranked(zone_counts)
-        .where(F.col("everyone") > 2)
-        .groupBy(*_ZONE_DAY, (F.col("everyone") - 1).alias("neighbours"))
-        .agg(*(value_at_rank("value", rank).alias(name) for name, rank in _middle_ranks().items()))
-    )
-
-
 def neighbour_check(silver: DataFrame, radius_km: float = 30, suspect_celsius: float = 5) -> DataFrame:
     """Each location's daily mean temperature beside the median of its neighbours' means.
 
@@ -136,11 +87,10 @@ def neighbour_check(silver: DataFrame, radius_km: float = 30, suspect_celsius: f
     locations the median of all the others.
     """
     locations = checkpointed(place(_coordinates(silver), radius_km))
-    around = neighbourhoods(locations)
     days = checkpointed(
         location_days(silver, avg_temp_celsius=mean("temp_celsius", rounded=True))
         .join(locations.select("location_key", "site"), "location_key")
-        .withColumn("value", F.rint(F.col("avg_temp_celsius") * 100))
+        .withColumns({"day": F.unix_date("observation_date"), "value": F.rint(F.col("avg_temp_celsius") * 100)})
     )
     # Taking a location's own value out moves every value above it down by one rank.
     value, low, middle, high = map(F.col, ("value", "low", "middle", "high"))
@@ -148,8 +98,9 @@ def neighbour_check(silver: DataFrame, radius_km: float = 30, suspect_celsius: f
     upper = F.when(F.col("neighbours") % 2 == 1, lower).when(value > middle, middle).otherwise(high)
     median = (lower + upper) / 2
     return (
-        days.join(around.zones, "site")
-        .join(checkpointed(_middle_values(days, around)), _ZONE_DAY)
+        with_middle_values(days, locations)
+        .withColumn("neighbours", F.col("everyone") - 1)
+        .where(F.col("neighbours") >= 2)
         .select(
             *LOCATION_DAY,
             "avg_temp_celsius",

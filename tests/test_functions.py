@@ -1,10 +1,13 @@
 """Scalar functions: decimal arithmetic, time text, keys and JSON checks."""
 
+import math
 import random
 from collections import defaultdict
 from datetime import date, datetime
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,17 +30,31 @@ def _cents(amount: Decimal) -> float:
     return float(amount.quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
+def _assert_decimal_results(spark, groups: list[list[float]]) -> None:
+    rows = table_of(spark, "g int, x double", *((g, x) for g, group in enumerate(groups) for x in group))
+    expected = []
+    with localcontext(prec=60):
+        for g, group in enumerate(groups):
+            exact = [Decimal(repr(x)) for x in group]
+            expected.append((g, _cents(sum(exact) / len(exact)), _cents(sum(exact)), _cents(max(exact))))
+    assert values(summarise(rows.repartition(5), ["g"], MEASURES), "*") == expected
+
+
 def test_sums_and_means_equal_decimal_arithmetic(spark):
     draw = random.Random(1)
     groups = [[1.005], [-1.005], [2.675], [0.1, 0.2], [1.0049999999], [1.0025001, 1.0024999], [-0.001], [0.01, 0.02]]
+    groups += [[20.174999999999997], [999_999_999.99] * 999 + [0.005], [4e12, 0.005, -1e-9]]
     for places in (1, 2, 3, 9):
         groups += [[round(draw.uniform(-1100, 1100), places) for _ in range(draw.randint(1, 8))] for _ in range(500)]
-    rows = table_of(spark, "g int, x double", *((g, x) for g, group in enumerate(groups) for x in group))
-    expected = []
-    for g, group in enumerate(groups):
-        exact = [Decimal(repr(x)) for x in group]
-        expected.append((g, _cents(sum(exact) / len(exact)), _cents(sum(exact)), _cents(max(exact))))
-    assert values(summarise(rows.repartition(5), ["g"], MEASURES), "*") == expected
+    _assert_decimal_results(spark, groups)
+
+
+@settings(max_examples=6, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(-5000, 5000) | st.integers(-(10**13), 10**13), min_size=40))
+def test_doubles_next_to_a_half_and_large_sums_round_as_their_decimals_do(spark, hundredths):
+    halves = [float(Decimal(10 * number + 5) / 1000) for number in hundredths]
+    near = [x for half in halves for x in (math.nextafter(half, -math.inf), half, math.nextafter(half, math.inf))]
+    _assert_decimal_results(spark, [near[start : start + size] for size in (1, 2, 7) for start in range(len(near))])
 
 
 def test_means_skip_nulls_and_survive_absurd_values(spark):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.components import connected_components, with_component
+from skyledger.operators.nearby import with_middle_values
 from skyledger.operators.proximity import linked_cubes, neighbourhoods, place
 from skyledger.reports.places import location_alias_groups, neighbour_check, rain_systems
 from tests.builders import key_of, reading, silver_of, table_of
@@ -61,10 +62,12 @@ def points(spark):
 @pytest.mark.parametrize("few", [12, 10**6])
 def test_neighbourhoods_hold_each_near_point_exactly_once(points, few):
     placed = place(points, 30)
-    zones, covers, members, crowded = neighbourhoods(placed, few)
-    assert crowded == (few == 12)
-    others = placed.selectExpr("id AS other", "site").join(members, "site")
-    assert values(placed.join(zones, "site").join(covers, "zone").join(others, "group"), "id", "other") == NEAR
+    spots, nesting, covers, members = neighbourhoods(placed, few)
+    assert nesting.where("zone <> cube").isEmpty() == (few > 12)
+    others = placed.join(members, "site").selectExpr("id AS other_id", "other", "point AS there")
+    offered = placed.drop("cube").join(spots, "site").join(nesting, "zone").join(covers, "cube").join(others, "other")
+    near = offered.where("whole OR pow(x - there.x, 2) + pow(y - there.y, 2) + pow(z - there.z, 2) <= 1")
+    assert values(near, "id", "other_id") == NEAR
 
 
 @pytest.mark.parametrize("few", [2, 10**6])
@@ -86,7 +89,7 @@ def test_components_of_a_long_chain_a_hub_and_scraps(spark, at_a_time):
 
 @pytest.mark.parametrize("few", [12, 10**6])
 def test_neighbour_median_leaves_out_only_the_location_itself(spark, few, monkeypatch):
-    monkeypatch.setattr("skyledger.reports.places.neighbourhoods", partial(neighbourhoods, few=few))
+    monkeypatch.setattr("skyledger.reports.places.with_middle_values", partial(with_middle_values, few=few))
     draw = random.Random(7)
     temps = [draw.randrange(-20, 120) / 10 for _ in POINTS]
     rows = [reading(f"P{i}", latitude=p[0], longitude=p[1], temp_celsius=temps[i]) for i, p in enumerate(POINTS)]
