@@ -30,7 +30,7 @@ REQUESTS_FAILED = 3
 logger = logging.getLogger(__name__)
 
 _DASHBOARDS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "temperature": lambda tables: dashboards.temperature_trends(tables.silver.read()),
+    "temperature": gold.temperature_dashboard,
     "rain": lambda tables: dashboards.rain_and_wind_summary(tables.silver.read()),
     "health": lambda tables: operations.batch_health(
         tables.run_log.read(), tables.quality_log.read(), tables.bronze.read()
@@ -131,7 +131,8 @@ class Commands:
     def silver(self) -> None:
         """Validate bronze, quarantine the bad rows and upsert the rest."""
         if self.options.batches:
-            silver.load_batches(self._warehouse, self.options.batches, self._settings.rules)
+            batches = self._spark.createDataFrame(zip(self.options.batches), "batch_id string")
+            silver.load_batches(self._warehouse, batches, self._settings.rules)
         else:
             workflow.update_silver(self._warehouse, self._settings.rules, self.options.incremental)
 
@@ -144,7 +145,7 @@ class Commands:
         self._output(audit.audit_batch(self._warehouse, self.options.batch_id))
 
     def maintain(self) -> None:
-        """Compact small files, and print the unused folders that are past retention."""
+        """Compact small files, and print the unused paths that are past retention."""
         for expiry in maintenance.maintain(self._warehouse, self._settings.retention_hours).values():
             for path in expiry.safe_to_delete:
                 print(path)

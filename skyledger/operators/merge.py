@@ -11,9 +11,10 @@ COPIES_PER_LOT = 100_000
 
 # The kinds of row in a change feed.
 INSERT = "insert"
-DELETE = "delete"
 PREIMAGE = "update_preimage"
 POSTIMAGE = "update_postimage"
+# Says that the table was replaced as a whole, so a consumer must read it anew.
+RESET = "reset"
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -47,16 +48,17 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     stored three times still has three rows. Such keys are counted first: while they are few, only
     the keys of the incoming rows are shuffled.
     """
-    untouched = stored.join(incoming.select(*keys), list(keys), "left_anti")
-    repeated = incoming.join(broadcast_if_small(repeated_keys(stored, keys)), list(keys))
-    surplus = _copies(repeated, F.col("row_count") - 1).drop("row_count")
-    return incoming.unionByName(untouched).unionByName(surplus)
+    merged = incoming.unionByName(stored.join(incoming.select(*keys), list(keys), "left_anti"))
+    repeated = broadcast_if_small(repeated_keys(stored, keys))
+    if repeated.isEmpty():
+        return merged
+    return merged.unionByName(_copies(incoming.join(repeated, list(keys)), F.col("row_count") - 1).drop("row_count"))
 
 
 def upsert_unique(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str], *, keep_newer: bool = False
 ) -> DataFrame:
-    """Deduplicate and upsert in one shuffle, for a table that has one row per key.
+    """Deduplicate and upsert in one shuffle, for a table with one row per key of which most change.
 
     The newest incoming row of a key replaces the stored one. With ``keep_newer`` the stored row
     competes on equal terms, so the result does not depend on the order of loads.
@@ -93,24 +95,38 @@ def is_new_image() -> Column:
     return F.col("change_type").isin(INSERT, POSTIMAGE)
 
 
-def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What turns one state of a table with unique keys into another, as rows with a ``change_type``.
+def matching_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key also comes in. Keys are compared alone, so a few matches move no other row."""
+    shared = stored.select(*keys).join(incoming.select(*keys), list(keys), "left_semi")
+    return stored.join(broadcast_if_small(shared), list(keys), "left_semi")
 
-    A key gives an insert, a delete, or the images before and after an update. Unchanged keys give
-    nothing; null equals null.
+
+def upsert_changes(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str], *, keep_newer: bool = False
+) -> DataFrame:
+    """What ``upsert_unique`` would change, as rows with a ``change_type``. Keys must not be null.
+
+    A key gives an insert, or the images before and after an update. Unchanged keys give nothing;
+    null equals null.
     """
-    values = F.struct(*(column for column in after.columns if column not in keys))
+    values = F.struct(*version, *(column for column in incoming.columns if column not in (*keys, *version)))
     old, new = F.col("_old"), F.col("_new")
-    change_types = (
-        F.when(old.isNull(), F.lit([INSERT]))
-        .when(new.isNull(), F.lit([DELETE]))
-        .when(old != new, F.lit([PREIMAGE, POSTIMAGE]))
+    change_types = F.when(old.isNull(), F.lit([INSERT])).when(
+        new > old if keep_newer else new != old, F.lit([PREIMAGE, POSTIMAGE])
     )
     return (
-        before.select(*keys, values.alias("_old"))
-        .join(after.select(*keys, values.alias("_new")), list(keys), "full")
+        newest_per_key(incoming, keys, version)
+        .select(*keys, values.alias("_new"))
+        .join(matching_rows(stored, incoming, keys).select(*keys, values.alias("_old")), list(keys), "left")
         .withColumn("change_type", F.explode(change_types))
         .withColumn("_image", F.when(is_new_image(), new).otherwise(old))
         .select("change_type", *keys, "_image.*")
-        .select("change_type", *after.columns)
+        .select("change_type", *incoming.columns)
     )
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table after the ``upsert_changes`` of one load. While few keys are updated, no row is shuffled."""
+    updated = broadcast_if_small(changes.where(F.col("change_type") == PREIMAGE).select(*keys))
+    untouched = stored.join(updated, list(keys), "left_anti")
+    return changes.where(is_new_image()).select(*stored.columns).unionByName(untouched)

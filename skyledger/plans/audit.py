@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.merge import repeated_keys
 from skyledger.plans.warehouse import Warehouse
-from skyledger.session import run_together
 from skyledger.sources.table import Table
 from skyledger.weather import DELIVERY, FACT_KEY
 
@@ -103,11 +102,9 @@ def log_run(warehouse: Warehouse, batches: Batches, status: str, at: datetime |
 
 
 def audit_batch(warehouse: Warehouse, batch_id: str | None = None) -> DataFrame:
-    """Check and count one batch, by default the newest. Returns each logged check beside the run."""
+    """Check one batch, by default the newest, and only then log its run. Returns each logged check beside the run."""
     batch = one_batch(warehouse, batch_id)
     now = datetime.now(UTC)
-    checks, run = run_together(
-        warehouse.spark, lambda: log_checks(warehouse, batch, now), lambda: log_run(warehouse, batch, SUCCESS, now)
-    )
-    run = run.drop("execution_timestamp").withColumnRenamed("status", "run_status")
+    checks = log_checks(warehouse, batch, now)
+    run = log_run(warehouse, batch, SUCCESS, now).drop("execution_timestamp").withColumnRenamed("status", "run_status")
     return checks.join(run, "batch_id").select(*checks.columns, *run.drop("batch_id").columns)

@@ -38,10 +38,10 @@ def append_texts(bronze: Table, texts: DataFrame, progress: Progress = None) ->
 def ingest_payloads(bronze: Table, payloads: DataFrame) -> None:
     """Append the landed payloads that bronze does not hold yet, so that a rerun adds nothing.
 
-    Ids alone show whether any are held already. Only then do the texts go through a join.
+    Ids alone show whether any are held already, on whatever day. Only then do the texts go through a join.
     """
     texts = landed_texts(payloads)
-    held = bronze.read(bronze.partitions_of(texts)).select(*_PAYLOAD_KEY)
+    held = bronze.read().select(*_PAYLOAD_KEY)
     if not held.join(texts, _PAYLOAD_KEY, "left_semi").isEmpty():
         texts = checkpointed(texts.join(held.dropna(), _PAYLOAD_KEY, "left_anti"))
     append_texts(bronze, texts)

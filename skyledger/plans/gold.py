@@ -1,46 +1,56 @@
 """Gold: a star of two dimensions and a fact table, and a daily summary of the facts."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import local_day, wall_clock
-from skyledger.operators.merge import in_groups, is_new_image, newest_per_key, repeated_keys, replace_groups, upsert
+from skyledger.functions.clock import local_day, utc_day, wall_clock
+from skyledger.operators.merge import newest_per_key, repeated_keys, upsert
 from skyledger.operators.summary import summarise
 from skyledger.plans.silver import SILVER_FEED, caught_up_with
 from skyledger.plans.warehouse import Warehouse
-from skyledger.session import checkpointed, run_together
-from skyledger.sources.table import NULL_PARTITION, Partitions, Table
+from skyledger.session import run_together
+from skyledger.sources.table import Progress, Table
 from skyledger.weather import DAILY_MEASURES, FACT_COLUMNS, FACT_KEY, FACT_VERSION, LOCATION_DAY, location_key
 
-# The name under which the daily table records the version of the facts that it summarises.
-_FACTS_FEED = "facts"
-
+# In a dimension, the epoch of the reading that a row is taken from.
+DESCRIBED_AT = "described_at_epoch"
 
-def location_dimension(silver: DataFrame) -> DataFrame:
-    """One row per location, described by its latest reading.
 
-    A location's readings nearly all describe it alike, so they collapse before the first shuffle.
-    """
+def location_descriptions(silver: DataFrame) -> DataFrame:
+    """Each way in which readings describe a location. Nearly all agree, so they collapse before the first shuffle."""
     described = ("region", "country", "latitude", "longitude", "timezone_id")
-    descriptions = (
+    return (
         silver.groupBy("name", *described)
-        .agg(F.max("last_updated_epoch").alias("epoch"))
-        .select(location_key(), F.col("name").alias("city"), *described, "epoch")
+        .agg(F.max("last_updated_epoch").alias(DESCRIBED_AT))
+        .select(location_key(), F.col("name").alias("city"), *described, DESCRIBED_AT)
+    )
+
+
+def latest_locations(descriptions: DataFrame) -> DataFrame:
+    return newest_per_key(descriptions, ["location_key"], [DESCRIBED_AT])
+
+
+def location_dimension(silver: DataFrame) -> DataFrame:
+    """One row per location, described by its latest reading."""
+    return latest_locations(location_descriptions(silver))
+
+
+def condition_descriptions(silver: DataFrame) -> DataFrame:
+    """Each text that readings give for a weather code."""
+    text = F.col("condition").alias("condition_text")
+    return silver.groupBy("condition_code", text).agg(F.max("last_updated_epoch").alias(DESCRIBED_AT))
+
+
+def latest_conditions(descriptions: DataFrame) -> DataFrame:
+    latest_first = F.struct(F.bitwise_not(DESCRIBED_AT), "condition_text")
+    return descriptions.groupBy("condition_code").agg(
+        F.min_by("condition_text", latest_first).alias("condition_text"), F.max(DESCRIBED_AT).alias(DESCRIBED_AT)
     )
-    return newest_per_key(descriptions, ["location_key"], ["epoch"]).drop("epoch")
 
 
 def condition_dimension(silver: DataFrame) -> DataFrame:
     """One row per weather code, with the text of its latest reading; ties go to the first text."""
-    latest_first = F.struct(F.bitwise_not("epoch"), "condition")
-    return (
-        silver.groupBy("condition_code", "condition")
-        .agg(F.max("last_updated_epoch").alias("epoch"))
-        .groupBy("condition_code")
-        .agg(F.min_by("condition", latest_first).alias("condition_text"))
-    )
+    return latest_conditions(condition_descriptions(silver))
 
 
 def to_facts(silver: DataFrame, *keep: str) -> DataFrame:
@@ -60,9 +70,9 @@ def daily_metrics(facts: DataFrame) -> DataFrame:
     return summarise(facts, LOCATION_DAY, DAILY_MEASURES)
 
 
-def merge_facts(facts: Table, incoming: DataFrame) -> None:
+def merge_facts(facts: Table, incoming: DataFrame, progress: Progress = None) -> None:
     """Upsert facts. None is ever deleted, even when its reading moves to another location."""
-    facts.rewrite(lambda stored: upsert(stored, incoming, FACT_KEY), facts.partitions_of(incoming))
+    facts.rewrite(lambda stored: upsert(stored, incoming, FACT_KEY), facts.partitions_of(incoming), progress)
 
 
 def deduplicate_facts(facts: Table) -> None:
@@ -73,77 +83,57 @@ def deduplicate_facts(facts: Table) -> None:
     )
 
 
-def replace_dimensions(warehouse: Warehouse, silver: DataFrame) -> None:
-    """Rebuild both dimensions. They keep no history."""
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.locations.replace(location_dimension(silver)),
-        lambda: warehouse.conditions.replace(condition_dimension(silver)),
-    )
+def stray_facts(facts: DataFrame) -> DataFrame:
+    """Where to find the facts whose local day is unreadable or over a day off their folder: an epoch per folder."""
+    folder = utc_day(F.col("observation_epoch"))
+    near = F.coalesce(F.abs(F.datediff("observation_date", folder)) <= 1, F.lit(False))
+    strays = facts.where(~near).groupBy(*LOCATION_DAY, folder.alias("folder"))
+    return strays.agg(F.min("observation_epoch").alias("observation_epoch")).drop("folder")
 
 
 def build_gold(warehouse: Warehouse, keep_stored_facts: bool = True) -> None:
-    """Build gold from all of silver. The facts are upserted, or else replaced like the rest."""
-    manifest = warehouse.silver.manifest()
-    silver = warehouse.silver.read_folders(manifest, manifest.folders)
+    """Build gold from all of silver. The facts are upserted, or else replaced like the rest.
+
+    The facts get silver's version before anything changes and the daily table after everything has. A build that
+    stops halfway is thus told from one that can be refreshed.
+    """
+    spark, facts = warehouse.spark, warehouse.facts
+    progress, silver = {SILVER_FEED: caught_up_with(warehouse.silver)}, warehouse.silver.read()
 
     def facts_and_summary() -> None:
         if keep_stored_facts:
-            merge_facts(warehouse.facts, to_facts(silver))
+            merge_facts(facts, to_facts(silver))
         else:
-            warehouse.facts.replace(to_facts(silver))
-        progress = {SILVER_FEED: manifest.version, _FACTS_FEED: warehouse.facts.manifest().version}
-        warehouse.daily.replace(daily_metrics(warehouse.facts.read()), progress)
-
-    run_together(warehouse.spark, lambda: replace_dimensions(warehouse, silver), facts_and_summary)
-
-
-def _dated(facts: DataFrame, days: Partitions) -> DataFrame:
-    """Only the facts of some local days, by a filter that lets Parquet skip the other files."""
-    if days is None:
-        return facts
-    day = F.col("observation_date")
-    wanted = day.isin([date.fromisoformat(text) for text in days if text != NULL_PARTITION])
-    return facts.where(wanted | day.isNull() if NULL_PARTITION in days else wanted)
-
-
-def refresh_gold(warehouse: Warehouse) -> DataFrame:
-    """Apply the published silver changes that gold has not seen, and return the days they touch.
-
-    Only changed readings are upserted. Only the location-days that a change leaves or enters are
-    recomputed, from their facts, as rounded means cannot be patched. Gold must exist already.
-    """
-    facts, daily = warehouse.facts, warehouse.daily
-    if not daily.exists():
-        raise RuntimeError("there is no gold to refresh: build it first")
-    applied, published = caught_up_with(daily), caught_up_with(warehouse.changes)
-    versions = {str(version) for version in range(applied + 1, published + 1)}
-    changes = warehouse.changes.read(versions).where(F.col("silver_version") > applied)
-
-    images = to_facts(changes, "change_type", "silver_version")
-    new_images = images.where(is_new_image())
-    # One publication has one new image per key. Only a backlog of several needs sorting out.
-    latest = new_images if len(versions) == 1 else newest_per_key(new_images, FACT_KEY, ["silver_version"])
-    # A reading that returns to an earlier location overwrites a fact that no preimage describes.
-    # It is looked up in the facts as last summarised, since a stopped refresh may have merged already.
-    summarised = facts.manifest(daily.manifest().progress.get(_FACTS_FEED))
-    earlier = facts.read_folders(summarised, summarised.holding(facts.partitions_of(new_images)))
-    overwritten = earlier.join(new_images, list(FACT_KEY), "left_semi")
-    touched = checkpointed(images.select(*LOCATION_DAY).union(overwritten.select(*LOCATION_DAY)).distinct())
-
+            facts.replace(to_facts(silver))
+        merged = facts.read()
+        run_together(
+            spark,
+            lambda: warehouse.daily.replace(daily_metrics(merged)),
+            lambda: warehouse.strays.replace(stray_facts(merged)),
+        )
+
+    facts.mark(progress)
     run_together(
-        warehouse.spark,
-        lambda: replace_dimensions(warehouse, warehouse.silver.read()),
-        lambda: merge_facts(facts, latest.drop("change_type", "silver_version")),
+        spark,
+        lambda: warehouse.locations.replace(location_dimension(silver)),
+        lambda: warehouse.conditions.replace(condition_dimension(silver)),
+        facts_and_summary,
     )
-    days = daily.partitions_of(touched)
-    recomputed = daily_metrics(in_groups(_dated(facts.read(), days), touched))
-    progress = {SILVER_FEED: published, _FACTS_FEED: facts.manifest().version}
-    daily.rewrite(lambda stored: replace_groups(stored, touched, recomputed), days, progress)
-    return touched
+    warehouse.daily.mark(progress)
 
 
 def daily_by_city(warehouse: Warehouse, *described: str) -> DataFrame:
     """The stored daily table with each location's ``city`` and any other ``described`` columns."""
+    if not warehouse.daily.exists():
+        raise RuntimeError("there is no gold to read: build it first")
     locations = warehouse.locations.read().select("location_key", "city", *described)
     return warehouse.daily.read().join(locations, "location_key", "left")
+
+
+def temperature_dashboard(warehouse: Warehouse) -> DataFrame:
+    """Mean, lowest and highest temperature per city and local day, as the daily table holds them."""
+    return (
+        daily_by_city(warehouse, "country")
+        .dropna(subset=["observation_date", "city"])
+        .select(*LOCATION_DAY, "city", "country", "avg_temp_celsius", "min_temp_celsius", "max_temp_celsius")
+    )

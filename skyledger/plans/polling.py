@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.keys import cleaned
 from skyledger.plans.bronze import append_texts, with_lineage
 from skyledger.plans.warehouse import Warehouse
-from skyledger.session import run_together
+from skyledger.session import broadcast_if_small, run_together
 from skyledger.sources.service import CURRENT, DEFAULT_FORECAST_DAYS, FORECAST, HISTORY, RetryPolicy, Service, fetch
 from skyledger.sources.table import Table
 
@@ -63,11 +63,11 @@ def forecast_requests(places: DataFrame, batch_id: str, days: int = DEFAULT_FORE
 
 
 def _still_open(requests: DataFrame, bronze: Table) -> DataFrame:
-    """The requests whose answer is not landed. Naming their few batches lets the scan skip all others."""
+    """The requests whose answer is not landed. Answers of other batches are dropped before any shuffle."""
     if not bronze.exists():
         return requests
-    batch_ids = [batch_id for (batch_id,) in requests.select("batch_id").distinct().collect()]
-    return requests.join(bronze.read().where(F.col("batch_id").isin(batch_ids)), _REQUEST_KEY, "left_anti")
+    batches = broadcast_if_small(requests.select("batch_id").distinct())
+    return requests.join(bronze.read().join(batches, "batch_id", "left_semi"), _REQUEST_KEY, "left_anti")
 
 
 @dataclass(frozen=True)

@@ -4,12 +4,10 @@ Each takes ``(spark, data_dir)``. Those that write do so in a scratch warehouse
 read back from it, so the data folder is never changed.
 """
 
-import math
 from contextlib import suppress
 from datetime import UTC, datetime
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, calendar_date, period
@@ -17,11 +15,11 @@ from skyledger.operators.json_columns import Field, field_columns, length_at
 from skyledger.operators.json_parse import extract_fields
 from skyledger.operators.merge import mark_groups
 from skyledger.operators.rules import Rules
-from skyledger.plans import audit, gold, maintenance, polling, recovery, silver
+from skyledger.plans import audit, gold, maintenance, polling, recovery, refresh, silver
 from skyledger.plans.bronze import append_texts, ingest_payloads, landed_texts
 from skyledger.plans.warehouse import Warehouse, scratch_warehouse
 from skyledger.plans.workflow import run_workflow
-from skyledger.session import spread
+from skyledger.session import checkpointed, spread
 from skyledger.sources.inputs import (
     BRONZE,
     FACTS,
@@ -61,7 +59,7 @@ def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _playback(spark: SparkSession, data_dir: str) -> polling.Poller:
     service = RecordedService(read_input(spark, data_dir, REPLIES))
-    return polling.Poller(scratch_warehouse(spark, data_dir, REPLIES), service, _PLAYBACK_KEY)
+    return polling.Poller(scratch_warehouse(spark, data_dir), service, _PLAYBACK_KEY)
 
 
 def poll_current_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +107,7 @@ def ingest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new bronze table after ingesting all landed payloads, broken ones included."""
-    warehouse = scratch_warehouse(spark, data_dir, PAYLOADS)
+    warehouse = scratch_warehouse(spark, data_dir)
     ingest_payloads(warehouse.bronze, read_input(spark, data_dir, PAYLOADS))
     bronze = warehouse.bronze.read()
     fields = (
@@ -125,7 +123,7 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full the drifting fields are per batch, after appending payloads to bronze day by day."""
-    warehouse = scratch_warehouse(spark, data_dir, PAYLOADS, bronze=BRONZE)
+    warehouse = scratch_warehouse(spark, data_dir, bronze=BRONZE)
     texts = landed_texts(read_input(spark, data_dir, PAYLOADS))
     landed = F.col("ingestion_timestamp")
     for (day,) in sorted(texts.select(period(F.unix_seconds(landed), DAY)).distinct().collect()):
@@ -166,7 +164,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine after validating bronze: every bad row with the rules it broke."""
-    warehouse = scratch_warehouse(spark, data_dir, BRONZE)
+    warehouse = scratch_warehouse(spark, data_dir)
     silver.quarantine_rejects(warehouse, flatten_observations(spark, data_dir))
     return warehouse.quarantine.read()
 
@@ -192,13 +190,12 @@ def custom_rule_split(spark: SparkSession, data_dir: str, rules: Rules = _PLAUSI
 def reprocess_batches(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
     """Silver after loading bronze's batches in groups, newest first, and replaying the oldest."""
     warehouse = scratch_warehouse(spark, data_dir, bronze=BRONZE, silver=SILVER)
-    # One row per batch is collected. Their number follows the polling schedule, not the volume of data.
     batches = warehouse.bronze.read().groupBy("batch_id").agg(F.max("ingestion_timestamp").alias("newest"))
-    ids = [batch.batch_id for batch in sorted(batches.collect(), key=lambda batch: batch.newest, reverse=True)]
-    cuts = (math.ceil(len(ids) * number / loads) for number in range(loads + 1))
-    groups = [ids[start:end] for start, end in pairwise(cuts)]
-    for group in (*groups, groups[-1]):
-        silver.load_batches(warehouse, group)
+    # The window has one row per batch. Their number follows the polling schedule, not the volume of data.
+    newest_first = Window.orderBy(F.desc("newest"), "batch_id")
+    grouped = checkpointed(batches.withColumn("load", F.ntile(loads).over(newest_first)))
+    for load in (*range(1, loads + 1), loads):
+        silver.load_batches(warehouse, grouped.where(F.col("load") == load))
     return warehouse.silver.read().select(
         "name",
         "last_updated_epoch",
@@ -212,16 +209,10 @@ def reprocess_batches(spark: SparkSession, data_dir: str, loads: int = 3) -> Dat
     )
 
 
-def _load_and_publish(warehouse: Warehouse) -> None:
-    before = warehouse.silver.manifest().version
-    silver.merge_readings(warehouse, silver.flatten_observations(warehouse.bronze.read()))
-    silver.publish_changes(warehouse, before)
-
-
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published row changes that loading bronze makes to silver."""
     warehouse = scratch_warehouse(spark, data_dir, bronze=BRONZE, silver=SILVER)
-    _load_and_publish(warehouse)
+    silver.merge_readings(warehouse, silver.flatten_observations(warehouse.bronze.read()))
     return warehouse.changes.read().drop("silver_version")
 
 
@@ -236,14 +227,14 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored location dimension after rebuilding it from silver."""
     table = scratch_warehouse(spark, data_dir).locations
     table.replace(gold.location_dimension(read_input(spark, data_dir, SILVER)))
-    return table.read()
+    return table.read().drop(gold.DESCRIBED_AT)
 
 
 def dim_weather_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored condition dimension after rebuilding it from silver."""
     table = scratch_warehouse(spark, data_dir).conditions
     table.replace(gold.condition_dimension(read_input(spark, data_dir, SILVER)))
-    return table.read()
+    return table.read().drop(gold.DESCRIBED_AT)
 
 
 def fact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +244,7 @@ def fact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after merging silver's readings into it."""
-    facts = scratch_warehouse(spark, data_dir, SILVER, facts=FACTS).facts
+    facts = scratch_warehouse(spark, data_dir, facts=FACTS).facts
     gold.merge_facts(facts, fact_observations(spark, data_dir))
     return facts.read()
 
@@ -281,8 +272,8 @@ def refresh_gold_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after a load reached it through silver's changes, and which rows that touched."""
     warehouse = scratch_warehouse(spark, data_dir, bronze=BRONZE, silver=SILVER)
     gold.build_gold(warehouse)
-    _load_and_publish(warehouse)
-    touched = gold.refresh_gold(warehouse)
+    silver.merge_readings(warehouse, silver.flatten_observations(warehouse.bronze.read()))
+    touched = refresh.refresh_gold(warehouse)
     return mark_groups(warehouse.daily.read(), touched, "refreshed")
 
 
@@ -336,9 +327,7 @@ def expire_files(spark: SparkSession, data_dir: str, as_of: datetime = _REGISTER
 
 def full_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily weather after running all five tasks on the landed payloads."""
-    warehouse = scratch_warehouse(
-        spark, data_dir, PAYLOADS, bronze=BRONZE, silver=SILVER, quarantine=QUARANTINE, facts=FACTS
-    )
+    warehouse = scratch_warehouse(spark, data_dir, bronze=BRONZE, silver=SILVER, quarantine=QUARANTINE, facts=FACTS)
     run_workflow(warehouse, read_input(spark, data_dir, PAYLOADS))
     return gold.daily_by_city(warehouse)
 
@@ -361,7 +350,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str, second_from: datetim
     with suppress(InterruptedError):
         recovery.load_pending(first, on_written=_stop)
 
-    resumed = Warehouse(spark, first.root, first.by_day)
+    resumed = Warehouse(spark, first.root)
     recovery.load_pending(resumed)
     return audit.count_by_batch(
         bronze_count=resumed.bronze.read(),

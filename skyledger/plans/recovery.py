@@ -6,22 +6,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.merge import newest_per_key
-from skyledger.operators.rules import Rules, accepted, rejected
+from skyledger.operators.rules import Rules, rejected
 from skyledger.plans.audit import FAILED, SUCCESS, Batches, log_run
 from skyledger.plans.gold import build_gold, merge_facts, to_facts
-from skyledger.plans.silver import flatten_observations, merge_readings, quarantine_rejects
+from skyledger.plans.silver import flatten_observations, merge_readings, quarantine_rejects, replace_readings
 from skyledger.plans.warehouse import Warehouse
 from skyledger.session import broadcast_if_small, run_together
-from skyledger.weather import DELIVERY, RULES, SILVER_VERSION
+from skyledger.sources.table import Partitions
+from skyledger.weather import DELIVERY, RULES
 
 
-def pending_deliveries(warehouse: Warehouse, before: datetime | None = None) -> DataFrame:
-    """The deliveries in bronze, optionally up to a time, that no finished load has covered.
+def pending_deliveries(warehouse: Warehouse, before: datetime | None = None, days: Partitions = None) -> DataFrame:
+    """The deliveries in bronze, optionally up to a time or of some days, that no finished load has covered.
 
     A delivery that has gained rows since it was loaded is pending again.
     """
-    deliveries = warehouse.bronze.read().groupBy(*DELIVERY).agg(F.count("*").alias("row_count"))
+    deliveries = warehouse.bronze.read(days).groupBy(*DELIVERY).agg(F.count("*").alias("row_count"))
     if before:
         deliveries = deliveries.where(F.col("ingestion_timestamp") < before)
     return broadcast_if_small(deliveries.join(warehouse.loaded.read(), deliveries.columns, "left_anti"))
@@ -67,10 +67,9 @@ def load_pending(
 def rebuild(warehouse: Warehouse, rules: Rules = RULES) -> None:
     """Replace quarantine, silver and all of gold by what bronze alone gives. Bronze is only read."""
     observations = flatten_observations(warehouse.bronze.read())
-    readings = newest_per_key(accepted(observations, rules), warehouse.silver_key, SILVER_VERSION)
     run_together(
         warehouse.spark,
         lambda: warehouse.quarantine.replace(rejected(observations, rules)),
-        lambda: warehouse.silver.replace(readings),
+        lambda: replace_readings(warehouse, observations, rules),
     )
     build_gold(warehouse, keep_stored_facts=False)

@@ -1,19 +1,17 @@
 """Silver: one valid, flat row per city and epoch. Rows that break a rule go to quarantine."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.json_columns import Field, field_columns
-from skyledger.operators.merge import newest_per_key, replace_groups, row_changes, upsert_unique
+from skyledger.operators.merge import RESET, apply_changes, newest_per_key, replace_groups, upsert_changes
 from skyledger.operators.rules import Rules, accepted, rejected
 from skyledger.plans.warehouse import Warehouse
-from skyledger.session import checkpointed, run_together
+from skyledger.session import broadcast_if_small, checkpointed, run_together
 from skyledger.sources.table import Table
 from skyledger.weather import DELIVERY, LINEAGE, OBSERVATION_FIELDS, RULES, SILVER_COLUMNS, SILVER_VERSION
 
-# The name under which downstream tables record the silver version they have caught up with.
+# The name under which silver and the tables downstream record the last ``silver_version`` of changes that they hold.
 SILVER_FEED = "silver"
 
 
@@ -34,15 +32,56 @@ def quarantine_rejects(warehouse: Warehouse, observations: DataFrame, rules: Rul
     )
 
 
+def caught_up_with(table: Table) -> int:
+    """The last version of silver's changes that a table reflects; 0 if it reflects none yet."""
+    return table.manifest().progress.get(SILVER_FEED, 0)
+
+
+def changes_between(warehouse: Warehouse, after: int, until: int) -> DataFrame:
+    """The published changes of the versions that follow one, up to and including another."""
+    changes = warehouse.changes.read({str(version) for version in range(after + 1, until + 1)})
+    return changes.where(F.col("silver_version").between(after + 1, until))
+
+
+def _publish(warehouse: Warehouse, changes: DataFrame) -> int:
+    version = caught_up_with(warehouse.changes) + 1
+    numbered = changes.withColumn("silver_version", F.lit(version).cast("bigint"))
+    warehouse.changes.append(numbered, {SILVER_FEED: version})
+    return version
+
+
+def _apply_published(warehouse: Warehouse) -> None:
+    """Bring silver up to its change table, which is ahead by at most one load."""
+    silver, published = warehouse.silver, caught_up_with(warehouse.changes)
+    if caught_up_with(silver) < published:
+        changes = changes_between(warehouse, published - 1, published)
+        silver.rewrite(
+            lambda stored: apply_changes(stored, changes, warehouse.silver_key),
+            silver.partitions_of(changes),
+            {SILVER_FEED: published},
+        )
+
+
 def merge_readings(
     warehouse: Warehouse, observations: DataFrame, rules: Rules = RULES, keep_newer: bool = False
 ) -> None:
-    """Upsert the newest valid row of each key. With ``keep_newer``, a newer stored row stays."""
+    """Upsert the newest valid row of each key. With ``keep_newer``, a newer stored row stays.
+
+    The changes are published first, and silver is then rewritten from them on the days that they touch. So the change
+    table has no holes, and a load that stops in between is finished by the next one.
+    """
+    _apply_published(warehouse)
     valid = accepted(observations, rules)
-    warehouse.silver.rewrite(
-        lambda stored: upsert_unique(stored, valid, warehouse.silver_key, SILVER_VERSION, keep_newer=keep_newer),
-        warehouse.silver.partitions_of(observations),
-    )
+    stored = warehouse.silver.read(warehouse.silver.partitions_of(valid))
+    _publish(warehouse, upsert_changes(stored, valid, warehouse.silver_key, SILVER_VERSION, keep_newer=keep_newer))
+    _apply_published(warehouse)
+
+
+def replace_readings(warehouse: Warehouse, observations: DataFrame, rules: Rules = RULES) -> None:
+    """Make silver the newest valid row of each key without reading what it held, and publish that as a reset."""
+    version = _publish(warehouse, warehouse.spark.range(1).select(F.lit(RESET).alias("change_type")))
+    readings = newest_per_key(accepted(observations, rules), warehouse.silver_key, SILVER_VERSION)
+    warehouse.silver.replace(readings, {SILVER_FEED: version})
 
 
 def load_silver(warehouse: Warehouse, bronze: DataFrame, rules: Rules = RULES, keep_newer: bool = False) -> None:
@@ -55,11 +94,10 @@ def load_silver(warehouse: Warehouse, bronze: DataFrame, rules: Rules = RULES, k
     )
 
 
-def load_batches(warehouse: Warehouse, batch_ids: Sequence[str], rules: Rules = RULES) -> None:
-    """Load or replay named batches, in any order: a stale reading never replaces a newer one."""
-    if batch_ids:
-        bronze = warehouse.bronze.read().where(F.col("batch_id").isin(*batch_ids))
-        load_silver(warehouse, bronze, rules, keep_newer=True)
+def load_batches(warehouse: Warehouse, batches: DataFrame, rules: Rules = RULES) -> None:
+    """Load or replay the batches with these ``batch_id``, in any order: a stale reading never replaces a newer one."""
+    bronze = warehouse.bronze.read().join(broadcast_if_small(batches.select("batch_id")), "batch_id", "left_semi")
+    load_silver(warehouse, bronze, rules, keep_newer=True)
 
 
 def split_by_rules(rows: DataFrame, rules: Rules, accepted_to: Table, rejected_to: Table) -> None:
@@ -71,28 +109,6 @@ def split_by_rules(rows: DataFrame, rules: Rules, accepted_to: Table, rejected_t
     )
 
 
-def caught_up_with(table: Table) -> int:
-    """The silver version that a downstream table reflects; 0 if it reflects none yet."""
-    return table.manifest().progress.get(SILVER_FEED, 0)
-
-
-def publish_changes(warehouse: Warehouse, since_version: int | None = None) -> None:
-    """Append silver's net row changes to the change table, tagged with the current silver version.
-
-    By default it goes on from the last publication, which must lie within the retention period.
-    Only folders that were replaced or added in between are compared.
-    """
-    silver = warehouse.silver
-    old = silver.manifest(caught_up_with(warehouse.changes) if since_version is None else since_version)
-    new = silver.manifest()
-    before = silver.read_folders(new, sorted(set(old.folders).difference(new.folders)))
-    after = silver.read_folders(new, sorted(set(new.folders).difference(old.folders)))
-    changes = row_changes(before, after, warehouse.silver_key)
-    warehouse.changes.append(
-        changes.withColumn("silver_version", F.lit(new.version).cast("bigint")), {SILVER_FEED: new.version}
-    )
-
-
 def release_quarantined(warehouse: Warehouse, rules: Rules) -> DataFrame:
     """Recheck the quarantine under other rules, and move the rows that now pass to silver.
 
@@ -110,6 +126,6 @@ def release_quarantined(warehouse: Warehouse, rules: Rules) -> DataFrame:
         .join(passing.groupBy(*key).agg(F.count("*").alias("rows_cleared")), key)
     )
     # Silver goes first: a stop in between leaves rows in both tables, which the next run tidies up.
-    warehouse.silver.append(outcomes.where(F.col("outcome") == "released").select(*SILVER_COLUMNS))
+    merge_readings(warehouse, outcomes.where(F.col("outcome") == "released").select(*SILVER_COLUMNS), rules)
     warehouse.quarantine.replace(rejected(quarantined.distinct(), rules))
     return outcomes

@@ -1,22 +1,22 @@
 """The tables of one warehouse and how they are laid out."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import weather
 from skyledger.functions.clock import utc_day, utc_day_of
+from skyledger.functions.sql import quoted
 from skyledger.session import scratch_path
-from skyledger.sources.files import Folder
 from skyledger.sources.inputs import input_path, read_input
 from skyledger.sources.table import Table
-
-# Below this size, day folders would hold little more than Parquet footers.
-DAY_FOLDERS_FROM_BYTES = 1 << 30
+from skyledger.sources.views import refresh_view
 
 _ORIGIN = "payload_id bigint, request_id bigint, raw_json string, parsed boolean"
 _CHANGES = f"change_type string, {weather.SILVER_SCHEMA}, silver_version bigint"
+_STRAYS = "location_key string, observation_date date, observation_epoch bigint"
 _DELIVERIES = "batch_id string, ingestion_timestamp timestamp, row_count bigint"
 _FAILED_REQUESTS = """
     request_id bigint, batch_id string, endpoint string, attempts bigint, last_status bigint,
@@ -26,20 +26,28 @@ _FAILED_REQUESTS = """
 class Warehouse:
     """All tables under one folder.
 
-    With ``by_day`` the large tables keep one folder per day, so a load rewrites only the days it
-    touches. Silver and the facts go by the UTC day of the epoch, which is part of their key: an
-    update never moves a row to another folder. The setting may change from run to run.
+    The large tables keep one folder per day, so a load rewrites only the days it touches. Silver and
+    the facts go by the UTC day of the epoch, which is part of their key: an update never moves a row
+    to another folder.
 
     Cities that share a name overwrite each other's readings under the usual ``silver_key``. Add
     ``region`` and ``country`` to it to keep them apart.
+
+    With a ``database``, each write after bronze also refreshes a lasting view of its table there.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, by_day: bool = True, silver_key: Sequence[str] = weather.SILVER_KEY
+        self,
+        spark: SparkSession,
+        root: str,
+        silver_key: Sequence[str] = weather.SILVER_KEY,
+        database: str | None = None,
     ):
         self.spark = spark
         self.root = root
-        self.by_day = by_day
+        self.database = database
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
         self.silver_key = list(silver_key)
         self.tables: dict[str, Table] = {}
         ingested = utc_day_of("ingestion_timestamp")
@@ -57,6 +65,7 @@ class Warehouse:
         self.conditions = self.table("gold/dim_weather_condition")
         self.facts = self.table("gold/fact_weather_observations", weather.FACT_SCHEMA, observed)
         self.daily = self.table("gold/gld_daily_weather_metrics", partition_by=F.col("observation_date"))
+        self.strays = self.table("gold/stray_facts", _STRAYS)
 
         self.quality_log = self.table("observability/data_quality_results", weather.QUALITY_LOG_SCHEMA)
         self.run_log = self.table("observability/pipeline_runs", weather.RUN_LOG_SCHEMA)
@@ -65,7 +74,10 @@ class Warehouse:
 
     def table(self, path: str, declared: str = "", partition_by: Column | None = None) -> Table:
         """Declare a table at a path below the root. Nothing is written until it is."""
-        table = Table(self.spark, f"{self.root}/{path}", declared, partition_by if self.by_day else None)
+        table = Table(self.spark, f"{self.root}/{path}", declared, partition_by)
+        # Bronze's files differ in their columns, and a view cannot state the schema that covers them all.
+        if self.database and not path.startswith("bronze/"):
+            table.on_publish = partial(refresh_view, self.database)
         self.tables[table.name] = table
         return table
 
@@ -76,14 +88,12 @@ class Warehouse:
                 table.read().createOrReplaceTempView(name)
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str, *inputs: str, **copies: str) -> Warehouse:
+def scratch_warehouse(spark: SparkSession, data_dir: str, **copies: str) -> Warehouse:
     """A new warehouse in the shared checkpoint folder, to run a job without touching a data folder.
 
-    ``copies`` names the input that a table starts from, as in ``facts="stored_facts"``. Those and
-    the job's other ``inputs`` decide by their size whether day folders pay off.
+    ``copies`` names the input that a table starts from, as in ``facts="stored_facts"``.
     """
-    size = sum(Folder(spark, input_path(data_dir, name)).size() for name in (*inputs, *copies.values()))
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), by_day=size >= DAY_FOLDERS_FROM_BYTES)
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     for table, name in copies.items():
         getattr(warehouse, table).start_from(input_path(data_dir, name), read_input(spark, data_dir, name).schema)
     return warehouse

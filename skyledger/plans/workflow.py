@@ -7,35 +7,40 @@ from pyspark.sql import DataFrame
 from skyledger.operators.rules import Rules
 from skyledger.plans.audit import FAILED, audit_batch, log_run, one_batch
 from skyledger.plans.bronze import ingest_payloads
-from skyledger.plans.gold import build_gold, refresh_gold
+from skyledger.plans.gold import build_gold
 from skyledger.plans.maintenance import maintain
 from skyledger.plans.recovery import delivered_rows, pending_deliveries
-from skyledger.plans.silver import caught_up_with, load_silver, publish_changes
+from skyledger.plans.refresh import can_refresh, refresh_gold
+from skyledger.plans.silver import caught_up_with, load_silver
 from skyledger.plans.warehouse import Warehouse
+from skyledger.sources.table import Partitions
 from skyledger.sources.upkeep import RETENTION_HOURS
 from skyledger.weather import RULES
 
 logger = logging.getLogger(__name__)
 
 
-def update_silver(warehouse: Warehouse, rules: Rules = RULES, incremental: bool = False) -> None:
-    """Load all of bronze into silver, or only the deliveries that no incremental load has covered."""
-    if not incremental:
-        load_silver(warehouse, warehouse.bronze.read(), rules)
-        return
-    deliveries = pending_deliveries(warehouse)
+def load_new_deliveries(warehouse: Warehouse, rules: Rules = RULES, days: Partitions = None) -> None:
+    """Load the deliveries, of all or some days of bronze, that no incremental load has covered."""
+    deliveries = pending_deliveries(warehouse, days=days)
     if not deliveries.isEmpty():
         load_silver(warehouse, delivered_rows(warehouse, deliveries), rules, keep_newer=True)
         warehouse.loaded.append(deliveries)
 
 
+def update_silver(warehouse: Warehouse, rules: Rules = RULES, incremental: bool = False) -> None:
+    """Load all of bronze into silver, or only the new deliveries."""
+    if incremental:
+        load_new_deliveries(warehouse, rules)
+    else:
+        load_silver(warehouse, warehouse.bronze.read(), rules)
+
+
 def update_gold(warehouse: Warehouse, incremental: bool = False) -> None:
     """Build gold from all of silver, or apply only what changed in silver since gold was built."""
-    built_from = caught_up_with(warehouse.daily)
-    if not incremental or not built_from:
+    if not (incremental and can_refresh(warehouse)):
         build_gold(warehouse)
-    elif built_from < warehouse.silver.manifest().version:
-        publish_changes(warehouse, max(built_from, caught_up_with(warehouse.changes)))
+    elif caught_up_with(warehouse.facts) < caught_up_with(warehouse.silver):
         refresh_gold(warehouse)
 
 
@@ -60,11 +65,11 @@ def run_workflow(
         update_silver(warehouse, rules, incremental)
         logger.info("building gold")
         update_gold(warehouse, incremental)
+        logger.info("auditing the newest batch")
+        audit = audit_batch(warehouse)
+        logger.info("compacting tables")
+        maintain(warehouse, retention_hours)
     except Exception:
         log_run(warehouse, one_batch(warehouse), FAILED)
         raise
-    logger.info("auditing the newest batch")
-    audit = audit_batch(warehouse)
-    logger.info("compacting tables")
-    maintain(warehouse, retention_hours)
     return audit

@@ -21,10 +21,11 @@ class Settings:
 
     ``places`` lists a few places by name; ``watch_list`` is the path of a Parquet table of many.
     ``rule_changes`` adds or replaces validation rules by name, and a null drops one.
+    ``database`` is where in Spark's catalog to keep lasting views of the tables.
     """
 
     warehouse: str
-    by_day: bool = True
+    database: str | None = None
     silver_key: Sequence[str] = weather.SILVER_KEY
     rule_changes: Mapping[str, str | None] = field(default_factory=dict)
     retention_hours: float = RETENTION_HOURS
@@ -50,7 +51,7 @@ class Settings:
 
     def open_warehouse(self, spark: SparkSession) -> Warehouse:
         """The warehouse, which need not exist yet."""
-        return Warehouse(spark, self.warehouse, self.by_day, self.silver_key)
+        return Warehouse(spark, self.warehouse, self.silver_key, self.database)
 
     def watched_places(self, spark: SparkSession) -> DataFrame:
         """The distinct places of the watch list or, without one, of ``places``."""

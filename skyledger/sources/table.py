@@ -1,25 +1,26 @@
 """A table made of plain Parquet folders that are written once and never changed.
 
 Overwriting Parquet in place loses rows if the job dies halfway. Here every write is an ordinary
-Spark write to a new folder, followed by one small JSON manifest that names the folders now in use.
+Spark write to a new folder, followed by one small JSON manifest that names the paths now in use.
 Until the manifest appears, readers see the table as it was. One writer per table is assumed.
 
+Only the newest manifest is ever read. Each has a new name, as few stores can replace a file in one step.
+
     <table>/data/<write id>/__part=2024-04-08/*.parquet
     <table>/manifests/0000000007.json
 """
 
 import json
+import time
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from skyledger.sources.files import Folder
 
-_MANIFEST = "manifests/{:010d}.json"
-
 PARTITION_COLUMN = "__part"
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -30,29 +31,37 @@ Partitions = Collection[str] | None
 Progress = Mapping[str, int] | None
 
 
-def is_own(folder: str) -> bool:
-    """Whether the table wrote the folder, as opposed to having started from it."""
-    return folder.startswith("data/")
+def is_own(path: str) -> bool:
+    """Whether the table wrote a folder or file, as opposed to having started from it."""
+    return path.startswith("data/")
 
 
-def write_of(folder: str) -> str:
-    """The folder of the whole write that a folder belongs to."""
-    return folder.partition(f"/{PARTITION_COLUMN}=")[0]
+def write_of(path: str) -> str:
+    """The whole write that one of the table's own paths belongs to."""
+    return "/".join(path.split("/")[:2])
 
 
-def partition_of(folder: str) -> str | None:
-    """The one partition that a folder holds, or None if it may hold any."""
-    return (folder.partition(f"/{PARTITION_COLUMN}=")[2] or None) if is_own(folder) else None
+def partition_of(path: str) -> str | None:
+    """The one partition that a folder or file holds, or None if it may hold any."""
+    return (path.partition(f"/{PARTITION_COLUMN}=")[2].partition("/")[0] or None) if is_own(path) else None
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """The schema, the folders in use, and how far each feed has been applied."""
+    """The schema, the paths in use, how far each feed has been applied, and when other paths went out of use.
+
+    A path is a folder, or a large file that compaction spared when it rewrote the rest of its folder.
+    """
 
     version: int
     columns: dict
-    folders: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
+    retired: dict[str, float] = field(default_factory=dict)
+
+    @property
+    def file_name(self) -> str:
+        return f"manifests/{self.version:010d}.json"
 
     @property
     def schema(self) -> T.StructType:
@@ -63,11 +72,11 @@ class Manifest:
         return any(self.progress.get(feed, -1) >= step for feed, step in (progress or {}).items())
 
     def holding(self, partitions: Partitions) -> list[str]:
-        """The folders that may hold rows of these partitions."""
+        """The paths that may hold rows of these partitions."""
         if partitions is None:
-            return self.folders
-        wanted = {None, *partitions}
-        return [folder for folder in self.folders if partition_of(folder) in wanted]
+            return self.paths
+        wanted = {None, *partitions} if partitions else ()
+        return [path for path in self.paths if partition_of(path) in wanted]
 
 
 def grown(stored: T.DataType, added: T.DataType, where: str = "") -> T.DataType:
@@ -101,21 +110,17 @@ class Table:
         self.name = path.rstrip("/").rpartition("/")[2]
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
+        self.on_publish: Callable[[Table], None] | None = None
         self._declared = declared or "struct<>"
         self._writes: set[str] = set()
 
-    def manifest(self, version: int | None = None) -> Manifest:
-        """The newest manifest, or an earlier one. Version 0 is the table before its first write."""
-        name = self.folder.last_child("manifests", "*.json") if version is None else _MANIFEST.format(version)
-        if name is None or version == 0:
+    def manifest(self) -> Manifest:
+        """The table as it stands. Version 0 is the table before its first write."""
+        name = self.folder.last_child("manifests", "*.json")
+        if name is None:
             return Manifest(0, T.StructType.fromDDL(self._declared).jsonValue())
         return Manifest(**json.loads(self.folder.read_text(name)))
 
-    def manifests_since(self, epoch: float) -> Iterator[Manifest]:
-        """The manifest that was the newest at that time, and all later ones."""
-        newest_then = len(self.folder.children("manifests", "*.json", changed_before=epoch))
-        return map(self.manifest, range(newest_then, self.manifest().version + 1))
-
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self.manifest().version > 0
@@ -124,25 +129,25 @@ class Table:
         """The schema that covers all stored rows."""
         return self.manifest().schema
 
-    def locate(self, folders: Sequence[str]) -> list[str]:
-        """The full paths of folders named in a manifest."""
-        return [f"{self.folder.path}/{folder}" if is_own(folder) else folder for folder in folders]
+    def locate(self, paths: Sequence[str]) -> list[str]:
+        """The full form of paths named in a manifest."""
+        return [f"{self.folder.path}/{path}" if is_own(path) else path for path in paths]
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """All rows, or at least those of the given partitions. Later writes do not affect the result."""
         manifest = self.manifest()
-        return self.read_folders(manifest, manifest.holding(partitions))
+        return self.read_paths(manifest, manifest.holding(partitions))
 
-    def read_folders(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
-        """The rows of some folders, under a manifest's schema."""
-        if not folders:
+    def read_paths(self, manifest: Manifest, paths: Sequence[str]) -> DataFrame:
+        """The rows at some paths, under a manifest's schema."""
+        if not paths:
             # The limit tells the optimizer that there are no rows, so it drops joins with them.
             return self.spark.createDataFrame([], manifest.schema).limit(0)
-        return self.spark.read.schema(manifest.schema).parquet(*self.locate(folders))
+        return self.spark.read.schema(manifest.schema).parquet(*self.locate(paths))
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that these rows belong to, or None if knowing them would spare no folder."""
-        if self.partition_by is None or not any(map(partition_of, self.manifest().folders)):
+        if self.partition_by is None or not any(map(partition_of, self.manifest().paths)):
             return None
         values = rows.select(self.partition_by.alias("value")).distinct()
         return {value or NULL_PARTITION for (value,) in values.select(values.value.cast("string")).collect()}
@@ -154,12 +159,14 @@ class Table:
             self.publish(manifest, schema or manifest.schema)
 
     def start_from(self, path: str, schema: T.StructType | None = None) -> None:
-        """Create the table as a copy of existing Parquet data, which is read in place and never changed."""
-        manifest = self.manifest()
+        """Create the table as a copy of a Parquet file or folder of files, which is read in place and never changed."""
+        manifest, source = self.manifest(), Folder(self.spark, path)
         if manifest.version:
             raise FileExistsError(f"{self.name} already exists")
+        if source.children(".", "*=*"):
+            raise ValueError(f"{path} keeps values in folder names, which its files lack; append its rows instead")
         schema = grown(manifest.schema, schema or self.spark.read.parquet(path).schema)
-        self.publish(manifest, schema, added=[Folder(self.spark, path).path])
+        self.publish(manifest, schema, added=[source.path])
 
     def append(self, rows: DataFrame, progress: Progress = None) -> None:
         """Add rows. New fields join the schema and are null for the earlier rows."""
@@ -170,7 +177,7 @@ class Table:
     def replace(self, rows: DataFrame, progress: Progress = None) -> None:
         """Replace all rows and the schema. This always takes effect; ``progress`` is only recorded."""
         manifest = self.manifest()
-        self.publish(manifest, rows.schema, self._write(rows), manifest.folders, progress)
+        self.publish(manifest, rows.schema, self._write(rows), manifest.paths, progress)
 
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], partitions: Partitions = None, progress: Progress = None
@@ -178,9 +185,9 @@ class Table:
         """Replace what ``read(partitions)`` gives by ``change`` of it, leaving other folders alone."""
         manifest = self.manifest()
         if not manifest.has_applied(progress):
-            folders = manifest.holding(partitions)
-            rows = change(self.read_folders(manifest, folders))
-            self.publish(manifest, grown(manifest.schema, rows.schema), self._write(rows), folders, progress)
+            paths = manifest.holding(partitions)
+            rows = change(self.read_paths(manifest, paths))
+            self.publish(manifest, grown(manifest.schema, rows.schema), self._write(rows), paths, progress)
 
     def _write(self, rows: DataFrame) -> list[str]:
         if self.partition_by is None:
@@ -209,15 +216,35 @@ class Table:
         replaced: Sequence[str] = (),
         progress: Progress = None,
     ) -> None:
-        """Switch readers to the added folders at once. Fails if another write came in between."""
-        manifest = Manifest(
-            version=after.version + 1,
-            columns=schema.jsonValue(),
-            folders=sorted(set(after.folders).difference(replaced).union(added)),
-            progress=after.progress | dict(progress or {}),
+        """Switch readers to the added paths at once. Fails if another write came in between."""
+        self._store(
+            Manifest(
+                version=after.version + 1,
+                columns=schema.jsonValue(),
+                paths=sorted(set(after.paths).difference(replaced).union(added)),
+                progress=after.progress | dict(progress or {}),
+                retired=after.retired | dict.fromkeys(filter(is_own, replaced), time.time()),
+            )
         )
-        self.folder.write_new_text(_MANIFEST.format(manifest.version), json.dumps(asdict(manifest)))
+        if self.on_publish:
+            self.on_publish(self)
+
+    def mark(self, progress: Progress) -> None:
+        """Record progress without changing a row."""
+        manifest = self.manifest()
+        self.publish(manifest, manifest.schema, progress=progress)
+
+    def forget(self, gone: Collection[str]) -> None:
+        """Stop keeping the retirement times of paths that have been cleared."""
+        manifest = self.manifest()
+        retired = {path: since for path, since in manifest.retired.items() if path not in gone}
+        if retired != manifest.retired:
+            self._store(replace(manifest, version=manifest.version + 1, retired=retired))
+
+    def _store(self, manifest: Manifest) -> None:
+        self.folder.write_new_text(manifest.file_name, json.dumps(asdict(manifest)))
+        self._writes.add(manifest.file_name)
 
-    def wrote(self, folder: str) -> bool:
-        """Whether this very object wrote the folder, and so may remove it."""
-        return write_of(folder) in self._writes
+    def wrote(self, path: str) -> bool:
+        """Whether this very object wrote the folder or file, and so may remove it."""
+        return write_of(path) in self._writes

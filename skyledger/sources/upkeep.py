@@ -1,77 +1,67 @@
-"""Compaction of a table's small files, and expiry of the folders it no longer uses."""
+"""Compaction of a table's small files, and expiry of what it no longer uses."""
 
-import math
 import time
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
+from posixpath import dirname
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR
-from skyledger.sources.table import PARTITION_COLUMN, Manifest, Table, is_own, partition_of, write_of
+from skyledger.sources.table import PARTITION_COLUMN, Manifest, Table, is_own, write_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 RETENTION_HOURS = 168
-# What Spark reckons that opening a file costs. Smaller files are not worth a task each.
-_LEAST_FILE_BYTES = 4 * 1024 * 1024
+# A file of this share of the target is left alone, so that compaction does not rewrite its own work.
+_LARGE_ENOUGH = 0.75
 
-# In the path of a data file, group 1 is its folder and group 2 its partition.
-_DATA_FILE = f"(data/[0-9a-f]+(?:/{PARTITION_COLUMN}=([^/]+))?)/[^/]+$"
 
-
-def _data_files(table: Table, folders: Sequence[str]) -> DataFrame:
+def _data_files(table: Table, paths: Sequence[str]) -> DataFrame:
     """The path and length of each file; their content is never read."""
-    files = table.spark.read.load(table.locate(folders), "binaryFile", recursiveFileLookup=True)
+    files = table.spark.read.load(table.locate(paths), "binaryFile", recursiveFileLookup=True)
     return files.select("path", "length")
 
 
-def count_files(table: Table, folders: Sequence[str]) -> int:
-    """The number of data files in some of a table's folders."""
-    return _data_files(table, folders).count() if folders else 0
+def count_files(table: Table, paths: Sequence[str]) -> int:
+    """The number of data files at some of a table's paths."""
+    return _data_files(table, paths).count() if paths else 0
 
 
 class _Rewrite(NamedTuple):
-    folders: list[str]
+    """A partition's small files, how many are to take their place, and the large files in the same folders."""
+
+    small: list[str]
     files: int
+    spared: list[str]
 
 
 def _plan_compaction(table: Table, manifest: Manifest, target_bytes: int) -> dict[str | None, _Rewrite]:
-    """For each partition worth compacting, its folders of small files and how many files to make.
-
-    With little to rewrite, full-sized files would leave most cores idle, so each core makes a smaller
-    one. A partition is worth it if several writes left it small files, or one write left its typical
-    byte in a small file: a few crumbs beside large files are no reason to rewrite those.
-    """
-    own = list(filter(is_own, manifest.folders))
-    if not own:
-        return {}
-    small_folders = (
-        _data_files(table, own)
-        .groupBy(F.regexp_extract("path", _DATA_FILE, 1).alias("name"))
+    """The partitions whose small files fit into fewer. Adopted files count as one partition."""
+    name = F.replace("path", F.lit(f"{table.folder.path}/"))
+    is_small = F.col("length") < _LARGE_ENOUGH * target_bytes
+    folders = (
+        _data_files(table, manifest.paths)
+        .groupBy(F.regexp_replace(name, "/[^/]*$", "").alias("folder"))
         .agg(
-            F.count("*").alias("files"),
-            F.sum("length").alias("bytes"),
-            (F.sum(F.col("length") ** 2) / F.sum("length")).alias("typical_file_bytes"),
+            F.collect_list(F.when(is_small, name)).alias("small"),
+            F.collect_list(F.when(~is_small, name)).alias("spared"),
+            F.sum(F.when(is_small, F.col("length"))).alias("bytes"),
         )
-        .where(F.col("bytes") / F.col("files") < target_bytes / 2)
-        .collect()
     )
-    per_core = sum(folder.bytes for folder in small_folders) / table.spark.sparkContext.defaultParallelism
-    file_bytes = min(target_bytes, max(per_core, _LEAST_FILE_BYTES))
-    by_partition = defaultdict(list)
-    for folder in small_folders:
-        by_partition[partition_of(folder.name)].append(folder)
-
-    plan = {}
-    for partition, folders in by_partition.items():
-        files, size = sum(folder.files for folder in folders), sum(folder.bytes for folder in folders)
-        wanted = math.ceil(min(size / file_bytes, files / 2))
-        if wanted < files and (len(folders) > 1 or folders[0].typical_file_bytes < file_bytes / 2):
-            plan[partition] = _Rewrite([folder.name for folder in folders], wanted)
-    return plan
+    partitions = (
+        folders.where(F.isnotnull("bytes"))
+        .groupBy(F.regexp_extract("folder", f"^data/\\w+/{PARTITION_COLUMN}=(.*)", 1))
+        .agg(
+            F.flatten(F.collect_list("small")).alias("small"),
+            F.greatest(F.round(F.sum("bytes") / target_bytes).cast("int"), F.lit(1)).alias("files"),
+            F.flatten(F.collect_list("spared")),
+        )
+        .where(F.col("files") < F.size("small"))
+    )
+    return {partition or None: _Rewrite(*rewrite) for partition, *rewrite in partitions.collect()}
 
 
 def _packed(rows: DataFrame, plan: dict[str, _Rewrite]) -> DataFrame:
@@ -83,7 +73,7 @@ def _packed(rows: DataFrame, plan: dict[str, _Rewrite]) -> DataFrame:
         F.map_from_arrays(partitions, F.lit(numbers))[F.col(PARTITION_COLUMN)] for numbers in (firsts, files)
     )
     return (
-        rows.withColumn(PARTITION_COLUMN, F.regexp_extract(source, _DATA_FILE, 2))
+        rows.withColumn(PARTITION_COLUMN, F.regexp_extract(source, f"/{PARTITION_COLUMN}=([^/]+)/[^/]+$", 1))
         .withColumn("__task", (first_task + F.pmod(F.xxhash64(source), own_tasks)).cast("int"))
         .repartitionById(tasks, F.col("__task"))
         .drop("__task")
@@ -91,57 +81,71 @@ def _packed(rows: DataFrame, plan: dict[str, _Rewrite]) -> DataFrame:
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite small files into fewer, wherever that lowers a partition's file count.
+    """Rewrite small files into files of about the target size, wherever that lowers a partition's file count.
 
-    Readers switch to the new files in one step, so a stop at any point loses and doubles no row.
-    The replaced folders stay on disk until ``expire`` finds them old enough.
+    Large files stay where they are. Small files that the table started from are copied into its own folder, and their
+    source is untouched. Readers switch to the new files in one step, so a stop at any point loses and doubles no row.
+    The replaced files stay on disk until ``expire`` finds them old enough.
     """
     manifest = table.manifest()
-    plan = _plan_compaction(table, manifest, target_bytes)
-    added, replaced = [], []
+    plan = _plan_compaction(table, manifest, target_bytes) if manifest.paths else {}
+    if not plan:
+        return
+    small = {file for rewrite in plan.values() for file in rewrite.small}
+    replaced = (small | set(map(dirname, small))).intersection(manifest.paths)
+    added = [file for rewrite in plan.values() for file in rewrite.spared]
     if unpartitioned := plan.pop(None, None):
-        rows = table.read_folders(manifest, unpartitioned.folders)
-        added += table.write_folders(rows.coalesce(unpartitioned.files))
-        replaced += unpartitioned.folders
+        added += table.write_folders(table.read_paths(manifest, unpartitioned.small).coalesce(unpartitioned.files))
     if plan:
-        folders = [folder for rewrite in plan.values() for folder in rewrite.folders]
-        added += table.write_folders(_packed(table.read_folders(manifest, folders), plan))
-        replaced += folders
-    if replaced:
-        table.publish(manifest, manifest.schema, added, replaced)
+        files = [file for rewrite in plan.values() for file in rewrite.small]
+        added += table.write_folders(_packed(table.read_paths(manifest, files), plan))
+    table.publish(manifest, manifest.schema, added, sorted(replaced))
 
 
 class Expiry(NamedTuple):
-    """What ``expire`` deleted, and the paths of expired folders that it leaves to their owner."""
+    """How many data files ``expire`` deleted, and the expired paths that it leaves to their owner."""
 
     deleted_files: int
     safe_to_delete: list[str]
 
 
-def _unused_since(table: Table, epoch: float) -> list[str]:
-    """The folders written before an epoch that no manifest has named since: replaced or abandoned ones."""
-    old_writes = table.folder.children("data", changed_before=epoch)
-    if not old_writes:
-        return []
-    needed = {folder for manifest in table.manifests_since(epoch) for folder in manifest.folders}
-    needed_writes = set(map(write_of, needed))
-    unused = []
-    for write in old_writes:
-        parts = table.folder.children(write, f"{PARTITION_COLUMN}=*") if write in needed_writes else [write]
-        unused += [folder for folder in parts if folder not in needed]
-    return unused
+def _retired_before(table: Table, manifest: Manifest, epoch: float) -> dict[str, list[str]]:
+    """For each path that went out of use before an epoch, what is left of it on disk apart from files in use."""
+    in_use = defaultdict(set)
+    for path in manifest.paths:
+        in_use[dirname(path)].add(path)
+
+    def left_of(path: str) -> list[str]:
+        if path in in_use:
+            return [file for file in table.folder.children(path, "*.parquet") if file not in in_use[path]]
+        return [path] if table.folder.exists(path) else []
+
+    # A folder waits for the last of the files that were spared when it was retired.
+    waiting = {dirname(path) for path, since in manifest.retired.items() if since >= epoch}
+    return {path: left_of(path) for path, since in manifest.retired.items() if since < epoch and path not in waiting}
+
+
+def _abandoned_before(table: Table, manifest: Manifest, epoch: float) -> list[str]:
+    """Old writes that were stopped before they were published, and old manifests that newer ones have followed."""
+    named = {manifest.file_name, *map(write_of, [*manifest.paths, *manifest.retired])}
+    old = (path for folder in ("data", "manifests") for path in table.folder.children(folder, changed_before=epoch))
+    return [path for path in old if path not in named]
 
 
 def expire(table: Table, retention_hours: float = RETENTION_HOURS, as_of: float | None = None) -> Expiry:
-    """Deal with the folders that were out of use for all of the retention before the epoch ``as_of``.
+    """Deal with what was out of use for all of the retention before the epoch ``as_of``.
 
-    The library removes only what it wrote in the same run, so it deletes the expired folders that
+    The library removes only what it wrote in the same run, so it deletes the expired paths that
     this ``Table`` object wrote and reports the others. The retention must outlast the longest job.
     """
-    expired = _unused_since(table, (time.time() if as_of is None else as_of) - retention_hours * HOUR)
-    ours = [folder for folder in expired if table.wrote(folder)]
-    others = [folder for folder in expired if not table.wrote(folder)]
-    deleted_files = count_files(table, ours)
-    for folder in ours:
-        table.folder.remove(folder)
-    return Expiry(deleted_files, table.locate(others))
+    manifest, cutoff = table.manifest(), (time.time() if as_of is None else as_of) - retention_hours * HOUR
+    retired = _retired_before(table, manifest, cutoff)
+    found = {*(path for left in retired.values() for path in left), *_abandoned_before(table, manifest, cutoff)}
+    expired = sorted(path for path in found if dirname(path) not in found)
+    ours = [path for path in expired if table.wrote(path)]
+    deleted_files = count_files(table, list(filter(is_own, ours)))
+    for path in ours:
+        table.folder.remove(path)
+    if cleared := {path for path, left in retired.items() if all(map(table.wrote, left))}:
+        table.forget(cleared)
+    return Expiry(deleted_files, [f"{table.folder.path}/{path}" for path in expired if not table.wrote(path)])

@@ -17,7 +17,7 @@ from skyledger.plans.bronze import append_texts, landed_texts
 from skyledger.plans.gold import to_facts
 from skyledger.plans.silver import flatten_observations, merge_readings
 from skyledger.plans.warehouse import Warehouse
-from skyledger.plans.workflow import update_gold, update_silver
+from skyledger.plans.workflow import load_new_deliveries, update_gold
 from skyledger.reports.dashboards import GALE_KPH
 from skyledger.reports.readings import BY_LOCATION, located
 from skyledger.session import run_together
@@ -87,7 +87,7 @@ class LiveWarehouse:
 
         def load(texts: DataFrame, progress: Progress) -> None:
             append_texts(warehouse.bronze, texts, progress)
-            update_silver(warehouse, self.rules, incremental=True)
+            load_new_deliveries(warehouse, self.rules, warehouse.bronze.partitions_of(texts))
             update_gold(warehouse, incremental=True)
 
         return each_increment(landed_texts(payloads), warehouse.bronze, "payloads", load)

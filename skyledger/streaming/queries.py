@@ -24,7 +24,7 @@ def _replay(spark: SparkSession, data_dir: str, table: str, arrived_at: str = "i
 
 def stream_payloads_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after streaming the landed payloads into it: each exactly once."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, PAYLOADS))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir))
     play(live.ingest_payloads, _replay(spark, data_dir, PAYLOADS, "landed_at"))
     fields = (*READING_FIELDS, Field("o3", "double", "current.air_quality.o3"))
     bronze = live.warehouse.bronze.read()
@@ -33,14 +33,14 @@ def stream_payloads_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after streaming bronze into it."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, BRONZE, silver=SILVER))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir, silver=SILVER))
     play(live.load_silver, _replay(spark, data_dir, BRONZE))
     return live.warehouse.silver.read()
 
 
 def stream_batch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's volume, rejects and check status, kept live from bronze."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, BRONZE))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir))
     with shuffle_partitions(spark, _HEALTH_PARTITIONS):
         play(live.track_health, _replay(spark, data_dir, BRONZE))
     return live.health.read()
@@ -48,35 +48,35 @@ def stream_batch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid weather at every location, kept live from bronze."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, BRONZE))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir))
     play(live.track_conditions, _replay(spark, data_dir, BRONZE))
     return live.conditions.read().drop("ingestion_timestamp", "localtime_epoch")
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily measures, kept live from silver."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, SILVER))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir))
     play(live.track_daily_metrics, _replay(spark, data_dir, SILVER))
     return live.daily.read()
 
 
 def stream_weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding 24-hour windows with heavy rain or a gale, kept live from silver."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, SILVER))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir))
     play(live.track_alerts, _replay(spark, data_dir, SILVER))
     return live.alerts()
 
 
 def stream_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wet readings grouped into rain events, kept live from silver."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, SILVER))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir))
     play(live.track_rain, _replay(spark, data_dir, SILVER))
     return live.rain_events()
 
 
 def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request was answered within a minute, kept live from calls and replies."""
-    live = LiveWarehouse(scratch_warehouse(spark, data_dir, REQUESTS))
+    live = LiveWarehouse(scratch_warehouse(spark, data_dir))
     requests = _replay(spark, data_dir, REQUESTS, "requested_at")
     play(live.track_requests, requests, _replay(spark, data_dir, REPLIES, "received_at"))
     return live.outcomes.read().drop("requested_at")

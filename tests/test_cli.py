@@ -62,6 +62,9 @@ def test_files_go_through_the_single_tasks_under_changed_rules(spark, command, w
     assert values(warehouse.quarantine.read(), "name", "failed_rules") == [("Alba", "plausible")]
 
     command("release")
+    with pytest.raises(RuntimeError, match="build it first"):
+        command("dashboard", "temperature")
+    command("gold")
     command("--output", str(tmp_path / "trends"), "dashboard", "temperature")
     assert values(spark.read.parquet(str(tmp_path / "trends")), "city") == ["Alba", "Brig"]
 

@@ -6,7 +6,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.operators import merge
-from skyledger.operators.merge import newest_per_key, repeated_keys, replace_groups, row_changes, upsert, upsert_unique
+from skyledger.operators.merge import (
+    apply_changes,
+    newest_per_key,
+    repeated_keys,
+    replace_groups,
+    upsert,
+    upsert_changes,
+    upsert_unique,
+)
 from tests.builders import table_of
 from tests.compare import values
 
@@ -30,16 +38,21 @@ def test_upsert_updates_every_match_and_inserts_the_rest(spark, stored, incoming
 
 
 @some_examples
-@given(before=KEYED, after=KEYED)
-def test_applying_the_changes_gives_the_new_table(spark, before, after):
-    state = dict(before)
-    changes = values(row_changes(_rows(spark, before.items()), _rows(spark, after.items()), ["k"]), "*")
-    for change_type, k, v in changes:
-        if change_type in ("delete", "update_preimage"):
-            assert state.pop(k) == v
-            assert (k, v) not in after.items()
-    state |= {k: v for change_type, k, v in changes if change_type in ("insert", "update_postimage")}
-    assert state == after
+@given(before=KEYED, incoming=st.lists(st.tuples(KEYS, VALUES), min_size=4), keep_newer=st.booleans())
+def test_applying_the_changes_of_an_upsert_gives_its_result(spark, before, incoming, keep_newer):
+    def newest(key):
+        candidates = [v for k, v in [*incoming, *(before.items() if keep_newer else ())] if k == key]
+        return max(candidates, key=lambda v: -1 if v is None else v)
+
+    after = before | {k: newest(k) for k, _ in incoming}
+    expected = [("insert", k, v) for k, v in after.items() if k not in before]
+    for k in (k for k in before if before[k] != after[k]):
+        expected += [("update_preimage", k, before[k]), ("update_postimage", k, after[k])]
+
+    stored = _rows(spark, before.items())
+    changes = upsert_changes(stored, _rows(spark, incoming), ["k"], ["v"], keep_newer=keep_newer)
+    assert Counter(values(changes, "*")) == Counter(expected)
+    assert values(apply_changes(stored, changes, ["k"]), "*") == sorted(after.items())
 
 
 def test_a_key_with_many_lots_of_copies_keeps_them_all(spark, monkeypatch):

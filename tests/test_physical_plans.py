@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import session, weather
 from skyledger.operators.json_parse import extract_fields
-from skyledger.operators.merge import upsert_unique
+from skyledger.operators.merge import apply_changes, upsert_changes, upsert_unique
 from skyledger.operators.rules import accepted
 from skyledger.plans import queries as plans
 from skyledger.reports import queries as reports
@@ -68,6 +69,17 @@ def test_a_load_filters_in_the_scan_and_drops_copies_before_its_one_shuffle(spar
     assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
 
 
+def test_a_small_load_shuffles_no_stored_row_that_it_leaves_untouched(spark, data_dir):
+    stored = read_input(spark, data_dir, SILVER)
+    corrections = session.checkpointed(stored.limit(3).withColumn("batch_id", F.lit("late")))
+    changes = upsert_changes(stored, corrections, weather.SILVER_KEY, weather.SILVER_VERSION)
+    after_the_scan = plan_of(changes).partition(") Scan parquet")[2]
+    assert re.findall(r"\(\d+\) (\w+Join|Exchange)", after_the_scan)[0] == "BroadcastHashJoin"
+    merged = apply_changes(stored, session.checkpointed(changes), weather.SILVER_KEY)
+    assert not re.search(r"\(\d+\) Exchange", plan_of(merged))
+    assert (merged.count(), merged.where("batch_id = 'late'").count()) == (stored.count(), 3)
+
+
 def test_few_repeated_keys_are_picked_out_before_whole_facts_are_compared(spark, data_dir):
     steps = re.findall(r"\(\d+\) (\w+Join|HashAggregate)", plan_of(reports.duplicate_fact_keys(spark, data_dir)))
     assert steps[0] == "BroadcastHashJoin"

@@ -3,6 +3,7 @@
 import inspect
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
@@ -49,11 +50,9 @@ def test_query_equals_its_sql_and_is_stamped_with_the_time_of_the_run(spark, dat
     assert started <= stamped <= datetime.now(UTC)
 
 
-@pytest.mark.parametrize("query", [plans.full_workflow, plans.refresh_gold_from_changes])
-def test_day_folders_change_no_result(spark, data_root, query, monkeypatch):
-    monkeypatch.setattr("skyledger.plans.warehouse.DAY_FOLDERS_FROM_BYTES", 0)
-    small = str(data_root / "sf0.001")
-    assert_same(query(spark, small), run_sql(small, sql_definition(query.__name__)))
+def test_even_the_smallest_input_is_stored_in_day_folders(spark, data_root):
+    files = plans.upsert_fact(spark, str(data_root / "sf0.001")).inputFiles()
+    assert files and all("__part=2024-" in unquote(file) for file in files)
 
 
 def test_planned_calls_equal_their_sql_and_have_distinct_ids(spark, data_dir):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from skyledger.sources.table import Table, partition_of, write_of
+from skyledger.sources.table import Table, partition_of
 from skyledger.sources.upkeep import compact, count_files, expire
 from tests.builders import HOUR, table_of
 from tests.compare import values
@@ -82,11 +82,11 @@ def test_a_step_is_applied_once(spark, table):
 def test_a_rewrite_leaves_untouched_partitions_alone(spark, tmp_path):
     table = Table(spark, str(tmp_path / "t"), SCHEMA, F.col("day"))
     _fragment(table, 1)
-    before = table.manifest().folders
+    before = table.manifest().paths
     parts = table.partitions_of(table_of(spark, SCHEMA, (None, ""), (2, ""), (9, "")))
     table.rewrite(lambda stored: stored.where("day = 2").selectExpr("day", "upper(text) AS text"), parts)
     assert values(table.read(), "*") == [(1, "007"), (1, "007"), (2, "B")]
-    assert [partition_of(folder) for folder in table.manifest().folders if folder in before] == ["1"]
+    assert [partition_of(folder) for folder in table.manifest().paths if folder in before] == ["1"]
 
 
 def test_data_that_a_table_starts_from_is_never_changed(spark, table, tmp_path):
@@ -106,7 +106,7 @@ def test_compaction_keeps_every_row_in_fewer_files_and_then_rests(table):
     _fragment(table)
     compact(table)
     compacted = table.manifest()
-    assert count_files(table, compacted.folders) == (1 if table.partition_by is None else 3)
+    assert count_files(table, compacted.paths) == (1 if table.partition_by is None else 3)
     assert values(table.read(), "*") == [row for row in ROWS for _ in range(3)]
     compact(table)
     assert table.manifest() == compacted
@@ -117,20 +117,44 @@ def test_compaction_spreads_a_large_part_over_several_files(spark, table):
     for _ in range(8):
         table.append(rows)
     compact(table, target_bytes=table.folder.size() // 3)
-    assert 1 < count_files(table, table.manifest().folders) <= 4
+    assert 1 < count_files(table, table.manifest().paths) <= 4
     assert table.read().count() == 16_000
 
 
-def test_one_write_is_compacted_only_if_its_bulk_lies_in_small_files(spark, tmp_path):
-    def rows(count, files):
-        return spark.range(0, count, 1, files).selectExpr("1L AS day", "md5(string(id)) AS text")
+def _hashes(spark, count: int, files: int):
+    return spark.range(0, count, 1, files).selectExpr("1L AS day", "md5(string(id)) AS text")
 
-    scattered, with_crumbs = (Table(spark, str(tmp_path / name), SCHEMA) for name in ("scattered", "with_crumbs"))
-    scattered.append(rows(8000, 8))
-    with_crumbs.append(rows(8000, 1).union(rows(7, 7)))
-    for table in (scattered, with_crumbs):
-        compact(table, target_bytes=table.folder.size())
-    assert [count_files(table, table.manifest().folders) for table in (scattered, with_crumbs)] == [1, 8]
+
+def test_crumbs_are_compacted_and_expire_while_the_large_file_beside_them_stays(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"), SCHEMA)
+    table.append(_hashes(spark, 8000, 1).union(_hashes(spark, 7, 7)))
+    large = max(tmp_path.rglob("*.parquet"), key=lambda file: file.stat().st_size)
+    compact(table, target_bytes=large.stat().st_size)
+    assert count_files(table, table.manifest().paths) == 2
+    assert [expire(table, as_of=_in(hours)) for hours in (167, 169)] == [(0, []), (7, [])]
+    assert large.exists() and table.read().count() == 8007
+
+    table.replace(_hashes(spark, 1, 1))
+    assert expire(table, as_of=_in(169)) == (2, [])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1 and not table.manifest().retired
+
+
+def test_small_files_that_a_table_starts_from_are_compacted_into_its_own_folder(spark, table, tmp_path):
+    _hashes(spark, 160, 16).write.parquet(str(tmp_path / "source"))
+    table.start_from(str(tmp_path / "source"))
+    compact(table)
+    assert expire(table, as_of=_in(169)) == (0, [])
+    assert (count_files(table, table.manifest().paths), table.read().count()) == (1, 160)
+    assert len(list((tmp_path / "source").glob("*.parquet"))) == 16
+
+
+def test_only_the_newest_manifest_is_needed_and_the_others_expire(table):
+    _fragment(table)
+    expire(table, as_of=_in(169))
+    assert table.folder.children("manifests", "*.json") == [table.manifest().file_name]
+    compact(table)
+    assert expire(table, as_of=_in(169)).deleted_files > 0
+    assert table.read().count() == 12
 
 
 def test_a_stop_during_compaction_loses_and_doubles_nothing(table, monkeypatch):
@@ -148,7 +172,7 @@ def test_a_stop_during_compaction_loses_and_doubles_nothing(table, monkeypatch):
 
 def test_replaced_files_are_kept_for_168_hours_and_live_ones_for_ever(table):
     _fragment(table, 2)
-    replaced = table.manifest().folders
+    replaced = table.manifest().paths
     files = count_files(table, replaced)
     assert expire(table, as_of=_in(1000)) == (0, [])
     compact(table)
@@ -180,9 +204,9 @@ def test_an_abandoned_write_and_a_replaced_day_expire_but_not_the_days_beside_it
 
 def test_folders_of_an_earlier_run_are_reported_but_not_deleted(spark, table):
     _fragment(table, 2)
-    replaced = table.manifest().folders
+    replaced = table.manifest().paths
     later_run = Table(spark, table.folder.path, SCHEMA, table.partition_by)
     compact(later_run)
     deleted, reported = expire(later_run, as_of=_in(169))
-    assert (deleted, reported) == (0, table.locate(sorted(set(map(write_of, replaced)))))
-    assert all(Path(path.removeprefix("file:")).is_dir() for path in reported)
+    assert (deleted, [path for path in reported if "/data/" in path]) == (0, table.locate(replaced))
+    assert all(Path(path.removeprefix("file:")).exists() for path in reported)

@@ -3,10 +3,11 @@
 import pytest
 
 from skyledger import weather
-from skyledger.plans import audit, gold, recovery, silver, workflow
+from skyledger.plans import audit, gold, recovery, refresh, silver, workflow
 from skyledger.plans.warehouse import Warehouse
-from skyledger.sources.table import partition_of
-from tests.builders import at, bronze_of, key_of, payloads_of, reading, silver_of
+from skyledger.reports.dashboards import temperature_trends
+from skyledger.sources.table import Table, partition_of
+from tests.builders import at, bronze_of, key_of, payloads_of, reading, silver_of, table_of
 from tests.compare import assert_same, values
 
 FIRST = [
@@ -30,7 +31,7 @@ TABLES = ("quarantine", "silver", "locations", "conditions", "facts", "daily")
 
 
 def _kept_days(before, after) -> set[str]:
-    return {partition_of(folder) for folder in set(before.folders) & set(after.folders)}
+    return {partition_of(folder) for folder in set(before.paths) & set(after.paths)}
 
 
 def test_a_load_replaces_inserts_and_keeps_and_can_be_repeated(spark, warehouse):
@@ -54,8 +55,8 @@ def test_same_named_cities_collide_unless_the_key_is_widened(spark, warehouse, t
 
 def test_a_replay_never_undoes_a_newer_batch_and_replaces_its_rejects(spark, warehouse):
     warehouse.bronze.append(bronze_of(spark, *FIRST, *SECOND))
-    silver.load_batches(warehouse, ["b2", "b1", "it's unknown"])
-    silver.load_batches(warehouse, ["b1"], weather.RULES | {"humidity": "true"})
+    silver.load_batches(warehouse, table_of(spark, "batch_id string", ("b2",), ("b1",), ("unknown",)))
+    silver.load_batches(warehouse, table_of(spark, "batch_id string", ("b1",)), weather.RULES | {"humidity": "true"})
     assert values(warehouse.silver.read().where("name = 'Alba'"), "temp_celsius") == [10.0, 10.0, 10.0, 20.0]
     assert values(warehouse.quarantine.read(), "batch_id") == ["b2"]
 
@@ -75,7 +76,7 @@ def test_released_rows_join_silver_and_the_rest_stay_once(spark, warehouse):
 
 def test_incremental_runs_give_the_tables_of_full_runs(spark, tmp_path):
     third = [reading("Cove", 4, batch=3, last_updated="2024-04-03 1:00"), reading("Alba", 30, batch=3)]
-    full = Warehouse(spark, str(tmp_path / "full"), by_day=False)
+    full = Warehouse(spark, str(tmp_path / "full"))
     stepwise = Warehouse(spark, str(tmp_path / "stepwise"))
     for batch in (FIRST, SECOND, third):
         payloads = payloads_of(spark, *batch)
@@ -99,11 +100,10 @@ def test_incremental_runs_give_the_tables_of_full_runs(spark, tmp_path):
 def test_a_refresh_touches_only_changed_days_and_drops_emptied_ones(spark, warehouse):
     silver.load_silver(warehouse, bronze_of(spark, *FIRST))
     gold.build_gold(warehouse)
-    built_from, facts, daily = (table.manifest() for table in (warehouse.silver, warehouse.facts, warehouse.daily))
+    facts, daily = warehouse.facts.manifest(), warehouse.daily.manifest()
     silver.load_silver(warehouse, bronze_of(spark, *SECOND))
-    silver.publish_changes(warehouse, built_from.version)
-    touched = gold.refresh_gold(warehouse)
-    assert gold.refresh_gold(warehouse).isEmpty()
+    touched = refresh.refresh_gold(warehouse)
+    assert refresh.refresh_gold(warehouse).isEmpty()
 
     brig = f"location_key = '{key_of('Brig')}'"
     assert values(touched.where(brig), "day(observation_date)") == [1, 2]
@@ -114,19 +114,99 @@ def test_a_refresh_touches_only_changed_days_and_drops_emptied_ones(spark, wareh
     assert_same(warehouse.daily.read(), gold.daily_metrics(warehouse.facts.read()))
 
 
-def test_a_refresh_that_stopped_after_the_facts_still_clears_the_day_they_left(spark, warehouse, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+def _stop(*_, **__):
+    raise InterruptedError
 
-    for row in (reading(), reading(batch=2, region="South")):
-        warehouse.silver.replace(silver_of(spark, row))
-        gold.build_gold(warehouse)
-    warehouse.silver.replace(silver_of(spark, reading(batch=3, last_updated="2024-04-05 0:00")))
+
+def _assert_gold_is_current(warehouse):
+    assert_same(warehouse.daily.read(), gold.daily_metrics(warehouse.facts.read()))
+    assert gold.to_facts(warehouse.silver.read()).subtract(warehouse.facts.read()).isEmpty()
+    assert_same(warehouse.locations.read(), gold.location_dimension(warehouse.silver.read()))
+    assert_same(warehouse.conditions.read(), gold.condition_dimension(warehouse.silver.read()))
+
+
+@pytest.mark.parametrize(("table", "incremental"), [("daily", True), ("facts", True), ("daily", False)])
+def test_gold_that_stopped_halfway_still_clears_the_day_a_fact_left(spark, warehouse, monkeypatch, table, incremental):
+    warehouse.facts.append(gold.to_facts(silver_of(spark, reading())))
+    warehouse.silver.append(silver_of(spark, reading(batch=2, region="South", condition_code=7)))
+    gold.build_gold(warehouse)
+    silver.merge_readings(warehouse, silver_of(spark, reading(batch=3, last_updated="2024-04-05 0:00")))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouse.daily, "rewrite", stop)
-        workflow.update_gold(warehouse, incremental=True)
+        patch.setattr(getattr(warehouse, table), "publish", _stop)
+        workflow.update_gold(warehouse, incremental)
     workflow.update_gold(warehouse, incremental=True)
-    assert_same(warehouse.daily.read(), gold.daily_metrics(warehouse.facts.read()))
+    _assert_gold_is_current(warehouse)
+
+
+def test_a_refresh_for_one_new_day_reads_no_silver_and_only_the_facts_of_that_day(spark, warehouse, monkeypatch):
+    history = [reading(hours=24 * day) for day in range(8)] + [reading(hours=25, last_updated="2024-04-09 3:00")]
+    silver.merge_readings(warehouse, silver_of(spark, *history))
+    gold.build_gold(warehouse)
+    silver.merge_readings(warehouse, silver_of(spark, reading(hours=24 * 8, latitude=5.0), reading("Brig", 24 * 8)))
+
+    opened, read_paths = set(), Table.read_paths
+
+    def watched(table, manifest, paths):
+        opened.update((table.name, partition_of(path)) for path in paths)
+        return read_paths(table, manifest, paths)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read_paths", watched)
+        refresh.refresh_gold(warehouse)
+    assert {day for name, day in opened if name == warehouse.silver.name} == set()
+    assert {day for name, day in opened if name == warehouse.facts.name} == {"2024-04-02", "2024-04-08"}
+    _assert_gold_is_current(warehouse)
+
+
+def test_every_load_publishes_its_changes_once_even_if_it_stops(spark, warehouse, monkeypatch):
+    silver.merge_readings(warehouse, silver_of(spark, reading()))
+    correction = silver_of(spark, reading(batch=2))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse.silver, "publish", _stop)
+        silver.merge_readings(warehouse, correction)
+    silver.merge_readings(warehouse, correction)
+    assert_same(warehouse.silver.read(), correction)
+    assert values(warehouse.changes.read(), "silver_version", "change_type", "batch_id") == [
+        (1, "insert", "b1"),
+        (2, "update_postimage", "b2"),
+        (2, "update_preimage", "b1"),
+    ]
+    unchanged = warehouse.silver.manifest().paths
+    silver.merge_readings(warehouse, silver_of(spark, reading(batch=2), reading("Brig", batch=3, humidity=-1)))
+    assert warehouse.silver.manifest().paths == unchanged
+
+
+def test_gold_is_built_anew_after_silver_was_replaced(spark, warehouse):
+    silver.merge_readings(warehouse, silver_of(spark, reading()))
+    gold.build_gold(warehouse)
+    silver.replace_readings(warehouse, silver_of(spark, reading("Brig")))
+    assert not refresh.can_refresh(warehouse)
+
+
+def test_other_sessions_and_the_dashboard_read_the_current_gold(spark, tmp_path):
+    served = Warehouse(spark, str(tmp_path / "served, by name"), database="weather")
+    reader = spark.newSession()
+    served.run_log.create()
+    assert reader.sql("SELECT batch_id FROM weather.pipeline_runs").isEmpty()
+    for days in (1, 3):
+        silver.merge_readings(served, silver_of(spark, *(reading(hours=24 * day) for day in range(days))))
+        gold.build_gold(served)
+        assert_same(reader.sql("SELECT * FROM weather.gld_daily_weather_metrics"), served.daily.read())
+    assert_same(reader.table("weather.slv_weather_observations"), served.silver.read())
+    dashboard = gold.temperature_dashboard(served)
+    assert_same(dashboard, temperature_trends(served.silver.read()))
+    assert all("/gold/" in file for file in dashboard.inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("module", "task", "statuses"), [(audit, "log_checks", ["FAILED"]), (workflow, "maintain", ["SUCCESS", "FAILED"])]
+)
+def test_a_run_whose_audit_or_upkeep_crashes_ends_as_failed(spark, warehouse, monkeypatch, module, task, statuses):
+    warehouse.bronze.append(bronze_of(spark, reading()))
+    monkeypatch.setattr(module, task, _stop)
+    with pytest.raises(InterruptedError):
+        workflow.run_workflow(warehouse)
+    assert [status for _, status in values(warehouse.run_log.read(), "execution_timestamp", "status")] == statuses
 
 
 def test_a_failed_task_stops_the_later_ones_and_is_logged(spark, warehouse, monkeypatch):
