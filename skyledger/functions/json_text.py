@@ -1,7 +1,9 @@
 """Strict readings of JSON, where Spark's and Python's own readers are lenient."""
 
 import json
+import re
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ _SEAL = f"seal_{uuid.uuid4().hex}"
 # Reader options that switch off Spark's extensions to JSON, including its one reserved member name.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": f"no_{_SEAL}"}
 
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
+_AS_LONG_AS_A_BIGINT = re.compile("[0-9]{19}")
+
 # How Spark describes a VARIANT value of each kind.
 _VARIANT_TYPES = {
     "struct": "OBJECT",
@@ -42,10 +47,62 @@ def _refuse_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-def decode_object(text: str | None) -> dict | None:
-    """For code that runs inside tasks: the object in a text that ``is_json_object`` accepts, else None."""
+def _bigint_or_double(digits: str) -> int | float:
+    return int(digits) if len(digits) <= 20 and -(2**63) <= int(digits) < 2**63 else float(digits)
+
+
+def folded(text: str, levels: int) -> str:
+    """The text with every object or list that lies within ``levels`` others turned into a string of its own text.
+
+    Those parts are checked a few levels at a time, so no nesting can exhaust the stack. A bad one is a ValueError.
+    """
+    pieces, starts, depth, copied = [[]], [], 0, 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0] in "[{":
+            if depth > 0 and depth % levels == 0:
+                pieces[-1].append(text[copied : token.start()])
+                pieces.append([])
+                starts.append(copied := token.start())
+            depth += 1
+        elif token[0] in "]}":
+            depth -= 1
+            if depth > 0 and depth % levels == 0:
+                json.loads("".join([*pieces.pop(), text[copied : token.end()]]), parse_constant=_refuse_constant)
+                start, copied = starts.pop(), token.end()
+                pieces[-1].append(json.dumps("" if starts else text[start:copied]))
+    if starts:
+        raise ValueError("a bracket is never closed")
+    return "".join([*pieces[0], text[copied:]])
+
+
+class Decoded(NamedTuple):
+    """An object, and whether its text names some member twice. The last value then counts."""
+
+    members: dict
+    repeats_a_name: bool
+
+
+def decode_object(text: str | None, levels: int = 100) -> Decoded | None:
+    """For code that runs inside tasks: the one well-formed object in a text, else None.
+
+    A text nested too deeply for Python is ``folded`` at so many levels first.
+    """
+    repeats = []
+
+    def to_dict(pairs: list[tuple]) -> dict:
+        members = dict(pairs)
+        repeats.append(len(members) < len(pairs))
+        return members
+
+    def decoded(source: str):
+        whole_number = _bigint_or_double if _AS_LONG_AS_A_BIGINT.search(source) else None
+        return json.loads(source, object_pairs_hook=to_dict, parse_int=whole_number, parse_constant=_refuse_constant)
+
     try:
-        value = json.loads(text or "", parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        try:
+            value = decoded(text or "")
+        except RecursionError:
+            value = decoded(folded(text, levels))
+    except ValueError:
         return None
-    return value if isinstance(value, dict) else None
+    return Decoded(value, any(repeats)) if isinstance(value, dict) else None

@@ -7,62 +7,103 @@ runs in Python. Each Arrow batch of texts shrinks to one row per path before any
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import repeat
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.functions.json_text import decode_object
+from skyledger.operators.json_columns import count_columns, has_column
 from skyledger.session import checkpointed
 
-# More paths than this cannot be meant as columns: the texts must be using data as member names.
-MOST_PATHS = 10_000
+# What lies deeper than this is one string of JSON: in a table's columns, and in a description of paths.
+COLUMN_LEVELS = 12
+DESCRIBED_LEVELS = 1400
+# An object with more members than this uses data as names, so it asks for no columns.
+MOST_MEMBERS = 200
+# A write may add paths for a quarter of the columns that a table has left of these. Some paths need several.
+MOST_COLUMNS = 2000
 
-_SCALAR_KINDS = {float: "double", int: "bigint", bool: "boolean", str: "string", type(None): None}
+_KINDS = {dict: "struct", list: "array", float: "double", int: "bigint", bool: "boolean", str: "string"}
 _NAMES = pa.list_(pa.string())
-_COUNTS = pa.schema({"group": pa.string(), "steps": _NAMES, "kinds": _NAMES, "texts": pa.int64()})
+_COUNTS = pa.schema(
+    {
+        "group": pa.string(),
+        "steps": _NAMES,
+        "kinds": _NAMES,
+        "texts": pa.int64(),
+        "votes": pa.int64(),
+        "stored": pa.bool_(),
+    }
+)
 
 
-def _outline(value) -> tuple:
-    """A value's kind and the outlines of its parts by step: a member's name, or None for an element."""
-    kind = type(value)
-    if kind is dict:
-        return "struct", frozenset(zip(value, map(_outline, value.values())))
-    if kind is list:
-        return "array", frozenset((None, _outline(element)) for element in value)
-    if kind is int and not -(2**63) <= value < 2**63:
-        kind = float
-    return _SCALAR_KINDS[kind], ()
+def storable(name: str | None) -> str | None:
+    """A name without the lone surrogates that JSON can express and UTF-8 cannot."""
+    return name and name.encode(errors="replace").decode()
 
 
-def _paths_below(outline: tuple, above: tuple = ()) -> Iterator[tuple[tuple, str | None]]:
-    for step, part in outline[1]:
-        steps = (*above, step and step.encode(errors="replace").decode())
-        yield steps, part[0]
-        yield from _paths_below(part, steps)
+def _outline(document: dict, levels: int) -> frozenset[tuple]:
+    """Each object and list: its steps, whether no object on the way is too wide, and its parts' names and types.
 
-
-def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A step is a member's name, or None for an element.
+    """
+    containers, pending = set(), [((), True, document)]
+    while pending:
+        steps, narrow, value = pending.pop()
+        names, parts = (tuple(value), value.values()) if type(value) is dict else ((), value)
+        types, narrow = tuple(map(type, parts)), narrow and len(names) <= MOST_MEMBERS
+        containers.add((steps, narrow, names, types if names else frozenset(types)))
+        if len(steps) + 1 < levels and (dict in types or list in types):
+            named = zip(names or repeat(None), parts, types)
+            pending += [((*steps, storable(name)), narrow, part) for name, part, kind in named if kind in (dict, list)]
+    return frozenset(containers)
+
+
+def _paths_in(outline: frozenset[tuple], repeats_a_name: bool, levels: int) -> Iterator[tuple[tuple, str | None, bool]]:
+    """Steps, kind and narrowness of each value. The root appears only if Spark cannot read the text as it is."""
+    if repeats_a_name:
+        yield (), "struct", True
+    for steps, narrow, names, types in outline:
+        for name, kind in zip(names or repeat(None), types):
+            if kind in (dict, list) and len(steps) + 1 == levels:
+                kind = str
+                yield (), "struct", True
+            yield (*steps, storable(name)), _KINDS.get(kind), narrow
+
+
+def _count_paths(batches: Iterator[pa.RecordBatch], levels: int, stored: T.StructType) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        objects = zip(batch["group"].to_pylist(), map(decode_object, batch["text"].to_pylist()))
-        outlines = Counter((group, _outline(found)) for group, found in objects if found is not None)
-        kinds, texts = defaultdict(set), Counter()
-        for (group, outline), copies in outlines.items():
-            paths = list(_paths_below(outline))
-            for steps, kind in paths:
+        objects = zip(batch["group"].to_pylist(), map(decode_object, batch["text"].to_pylist(), repeat(levels)))
+        outlines = Counter(
+            (group, _outline(found.members, levels), found.repeats_a_name) for group, found in objects if found
+        )
+        kinds, texts, votes = defaultdict(set), Counter(), Counter()
+        for (group, *outline), copies in outlines.items():
+            paths = list(_paths_in(*outline, levels))
+            for steps, kind, _ in paths:
                 kinds[group, steps].add(kind)
-            texts.update({(group, steps): copies for steps, kind in paths if kind})
-        counts = [
-            {"group": group, "steps": steps, "kinds": sorted(found - {None}), "texts": texts[group, steps]}
+            texts.update({(group, steps): copies for steps, kind, _ in paths if kind})
+            votes.update({(group, steps): copies for steps, kind, narrow in paths if kind and narrow})
+        counts = (
+            (group, steps, sorted(found - {None}), texts[group, steps], votes[group, steps], has_column(stored, steps))
             for (group, steps), found in kinds.items()
-        ]
-        yield pa.RecordBatch.from_pylist(counts, _COUNTS)
+        )
+        yield pa.RecordBatch.from_pylist([dict(zip(_COUNTS.names, count)) for count in counts], _COUNTS)
 
 
-def _counts(rows: DataFrame, text: str, by: str | None = None) -> DataFrame:
-    """Per batch, ``group`` and path: its ``steps``, its ``kinds`` and the number of ``texts`` with a value there."""
-    return rows.select(by or F.lit(""), text).toDF("group", "text").mapInArrow(_count_paths, from_arrow_schema(_COUNTS))
+def _counts(rows: DataFrame, text: str, levels: int, stored: T.StructType, by: str | None = None) -> DataFrame:
+    """Per batch, ``group`` and path of ``steps``: its ``kinds`` and whether it is ``stored`` as a column already.
+
+    ``texts`` have a value there, and ``votes`` of them ask for a column.
+    """
+    texts = rows.select(by or F.lit(""), text).toDF("group", "text")
+    return texts.mapInArrow(partial(_count_paths, levels=levels, stored=stored), from_arrow_schema(_COUNTS))
 
 
 def _all_kinds() -> Column:
@@ -84,18 +125,26 @@ def describe_paths(rows: DataFrame, text: str, by: str | None = None) -> DataFra
     kinds = _all_kinds()
     data_type = F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double")
     paths = checkpointed(
-        _counts(rows, text, by)
+        _counts(rows, text, DESCRIBED_LEVELS, T.StructType(), by)
+        .where(F.size("steps") > 0)
         .groupBy("group", _spelled(F.col("steps")).alias("path"))
         .agg(
             data_type.otherwise("string").alias("data_type"),
             F.sum("texts").alias("texts"),
             F.min("steps").alias("steps"),
+            (F.arrays_overlap(kinds, F.lit(["array", "struct"])) & (F.size(kinds) > 1)).alias("hides"),
         )
     )
-    opaque = paths.where(F.col("data_type") == "string").select("group", F.col("path").alias("above"))
-    above = F.transform(F.slice("steps", 2, F.size("steps")), lambda _, depth: _spelled(F.slice("steps", 1, depth + 1)))
-    hidden = paths.withColumn("above", F.explode(above)).join(opaque, ["group", "above"], "left_semi")
-    shown = paths.join(hidden, ["group", "path"], "left_anti").drop("steps")
+    opaque = paths.where("hides")
+    depths = opaque.agg(F.collect_set(F.size("steps"))).scalar()
+    hidden = (
+        paths.withColumn("depths", depths)
+        .withColumn("depth", F.explode("depths"))
+        .where(F.col("depth") < F.size("steps"))
+        .withColumn("above", _spelled(F.slice("steps", 1, F.col("depth"))))
+        .join(opaque.select("group", F.col("path").alias("above")), ["group", "above"], "left_semi")
+    )
+    shown = paths.join(hidden, ["group", "path"], "left_anti").drop("steps", "hides")
     return shown.withColumnRenamed("group", by) if by else shown.drop("group")
 
 
@@ -119,12 +168,31 @@ class Seen:
         return node
 
 
-def take_census(rows: DataFrame, text: str) -> Seen:
-    """Everything found in the well-formed objects of ``text``. Only the paths are collected."""
-    paths = _counts(rows, text).groupBy("steps").agg(_all_kinds()).take(MOST_PATHS + 1)
-    if len(paths) > MOST_PATHS:
-        raise ValueError(f"{text} holds more than {MOST_PATHS} different paths, too many to store as columns")
+class Census(NamedTuple):
+    """The paths that get columns, and whether Spark can read all values of all texts into them as they are."""
+
+    root: Seen
+    regular: bool
+
+
+def take_census(rows: DataFrame, text: str, stored: T.StructType) -> Census:
+    """Choose the paths in ``text`` that get columns: those that have one, then the most common while there is room.
+
+    Spark ranks the paths, so no more are collected than a table may have columns.
+    """
+    columns = count_columns(stored)
+    room = max(MOST_COLUMNS - columns, 0) // 4
+    ranked = (
+        _counts(rows, text, COLUMN_LEVELS, stored)
+        .where(F.col("texts") > 0)
+        .groupBy("steps", "stored")
+        .agg(_all_kinds().alias("kinds"), F.sum("votes").alias("votes"))
+        .orderBy(F.desc("stored"), F.desc("votes"), F.size("steps"), "steps")
+        .take(columns + room + 1)
+    )
+    known = [path for path in ranked if path.stored and path.steps]
+    chosen = known + [path for path in ranked if path.votes and not path.stored][:room]
     root = Seen({"struct"})
-    for steps, kinds in paths:
-        root.at(steps).kinds.update(kinds)
-    return root
+    for path in chosen:
+        root.at(path.steps).kinds.update(path.kinds)
+    return Census(root, regular=len(chosen) == len(ranked))

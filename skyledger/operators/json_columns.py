@@ -71,6 +71,29 @@ def columns_of(member: str, columns: Sequence[T.StructField]) -> list[T.StructFi
     return [c for c in columns if c.name in column_names(member, form_of(c.dataType))]
 
 
+def has_column(schema: T.StructType, steps: Sequence[str | None]) -> bool:
+    """Whether a schema has a place for the values that member names, and None for an element, lead to."""
+    found: list[T.DataType] = [schema]
+    for step in steps:
+        if step is None:
+            found = [parent.elementType for parent in found if isinstance(parent, T.ArrayType)]
+        else:
+            structs = (parent for parent in found if isinstance(parent, T.StructType))
+            found = [column.dataType for parent in structs for column in columns_of(step, parent.fields)]
+        if not found:
+            return False
+    return True
+
+
+def count_columns(data_type: T.DataType) -> int:
+    """The members and list elements of a type, at all levels."""
+    if isinstance(data_type, T.ArrayType):
+        return 1 + count_columns(data_type.elementType)
+    if isinstance(data_type, T.StructType):
+        return sum(1 + count_columns(column.dataType) for column in data_type)
+    return 0
+
+
 def _columns_at(schema: T.StructType, path: str) -> list[tuple[str, str]]:
     """The SQL name and form of each column at a dotted path."""
     found: list[tuple[list[str], T.DataType]] = [([], schema)]

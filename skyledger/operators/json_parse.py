@@ -16,6 +16,10 @@ from skyledger.functions.json_text import STRICT, is_json_object, variant_is
 from skyledger.functions.sql import quoted
 from skyledger.operators.json_census import Seen, take_census
 from skyledger.operators.json_columns import LIST_OF, Field, column_names, columns_of, fits, form_of, nested_schema
+from skyledger.operators.json_rewrite import OTHER_MEMBERS, rewritten
+
+# A column of this name would hide the one in which Spark says what file a row comes from.
+_FILE_METADATA = "_metadata"
 
 # Among the kinds of a new member, the first in this order gets the member's plain name.
 _TYPES = {
@@ -144,19 +148,26 @@ def parse_objects(rows: DataFrame, text: str, stored: T.StructType | None = None
     """Add ``parsed`` and a column for every top-level member found in ``text``, nested as sent.
 
     The new columns agree in type with ``stored``, the schema of the table they are bound for. A row
-    whose text is not a well-formed object stays, with ``parsed`` false and nulls.
+    whose text is not a well-formed object stays, with ``parsed`` false and nulls. No text is refused:
+    the values for which a table has no room go to the map ``other_members``.
     """
-    seen = take_census(rows, text)
-    checked = rows.withColumn("parsed", is_json_object(text))
-    if not any(member.kinds for member in seen.members.values()):
-        return checked
-    members = _members(seen, stored or T.StructType(), checked.columns)
-    as_sent, renamed, sort_variants = _read_object(members)
-    well_formed = F.when(F.col("parsed"), F.col(text))
+    stored = stored or T.StructType()
+    seen, regular = take_census(rows, text, stored)
+    if regular:
+        readable, own = F.col(text), [*rows.columns, "parsed"]
+    else:
+        readable, own = F.col("_rewritten.text"), [*rows.columns, "parsed", F.col(f"_rewritten.{OTHER_MEMBERS}")]
+    reserved = [*rows.columns, "parsed", OTHER_MEMBERS, _FILE_METADATA]
+    texts = rows if regular else rows.withColumn("_rewritten", rewritten(text, seen))
+    checked = texts.withColumn("parsed", is_json_object(readable))
+    if not seen.members:
+        return checked.select(*own)
+    as_sent, renamed, sort_variants = _read_object(_members(seen, stored, reserved))
+    well_formed = F.when(F.col("parsed"), readable)
     objects = checked.withColumn("_object", F.from_json(well_formed, as_sent, STRICT).cast(renamed))
     if sort_variants:
         objects = objects.withColumn("_object", sort_variants(F.col("_object")))
-    return objects.select(*checked.columns, "_object.*")
+    return objects.select(*own, "_object.*")
 
 
 def extract_fields(rows: DataFrame, text: str, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:

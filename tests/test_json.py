@@ -3,12 +3,21 @@
 import json
 import random
 
-from skyledger.operators.json_columns import Field, field_columns, length_at
+import pytest
+
+from skyledger.functions.json_text import folded
+from skyledger.operators import json_census
+from skyledger.operators.json_columns import Field, count_columns, field_columns, length_at
 from skyledger.operators.json_parse import extract_fields
 from skyledger.plans.bronze import ingest_payloads
+from skyledger.plans.warehouse import Warehouse
 from skyledger.reports.profiles import payload_schema, schema_drift
 from skyledger.sources.inputs import read_payload_files
-from tests.builders import texts_of
+from skyledger.sources.upkeep import compact, count_files
+from skyledger.streaming.jobs import LiveWarehouse
+from skyledger.streaming.replay import catch_up, watch_folder
+from skyledger.weather import PAYLOAD_SCHEMA
+from tests.builders import at, table_of, texts_of
 from tests.compare import records, values
 
 FIELDS = [
@@ -19,6 +28,16 @@ FIELDS = [
 ODD_NUMBERS = [7, -0, 7.0, 7.5, 1e300, 2**63 - 1, 2**63]
 ODD_VALUES = [*ODD_NUMBERS, "7", "", "NaN", "ä\n", True, None, [], [1], {}, {"text": "x"}, [{}]]
 
+# Hostile payloads, made up for the test. Each also holds ordinary values.
+ORDINARY = '"current": {"temp_c": 2.5, "last_updated_epoch": 5}'
+WIDE = {f"k/{number}": number for number in range(10_001)}
+HOSTILE = [
+    f"{{{ORDINARY}, {json.dumps(WIDE)[1:]}",
+    *(f"{{{ORDINARY}, " + '"a": {' * depth + '"b": 1' + "}" * (depth + 1) for depth in (500, 1200)),
+    f'{{{ORDINARY}, "l": {"[" * 50_000}{"]" * 50_000}}}',
+    '{"current": {"temp_c": 2.5, "last_updated_epoch": 5, "uv": 1, "uv": 2}}',
+]
+
 
 def _strictly(document, field: Field):
     """What a field of a decoded document should read as."""
@@ -159,3 +178,70 @@ def test_drift_compares_each_batch_with_the_last_readable_one(spark):
         ("b4", "a", "removed", "double", None),
         ("b5", "b", "added", None, "array"),
     ]
+
+
+@pytest.mark.parametrize("arrival", ["together", "apart", "streamed"])
+def test_no_payload_stops_ingestion_or_changes_its_neighbours(spark, warehouse, tmp_path, arrival):
+    payloads = texts_of(spark, *HOSTILE, '{"current": "n/a"}', '{"fresh": {"x": 7}}')
+    if arrival == "streamed":
+        payloads.write.parquet(f"{tmp_path}/landed")
+        catch_up(LiveWarehouse(warehouse).ingest_payloads(watch_folder(spark, f"{tmp_path}/landed", PAYLOAD_SCHEMA)))
+    else:
+        for part in ["true"] if arrival == "together" else ["payload_id = 4", "payload_id < 4", "payload_id > 4"]:
+            ingest_payloads(warehouse.bronze, payloads.where(part))
+
+    bronze = warehouse.bronze.read()
+    fields = [Field(path, "double", path) for path in ("current.temp_c", "current.uv", "fresh.x")]
+    assert values(bronze, "payload_id", "parsed", "current.last_updated_epoch", *field_columns(bronze, fields)) == [
+        *((number, True, 5, 2.5, None, None) for number in range(4)),
+        (4, True, 5, 2.5, 2.0, None),
+        (5, True, None, None, None, None),
+        (6, True, None, None, None, 7.0),
+    ]
+    others = dict(values(bronze, "explode(other_members)"))
+    assert others == {f"/k~1{number}": str(number) for number in WIDE.values()}
+    (deep,) = values(bronze.where("payload_id = 2"), ".".join("a" * json_census.COLUMN_LEVELS))
+    assert HOSTILE[2].endswith(deep + "}" * json_census.COLUMN_LEVELS) and '"b": 1' in deep
+
+
+def test_names_that_are_data_never_outgrow_the_table_or_crowd_out_common_members(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(json_census, "MOST_COLUMNS", 70)
+    for batch in (1, 2):
+        texts = [json.dumps({"ids": {f"id{batch}x{number}": [number]}, f"zone{batch}": 1}) for number in range(100)]
+        ingest_payloads(warehouse.bronze, texts_of(spark, *texts, batch=batch))
+    assert count_columns(warehouse.bronze.schema()) <= 70
+    for row in records(warehouse.bronze.read()):
+        batch, number = row["batch_id"][1], row["payload_id"]
+        name, others = f"id{batch}x{number}", dict(row["other_members"] or [])
+        assert row[f"zone{batch}"] == 1
+        moved = ({f"/ids/{name}": f"[{number}]"}, {f"/ids/{name}/0": str(number)})
+        assert row["ids"].get(name) == [number] or others in moved
+
+
+def test_every_path_of_a_deep_payload_is_described(spark):
+    paths = values(payload_schema(texts_of(spark, HOSTILE[2])), "path", "data_type")
+    assert len(paths) == 1204
+    assert ("a." * 1200 + "b", "bigint") in paths
+
+
+def test_folding_keeps_deep_parts_as_text_and_still_checks_them():
+    assert json.loads(folded('{"a": [[ {"b": [["]\\""]]} ], 1]}', 2)) == {"a": ['[ {"b": [["]\\""]]} ]', 1]}
+    # Deliberately corrupted texts, made up for the test.
+    for broken in ("[[[[[[1,]]]]]]", "[[[[[[NaN]]]]]]", "[[[[[[1}]]]]]", "[[[[[[1]]"):
+        with pytest.raises(ValueError):
+            folded(broken, 2)
+
+
+def test_a_payload_that_lands_again_on_a_later_day_is_stored_once(spark, warehouse):
+    for hours in (0, 72):
+        again = table_of(spark, PAYLOAD_SCHEMA, (1, "b1", at(hours), "{}"))
+        ingest_payloads(Warehouse(spark, warehouse.root).bronze, again)
+    assert values(warehouse.bronze.read(), "ingestion_timestamp") == [at(0)]
+
+
+def test_a_member_named_like_sparks_file_column_does_not_stop_compaction(spark, warehouse):
+    payloads = texts_of(spark, *['{"_metadata": {"x": 1}}'] * 2)
+    for number in (0, 1):
+        ingest_payloads(warehouse.bronze, payloads.where(f"payload_id = {number}"))
+    compact(warehouse.bronze)
+    assert (count_files(warehouse.bronze, warehouse.bronze.manifest().paths), warehouse.bronze.read().count()) == (1, 2)
