@@ -53,12 +53,33 @@ def unaudited_batches(runs: DataFrame, checks: DataFrame, *layers: DataFrame) ->
     )
 
 
+def _periods_in_use(register: DataFrame) -> DataFrame:
+    """Each file's periods from ``added_at`` to ``removed_at``, with those that overlap merged, at its greatest size."""
+    file, removed = ("table_name", "path"), F.col("removed_at")
+    in_order = Window.partitionBy(*file).orderBy("added_at", removed, "size_bytes")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.bool_or(removed.isNull()).over(earlier) | (F.col("added_at") <= F.max(removed).over(earlier))
+    return (
+        register.select(*file, "added_at", removed, "size_bytes")
+        .dropna(subset="added_at")
+        .distinct()
+        .withColumn("opens", F.when(continues, 0).otherwise(1))
+        .withColumn("period", F.sum("opens").over(in_order))
+        .groupBy(*file, "period")
+        .agg(
+            F.min("added_at").alias("added_at"),
+            F.when(F.every(removed.isNotNull()), F.max(removed)).alias("removed_at"),
+            F.max("size_bytes").alias("size_bytes"),
+        )
+    )
+
+
 def storage_by_day(register: DataFrame) -> DataFrame:
     """Per table and UTC day with changes: files added and retired, and what is in use at the day's end."""
     change = F.when(F.col("event") == "added_at", 1).otherwise(-1)
     to_date = Window.partitionBy("table_name").orderBy("day")
     return (
-        register.distinct()
+        _periods_in_use(register)
         .unpivot(["table_name", "size_bytes"], ["added_at", "removed_at"], "event", "at")
         .where(F.isnotnull("at"))
         .groupBy("table_name", utc_day_of("at").alias("day"))

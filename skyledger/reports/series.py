@@ -11,31 +11,61 @@ from skyledger.reports.readings import BY_LOCATION, located, location_days, repo
 from skyledger.sources.service import HISTORY
 from skyledger.weather import LOCATION_DAY
 
+LONGEST_BRIDGED_GAP = 13 * HOUR
+HOURS_PER_LOT = 10_000
 
-def hourly_resample(silver: DataFrame, longest_gap: int = 13 * HOUR) -> DataFrame:
+
+def _on_line(at: Column, epoch: Column, value: Column, next_epoch: Column, next_value: Column) -> Column:
+    return value + (next_value - value) * ((at - epoch) / (next_epoch - epoch))
+
+
+def hourly_resample(silver: DataFrame, longest_gap: int = LONGEST_BRIDGED_GAP) -> DataFrame:
     """Temperature and pressure on every full hour, interpolated across short gaps only.
 
-    Each reading gives the hours from itself up to the next reading, so no grid is joined.
+    Each reading gives the hours from itself up to the next reading, so no grid is joined. They are
+    dealt out in lots first, so that many tasks share a gap of any length.
     """
     values = ("temp_celsius", "pressure")
-    epoch, next_epoch, hour = map(F.col, ("epoch", "next_epoch", "hour_epoch"))
-    first, last = F.ceil(epoch / HOUR) * HOUR, F.coalesce(next_epoch - 1, epoch)
+    epoch, next_epoch, lot, hour = map(F.col, ("epoch", "next_epoch", "lot", "hour_epoch"))
+    first, last, lot_seconds = F.ceil(epoch / HOUR) * HOUR, F.coalesce(next_epoch - 1, epoch), HOURS_PER_LOT * HOUR
     observed, bridged = hour == epoch, next_epoch - epoch <= longest_gap
     method = F.when(observed, "observed").when(bridged, "interpolated").otherwise("gap")
 
     def resampled(name: str) -> Column:
-        value = F.col(name)
-        on_line = value + (F.col(f"next_{name}") - value) * ((hour - epoch) / (next_epoch - epoch))
-        return F.when(observed, value).when(bridged, on_line).alias(name)
+        on_line = _on_line(hour, epoch, F.col(name), next_epoch, F.col(f"next_{name}"))
+        return F.when(observed, F.col(name)).when(bridged, on_line).alias(name)
 
     return (
         with_next(located(silver, *values), BY_LOCATION, "epoch", values)
         .where(first <= last)
-        .withColumn("hour_epoch", F.explode(F.sequence(first, last, F.lit(HOUR))))
+        .withColumn("lot", F.explode(F.sequence(first, last, F.lit(lot_seconds))))
+        # A stated number keeps Spark from merging partitions that look small before their hours are made.
+        .repartition(int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions")), "location_key", lot)
+        .withColumn("hour_epoch", F.explode(F.sequence(lot, F.least(lot + lot_seconds - 1, last), F.lit(HOUR))))
         .select("location_key", hour, method.alias("method"), *map(resampled, values))
     )
 
 
+def with_observed_temp(instants: DataFrame, silver: DataFrame, longest_gap: int = LONGEST_BRIDGED_GAP) -> DataFrame:
+    """Add the ``observed_temp`` at each row's ``location_key`` and ``epoch``, interpolated across short gaps only."""
+    epoch, before, after = map(F.col, ("epoch", "before", "after"))
+    readings = located(silver, F.struct(F.col("last_updated_epoch").alias("epoch"), "temp_celsius").alias("reading"))
+
+    def nearest(series: WindowSpec) -> dict[str, Column]:
+        sides = {"before": series, "after": series.orderBy(epoch.desc())}
+        return {name: F.last("reading", ignorenulls=True).over(side) for name, side in sides.items()}
+
+    on_line = _on_line(epoch, before["epoch"], before["temp_celsius"], after["epoch"], after["temp_celsius"])
+    bridged = after["epoch"] - before["epoch"] <= longest_gap
+    observed = F.when(before["epoch"] == epoch, before["temp_celsius"]).when(bridged, on_line)
+    together = instants.unionByName(readings, allowMissingColumns=True)
+    return (
+        with_window(together, BY_LOCATION, "epoch", nearest, behind=longest_gap, ahead=longest_gap)
+        .where(F.isnull("reading"))
+        .select(*instants.columns, observed.alias("observed_temp"))
+    )
+
+
 def time_weighted_daily(silver: DataFrame, holds_for: int = 6 * HOUR) -> DataFrame:
     """Mean temperature and solar energy per UTC day, each reading weighted by how long it held."""
     epoch, until, midnight, seconds = map(F.col, ("epoch", "until", "midnight", "seconds"))

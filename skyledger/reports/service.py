@@ -13,7 +13,7 @@ from skyledger.operators.series import with_window
 from skyledger.operators.summary import mean
 from skyledger.plans.polling import distinct_places
 from skyledger.reports.readings import BY_LOCATION, located, location_days, reported_days, reported_hours
-from skyledger.reports.series import hourly_resample
+from skyledger.reports.series import with_observed_temp
 from skyledger.sources.service import FORECAST, HISTORY
 from skyledger.weather import LOCATION_DAY
 
@@ -115,18 +115,18 @@ def forecast_accuracy(reports: DataFrame, silver: DataFrame) -> DataFrame:
 def hourly_forecast_accuracy(reports: DataFrame, silver: DataFrame, band_hours: int = 6) -> DataFrame:
     """The error of hourly forecast temperatures, by country and band of hours of lead.
 
-    They are compared with the resampled readings, so only full UTC hours outside gaps are verified.
+    Each is compared with the temperature at its own instant, whatever its zone's offset, unless that lies in a gap.
     """
-    hour = ["location_key", "hour_epoch"]
-    lead = F.col("hour_epoch") - F.unix_seconds("ingestion_timestamp")
+    hour = ["location_key", "epoch"]
+    lead = F.col("epoch") - F.unix_seconds("ingestion_timestamp")
     forecasts = (
         reported_hours(reports, FORECAST)
-        .withColumnsRenamed({"time_epoch": "hour_epoch", "temp_c": "forecast_temp"})
-        .dropna(subset=["hour_epoch", "forecast_temp"])
+        .withColumnsRenamed({"time_epoch": "epoch", "temp_c": "forecast_temp"})
+        .dropna(subset=["epoch", "forecast_temp"])
         .select(*hour, "country", *FORECAST_VERSION, (period(lead, band_hours * HOUR) * band_hours).alias("lead_hours"))
     )
-    observed = hourly_resample(silver).select(*hour, F.col("temp_celsius").alias("observed_temp")).dropna()
-    verified = newest_per_key(forecasts, [*hour, "lead_hours"], FORECAST_VERSION).join(observed, hour)
+    latest = newest_per_key(forecasts, [*hour, "lead_hours"], FORECAST_VERSION)
+    verified = with_observed_temp(latest, silver).dropna(subset="observed_temp")
     return _errors_by(verified, "country", "lead_hours")
 
 

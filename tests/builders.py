@@ -88,3 +88,17 @@ def texts_of(spark, *texts: str | None, batch: int = 1) -> DataFrame:
 def payloads_of(spark, *rows: dict) -> DataFrame:
     landed = [(i, row["batch_id"], row["ingestion_timestamp"], json.dumps(answer(row))) for i, row in enumerate(rows)]
     return table_of(spark, weather.PAYLOAD_SCHEMA, *landed)
+
+
+def day_report(endpoint: str, hours: float, *entries: dict, name: str | None = "Alba") -> dict:
+    """A forecast or history answer that was ingested some hours after START."""
+    return {
+        "endpoint": f"{endpoint}.json",
+        "location": {"name": name, "region": "North", "country": "Erewhon"},
+        "forecast": {"forecastday": list(entries)},
+        "ingestion_timestamp": at(hours),
+    }
+
+
+def reports_of(spark, *rows: dict) -> DataFrame:
+    return frame(spark, list(rows), weather.DAY_REPORT_SCHEMA)
