@@ -1,85 +1,100 @@
-"""How much warmer each location runs than its country, by exact two-way least squares.
+"""How much warmer each location runs than its country, by two-way least squares.
 
 A daily mean is modelled as a level for the country and day plus an offset for the location.
-Substituting the offsets out leaves one equation per day of a country, however many locations it has.
-Tasks add up these equations from the locations they hold, and each country's system, whose size
-only the calendar sets, is solved directly. So there is no iteration, even for long chains of overlap.
+Substituting the offsets out leaves one equation per day of a country. Conjugate gradients solve
+these without ever forming their matrix: each step is one pass over the location-days. A few steps
+suffice where locations share many days, and a chain of single shared days takes one per day.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.components import least_connected
+from skyledger.operators.components import with_component
 from skyledger.operators.summary import mean
 from skyledger.reports.readings import location_days
 from skyledger.session import broadcast_if_small, checkpointed
 
+TOLERANCE_CELSIUS = 0.001
+
+_DAY = ["country", "day"]
+_SOLUTION = ["component", "places", "level", "residual", "direction", "open"]
+
+
+def _day_node(day: Column | str) -> Column:
+    return F.concat_ws(" ", day, "country")
+
+
+def _excess_by_day(means: DataFrame, value: str) -> DataFrame:
+    """Per day, its number of ``places`` and the summed ``excess`` of their values over each place's own average."""
+    excess = F.col(value) - F.avg(value).over(Window.partitionBy("location_key"))
+    by_day = means.withColumn("excess", excess).groupBy(*_DAY)
+    return by_day.agg(F.count("*").alias("places"), F.sum("excess").alias("excess"))
+
+
+def _over_set(value: Column) -> Column:
+    """The sum over a connected set of days, whose size the calendar bounds."""
+    return F.sum(value).over(Window.partitionBy("component"))
+
+
+def _aimed(days: DataFrame, tolerance: float) -> DataFrame:
+    """Choose the next ``direction`` from the residuals, and mark the sets of days that are still ``open``.
 
-def _equation_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How strongly a batch's locations tie day to day, and on the diagonal each day's excess warmth."""
-    for batch in batches:
-        for country, locations in batch.groupby("country"):
-            lengths = locations["days"].map(len).to_numpy()
-            days, columns = np.unique(np.concatenate(locations["days"].tolist()), return_inverse=True)
-            rows = np.repeat(np.arange(len(locations)), lengths)
-            temps = np.concatenate(locations["temps"].tolist())
-            excess = np.bincount(columns, temps - (np.bincount(rows, temps) / lengths)[rows])
-            present = np.zeros((len(locations), len(days)))
-            present[rows, columns] = 1
-            ties = present.T @ (present / lengths[:, None])
-            day, other = np.nonzero(ties)
-            yield pd.DataFrame(
-                {
-                    "country": country,
-                    "day": days[day],
-                    "other": days[other],
-                    "tie": ties[day, other],
-                    "excess": np.where(day == other, excess[day], 0),
-                }
-            )
-
-
-def _solve_levels(terms: pd.DataFrame) -> pd.DataFrame:
-    """One country's daily levels. They average 0 within each set of days that locations tie together."""
-    days = np.unique(terms["day"])
-    day, other = np.searchsorted(days, terms["day"]), np.searchsorted(days, terms["other"])
-    ties = np.zeros((len(days), len(days)))
-    ties[day, other] = terms["tie"]
-    sets = least_connected(day, other, len(days))
-    equations = np.diag(ties.sum(axis=1)) - ties + (sets[:, None] == sets)
-    levels = np.linalg.solve(equations, np.bincount(day, terms["excess"]))
-    return pd.DataFrame({"country": terms["country"].iloc[0], "day": days, "level": levels, "day_set": sets})
-
-
-def location_temperature_offsets(silver: DataFrame) -> DataFrame:
-    """Each location's offset. Offsets average 0 among locations that chains of shared days connect."""
+    Two days are linked by at most two location-days per day of their set. That bounds the levels' error.
+    """
+    residual, set_size = F.col("residual"), _over_set(F.lit(1))
+    momentum = F.coalesce(F.try_divide(_over_set(residual**2 / F.col("places")), "last_norm"), F.lit(0))
+    aimed = days.withColumn("residual", residual - _over_set(residual) / set_size).withColumns(
+        {
+            "direction": residual / F.col("places") + momentum * F.col("direction"),
+            "open": F.nanvl(2 * set_size * _over_set(F.abs(residual)), F.lit(0)) > tolerance,
+        }
+    )
+    return checkpointed(aimed.select(*_DAY, *_SOLUTION))
+
+
+def _stepped(means: DataFrame, days: DataFrame) -> DataFrame:
+    """Move the open sets' levels along their direction to where the squared errors are least."""
+    residual, direction, excess, step = map(F.col, ("residual", "direction", "excess", "step"))
+    directions = broadcast_if_small(days.where("open").select(*_DAY, direction))
+    effects = _excess_by_day(means.join(directions, _DAY), "direction")
+    norm = _over_set(residual**2 / F.col("places"))
+    best_step = F.coalesce(F.try_divide(norm, _over_set(direction * excess)), F.lit(0))
+    return (
+        days.withColumn("excess", F.lit(0.0))
+        .unionByName(effects, allowMissingColumns=True)
+        .groupBy(*_DAY)
+        .agg(*(F.max(name).alias(name) for name in _SOLUTION), F.sum(excess).alias("excess"))
+        .withColumns({"step": best_step, "last_norm": norm})
+        .withColumns({"level": F.col("level") + step * direction, "residual": residual - step * excess})
+    )
+
+
+def _levels(means: DataFrame, tolerance: float) -> DataFrame:
+    """Each day's ``level``, and the ``component`` of days that chains of locations tie it to."""
+    next_day = F.lead("day").over(Window.partitionBy("location_key").orderBy("day"))
+    links = means.withColumn("next_day", next_day).dropna(subset="next_day")
+    edges = links.select(_day_node("day").alias("a"), _day_node("next_day").alias("b"))
+    start = with_component(_excess_by_day(means, "temp").withColumn("node", _day_node("day")), "node", edges)
+    zeros = dict.fromkeys(("level", "direction", "last_norm"), F.lit(0.0))
+    days = _aimed(start.withColumns({"residual": F.col("excess"), **zeros}), tolerance)
+    while not days.where("open").isEmpty():
+        days = _aimed(_stepped(means, days), tolerance)
+    return days.select(*_DAY, "component", "level")
+
+
+def location_temperature_offsets(silver: DataFrame, tolerance: float = TOLERANCE_CELSIUS) -> DataFrame:
+    """Each location's offset, within a tolerance. Offsets average 0 among locations that shared days connect."""
     means = checkpointed(
         location_days(silver, "country", temp=mean("temp_celsius")).select(
             "location_key", "country", F.unix_date("observation_date").alias("day"), "temp"
         )
     )
-    # A location's list has one item per day, and a country's group one row per pair of days.
-    levels = broadcast_if_small(
-        means.groupBy("location_key", "country")
-        .agg(F.collect_list(F.struct("day", "temp")).alias("series"))
-        .select("country", F.col("series.day").alias("days"), F.col("series.temp").alias("temps"))
-        .sortWithinPartitions("country")
-        .mapInPandas(_equation_terms, "country string, day int, other int, tie double, excess double")
-        .groupBy("country", "day", "other")
-        .agg(F.sum("tie").alias("tie"), F.sum("excess").alias("excess"))
-        .groupBy("country")
-        .applyInPandas(_solve_levels, "country string, day int, level double, day_set bigint")
-    )
     offsets = (
-        means.join(levels, ["country", "day"])
-        .groupBy("location_key", "country", "day_set")
+        means.join(broadcast_if_small(_levels(means, tolerance)), _DAY)
+        .groupBy("location_key", "country", "component")
         .agg(F.count("*").alias("days"), F.avg(F.col("temp") - F.col("level")).alias("uncentred"))
     )
-    centres = broadcast_if_small(offsets.groupBy("country", "day_set").agg(F.avg("uncentred").alias("centre")))
-    return offsets.join(centres, ["country", "day_set"]).select(
+    centres = broadcast_if_small(offsets.groupBy("component").agg(F.avg("uncentred").alias("centre")))
+    return offsets.join(centres, "component").select(
         "location_key", "country", "days", (F.col("uncentred") - F.col("centre")).alias("offset_celsius")
     )

@@ -21,6 +21,7 @@ from skyledger.session import broadcast_if_small, checkpointed
 from skyledger.weather import LOCATION_DAY
 
 # A larger difference between two temperatures that should agree is taken for a fault of the feed.
+# Such a case is still learned from, but counts as a difference of this size.
 _FAULT_CELSIUS = 15
 # A group's own mean error counts as much as its parent's once the group has this many cases.
 _CASES_TO_TRUST = 10
@@ -89,10 +90,9 @@ def predict_next_temperature(silver: DataFrame, cutoff: date, within: int = 13 *
     cases = checkpointed(_temperature_cases(silver, within))
     is_training = F.col("last_updated_epoch") < _epoch(cutoff)
     start, now, then = map(F.col, ("start", "sun_now", "sun_then"))
-    change = F.col("temp_celsius") - start
+    change = _clamped(F.col("temp_celsius") - start, -_FAULT_CELSIUS, _FAULT_CELSIUS)
     cycle = [wave(now * harmonic) - wave(then * harmonic) for harmonic in (1, 2) for wave in (F.sin, F.cos)]
-    training = cases.where(is_training & (F.abs(change) <= 2 * _FAULT_CELSIUS))
-    learned = fit_linear(training, change, cycle)
+    learned = fit_linear(cases.where(is_training), change, cycle)
     prediction = F.col("previous_temp") if learned is None else start + learned
     return cases.where(~is_training).select(
         "location_key", "last_updated_epoch", "temp_celsius", "previous_temp", prediction.alias("predicted_temp")
@@ -145,8 +145,8 @@ def impute_feels_like(silver: DataFrame, cutoff: date) -> DataFrame:
     # Vapour pressure in millibars, by the Magnus formula.
     vapour = humidity / 100 * 6.105 * F.exp(17.27 * air / (237.7 + air))
     is_training = felt.isNotNull() & (F.col("last_updated_epoch") < _epoch(cutoff))
-    training = silver.where(is_training & (F.abs(felt - temp) <= _FAULT_CELSIUS))
-    learned = fit_linear(training, felt - temp, (vapour, humidity, wind, air, wind * air, humidity * air))
+    effect = _clamped(felt - temp, -_FAULT_CELSIUS, _FAULT_CELSIUS)
+    learned = fit_linear(silver.where(is_training), effect, (vapour, humidity, wind, air, wind * air, humidity * air))
     estimate = temp if learned is None else temp + learned
     return silver.where(~is_training).select(
         "name", "last_updated_epoch", felt.isNull().alias("imputed"), felt, estimate.alias("estimate")

@@ -24,8 +24,9 @@ UNUSUAL_SCORE = 7
 _READING = ("location_key", "city", "last_updated_epoch")
 # The variance that rounding to one decimal adds. It also keeps the covariance invertible.
 _NOISE = 0.1**2 / 12
-# Departures beyond this are certainly faults, and would swamp the first estimate of the covariance.
+# Departures beyond this are certainly faults. They count as this large, or they would swamp the covariance.
 _ABSURD = 1000
+_REFITS = 3
 
 
 def _departures(silver: DataFrame) -> DataFrame:
@@ -79,17 +80,25 @@ def _scored(departures: DataFrame, precision: np.ndarray) -> DataFrame:
     return departures.withColumns(surprises).withColumn("score", F.sqrt(F.abs(squared)))
 
 
+def _pulled_in(departures: DataFrame, size: Column, most: float) -> DataFrame:
+    """Shrink the departures whose size is above a limit to that limit."""
+    shrunk = departures.withColumn("factor", most / F.greatest(size, F.lit(most)))
+    return shrunk.select(*((F.col(measure) * F.col("factor")).alias(measure) for measure in MEASURES))
+
+
 def unusual_reading_scores(silver: DataFrame) -> DataFrame:
     """Every reading's ``score``, whether that is ``unusual``, and the measure most to blame.
 
-    The covariance is learned twice, the second time without the readings that the first flags, so
-    that faults do not pass for normal variation.
+    The covariance is learned from all readings, a few times over. Each time, those that the last
+    estimate flags count as barely unusual, so that faults do not pass for normal variation.
     """
     departures = checkpointed(_departures(silver))
     unusual = F.col("score") >= UNUSUAL_SCORE
-    plausible = departures.where(F.greatest(*map(F.abs, MEASURES)) < _ABSURD)
-    normal = _scored(plausible, _precision(plausible)).where(~unusual)
+    plausible = _pulled_in(departures, F.greatest(*map(F.abs, MEASURES)), _ABSURD)
+    precision = _precision(plausible)
+    for _ in range(_REFITS):
+        precision = _precision(_pulled_in(_scored(plausible, precision), F.col("score"), UNUSUAL_SCORE))
     suspects = (F.struct(F.abs(f"{name}_surprise").alias("size"), F.lit(name).alias("name")) for name in MEASURES)
-    return _scored(departures, _precision(normal)).select(
+    return _scored(departures, precision).select(
         *_READING, "score", unusual.alias("unusual"), F.greatest(*suspects)["name"].alias("suspect_measure")
     )

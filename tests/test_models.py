@@ -62,6 +62,29 @@ def test_rain_probability_beats_the_share_of_wet_days(spark, data_dir):
     assert ((rows.wet_probability - rows.wet) ** 2).mean() <= 0.95 * ((share - rows.wet) ** 2).mean()
 
 
+def test_rain_probability_uses_nothing_measured_on_or_after_its_day(silver):
+    altered = _altered(silver, F.col("last_updated") >= "2024-04-02", precipitation_mm=50.0, cloud=0, pressure=900.0)
+    original, blind = (
+        predictions.predict_next_day_rain(rows, queries.CUTOFF).where("observation_date <= '2024-04-02'")
+        for rows in (silver, altered)
+    )
+    assert_same(blind.drop("wet"), original.drop("wet"))
+
+
+def test_a_corrected_forecast_uses_nothing_measured_on_or_after_its_day(spark, data_dir, silver):
+    reports = read_input(spark, data_dir, DAY_REPORTS)
+    original, blind = (
+        predictions.correct_forecast_bias(reports, rows, queries.CUTOFF).drop("observed_temp")
+        for rows in (silver, _altered(silver, F.col("last_updated") >= str(queries.CUTOFF), temp_celsius=50.0))
+    )
+    assert_same(blind, original)
+
+
+def test_an_extreme_training_case_is_clamped_and_not_left_out(spark):
+    rows = silver_of(spark, reading(hours=0, feels_like_celsius=500.0), reading(hours=30))
+    assert values(predictions.impute_feels_like(rows, date(2024, 4, 2)), "estimate") == [pytest.approx(25.0)]
+
+
 def test_rain_probability_is_low_if_it_never_rained_in_training(spark):
     days = silver_of(spark, *(reading(hours=24 * day) for day in (0, 1, 2, 3, 5)))
     ((day, probability),) = values(
@@ -151,15 +174,17 @@ def test_offsets_equal_a_dense_least_squares_fit_in_each_connected_set(spark):
     rows = [reading(name, 24 * day, temp_celsius=temp) for (name, day), temp in (chain | crowd).items()]
     rows += [reading("Lone", country="Elsewhere"), reading("C0", 1, temp_celsius=99.0, last_updated="junk")]
     expected = _least_squares_offsets(chain) | _least_squares_offsets(crowd) | {key_of("Lone", country="Elsewhere"): 0}
-    found = location_temperature_offsets(silver_of(spark, *rows))
+    found = location_temperature_offsets(silver_of(spark, *rows), tolerance=1e-6)
     assert dict(values(found, "location_key", "offset_celsius")) == pytest.approx(expected, abs=1e-6)
 
 
-@pytest.mark.parametrize("measure", ["dew_point", "pressure"])
-def test_planted_faults_are_found_and_blamed_on_their_measure(silver, measure):
+@pytest.mark.parametrize(
+    ("measure", "fault"), [("dew_point", 150), ("pressure", 150), ("dew_point", -25), ("wet_bulb", 15), ("cloud", 1e9)]
+)
+def test_planted_faults_are_found_and_blamed_on_their_measure(silver, measure, fault):
     # Deliberately corrupted readings, made up for the test.
     planted = F.pmod(F.xxhash64("name", "last_updated_epoch"), 200) == 0
-    scores = unusual_reading_scores(_altered(silver, planted, **{measure: F.col(measure) + 150}))
+    scores = unusual_reading_scores(_altered(silver, planted, **{measure: F.col(measure) + fault}))
     rows = _frame(scores.withColumnRenamed("city", "name").withColumn("planted", planted))
     assert len(rows) == silver.count()
     assert (rows.unusual & (rows.suspect_measure == measure))[rows.planted].mean() > 0.9
