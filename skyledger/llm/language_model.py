@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import gru
 from skyledger.llm.batches import offsets_of, ranges, raw_bytes, split_words, text_chunks
-from skyledger.llm.tables import staged
+from skyledger.llm.tables import shipped, staged
 from skyledger.session import spread
 
 # Each round's share of the documents and its learning rate. A short first round keeps the tasks' weights alike.
@@ -207,11 +207,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Other columns are ignored, and an empty table gives no rows.
     """
     vocabulary = model.vocabulary
-    shipped = docs.sparkSession.sparkContext.broadcast((vocabulary.frequent, model.masses, model.network))
+    parameters = shipped(docs.sparkSession, (vocabulary.frequent, model.masses, model.network))
 
     def score_chunks(batches: Batches) -> Batches:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            yield _score_chunk(chunk, *shipped.value)
+            yield _score_chunk(chunk, *parameters.value)
 
     schema = "doc_id long, n_tokens long, log_counts double, log_context double, rare array<string>"
     partly = staged(

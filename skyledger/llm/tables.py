@@ -1,8 +1,10 @@
 """Intermediate tables, constants in plans, and keys that identify any row of a corpus."""
 
 import json
+import pickle
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.session import scratch_path
@@ -28,6 +30,19 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if stored.count() <= BROADCAST_ROWS else "merge")
 
 
+class _WithItsCode:
+    def __init__(self, value):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def shipped(spark: SparkSession, value) -> Broadcast:
+    """Broadcast an object of bounded size together with its classes, which executors need not have installed."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def constant(value: list, data_type: str) -> Column:
     """A list as one literal. ``lit`` would make an expression, and a call into the JVM, of every element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
@@ -58,9 +73,14 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*own, *(value.alias(name) for name, value in results.items()))
 
 
+def has_repeats(census: DataFrame) -> bool:
+    """Whether a census of keys counts several ``copies`` of any."""
+    return not census.where(F.col("copies") > 1).isEmpty()
+
+
 def without_repeats(rows: DataFrame, census: DataFrame) -> DataFrame:
-    """One of ``keyed`` rows per key. They are shuffled only if the census of keys counts several ``copies`` of one."""
-    return rows if census.where(F.col("copies") > 1).isEmpty() else rows.dropDuplicates(KEY)
+    """One of ``keyed`` rows per key. They are shuffled only if the census has repeats."""
+    return rows.dropDuplicates(KEY) if has_repeats(census) else rows
 
 
 def numbered_copies(census: DataFrame) -> DataFrame:
