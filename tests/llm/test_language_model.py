@@ -21,10 +21,9 @@ def tokens_of(text):
 def slow_base(rows, training):
     counts = Counter(token for _, text in training for token in tokens_of(text))
     total = counts.total() + len(counts) + 1
-    return [
-        (doc_id, len(tokens), sum(t in counts for t in tokens), sum(math.log10((counts[t] + 1) / total) for t in tokens))
-        for doc_id, tokens in ((doc_id, tokens_of(text)) for doc_id, text in rows)
-    ]
+    for doc_id, text in rows:
+        seen = [counts[token] for token in tokens_of(text)]
+        yield doc_id, len(seen), len(seen) - seen.count(0), sum(math.log10((count + 1) / total) for count in seen)
 
 
 def assert_base_scores(scored, rows, training):
@@ -52,7 +51,8 @@ def test_the_state_is_carried_across_windows_and_cleared_at_ends(network):
         if seen == gru.END:
             state = np.zeros(5)
         update, reset = np.split(1 / (1 + np.exp(-2 * network.gates @ [*state, *network.embedding[seen], 1])), 2)
-        state = (1 - update) * state + update * np.tanh(network.candidate @ [*reset * state, *network.embedding[seen], 1])
+        candidate = np.tanh(network.candidate @ [*reset * state, *network.embedding[seen], 1])
+        state = (1 - update) * state + update * candidate
         group, member = divmod(wanted, gru.MEMBERS)
         classes, members = np.exp(network.classes @ [*state, 1]), np.exp(network.members[group] @ [*state, 1])
         expected.append(math.log(classes[group] / classes.sum() * members[member] / members.sum()))
@@ -71,7 +71,8 @@ def test_gradients_equal_finite_differences(network, matrix):
     (gradient,) = gru.gradients(network, lanes)
     nudge = network.with_weights(np.zeros_like(network.flat))
     getattr(nudge, matrix)[:] = random.normal(0, 1e-6, getattr(nudge, matrix).shape)
-    up, down = (-gru.log_probabilities(network.with_weights(network.flat + s * nudge.flat), lanes).mean() for s in (1, -1))
+    nudged = (network.with_weights(network.flat + sign * nudge.flat) for sign in (1, -1))
+    up, down = (-gru.log_probabilities(variant, lanes).mean() for variant in nudged)
     assert gradient @ nudge.flat == pytest.approx((up - down) / 2, rel=1e-5)
 
 

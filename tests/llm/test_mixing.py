@@ -33,7 +33,7 @@ def test_the_repetition_limit_overrides_the_entropy():
 
 
 def test_a_mix_that_is_even_enough_stays_natural():
-    assert choose_temperature({100: 1}, Mixture()).exponent == choose_temperature({99: 4, 101: 4}, Mixture()).exponent == 1
+    assert [choose_temperature(sizes, Mixture()).exponent for sizes in ({100: 1}, {99: 4, 101: 4})] == [1, 1]
 
 
 def test_a_budget_beyond_the_repetition_limit_is_refused():

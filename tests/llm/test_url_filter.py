@@ -74,7 +74,8 @@ def test_nested_tied_and_contradicting_rules_equal_brute_force(spark, many_parti
     rules = [(draw.choice(["allow", "block"]), *place()) for _ in range(300)]
     urls = ["https://" + "".join(place()) for _ in range(1000)]
     judged = judge_urls(pages_of(spark, urls), rule_table(spark, rules))
-    assert tuples(judged, "url", "host", "path", "rule", "verdict") == in_any_order(slow_verdict(u, rules) for u in urls)
+    expected = in_any_order(slow_verdict(url, rules) for url in urls)
+    assert tuples(judged, "url", "host", "path", "rule", "verdict") == expected
 
 
 def test_without_a_usable_rule_the_default_holds(spark):
