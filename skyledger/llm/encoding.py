@@ -1,76 +1,111 @@
 """Token ids for many texts at a time, from a vocabulary file of the ``tokenizers`` library."""
 
+from collections.abc import Iterable
 from functools import cached_property
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from skyledger.llm.batches import offsets_of, raw_bytes, split_words
 
-ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_000_000
 
+_IDS = pa.large_list(pa.uint32())
 _LONGEST_REMEMBERED = 40
-_TEXTS_AT_A_TIME = 1024
-_SPACED_TEXT = " One two,\n three\t\t4  5. "
+_WORDS_AT_A_TIME = 200
 _SENTENCE_MARKS = ".!?"
+_TRAILING_MARKS = ".,"
+_PROBE = " One two,\n thrEE\t\t4.  it's (five)., Élan... "
+
+
+def _detach_marks(words: pa.Array) -> pa.Array:
+    """Two parts per word. The second has any stops and commas that follow a last letter a-z, and is otherwise empty."""
+    data, bounds = raw_bytes(words)
+    stem_ends = bounds[:-1] + pc.binary_length(pc.ascii_rtrim(words, _TRAILING_MARKS)).to_numpy()
+    last = data[np.maximum(stem_ends - 1, bounds[:-1])]
+    offsets = np.repeat(bounds, 2)[1:]
+    offsets[1::2] = np.where((last >= ord("a")) & (last <= ord("z")), stem_ends, bounds[1:])
+    return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
 class Encoder:
     """Encodes texts exactly as the tokenizer does without special tokens.
 
-    A tokenizer that drops white space encodes each word by itself. Then only distinct words are encoded, and a bounded
-    number of them is remembered. Broadcast an encoder, and each worker keeps that memory from task to task.
+    Where the tokenizer drops white space, ignores case and marks the ends of words and punctuation, each distinct word
+    is encoded only once, and a bounded number of them is remembered. Broadcast an encoder, and each worker keeps that
+    memory from task to task. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and the offsets at which the texts' ids end. Null has none."""
-        if self._drops_white_space:
-            words, counts = split_words(texts)
-            distinct = words.dictionary_encode()
-            parts = self._encode_words(distinct.dictionary).take(distinct.indices)
-        else:
-            counts = np.ones(len(texts), np.int64)
-            parts = pa.array(self._ids(texts.fill_null("").to_pylist()), pa.large_binary())
-        data, bounds = raw_bytes(parts)
-        return data[: bounds[-1]].view(ID_TYPE), bounds[offsets_of(counts)[1:]] // ID_TYPE.itemsize
+        ids = self._word_by_word(texts) if self.works_by_word else self._each(texts.fill_null("").to_pylist())
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
+
+    @cached_property
+    def works_by_word(self) -> bool:
+        return bool(self._word_end) and self._word_by_word(pa.array([_PROBE])) == self._each([_PROBE])
 
     @cached_property
     def ends_sentence(self) -> np.ndarray:
         """For each id, whether its token closes a sentence."""
-        word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
-        endings = tuple(mark + word_end for mark in _SENTENCE_MARKS)
-        vocabulary = self._tokenizer.get_vocab()
-        closes = np.zeros(max(vocabulary.values()) + 1, bool)
-        closes[[number for token, number in vocabulary.items() if token.endswith(endings)]] = True
-        return closes
+        return self._tokens_ending(*(mark + self._word_end for mark in _SENTENCE_MARKS))
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        whole, *words = self._ids([_SPACED_TEXT, *_SPACED_TEXT.split()])
-        return whole == b"".join(words)
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for some in batched(texts, _TEXTS_AT_A_TIME)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-
-    def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._remembered.get, words))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(unknown, self._ids([words[index] for index in unknown])):
-            encoded[index] = ids
-            if len(self._remembered) < REMEMBERED_WORDS and len(words[index]) <= _LONGEST_REMEMBERED:
-                self._remembered[words[index]] = ids
-        return pa.array(encoded, pa.large_binary())
+    def _ends_word(self) -> np.ndarray:
+        return self._tokens_ending(self._word_end)
+
+    def _tokens_ending(self, *endings: str) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        matches = np.zeros(max(vocabulary.values()) + 1, bool)
+        matches[[number for token, number in vocabulary.items() if token.endswith(endings)]] = True
+        return matches
+
+    def _each(self, texts: Iterable[str]) -> pa.Array:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+        return pa.array([encoding.ids for encoding in chain.from_iterable(encodings)], _IDS)
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        words, counts = split_words(texts)
+        words = words.dictionary_encode()
+        parts = _detach_marks(words.dictionary)
+        parts = pc.if_else(pc.utf8_is_alpha(parts), pc.ascii_lower(parts), parts).dictionary_encode()
+        of_parts = self._recalled(parts.dictionary).take(parts.indices)
+        of_words = pa.LargeListArray.from_arrays(of_parts.offsets.to_numpy()[::2], of_parts.values).take(words.indices)
+        return pa.LargeListArray.from_arrays(of_words.offsets.take(offsets_of(counts)), of_words.values)
+
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Looking the many known words up among these few keeps the hash table small."""
+        places = np.full(len(words) + 1, -1)
+        places[pc.index_in(self._known_words, words).fill_null(-1).to_numpy()] = np.arange(len(self._known_words))
+        new = np.flatnonzero(places[:-1] < 0)
+        new_words = words.take(new)
+        new_ids = self._fresh(new_words)
+        places[new] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, new_ids]).take(places[:-1])
+
+        room = REMEMBERED_WORDS - len(self._known_words)
+        short = np.flatnonzero(pc.binary_length(new_words).to_numpy() <= _LONGEST_REMEMBERED)[:room]
+        self._known_words = pa.concat_arrays([self._known_words, new_words.take(short)])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids.take(short)])
+        return ids
+
+    def _fresh(self, words: pa.Array) -> pa.Array:
+        """Words of letters alone are encoded many to a call and told apart by their end marks, if each has just one."""
+        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        letters = words.filter(plain).to_numpy(zero_copy_only=False)
+        ids = self._each(map(" ".join, batched(letters, _WORDS_AT_A_TIME))).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        if len(ends) != len(letters):
+            return self._each(words.to_pylist())
+        both = [pa.LargeListArray.from_arrays(np.append(0, ends), ids), self._each(words.filter(~plain).to_pylist())]
+        return pa.concat_arrays(both).take(np.where(plain, plain.cumsum(), len(letters) + (~plain).cumsum()) - 1)

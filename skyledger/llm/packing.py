@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.llm.batches import ranges
+from skyledger.llm.batches import changes, ranges
 from skyledger.llm.encoding import Encoder
 from skyledger.llm.ordering import with_totals_before
 from skyledger.llm.tables import KEY, broadcast_if_few, keyed, numbered_copies, staged, without_repeats
@@ -50,7 +50,8 @@ class Packing:
 
 def candidate_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, packing: Packing) -> tuple[np.ndarray, np.ndarray]:
     """The rising token offsets at which a sequence may start or end, and the penalty of each."""
-    natural = np.unique(np.concatenate([[0], sentence_ends, doc_ends]))
+    natural = np.sort(np.concatenate([[0], sentence_ends, doc_ends]))
+    natural = natural[changes(natural)]
     stride = min(packing.stride, packing.length)
     extra = (np.diff(natural) - 1) // stride
     forced = np.repeat(natural[:-1], extra) + stride * ranges(np.ones_like(extra), extra)
