@@ -1,4 +1,4 @@
-"""Running totals over a whole table, without passing it through one task."""
+"""Running totals and even ranges over a whole table, without passing it through one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.tables import constant, staged
 
+MOST_RANGES = 100_000
+
 
 def with_totals_before(rows: DataFrame, order: Sequence[Column | str], **weights: Column) -> DataFrame:
     """Add, under each keyword, the sum of that integer weight over all earlier rows. The order must have no ties.
@@ -26,3 +28,26 @@ def with_totals_before(rows: DataFrame, order: Sequence[Column | str], **weights
         return earlier_ranges + F.sum(weights[name]).over(so_far) - weights[name]
 
     return ranged.withColumns({name: before(name) for name in weights}).drop("_range")
+
+
+def range_starts(rows: DataFrame, order: Sequence[str], weight: Column, least_weight: int) -> list[dict]:
+    """The first keys of ranges of equal weight, in an order of long columns without ties.
+
+    Unlike those of ``repartitionByRange``, they rest on all rows and are the same in every run. Ranges grow beyond
+    ``least_weight`` once there would be more than ``MOST_RANGES``, which bounds what is collected.
+    """
+    laid_out = staged(with_totals_before(rows, order, before=weight))
+    per_range = max(least_weight, (laid_out.agg(F.max("before")).first()[0] or 0) // MOST_RANGES + 1)
+    firsts = laid_out.groupBy(F.expr(f"before div {per_range}")).agg(F.min(F.struct(*order)).alias("first"))
+    return [first.asDict() for first in sorted(firsts.select("first.*").collect())]
+
+
+def range_number(order: Sequence[str], starts: list[dict]) -> Column:
+    """The number of the range that a row falls in, by binary search among the ``range_starts``."""
+    listed = constant(starts, f"array<struct<{', '.join(f'{name}: bigint' for name in order)}>>")
+    halving_steps = constant([1 << bit for bit in reversed(range(len(starts).bit_length()))], "array<int>")
+
+    def advance(number: Column, step: Column) -> Column:
+        return F.when(F.get(listed, number + step) <= F.struct(*order), number + step).otherwise(number)
+
+    return F.aggregate(halving_steps, F.lit(0), advance)

@@ -1,30 +1,33 @@
 """Packing documents into training sequences in their own order, by dynamic programming.
 
-The ordered corpus is split between documents into blocks of a few megabytes. One task tokenises a block and chooses the
-cuts that minimise its padding plus a penalty for each cut inside a document. Only a block's last sequence is short for
-want of text, which is about one in four hundred.
+The ordered corpus is split between documents into ranges of equal size, and the texts are shuffled to their ranges. A
+task tokenises a block of a few megabytes at a time, and chooses the cuts that minimise its padding plus a penalty for
+each cut inside a document. Only a block's last sequence is short for want of text, which is about one in four hundred.
 """
 
 import zlib
 from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.llm.batches import changes, ranges
+from skyledger.llm.batches import changes, offsets_of, ranges, run_starts
 from skyledger.llm.encoding import Encoder
-from skyledger.llm.ordering import with_totals_before
-from skyledger.llm.tables import KEY, broadcast_if_few, keyed, numbered_copies, staged, without_repeats
+from skyledger.llm.ordering import range_number, range_starts
+from skyledger.llm.tables import KEY, has_repeats, keyed, numbered_copies, shipped, staged
 from skyledger.llm.text import or_empty
 
+_ORDER = ["copy", *KEY]
 # Charging every row for its bookkeeping bounds the rows in a block of empty texts.
 _ROW_BYTES = 16
-_SEQUENCES_PER_BLOCK = 1 << 32
+_SEQUENCES_PER_RANGE = 1 << 40
 _COUNTS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy"]
 _PIECES = pa.schema([*((name, pa.int64()) for name in _COUNTS), ("ids", pa.list_(pa.int32()))])
 
@@ -84,9 +87,23 @@ def cheapest_cuts(offsets: list[int], penalties: list[int], length: int) -> list
     return [offsets[cut] for cut in reversed(chosen)]
 
 
-def _pack_block(block: pa.Table, encoder: Encoder, packing: Packing) -> pa.Table:
-    block = block.sort_by([(name, "ascending") for name in ("copy", *KEY)])
-    ids, text_ends = encoder.encode(block["text"].combine_chunks())
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows by the block of bytes in which each starts, wherever the batches end."""
+
+    def numbered_slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        offsets = [0]
+        for batch in batches:
+            offsets = offsets[-1] + offsets_of(batch["size"].to_numpy())
+            numbers = offsets[:-1] // block_bytes
+            for first, end in pairwise([*run_starts(numbers), batch.num_rows]):
+                yield numbers[first], batch.slice(first, end - first)
+
+    for _, slices in groupby(numbered_slices(), itemgetter(0)):
+        yield pa.concat_batches([rows for _, rows in slices])
+
+
+def _pack_block(block: pa.RecordBatch, first_sequence: int, encoder: Encoder, packing: Packing) -> pa.RecordBatch:
+    ids, text_ends = encoder.encode(block["text"])
     sentence_ends = np.flatnonzero(np.insert(encoder.ends_sentence[ids], text_ends, False)) + 1
     ids = np.insert(ids, text_ends, packing.end_id)
     doc_bounds = np.append(0, text_ends) + np.arange(len(text_ends) + 1)
@@ -103,12 +120,16 @@ def _pack_block(block: pa.Table, encoder: Encoder, packing: Packing) -> pa.Table
         "length": np.diff(bounds),
         "ids_crc32": [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)],
         "doc_tokens": np.diff(doc_bounds)[doc],
-        "sequence_id": block["block"][0].as_py() * _SEQUENCES_PER_BLOCK + sequence,
+        "sequence_id": first_sequence + sequence,
         "offset": starts - cuts[sequence],
         "copy": block["copy"].take(doc),
         "ids": pa.ListArray.from_arrays(bounds, ids.view("<i4")),
     }
-    return pa.table(pieces, _PIECES)
+    return pa.record_batch(pieces, _PIECES)
+
+
+def _size() -> Column:
+    return (F.octet_length(or_empty("text")).cast("long") + _ROW_BYTES).alias("size")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> DataFrame:
@@ -116,28 +137,35 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
 
     A piece has the ``length`` ``ids`` from ``start`` of its document's ``doc_tokens``, with their checksum
     ``ids_crc32``, and lies at ``offset`` of ``sequence_id``. Sequence ids rise with the documents' ids, with gaps
-    between blocks, and do not depend on the partitioning. A text longer than a sequence continues in the next ones.
+    between ranges, and do not depend on the partitioning. A text longer than a sequence continues in the next ones.
 
     A null or empty text is the end id alone. Null ids come last and a hash of the text orders equal ids. A repeated
     row is packed once per ``copy``, and all first copies come before all second ones, like epochs. Other columns are
     ignored, and an empty table gives no rows.
     """
-    rows = keyed(docs.select(F.col("doc_id").cast("long"), "text"))
-    size = (F.octet_length(or_empty("row.text")).cast("long") + _ROW_BYTES).alias("size")
-    census = staged(rows.groupBy(*KEY, size).agg(F.count("*").alias("copies")))
-    laid_out = with_totals_before(numbered_copies(census), ["copy", *KEY], before=F.col("size"))
-    blocks = staged(laid_out.select(*KEY, "copy", F.expr(f"before div {packing.block_bytes}").alias("block")))
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
-
-    def pack_block(block: pa.Table) -> pa.Table:
-        return _pack_block(block, encoder.value, packing)
+    rows = keyed(docs.select(F.col("doc_id").cast("long"), "text")).select(*KEY, "row.*")
+    copies = F.count("*").alias("copies")
+    census = staged(rows.groupBy(*KEY, _size()).agg(copies))
+    starts = range_starts(numbered_copies(census), _ORDER, F.col("size"), packing.block_bytes)
+    if has_repeats(census):
+        numbered = numbered_copies(rows.groupBy(rows.columns).agg(copies))
+    else:
+        numbered = rows.withColumn("copy", F.lit(0).cast("long"))
+    encoder = shipped(docs.sparkSession, Encoder(tokenizer_path))
+
+    def pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence = 0
+        for block in _blocks(batches, packing.block_bytes):
+            sequence = max(sequence, block["range"][0].as_py() * _SEQUENCES_PER_RANGE)
+            pieces = _pack_block(block, sequence, encoder.value, packing)
+            sequence = pieces["sequence_id"][-1].as_py() + 1
+            yield pieces
 
     return (
-        without_repeats(rows, census)
-        .join(broadcast_if_few(blocks), KEY)
-        .select("block", "copy", *KEY, "row.*")
-        .groupBy("block")
-        .applyInArrow(pack_block, from_arrow_schema(_PIECES))
+        numbered.select(range_number(_ORDER, starts).alias("range"), *_ORDER, "doc_id", "text", _size())
+        .repartitionById(max(len(starts), 1), "range")
+        .sortWithinPartitions(*_ORDER)
+        .mapInArrow(pack_range, from_arrow_schema(_PIECES))
     )
 
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from skyledger.llm import encoding, queries
+from skyledger.llm import encoding, ordering, queries
 from skyledger.llm.packing import Packing, assemble_sequences, candidate_cuts, cheapest_cuts, pack_documents
 from tests.compare import records
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, tuples
@@ -19,7 +19,7 @@ SMALL = Packing(end_id=2, length=128, block_bytes=5000)
 
 
 def assert_round_trip(pieces, rows, packing):
-    """Read in order, the sequences are gapless and spell out each document. Returns the share of them that is filled."""
+    """Read in order, the sequences are gapless and spell out each document. Returns how full they are."""
     tokenizer = Tokenizer.from_file(queries.tokenizer_path())
     fills, docs = defaultdict(int), []
     for piece in sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])):
@@ -44,7 +44,8 @@ def test_the_queue_finds_what_trying_every_previous_cut_finds(steps, length):
     penalty_at = dict(zip(offsets, [0, *(penalty for _, penalty in steps)]))
     least = {0: 0}
     for end in offsets[1:]:
-        least[end] = penalty_at[end] + min(cost + length - (end - at) for at, cost in least.items() if end - at <= length)
+        options = [cost + length - (end - start) for start, cost in least.items() if end - start <= length]
+        least[end] = penalty_at[end] + min(options)
     windows = list(pairwise(cheapest_cuts(offsets, list(penalty_at.values()), length)))
     assert (windows[0][0], windows[-1][1]) == (0, offsets[-1])
     assert all(0 < end - start <= length for start, end in windows)
@@ -61,14 +62,17 @@ def test_the_encoder_agrees_with_the_tokenizer_whatever_it_remembers(monkeypatch
     monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 20)
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
     tokenizer, encoder = Tokenizer.from_file(path), encoding.Encoder(path)
-    tricky = ["it's 's e ́é ΟΔΟΣ Σ", "a<|endoftext|>b <|endoftext|>", "x" * 3000]
+    tricky = ["it's 's e ́é ΟΔΟΣ Σ", "a<|endoftext|>b <|ENDOFTEXT|>", "x" * 3000]
+    tricky += ["... , a., A. é. 1. b!. c'. it's. J\u030c J\u030cx. \u0958a \u2adc 漢字。"]
+    assert encoder.works_by_word == file.startswith("word")
     for texts in ([None, ""], tricky, [*(text for _, text in odd_rows()), *tricky]):
         ids, ends = encoder.encode(pa.array(texts, pa.string()))
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
 
 
-def test_odd_rows_survive_a_round_trip_in_any_partitioning(spark, many_partitions):
+def test_odd_rows_survive_a_round_trip_in_any_partitioning(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(ordering, "MOST_RANGES", 13)
     rows = [*((n, prose(n, n % 50)) for n in range(200)), (300, "no stop " * 20_000), *[(7, "again")] * 99, *odd_rows()]
     pieces, again = (
         records(pack_documents(documents(spark, rows, partitions), queries.tokenizer_path(), SMALL))
