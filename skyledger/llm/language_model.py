@@ -5,7 +5,7 @@ The most frequent words are symbols of the network. Every other word shares a sy
 takes its add-one count's part of that symbol's probability. So the model is a distribution over the whole vocabulary
 and unseen words, and before training it is the unigram model.
 
-Training reads every training document once, in rounds. In each, all tasks start from the same weights and learn from
+Training reads every training document once, in phases. In each, all tasks start from the same weights and learn from
 their own documents, and Spark averages their weights.
 """
 
@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 from skyledger.llm import gru
 from skyledger.llm.batches import offsets_of, ranges, raw_bytes, split_words, text_chunks
 from skyledger.llm.tables import shipped, staged
-from skyledger.session import spread
 
-# Each round's share of the documents and its learning rate. A short first round keeps the tasks' weights alike.
-ROUNDS = ((1, 0.02), (3, 0.01), (12, 0.004))
+# Each phase's share of the documents and its learning rate. A short first phase keeps the tasks' weights alike.
+PHASES = ((1, 0.02), (3, 0.01), (12, 0.004))
 BROADCAST_WORDS = 250_000
 
 _SHARED_SYMBOLS = 384
@@ -84,6 +83,14 @@ def _symbols(words: pa.Array, ranks: np.ndarray) -> np.ndarray:
     return np.where((ranks >= 0) & (ranks < _OWN_SYMBOLS), ranks + 1, shared).astype(np.int16)
 
 
+def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
+    """The few distinct counts show which words have a chance, so that the many rare ones are never ranked."""
+    histogram = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    reached = accumulate(words for _, words in histogram)
+    least = next((count for (count, _), words in zip(histogram, reached) if words >= most), 0)
+    return counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(most).toArrow().combine_chunks()
+
+
 def _count_words(texts: DataFrame, broadcast_words: int) -> Vocabulary:
     def count_chunks(batches: Batches) -> Batches:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
@@ -95,8 +102,8 @@ def _count_words(texts: DataFrame, broadcast_words: int) -> Vocabulary:
     counts = staged(per_chunk.groupBy(word).agg(F.sum(count).alias("count")))
     tokens, distinct, ends = counts.agg(F.sum(count), F.count("*"), F.sum(F.when(word == _END_WORD, count))).first()
     short_words = counts.where(F.octet_length(word).between(1, _LONGEST_BROADCAST_WORD))
-    frequent = short_words.orderBy(count.desc(), word).limit(max(broadcast_words, _OWN_SYMBOLS)).toArrow()
-    return Vocabulary(counts, frequent.combine_chunks(), tokens or 0, distinct, ends or 0)
+    frequent = _most_frequent(short_words, max(broadcast_words, _OWN_SYMBOLS))
+    return Vocabulary(counts, frequent, tokens or 0, distinct, ends or 0)
 
 
 def _symbol_masses(vocabulary: Vocabulary) -> np.ndarray:
@@ -125,7 +132,7 @@ def _training_lanes(stream: np.ndarray) -> np.ndarray:
     return np.column_stack([np.append(gru.END, body[:-1, -1]).astype(body.dtype), body]).T
 
 
-def _train_round(texts: DataFrame, network: gru.Network, shortlist: pa.Array, learning_rate: float) -> gru.Network:
+def _train_phase(texts: DataFrame, network: gru.Network, shortlist: pa.Array, learning_rate: float) -> gru.Network:
     def learn(batches: Batches) -> Batches:
         trainer, tokens = gru.Trainer(network, learning_rate), 0
         for chunk in text_chunks(batches, _CHUNK_BYTES):
@@ -155,14 +162,14 @@ def fit_language_model(
     Only ``broadcast_words`` short words ever leave the cluster, and no score depends on that number. The weights vary
     slightly with the partitioning. Without any rows the model stays untrained and knows no word.
     """
-    texts = spread(docs.select("text"))
+    texts = docs.select("text")
     vocabulary = _count_words(texts, broadcast_words)
     masses = _symbol_masses(vocabulary)
     network = gru.Network.from_masses(masses, hidden, embedded, seed)
-    shares, learning_rates = zip(*ROUNDS)
+    shares, learning_rates = zip(*PHASES)
     lot = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(sum(shares)))
     for (first, end), learning_rate in zip(pairwise(accumulate(shares, initial=0)), learning_rates):
-        network = _train_round(texts.where((lot >= first) & (lot < end)), network, vocabulary.shortlist, learning_rate)
+        network = _train_phase(texts.where((lot >= first) & (lot < end)), network, vocabulary.shortlist, learning_rate)
     return LanguageModel(vocabulary, masses, network)
 
 
@@ -215,13 +222,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     schema = "doc_id long, n_tokens long, log_counts double, log_context double, rare array<string>"
     partly = staged(
-        spread(docs.select(F.col("doc_id").cast("long"), "text"))
+        docs.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(score_chunks, schema)
         .withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")})
     )
     rare = (
         partly.select("row", F.explode("rare").alias("word"))
-        .join(vocabulary.all_words.hint("shuffle_hash"), "word")
+        .join(vocabulary.all_words.hint("merge"), "word")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare_known"), F.sum(F.log1p("count")).alias("rare_log_counts"))
     )

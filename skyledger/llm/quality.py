@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.tables import constant, unwrapped
+from skyledger.llm.tables import constant, hash_sample, unwrapped
 from skyledger.llm.text import bind, has_word, lines_of, or_empty, words_of
 
 SYMBOLS = "[#*$%&|<>]"
@@ -52,13 +52,13 @@ def fit_ngram_ratio(
 ) -> NgramRatio:
     """Compare the documents whose ``doc_id`` is in ``trusted`` with all documents.
 
-    The target is fitted on at most ``most_trusted`` ids, those of least hash, which bounds their broadcast. The
+    The target is fitted on at most ``most_trusted`` ids, chosen by hash, which bounds their broadcast. The
     corpus side counts every row, repeats included. Its counts are scaled to the target's size before ``smoothing``
     is added to both, so a bucket with little evidence has a ratio near 1. Without trusted words every ratio is 1.
     """
     if buckets < 1 or smoothing <= 0:
         raise ValueError("buckets and smoothing must be positive")
-    target = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted)
+    target = hash_sample(trusted.select("doc_id").distinct(), "doc_id", most_trusted)
     cells = [bucket + kind * buckets for kind, bucket in enumerate(_buckets(F.col("pair"), buckets))]
     counts = (
         docs.select("doc_id", "text")

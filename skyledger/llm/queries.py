@@ -49,12 +49,12 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the least id in its group of near-duplicates."""
-    return simhash.simhash_groups(read_input(spark, data_dir, DOCUMENTS))
+    return simhash.simhash_groups(spread(read_input(spark, data_dir, DOCUMENTS)))
 
 
 def recurrent_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a recurrent and a unigram model, both learned from six folds of seven."""
-    docs = read_input(spark, data_dir, DOCUMENTS)
+    docs = spread(read_input(spark, data_dir, DOCUMENTS))
     held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
     model = language_model.fit_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
@@ -107,7 +107,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics and n-gram log ratio, and whether it is kept."""
-    docs = spread(read_input(spark, data_dir, DOCUMENTS).select("doc_id", "text"))
+    docs = read_input(spark, data_dir, DOCUMENTS).select("doc_id", "text")
     judged = quality.judge_quality(docs, labelled_quality_rules(docs, data_dir))
     statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *statistics, "base_failed", "kept", "log_ratio")

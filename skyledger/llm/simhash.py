@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.tables import KEY, broadcast_if_few, constant, keyed, staged, unwrapped, without_repeats
 from skyledger.operators.components import with_component
-from skyledger.session import spread
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -48,9 +47,9 @@ def _fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
             bits = np.array([fingerprint(text.as_py() or b"", shingle_words) for text in batch["text"]], np.uint64)
             yield batch.drop_columns("text").append_column("bits", pa.array(bits.view(np.int64)))
 
-    texts = rows.select(*KEY, F.col("row.doc_id").cast("long"), F.col("row.text").cast("binary").alias("text"))
-    texts = texts.toDF(*KEY, "doc_id", "text")
-    return staged(spread(texts).mapInArrow(add_bits, "doc long, digest long, doc_id long, bits long"))
+    doc_id, text = F.col("row.doc_id").cast("long"), F.col("row.text").cast("binary")
+    texts = rows.select(*KEY, doc_id.alias("doc_id"), text.alias("text"))
+    return staged(texts.mapInArrow(add_bits, "doc long, digest long, doc_id long, bits long"))
 
 
 def near_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -66,6 +65,8 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     balls = (
         fingerprints.select("bits")
         .distinct()
+        # A stated number keeps Spark from merging partitions that look small before their balls are made.
+        .repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bits")
         .select("bits", F.explode(constant(masks, "array<bigint>")).alias("mask"))
         .select(F.col("bits").bitwiseXOR(F.col("mask")), "bits")
     )

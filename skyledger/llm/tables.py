@@ -48,6 +48,12 @@ def constant(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def hash_sample(distinct: DataFrame, column: str, most: int) -> DataFrame:
+    """A repeatable sample of at most so many rows. They are thinned out before one task has to choose among them."""
+    draw = F.xxhash64(column)
+    return distinct.where(F.pmod(draw, F.lit(distinct.count() + 1)) < 2 * most).orderBy(draw, column).limit(most)
+
+
 def content_hash(text: Column | str) -> list[Column]:
     """128 bits that stand for a text, as ``high`` and ``low``. 64 would collide among billions of texts."""
     return [F.xxhash64(F.lit(1), text).alias("high"), F.xxhash64(F.lit(2), text).alias("low")]

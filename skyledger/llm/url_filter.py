@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.tables import staged, unwrapped
+from skyledger.llm.tables import hash_sample, staged, unwrapped
 from skyledger.llm.text import or_empty
 
 ALLOW, BLOCK = "allow", "block"
@@ -57,7 +57,7 @@ def prefix_join(keys: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     entries = staged(tagged(keys, False).union(tagged(prefixes, True)).distinct())
     ranges = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = entries.orderBy(F.xxhash64("key")).limit(ranges * _SAMPLES_PER_RANGE).collect()
+    sample = hash_sample(entries, "key", ranges * _SAMPLES_PER_RANGE).collect()
     cuts = sorted(bytes(row.key) for row in sample)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
