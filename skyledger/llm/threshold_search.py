@@ -6,6 +6,7 @@ full. No unread vector can score more than the values at the reading fronts woul
 its k-th score beats that bound. The shards' winners are then merged.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,15 +14,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm.batches import changes
 from skyledger.llm.tables import staged
 
-SHARD_ROWS = 8192
-BLOCK_QUERIES = 512
+# Each vector is copied once per part of the other side, so equal parts shuffle least.
+SHARD_ROWS = BLOCK_QUERIES = 32_768
 
+_QUERIES_AT_A_TIME = 128
 _LONG = np.iinfo(np.int64)
 _EXACT_IN_DOUBLES = 1 << 53
+_FOUND = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
 
 
 def quantised(vector: Column | str, scale: int) -> Column:
@@ -56,51 +60,71 @@ def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.clip(left.astype(object) @ right.astype(object).T, _LONG.min, _LONG.max).astype(np.int64)
 
 
-def threshold_top_k(
-    queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, candidate_ids: np.ndarray, k: int
-) -> tuple[Hits, int]:
+class SortedLists:
+    """A shard's vectors and their rising ids, with the row numbers and the values along each dimension in order."""
+
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray):
+        self.vectors, self.ids = vectors, ids
+        self.rows = np.argsort(vectors, axis=0)
+        self.values = np.take_along_axis(vectors, self.rows, axis=0)
+
+    def met(self, queries: np.ndarray, depth: int) -> np.ndarray:
+        """Which rows the queries have come across after reading so deep."""
+        met = np.full(len(self.ids), depth == len(self.ids))
+        met[self.rows[-depth:, (queries >= 0).any(axis=0)]] = True
+        met[self.rows[:depth, (queries < 0).any(axis=0)]] = True
+        return met
+
+    def bounds(self, queries: np.ndarray, depth: int) -> np.ndarray:
+        """For each query, the most that a row can score which it has not met at this depth."""
+        fronts = np.concatenate([self.values[-depth], self.values[depth - 1]])
+        return _products(np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]), fronts[None, :])[:, 0]
+
+
+def threshold_top_k(lists: SortedLists, queries: np.ndarray, query_ids: np.ndarray, k: int) -> tuple[Hits, int]:
     """Each query's k best candidates of another id, and how many pairs were scored to find them.
 
     The queries read the lists together and to twice the depth at each step, so that scoring is a matrix product.
     """
-    lists = np.argsort(candidates, axis=0)
-    values = np.take_along_axis(candidates, lists, axis=0)
-    signed_parts = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
     hits = Hits(*(np.empty(0, np.int64) for _ in range(3)))
     kth_score = np.full(len(queries), _LONG.min)
-    active, unread = np.arange(len(queries)), np.ones(len(candidates), bool)
+    active, unread = np.arange(len(queries)), np.ones(len(lists.ids), bool)
     depth, scored = 0, 0
     while len(active) and unread.any():
-        depth = min(max(2 * depth, k), len(candidates))
-        met = np.full(len(candidates), depth == len(candidates))
-        met[lists[-depth:, (queries[active] >= 0).any(axis=0)]] = True
-        met[lists[:depth, (queries[active] < 0).any(axis=0)]] = True
-        fresh = np.flatnonzero(met & unread)
+        depth = min(max(2 * depth, k), len(lists.ids))
+        fresh = np.flatnonzero(lists.met(queries[active], depth) & unread)
         unread[fresh] = False
-        scores = _products(queries[active], candidates[fresh])
+        scores = _products(queries[active], lists.vectors[fresh])
         scored += scores.size
 
-        other = query_ids[active, None] != candidate_ids[fresh]
+        other = query_ids[active, None] != lists.ids[fresh]
         floor = kth_score[active]
         if len(fresh) >= k and (floor == _LONG.min).any():
             floor = np.maximum(floor, np.partition(np.where(other, scores, _LONG.min), -k, axis=1)[:, -k])
         rows, columns = np.nonzero((scores >= floor[:, None]) & other)
         hits, places = hits.best(k, Hits(active[rows], fresh[columns], scores[rows, columns]))
         kth_score[hits.query[places == k - 1]] = hits.score[places == k - 1]
-
-        fronts = np.concatenate([values[-depth], values[depth - 1]])
-        bounds = _products(signed_parts[active], fronts[None, :])[:, 0]
         # An unread vector that only equals the k-th score could still win the tie.
-        active = active[bounds >= kth_score[active]]
+        active = active[lists.bounds(queries[active], depth) >= kth_score[active]]
     return hits, scored
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
 
+def _search(block: pa.Table, shard: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    shard = shard.sort_by("vec_id")
+    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 0 for side in (block, shard))
+    lists = SortedLists(_matrix(shard["vector"], width), shard["vec_id"].to_numpy())
+    for asked in block.to_batches(_QUERIES_AT_A_TIME):
+        query_ids = asked["vec_id"].to_numpy()
+        hits, _ = threshold_top_k(lists, _matrix(asked["vector"], width), query_ids, k)
+        yield pa.record_batch([query_ids[hits.query], lists.ids[hits.candidate], hits.score], _FOUND)
+
+
 def _dealt(vectors: DataFrame, part: str, rows_per_part: int) -> tuple[DataFrame, Column]:
     """The distinct usable rows with the number of their part, and a generator of all part numbers."""
     usable = staged(vectors.select(F.col("vec_id").cast("long"), "vector").dropna().distinct())
@@ -127,18 +151,14 @@ def top_inner_products(
     stored, every_shard = _dealt(candidates, "shard", shard_rows)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("vec_id")
-        width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 0 for side in (block, shard))
-        query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-        hits, _ = threshold_top_k(_matrix(block["vector"], width), query_ids, _matrix(shard["vector"], width), ids, k)
-        return pa.table({"query_id": query_ids[hits.query], "vec_id": ids[hits.candidate], "score": hits.score})
+        return pa.Table.from_batches(_search(block, shard, k), _FOUND)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
         asked.withColumn("shard", every_shard)
         .groupBy("block", "shard")
         .cogroup(stored.withColumn("block", every_block).groupBy("block", "shard"))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
+        .applyInArrow(search, from_arrow_schema(_FOUND))
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )

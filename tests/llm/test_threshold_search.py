@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.definitions import sql_definition
 from skyledger.llm import queries
-from skyledger.llm.threshold_search import quantised, threshold_top_k, top_inner_products
+from skyledger.llm.threshold_search import SortedLists, quantised, threshold_top_k, top_inner_products
 from tests.compare import assert_same, plan_of, run_sql, values
 
 
@@ -22,7 +22,7 @@ def slow_search(asked, stored, k):
 @given(st.integers(0, 999), st.integers(1, 60), st.integers(0, 4), st.integers(1, 6), st.sampled_from([1, 9, 2**40]))
 def test_stopping_early_loses_no_winner_and_no_tie(seed, rows, width, k, largest):
     vectors = np.random.default_rng(seed).integers(-largest, largest + 1, (rows, width))
-    hits, _ = threshold_top_k(vectors[:3], np.arange(rows)[:3], vectors, np.arange(rows), k)
+    hits, _ = threshold_top_k(SortedLists(vectors, np.arange(rows)), vectors[:3], np.arange(rows)[:3], k)
     listed = list(enumerate(vectors.tolist()))
     expected = [(query, n, score) for query, _, n, score in slow_search(listed[:3], listed, k)]
     assert list(zip(hits.query, hits.candidate, hits.score)) == expected
@@ -30,7 +30,7 @@ def test_stopping_early_loses_no_winner_and_no_tie(seed, rows, width, k, largest
 
 def test_few_vectors_are_scored_where_the_bound_falls_fast():
     vectors = np.random.default_rng(0).integers(-1000, 1000, (20_000, 2))
-    _, scored = threshold_top_k(np.array([[3, -2]]), np.array([-1]), vectors, np.arange(len(vectors)), 5)
+    _, scored = threshold_top_k(SortedLists(vectors, np.arange(len(vectors))), np.array([[3, -2]]), np.array([-1]), 5)
     assert scored < len(vectors) / 10
 
 
