@@ -157,7 +157,8 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, shards: int, path: str) -> None:
-    """Write the rows with their ``slot`` to a new folder, as one Parquet file in slot order per ``shard=N``."""
+    """Write the rows with their ``slot`` to a new folder, in which the files of each ``shard=N`` are in slot order."""
     placed = keyed(docs).dropDuplicates(KEY).join(_placements(docs, shards).select(*KEY, "shard", "slot"), KEY)
     rows = unwrapped(placed, shard=F.col("shard"), slot=F.col("slot"))
-    rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    in_order = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
