@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import line_dedup, mixing, packing, quality, queries, simhash
 from skyledger.llm.tables import staged
-from skyledger.session import spread
 from skyledger.sources.inputs import read_input
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short, repetitive or unlike the trusted ones. Repeated rows share their verdict."""
-    docs = spread(docs)
     return quality.keep_quality(docs, queries.labelled_quality_rules(docs, sf_dir))
 
 
