@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from skyledger.operators.rules import Rules, rejected
 from skyledger.plans.audit import FAILED, SUCCESS, Batches, log_run
 from skyledger.plans.gold import build_gold, merge_facts, to_facts
-from skyledger.plans.silver import flatten_observations, merge_readings, quarantine_rejects, replace_readings
+from skyledger.plans.silver import (
+    SILVER_FEED,
+    caught_up_with,
+    flatten_observations,
+    merge_readings,
+    quarantine_rejects,
+    replace_readings,
+)
 from skyledger.plans.warehouse import Warehouse
 from skyledger.session import broadcast_if_small, run_together
 from skyledger.sources.table import Partitions
@@ -55,6 +62,8 @@ def load_pending(
         on_written(warehouse.quarantine.name)
         merge_readings(warehouse, observations, rules)
         on_written(silver.name)
+        # Facts that are ahead of the daily table call for a full build of gold, and not for a refresh.
+        warehouse.facts.mark({SILVER_FEED: caught_up_with(silver)})
         merge_facts(warehouse.facts, to_facts(silver.read(silver.partitions_of(observations))))
         on_written(warehouse.facts.name)
     except Exception:
