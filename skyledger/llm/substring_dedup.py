@@ -36,7 +36,9 @@ CROWDED_SIGHTINGS = 20_000
 _CHUNK_BYTES = 8 << 20
 _RANGE = [("number", pa.int64()), ("first", pa.int32()), ("windows", pa.int32())]
 _RANGES = pa.schema(_RANGE)
-_STRETCHES = pa.schema([("anchor", pa.int64()), ("salt", pa.int32()), ("sightings", pa.int32()), *_RANGE])
+# A join would add a null check to one use of the stretches, which could then no longer share the other's shuffle.
+_ANCHOR = pa.field("anchor", pa.int64(), nullable=False)
+_STRETCHES = pa.schema([_ANCHOR, ("salt", pa.int32()), ("sightings", pa.int32()), *_RANGE])
 _SEGMENTS = pa.schema([("shard", pa.int64()), *_RANGE, ("segment", pa.binary())])
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", _SPANS), ("kept", pa.binary())])
