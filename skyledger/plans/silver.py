@@ -46,7 +46,7 @@ def changes_between(warehouse: Warehouse, after: int, until: int) -> DataFrame:
 def _publish(warehouse: Warehouse, changes: DataFrame) -> int:
     version = caught_up_with(warehouse.changes) + 1
     numbered = changes.withColumn("silver_version", F.lit(version).cast("bigint"))
-    warehouse.changes.append(numbered, {SILVER_FEED: version})
+    warehouse.changes.append(numbered, {SILVER_FEED: version}, gather=False)
     return version
 
 

@@ -168,11 +168,14 @@ class Table:
         schema = grown(manifest.schema, schema or self.spark.read.parquet(path).schema)
         self.publish(manifest, schema, added=[source.path])
 
-    def append(self, rows: DataFrame, progress: Progress = None) -> None:
-        """Add rows. New fields join the schema and are null for the earlier rows."""
+    def append(self, rows: DataFrame, progress: Progress = None, *, gather: bool = True) -> None:
+        """Add rows. New fields join the schema and are null for the earlier rows.
+
+        Rows that all belong to one partition need no shuffle to ``gather`` them.
+        """
         manifest = self.manifest()
         if not manifest.has_applied(progress):
-            self.publish(manifest, grown(manifest.schema, rows.schema), self._write(rows), progress=progress)
+            self.publish(manifest, grown(manifest.schema, rows.schema), self._write(rows, gather), progress=progress)
 
     def replace(self, rows: DataFrame, progress: Progress = None) -> None:
         """Replace all rows and the schema. This always takes effect; ``progress`` is only recorded."""
@@ -189,12 +192,12 @@ class Table:
             rows = change(self.read_paths(manifest, paths))
             self.publish(manifest, grown(manifest.schema, rows.schema), self._write(rows), paths, progress)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, gather: bool = True) -> list[str]:
         if self.partition_by is None:
             return self.write_folders(rows)
         # Rebalancing gathers each partition into few files and still spreads a huge one over many tasks.
-        partitioned = rows.withColumn(PARTITION_COLUMN, self.partition_by).hint("rebalance", PARTITION_COLUMN)
-        return self.write_folders(partitioned)
+        partitioned = rows.withColumn(PARTITION_COLUMN, self.partition_by)
+        return self.write_folders(partitioned.hint("rebalance", PARTITION_COLUMN) if gather else partitioned)
 
     def write_folders(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, one per partition if they have that column. See ``publish``."""
