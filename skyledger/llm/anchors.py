@@ -13,6 +13,7 @@ from skyledger.llm.batches import run_starts
 _WORD = 8
 _MOST_ANCHOR_BYTES = 32
 _WINDOWS_AT_A_TIME = 1 << 14
+_SHORT_STRETCH = 4
 _POSITION_MASK = np.uint64((1 << 24) - 1)
 # Odd multipliers with well-mixed bits, those of SplitMix64.
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -57,3 +58,19 @@ def stretches(text: bytes, window: int) -> Iterator[np.ndarray]:
         runs = np.append(run_starts(anchors), len(anchors))
         starts = np.append(moves, len(least))[runs]
         yield np.array([anchors[runs[:-1]], first + starts[:-1], starts[1:] - starts[:-1], runs[1:] - runs[:-1]])
+
+
+def short_stretches(segment: bytes, window: int) -> Iterator[tuple[int, int, bytes]]:
+    """Split the bytes of one stretch further: the first window, the number of windows and a key of each part.
+
+    The key is all but three bytes of every window in its part. Which ones follows from where the anchor lies in a
+    window, so equal windows still have equal keys.
+    """
+    hashes = _substring_hashes(segment[:window], window)
+    place = (hashes & ~_POSITION_MASK).argmin()
+    anchor = segment[place : place + window - len(hashes) + 1]
+    first, windows = 0, len(segment) - window + 1
+    while first < windows:
+        last = first + (segment.index(anchor, first) - first) % _SHORT_STRETCH
+        yield first, min(last + 1, windows) - first, segment[last : last + window - _SHORT_STRETCH + 1]
+        first = last + 1

@@ -5,14 +5,14 @@ with the same first ``min_bytes`` bytes meet:
 
 1. Equal texts are reduced to the first.
 2. Each text is cut into stretches of windows that share an anchor. An anchor seen once proves its windows unique.
-3. The bytes of all other stretches go to their anchor's shard. Under an anchor that is too common for one shard, each
-   window goes by its own bytes instead.
+3. The bytes of all other stretches go to their anchor's shard. Under an anchor that is too common for one shard, a few
+   windows at a time go by nearly all their bytes instead.
 4. Each shard sorts its suffixes with a difference cover. Equal windows become neighbours, and all but the earliest go.
 
 Hashes of windows only choose shards. Whether two windows are equal is always decided on their bytes.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.llm.anchors import MAX_WINDOW, MIN_WINDOW, stretches
+from skyledger.llm.anchors import MAX_WINDOW, MIN_WINDOW, short_stretches, stretches
 from skyledger.llm.batches import changes, grouped_rows, offsets_of, ranges, rows_of, text_chunks, to_batch
 from skyledger.llm.difference_cover import SuffixSorter
 from skyledger.llm.ordering import with_totals_before
@@ -34,6 +34,7 @@ CORPUS_BYTES_PER_SHARD = 1 << 20
 CROWDED_SIGHTINGS = 20_000
 
 _CHUNK_BYTES = 8 << 20
+_REMEMBERED_SEGMENTS = 300_000
 _RANGE = [("number", pa.int64()), ("first", pa.int32()), ("windows", pa.int32())]
 _RANGES = pa.schema(_RANGE)
 # A join would add a null check to one use of the stretches, which could then no longer share the other's shuffle.
@@ -96,25 +97,27 @@ def _per_document(rows: DataFrame, originals: DataFrame) -> DataFrame:
     return originals.join(arrays.hint("merge"), "number", "left")
 
 
-def _segments(text: bytes, suspects: Iterable[tuple], window: int, shards: int) -> Iterator[tuple]:
-    for first, windows, shard in suspects:
-        if shard is not None:
-            yield shard, first, windows, text[first : first + windows + window - 1]
-            continue
-        for start in range(first, first + windows):
-            alone = text[start : start + window]
-            yield xxhash.xxh64_intdigest(alone) % shards, start, 1, alone
-
-
 def _cut_segments(batches: Batches, window: int, shards: int) -> Batches:
-    """The bytes of each suspect, addressed to a shard. A repeat within a chunk is sent without them, anywhere."""
+    """The bytes of each suspect, addressed to a shard. What the task has lately sent goes without them, anywhere."""
+    earliest: dict[bytes, tuple[int, int]] = {}
+
+    def addressed(number: int, first: int, windows: int, shard: int | None, segment: bytes) -> Iterator[tuple]:
+        if earliest.setdefault(segment, (number, first)) < (number, first):
+            yield number % shards, number, first, windows, None
+        elif shard is not None:
+            yield shard, number, first, windows, segment
+        else:
+            for start, count, shared in short_stretches(segment, window):
+                part = segment[start : start + count + window - 1]
+                yield xxhash.xxh64_intdigest(shared) % shards, number, first + start, count, part
+
     for chunk in text_chunks(batches, _CHUNK_BYTES // 8):
-        segments, earliest = [], {}
+        if len(earliest) > _REMEMBERED_SEGMENTS:
+            earliest.clear()
+        segments = []
         for number, text, *suspects in rows_of(chunk, "number", "text", "first", "windows", "shard"):
-            for shard, first, windows, segment in _segments(text, zip(*suspects), window, shards):
-                if earliest.setdefault(segment, (number, first)) < (number, first):
-                    shard, segment = number % shards, None
-                segments.append((shard, number, first, windows, segment))
+            for first, windows, shard in zip(*suspects):
+                segments += addressed(number, first, windows, shard, text[first : first + windows + window - 1])
         yield to_batch(segments, _SEGMENTS)
 
 

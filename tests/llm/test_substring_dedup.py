@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm import queries
-from skyledger.llm.anchors import stretches
+from skyledger.llm.anchors import short_stretches, stretches
 from skyledger.llm.difference_cover import COVER, PERIOD, SuffixSorter
 from skyledger.llm.substring_dedup import dedup_substrings
 from tests.compare import plan_of, records
@@ -55,6 +55,19 @@ def test_stretches_cover_each_window_once_and_equal_windows_share_an_anchor(wind
         assert anchor_of.setdefault(text[start : start + window], anchor) == anchor
 
 
+@settings(deadline=None)
+@given(PERIODIC_TEXTS, st.sampled_from([8, 40, 100]))
+def test_equal_windows_keep_equal_keys_when_stretches_are_split(periodic, window):
+    passage = prose(1, 40).encode()
+    text, key_of, covered = periodic + passage + periodic[3:] + passage[5:] + passage[:-7], {}, []
+    for _, first, windows, _ in np.concatenate(list(stretches(text, window)), axis=1).T:
+        for start, count, key in short_stretches(text[first : first + windows + window - 1], window):
+            starts = range(first + start, first + start + count)
+            assert all(key_of.setdefault(text[at : at + window], key) == key for at in starts)
+            covered += starts
+    assert covered == list(range(len(text) - window + 1))
+
+
 @pytest.mark.parametrize(("window", "crowded"), [(100, 20_000), (100, 3), (12, 10)])
 def test_removed_bytes_equal_brute_force(spark, many_partitions, window, crowded):
     draw = random.Random(window)
@@ -62,7 +75,7 @@ def test_removed_bytes_equal_brute_force(spark, many_partitions, window, crowded
     rows = [(n, f"{prose(n, 20)} {passage[draw.randrange(200) : draw.randrange(200, 450)]}é") for n in range(10, 70)]
     rows += enumerate([edge, f"<{edge[:99]}>", f"[{edge[:100]}]", edge[:60], edge[60:120], edge, edge[:60]], 100)
     rows += enumerate(["a" * 100, "b" * 101, "😀é" * 90, "\0" * 300, prose(3, 9000) * 2 + " " * 40_000], 200)
-    rows += [(None, passage), *odd_rows()]
+    rows += [(None, passage), *[(5, passage[:300] * 2)] * 200, *odd_rows()]
     found = dedup_substrings(documents(spark, rows), window, corpus_bytes_per_shard=9000, crowded_sightings=crowded)
     assert tuples(found) == slow_dedup(rows, window)
 
