@@ -79,11 +79,9 @@ class SuffixSorter:
             tied.append(members[_in_ties(opens)])
             named += len(bucket)
         members, stride = np.concatenate(tied), len(COVER)
-        spread = len(cover) + 4 * PERIOD
+        possible_ranks = named - ranks.min()
         while len(members):
-            later = members + stride
-            second = np.where(later < len(cover), ranks[np.minimum(later, len(cover) - 1)], -spread - members)
-            keys = ranks[members] * 4 * spread + second
+            keys = ranks[members] * possible_ranks + ranks[members + stride]
             order = np.argsort(keys)
             members, opens = members[order], changes(keys[order])
             numbers = np.arange(len(members))

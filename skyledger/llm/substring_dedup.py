@@ -62,11 +62,15 @@ def _numbered_originals(texts: DataFrame) -> tuple[DataFrame, int]:
     return numbered, originals.agg(F.sum("size")).first()[0] or 0
 
 
+def _distinct_texts(chunk: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
+    """Number, text and further columns, once for all the copies of a row that follow one another."""
+    return rows_of(chunk.filter(changes(chunk["number"].to_numpy())), "number", "text", *columns)
+
+
 def _find_stretches(batches: Batches, window: int) -> Batches:
     """Each stretch with its anchor's sightings in its chunk. Only one per anchor and chunk has no salt."""
     for chunk in text_chunks(batches, _CHUNK_BYTES):
-        texts = rows_of(chunk, "number", "text")
-        tiles = [(number, tile) for number, text in texts for tile in stretches(text, window)]
+        tiles = [(number, tile) for number, text in _distinct_texts(chunk) for tile in stretches(text, window)]
         if not tiles:
             continue
         numbers = np.repeat([number for number, _ in tiles], [tile.shape[1] for _, tile in tiles])
@@ -89,9 +93,9 @@ def _suspects(found: DataFrame, shards: int, crowded_sightings: int) -> DataFram
 
 
 def _per_document(rows: DataFrame, originals: DataFrame) -> DataFrame:
-    """For every original, its rows' other columns as arrays in the order of ``first``. Null if it has none."""
+    """For every original, its distinct rows' other columns as arrays in the order of ``first``. Null if it has none."""
     others = rows.drop("number").columns
-    in_order = F.sort_array(F.collect_list(F.struct(*others)))
+    in_order = F.sort_array(F.collect_set(F.struct(*others)))
     lists = rows.repartition("number").groupBy("number").agg(in_order.alias("all"))
     arrays = lists.select("number", *(F.col("all")[name].alias(name) for name in others))
     return originals.join(arrays.hint("merge"), "number", "left")
@@ -115,7 +119,7 @@ def _cut_segments(batches: Batches, window: int, shards: int) -> Batches:
         if len(earliest) > _REMEMBERED_SEGMENTS:
             earliest.clear()
         segments = []
-        for number, text, *suspects in rows_of(chunk, "number", "text", "first", "windows", "shard"):
+        for number, text, *suspects in _distinct_texts(chunk, "first", "windows", "shard"):
             for first, windows, shard in zip(*suspects):
                 segments += addressed(number, first, windows, shard, text[first : first + windows + window - 1])
         yield to_batch(segments, _SEGMENTS)
