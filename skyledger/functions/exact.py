@@ -6,7 +6,6 @@ whole thousandths, which are nearly all, are added as integers, and only the res
 floating-point sum stands in from 1e15, where a double has no hundredths any more.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -23,6 +22,10 @@ def _as_decimal(value: Column) -> Column:
     return value.try_cast(_DECIMAL)
 
 
+def _div(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def exceeds_by(value: Column, other: Column, margin: int) -> Column:
     """Whether one value lies more than a margin above another in decimal. Doubles decide unless it is close."""
     excess = value - other - margin
@@ -54,20 +57,21 @@ class Sum(NamedTuple):
 
     def nearest(self) -> Column:
         """The double nearest to the decimal sum; null without values."""
-        return self._exactly(lambda exact: exact.cast("double"), self.rough)
+        return self._unless_huge(self._either(self.thousandths / 1000, self._decimal().cast("double")), self.rough)
 
     def two_places(self, count: Column | int = 1) -> Column:
         """The sum divided by a count, to two places, halves away from zero; never -0."""
+        half_cents = self._either(_div(self.thousandths, 5), _div(self._decimal(), F.expr("0.005")))
+        return self._unless_huge(F.round(_div(half_cents, count) / 2) / 100, F.round(self.rough / count, 2))
 
-        def rounded(exact: Column) -> Column:
-            halves = F.call_function("div", exact, F.expr("0.005"))
-            return F.call_function("div", halves + F.signum(halves).cast("bigint") * count, F.lit(2 * count)) / 100
+    def _decimal(self) -> Column:
+        return _as_decimal(self.thousandths * F.expr("0.001")) + _as_decimal(self.rest)
 
-        return self._exactly(rounded, F.round(self.rough / count, 2))
+    def _either(self, in_integers: Column, in_decimal: Column) -> Column:
+        return F.when(self.rest.isNull(), in_integers).otherwise(in_decimal)
 
-    def _exactly(self, result: Callable[[Column], Column], otherwise: Column) -> Column:
-        exact = _as_decimal(self.thousandths * F.expr("0.001")) + _as_decimal(F.coalesce(self.rest, F.lit(0)))
-        return F.coalesce(F.when(F.abs(self.rough) < _EXACT_BELOW, result(exact)), otherwise)
+    def _unless_huge(self, exact: Column, rough: Column) -> Column:
+        return F.coalesce(F.when(F.abs(self.rough) < _EXACT_BELOW, exact), rough)
 
 
 def decimal_sum(column: str) -> Column:

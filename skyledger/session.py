@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffle partitions of this size make Parquet files of about the size that compaction aims for.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Listing a few months of day folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Unlike the default encoding, this one has statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression costs several more calls into the JVM.
