@@ -84,7 +84,9 @@ def _cleaned(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     text, deleted = F.col("row.text"), F.col("deleted")
     remaining = bind(lines_of(text), lambda lines: _without(lines, deleted))
     # Staged, the deletions are shuffled anew, which lets Spark split the join of a row with very many copies.
-    return rows.join(staged(_covered_lines(_later_copies(suffixes, min_lines))), KEY, "left").select(
+    # Their lists have no bound, so they are never broadcast.
+    deletions = staged(_covered_lines(_later_copies(suffixes, min_lines))).hint("merge")
+    return rows.join(deletions, KEY, "left").select(
         "row",
         F.when(deleted.isNull(), text).otherwise(remaining).alias("text"),
         F.coalesce(F.array_size(deleted), F.lit(0)).cast("long").alias("removed"),
