@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from skyledger.llm.batches import changes, offsets_of, ranges, run_starts
 from skyledger.llm.encoding import Encoder
 from skyledger.llm.ordering import range_number, range_starts
-from skyledger.llm.tables import KEY, has_repeats, keyed, numbered_copies, shipped, staged
+from skyledger.llm.tables import KEY, keyed, most_copies, numbered_copies, shipped, staged
 from skyledger.llm.text import or_empty
 
 _ORDER = ["copy", *KEY]
@@ -147,8 +147,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
     copies = F.count("*").alias("copies")
     census = staged(rows.groupBy(*KEY, _size()).agg(copies))
     starts = range_starts(numbered_copies(census), _ORDER, F.col("size"), packing.block_bytes)
-    if has_repeats(census):
-        numbered = numbered_copies(rows.groupBy(rows.columns).agg(copies))
+    if (most := most_copies(census)) > 1:
+        numbered = numbered_copies(rows.groupBy(rows.columns).agg(copies), most)
     else:
         numbered = rows.withColumn("copy", F.lit(0).cast("long"))
     encoder = shipped(docs.sparkSession, Encoder(tokenizer_path))

@@ -1,6 +1,7 @@
 """Intermediate tables, constants in plans, and keys that identify any row of a corpus."""
 
 import json
+import math
 import pickle
 
 from pyspark import Broadcast, cloudpickle
@@ -79,23 +80,25 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*own, *(value.alias(name) for name, value in results.items()))
 
 
-def has_repeats(census: DataFrame) -> bool:
-    """Whether a census of keys counts several ``copies`` of any."""
-    return not census.where(F.col("copies") > 1).isEmpty()
+def most_copies(census: DataFrame) -> int:
+    """The greatest number of ``copies`` in a census of keys."""
+    return census.agg(F.max("copies")).first()[0] or 1
 
 
 def without_repeats(rows: DataFrame, census: DataFrame) -> DataFrame:
     """One of ``keyed`` rows per key. They are shuffled only if the census has repeats."""
-    return rows.dropDuplicates(KEY) if has_repeats(census) else rows
+    return rows.dropDuplicates(KEY) if most_copies(census) > 1 else rows
 
 
-def numbered_copies(census: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered from 0 in ``copy``. Many tasks share the copies of one row."""
+def numbered_copies(census: DataFrame, at_most: float = math.inf) -> DataFrame:
+    """Repeat each row ``copies`` times, numbered from 0 in ``copy``.
+
+    Lots of copies are first dealt out to many tasks, unless no row has more than one lot, going by ``at_most``.
+    """
     last = F.col("copies") - 1
     first = F.col("first_copy")
-    return (
-        census.withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_A_TIME))))
-        .repartition(*KEY, first)
-        .withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_AT_A_TIME - 1, last))))
-        .drop("first_copy", "copies")
-    )
+    lots = census.withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_A_TIME))))
+    if at_most > _COPIES_AT_A_TIME:
+        lots = lots.repartition(*KEY, first)
+    copy = F.explode(F.sequence(first, F.least(first + _COPIES_AT_A_TIME - 1, last)))
+    return lots.withColumn("copy", copy).drop("first_copy", "copies")
