@@ -113,7 +113,7 @@ def _cut_segments(batches: Batches, window: int, shards: int) -> Batches:
         else:
             for start, count, shared in short_stretches(segment, window):
                 part = segment[start : start + count + window - 1]
-                yield xxhash.xxh64_intdigest(shared) % shards, number, first + start, count, part
+                yield from addressed(number, first + start, count, xxhash.xxh64_intdigest(shared) % shards, part)
 
     for chunk in text_chunks(batches, _CHUNK_BYTES // 8):
         if len(earliest) > _REMEMBERED_SEGMENTS:
