@@ -97,7 +97,7 @@ def is_new_image() -> Column:
 
 def matching_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key also comes in. Keys are compared alone, so a few matches move no other row."""
-    shared = stored.select(*keys).join(incoming.select(*keys), list(keys), "left_semi")
+    shared = stored.select(*keys).join(incoming.select(*keys).distinct(), list(keys), "left_semi")
     return stored.join(broadcast_if_small(shared), list(keys), "left_semi")
 
 

@@ -148,6 +148,12 @@ def test_small_files_that_a_table_starts_from_are_compacted_into_its_own_folder(
     assert len(list((tmp_path / "source").glob("*.parquet"))) == 16
 
 
+def test_a_source_with_values_in_its_folder_names_is_not_adopted(spark, table, tmp_path):
+    _hashes(spark, 1, 1).write.partitionBy("day").parquet(str(tmp_path / "source"))
+    with pytest.raises(ValueError, match="folder names"):
+        table.start_from(str(tmp_path / "source"))
+
+
 def test_only_the_newest_manifest_is_needed_and_the_others_expire(table):
     _fragment(table)
     expire(table, as_of=_in(169))
