@@ -66,10 +66,11 @@ def keyed(docs: DataFrame) -> DataFrame:
     Keys sort by ``doc_id``, with null last. A hash of the whole row orders rows that share an id.
     """
     row = F.col("row")
+    # The hash comes last, as the optimizer derives twice the constraints from it for every column that follows it.
     return docs.select(F.struct("*").alias("row")).select(
+        row,
         F.coalesce(row["doc_id"].cast("long"), F.lit(_LAST_ID)).alias("doc"),
         F.xxhash64(row["text"], F.to_json(row.dropFields("text"))).alias("digest"),
-        row,
     )
 
 
