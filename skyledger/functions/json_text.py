@@ -17,6 +17,15 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "colu
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
 _AS_LONG_AS_A_BIGINT = re.compile("[0-9]{19}")
 
+# A quote that follows a word character closes a string, or else the text is broken there already.
+_AFTER_A_NAME = r':(?<=\w":) ?'
+# Plain characters at the start of a string, fractions and small whole numbers, each with its stand-in.
+_STAND_INS = {
+    r'"[^"\\\x00-\x1f]*+': '"',
+    r"-?(?:0|[1-9]\d*+)\.\d++": "0.0",
+    r"-?(?:0|[1-9]\d{0,17}+)(?!\d)": "0",
+}
+
 # How Spark describes a VARIANT value of each kind.
 _VARIANT_TYPES = {
     "struct": "OBJECT",
@@ -38,6 +47,16 @@ def is_json_object(text: Column | str) -> Column:
     return items.eqNullSafe(F.array(*(F.struct(F.lit(mark).alias(_SEAL)) for mark in (None, True))))
 
 
+def shape_of(text: Column | str) -> Column:
+    """The text with its members' ordinary values blanked, which makes most answers of one service equal.
+
+    Names and kinds of value stay as they are, and the shape is well-formed exactly if the text is.
+    """
+    for value, stand_in in _STAND_INS.items():
+        text = F.regexp_replace(text, _AFTER_A_NAME + value, f":{stand_in}")
+    return text
+
+
 def variant_is(value: Column, *kinds: str) -> Column:
     """Whether a VARIANT holds one of the kinds. ``1.0`` is a double and ``"1"`` a string."""
     return F.schema_of_variant(value).rlike(f"^({'|'.join(_VARIANT_TYPES[kind] for kind in kinds)})")

@@ -1,7 +1,7 @@
 """Find every path in a column of JSON texts, and the kinds of value found there.
 
-Spark's schema inference neither counts paths nor says which kinds were mixed, so this one pass
-runs in Python. Each Arrow batch of texts shrinks to one row per path before anything is shuffled.
+Spark's schema inference neither counts paths nor says which kinds were mixed. So Spark reduces the texts to their
+shapes, and Python decodes each shape of an Arrow batch once. A batch shrinks to one row per path before any shuffle.
 """
 
 from collections import Counter, defaultdict
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.functions.json_text import decode_object
+from skyledger.functions.json_text import decode_object, shape_of
 from skyledger.operators.json_columns import count_columns, has_column
 from skyledger.session import checkpointed
 
@@ -79,10 +79,10 @@ def _paths_in(outline: frozenset[tuple], repeats_a_name: bool, levels: int) -> I
 
 def _count_paths(batches: Iterator[pa.RecordBatch], levels: int, stored: T.StructType) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        objects = zip(batch["group"].to_pylist(), map(decode_object, batch["text"].to_pylist(), repeat(levels)))
-        outlines = Counter(
-            (group, _outline(found.members, levels), found.repeats_a_name) for group, found in objects if found
-        )
+        outlines = Counter()
+        for (group, shape), copies in Counter(zip(batch["group"].to_pylist(), batch["shape"].to_pylist())).items():
+            if found := decode_object(shape, levels):
+                outlines[group, _outline(found.members, levels), found.repeats_a_name] += copies
         kinds, texts, votes = defaultdict(set), Counter(), Counter()
         for (group, *outline), copies in outlines.items():
             paths = list(_paths_in(*outline, levels))
@@ -102,8 +102,8 @@ def _counts(rows: DataFrame, text: str, levels: int, stored: T.StructType, by: s
 
     ``texts`` have a value there, and ``votes`` of them ask for a column.
     """
-    texts = rows.select(by or F.lit(""), text).toDF("group", "text")
-    return texts.mapInArrow(partial(_count_paths, levels=levels, stored=stored), from_arrow_schema(_COUNTS))
+    shapes = rows.select(by or F.lit(""), shape_of(text)).toDF("group", "shape")
+    return shapes.mapInArrow(partial(_count_paths, levels=levels, stored=stored), from_arrow_schema(_COUNTS))
 
 
 def _all_kinds() -> Column:

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from skyledger.functions.json_text import folded
+from skyledger.functions.json_text import decode_object, folded, shape_of
 from skyledger.operators import json_census
 from skyledger.operators.json_columns import Field, count_columns, field_columns, length_at
 from skyledger.operators.json_parse import extract_fields
@@ -60,6 +60,34 @@ def _odd_documents() -> list[dict]:
     return documents
 
 
+def _kinds(value):
+    if isinstance(value, dict):
+        return {name: _kinds(member) for name, member in value.items()}
+    return list(map(_kinds, value)) if isinstance(value, list) else type(value)
+
+
+def test_answers_that_differ_only_in_their_values_have_one_shape(spark):
+    texts = ['{"a": {"n": -12, "x": 3.25, "s": "Alba"}}', '{"a": {"n": 0, "x": -0.5, "s": "Brïg: 7"}}']
+    assert values(texts_of(spark, *texts), shape_of("json_str")) == ['{"a": {"n":0, "x":0.0, "s":""}}'] * 2
+
+
+def test_a_shape_has_the_names_kinds_and_faults_of_its_text(spark):
+    def outline(text: str):
+        found = decode_object(text)
+        return found and (_kinds(found.members), found.repeats_a_name)
+
+    # Texts that look like JSON within strings, and deliberately corrupted copies, made up for the test.
+    tricky = {"a": 'b": 1.5, "c": "', 'd":': [":", ": 1", "x"], "e\\": 10**18, "f": -(10**19), "g": 1.5e-9}
+    texts = [json.dumps(document) for document in [tricky] * 50 + _odd_documents()] + ['{"a": 1, "a": 2}']
+    draw = random.Random(0)
+    for text in texts * 40:
+        cut = draw.randrange(len(text))
+        texts.append(text[:cut] + draw.choice(["", *'":\\ 0.-e\n\t,{]a']) + text[cut + draw.randrange(2) :])
+    shaped = values(texts_of(spark, *texts), "json_str", shape_of("json_str"))
+    assert [text for text, shape in shaped if outline(text) != outline(shape)] == []
+    assert 0.1 < sum(outline(text) is None for text in texts) / len(texts) < 0.9
+
+
 def test_a_misfit_value_is_null_and_leaves_the_others_intact(spark):
     documents = _odd_documents()
     flat = extract_fields(texts_of(spark, *map(json.dumps, documents)), "json_str", FIELDS, ["payload_id"])
