@@ -95,20 +95,26 @@ def is_new_image() -> Column:
     return F.col("change_type").isin(INSERT, POSTIMAGE)
 
 
-def matching_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key also comes in. Keys are compared alone, so a few matches move no other row."""
-    shared = stored.select(*keys).join(incoming.select(*keys).distinct(), list(keys), "left_semi")
-    return stored.join(broadcast_if_small(shared), list(keys), "left_semi")
+def shared_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored keys that also come in. Keys are compared alone, so a few matches move no other row."""
+    return broadcast_if_small(stored.select(*keys).join(incoming.select(*keys).distinct(), list(keys), "left_semi"))
 
 
 def upsert_changes(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str], *, keep_newer: bool = False
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    *,
+    keep_newer: bool = False,
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """What ``upsert_unique`` would change, as rows with a ``change_type``. Keys must not be null.
 
     A key gives an insert, or the images before and after an update. Unchanged keys give nothing;
-    null equals null.
+    null equals null. A caller that already has the ``shared_keys``, or those and more, passes them as ``shared``.
     """
+    matched = stored.join(shared_keys(stored, incoming, keys) if shared is None else shared, list(keys), "left_semi")
     values = F.struct(*version, *(column for column in incoming.columns if column not in (*keys, *version)))
     old, new = F.col("_old"), F.col("_new")
     change_types = F.when(old.isNull(), F.lit([INSERT])).when(
@@ -117,7 +123,7 @@ def upsert_changes(
     return (
         newest_per_key(incoming, keys, version)
         .select(*keys, values.alias("_new"))
-        .join(matching_rows(stored, incoming, keys).select(*keys, values.alias("_old")), list(keys), "left")
+        .join(matched.select(*keys, values.alias("_old")), list(keys), "left")
         .withColumn("change_type", F.explode(change_types))
         .withColumn("_image", F.when(is_new_image(), new).otherwise(old))
         .select("change_type", *keys, "_image.*")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.json_columns import Field, field_columns
-from skyledger.operators.merge import RESET, apply_changes, newest_per_key, replace_groups, upsert_changes
+from skyledger.operators.merge import RESET, apply_changes, newest_per_key, replace_groups, shared_keys, upsert_changes
 from skyledger.operators.rules import Rules, accepted, rejected
 from skyledger.plans.warehouse import Warehouse
 from skyledger.session import broadcast_if_small, checkpointed, run_together
@@ -69,11 +69,15 @@ def merge_readings(
 
     The changes are published first, and silver is then rewritten from them on the days that they touch. So the change
     table has no holes, and a load that stops in between is finished by the next one.
+
+    Keys are matched ahead of the rules, which would need every column. Whole rows are then read once from the load,
+    and from silver only on the days that have a match.
     """
     _apply_published(warehouse)
-    valid = accepted(observations, rules)
-    stored = warehouse.silver.read(warehouse.silver.partitions_of(valid))
-    _publish(warehouse, upsert_changes(stored, valid, warehouse.silver_key, SILVER_VERSION, keep_newer=keep_newer))
+    silver, key = warehouse.silver, warehouse.silver_key
+    shared = shared_keys(silver.read(silver.partitions_of(observations)), observations, key)
+    stored, valid = silver.read(silver.partitions_of(shared)), accepted(observations, rules)
+    _publish(warehouse, upsert_changes(stored, valid, key, SILVER_VERSION, keep_newer=keep_newer, shared=shared))
     _apply_published(warehouse)
 
 

@@ -1,5 +1,7 @@
 """The warehouse jobs on small histories, with day folders: reruns, stops and corrections."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from skyledger import weather
@@ -45,6 +47,16 @@ def test_a_load_replaces_inserts_and_keeps_and_can_be_repeated(spark, warehouse)
     assert _kept_days(before, warehouse.silver.manifest()) == {"2024-03-30"}
 
 
+def test_a_load_compares_whole_rows_only_on_days_with_a_match_and_a_reject_changes_none(spark, warehouse, monkeypatch):
+    silver.load_silver(warehouse, bronze_of(spark, *FIRST))
+    before, compare = warehouse.silver.manifest(), Mock(wraps=silver.upsert_changes)
+    monkeypatch.setattr(silver, "upsert_changes", compare)
+    silver.load_silver(warehouse, bronze_of(spark, reading("Esk", 6, batch=2), reading("Dale", -30, 2, humidity=-1)))
+    assert values(compare.call_args.args[0], "name") == ["Dale"]
+    assert values(silver.changes_between(warehouse, 1, 2), "change_type", "name") == [("insert", "Esk")]
+    assert _kept_days(before, warehouse.silver.manifest()) == {"2024-03-30"}
+
+
 def test_same_named_cities_collide_unless_the_key_is_widened(spark, warehouse, tmp_path):
     bronze = bronze_of(spark, reading("Alba"), reading("Alba", country="Elsewhere"))
     wide = Warehouse(spark, str(tmp_path / "wide"), silver_key=(*weather.SILVER_KEY, "region", "country"))
