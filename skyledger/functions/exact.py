@@ -36,16 +36,16 @@ def _in_thousandths(column: str) -> str:
     return f"abs(double({column})) < 1e9 AND rint({column} * 1e3) / 1e3 = {column}"
 
 
-def sum_thousandths(column: str) -> Column:
-    """An aggregate: the sum of the values that are whole thousandths, in thousandths. Null only if it overflows."""
+def thousandths_of(column: str) -> Column:
+    """A value of whole thousandths as their number, and any other as 0."""
     value = quoted(column)
-    return F.expr(f"try_sum(if({_in_thousandths(value)}, bigint(rint({value} * 1e3)), 0))")
+    return F.expr(f"if({_in_thousandths(value)}, bigint(rint({value} * 1e3)), 0)")
 
 
-def sum_rest(column: str) -> Column:
-    """An aggregate: the decimal sum of the other values, or null without any."""
+def rest_of(column: str) -> Column:
+    """A value of whole thousandths as null, and any other as a decimal."""
     value = quoted(column)
-    return F.expr(f"try_sum(if({_in_thousandths(value)}, NULL, try_cast({value} AS {_DECIMAL})))")
+    return F.expr(f"if({_in_thousandths(value)}, NULL, try_cast({value} AS {_DECIMAL}))")
 
 
 class Sum(NamedTuple):
@@ -57,23 +57,22 @@ class Sum(NamedTuple):
 
     def nearest(self) -> Column:
         """The double nearest to the decimal sum; null without values."""
-        return self._unless_huge(self._either(self.thousandths / 1000, self._decimal().cast("double")), self.rough)
+        return F.coalesce(self._exactly(self.thousandths / 1000, self._decimal().cast("double")), self.rough)
 
     def two_places(self, count: Column | int = 1) -> Column:
         """The sum divided by a count, to two places, halves away from zero; never -0."""
-        half_cents = self._either(_div(self.thousandths, 5), _div(self._decimal(), F.expr("0.005")))
-        return self._unless_huge(F.round(_div(half_cents, count) / 2) / 100, F.round(self.rough / count, 2))
+        half_cents = _div(self._exactly(_div(self.thousandths, 5), _div(self._decimal(), F.expr("0.005"))), count)
+        return F.coalesce((half_cents - _div(half_cents, 2)) / 100, F.round(self.rough / count, 2))
 
     def _decimal(self) -> Column:
         return _as_decimal(self.thousandths * F.expr("0.001")) + _as_decimal(self.rest)
 
-    def _either(self, in_integers: Column, in_decimal: Column) -> Column:
-        return F.when(self.rest.isNull(), in_integers).otherwise(in_decimal)
-
-    def _unless_huge(self, exact: Column, rough: Column) -> Column:
-        return F.coalesce(F.when(F.abs(self.rough) < _EXACT_BELOW, exact), rough)
+    def _exactly(self, in_integers: Column, in_decimal: Column) -> Column:
+        """Whichever of the two the parts call for, or null if the sum is huge."""
+        either = F.when(self.rest.isNull(), in_integers).otherwise(in_decimal)
+        return F.when(F.abs(self.rough) < _EXACT_BELOW, either)
 
 
 def decimal_sum(column: str) -> Column:
     """An aggregate: the double nearest to the decimal sum of a column."""
-    return Sum(sum_thousandths(column), sum_rest(column), F.sum(column)).nearest()
+    return Sum(F.try_sum(thousandths_of(column)), F.try_sum(rest_of(column)), F.sum(column)).nearest()

@@ -10,16 +10,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.exact import Sum, sum_rest, sum_thousandths
-
-# For each kind of total, the aggregate over rows and the aggregate that merges such totals.
-_AGGREGATES = {
-    "count": (F.count, F.sum),
-    "thousandths": (sum_thousandths, F.try_sum),
-    "rest": (sum_rest, F.try_sum),
-    "rough": (lambda column: F.sum(F.col(column).cast("double")), F.sum),
-    "max": (F.max, F.max),
-    "min": (F.min, F.min),
+from skyledger.functions.exact import Sum, rest_of, thousandths_of
+from skyledger.functions.sql import quoted
+
+# For each kind of total, its value for a single row and the aggregate that merges such totals.
+_KINDS = {
+    "count": (lambda column: F.lit(column == "*" or F.isnotnull(column)).cast("bigint"), F.sum),
+    "thousandths": (thousandths_of, F.try_sum),
+    "rest": (rest_of, F.try_sum),
+    "rough": (lambda column: F.col(column).cast("double"), F.sum),
+    "max": (F.col, F.max),
+    "min": (F.col, F.min),
 }
 
 
@@ -34,11 +35,17 @@ class Total(NamedTuple):
         """The name under which the total is stored."""
         return "_rows" if self.column == "*" else f"_{self.kind}_{self.column}"
 
+    def stored(self) -> Column:
+        return F.col(self.name)
+
+    def of_one_row(self) -> Column:
+        return _KINDS[self.kind][0](self.column)
+
     def of_rows(self) -> Column:
-        return _AGGREGATES[self.kind][0](self.column)
+        return F.count(self.column) if self.kind == "count" else _KINDS[self.kind][1](self.of_one_row())
 
     def of_totals(self) -> Column:
-        return _AGGREGATES[self.kind][1](self.name)
+        return _KINDS[self.kind][1](self.name)
 
 
 class Measure(NamedTuple):
@@ -89,6 +96,11 @@ def at_least(measure: Measure, threshold: float) -> Measure:
     return Measure(measure.totals, lambda *totals: measure.formula(*totals) >= threshold)
 
 
+def measured_columns(measures: Measures) -> list[str]:
+    """The names of the input columns that the measures need."""
+    return sorted({part.column for measure in measures.values() for part in measure.totals} - {"*"})
+
+
 def measure_columns(measures: Measures, value_of: Callable[[Total], Column]) -> list[Column]:
     """The named measures, worked out from whatever ``value_of`` gives for each of their totals."""
     return [measure.formula(*map(value_of, measure.totals)).alias(name) for name, measure in measures.items()]
@@ -102,4 +114,5 @@ def total_columns(measures: Measures, value_of: Callable[[Total], Column] = Tota
 
 def summarise(rows: DataFrame, keys: Sequence[Column | str], measures: Measures) -> DataFrame:
     """The measures per key, in one hash aggregation with a map-side combine."""
-    return rows.groupBy(*keys).agg(*measure_columns(measures, Total.of_rows))
+    totals = rows.groupBy(*keys).agg(*total_columns(measures))
+    return totals.select(*map(quoted, totals.columns[: len(keys)]), *measure_columns(measures, Total.stored))

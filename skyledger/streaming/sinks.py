@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.operators.summary import Measures, Total, measure_columns, total_columns
+from skyledger.operators.summary import Measures, Total, measure_columns, measured_columns, total_columns
 from skyledger.sources.table import Progress, Table
 
 
@@ -27,7 +27,7 @@ def each_increment(
 class LiveSummary:
     """A table of measures per key that a stream keeps current.
 
-    The unrounded totals are stored beside the measures, and each increment is added to them.
+    The unrounded totals are stored beside the measures. One aggregation adds an increment's rows to them.
     """
 
     table: Table
@@ -36,20 +36,23 @@ class LiveSummary:
 
     def follow(self, stream: DataFrame) -> DataStreamWriter:
         """Create the table if it is absent, and return the writer that updates it."""
-        new_totals, merged_totals = total_columns(self.measures), total_columns(self.measures, Total.of_totals)
-        measures = measure_columns(self.measures, lambda total: F.col(total.name))
+        own_totals, merged_totals = (total_columns(self.measures, how) for how in (Total.of_one_row, Total.of_totals))
+        measures = measure_columns(self.measures, Total.stored)
 
-        def add(rows: DataFrame, progress: Progress) -> None:
-            totals = rows.groupBy(*self.keys).agg(*new_totals)
-
-            def merged(stored: DataFrame) -> DataFrame:
-                both = stored.drop(*self.measures).unionByName(totals)
-                return both.groupBy(*self.keys).agg(*merged_totals).select("*", *measures)
+        def summary(totals: DataFrame) -> DataFrame:
+            return totals.groupBy(*self.keys).agg(*merged_totals).select("*", *measures)
 
-            self.table.rewrite(merged, self.table.partitions_of(rows), progress)
-
-        self.table.create(stream.groupBy(*self.keys).agg(*new_totals).select("*", *measures).schema)
-        return each_increment(stream, self.table, "readings", add)
+        def add(rows: DataFrame, progress: Progress) -> None:
+            self.table.rewrite(
+                lambda stored: summary(stored.drop(*self.measures).unionByName(rows.select(*self.keys, *own_totals))),
+                self.table.partitions_of(rows),
+                progress,
+            )
+
+        self.table.create(summary(stream.select(*self.keys, *own_totals)).schema)
+        # Spark cannot prune the columns of an increment once it has handed it over.
+        needed = dict.fromkeys([*self.keys, *measured_columns(self.measures)])
+        return each_increment(stream.select(*needed), self.table, "readings", add)
 
     def read(self) -> DataFrame:
         """The keys and measures as they stand."""
