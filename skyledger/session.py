@@ -26,6 +26,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run of the workflow generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader for each session, a stream would compile all its code again at every restart.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM only ever interprets a longer method, as wide summaries would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 BROADCAST_ROWS = 100_000
