@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.json_columns import Field, field_columns
-from skyledger.operators.merge import RESET, apply_changes, newest_per_key, replace_groups, shared_keys, upsert_changes
+from skyledger.operators.merge import (
+    PREIMAGE,
+    RESET,
+    apply_changes,
+    newest_per_key,
+    replace_groups,
+    shared_keys,
+    upsert_changes,
+)
 from skyledger.operators.rules import Rules, accepted, rejected
 from skyledger.plans.warehouse import Warehouse
 from skyledger.session import broadcast_if_small, checkpointed, run_together
@@ -51,13 +59,16 @@ def _publish(warehouse: Warehouse, changes: DataFrame) -> int:
 
 
 def _apply_published(warehouse: Warehouse) -> None:
-    """Bring silver up to its change table, which is ahead by at most one load."""
+    """Bring silver up to its change table, which is ahead by at most one load.
+
+    Only days with an update are rewritten. The others get their inserts as further files.
+    """
     silver, published = warehouse.silver, caught_up_with(warehouse.changes)
     if caught_up_with(silver) < published:
         changes = changes_between(warehouse, published - 1, published)
         silver.rewrite(
             lambda stored: apply_changes(stored, changes, warehouse.silver_key),
-            silver.partitions_of(changes),
+            silver.partitions_of(changes.where(F.col("change_type") == PREIMAGE)),
             {SILVER_FEED: published},
         )
 
@@ -67,8 +78,8 @@ def merge_readings(
 ) -> None:
     """Upsert the newest valid row of each key. With ``keep_newer``, a newer stored row stays.
 
-    The changes are published first, and silver is then rewritten from them on the days that they touch. So the change
-    table has no holes, and a load that stops in between is finished by the next one.
+    The changes are published first and then applied to silver. So the change table has no holes, and a load that
+    stops in between is finished by the next one.
 
     Keys are matched ahead of the rules, which would need every column. Whole rows are then read once from the load,
     and from silver only on the days that have a match.

@@ -54,7 +54,17 @@ def test_a_load_compares_whole_rows_only_on_days_with_a_match_and_a_reject_chang
     silver.load_silver(warehouse, bronze_of(spark, reading("Esk", 6, batch=2), reading("Dale", -30, 2, humidity=-1)))
     assert values(compare.call_args.args[0], "name") == ["Dale"]
     assert values(silver.changes_between(warehouse, 1, 2), "change_type", "name") == [("insert", "Esk")]
-    assert _kept_days(before, warehouse.silver.manifest()) == {"2024-03-30"}
+    assert _kept_days(before, warehouse.silver.manifest()) == {"2024-03-30", "2024-04-01"}
+
+
+def test_inserts_rewrite_nothing_and_a_later_update_finds_them_in_any_folder_of_their_day(spark, warehouse):
+    inserts = [reading("Alba", 1), reading("Brig", 2, batch=2), reading("Cove", 3, batch=3)]
+    for row in inserts:
+        silver.load_silver(warehouse, bronze_of(spark, row))
+    assert (len(warehouse.silver.manifest().paths), warehouse.silver.manifest().retired) == (3, {})
+    correction = reading("Brig", 2, batch=4, temp_celsius=-3.0)
+    silver.load_silver(warehouse, bronze_of(spark, correction))
+    assert_same(warehouse.silver.read(), silver_of(spark, inserts[0], correction, inserts[2]))
 
 
 def test_same_named_cities_collide_unless_the_key_is_widened(spark, warehouse, tmp_path):
