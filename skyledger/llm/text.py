@@ -1,5 +1,6 @@
 """Column functions for words and lines. A word is a run of characters other than ASCII white space."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -23,7 +24,8 @@ def lines_of(text: Column | str) -> Column:
 
 
 def has_word(text: Column) -> Column:
-    return text.rlike(f"[^{_WHITE_SPACE}]")
+    """Trimming stops at the first word, where a regular expression would first decode the whole text."""
+    return F.ltrim(text, F.lit(string.whitespace)) != ""
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
