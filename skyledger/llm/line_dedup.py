@@ -3,8 +3,13 @@
 Lines that occur more than once get ids, and a suffix array is built over the documents' id sequences. All occurrences
 of a run of d lines are neighbours there: an interval whose longest common prefixes are at least d. The least of these
 tells how far the run can be extended. The interval's earliest occurrence stays and the others are deleted.
+
+No repeat reaches across a unique line, so the sequences are the stretches between such lines. Equal stretches would
+stay tied through every pass of the sort. They enter it once, and their later copies are deleted whole.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,25 +22,53 @@ MIN_LINES = 3
 MIN_CHARS = 50
 
 
-def _repeated_lines(rows: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Each line that occurs twice or more, with the ``min_depth`` at which a run from there is long enough to count."""
+def _repeated_lines(rows: DataFrame) -> DataFrame:
+    """Per document, its ``lines`` that occur twice or more in the corpus, in order and with their ids and lengths."""
     lines = staged(
         rows.select(*KEY, F.posexplode(F.filter(lines_of("row.text"), has_word)).alias("at", "line")).select(
             *PLACE, *content_hash("line"), F.length("line").alias("chars")
         )
     )
     ids = ranked(lines.groupBy("high", "low").count().where(F.col("count") > 1).drop("count"), "high", "low")
-    onwards = Window.partitionBy(*KEY).orderBy("at")
-    chars_in = {depth: F.sum("chars").over(onwards.rowsBetween(0, depth - 1)) for depth in range(1, min_lines)}
-    long_enough = [F.when(chars >= min_chars, depth) for depth, chars in chars_in.items()]
-    return (
-        lines.join(ids, ["high", "low"])
-        .select(*PLACE, F.col("rank").alias("line_id"), "chars")
-        .distinct()
-        .select(*PLACE, "line_id", F.coalesce(*long_enough, F.lit(min_lines)).alias("min_depth"))
+    line = F.struct("at", F.col("rank").alias("line_id"), "chars")
+    return lines.join(ids, ["high", "low"]).groupBy(*KEY).agg(F.sort_array(F.collect_set(line)).alias("lines"))
+
+
+def _stretches(repeated: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """The gapless stretches from ``at`` to before ``end`` that can hold a run, as ``line_ids`` and ``chars``."""
+    lines, stretch = F.col("lines"), F.col("stretch")
+
+    def is_edge(index: Column) -> Column:
+        return ~F.get(lines, index)["at"].eqNullSafe(F.get(lines, index - 1)["at"] + 1)
+
+    def between(edges: Column) -> Column:
+        ends = F.slice(edges, 2, F.size(edges))
+        return F.transform(ends, lambda end, number: F.slice(lines, edges[number] + 1, end - edges[number]))
+
+    at, length = stretch[0]["at"], F.size(stretch)
+    return staged(
+        repeated.withColumn("stretch", F.explode(bind(F.filter(F.sequence(F.lit(0), F.size(lines)), is_edge), between)))
+        .where((length >= min_lines) | (F.aggregate(stretch["chars"], F.lit(0), lambda a, b: a + b) >= min_chars))
+        .withColumns({"at": at, "end": at + length, "line_ids": stretch["line_id"], "chars": stretch["chars"]})
+        .drop("lines", "stretch")
     )
 
 
+def _shared_lines(stretches: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """Each line that the stretches have twice or more, with the ``min_depth`` at which a run from there counts."""
+
+    def described(line_id: Column, index: Column) -> Column:
+        chars_so_far = accumulate(F.get("chars", index + step) for step in range(min_lines - 1))
+        long_enough = [F.when(chars >= min_chars, depth) for depth, chars in enumerate(chars_so_far, 1)]
+        min_depth = F.coalesce(*long_enough, F.lit(min_lines))
+        return F.struct((F.col("at") + index).alias("at"), line_id.alias("line_id"), min_depth.alias("min_depth"))
+
+    lines = stretches.select(*KEY, F.inline(F.transform("line_ids", described)))
+    counted = lines.groupBy("line_id").agg(F.count("*").alias("times"), *(F.min(name).alias(name) for name in PLACE))
+    # Joined by place and not by id, a line that occurs everywhere is no hot key.
+    return lines.join(counted.where(F.col("times") == 1).select(*PLACE), PLACE, "left_anti")
+
+
 def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
     """The runs from ``at`` to before ``end`` that an interval shows to have occurred earlier."""
     opens = {f"opened_{depth}": (F.col("lcp") < depth).cast("int") for depth in range(1, min_lines + 1)}
@@ -56,6 +89,16 @@ def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
     return copies.select(*PLACE, (F.col("at") + F.col("lines")).cast("int").alias("end"))
 
 
+def _repeated_runs(rows: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """Runs from ``at`` to before ``end`` that together cover the lines to delete."""
+    stretches = _stretches(_repeated_lines(rows), min_lines, min_chars)
+    earliest = F.min(F.struct(*PLACE)).alias("earliest")
+    distinct = staged(stretches.groupBy("line_ids", "chars").agg(earliest).select("earliest.*", "line_ids", "chars"))
+    suffixes = staged(with_common_prefixes(suffix_array(_shared_lines(distinct, min_lines, min_chars))))
+    whole_copies = stretches.select(*PLACE, "end").join(distinct.select(*PLACE), PLACE, "left_anti")
+    return _later_copies(suffixes, min_lines).unionByName(whole_copies)
+
+
 def _covered_lines(copies: DataFrame) -> DataFrame:
     """Per document, the distinct indices that its overlapping runs cover, as ``deleted``."""
     earlier = Window.partitionBy(*KEY).orderBy("at", "end").rowsBetween(Window.unboundedPreceding, -1)
@@ -80,12 +123,11 @@ def _cleaned(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
     rows = keyed(docs)
-    suffixes = staged(with_common_prefixes(suffix_array(_repeated_lines(rows, min_lines, min_chars))))
     text, deleted = F.col("row.text"), F.col("deleted")
     remaining = bind(lines_of(text), lambda lines: _without(lines, deleted))
     # Staged, the deletions are shuffled anew, which lets Spark split the join of a row with very many copies.
     # Their lists have no bound, so they are never broadcast.
-    deletions = staged(_covered_lines(_later_copies(suffixes, min_lines))).hint("merge")
+    deletions = staged(_covered_lines(_repeated_runs(rows, min_lines, min_chars))).hint("merge")
     return rows.join(deletions, KEY, "left").select(
         "row",
         F.when(deleted.isNull(), text).otherwise(remaining).alias("text"),

@@ -5,7 +5,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import queries
+from skyledger.llm import line_dedup, queries
 from skyledger.llm.line_dedup import dedup_lines, strip_repeated_lines
 from skyledger.llm.line_suffixes import suffix_array, with_common_prefixes
 from tests.compare import values
@@ -59,6 +59,21 @@ def test_later_runs_go_as_in_brute_force(spark, min_lines, min_chars):
     assert any(removed for *_, removed in found)
 
 
+def test_equal_stretches_are_sorted_once_and_still_match_their_parts(spark, monkeypatch):
+    sorted_lines = []
+
+    def recording(lines):
+        sorted_lines.extend(values(lines, "doc", "at"))
+        return suffix_array(lines)
+
+    monkeypatch.setattr(line_dedup, "suffix_array", recording)
+    rows = [(n, f"only in {n}\na\nb\nc\nd\nalso only in {n}\na\nb\nc\nd") for n in range(1, 200)]
+    rows += [(0, "b\nc\nd"), (200, "a\nb")]
+    found = tuples(dedup_lines(documents(spark, rows)), "doc_id", "text", "n_lines", "n_removed_lines")
+    assert found == slow_dedup(rows, 3, 50)
+    assert sorted_lines == [(0, 0), (0, 1), (0, 2), (1, 2), (1, 3), (1, 4)]
+
+
 def test_stripping_drops_only_documents_that_lose_every_line(spark):
     menu = "Home\nAbout\n\nContact"
     docs = documents(spark, [(None, menu), (1, menu), (2, f"{menu}\nNews"), (3, "Home\nNews"), (4, None), (5, "")])
