@@ -6,8 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHITE_SPACE = r"\x20\x09-\x0D"
-
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -15,7 +13,11 @@ def or_empty(text: Column | str) -> Column:
 
 def words_of(text: Column | str) -> Column:
     """The words of a text. Null has none."""
-    return F.array_remove(F.split(or_empty(text), f"[{_WHITE_SPACE}]"), "")
+    # Splitting at one plain character spares the JVM a regular expression.
+    spaced = or_empty(text)
+    for character in string.whitespace.replace(" ", ""):
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def lines_of(text: Column | str) -> Column:
