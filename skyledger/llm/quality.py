@@ -6,6 +6,7 @@ made of n-grams that the trusted lack scores far below. Only bucket counts are s
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ SYMBOLS = "[#*$%&|<>]"
 # The n-grams counted at each word. Every kind has buckets of its own.
 NGRAM_KINDS = ("word", "word pair", "last two characters")
 
+_START_BITS = 32
+
 
 @dataclass(frozen=True)
 class NgramRatio:
@@ -78,22 +81,35 @@ def fit_ngram_ratio(
     return NgramRatio(log_ratios)
 
 
+def _repeats(items: Column, content: Callable[[Column], Column]) -> Column:
+    """The items whose content, by which they sort, occurs twice or more. A long array costs n log n."""
+
+    def like_a_neighbour(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda item, at: content(item).isin(*(content(F.get(ordered, at + step)) for step in (-1, 1)))
+        )
+
+    return bind(F.sort_array(items), like_a_neighbour)
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting the 3-word windows brings equal ones together, so a long text costs n log n."""
+    """Windows are first sorted as plain numbers, half hash and half start. Their words then confirm each repeat."""
 
-    def window_at(start: Column) -> Column:
-        content = F.xxhash64(words[start], words[start + 1], words[start + 2])
-        return F.struct(content.alias("content"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
 
-    def covered(windows: Column) -> Column:
-        def is_repeated(window: Column, at: Column) -> Column:
-            return window["content"].isin(F.get(windows, at - 1)["content"], F.get(windows, at + 1)["content"])
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS).bitwiseOR(start)
 
-        starts = F.filter(windows, is_repeated)["start"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window_at))
-    return F.when(F.size(words) > 3, bind(windows, covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0).cast("long"), F.size(words) - 3), as_number)
+    suspects = _repeats(numbers, lambda number: F.shiftright(number, _START_BITS))
+    starts = _repeats(F.transform(suspects, spelled_out), lambda suspect: suspect["words"])["start"]
+    covered = F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2))))
+    return F.when(F.size(words) > 3, F.size(covered)).otherwise(0)
 
 
 def _statistics(text: Column, words: Column) -> list[Column]:

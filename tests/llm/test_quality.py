@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.definitions import sql_definition
 from skyledger.llm import queries
-from skyledger.llm.quality import QualityRules, fit_ngram_ratio, judge_quality, keep_quality
+from skyledger.llm.quality import NGRAM_KINDS, NgramRatio, QualityRules, fit_ngram_ratio, judge_quality, keep_quality
 from tests.compare import assert_same, plan_of, run_sql, values
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, tuples
 
@@ -39,6 +39,15 @@ def test_statistics_equal_brute_force_and_without_trust_they_alone_decide(spark)
     assert tuples(judged, "doc_id", *MEASURES, "kept") == in_any_order(expected)
 
 
+def test_windows_that_only_share_half_a_hash_are_no_repeats(spark):
+    firsts = ["w37238", "w116728"]
+    halves = spark.range(1).select(*(F.shiftleft(F.xxhash64(*map(F.lit, [word, "b", "c"])), 32) for word in firsts))
+    assert len(set(halves.first())) == 1
+    docs = documents(spark, [(1, " ".join(f"{word} b c" for word in firsts))])
+    indifferent = NgramRatio([[0.0] for _ in NGRAM_KINDS])
+    assert values(judge_quality(docs, QualityRules(indifferent)), "n_repeat_words") == [0]
+
+
 def test_the_log_ratio_equals_that_of_unhashed_ngrams(spark):
     rows = [(1, "the cat sat"), (2, "the cat ran off"), (3, "buy now buy now"), (3, "buy now buy now"), (4, None)]
 
