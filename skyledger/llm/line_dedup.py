@@ -18,7 +18,9 @@ from skyledger.llm.ordering import with_totals_before
 from skyledger.llm.tables import KEY, content_hash, keyed, staged, unwrapped
 from skyledger.llm.text import bind, has_word, lines_of
 
-MIN_LINES = 3
+# Boilerplate is often one short line, so every repeated run counts.
+MIN_LINES = 1
+# Only matters to a caller who asks for more lines: a run of so many characters counts all the same.
 MIN_CHARS = 50
 
 
@@ -138,9 +140,10 @@ def _cleaned(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """Every row with what is left of its ``text``, and its ``n_lines`` and ``n_removed_lines``.
 
-    A line goes if it lies in a run of lines that also starts earlier, in a document of smaller id or in the same one,
-    and that has at least ``min_lines`` lines or ``min_chars`` characters. Runs are judged on the input and never cross
-    documents. Lines without a word are neither counted nor deleted, and do not interrupt a run.
+    A line goes if it lies in a run of lines that also starts earlier, in a document of smaller id or in the same one.
+    By default a run counts however short or rare it is. Raising ``min_lines`` spares the runs that have fewer lines
+    and also fewer than ``min_chars`` characters. Runs are judged on the input and never cross documents. Lines without
+    a word are neither counted nor deleted, and do not interrupt a run.
 
     A null or empty text stays as it is, and a text that loses all its lines is left without words. Null ids come last
     and a hash of the row orders equal ids. Copies of one row are the same document and get the same result. The two

@@ -69,7 +69,7 @@ def test_equal_stretches_are_sorted_once_and_still_match_their_parts(spark, monk
     monkeypatch.setattr(line_dedup, "suffix_array", recording)
     rows = [(n, f"only in {n}\na\nb\nc\nd\nalso only in {n}\na\nb\nc\nd") for n in range(1, 200)]
     rows += [(0, "b\nc\nd"), (200, "a\nb")]
-    found = tuples(dedup_lines(documents(spark, rows)), "doc_id", "text", "n_lines", "n_removed_lines")
+    found = tuples(dedup_lines(documents(spark, rows), 3, 50), "doc_id", "text", "n_lines", "n_removed_lines")
     assert found == slow_dedup(rows, 3, 50)
     assert sorted_lines == [(0, 0), (0, 1), (0, 2), (1, 2), (1, 3), (1, 4)]
 
@@ -77,14 +77,21 @@ def test_equal_stretches_are_sorted_once_and_still_match_their_parts(spark, monk
 def test_stripping_drops_only_documents_that_lose_every_line(spark):
     menu = "Home\nAbout\n\nContact"
     docs = documents(spark, [(None, menu), (1, menu), (2, f"{menu}\nNews"), (3, "Home\nNews"), (4, None), (5, "")])
-    left = strip_repeated_lines(docs)
+    left = strip_repeated_lines(docs, 3, 50)
     assert left.columns == docs.columns
     assert values(left, "doc_id", "text") == [(1, menu), (2, "\nNews"), (3, "Home\nNews"), (4, None), (5, "")]
+    assert values(strip_repeated_lines(docs), "doc_id", "text") == [(1, menu), (2, "\nNews"), (4, None), (5, "")]
+
+
+def test_a_short_line_stays_only_where_it_first_occurs_however_common_or_rare(spark):
+    rows = [(n, f"only in {n}\nBack to top") for n in range(40)] + [(40, "Yes.\nfirst"), (41, "second\nYes.")]
+    expected = [rows[0], *((n, f"only in {n}") for n in range(1, 40)), rows[40], (41, "second")]
+    assert values(dedup_lines(documents(spark, rows)), "doc_id", "text") == expected
 
 
 def test_all_documents_equal_brute_force(spark, data_dir):
     rows = tuples(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text")
-    assert tuples(queries.deduplicated_lines(spark, data_dir)) == slow_dedup(rows, 3, 50)
+    assert tuples(queries.deduplicated_lines(spark, data_dir)) == slow_dedup(rows, 1, 0)
 
 
 def test_an_empty_table_gives_no_rows(spark):
