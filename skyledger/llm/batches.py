@@ -20,6 +20,21 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator
                 yield batch.slice(first, end - first)
 
 
+def steady_text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """As ``text_chunks``, but the cuts follow from the texts alone, wherever the batches end."""
+
+    def numbered_slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        before = 0
+        for batch in batches:
+            offsets = before + offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1)
+            numbers, before = offsets[:-1] // chunk_bytes, offsets[-1]
+            for first, end in pairwise([*run_starts(numbers), batch.num_rows]):
+                yield numbers[first], batch.slice(first, end - first)
+
+    for _, run in groupby(numbered_slices(), itemgetter(0)):
+        yield from pa.Table.from_batches(map(itemgetter(1), run)).combine_chunks().to_batches()
+
+
 def rows_of(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
     return zip(*(batch[name].to_pylist() for name in columns))
 

@@ -5,8 +5,9 @@ The most frequent words are symbols of the network. Every other word shares a sy
 takes its add-one count's part of that symbol's probability. So the model is a distribution over the whole vocabulary
 and unseen words, and before training it is the unigram model.
 
-Training reads every training document once, in phases. In each, all tasks start from the same weights and learn from
-their own documents, and Spark averages their weights.
+Training reads every training document once, in phases. In each, all shards start from the same weights and learn from
+their own documents, and Spark averages their weights. The counted tokens decide how many shards there are, and a hash
+gives each document its shard and its turn there, so the model is the same on any cluster.
 """
 
 import math
@@ -22,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import gru
-from skyledger.llm.batches import offsets_of, ranges, raw_bytes, split_words, text_chunks
+from skyledger.llm.batches import offsets_of, ranges, raw_bytes, split_words, steady_text_chunks, text_chunks
 from skyledger.llm.tables import shipped, staged
 
-# Each phase's share of the documents and its learning rate. A short first phase keeps the tasks' weights alike.
+# Each phase's share of the documents and its learning rate. A short first phase keeps the shards' weights alike.
 PHASES = ((1, 0.02), (3, 0.01), (12, 0.004))
 BROADCAST_WORDS = 250_000
+# About so many tokens make a shard, over all phases.
+SHARD_TOKENS = 8_000_000
 
 _SHARED_SYMBOLS = 384
 _FIRST_SHARED = gru.SYMBOLS - _SHARED_SYMBOLS
@@ -132,10 +135,20 @@ def _training_lanes(stream: np.ndarray) -> np.ndarray:
     return np.column_stack([np.append(gru.END, body[:-1, -1]).astype(body.dtype), body]).T
 
 
+def _dealt(docs: DataFrame, shards: int, seed: int) -> DataFrame:
+    """The texts with one partition per shard, in a fixed order. Their ids spread the copies of a common text."""
+    return (
+        docs.select("text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+        .repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
+        .sortWithinPartitions("draw", "text")
+        .select("text")
+    )
+
+
 def _train_phase(texts: DataFrame, network: gru.Network, shortlist: pa.Array, learning_rate: float) -> gru.Network:
     def learn(batches: Batches) -> Batches:
         trainer, tokens = gru.Trainer(network, learning_rate), 0
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in steady_text_chunks(batches, _CHUNK_BYTES):
             words, counts = _words(chunk)
             stream = np.insert(_symbols(words, _ranks(words, shortlist)), np.cumsum(counts), gru.END)
             trainer.learn(_training_lanes(stream))
@@ -143,11 +156,13 @@ def _train_phase(texts: DataFrame, network: gru.Network, shortlist: pa.Array, le
         if tokens:
             yield pa.record_batch({"tokens": [tokens], "weights": [trainer.network.flat]})
 
+    # Unlike doubles, decimals have the same sum in any order.
+    weighted = (F.col("weight").cast("double") * F.col("tokens")).cast("decimal(38, 18)")
     averages = (
         texts.mapInArrow(learn, "tokens long, weights array<float>")
         .select("tokens", F.posexplode("weights").alias("index", "weight"))
         .groupBy("index")
-        .agg((F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")).alias("weight"))
+        .agg((F.sum(weighted).cast("double") / F.sum("tokens")).alias("weight"))
         .toArrow()
         .sort_by("index")
     )
@@ -159,17 +174,19 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count and learn from the whole ``text`` of every row, repeats included. Null is empty.
 
-    Only ``broadcast_words`` short words ever leave the cluster, and no score depends on that number. The weights vary
-    slightly with the partitioning. Without any rows the model stays untrained and knows no word.
+    Only ``broadcast_words`` short words ever leave the cluster, and no score depends on that number. The weights
+    follow from the rows' ``doc_id`` and ``text``, however those are ordered or partitioned. Without any rows the model
+    stays untrained and knows no word.
     """
-    texts = docs.select("text")
-    vocabulary = _count_words(texts, broadcast_words)
+    vocabulary = _count_words(docs.select("text"), broadcast_words)
+    shards = max(math.ceil(vocabulary.tokens / SHARD_TOKENS), 1)
     masses = _symbol_masses(vocabulary)
     network = gru.Network.from_masses(masses, hidden, embedded, seed)
     shares, learning_rates = zip(*PHASES)
     lot = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(sum(shares)))
     for (first, end), learning_rate in zip(pairwise(accumulate(shares, initial=0)), learning_rates):
-        network = _train_phase(texts.where((lot >= first) & (lot < end)), network, vocabulary.shortlist, learning_rate)
+        texts = _dealt(docs.where((lot >= first) & (lot < end)), shards, seed)
+        network = _train_phase(texts, network, vocabulary.shortlist, learning_rate)
     return LanguageModel(vocabulary, masses, network)
 
 

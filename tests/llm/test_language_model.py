@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from skyledger.llm import gru, queries
+from skyledger.llm import gru, language_model, queries
 from skyledger.llm.language_model import fit_language_model, score_documents
 from tests.compare import records, values
 from tests.llm.corpus import documents, odd_rows, prose, tuples
@@ -96,6 +96,18 @@ def test_the_untrained_network_is_the_unigram_model(spark, model):
         assert row["score"] == pytest.approx(row["base_score"] + row["n_tokens"] * per_token, rel=1e-5)
 
 
+@pytest.mark.parametrize("shard_tokens", [5000, 10**9], ids=["four shards", "one shard"])
+def test_the_weights_do_not_depend_on_partitions_order_or_batches(spark, monkeypatch, request, shard_tokens):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", shard_tokens)
+    monkeypatch.setattr(language_model, "_CHUNK_BYTES", 10_000)
+    whole = fit_language_model(documents(spark, TRAINING, partitions=1))
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(batch_rows, "4")
+    request.addfinalizer(lambda: spark.conf.unset(batch_rows))
+    scattered = fit_language_model(documents(spark, TRAINING[::-1], partitions=5))
+    assert np.abs(whole.network.flat - scattered.network.flat).max() == 0
+
+
 def test_word_order_is_learned(spark):
     cycle = "one two three four five six seven".split()
     learned = fit_language_model(documents(spark, [(n, " ".join(cycle * (5 + n % 50))) for n in range(300)]))
