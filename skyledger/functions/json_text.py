@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -16,6 +17,7 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "colu
 
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
 _AS_LONG_AS_A_BIGINT = re.compile("[0-9]{19}")
+_LEVELS_AT_A_TIME = 100
 
 # A quote that follows a word character closes a string, or else the text is broken there already.
 _AFTER_A_NAME = r':(?<=\w":) ?'
@@ -70,10 +72,10 @@ def _bigint_or_double(digits: str) -> int | float:
     return int(digits) if len(digits) <= 20 and -(2**63) <= int(digits) < 2**63 else float(digits)
 
 
-def folded(text: str, levels: int) -> str:
-    """The text with every object or list that lies within ``levels`` others turned into a string of its own text.
+def _cut(text: str, levels: int, stand_in: Callable[[str, str], str]) -> str:
+    """Cut a text into parts that are ``levels`` deep, and replace each but the top one, innermost first.
 
-    Those parts are checked a few levels at a time, so no nesting can exhaust the stack. A bad one is a ValueError.
+    ``stand_in`` gets the part and, if that lies directly beneath the top one, its uncut text.
     """
     pieces, starts, depth, copied = [[]], [], 0, 0
     for token in _STRING_OR_BRACKET.finditer(text):
@@ -86,14 +88,27 @@ def folded(text: str, levels: int) -> str:
         elif token[0] in "]}":
             depth -= 1
             if depth > 0 and depth % levels == 0:
-                json.loads("".join([*pieces.pop(), text[copied : token.end()]]), parse_constant=_refuse_constant)
+                part = "".join([*pieces.pop(), text[copied : token.end()]])
                 start, copied = starts.pop(), token.end()
-                pieces[-1].append(json.dumps("" if starts else text[start:copied]))
+                pieces[-1].append(stand_in(part, "" if starts else text[start:copied]))
     if starts:
         raise ValueError("a bracket is never closed")
     return "".join([*pieces[0], text[copied:]])
 
 
+def folded(text: str, levels: int) -> str:
+    """The text with every object or list that lies within ``levels`` others turned into a string of its own text.
+
+    Those parts are checked a few levels at a time, so no nesting can exhaust the stack. A bad one is a ValueError.
+    """
+
+    def as_string(part: str, uncut: str) -> str:
+        json.loads(part, parse_constant=_refuse_constant)
+        return json.dumps(uncut)
+
+    return _cut(text, levels, as_string)
+
+
 class Decoded(NamedTuple):
     """An object, and whether its text names some member twice. The last value then counts."""
 
@@ -101,14 +116,16 @@ class Decoded(NamedTuple):
     repeats_a_name: bool
 
 
-def decode_object(text: str | None, levels: int = 100) -> Decoded | None:
+def decode_object(text: str | None, levels: int | None = _LEVELS_AT_A_TIME) -> Decoded | None:
     """For code that runs inside tasks: the one well-formed object in a text, else None.
 
-    A text nested too deeply for Python is ``folded`` at so many levels first.
+    A text nested too deeply for Python is ``folded`` at so many levels first. With None it is decoded whole, in parts.
     """
-    repeats = []
+    repeats, parts = [], []
 
-    def to_dict(pairs: list[tuple]) -> dict:
+    def to_dict(pairs: list[tuple]) -> dict | list:
+        if parts and pairs and pairs[0][0] == _SEAL:
+            return parts[pairs[0][1]]
         members = dict(pairs)
         repeats.append(len(members) < len(pairs))
         return members
@@ -117,11 +134,15 @@ def decode_object(text: str | None, levels: int = 100) -> Decoded | None:
         whole_number = _bigint_or_double if _AS_LONG_AS_A_BIGINT.search(source) else None
         return json.loads(source, object_pairs_hook=to_dict, parse_int=whole_number, parse_constant=_refuse_constant)
 
+    def set_aside(part: str, _: str) -> str:
+        parts.append(decoded(part))
+        return json.dumps({_SEAL: len(parts) - 1})
+
     try:
         try:
             value = decoded(text or "")
         except RecursionError:
-            value = decoded(folded(text, levels))
+            value = decoded(folded(text, levels) if levels else _cut(text, _LEVELS_AT_A_TIME, set_aside))
     except ValueError:
         return None
     return Decoded(value, any(repeats)) if isinstance(value, dict) else None

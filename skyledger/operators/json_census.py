@@ -21,9 +21,8 @@ from skyledger.functions.json_text import decode_object, shape_of
 from skyledger.operators.json_columns import count_columns, has_column
 from skyledger.session import checkpointed
 
-# What lies deeper than this is one string of JSON: in a table's columns, and in a description of paths.
+# In a table's columns, what lies deeper than this is one string of JSON.
 COLUMN_LEVELS = 12
-DESCRIBED_LEVELS = 1400
 # An object with more members than this uses data as names, so it asks for no columns.
 MOST_MEMBERS = 200
 # A write may add paths for a quarter of the columns that a table has left of these. Some paths need several.
@@ -48,7 +47,7 @@ def storable(name: str | None) -> str | None:
     return name and name.encode(errors="replace").decode()
 
 
-def _outline(document: dict, levels: int) -> frozenset[tuple]:
+def _outline(document: dict, levels: int | None) -> frozenset[tuple]:
     """Each object and list: its steps, whether no object on the way is too wide, and its parts' names and types.
 
     A step is a member's name, or None for an element.
@@ -59,13 +58,15 @@ def _outline(document: dict, levels: int) -> frozenset[tuple]:
         names, parts = (tuple(value), value.values()) if type(value) is dict else ((), value)
         types, narrow = tuple(map(type, parts)), narrow and len(names) <= MOST_MEMBERS
         containers.add((steps, narrow, names, types if names else frozenset(types)))
-        if len(steps) + 1 < levels and (dict in types or list in types):
+        if (levels is None or len(steps) + 1 < levels) and (dict in types or list in types):
             named = zip(names or repeat(None), parts, types)
             pending += [((*steps, storable(name)), narrow, part) for name, part, kind in named if kind in (dict, list)]
     return frozenset(containers)
 
 
-def _paths_in(outline: frozenset[tuple], repeats_a_name: bool, levels: int) -> Iterator[tuple[tuple, str | None, bool]]:
+def _paths_in(
+    outline: frozenset[tuple], repeats_a_name: bool, levels: int | None
+) -> Iterator[tuple[tuple, str | None, bool]]:
     """Steps, kind and narrowness of each value. The root appears only if Spark cannot read the text as it is."""
     if repeats_a_name:
         yield (), "struct", True
@@ -77,7 +78,9 @@ def _paths_in(outline: frozenset[tuple], repeats_a_name: bool, levels: int) -> I
             yield (*steps, storable(name)), _KINDS.get(kind), narrow
 
 
-def _count_paths(batches: Iterator[pa.RecordBatch], levels: int, stored: T.StructType) -> Iterator[pa.RecordBatch]:
+def _count_paths(
+    batches: Iterator[pa.RecordBatch], levels: int | None, stored: T.StructType
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         outlines = Counter()
         for (group, shape), copies in Counter(zip(batch["group"].to_pylist(), batch["shape"].to_pylist())).items():
@@ -97,10 +100,10 @@ def _count_paths(batches: Iterator[pa.RecordBatch], levels: int, stored: T.Struc
         yield pa.RecordBatch.from_pylist([dict(zip(_COUNTS.names, count)) for count in counts], _COUNTS)
 
 
-def _counts(rows: DataFrame, text: str, levels: int, stored: T.StructType, by: str | None = None) -> DataFrame:
+def _counts(rows: DataFrame, text: str, levels: int | None, stored: T.StructType, by: str | None = None) -> DataFrame:
     """Per batch, ``group`` and path of ``steps``: its ``kinds`` and whether it is ``stored`` as a column already.
 
-    ``texts`` have a value there, and ``votes`` of them ask for a column.
+    ``texts`` have a value there, and ``votes`` of them ask for a column. Without ``levels``, paths have any depth.
     """
     shapes = rows.select(by or F.lit(""), shape_of(text)).toDF("group", "shape")
     return shapes.mapInArrow(partial(_count_paths, levels=levels, stored=stored), from_arrow_schema(_COUNTS))
@@ -125,7 +128,7 @@ def describe_paths(rows: DataFrame, text: str, by: str | None = None) -> DataFra
     kinds = _all_kinds()
     data_type = F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double")
     paths = checkpointed(
-        _counts(rows, text, DESCRIBED_LEVELS, T.StructType(), by)
+        _counts(rows, text, None, T.StructType(), by)
         .where(F.size("steps") > 0)
         .groupBy("group", _spelled(F.col("steps")).alias("path"))
         .agg(

@@ -252,6 +252,24 @@ def test_every_path_of_a_deep_payload_is_described(spark):
     assert ("a." * 1200 + "b", "bigint") in paths
 
 
+def test_paths_are_described_at_any_depth(spark):
+    text = '{"a": [' * 800 + '{"b": 1}' + "]}" * 800
+    paths = dict(values(payload_schema(texts_of(spark, text)), "path", "data_type"))
+    assert len(paths) == 1601
+    assert paths["a[]." * 800 + "b"] == "bigint" and "string" not in paths.values()
+
+
+def test_a_text_too_deep_for_the_stack_is_decoded_whole():
+    text = '{"e": {}, "a": [0, ' * 25_000 + '{"b": 1, "b": 9223372036854775808}' + "]}" * 25_000
+    value, repeats_a_name = decode_object(text, None)
+    for _ in range(25_000):
+        assert value["e"] == {}
+        _, value = value["a"]
+    assert repeats_a_name and type(value["b"]) is float
+    # A deliberately corrupted text, made up for the test.
+    assert decode_object(text.replace('"b": 1', '"b": NaN'), None) is None
+
+
 def test_folding_keeps_deep_parts_as_text_and_still_checks_them():
     assert json.loads(folded('{"a": [[ {"b": [["]\\""]]} ], 1]}', 2)) == {"a": ['[ {"b": [["]\\""]]} ]', 1]}
     # Deliberately corrupted texts, made up for the test.
