@@ -1,11 +1,14 @@
 """Keyed deduplication, upserts and change detection."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.session import broadcast_if_small
+from skyledger.operators.key_set import KeySet, join_groups
+from skyledger.session import checkpointed
 
 COPIES_PER_LOT = 100_000
 
@@ -33,6 +36,33 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
+def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key may repeat, and those whose key surely does not. Only hashes of keys are shuffled."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    rivals, alone = KeySet(checkpointed(repeated_keys(hashed, ["_hash"]).select("_hash"))).split(hashed)
+    return rivals.drop("_hash"), alone.drop("_hash")
+
+
+def deduplicated(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """``newest_per_key`` for stored rows whose keys seldom repeat. A row that is alone with its key is not shuffled."""
+    rivals, alone = split_repeats(rows, keys)
+    return alone.unionByName(newest_per_key(rivals, keys, version))
+
+
+def _keys_of_both(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return stored.select(*keys, F.lit(True).alias("_stored")).union(incoming.select(*keys, F.lit(False)))
+
+
+def _contested(both: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = both.groupBy(*keys).agg(F.count_if("_stored").alias("stored_rows"), F.count("*").alias("_rows"))
+    return checkpointed(counts.where(F.col("_rows") > F.greatest("stored_rows", F.lit(1))).drop("_rows"))
+
+
+def contested_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The incoming keys that are stored or come in twice, each with its ``stored_rows``. Only keys are shuffled."""
+    return _contested(_keys_of_both(stored, incoming, keys), keys)
+
+
 def _copies(rows: DataFrame, times: Column) -> DataFrame:
     """Each row a positive number of times, made in lots so that no task makes all copies of one row."""
     lots = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-COPIES_PER_LOT))))
@@ -45,14 +75,21 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     """Give every stored row with an incoming key the incoming values, and insert new keys.
 
     ``incoming`` must have one row per key, and null keys never match. Nothing is deleted, so a key
-    stored three times still has three rows. Such keys are counted first: while they are few, only
-    the keys of the incoming rows are shuffled.
+    stored three times still has three rows. Keys are matched first, so that the rows without a
+    match, on either side, need no shuffle.
     """
-    merged = incoming.unionByName(stored.join(incoming.select(*keys), list(keys), "left_anti"))
-    repeated = broadcast_if_small(repeated_keys(stored, keys))
+    if stored.isEmpty():
+        return incoming.unionByName(stored)
+    keyed = incoming.where(reduce(and_, map(F.isnotnull, keys)))
+    rivals, _ = split_repeats(_keys_of_both(stored, keyed, keys), keys)
+    matches = _contested(rivals, keys)
+    merged = incoming.unionByName(KeySet(matches.select(*keys)).outside(stored))
+    repeated = matches.where(F.col("stored_rows") > 1)
     if repeated.isEmpty():
         return merged
-    return merged.unionByName(_copies(incoming.join(repeated, list(keys)), F.col("row_count") - 1).drop("row_count"))
+    candidates, _ = KeySet(repeated.select(*keys)).split(incoming)
+    copies = _copies(candidates.join(repeated, list(keys)), F.col("stored_rows") - 1)
+    return merged.unionByName(copies.drop("stored_rows"))
 
 
 def upsert_unique(
@@ -69,25 +106,15 @@ def upsert_unique(
     return newest_per_key(both, keys, ["_incoming", *version]).drop("_incoming")
 
 
-def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    same = [F.col(f"rows.{key}").eqNullSafe(F.col(f"groups.{key}")) for key in keys]
-    return rows.alias("rows").join(groups.alias("groups"), same, how)
-
-
-def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows that equal a row of ``groups`` in all its columns; null matches null."""
-    return _join_groups(rows, groups, groups.columns, "left_semi")
-
-
 def mark_groups(rows: DataFrame, groups: DataFrame, flag: str) -> DataFrame:
     """Add a column that says whether a row is in one of the distinct ``groups``."""
-    joined = _join_groups(rows, groups.withColumn(flag, F.lit(True)), groups.columns, "left")
+    joined = join_groups(rows, groups.withColumn(flag, F.lit(True)), groups.columns, "left")
     return joined.select("rows.*", F.col(flag).isNotNull().alias(flag))
 
 
 def replace_groups(stored: DataFrame, groups: DataFrame, incoming: DataFrame) -> DataFrame:
     """Swap the stored rows of the given groups for ``incoming``. A group may end up empty."""
-    return _join_groups(stored, groups, groups.columns, "left_anti").unionByName(incoming)
+    return join_groups(stored, groups, groups.columns, "left_anti").unionByName(incoming)
 
 
 def is_new_image() -> Column:
@@ -95,11 +122,6 @@ def is_new_image() -> Column:
     return F.col("change_type").isin(INSERT, POSTIMAGE)
 
 
-def shared_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored keys that also come in. Keys are compared alone, so a few matches move no other row."""
-    return broadcast_if_small(stored.select(*keys).join(incoming.select(*keys).distinct(), list(keys), "left_semi"))
-
-
 def upsert_changes(
     stored: DataFrame,
     incoming: DataFrame,
@@ -107,32 +129,36 @@ def upsert_changes(
     version: Sequence[str],
     *,
     keep_newer: bool = False,
-    shared: DataFrame | None = None,
+    contested: DataFrame | None = None,
 ) -> DataFrame:
     """What ``upsert_unique`` would change, as rows with a ``change_type``. Keys must not be null.
 
     A key gives an insert, or the images before and after an update. Unchanged keys give nothing;
-    null equals null. A caller that already has the ``shared_keys``, or those and more, passes them as ``shared``.
+    null equals null. A row that is alone with its key is an insert as it stands, and is not shuffled. A caller that
+    already has the ``contested_keys``, or those and more, passes them as ``contested``.
     """
-    matched = stored.join(shared_keys(stored, incoming, keys) if shared is None else shared, list(keys), "left_semi")
+    contested = contested_keys(stored, incoming, keys) if contested is None else contested
+    wanted = KeySet(contested.select(*keys))
+    (rivals, alone), (matched, _) = wanted.split(incoming), wanted.split(stored)
     values = F.struct(*version, *(column for column in incoming.columns if column not in (*keys, *version)))
     old, new = F.col("_old"), F.col("_new")
     change_types = F.when(old.isNull(), F.lit([INSERT])).when(
         new > old if keep_newer else new != old, F.lit([PREIMAGE, POSTIMAGE])
     )
     return (
-        newest_per_key(incoming, keys, version)
+        newest_per_key(rivals, keys, version)
         .select(*keys, values.alias("_new"))
         .join(matched.select(*keys, values.alias("_old")), list(keys), "left")
         .withColumn("change_type", F.explode(change_types))
         .withColumn("_image", F.when(is_new_image(), new).otherwise(old))
         .select("change_type", *keys, "_image.*")
         .select("change_type", *incoming.columns)
+        .unionByName(alone.withColumn("change_type", F.lit(INSERT)))
     )
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table after the ``upsert_changes`` of one load. While few keys are updated, no row is shuffled."""
-    updated = broadcast_if_small(changes.where(F.col("change_type") == PREIMAGE).select(*keys))
-    untouched = stored.join(updated, list(keys), "left_anti")
+    """The table after the ``upsert_changes`` of one load. New and untouched rows need no shuffle."""
+    updated = KeySet(checkpointed(changes.where(F.col("change_type") == PREIMAGE).select(*keys)))
+    untouched = updated.outside(stored)
     return changes.where(is_new_image()).select(*stored.columns).unionByName(untouched)

@@ -72,7 +72,8 @@ def daily_metrics(facts: DataFrame) -> DataFrame:
 
 def merge_facts(facts: Table, incoming: DataFrame, progress: Progress = None) -> None:
     """Upsert facts. None is ever deleted, even when its reading moves to another location."""
-    facts.rewrite(lambda stored: upsert(stored, incoming, FACT_KEY), facts.partitions_of(incoming), progress)
+    days = facts.partitions_of(incoming)
+    facts.rewrite(lambda stored: upsert(stored, incoming, FACT_KEY), days, progress, gather=False)
 
 
 def deduplicate_facts(facts: Table) -> None:
@@ -104,7 +105,7 @@ def build_gold(warehouse: Warehouse, keep_stored_facts: bool = True) -> None:
         if keep_stored_facts:
             merge_facts(facts, to_facts(silver))
         else:
-            facts.replace(to_facts(silver))
+            facts.replace(to_facts(silver), gather=False)
         merged = facts.read()
         run_together(
             spark,

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY
-from skyledger.operators.merge import PREIMAGE, RESET, in_groups, is_new_image, newest_per_key, replace_groups, upsert
+from skyledger.operators.key_set import KeySet
+from skyledger.operators.merge import PREIMAGE, RESET, deduplicated, is_new_image, upsert
 from skyledger.plans import gold
 from skyledger.plans.silver import SILVER_FEED, caught_up_with, changes_between
 from skyledger.plans.warehouse import Warehouse
-from skyledger.session import broadcast_if_small, checkpointed, run_together
+from skyledger.session import checkpointed, run_together, staged
 from skyledger.sources.table import NULL_PARTITION, Partitions, Table
 from skyledger.weather import FACT_KEY, LOCATION_DAY
 
@@ -28,23 +29,25 @@ def can_refresh(warehouse: Warehouse) -> bool:
     return finished and _unapplied_changes(warehouse).where(F.col("change_type") == RESET).isEmpty()
 
 
-def _refresh_dimension(warehouse: Warehouse, table: Table, describe: Step, latest: Step, changes: DataFrame) -> None:
+def _refresh_dimension(
+    warehouse: Warehouse, table: Table, describe: Step, latest: Step, changes: DataFrame, readings: DataFrame
+) -> None:
     """Let the changed readings compete with the stored rows.
 
     Silver is read only if a correction withdrew the very reading that a row rests on, and no later one came.
     """
-    current = describe(newest_per_key(changes.where(is_new_image()), warehouse.silver_key, ["silver_version"]))
+    current = checkpointed(describe(readings))
     merged = checkpointed(latest(table.read().unionByName(current)))
     withdrawn = describe(changes.where(F.col("change_type") == PREIMAGE))
     unsupported = merged.intersect(withdrawn).subtract(current)
     table.replace(merged if unsupported.isEmpty() else latest(describe(warehouse.silver.read())))
 
 
-def _fact_folders(warehouse: Warehouse, touched: DataFrame) -> Partitions:
+def _fact_folders(warehouse: Warehouse, touched: KeySet) -> Partitions:
     """The UTC days that hold the facts of some location-days: the three around each, and those of its strays."""
     around = F.array(*((F.unix_date("observation_date").cast("bigint") + step) * DAY for step in (-1, 0, 1)))
-    near = touched.select(F.explode(around).alias("observation_epoch"))
-    strays = in_groups(warehouse.strays.read(), touched).select("observation_epoch")
+    near = touched.keys.select(F.explode(around).alias("observation_epoch"))
+    strays = touched.inside(warehouse.strays.read()).select("observation_epoch")
     return warehouse.facts.partitions_of(near.union(strays))
 
 
@@ -57,13 +60,13 @@ def _dated(facts: DataFrame, days: Partitions) -> DataFrame:
     return facts.where(wanted | day.isNull() if NULL_PARTITION in days else wanted)
 
 
-def _refresh_daily(warehouse: Warehouse, touched: DataFrame, incoming: DataFrame) -> None:
+def _refresh_daily(warehouse: Warehouse, touched: KeySet, incoming: DataFrame) -> None:
     """Recompute the touched location-days from their facts as they will be, since rounded means cannot be patched."""
-    days = warehouse.daily.partitions_of(touched)
-    stored = in_groups(_dated(warehouse.facts.read(_fact_folders(warehouse, touched)), days), touched)
+    days = warehouse.daily.partitions_of(touched.keys)
+    stored = touched.inside(_dated(warehouse.facts.read(_fact_folders(warehouse, touched)), days))
     recomputed = gold.daily_metrics(upsert(stored, incoming, FACT_KEY))
     progress = {SILVER_FEED: caught_up_with(warehouse.silver)}
-    warehouse.daily.rewrite(lambda summary: replace_groups(summary, touched, recomputed), days, progress)
+    warehouse.daily.rewrite(lambda summary: touched.outside(summary).unionByName(recomputed), days, progress)
 
 
 def refresh_gold(warehouse: Warehouse) -> DataFrame:
@@ -76,20 +79,21 @@ def refresh_gold(warehouse: Warehouse) -> DataFrame:
         raise RuntimeError("there is no gold to refresh: build it first")
     facts, changes = warehouse.facts, _unapplied_changes(warehouse)
     images = gold.to_facts(changes, "change_type", "silver_version")
-    incoming = newest_per_key(images.where(is_new_image()), FACT_KEY, ["silver_version"])
-    incoming = checkpointed(incoming.drop("change_type", "silver_version"))
+    incoming = deduplicated(images.where(is_new_image()), FACT_KEY, ["silver_version"])
+    incoming = staged(incoming.drop("change_type", "silver_version"))
     # A reading that returns to an earlier location overwrites a fact that no preimage describes.
     overwritten = facts.read(facts.partitions_of(incoming)).join(incoming, list(FACT_KEY), "left_semi")
-    touched = broadcast_if_small(images.select(*LOCATION_DAY).union(overwritten.select(*LOCATION_DAY)).distinct())
+    touched = KeySet(checkpointed(images.select(*LOCATION_DAY).union(overwritten.select(*LOCATION_DAY)).distinct()))
 
+    readings = deduplicated(changes.where(is_new_image()), warehouse.silver_key, ["silver_version"])
     locations = (warehouse.locations, gold.location_descriptions, gold.latest_locations)
     conditions = (warehouse.conditions, gold.condition_descriptions, gold.latest_conditions)
     run_together(
         warehouse.spark,
-        lambda: _refresh_dimension(warehouse, *locations, changes),
-        lambda: _refresh_dimension(warehouse, *conditions, changes),
+        lambda: _refresh_dimension(warehouse, *locations, changes, readings),
+        lambda: _refresh_dimension(warehouse, *conditions, changes, readings),
         lambda: warehouse.strays.rewrite(lambda strays: gold.stray_facts(strays.union(incoming[strays.columns]))),
         lambda: _refresh_daily(warehouse, touched, incoming),
     )
     gold.merge_facts(facts, incoming, {SILVER_FEED: caught_up_with(warehouse.silver)})
-    return touched
+    return touched.keys

@@ -8,9 +8,9 @@ from skyledger.operators.merge import (
     PREIMAGE,
     RESET,
     apply_changes,
+    contested_keys,
     newest_per_key,
     replace_groups,
-    shared_keys,
     upsert_changes,
 )
 from skyledger.operators.rules import Rules, accepted, rejected
@@ -37,6 +37,7 @@ def quarantine_rejects(warehouse: Warehouse, observations: DataFrame, rules: Rul
     warehouse.quarantine.rewrite(
         lambda stored: replace_groups(stored, deliveries, rejected(observations, rules)),
         warehouse.quarantine.partitions_of(observations),
+        gather=False,
     )
 
 
@@ -70,6 +71,7 @@ def _apply_published(warehouse: Warehouse) -> None:
             lambda stored: apply_changes(stored, changes, warehouse.silver_key),
             silver.partitions_of(changes.where(F.col("change_type") == PREIMAGE)),
             {SILVER_FEED: published},
+            gather=False,
         )
 
 
@@ -81,14 +83,15 @@ def merge_readings(
     The changes are published first and then applied to silver. So the change table has no holes, and a load that
     stops in between is finished by the next one.
 
-    Keys are matched ahead of the rules, which would need every column. Whole rows are then read once from the load,
-    and from silver only on the days that have a match.
+    Keys are matched ahead of the rules, which would need every column. Whole rows are then compared only where
+    they share a key, and read from silver only on the days that have a match.
     """
     _apply_published(warehouse)
     silver, key = warehouse.silver, warehouse.silver_key
-    shared = shared_keys(silver.read(silver.partitions_of(observations)), observations, key)
-    stored, valid = silver.read(silver.partitions_of(shared)), accepted(observations, rules)
-    _publish(warehouse, upsert_changes(stored, valid, key, SILVER_VERSION, keep_newer=keep_newer, shared=shared))
+    contested = contested_keys(silver.read(silver.partitions_of(observations)), observations, key)
+    stored = silver.read(silver.partitions_of(contested.where(F.col("stored_rows") > 0)))
+    valid = accepted(observations, rules)
+    _publish(warehouse, upsert_changes(stored, valid, key, SILVER_VERSION, keep_newer=keep_newer, contested=contested))
     _apply_published(warehouse)
 
 

@@ -1,7 +1,9 @@
 """The Spark session, its shared checkpoint folder, and running independent jobs side by side."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -32,7 +34,20 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# Settings that hold in any session while a table is written. No result depends on them either.
+WRITE_SETTINGS = {
+    # A task writes to this many folders at once. Only if it meets more does it sort, and perhaps spill, its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "48",
+    # Validating and joining whole readings in one step generates too long a method as well.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 BROADCAST_ROWS = 100_000
+PARQUET_CODEC = "zstd"
+
+_writes_lock = threading.Lock()
+_running_writes: Counter[SparkSession] = Counter()
+_usual_settings: dict[SparkSession, dict[str, str]] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -53,6 +68,29 @@ def shuffle_partitions(spark: SparkSession, number: int) -> Iterator[None]:
         spark.conf.set(setting, usual)
 
 
+@contextmanager
+def write_settings(spark: SparkSession) -> Iterator[None]:
+    """Give the session the ``WRITE_SETTINGS`` until the last of the writes that run side by side has ended."""
+    with _writes_lock:
+        if not _running_writes[spark]:
+            _usual_settings[spark] = {name: spark.conf.get(name) for name in WRITE_SETTINGS}
+            _configure(spark, WRITE_SETTINGS)
+        _running_writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            _running_writes[spark] -= 1
+            if not _running_writes[spark]:
+                del _running_writes[spark]
+                _configure(spark, _usual_settings.pop(spark))
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+
+
 def shared_checkpoint_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
 
@@ -80,6 +118,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, for wide rows: as Parquet they take far less room, and are read column by column."""
+    path = scratch_path(rows.sparkSession, "staged")
+    rows.write.parquet(path, compression=PARQUET_CODEC)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint a narrow table, and have joins broadcast it only if its counted rows are few."""
     rows = checkpointed(rows)
@@ -95,11 +140,11 @@ def spread(stored: DataFrame) -> DataFrame:
     return stored.repartition(cores) if stored.rdd.getNumPartitions() <= cores else stored
 
 
-def run_together(spark: SparkSession, *jobs: Callable) -> list:
+def run_together(spark: SparkSession, *jobs: Callable, at_most: int | None = None) -> list:
     """Run independent Spark jobs at once, so that one's last tasks do not leave the cluster idle.
 
     Waits for all of them, then returns their results or raises the first failure.
     """
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(at_most or len(jobs)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

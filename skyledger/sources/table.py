@@ -19,11 +19,14 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from skyledger.session import PARQUET_CODEC, write_settings
 from skyledger.sources.files import Folder
 
 PARTITION_COLUMN = "__part"
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A task buffers a row group for each folder that it is writing to.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 # Partition values as they appear in folder names. None stands for all of them.
 Partitions = Collection[str] | None
@@ -103,6 +106,9 @@ class Table:
 
     A write that names its ``progress``, such as ``{"payloads": 7}``, is skipped if the table has
     already got that far. This makes a repeated step of a stream harmless.
+
+    A write shuffles its rows to ``gather`` each partition into few files. Without that, each task
+    writes a file for every partition that it meets, which suits rows that come straight from files.
     """
 
     def __init__(self, spark: SparkSession, path: str, declared: str = "", partition_by: Column | None = None):
@@ -169,45 +175,52 @@ class Table:
         self.publish(manifest, schema, added=[source.path])
 
     def append(self, rows: DataFrame, progress: Progress = None, *, gather: bool = True) -> None:
-        """Add rows. New fields join the schema and are null for the earlier rows.
-
-        Rows that all belong to one partition need no shuffle to ``gather`` them.
-        """
+        """Add rows. New fields join the schema and are null for the earlier rows."""
         manifest = self.manifest()
         if not manifest.has_applied(progress):
             self.publish(manifest, grown(manifest.schema, rows.schema), self._write(rows, gather), progress=progress)
 
-    def replace(self, rows: DataFrame, progress: Progress = None) -> None:
+    def replace(self, rows: DataFrame, progress: Progress = None, *, gather: bool = True) -> None:
         """Replace all rows and the schema. This always takes effect; ``progress`` is only recorded."""
         manifest = self.manifest()
-        self.publish(manifest, rows.schema, self._write(rows), manifest.paths, progress)
+        self.publish(manifest, rows.schema, self._write(rows, gather), manifest.paths, progress)
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], partitions: Partitions = None, progress: Progress = None
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        partitions: Partitions = None,
+        progress: Progress = None,
+        *,
+        gather: bool = True,
     ) -> None:
         """Replace what ``read(partitions)`` gives by ``change`` of it, leaving other folders alone."""
         manifest = self.manifest()
         if not manifest.has_applied(progress):
             paths = manifest.holding(partitions)
             rows = change(self.read_paths(manifest, paths))
-            self.publish(manifest, grown(manifest.schema, rows.schema), self._write(rows), paths, progress)
+            self.publish(manifest, grown(manifest.schema, rows.schema), self._write(rows, gather), paths, progress)
 
-    def _write(self, rows: DataFrame, gather: bool = True) -> list[str]:
+    def _write(self, rows: DataFrame, gather: bool) -> list[str]:
         if self.partition_by is None:
             return self.write_folders(rows)
         # Rebalancing gathers each partition into few files and still spreads a huge one over many tasks.
         partitioned = rows.withColumn(PARTITION_COLUMN, self.partition_by)
         return self.write_folders(partitioned.hint("rebalance", PARTITION_COLUMN) if gather else partitioned)
 
-    def write_folders(self, rows: DataFrame) -> list[str]:
-        """Write rows to new folders, one per partition if they have that column. See ``publish``."""
-        name = f"data/{uuid.uuid4().hex}"
-        if PARTITION_COLUMN in rows.columns:
-            rows.write.partitionBy(PARTITION_COLUMN).parquet(f"{self.folder.path}/{name}")
-            folders = self.folder.children(name, f"{PARTITION_COLUMN}=*")
-        else:
-            rows.write.parquet(f"{self.folder.path}/{name}")
-            folders = [name]
+    def write_folders(self, rows: DataFrame, partition: str | None = None) -> list[str]:
+        """Write rows to new folders: one per partition if they have that column, else one for all. See ``publish``.
+
+        Rows without the column may be named as all of one ``partition``.
+        """
+        name, writer = f"data/{uuid.uuid4().hex}", rows.write.option("compression", PARQUET_CODEC)
+        with write_settings(rows.sparkSession):
+            if PARTITION_COLUMN in rows.columns:
+                writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(PARTITION_COLUMN)
+                writer.parquet(f"{self.folder.path}/{name}")
+                folders = self.folder.children(name, f"{PARTITION_COLUMN}=*")
+            else:
+                folders = [f"{name}/{PARTITION_COLUMN}={partition}" if partition else name]
+                writer.parquet(*self.locate(folders))
         self._writes.add(name)
         return folders
 

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from skyledger.session import run_together, scratch_path, shared_checkpoint_dir, shuffle_partitions
+from skyledger.session import run_together, scratch_path, shared_checkpoint_dir, shuffle_partitions, write_settings
 
 
 def _cluster(checkpoint_dir: str | None) -> Mock:
@@ -31,6 +31,15 @@ def test_the_number_of_shuffle_partitions_is_restored_after_a_failure(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
 
 
+def test_write_settings_hold_until_the_last_write_ends_even_by_a_failure(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    with pytest.raises(InterruptedError, match="^48$"), write_settings(spark):
+        with write_settings(spark):
+            pass
+        raise InterruptedError(spark.conf.get(setting))
+    assert spark.conf.get(setting) == "0"
+
+
 def test_a_failure_is_raised_only_when_the_jobs_beside_it_have_ended(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
