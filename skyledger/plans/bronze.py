@@ -32,7 +32,7 @@ def landed_texts(payloads: DataFrame) -> DataFrame:
 def append_texts(bronze: Table, texts: DataFrame, progress: Progress = None) -> None:
     """Parse ``raw_json``, whatever fields it brings, and append the rows. No rows, no write."""
     if not texts.isEmpty():
-        bronze.append(parse_objects(spread(texts), "raw_json", bronze.schema()), progress)
+        bronze.append(parse_objects(spread(texts), "raw_json", bronze.schema()), progress, gather=False)
 
 
 def ingest_payloads(bronze: Table, payloads: DataFrame) -> None:

@@ -3,7 +3,7 @@
 import time
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
+from functools import partial
 from posixpath import dirname
 from typing import NamedTuple
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR
+from skyledger.session import run_together
 from skyledger.sources.table import PARTITION_COLUMN, Manifest, Table, is_own, write_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -64,20 +65,9 @@ def _plan_compaction(table: Table, manifest: Manifest, target_bytes: int) -> dic
     return {partition or None: _Rewrite(*rewrite) for partition, *rewrite in partitions.collect()}
 
 
-def _packed(rows: DataFrame, plan: dict[str, _Rewrite]) -> DataFrame:
-    """Give each partition one task per file it is to have, and deal its old files out among them whole."""
-    files = [rewrite.files for rewrite in plan.values()]
-    *firsts, tasks = accumulate(files, initial=0)
-    partitions, source = F.lit(list(plan)), F.col("_metadata.file_path")
-    first_task, own_tasks = (
-        F.map_from_arrays(partitions, F.lit(numbers))[F.col(PARTITION_COLUMN)] for numbers in (firsts, files)
-    )
-    return (
-        rows.withColumn(PARTITION_COLUMN, F.regexp_extract(source, f"/{PARTITION_COLUMN}=([^/]+)/[^/]+$", 1))
-        .withColumn("__task", (first_task + F.pmod(F.xxhash64(source), own_tasks)).cast("int"))
-        .repartitionById(tasks, F.col("__task"))
-        .drop("__task")
-    )
+def _pack(table: Table, manifest: Manifest, partition: str | None, rewrite: _Rewrite) -> list[str]:
+    """Copy a partition's small files into a new folder. Each new file has a task that reads its share, unshuffled."""
+    return table.write_folders(table.read_paths(manifest, rewrite.small).coalesce(rewrite.files), partition)
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -94,11 +84,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     small = {file for rewrite in plan.values() for file in rewrite.small}
     replaced = (small | set(map(dirname, small))).intersection(manifest.paths)
     added = [file for rewrite in plan.values() for file in rewrite.spared]
-    if unpartitioned := plan.pop(None, None):
-        added += table.write_folders(table.read_paths(manifest, unpartitioned.small).coalesce(unpartitioned.files))
-    if plan:
-        files = [file for rewrite in plan.values() for file in rewrite.small]
-        added += table.write_folders(_packed(table.read_paths(manifest, files), plan))
+    jobs = (partial(_pack, table, manifest, *planned) for planned in plan.items())
+    for folders in run_together(table.spark, *jobs, at_most=table.spark.sparkContext.defaultParallelism):
+        added += folders
     table.publish(manifest, manifest.schema, added, sorted(replaced))
 
 

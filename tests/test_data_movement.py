@@ -3,9 +3,9 @@
 import pytest
 
 from skyledger import session
-from skyledger.plans import gold, refresh, silver
+from skyledger.plans import gold, refresh, silver, workflow
 from skyledger.sources.table import Table
-from tests.builders import reading, silver_of
+from tests.builders import payloads_of, reading, silver_of
 from tests.compare import assert_same
 
 STORED = [reading(hours=quarter / 4) for quarter in range(200)]
@@ -58,3 +58,10 @@ def test_a_refresh_shuffles_no_new_or_unchanged_fact(spark, warehouse, shuffled)
     assert 0 < sum(shuffled) < FEW
     assert_same(warehouse.facts.read(), gold.to_facts(silver_of(spark, *MERGED)))
     assert_same(warehouse.daily.read(), gold.daily_metrics(warehouse.facts.read()))
+
+
+def test_the_workflow_takes_payloads_to_gold_without_shuffling_them_at_every_write(spark, warehouse, shuffled):
+    pieces = spark.sparkContext.defaultParallelism + 1
+    workflow.run_workflow(warehouse, session.checkpointed(payloads_of(spark, *CORRECTED, *NEW).repartition(pieces)))
+    assert sum(shuffled) < len(NEW)
+    assert_same(warehouse.daily.read(), gold.daily_metrics(gold.to_facts(silver_of(spark, *MERGED))))
