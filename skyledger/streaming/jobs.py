@@ -99,7 +99,7 @@ class LiveWarehouse:
         def load(observations: DataFrame, progress: Progress) -> None:
             run_together(
                 warehouse.spark,
-                lambda: warehouse.quarantine.append(rejected(observations, self.rules), progress),
+                lambda: warehouse.quarantine.append(rejected(observations, self.rules), progress, gather=False),
                 lambda: merge_readings(warehouse, observations, self.rules, keep_newer=True),
             )
 

@@ -5,7 +5,9 @@ import pytest
 from skyledger import session
 from skyledger.plans import gold, refresh, silver, workflow
 from skyledger.sources.table import Table
-from tests.builders import payloads_of, reading, silver_of
+from skyledger.streaming.jobs import LiveWarehouse
+from skyledger.streaming.replay import Replay, play
+from tests.builders import bronze_of, payloads_of, reading, silver_of
 from tests.compare import assert_same
 
 STORED = [reading(hours=quarter / 4) for quarter in range(200)]
@@ -65,3 +67,10 @@ def test_the_workflow_takes_payloads_to_gold_without_shuffling_them_at_every_wri
     workflow.run_workflow(warehouse, session.checkpointed(payloads_of(spark, *CORRECTED, *NEW).repartition(pieces)))
     assert sum(shuffled) < len(NEW)
     assert_same(warehouse.daily.read(), gold.daily_metrics(gold.to_facts(silver_of(spark, *MERGED))))
+
+
+def test_a_stream_shuffles_neither_silver_nor_its_rejects(spark, warehouse, shuffled):
+    play(LiveWarehouse(warehouse).load_silver, Replay([bronze_of(spark, *NEW, *INVALID), bronze_of(spark, *CORRECTED)]))
+    assert sum(shuffled) < FEW
+    assert_same(warehouse.silver.read(), silver_of(spark, *MERGED))
+    assert warehouse.quarantine.read().count() == len(INVALID)
