@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.merge import repeated_keys
+from skyledger.operators.merge import repeated_keys, split_repeats
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.table import Table
 from skyledger.weather import DELIVERY, FACT_KEY
@@ -85,9 +85,10 @@ def log_checks(warehouse: Warehouse, batches: Batches, at: datetime | None = Non
             failed_records.cast("bigint").alias("failed_records"),
         )
 
+    suspects, _ = split_repeats(warehouse.facts.read(), FACT_KEY)
     checks = F.array(
         check(QUARANTINE_CHECK, warehouse.quarantine, F.col("quarantined")),
-        check(UNIQUENESS_CHECK, warehouse.facts, F.lit(repeated_keys(warehouse.facts.read(), FACT_KEY).count())),
+        check(UNIQUENESS_CHECK, warehouse.facts, F.lit(repeated_keys(suspects, FACT_KEY).count())),
     )
     results = _count_in_tables(batches, quarantined=warehouse.quarantine).select("batch_id", F.inline(checks))
     return _log(warehouse.quality_log, results, at)

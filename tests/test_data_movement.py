@@ -1,14 +1,16 @@
 """Jobs shuffle only the whole rows that must meet, even with too many keys to broadcast. The readings are made up."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from skyledger import session
-from skyledger.plans import gold, refresh, silver, workflow
+from skyledger.plans import audit, gold, refresh, silver, workflow
 from skyledger.sources.table import Table
 from skyledger.streaming.jobs import LiveWarehouse
 from skyledger.streaming.replay import Replay, play
 from tests.builders import bronze_of, payloads_of, reading, silver_of
-from tests.compare import assert_same
+from tests.compare import assert_same, values
 
 STORED = [reading(hours=quarter / 4) for quarter in range(200)]
 CORRECTED = [reading(hours=5 * number, batch=2, temp_celsius=20.0) for number in range(10)]
@@ -74,3 +76,10 @@ def test_a_stream_shuffles_neither_silver_nor_its_rejects(spark, warehouse, shuf
     assert sum(shuffled) < FEW
     assert_same(warehouse.silver.read(), silver_of(spark, *MERGED))
     assert warehouse.quarantine.read().count() == len(INVALID)
+
+
+def test_the_audit_compares_only_fact_keys_that_share_a_hash(spark, warehouse, monkeypatch):
+    warehouse.facts.append(gold.to_facts(silver_of(spark, *STORED, *CORRECTED)))
+    monkeypatch.setattr(audit, "repeated_keys", compare := Mock(wraps=audit.repeated_keys))
+    assert values(audit.audit_batch(warehouse, "b2"), "failed_records") == [0, len(CORRECTED)]
+    assert compare.call_args.args[0].count() == 2 * len(CORRECTED)
