@@ -83,3 +83,10 @@ def test_the_audit_compares_only_fact_keys_that_share_a_hash(spark, warehouse, m
     monkeypatch.setattr(audit, "repeated_keys", compare := Mock(wraps=audit.repeated_keys))
     assert values(audit.audit_batch(warehouse, "b2"), "failed_records") == [0, len(CORRECTED)]
     assert compare.call_args.args[0].count() == 2 * len(CORRECTED)
+
+
+def test_a_load_shuffles_no_new_unchanged_or_rejected_reading(spark, warehouse, shuffled):
+    silver.load_silver(warehouse, bronze_of(spark, *CORRECTED, *NEW, *INVALID))
+    assert sum(shuffled) < FEW
+    assert_same(warehouse.silver.read(), silver_of(spark, *MERGED))
+    assert warehouse.quarantine.read().count() == len(INVALID)
