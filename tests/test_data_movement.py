@@ -90,3 +90,10 @@ def test_a_load_shuffles_no_new_unchanged_or_rejected_reading(spark, warehouse,
     assert sum(shuffled) < FEW
     assert_same(warehouse.silver.read(), silver_of(spark, *MERGED))
     assert warehouse.quarantine.read().count() == len(INVALID)
+
+
+def test_the_change_feed_compares_only_readings_that_share_a_key(spark, warehouse, shuffled):
+    silver.merge_readings(warehouse, silver_of(spark, *CORRECTED, *NEW, NEW[0], STORED[1]))
+    assert sum(shuffled) < FEW
+    changes = warehouse.changes.read().groupBy("change_type").count()
+    assert values(changes, "*") == [("insert", 200), ("update_postimage", 10), ("update_preimage", 10)]
