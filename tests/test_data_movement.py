@@ -9,7 +9,7 @@ from skyledger.plans import audit, gold, refresh, silver, workflow
 from skyledger.sources.table import Table
 from skyledger.streaming.jobs import LiveWarehouse
 from skyledger.streaming.replay import Replay, play
-from tests.builders import bronze_of, payloads_of, reading, silver_of
+from tests.builders import bronze_of, payloads_of, reading, silver_of, table_of
 from tests.compare import assert_same, values
 
 STORED = [reading(hours=quarter / 4) for quarter in range(200)]
@@ -97,3 +97,12 @@ def test_the_change_feed_compares_only_readings_that_share_a_key(spark, warehous
     assert sum(shuffled) < FEW
     changes = warehouse.changes.read().groupBy("change_type").count()
     assert values(changes, "*") == [("insert", 200), ("update_postimage", 10), ("update_preimage", 10)]
+
+
+def test_loading_and_replaying_a_batch_shuffles_no_other_stored_reading(spark, warehouse, shuffled):
+    warehouse.bronze.append(bronze_of(spark, *STORED, *CORRECTED))
+    shuffled.clear()
+    for _ in range(2):
+        silver.load_batches(warehouse, table_of(spark, "batch_id string", ("b2",)))
+    assert sum(shuffled) < FEW
+    assert_same(warehouse.silver.read(), silver_of(spark, *MERGED[: len(STORED)]))
