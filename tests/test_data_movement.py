@@ -7,6 +7,7 @@ import pytest
 from skyledger import session
 from skyledger.plans import audit, gold, refresh, silver, workflow
 from skyledger.sources.table import Table
+from skyledger.sources.upkeep import compact, count_files
 from skyledger.streaming.jobs import LiveWarehouse
 from skyledger.streaming.replay import Replay, play
 from tests.builders import bronze_of, payloads_of, reading, silver_of, table_of
@@ -106,3 +107,12 @@ def test_loading_and_replaying_a_batch_shuffles_no_other_stored_reading(spark, w
         silver.load_batches(warehouse, table_of(spark, "batch_id string", ("b2",)))
     assert sum(shuffled) < FEW
     assert_same(warehouse.silver.read(), silver_of(spark, *MERGED[: len(STORED)]))
+
+
+def test_compaction_shuffles_nothing(spark, warehouse, shuffled):
+    warehouse.silver.append(silver_of(spark, *NEW))
+    shuffled.clear()
+    compact(warehouse.silver)
+    assert sum(shuffled) == 0
+    assert count_files(warehouse.silver, warehouse.silver.manifest().paths) == 3
+    assert_same(warehouse.silver.read(), silver_of(spark, *STORED, *NEW))
