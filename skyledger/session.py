@@ -38,6 +38,9 @@ SETTINGS = {
 WRITE_SETTINGS = {
     # A task writes to this many folders at once. Only if it meets more does it sort, and perhaps spill, its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "48",
+    # Readings take over ten times their stored size in memory. A task can sort this much of them without spilling,
+    # and a load whose rows lie close together in the files still keeps all cores busy.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # Validating and joining whole readings in one step generates too long a method as well.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

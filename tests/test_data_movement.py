@@ -93,6 +93,16 @@ def test_a_load_shuffles_no_new_unchanged_or_rejected_reading(spark, warehouse,
     assert warehouse.quarantine.read().count() == len(INVALID)
 
 
+def test_no_task_of_a_write_takes_much_of_a_large_input(spark, tmp_path):
+    source, table = str(tmp_path / "source"), Table(spark, str(tmp_path / "table"))
+    megabytes = spark.range(0, 40_000, 1, 4).selectExpr("rpad(string(id), 1000, 'x') AS text")
+    megabytes.write.parquet(source, compression="none")
+    few_cores = spark.newSession()
+    few_cores.conf.set("spark.sql.files.minPartitionNum", "1")
+    table.append(few_cores.read.parquet(source).selectExpr("text", "spark_partition_id() AS task"), gather=False)
+    assert values(table.read().groupBy("task").count(), "count") == [10_000] * 4
+
+
 def test_the_change_feed_compares_only_readings_that_share_a_key(spark, warehouse, shuffled):
     silver.merge_readings(warehouse, silver_of(spark, *CORRECTED, *NEW, NEW[0], STORED[1]))
     assert sum(shuffled) < FEW
