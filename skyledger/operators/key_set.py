@@ -51,9 +51,15 @@ class KeySet:
         return candidates if self._is_small else self._join(candidates, "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows that have none of the keys."""
+        """Exactly the rows that have none of the keys.
+
+        The few that pass the sieve by chance are found by key first, which spares shuffling the rows to be dropped.
+        """
         candidates, others = self.split(rows)
-        return others if self._is_small else others.unionByName(self._join(candidates, "left_anti"))
+        if self._is_small:
+            return others
+        by_chance = self._join(candidates.select(*self.keys.columns), "left_anti").distinct()
+        return others.unionByName(KeySet(session.checkpointed(by_chance)).inside(candidates))
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         return join_groups(rows, self.keys.hint("broadcast") if self._is_small else self.keys, self.keys.columns, how)

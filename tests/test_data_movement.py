@@ -110,6 +110,13 @@ def test_the_change_feed_compares_only_readings_that_share_a_key(spark, warehous
     assert values(changes, "*") == [("insert", 200), ("update_postimage", 10), ("update_preimage", 10)]
 
 
+def test_applying_published_changes_shuffles_none_of_the_readings_that_they_replace(spark, warehouse, shuffled):
+    silver.merge_readings(warehouse, silver_of(spark, *CORRECTED, *NEW))
+    _, to_apply = shuffled
+    assert to_apply == 0
+    assert_same(warehouse.silver.read(), silver_of(spark, *MERGED))
+
+
 def test_loading_and_replaying_a_batch_shuffles_no_other_stored_reading(spark, warehouse, shuffled):
     warehouse.bronze.append(bronze_of(spark, *STORED, *CORRECTED))
     shuffled.clear()
