@@ -21,6 +21,8 @@ from skyledger.weather import DELIVERY, LINEAGE, OBSERVATION_FIELDS, RULES, SILV
 
 # The name under which silver and the tables downstream record the last ``silver_version`` of changes that they hold.
 SILVER_FEED = "silver"
+# Up to this many batch ids are given to the scan as a filter. More are joined with the rows.
+LISTED_BATCHES = 10_000
 
 
 def flatten_observations(bronze: DataFrame, *further: Field) -> DataFrame:
@@ -112,10 +114,18 @@ def load_silver(warehouse: Warehouse, bronze: DataFrame, rules: Rules = RULES, k
     )
 
 
+def _rows_of_batches(bronze: DataFrame, batches: DataFrame) -> DataFrame:
+    """The rows with these ``batch_id``. A filter, unlike a join, lets scans skip the row groups of other batches."""
+    wanted = batches.select("batch_id")
+    listed = [batch_id for (batch_id,) in wanted.take(LISTED_BATCHES + 1)]
+    if len(listed) <= LISTED_BATCHES:
+        return bronze.where(F.col("batch_id").isin([batch_id for batch_id in listed if batch_id is not None]))
+    return bronze.join(broadcast_if_small(wanted), "batch_id", "left_semi")
+
+
 def load_batches(warehouse: Warehouse, batches: DataFrame, rules: Rules = RULES) -> None:
     """Load or replay the batches with these ``batch_id``, in any order: a stale reading never replaces a newer one."""
-    bronze = warehouse.bronze.read().join(broadcast_if_small(batches.select("batch_id")), "batch_id", "left_semi")
-    load_silver(warehouse, bronze, rules, keep_newer=True)
+    load_silver(warehouse, _rows_of_batches(warehouse.bronze.read(), batches), rules, keep_newer=True)
 
 
 def split_by_rules(rows: DataFrame, rules: Rules, accepted_to: Table, rejected_to: Table) -> None:

@@ -11,7 +11,7 @@ from skyledger.sources.upkeep import compact, count_files
 from skyledger.streaming.jobs import LiveWarehouse
 from skyledger.streaming.replay import Replay, play
 from tests.builders import bronze_of, payloads_of, reading, silver_of, table_of
-from tests.compare import assert_same, values
+from tests.compare import assert_same, plan_of, values
 
 STORED = [reading(hours=quarter / 4) for quarter in range(200)]
 CORRECTED = [reading(hours=5 * number, batch=2, temp_celsius=20.0) for number in range(10)]
@@ -126,6 +126,19 @@ def test_loading_and_replaying_a_batch_shuffles_no_other_stored_reading(spark, w
     assert_same(warehouse.silver.read(), silver_of(spark, *MERGED[: len(STORED)]))
 
 
+@pytest.mark.parametrize(("listed", "filtered"), [(3, True), (2, False)], ids=["few batches", "many batches"])
+def test_the_scan_of_bronze_is_told_which_batches_to_load(spark, warehouse, monkeypatch, listed, filtered):
+    warehouse.bronze.append(bronze_of(spark, *STORED, *CORRECTED, reading(batch_id=None)))
+    monkeypatch.setattr(silver, "LISTED_BATCHES", listed, raising=False)
+    monkeypatch.setattr(silver, "load_silver", load := Mock())
+    silver.load_batches(warehouse, table_of(spark, "batch_id string", (None,), ("unknown",), ("b2",)))
+    rows = load.call_args.args[1]
+    assert ("In(batch_id, [" in plan_of(rows)) == filtered
+    assert values(rows, "batch_id") == ["b2"] * len(CORRECTED)
+    silver.load_batches(warehouse, table_of(spark, "batch_id string"))
+    assert load.call_args.args[1].isEmpty()
+
+
 def test_compaction_shuffles_nothing(spark, warehouse, shuffled):
     warehouse.silver.append(silver_of(spark, *NEW))
     shuffled.clear()
