full_workflow: let key lookups skip row groups

Symptom: Looking up a few keys decoded a whole table, however close together their epochs lay.
Evidence: At 10 times sf0.1, finding the sources of repeated facts read 1.89 million silver rows, and finding the stored readings to compare read 0.92 million.
Fix: The job that counts a key set also finds the range of its whole-number columns, and searches give that range to the scan. Null keys still match.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 3152 -> 2654 s, shuffle 5.23 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 8.64 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 201 -> 178 MB; at 6 GB of input CPU 14429 -> 11366 s, shuffle 31.89 -> 26.95 GB, spill 0.00 -> 0.00 GB, read 62.74 -> 52.18 GB, longest task 54 -> 41 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2850 -> 2537 s, shuffle 5.20 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 8.62 GB, longest task 40 -> 46 s, peak JVM execution memory of a task 201 -> 178 MB.

@@ -4,6 +4,7 @@ from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger import session
 
@@ -24,25 +25,33 @@ class KeySet:
     """The keys in a narrow table that is cheap to read again, such as a checkpoint. Null matches null.
 
     Few keys are broadcast. Of many only a sieve is, and the rows that pass it are then joined with the keys themselves.
+
+    A search tells its scan the range of each whole-number key column, such as an epoch, so that row groups outside it
+    are skipped. ``scattered`` keys, such as hashes, have no range worth telling.
     """
 
-    def __init__(self, keys: DataFrame):
+    def __init__(self, keys: DataFrame, *, scattered: bool = False):
         self.keys = keys
-        self.size = keys.count()
+        ranged = [] if scattered else [key.name for key in keys.schema if isinstance(key.dataType, T.IntegralType)]
+        self.size, *ranges = keys.agg(F.count("*"), *(F.array(F.min(key), F.max(key)) for key in ranged)).first()
         self._is_small = self.size <= session.BROADCAST_ROWS
+        self._in_range = F.lit(True)
+        for key, (low, high) in zip(ranged, ranges):
+            if low is not None:
+                self._in_range &= F.col(key).between(low, high) | F.isnull(key)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and those that surely have none. Rows of one key stay together."""
         if not self.size:
             return rows.limit(0), rows
         if self._is_small:
-            return self._join(rows, "left_semi"), self._join(rows, "left_anti")
+            return self._join(rows.where(self._in_range), "left_semi"), self._join(rows, "left_anti")
         if rows.select(*self.keys.columns).dtypes != self.keys.dtypes:
             # Equal values of different types hash differently.
             return rows, rows.limit(0)
         word, bits = self._place()
         sifted = rows.join(self._sieve, word == F.col("_word"), "left")
-        passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        passes = self._in_range & F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
         return sifted.where(passes).drop("_word", "_bits"), sifted.where(~passes).drop("_word", "_bits")
 
     def inside(self, rows: DataFrame) -> DataFrame:

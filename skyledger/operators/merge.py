@@ -39,7 +39,8 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The stored rows whose key may repeat, and those whose key surely does not. Only hashes of keys are shuffled."""
     hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-    rivals, alone = KeySet(checkpointed(repeated_keys(hashed, ["_hash"]).select("_hash"))).split(hashed)
+    repeated = checkpointed(repeated_keys(hashed, ["_hash"]).select("_hash"))
+    rivals, alone = KeySet(repeated, scattered=True).split(hashed)
     return rivals.drop("_hash"), alone.drop("_hash")
 
 

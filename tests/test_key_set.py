@@ -6,7 +6,7 @@ from skyledger import session
 from skyledger.operators import key_set
 from skyledger.operators.key_set import KeySet
 from tests.builders import table_of
-from tests.compare import values
+from tests.compare import plan_of, values
 
 
 @pytest.mark.parametrize(
@@ -22,3 +22,22 @@ def test_rows_fall_inside_or_outside_exactly_with_their_copies(spark, monkeypatc
     keys, rows = KeySet(table_of(spark, f"k {key_type}", *zip(wanted))), table_of(spark, "k int, v int", *pairs)
     assert values(keys.inside(rows), "*") == [pair for pair in pairs if pair[0] in wanted]
     assert values(keys.outside(rows), "*") == [pair for pair in pairs if pair[0] not in wanted]
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["broadcast", "sieve"])
+def test_a_search_tells_its_scan_the_range_of_the_keys(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(session, "BROADCAST_ROWS", broadcast_rows)
+    spark.range(100).write.parquet(path := str(tmp_path / "rows"))
+    found = KeySet(table_of(spark, "id bigint", (40,), (45,))).inside(spark.read.parquet(path))
+    assert "And(GreaterThanOrEqual(id,40),LessThanOrEqual(id,45))" in plan_of(found)
+    assert values(found, "id") == [40, 45]
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["broadcast", "sieve"])
+@pytest.mark.parametrize("wanted", [[], [None], [5], [-(2**63), 2**63 - 1]], ids=["none", "null", "one", "extreme"])
+def test_no_row_is_lost_to_an_odd_range(spark, monkeypatch, broadcast_rows, wanted):
+    monkeypatch.setattr(session, "BROADCAST_ROWS", broadcast_rows)
+    held = [None, None, -(2**63), 4, 5, 5, 6, 2**63 - 1]
+    keys, rows = KeySet(table_of(spark, "k bigint", *zip(wanted))), table_of(spark, "k bigint", *zip(held))
+    assert values(keys.inside(rows), "k") == [k for k in held if k in wanted]
+    assert values(keys.outside(rows), "k") == [k for k in held if k not in wanted]
