full_workflow: build both dimensions from one scan

Symptom: A gold build opened every silver file once for the locations and again for the conditions.
Evidence: At 10 times sf0.1, the two dimensions read 3.78 million rows in 211 tasks and took 14.1 CPU seconds.
Fix: One aggregation with two grouping sets keeps the latest epoch of each description, and both dimensions are built from that small table.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 3152 -> 2654 s, shuffle 5.23 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 8.64 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 201 -> 178 MB; at 6 GB of input CPU 14429 -> 11366 s, shuffle 31.89 -> 26.95 GB, spill 0.00 -> 0.00 GB, read 62.74 -> 52.18 GB, longest task 54 -> 41 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2850 -> 2537 s, shuffle 5.20 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 8.62 GB, longest task 40 -> 46 s, peak JVM execution memory of a task 201 -> 178 MB.

@@ -8,21 +8,33 @@ from skyledger.operators.merge import newest_per_key, repeated_keys, upsert
 from skyledger.operators.summary import summarise
 from skyledger.plans.silver import SILVER_FEED, caught_up_with
 from skyledger.plans.warehouse import Warehouse
-from skyledger.session import run_together
+from skyledger.session import checkpointed, run_together
 from skyledger.sources.table import Progress, Table
 from skyledger.weather import DAILY_MEASURES, FACT_COLUMNS, FACT_KEY, FACT_VERSION, LOCATION_DAY, location_key
 
 # In a dimension, the epoch of the reading that a row is taken from.
 DESCRIBED_AT = "described_at_epoch"
+# What a reading says of its location besides the name.
+_DESCRIBED = ("region", "country", "latitude", "longitude", "timezone_id")
+
+
+def describing_readings(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings cut down to the latest of each description, for locations and for conditions, in one scan."""
+    of_location, of_condition = ["name", *_DESCRIBED], ["condition_code", "condition"]
+    latest = checkpointed(
+        silver.groupingSets([of_location, of_condition], *of_location, *of_condition).agg(
+            F.max("last_updated_epoch").alias("last_updated_epoch"), (F.grouping("name") == 0).alias("of_location")
+        )
+    )
+    return latest.where(F.col("of_location")), latest.where(~F.col("of_location"))
 
 
 def location_descriptions(silver: DataFrame) -> DataFrame:
     """Each way in which readings describe a location. Nearly all agree, so they collapse before the first shuffle."""
-    described = ("region", "country", "latitude", "longitude", "timezone_id")
     return (
-        silver.groupBy("name", *described)
+        silver.groupBy("name", *_DESCRIBED)
         .agg(F.max("last_updated_epoch").alias(DESCRIBED_AT))
-        .select(location_key(), F.col("name").alias("city"), *described, DESCRIBED_AT)
+        .select(location_key(), F.col("name").alias("city"), *_DESCRIBED, DESCRIBED_AT)
     )
 
 
@@ -101,6 +113,11 @@ def build_gold(warehouse: Warehouse, keep_stored_facts: bool = True) -> None:
     spark, facts = warehouse.spark, warehouse.facts
     progress, silver = {SILVER_FEED: caught_up_with(warehouse.silver)}, warehouse.silver.read()
 
+    def dimensions() -> None:
+        of_locations, of_conditions = describing_readings(silver)
+        warehouse.locations.replace(location_dimension(of_locations))
+        warehouse.conditions.replace(condition_dimension(of_conditions))
+
     def facts_and_summary() -> None:
         if keep_stored_facts:
             merge_facts(facts, to_facts(silver))
@@ -114,12 +131,7 @@ def build_gold(warehouse: Warehouse, keep_stored_facts: bool = True) -> None:
         )
 
     facts.mark(progress)
-    run_together(
-        spark,
-        lambda: warehouse.locations.replace(location_dimension(silver)),
-        lambda: warehouse.conditions.replace(condition_dimension(silver)),
-        facts_and_summary,
-    )
+    run_together(spark, dimensions, facts_and_summary)
     warehouse.daily.mark(progress)
 
 
