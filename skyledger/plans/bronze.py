full_workflow: look for held payloads only in their batches

Symptom: Every ingestion read the ids of all of bronze to learn whether a payload had landed before.
Evidence: At 10 times sf0.1, that lookup read 1.38 million rows for 0.11 million payloads.
Fix: The batch is part of a payload's key, so the scan of bronze is given the batch ids of the payloads and skips the other row groups.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 3152 -> 2654 s, shuffle 5.23 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 8.64 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 201 -> 178 MB; at 6 GB of input CPU 14429 -> 11366 s, shuffle 31.89 -> 26.95 GB, spill 0.00 -> 0.00 GB, read 62.74 -> 52.18 GB, longest task 54 -> 41 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2850 -> 2537 s, shuffle 5.20 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 8.62 GB, longest task 40 -> 46 s, peak JVM execution memory of a task 201 -> 178 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.json_parse import parse_objects
+from skyledger.plans.silver import rows_of_batches
 from skyledger.session import checkpointed, spread
 from skyledger.sources.table import Progress, Table
 from skyledger.weather import SOURCE_SYSTEM
@@ -38,10 +39,12 @@ def append_texts(bronze: Table, texts: DataFrame, progress: Progress = None) ->
 def ingest_payloads(bronze: Table, payloads: DataFrame) -> None:
     """Append the landed payloads that bronze does not hold yet, so that a rerun adds nothing.
 
-    Ids alone show whether any are held already, on whatever day. Only then do the texts go through a join.
+    The ids in the same batches show whether any are held already, on whatever day. Only then do the texts go through
+    a join.
     """
     texts = landed_texts(payloads)
-    held = bronze.read().select(*_PAYLOAD_KEY)
-    if not held.join(texts, _PAYLOAD_KEY, "left_semi").isEmpty():
-        texts = checkpointed(texts.join(held.dropna(), _PAYLOAD_KEY, "left_anti"))
+    if bronze.exists():
+        held = rows_of_batches(bronze.read(), texts.select("batch_id").distinct()).select(*_PAYLOAD_KEY)
+        if not held.join(texts, _PAYLOAD_KEY, "left_semi").isEmpty():
+            texts = checkpointed(texts.join(held.dropna(), _PAYLOAD_KEY, "left_anti"))
     append_texts(bronze, texts)

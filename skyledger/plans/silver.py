@@ -114,7 +114,7 @@ def load_silver(warehouse: Warehouse, bronze: DataFrame, rules: Rules = RULES, k
     )
 
 
-def _rows_of_batches(bronze: DataFrame, batches: DataFrame) -> DataFrame:
+def rows_of_batches(bronze: DataFrame, batches: DataFrame) -> DataFrame:
     """The rows with these ``batch_id``. A filter, unlike a join, lets scans skip the row groups of other batches."""
     wanted = batches.select("batch_id")
     listed = [batch_id for (batch_id,) in wanted.take(LISTED_BATCHES + 1)]
@@ -125,7 +125,7 @@ def _rows_of_batches(bronze: DataFrame, batches: DataFrame) -> DataFrame:
 
 def load_batches(warehouse: Warehouse, batches: DataFrame, rules: Rules = RULES) -> None:
     """Load or replay the batches with these ``batch_id``, in any order: a stale reading never replaces a newer one."""
-    load_silver(warehouse, _rows_of_batches(warehouse.bronze.read(), batches), rules, keep_newer=True)
+    load_silver(warehouse, rows_of_batches(warehouse.bronze.read(), batches), rules, keep_newer=True)
 
 
 def split_by_rules(rows: DataFrame, rules: Rules, accepted_to: Table, rejected_to: Table) -> None:

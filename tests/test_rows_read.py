@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from skyledger.plans import gold
-from tests.builders import reading, silver_of
-from tests.compare import assert_same
+from skyledger.plans import bronze, gold
+from tests.builders import payloads_of, reading, silver_of
+from tests.compare import assert_same, plan_of, values
 
 READINGS = [reading(name, hours) for name in ("Alba", "Brig") for hours in (1, 2, 30)]
 
@@ -30,3 +30,14 @@ def test_the_shared_scan_keeps_null_repeated_and_tied_descriptions_apart(spark):
         of_locations, of_conditions = gold.describing_readings(rows)
         assert_same(gold.location_dimension(of_locations), gold.location_dimension(rows))
         assert_same(gold.condition_dimension(of_conditions), gold.condition_dimension(rows))
+
+
+def test_ingestion_looks_for_its_payloads_only_in_their_own_batches(spark, warehouse, monkeypatch):
+    first = payloads_of(spark, reading(batch=2), reading(batch_id=None), reading())
+    bronze.ingest_payloads(warehouse.bronze, first)
+    plans, is_empty = [], type(first).isEmpty
+    monkeypatch.setattr(type(first), "isEmpty", lambda rows: plans.append(plan_of(rows)) or is_empty(rows))
+    again = payloads_of(spark, reading(batch=2), reading(batch_id=None), reading(batch=3))
+    bronze.ingest_payloads(warehouse.bronze, again)
+    assert any("In(batch_id, [b2,b3])" in plan for plan in plans)
+    assert values(warehouse.bronze.read(), "batch_id") == [None, None, "b1", "b2", "b3"]
