@@ -1,6 +1,8 @@
 """Silver: one valid, flat row per city and epoch. Rows that break a rule go to quarantine."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.json_columns import Field, field_columns
@@ -15,8 +17,8 @@ from skyledger.operators.merge import (
 )
 from skyledger.operators.rules import Rules, accepted, rejected
 from skyledger.plans.warehouse import Warehouse
-from skyledger.session import broadcast_if_small, checkpointed, run_together
-from skyledger.sources.table import Table
+from skyledger.session import BROADCAST_ROWS, broadcast_if_small, checkpointed, run_together
+from skyledger.sources.table import Partitions, Table, partition_name
 from skyledger.weather import DELIVERY, LINEAGE, OBSERVATION_FIELDS, RULES, SILVER_COLUMNS, SILVER_VERSION
 
 # The name under which silver and the tables downstream record the last ``silver_version`` of changes that they hold.
@@ -30,15 +32,47 @@ def flatten_observations(bronze: DataFrame, *further: Field) -> DataFrame:
     return bronze.select(*field_columns(bronze, (*OBSERVATION_FIELDS, *further)), *LINEAGE)
 
 
-def quarantine_rejects(warehouse: Warehouse, observations: DataFrame, rules: Rules = RULES) -> None:
+class Extent(NamedTuple):
+    """What a load covers: its deliveries, its folders in quarantine and silver, and a filter that its epochs pass."""
+
+    deliveries: DataFrame
+    ingestion_days: Partitions
+    reading_days: Partitions
+    epochs: Column
+
+
+def extent_of(warehouse: Warehouse, observations: DataFrame) -> Extent:
+    """Find in one scan which stored rows a load can concern. A delivery is listed for each day that it reports on."""
+    epoch = F.col("last_updated_epoch")
+    by_day = observations.groupBy(*DELIVERY, warehouse.silver.partition_by.alias("day"))
+    spans = checkpointed(by_day.agg(F.min(epoch).alias("first"), F.max(epoch).alias("last")))
+    size, ingestion_days, reading_days, first, last = spans.agg(
+        F.count("*"),
+        F.collect_set(partition_name(warehouse.quarantine.partition_by)),
+        F.collect_set(partition_name(F.col("day"))),
+        F.min("first"),
+        F.max("last"),
+    ).first()
+    deliveries = spans.select(*DELIVERY)
+    return Extent(
+        deliveries.hint("broadcast") if size <= BROADCAST_ROWS else deliveries,
+        ingestion_days,
+        reading_days,
+        epoch.between(first, last) | epoch.isNull(),
+    )
+
+
+def quarantine_rejects(
+    warehouse: Warehouse, observations: DataFrame, rules: Rules = RULES, extent: Extent | None = None
+) -> None:
     """Store the rejects of whole deliveries in place of any that those deliveries had before.
 
     A rerun therefore adds nothing, and a rerun under looser rules clears the rows that now pass.
     """
-    deliveries = observations.select(*DELIVERY).distinct()
+    deliveries = extent.deliveries if extent else observations.select(*DELIVERY).distinct()
     warehouse.quarantine.rewrite(
         lambda stored: replace_groups(stored, deliveries, rejected(observations, rules)),
-        warehouse.quarantine.partitions_of(observations),
+        extent.ingestion_days if extent else warehouse.quarantine.partitions_of(observations),
         gather=False,
     )
 
@@ -78,7 +112,11 @@ def _apply_published(warehouse: Warehouse) -> None:
 
 
 def merge_readings(
-    warehouse: Warehouse, observations: DataFrame, rules: Rules = RULES, keep_newer: bool = False
+    warehouse: Warehouse,
+    observations: DataFrame,
+    rules: Rules = RULES,
+    keep_newer: bool = False,
+    extent: Extent | None = None,
 ) -> None:
     """Upsert the newest valid row of each key. With ``keep_newer``, a newer stored row stays.
 
@@ -86,11 +124,16 @@ def merge_readings(
     stops in between is finished by the next one.
 
     Keys are matched ahead of the rules, which would need every column. Whole rows are then compared only where
-    they share a key, and read from silver only on the days that have a match.
+    they share a key, and read from silver only on the days that have a match. A caller that has the load's ``extent``
+    spares a scan for its days.
     """
     _apply_published(warehouse)
     silver, key = warehouse.silver, warehouse.silver_key
-    contested = contested_keys(silver.read(silver.partitions_of(observations)), observations, key)
+    if extent:
+        within_reach = silver.read(extent.reading_days).where(extent.epochs)
+    else:
+        within_reach = silver.read(silver.partitions_of(observations))
+    contested = contested_keys(within_reach, observations, key)
     stored = silver.read(silver.partitions_of(contested.where(F.col("stored_rows") > 0)))
     valid = accepted(observations, rules)
     _publish(warehouse, upsert_changes(stored, valid, key, SILVER_VERSION, keep_newer=keep_newer, contested=contested))
@@ -107,10 +150,11 @@ def replace_readings(warehouse: Warehouse, observations: DataFrame, rules: Rules
 def load_silver(warehouse: Warehouse, bronze: DataFrame, rules: Rules = RULES, keep_newer: bool = False) -> None:
     """Validate bronze rows, quarantine the bad ones and upsert the rest. Safe to run again."""
     observations = flatten_observations(bronze)
+    extent = extent_of(warehouse, observations)
     run_together(
         warehouse.spark,
-        lambda: quarantine_rejects(warehouse, observations, rules),
-        lambda: merge_readings(warehouse, observations, rules, keep_newer),
+        lambda: quarantine_rejects(warehouse, observations, rules, extent),
+        lambda: merge_readings(warehouse, observations, rules, keep_newer, extent),
     )
 
 

@@ -17,6 +17,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.session import PARQUET_CODEC, write_settings
@@ -49,6 +50,11 @@ def partition_of(path: str) -> str | None:
     return (path.partition(f"/{PARTITION_COLUMN}=")[2].partition("/")[0] or None) if is_own(path) else None
 
 
+def partition_name(value: Column) -> Column:
+    """A partition value as it appears in folder names."""
+    return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
+
+
 @dataclass(frozen=True)
 class Manifest:
     """The schema, the paths in use, how far each feed has been applied, and when other paths went out of use.

@@ -1,9 +1,11 @@
 """Jobs go over their input no more often than they must. The readings are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans import bronze, gold
-from tests.builders import payloads_of, reading, silver_of
+from skyledger.plans import bronze, gold, silver
+from skyledger.plans.warehouse import Warehouse
+from tests.builders import bronze_of, payloads_of, reading, silver_of
 from tests.compare import assert_same, plan_of, values
 
 READINGS = [reading(name, hours) for name in ("Alba", "Brig") for hours in (1, 2, 30)]
@@ -41,3 +43,31 @@ def test_ingestion_looks_for_its_payloads_only_in_their_own_batches(spark, wareh
     bronze.ingest_payloads(warehouse.bronze, again)
     assert any("In(batch_id, [b2,b3])" in plan for plan in plans)
     assert values(warehouse.bronze.read(), "batch_id") == [None, None, "b1", "b2", "b3"]
+
+
+def test_a_load_finds_its_deliveries_and_days_in_one_of_five_passes(spark, warehouse):
+    silver.load_silver(warehouse, bronze_of(spark, *READINGS, reading("Cove", humidity=-1)))
+    rows, reads = _counted(bronze_of(spark, *READINGS))
+    silver.load_silver(warehouse, rows, keep_newer=True)
+    assert reads.value <= 5 * len(READINGS)
+    assert warehouse.quarantine.read().isEmpty()
+    assert_same(warehouse.silver.read(), silver_of(spark, *READINGS))
+
+
+@pytest.mark.parametrize("epochs", [[], [None], [None, -(2**63), 0, 0]], ids=["no rows", "null", "odd and repeated"])
+def test_a_load_with_a_shared_extent_equals_its_two_steps_alone(spark, warehouse, tmp_path, epochs):
+    def rows_at(epochs, **changes):
+        origins = ({}, {"name": None, "batch_id": None}, {"ingestion_timestamp": None})
+        rows = [reading(last_updated_epoch=epoch, **origin, **changes) for epoch in epochs for origin in origins]
+        return [*rows, *(row | {"humidity": -1} for row in rows)]
+
+    rules, stepwise = {"humidity": "humidity >= 0"}, Warehouse(spark, str(tmp_path / "stepwise"))
+    stored, incoming = silver_of(spark, *rows_at([None, -(2**63), 0, 7])), rows_at(epochs, temp_celsius=20.0)
+    for target in (warehouse, stepwise):
+        target.silver.append(stored)
+        target.quarantine.append(stored)
+    silver.load_silver(warehouse, bronze_of(spark, *incoming), rules)
+    silver.quarantine_rejects(stepwise, silver_of(spark, *incoming), rules)
+    silver.merge_readings(stepwise, silver_of(spark, *incoming), rules)
+    for table in ("silver", "quarantine", "changes"):
+        assert_same(getattr(warehouse, table).read(), getattr(stepwise, table).read())
