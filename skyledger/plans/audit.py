full_workflow: take the newest batch from the load

Symptom: The audit scanned bronze for its newest batch, although a full load had just listed every delivery.
Evidence: At 10 times sf0.1, it read 1.38 million bronze rows to return one.
Fix: A full load hands its deliveries to the audit. An incremental run, or an audit by itself, still reads bronze.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 3152 -> 2654 s, shuffle 5.23 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 8.64 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 201 -> 178 MB; at 6 GB of input CPU 14429 -> 11366 s, shuffle 31.89 -> 26.95 GB, spill 0.00 -> 0.00 GB, read 62.74 -> 52.18 GB, longest task 54 -> 41 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2850 -> 2537 s, shuffle 5.20 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 8.62 GB, longest task 40 -> 46 s, peak JVM execution memory of a task 201 -> 178 MB.

@@ -41,10 +41,10 @@ def latest_batch(bronze: DataFrame) -> DataFrame:
     return bronze.select(*DELIVERY).orderBy(F.desc("ingestion_timestamp"), F.desc("batch_id")).limit(1)
 
 
-def one_batch(warehouse: Warehouse, batch_id: str | None = None) -> Batches:
-    """The named batch, or else the newest in bronze, or else none."""
+def one_batch(warehouse: Warehouse, batch_id: str | None = None, deliveries: DataFrame | None = None) -> Batches:
+    """The named batch, or else the newest in bronze, or else none. A list of all its ``deliveries`` spares a scan."""
     if batch_id is None:
-        newest = latest_batch(warehouse.bronze.read()).first()
+        newest = latest_batch(warehouse.bronze.read() if deliveries is None else deliveries).first()
         batch_id = newest and newest.batch_id
     among = F.col("batch_id") == batch_id
     ids = warehouse.spark.sql("SELECT CAST(:id AS STRING) AS batch_id", args={"id": batch_id})
@@ -102,9 +102,9 @@ def log_run(warehouse: Warehouse, batches: Batches, status: str, at: datetime |
     return _log(warehouse.run_log, counts.withColumn("status", F.lit(status)), at)
 
 
-def audit_batch(warehouse: Warehouse, batch_id: str | None = None) -> DataFrame:
+def audit_batch(warehouse: Warehouse, batch_id: str | None = None, deliveries: DataFrame | None = None) -> DataFrame:
     """Check one batch, by default the newest, and only then log its run. Returns each logged check beside the run."""
-    batch = one_batch(warehouse, batch_id)
+    batch = one_batch(warehouse, batch_id, deliveries)
     now = datetime.now(UTC)
     checks = log_checks(warehouse, batch, now)
     run = log_run(warehouse, batch, SUCCESS, now).drop("execution_timestamp").withColumnRenamed("status", "run_status")

@@ -147,8 +147,8 @@ def replace_readings(warehouse: Warehouse, observations: DataFrame, rules: Rules
     warehouse.silver.replace(readings, {SILVER_FEED: version})
 
 
-def load_silver(warehouse: Warehouse, bronze: DataFrame, rules: Rules = RULES, keep_newer: bool = False) -> None:
-    """Validate bronze rows, quarantine the bad ones and upsert the rest. Safe to run again."""
+def load_silver(warehouse: Warehouse, bronze: DataFrame, rules: Rules = RULES, keep_newer: bool = False) -> Extent:
+    """Validate bronze rows, quarantine the bad ones and upsert the rest. Safe to run again. Returns their extent."""
     observations = flatten_observations(bronze)
     extent = extent_of(warehouse, observations)
     run_together(
@@ -156,6 +156,7 @@ def load_silver(warehouse: Warehouse, bronze: DataFrame, rules: Rules = RULES, k
         lambda: quarantine_rejects(warehouse, observations, rules, extent),
         lambda: merge_readings(warehouse, observations, rules, keep_newer, extent),
     )
+    return extent
 
 
 def rows_of_batches(bronze: DataFrame, batches: DataFrame) -> DataFrame:

@@ -28,12 +28,12 @@ def load_new_deliveries(warehouse: Warehouse, rules: Rules = RULES, days: Partit
         warehouse.loaded.append(deliveries)
 
 
-def update_silver(warehouse: Warehouse, rules: Rules = RULES, incremental: bool = False) -> None:
-    """Load all of bronze into silver, or only the new deliveries."""
+def update_silver(warehouse: Warehouse, rules: Rules = RULES, incremental: bool = False) -> DataFrame | None:
+    """Load all of bronze into silver and return its deliveries, or load only the new deliveries."""
     if incremental:
         load_new_deliveries(warehouse, rules)
-    else:
-        load_silver(warehouse, warehouse.bronze.read(), rules)
+        return None
+    return load_silver(warehouse, warehouse.bronze.read(), rules).deliveries
 
 
 def update_gold(warehouse: Warehouse, incremental: bool = False) -> None:
@@ -62,11 +62,11 @@ def run_workflow(
             logger.info("ingesting payloads into %s", warehouse.root)
             ingest_payloads(warehouse.bronze, payloads)
         logger.info("loading silver")
-        update_silver(warehouse, rules, incremental)
+        deliveries = update_silver(warehouse, rules, incremental)
         logger.info("building gold")
         update_gold(warehouse, incremental)
         logger.info("auditing the newest batch")
-        audit = audit_batch(warehouse)
+        audit = audit_batch(warehouse, deliveries=deliveries)
         logger.info("compacting tables")
         maintain(warehouse, retention_hours)
     except Exception:

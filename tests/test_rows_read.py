@@ -1,9 +1,11 @@
 """Jobs go over their input no more often than they must. The readings are made up."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans import bronze, gold, silver
+from skyledger.plans import audit, bronze, gold, silver, workflow
 from skyledger.plans.warehouse import Warehouse
 from tests.builders import bronze_of, payloads_of, reading, silver_of
 from tests.compare import assert_same, plan_of, values
@@ -71,3 +73,11 @@ def test_a_load_with_a_shared_extent_equals_its_two_steps_alone(spark, warehouse
     silver.merge_readings(stepwise, silver_of(spark, *incoming), rules)
     for table in ("silver", "quarantine", "changes"):
         assert_same(getattr(warehouse, table).read(), getattr(stepwise, table).read())
+
+
+def test_a_full_run_finds_the_newest_batch_without_reading_bronze_again(spark, warehouse, monkeypatch):
+    tied_reject, undated = reading(None, batch=2, batch_id="b3"), reading(batch=9, ingestion_timestamp=None)
+    warehouse.bronze.append(bronze_of(spark, *READINGS, reading(batch=2), tied_reject, undated))
+    monkeypatch.setattr(audit, "latest_batch", latest := Mock(wraps=audit.latest_batch))
+    assert values(workflow.run_workflow(warehouse), "batch_id") == ["b3", "b3"]
+    assert latest.call_args.args[0].inputFiles() == []
