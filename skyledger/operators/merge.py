@@ -72,18 +72,20 @@ def _copies(rows: DataFrame, times: Column) -> DataFrame:
     return dealt_out.withColumn("_left", F.explode(lot)).drop("_left")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], matches: DataFrame | None = None) -> DataFrame:
     """Give every stored row with an incoming key the incoming values, and insert new keys.
 
     ``incoming`` must have one row per key, and null keys never match. Nothing is deleted, so a key
     stored three times still has three rows. Keys are matched first, so that the rows without a
-    match, on either side, need no shuffle.
+    match, on either side, need no shuffle. A caller that already has the keys found on both sides,
+    each with its ``stored_rows``, passes them as ``matches``.
     """
-    if stored.isEmpty():
-        return incoming.unionByName(stored)
-    keyed = incoming.where(reduce(and_, map(F.isnotnull, keys)))
-    rivals, _ = split_repeats(_keys_of_both(stored, keyed, keys), keys)
-    matches = _contested(rivals, keys)
+    if matches is None:
+        if stored.isEmpty():
+            return incoming.unionByName(stored)
+        keyed = incoming.where(reduce(and_, map(F.isnotnull, keys)))
+        rivals, _ = split_repeats(_keys_of_both(stored, keyed, keys), keys)
+        matches = _contested(rivals, keys)
     merged = incoming.unionByName(KeySet(matches.select(*keys)).outside(stored))
     repeated = matches.where(F.col("stored_rows") > 1)
     if repeated.isEmpty():

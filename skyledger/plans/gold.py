@@ -1,5 +1,7 @@
 """Gold: a star of two dimensions and a fact table, and a daily summary of the facts."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from skyledger.operators.summary import summarise
 from skyledger.plans.silver import SILVER_FEED, caught_up_with
 from skyledger.plans.warehouse import Warehouse
 from skyledger.session import checkpointed, run_together
-from skyledger.sources.table import Progress, Table
+from skyledger.sources.table import Partitions, Progress, Table
 from skyledger.weather import DAILY_MEASURES, FACT_COLUMNS, FACT_KEY, FACT_VERSION, LOCATION_DAY, location_key
 
 # In a dimension, the epoch of the reading that a row is taken from.
@@ -82,10 +84,27 @@ def daily_metrics(facts: DataFrame) -> DataFrame:
     return summarise(facts, LOCATION_DAY, DAILY_MEASURES)
 
 
-def merge_facts(facts: Table, incoming: DataFrame, progress: Progress = None) -> None:
-    """Upsert facts. None is ever deleted, even when its reading moves to another location."""
+class Overlap(NamedTuple):
+    """The folders of incoming facts, the key and day of each fact that they overwrite, and ``stored_rows`` by key."""
+
+    days: Partitions
+    overwritten: DataFrame
+    matches: DataFrame
+
+
+def overlap_of(facts: Table, incoming: DataFrame) -> Overlap:
+    """Match incoming facts with the stored ones, once for all steps that need it. It holds until the table changes."""
     days = facts.partitions_of(incoming)
-    facts.rewrite(lambda stored: upsert(stored, incoming, FACT_KEY), days, progress, gather=False)
+    stored = facts.read(days).select(*FACT_KEY, "observation_date")
+    overwritten = checkpointed(stored.join(incoming, list(FACT_KEY), "left_semi"))
+    matches = checkpointed(overwritten.groupBy(*FACT_KEY).agg(F.count("*").alias("stored_rows")))
+    return Overlap(days, overwritten, matches)
+
+
+def merge_facts(facts: Table, incoming: DataFrame, progress: Progress = None, overlap: Overlap | None = None) -> None:
+    """Upsert facts. None is ever deleted, even when its reading moves to another location."""
+    days, matches = (overlap.days, overlap.matches) if overlap else (facts.partitions_of(incoming), None)
+    facts.rewrite(lambda stored: upsert(stored, incoming, FACT_KEY, matches), days, progress, gather=False)
 
 
 def deduplicate_facts(facts: Table) -> None:

@@ -60,11 +60,11 @@ def _dated(facts: DataFrame, days: Partitions) -> DataFrame:
     return facts.where(wanted | day.isNull() if NULL_PARTITION in days else wanted)
 
 
-def _refresh_daily(warehouse: Warehouse, touched: KeySet, incoming: DataFrame) -> None:
+def _refresh_daily(warehouse: Warehouse, touched: KeySet, incoming: DataFrame, matches: DataFrame) -> None:
     """Recompute the touched location-days from their facts as they will be, since rounded means cannot be patched."""
     days = warehouse.daily.partitions_of(touched.keys)
     stored = touched.inside(_dated(warehouse.facts.read(_fact_folders(warehouse, touched)), days))
-    recomputed = gold.daily_metrics(upsert(stored, incoming, FACT_KEY))
+    recomputed = gold.daily_metrics(upsert(stored, incoming, FACT_KEY, matches))
     progress = {SILVER_FEED: caught_up_with(warehouse.silver)}
     warehouse.daily.rewrite(lambda summary: touched.outside(summary).unionByName(recomputed), days, progress)
 
@@ -81,9 +81,10 @@ def refresh_gold(warehouse: Warehouse) -> DataFrame:
     images = gold.to_facts(changes, "change_type", "silver_version")
     incoming = deduplicated(images.where(is_new_image()), FACT_KEY, ["silver_version"])
     incoming = staged(incoming.drop("change_type", "silver_version"))
+    overlap = gold.overlap_of(facts, incoming)
     # A reading that returns to an earlier location overwrites a fact that no preimage describes.
-    overwritten = facts.read(facts.partitions_of(incoming)).join(incoming, list(FACT_KEY), "left_semi")
-    touched = KeySet(checkpointed(images.select(*LOCATION_DAY).union(overwritten.select(*LOCATION_DAY)).distinct()))
+    overwritten = overlap.overwritten.select(*LOCATION_DAY)
+    touched = KeySet(checkpointed(images.select(*LOCATION_DAY).union(overwritten).distinct()))
 
     readings = deduplicated(changes.where(is_new_image()), warehouse.silver_key, ["silver_version"])
     locations = (warehouse.locations, gold.location_descriptions, gold.latest_locations)
@@ -93,7 +94,7 @@ def refresh_gold(warehouse: Warehouse) -> DataFrame:
         lambda: _refresh_dimension(warehouse, *locations, changes, readings),
         lambda: _refresh_dimension(warehouse, *conditions, changes, readings),
         lambda: warehouse.strays.rewrite(lambda strays: gold.stray_facts(strays.union(incoming[strays.columns]))),
-        lambda: _refresh_daily(warehouse, touched, incoming),
+        lambda: _refresh_daily(warehouse, touched, incoming, overlap.matches),
     )
-    gold.merge_facts(facts, incoming, {SILVER_FEED: caught_up_with(warehouse.silver)})
+    gold.merge_facts(facts, incoming, {SILVER_FEED: caught_up_with(warehouse.silver)}, overlap)
     return touched.keys

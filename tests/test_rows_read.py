@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans import audit, bronze, gold, silver, workflow
+from skyledger.plans import audit, bronze, gold, refresh, silver, workflow
 from skyledger.plans.warehouse import Warehouse
 from tests.builders import bronze_of, payloads_of, reading, silver_of
 from tests.compare import assert_same, plan_of, values
@@ -81,3 +81,29 @@ def test_a_full_run_finds_the_newest_batch_without_reading_bronze_again(spark, w
     monkeypatch.setattr(audit, "latest_batch", latest := Mock(wraps=audit.latest_batch))
     assert values(workflow.run_workflow(warehouse), "batch_id") == ["b3", "b3"]
     assert latest.call_args.args[0].inputFiles() == []
+
+
+def test_a_refresh_matches_the_changed_facts_only_once(spark, warehouse, monkeypatch):
+    warehouse.silver.append(silver_of(spark, *READINGS))
+    gold.build_gold(warehouse)
+    changed = silver_of(spark, reading("Alba", 1, batch=2, temp_celsius=20.0), reading("Cove", 3, batch=2))
+    silver.merge_readings(warehouse, changed)
+    incoming, reads = _counted(refresh.staged(gold.to_facts(changed)))
+    monkeypatch.setattr(refresh, "staged", lambda _: incoming)
+    refresh.refresh_gold(warehouse)
+    # For their days, the match, the strays, the daily table and the fact table.
+    assert reads.value <= 5 * changed.count()
+    assert_same(warehouse.facts.read(), gold.to_facts(warehouse.silver.read()))
+
+
+def test_a_refresh_updates_every_copy_of_a_fact_whatever_its_day(spark, warehouse):
+    copies = [reading(last_updated=text) for text in ("2024-04-01 0:00", "2024-04-01 0:00", "2024-04-20 0:00", None)]
+    others = [reading(hours=1), reading(last_updated_epoch=None)]
+    warehouse.facts.append(gold.to_facts(silver_of(spark, *copies, *others)))
+    gold.build_gold(warehouse)
+    corrected, keyless = reading(batch=2, temp_celsius=20.0), reading(batch=2, last_updated_epoch=None)
+    silver.merge_readings(warehouse, silver_of(spark, corrected, keyless), rules={})
+    refresh.refresh_gold(warehouse)
+    expected = gold.to_facts(silver_of(spark, *[corrected] * len(copies), *others, keyless))
+    assert_same(warehouse.facts.read(), expected)
+    assert_same(warehouse.daily.read(), gold.daily_metrics(expected))
