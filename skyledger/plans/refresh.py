@@ -87,12 +87,13 @@ def refresh_gold(warehouse: Warehouse) -> DataFrame:
     touched = KeySet(checkpointed(images.select(*LOCATION_DAY).union(overwritten).distinct()))
 
     readings = deduplicated(changes.where(is_new_image()), warehouse.silver_key, ["silver_version"])
+    of_locations, of_conditions = gold.describing_readings(readings)
     locations = (warehouse.locations, gold.location_descriptions, gold.latest_locations)
     conditions = (warehouse.conditions, gold.condition_descriptions, gold.latest_conditions)
     run_together(
         warehouse.spark,
-        lambda: _refresh_dimension(warehouse, *locations, changes, readings),
-        lambda: _refresh_dimension(warehouse, *conditions, changes, readings),
+        lambda: _refresh_dimension(warehouse, *locations, changes, of_locations),
+        lambda: _refresh_dimension(warehouse, *conditions, changes, of_conditions),
         lambda: warehouse.strays.rewrite(lambda strays: gold.stray_facts(strays.union(incoming[strays.columns]))),
         lambda: _refresh_daily(warehouse, touched, incoming, overlap.matches),
     )

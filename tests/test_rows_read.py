@@ -107,3 +107,19 @@ def test_a_refresh_updates_every_copy_of_a_fact_whatever_its_day(spark, warehous
     expected = gold.to_facts(silver_of(spark, *[corrected] * len(copies), *others, keyless))
     assert_same(warehouse.facts.read(), expected)
     assert_same(warehouse.daily.read(), gold.daily_metrics(expected))
+
+
+def test_a_refresh_reads_the_changed_readings_once_for_both_dimensions(spark, warehouse, monkeypatch):
+    gold.build_gold(warehouse)
+    silver.merge_readings(warehouse, silver_of(spark, *READINGS))
+    reads_by_key, deduplicated = {}, refresh.deduplicated
+
+    def counted(rows, keys, version):
+        rows, reads_by_key[tuple(keys)] = _counted(deduplicated(rows, keys, version))
+        return rows
+
+    monkeypatch.setattr(refresh, "deduplicated", counted)
+    refresh.refresh_gold(warehouse)
+    assert reads_by_key[tuple(warehouse.silver_key)].value == len(READINGS)
+    assert_same(warehouse.locations.read(), gold.location_dimension(warehouse.silver.read()))
+    assert_same(warehouse.conditions.read(), gold.condition_dimension(warehouse.silver.read()))
