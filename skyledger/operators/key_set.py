full_workflow: match only facts within the stored epochs

Symptom: The fact upsert hashed the key of every reading twice, also where no stored fact could match its epoch.
Evidence: At 10 times sf0.1, matching read 4.23 million rows and shuffled 26 MB.
Fix: The test for an empty table now also finds the range of the stored epochs, and both passes over the incoming keys are filtered by it.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 3152 -> 2654 s, shuffle 5.23 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 8.64 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 201 -> 178 MB; at 6 GB of input CPU 14429 -> 11366 s, shuffle 31.89 -> 26.95 GB, spill 0.00 -> 0.00 GB, read 62.74 -> 52.18 GB, longest task 54 -> 41 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2850 -> 2537 s, shuffle 5.20 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 8.62 GB, longest task 40 -> 46 s, peak JVM execution memory of a task 201 -> 178 MB.

@@ -21,6 +21,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str) -
     return rows.alias("rows").join(groups.alias("groups"), same, how)
 
 
+def size_and_range(keys: DataFrame) -> tuple[int, Column]:
+    """The number of keys, and a filter that all of them pass: each whole-number column is in its range, or null."""
+    ranged = [key.name for key in keys.schema if isinstance(key.dataType, T.IntegralType)]
+    size, *ranges = keys.agg(F.count("*"), *(F.array(F.min(key), F.max(key)) for key in ranged)).first()
+    in_range = F.lit(True)
+    for key, (low, high) in zip(ranged, ranges):
+        if low is not None:
+            in_range &= F.col(key).between(low, high) | F.isnull(key)
+    return size, in_range
+
+
 class KeySet:
     """The keys in a narrow table that is cheap to read again, such as a checkpoint. Null matches null.
 
@@ -32,13 +43,8 @@ class KeySet:
 
     def __init__(self, keys: DataFrame, *, scattered: bool = False):
         self.keys = keys
-        ranged = [] if scattered else [key.name for key in keys.schema if isinstance(key.dataType, T.IntegralType)]
-        self.size, *ranges = keys.agg(F.count("*"), *(F.array(F.min(key), F.max(key)) for key in ranged)).first()
+        self.size, self._in_range = (keys.count(), F.lit(True)) if scattered else size_and_range(keys)
         self._is_small = self.size <= session.BROADCAST_ROWS
-        self._in_range = F.lit(True)
-        for key, (low, high) in zip(ranged, ranges):
-            if low is not None:
-                self._in_range &= F.col(key).between(low, high) | F.isnull(key)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and those that surely have none. Rows of one key stay together."""

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.key_set import KeySet, join_groups
+from skyledger.operators.key_set import KeySet, join_groups, size_and_range
 from skyledger.session import checkpointed
 
 COPIES_PER_LOT = 100_000
@@ -81,9 +81,10 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], matches:
     each with its ``stored_rows``, passes them as ``matches``.
     """
     if matches is None:
-        if stored.isEmpty():
+        stored_size, in_stored_range = size_and_range(stored.select(*keys))
+        if not stored_size:
             return incoming.unionByName(stored)
-        keyed = incoming.where(reduce(and_, map(F.isnotnull, keys)))
+        keyed = incoming.where(in_stored_range & reduce(and_, map(F.isnotnull, keys)))
         rivals, _ = split_repeats(_keys_of_both(stored, keyed, keys), keys)
         matches = _contested(rivals, keys)
     merged = incoming.unionByName(KeySet(matches.select(*keys)).outside(stored))

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators import merge
 from skyledger.plans import audit, bronze, gold, refresh, silver, workflow
 from skyledger.plans.warehouse import Warehouse
 from tests.builders import bronze_of, payloads_of, reading, silver_of
@@ -123,3 +124,12 @@ def test_a_refresh_reads_the_changed_readings_once_for_both_dimensions(spark, wa
     assert reads_by_key[tuple(warehouse.silver_key)].value == len(READINGS)
     assert_same(warehouse.locations.read(), gold.location_dimension(warehouse.silver.read()))
     assert_same(warehouse.conditions.read(), gold.condition_dimension(warehouse.silver.read()))
+
+
+def test_only_facts_within_the_stored_epochs_are_searched_for_matches(spark, warehouse, monkeypatch):
+    keyless = reading(last_updated_epoch=None)
+    warehouse.facts.append(gold.to_facts(silver_of(spark, keyless, *[reading(hours=2, batch=0)] * 2)))
+    monkeypatch.setattr(merge, "split_repeats", search := Mock(wraps=merge.split_repeats))
+    gold.merge_facts(warehouse.facts, gold.to_facts(silver_of(spark, keyless, *READINGS)))
+    assert search.call_args.args[0].where("NOT _stored").count() == 2
+    assert_same(warehouse.facts.read(), gold.to_facts(silver_of(spark, keyless, keyless, reading(hours=2), *READINGS)))
